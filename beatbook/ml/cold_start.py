@@ -74,7 +74,7 @@ def score_unseen_codes(model: PipelineModel, train: DataFrame, arrivals: DataFra
         .join(borrowed, key, "left")
         .selectExpr(
             *dict.fromkeys([key, "id", "iucr", "primary_type"]),
-            f"coalesce(array({', '.join(map(literal, FAMILIES))})[breadth], 'none') AS borrowed_by",
+            f"coalesce(elt(breadth + 1, {', '.join(map(literal, FAMILIES))}), 'none') AS borrowed_by",
             "coalesce(donor_codes, 0) AS donor_codes",
             "plain_probability",
             "coalesce(borrowed, plain_probability) AS probability",

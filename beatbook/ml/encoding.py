@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Row
@@ -116,15 +117,13 @@ class CategoryCoder:
 
     def one_hot(self, df: DataFrame) -> DataFrame:
         """Add the vector ``<column>_hot``, which is all zeros for an unknown category."""
-        if not self.categories:
-            return df
-        numbered = self.numbers(df)
-        encoder = OneHotEncoder(
-            inputCols=[f"{column}_idx" for column in self.categories],
-            outputCols=[f"{column}_hot" for column in self.categories],
-            dropLast=True,
-        )
-        return encoder.fit(numbered).transform(numbered)
+        no_slots = array_to_vector(F.expr("CAST(array() AS ARRAY<DOUBLE>)"))
+        columns = [column for column, labels in self.categories.items() if labels]
+        coded = self.numbers(df).withColumns({f"{c}_hot": no_slots for c in self.categories if c not in columns})
+        if not columns:
+            return coded
+        encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in columns], outputCols=[f"{c}_hot" for c in columns])
+        return encoder.fit(coded).transform(coded)
 
 
 class IncidentEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):

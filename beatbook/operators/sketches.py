@@ -33,12 +33,14 @@ def distinct_counts(df: DataFrame, period: str, counted: dict[str, Sequence[str]
             for name, columns in counted.items()
         ),
     )
+    at_least_all = df.sparkSession.sql("SELECT 'all' AS period, 0L AS row_count")
     return (
         sketches.selectExpr("*", f"explode(array(coalesce(CAST({period} AS STRING), 'null'), 'all')) AS period")
+        .unionByName(at_least_all, allowMissingColumns=True)
         .groupBy("period")
         .agg(
             F.expr("sum(row_count) AS row_count"),
-            *(F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}") for name in counted),
+            *(F.expr(f"hll_sketch_estimate(hll_union_agg({name}, true)) AS {name}") for name in counted),
         )
     )
 

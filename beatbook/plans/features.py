@@ -58,7 +58,7 @@ def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = revisions.delivered_once(tables.updates(spark, data_dir), CATEGORICAL_COLUMNS)
     encoded = coder.one_hot(arrivals.selectExpr("update_id", *named({c: filled_category(c) for c in CATEGORICAL_COLUMNS})))
     vectors = encoded.select("update_id", *(F.unwrap_udt(f"{column}_hot").alias(column) for column in CATEGORICAL_COLUMNS))
-    described = ", ".join(f"'{column}', {column}.size, get({column}.indices, 0)" for column in CATEGORICAL_COLUMNS)
+    described = ", ".join(f"'{column}', coalesce({column}.size, 0), get({column}.indices, 0)" for column in CATEGORICAL_COLUMNS)
     return vectors.selectExpr("update_id", f"stack({len(CATEGORICAL_COLUMNS)}, {described}) AS (column_name, width, hot_slot)")
 
 

@@ -89,11 +89,13 @@ class CatalogDatabase:
 
     def replace(self, table: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as a Snappy Parquet table."""
+        self.drop(table)
         formats.write_folder(df, self.folder(table))
         return self.declare_parquet(table, self.folder(table), df.schema)
 
     def replace_delimited(self, table: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as a table of delimited text."""
+        self.drop(table)
         formats.write_csv(df, self.folder(table))
         return self.declare_csv(table, self.folder(table), df.schema)
 
