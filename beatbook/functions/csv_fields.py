@@ -7,31 +7,39 @@ typed here with built-in expressions instead.
 
 from beatbook.schema import Field
 
-_FIELD_AND_COMMA = r'\G("[^"]*+(?:""[^"]*+)*+"|[^,"]*+),'
+_QUOTED_CONTENT = r'(?<=")[^"]*+(?:""[^"]*+)*+(?=")'
+_BARE_CONTENT = r'(?<!")[^,"]*+(?=,)'
+_NEXT_FIELD = rf'\G"?+({_QUOTED_CONTENT}|{_BARE_CONTENT})"?+,'
+# No line holds a line feed, so one more field of just that is reached only if all before it are well formed.
+_END_MARK = r"'\n'"
+
+_LEADING_WHOLE = r'\A"?(-?[0-9]++)'
 _WHOLE = r"\A-?[0-9]++\z"
 _DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
-_MONTH_FIRST_TIME = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4} (?:0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AP]M\z"
-_ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{3})?\z"
+_YEAR = r"(?!0000)[0-9]{4}"
+_MINUTE_AND_SECOND = r":[0-5][0-9]:[0-5][0-9]"
+_MONTH_FIRST_TIME = rf"\A[0-9][0-9]/[0-9][0-9]/{_YEAR} (?:0[1-9]|1[0-2]){_MINUTE_AND_SECOND} [AP]M\z"
+_ISO_TIME = rf"\A{_YEAR}-[0-9][0-9]-[0-9][0-9]T(?:[01][0-9]|2[0-3]){_MINUTE_AND_SECOND}(?:\.[0-9]{{3}})?\z"
 _WHOLE_TYPES = {16: "SMALLINT", 32: "INT", 64: "BIGINT"}
 
 
-def leading_fields(line: str) -> str:
-    """The line's fields with their quotes, as far as they are well formed."""
-    return f"regexp_extract_all(concat({line}, ','), r'{_FIELD_AND_COMMA}', 1)"
+def split_fields(line: str) -> str:
+    """The line's fields without their outer quotes, as far as they are well formed."""
+    return f"regexp_extract_all(concat({line}, ',', {_END_MARK}, ','), r'{_NEXT_FIELD}', 1)"
 
 
-def field_count(fields: str, line: str) -> str:
-    """The number of fields, or null if the well-formed ones stop short of the end of the line."""
-    return f"IF(octet_length(array_join({fields}, ',')) = octet_length({line}), size({fields}), NULL)"
+def field_count(fields: str) -> str:
+    """How many fields :func:`split_fields` found, or null if the line is not well-formed CSV.
 
+    The lambda keeps a projection that holds this out of whole-stage code generation. Typing a whole record
+    there gives one method too long for the JVM to compile, which is over twice as slow.
+    """
+    return f"IF(exists(slice({fields}, -1, 1), last -> last = {_END_MARK}), size({fields}) - 1, NULL)"
 
-def unquoted(field: str) -> str:
-    """A field's content; null if it is empty, quoted or not."""
-    return (
-        f"CASE WHEN {field} IN ('', '\"\"') THEN NULL"
-        f" WHEN startswith({field}, '\"') THEN replace(substr({field}, 2, length({field}) - 2), '\"\"', '\"')"
-        f" ELSE {field} END"
-    )
+
+def leading_number(line: str) -> str:
+    """The first field's value if it is a valid 64-bit number, found without splitting the line."""
+    return f"try_cast(nullif(regexp_extract({line}, r'{_LEADING_WHOLE}', 1), '') AS BIGINT)"
 
 
 def _time(text: str) -> str:
@@ -47,15 +55,17 @@ def _time(text: str) -> str:
 
 
 def typed_value(field: Field, text: str) -> str:
-    """``text`` as the field's type, or null if it is outside the field's form or limit."""
+    """One of :func:`split_fields` as the field's type; null if it is empty or outside its form or limit."""
     if field.kind == "text":
-        return f"IF(length({text}) <= {field.limit}, {text}, NULL)"
+        content = f"""replace({text}, '""', '"')"""
+        return f"IF({text} != '' AND length({content}) <= {field.limit}, {content}, NULL)"
     if field.kind == "whole":
         number = f"try_cast(IF({text} RLIKE r'{_WHOLE}', {text}, NULL) AS {_WHOLE_TYPES[field.limit]})"
         return f"CAST({number} AS {_WHOLE_TYPES[max(field.limit, 32)]})"
     if field.kind == "double":
         number = f"CAST({text} AS DOUBLE)"
-        return f"IF({text} RLIKE r'{_DECIMAL}' AND abs({number}) < double('inf'), {number}, NULL)"
+        finite = f"(length({text}) < 300 OR abs({number}) < double('inf'))"
+        return f"IF({text} RLIKE r'{_DECIMAL}' AND {finite}, {number}, NULL)"
     if field.kind == "boolean":
         return f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END"
     return _time(text)
@@ -65,4 +75,4 @@ def problem(field: Field, text: str, value: str) -> str:
     """'column:reason' if the field breaks a rule, else null."""
     missing = f"'{field.name}:missing'" if field.required else "NULL"
     reason = "too_long" if field.kind == "text" else "bad_value"
-    return f"CASE WHEN {text} IS NULL THEN {missing} WHEN {value} IS NULL THEN '{field.name}:{reason}' END"
+    return f"CASE WHEN {value} IS NULL THEN IF({text} = '', {missing}, '{field.name}:{reason}') END"

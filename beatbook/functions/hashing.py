@@ -25,21 +25,21 @@ def draw(key: str, seed: int, purpose: str) -> str:
     return f"shiftrightunsigned(xxhash64({literal(purpose)}, {seed}L, {key}), {64 - DRAW_BITS})"
 
 
-def _portable_text(field: T.StructField) -> str:
+def portable_text(field: T.StructField) -> str:
+    """A value as text that another database can reproduce. Doubles count in whole billionths."""
     column = quoted(field.name)
     if isinstance(field.dataType, T.DoubleType):
         column = f"CAST({column} * 1e9 AS DECIMAL(38, 0))"
-    text = f"CAST({column} AS STRING)"
-    return f"coalesce(concat(length({text}), ':', {text}), '~')"
+    return f"CAST({column} AS STRING)"
 
 
-def portable_row_number(schema: T.StructType) -> str:
-    """A 60-bit number for a row that another database can reproduce.
+def portable_row_number(texts: list[str]) -> str:
+    """A 60-bit number for a row: the start of the MD5 of its texts, joined with '|'.
 
-    Each value is written as its length, ':' and its text, or '~' if null, and the values are joined
-    with '|'. Doubles count in whole billionths. The number is the start of that text's MD5.
+    Each is written as its length, ':' and itself, or as '~' if it is null.
     """
-    return _md5_number(f"concat_ws('|', {', '.join(_portable_text(field) for field in schema)})", 15)
+    parts = ", ".join(f"coalesce(concat(length({text}), ':', {text}), '~')" for text in texts)
+    return _md5_number(f"concat_ws('|', {parts})", 15)
 
 
 def row_fingerprint(columns: list[str]) -> tuple[str, str]:

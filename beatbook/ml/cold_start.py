@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.values import all_present, literal
 from beatbook.ml import training
 from beatbook.operators import metrics
-from beatbook.workspace import local_frame, lookup, materialize
+from beatbook.workspace import local_frame, materialize
 
 # Families of offence codes, from the narrowest to the widest.
 FAMILIES = {
@@ -56,7 +56,7 @@ def score_unseen_codes(model: PipelineModel, train: DataFrame, arrivals: DataFra
 
     narrowest = (
         _with_families(unseen)
-        .join(lookup(donors.select("breadth", "family").distinct()), ["breadth", "family"], "semi")
+        .join(materialize(donors.select("breadth", "family").distinct()), ["breadth", "family"], "semi")
         .selectExpr("*", f"min(breadth) OVER (PARTITION BY {key}) AS narrowest")
         .where("breadth = narrowest")
     )

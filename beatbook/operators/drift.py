@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.values import filled_category, literal
 from beatbook.operators.categories import count_categories, stack_categories
 from beatbook.operators.ordering import running_totals
-from beatbook.workspace import local_frame, lookup
+from beatbook.workspace import local_frame, materialize
 
 # The Kolmogorov-Smirnov coefficient for a significance level of 5%.
 KS_COEFFICIENT = 1.358
@@ -58,7 +58,7 @@ def yearly_mix_change(incidents: DataFrame, columns: Sequence[str]) -> DataFrame
     return (
         count_categories(dated, {column: filled_category(column) for column in columns}, by=["year"])
         .selectExpr("*", f"lag(year) OVER ({history}) AS last_seen", f"lag(row_count) OVER ({history}) AS last_count")
-        .join(lookup(sizes), "year")
+        .join(materialize(sizes), "year")
         .groupBy("column_name", "year")
         .agg(
             F.expr("count(*) AS categories"),
@@ -91,7 +91,7 @@ def unseen_categories(stored: DataFrame, updates: DataFrame, columns: Sequence[s
         .select(*key)
     )
     return (
-        arriving.join(lookup(unseen), key, "semi")
+        arriving.join(materialize(unseen), key, "semi")
         .groupBy(*key)
         .agg(
             F.expr("count(DISTINCT update_id) AS updates"),

@@ -13,7 +13,7 @@ from beatbook import schema
 from beatbook.functions import csv_fields
 from beatbook.operators.ordering import numbered
 from beatbook.schema import Field
-from beatbook.workspace import lookup
+from beatbook.workspace import materialize
 
 POSITION_COLUMNS = ["line_id", "file_name", "line_no"]
 MALFORMED = "line:malformed"
@@ -25,29 +25,26 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where("line_no != 1")
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Add the raw ``fields`` and their ``field_count``, which is null unless the line is well-formed CSV."""
-    return lines.selectExpr("*", f"{csv_fields.leading_fields('line')} AS fields").selectExpr(
-        "*", f"{csv_fields.field_count('fields', 'line')} AS field_count"
-    )
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("*", f"{csv_fields.split_fields('line')} AS fields")
 
 
 def check_lines(lines: DataFrame, fields: Sequence[Field] = schema.FIELDS) -> DataFrame:
-    """Add each line's typed values and its ``problems``: comma-separated 'column:reason', empty if it is valid."""
-    texts = [f"text_{position}" for position in range(len(fields))]
-    problems = ", ".join(csv_fields.problem(field, text, field.name) for field, text in zip(fields, texts))
+    """Add each line's typed values and its ``problems``: comma-separated 'column:reason', empty if it is valid.
+
+    Store the result before filtering on it. Spark would push a filter down by copying the line splitter into
+    it once per field.
+    """
+    texts = {field: f"get(fields, {position})" for position, field in enumerate(fields)}
+    values = (f"{csv_fields.typed_value(field, text)} AS {field.name}" for field, text in texts.items())
+    problems = ", ".join(csv_fields.problem(field, text, field.name) for field, text in texts.items())
     return (
-        split_lines(lines)
-        .selectExpr(
-            *lines.columns,
-            "field_count",
-            *(f"{csv_fields.unquoted(f'get(fields, {position})')} AS {text}" for position, text in enumerate(texts)),
-        )
-        .selectExpr("*", *(f"{csv_fields.typed_value(field, text)} AS {field.name}" for field, text in zip(fields, texts)))
+        _with_fields(lines)
+        .selectExpr("*", f"{csv_fields.field_count('fields')} <=> {len(fields)} AS is_record", *values)
         .selectExpr(
             *lines.columns,
             *(field.name for field in fields),
-            f"IF(field_count <=> {len(fields)}, concat_ws(',', {problems}), '{MALFORMED}') AS problems",
+            f"IF(is_record, array_join(array_compact(array({problems})), ','), '{MALFORMED}') AS problems",
         )
     )
 
@@ -55,19 +52,17 @@ def check_lines(lines: DataFrame, fields: Sequence[Field] = schema.FIELDS) -> Da
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Check the data lines, and among valid lines with one id let all but the first fail as duplicates.
 
-    Only ids travel to find the repeats; the lines themselves are shuffled only if repeats are too many to
-    broadcast. Validity is counted rather than filtered on, because Spark would push a filter down by
-    copying the line splitter into it once per field.
+    Repeats are found from the start of each line, so only they are checked twice. The lines themselves are
+    shuffled only if the repeated ids are too many to broadcast.
     """
-    checked = check_lines(data_lines(lines))
-    repeated = (
-        checked.selectExpr("id", "IF(problems = '', line_id, NULL) AS valid_line_id")
-        .groupBy("id")
-        .agg(F.expr("min(valid_line_id) AS first_line_id"), F.expr("count(valid_line_id) AS copies"))
-        .where("copies > 1")
-        .drop("copies")
+    claims = data_lines(lines).selectExpr("*", f"{csv_fields.leading_number('line')} AS claimed_id")
+    repeated = claims.groupBy("claimed_id").count().where("count > 1").drop("count")
+    firsts = (
+        check_lines(claims.join(materialize(repeated), "claimed_id", "semi"))
+        .groupBy("claimed_id")
+        .agg(F.expr("min(IF(problems = '', line_id, NULL)) AS first_line_id"))
     )
-    return checked.join(lookup(repeated), "id", "left").selectExpr(
+    return check_lines(claims.join(materialize(firsts), "claimed_id", "left")).selectExpr(
         *POSITION_COLUMNS,
         "line",
         *schema.COLUMNS,
@@ -105,7 +100,7 @@ def verify_lines(lines: DataFrame, expected: Expectations = Expectations()) -> D
     """Measure an extract against ``expected`` in one pass; a check with nothing to measure does not pass."""
 
     def text(column: str) -> str:
-        return f"IF(is_record, {csv_fields.unquoted(f'get(fields, {schema.COLUMNS.index(column)})')}, NULL)"
+        return f"IF(is_record, nullif(get(fields, {schema.COLUMNS.index(column)}), ''), NULL)"
 
     year = csv_fields.typed_value(schema.FIELDS[schema.COLUMNS.index("year")], "year")
     checks = [
@@ -122,7 +117,8 @@ def verify_lines(lines: DataFrame, expected: Expectations = Expectations()) -> D
         for name, _, comparison, limit in checks
     )
     return (
-        split_lines(lines)
+        _with_fields(lines)
+        .selectExpr("*", f"{csv_fields.field_count('fields')} AS field_count")
         .selectExpr("*", f"line_no != 1 AND field_count <=> {len(schema.FIELDS)} AS is_record")
         .selectExpr("line_no", "field_count", "is_record", *(f"{text(c)} AS {c}" for c in ("id", "arrest", "year")))
         .selectExpr(*(f"CAST({measure} AS BIGINT) AS {name}" for name, measure, _, _ in checks))

@@ -7,6 +7,7 @@ point's outcome depends on the boxes that straddle its reach are those split int
 points are replaced by the points themselves.
 """
 
+import itertools
 import math
 from fractions import Fraction
 from functools import reduce
@@ -16,12 +17,13 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.geo import SEMI_MAJOR_AXIS, earth_centred
 from beatbook.operators.components import with_component
-from beatbook.workspace import materialize
+from beatbook.workspace import materialize, materialize_and_count
 
 AXES = ("x", "y", "z")
 POINTS_PER_LEAF = 32
 _BOX = [f"box_{axis}" for axis in AXES]
-_PARENT = [f"parent_{axis}" for axis in AXES]
+# What points and parts are matched on: at first a tile, and later the box that was split.
+_KEY = [f"key_{axis}" for axis in AXES]
 _CELL_BITS = 21
 # Below this many halvings a box is narrower than the precision of its coordinates.
 _DEEPEST_LEVEL = 40
@@ -58,68 +60,67 @@ class _Neighbourhoods:
             .agg(
                 F.expr("count(*) AS points"),
                 F.expr("sum(weight) AS weight"),
-                *(F.expr(f"{extreme}({axis}) AS {end}_{axis}") for axis in AXES for end, extreme in (("low", "min"), ("high", "max"))),
+                *(F.expr(f"min({axis}) AS low_{axis}") for axis in AXES),
+                *(F.expr(f"max({axis}) AS high_{axis}") for axis in AXES),
             )
             .where(f"points > {self.points_per_leaf} AND {level} < {_DEEPEST_LEVEL}")
-            .drop("points")
-        )
-        single = placed.join(crowded, _BOX, "anti").selectExpr(
-            "tag", *_BOX, "weight", *(f"{axis} AS {end}_{axis}" for axis in AXES for end in ("low", "high"))
         )
+        bounds = (f"{axis} AS {end}_{axis}" for end in ("low", "high") for axis in AXES)
+        single = placed.join(crowded, _BOX, "anti").selectExpr("tag", *_BOX, "1L AS points", "weight", *bounds)
         return crowded.unionByName(single)
 
-    def _in_reach(self, candidates: DataFrame) -> DataFrame:
-        reach = f"{self.radius**2!r}D"
-        return candidates.where(f"{_NEAREST} <= {reach}").selectExpr(
-            "point", *AXES, "tag", "found", "weight", *_BOX, f"{_FARTHEST} <= {reach} AS inside"
-        )
-
-    def _first_candidates(self, points: DataFrame, targets: DataFrame) -> DataFrame:
-        """Each point with the boxes that reach into its tile. A tile has a fixed number of cells."""
+    def _by_tile(self, points: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Points by their tile, and parts by each tile that they reach. A tile spans a fixed number of cells."""
         side, margin = f"{2 * self.radius!r}D", f"{1.001 * self.radius!r}D"
         parts = self._parts(targets, 0)
-        for axis in AXES:
+        for axis, key in zip(AXES, _KEY):
             tiles = f"sequence(floor((low_{axis} - {margin}) / {side}), floor((high_{axis} + {margin}) / {side}))"
-            parts = parts.selectExpr("*", f"explode({tiles}) AS tile_{axis}")
-        tiled = points.selectExpr("point", *AXES, "0L AS found", *(f"floor({axis} / {side}) AS tile_{axis}" for axis in AXES))
-        return tiled.join(parts, [f"tile_{axis}" for axis in AXES])
-
-    def _finer_candidates(self, straddling: DataFrame, targets: DataFrame, level: int) -> DataFrame:
-        """Each point with the parts of the boxes that straddle its reach."""
-        opened = materialize(straddling.select(*_PARENT).distinct())
-        members = targets.selectExpr("*", *self._boxes(_PARENT, level - 1)).join(opened, _PARENT, "semi")
-        parts = self._parts(members, level).selectExpr(
-            "*", *(f"shiftright({box}, 1) AS {parent}" for box, parent in zip(_BOX, _PARENT))
-        )
-        return straddling.join(parts.drop("tag"), _PARENT)
+            parts = parts.selectExpr("*", f"explode({tiles}) AS {key}")
+        own_tile = (f"floor({axis} / {side}) AS {key}" for axis, key in zip(AXES, _KEY))
+        return points.selectExpr("point", *AXES, "0L AS found", *own_tile), parts
+
+    def _by_parent(self, straddling: DataFrame, targets: DataFrame, level: int) -> DataFrame:
+        """The parts of the boxes that straddle some point's reach, by the box that they are part of."""
+        opened = materialize(straddling.select(*_KEY).distinct())
+        members = targets.selectExpr("*", *self._boxes(_KEY, level - 1)).join(opened, _KEY, "semi")
+        parents = (f"shiftright({box}, 1) AS {key}" for box, key in zip(_BOX, _KEY))
+        return self._parts(members, level).selectExpr("*", *parents)
+
+    def _in_reach(self, askers: DataFrame, parts: DataFrame) -> DataFrame:
+        reach = f"{self.radius**2!r}D"
+        pairs = askers.join(parts, _KEY).where(f"{_NEAREST} <= {reach}")
+        return pairs.selectExpr("point", *AXES, "tag", "found", "weight", *_BOX, f"{_FARTHEST} <= {reach} AS inside")
 
     def reaching(self, points: DataFrame, targets: DataFrame, enough: int) -> DataFrame:
         """The pairs of ``point`` and ``tag`` for which targets of that tag weighing ``enough`` are in reach.
 
         All targets in one grid cell must have the same tag.
         """
-        reached, level = [], 0
-        pairs = self._in_reach(self._first_candidates(points, targets))
-        while True:
-            tallies = materialize(
-                pairs.groupBy("point", "tag")
+        reached, is_short = [], f"found < {enough}"
+        askers, parts = self._by_tile(points, targets)
+        for next_level in itertools.count(1):
+            weighed = (
+                self._in_reach(askers, parts)
+                .groupBy("point", "tag")
                 .agg(
                     F.expr("max(found) + sum(IF(inside, weight, 0)) AS found"),
                     F.expr("sum(IF(inside, 0, weight)) AS uncertain"),
                 )
-                .where(f"found + uncertain >= {enough}")
             )
-            reached.append(tallies.where(f"found >= {enough}").select("point", "tag"))
-            undecided = tallies.where(f"found < {enough}")
-            if undecided.isEmpty():
-                return reduce(DataFrame.union, reached)
-            straddling = materialize(
-                pairs.where("NOT inside")
-                .selectExpr("point", *AXES, "tag", *(f"{box} AS {parent}" for box, parent in zip(_BOX, _PARENT)))
-                .join(undecided.drop("uncertain"), ["point", "tag"])
+            tallies, open_count = materialize_and_count(weighed.where(f"found + uncertain >= {enough}"), is_short)
+            reached.append(tallies.where(f"NOT {is_short}").select("point", "tag"))
+            if not open_count:
+                break
+            undecided = tallies.where(is_short).drop("uncertain")
+            askers = materialize(
+                self._in_reach(askers.join(undecided, "point", "semi"), parts.where("points > 1"))
+                .where("NOT inside")
+                .selectExpr("point", *AXES, "tag", *(f"{box} AS {key}" for box, key in zip(_BOX, _KEY)))
+                .join(undecided, ["point", "tag"])
+                .drop("tag")
             )
-            level += 1
-            pairs = self._in_reach(self._finer_candidates(straddling, targets, level))
+            parts = self._by_parent(askers, targets, next_level)
+        return reduce(DataFrame.union, reached)
 
 
 def density_clusters(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.values import literal
 from beatbook.operators.ordering import running_totals
-from beatbook.workspace import lookup
+from beatbook.workspace import materialize
 
 DECISION_THRESHOLD = 0.5
 MODEL = ("model",)
@@ -204,7 +204,7 @@ def shifted_performance(scores: DataFrame, positive_shares: dict[str, float], ca
     """
     rows = scored(scores)
     sizes = rows.groupBy(F.expr("model AS sized_model"), F.expr(f"{category} AS sized_category")).count()
-    weighted = rows.join(lookup(sizes), F.expr(f"model = sized_model AND {category} <=> sized_category"))
+    weighted = rows.join(materialize(sizes), F.expr(f"model = sized_model AND {category} <=> sized_category"))
     amounts = {
         **CLASS_COUNTS,
         "mixed_pos": "sum(IF(label = 1, 1D / count, 0D))",

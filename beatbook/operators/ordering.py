@@ -12,15 +12,22 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICES_PER_SHUFFLE_PARTITION = 4
+from beatbook.workspace import materialize_and_count
 
+SLICES_PER_SHUFFLE_PARTITION = 8
+PROBES_PER_SLICE = 30
 
-def quantile_cuts(df: DataFrame, column: str) -> list[float]:
-    """Values that cut ``column`` into slices of about equal size. They affect balance only, never results."""
+
+def quantile_cuts(df: DataFrame, column: str, rows: int) -> list[float]:
+    """Values that cut ``column`` into slices of about equal size, given how many ``rows`` there are.
+
+    Like the bounds of a range partitioning, they come from a few probes per slice, and affect only balance.
+    """
     slices = SLICES_PER_SHUFFLE_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = ", ".join(f"{step / slices!r}D" for step in range(1, slices))
-    cuts = df.selectExpr(f"percentile_approx(CAST({column} AS DOUBLE), array({shares}), {4 * slices})").first()[0]
-    return sorted({cut + 0.0 for cut in cuts or () if math.isfinite(cut)}) or [0.0]
+    chance = min(slices * PROBES_PER_SLICE / max(rows, 1), 1.0)
+    probed = df.selectExpr(f"CAST({column} AS DOUBLE) + 0D").sample(chance, seed=0).toArrow()[0].to_pylist()
+    values = sorted(value for value in probed if math.isfinite(value))
+    return sorted(set(values[:: max(len(values) // slices, 1)])) or [0.0]
 
 
 def accumulate(
@@ -77,13 +84,15 @@ def running_totals(
 ) -> DataFrame:
     """One row per group and distinct ``order`` value, with each aggregate of ``amounts`` accumulated.
 
-    Ties are summed before the shuffle, so a value that holds most of the rows costs no more than any other.
+    ``df`` is read once. Ties are summed before the shuffle, so a value that holds most of the rows costs no
+    more than any other.
     """
-    steps = df.groupBy(*groups, order).agg(*(F.expr(f"{total} AS {name}") for name, total in amounts.items()))
-    return accumulate(steps, groups, order, list(amounts), quantile_cuts(df, order), descending)
+    totals = (F.expr(f"{total} AS {name}") for name, total in amounts.items())
+    steps, rows = materialize_and_count(df.groupBy(*groups, order).agg(*totals))
+    return accumulate(steps, groups, order, list(amounts), quantile_cuts(steps, order, rows), descending)
 
 
 def numbered(df: DataFrame, order: str, name: str, first: int = 1) -> DataFrame:
     """Number the rows without gaps along the unique column ``order``."""
-    counted = accumulate(df.selectExpr("*", "1L AS one"), [], order, ["one"], quantile_cuts(df, order))
+    counted = accumulate(df.selectExpr("*", "1L AS one"), [], order, ["one"], quantile_cuts(df, order, df.count()))
     return counted.selectExpr(f"one_so_far + {first - 1} AS {name}", *df.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.hashing import DRAW_BITS, draw, keyed_number
-from beatbook.workspace import lookup
+from beatbook.workspace import materialize
 
 SEED = 42
 TRAIN_PERCENT = 80
@@ -36,7 +36,7 @@ def _with_stratum_facts(df: DataFrame, facts: DataFrame, strata: Sequence[str])
     if not strata:
         only = facts.first()
         return df.withColumns({field.name: F.lit(only and only[field.name]).cast(field.dataType) for field in facts.schema})
-    theirs = lookup(facts.withColumnsRenamed({column: f"_of_{column}" for column in strata}))
+    theirs = materialize(facts.withColumnsRenamed({column: f"_of_{column}" for column in strata}))
     same = reduce(lambda a, b: a & b, (F.col(column).eqNullSafe(F.col(f"_of_{column}")) for column in strata))
     return df.join(theirs, same).drop(*(f"_of_{column}" for column in strata))
 

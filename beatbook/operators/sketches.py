@@ -12,13 +12,21 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.values import all_present, literal
 from beatbook.operators import metrics
-from beatbook.workspace import materialize
+from beatbook.workspace import materialize_and_count
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 HLL_BITS = 14
 # A frequent-items sketch with M counters is off by at most 3.5 / M of all rows.
 FREQUENT_ITEMS_ERROR_FACTOR = 3.5
 AUC_BIN_COUNTS = (2**13, 2**20)
+SKETCH_TASKS_PER_CORE = 2
+
+
+def _for_sketching(df: DataFrame) -> DataFrame:
+    """Every task sends its sketches to one last task, so their number must follow the cluster and not the data."""
+    spark = df.sparkSession
+    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.coalesce(SKETCH_TASKS_PER_CORE * width)
 
 
 def distinct_counts(df: DataFrame, period: str, counted: dict[str, Sequence[str]]) -> DataFrame:
@@ -26,7 +34,7 @@ def distinct_counts(df: DataFrame, period: str, counted: dict[str, Sequence[str]
 
     Values are hashed first, since the sketch would skip empty text and cannot take pairs.
     """
-    sketches = df.groupBy(period).agg(
+    sketches = _for_sketching(df).groupBy(period).agg(
         F.expr("count(*) AS row_count"),
         *(
             F.expr(f"hll_sketch_agg(IF({all_present(columns)}, xxhash64({', '.join(columns)}), NULL), {HLL_BITS}) AS {name}")
@@ -54,7 +62,8 @@ def percentiles(df: DataFrame, features: Sequence[str], by: str, rank_error: flo
         for feature in features
     )
     return (
-        df.groupBy(by)
+        _for_sketching(df)
+        .groupBy(by)
         .agg(F.expr(f"array({listed}) AS features"))
         .selectExpr(by, "inline(features)")
         .selectExpr("feature", by, "value_count", "posexplode(estimates) AS (position, estimate)")
@@ -69,7 +78,7 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.001) -> DataFrame
     """
     counters = math.ceil(8 * FREQUENT_ITEMS_ERROR_FACTOR / share)
     return (
-        df.where(f"{column} IS NOT NULL")
+        _for_sketching(df.where(f"{column} IS NOT NULL"))
         .selectExpr(f"approx_top_k({column}, {math.ceil(2 / share)}, {counters}) AS top", "count(*) AS total_rows")
         .selectExpr(f"inline(top) AS ({column}, estimated_count)", "total_rows")
         .where(f"estimated_count >= {0.75 * share!r}D * total_rows")
@@ -112,14 +121,14 @@ def bounded_auc(scores: DataFrame, tolerance: float = 0.002) -> DataFrame:
     that proves nothing, the exact computation.
     """
     columns = ["model", "row_count", "positives", "auc_roc", "auc_pr"]
+    too_loose = f"slack > {tolerance!r}D"
     pending, settled = metrics.scored(scores), []
     for bins in AUC_BIN_COUNTS:
-        estimates = materialize(_binned_areas(pending, bins))
-        settled.append(estimates.where(f"slack <= {tolerance!r}D").select(*columns))
-        unproven = estimates.where(f"slack > {tolerance!r}D")
-        if unproven.isEmpty():
+        estimates, unproven = materialize_and_count(_binned_areas(pending, bins), too_loose)
+        settled.append(estimates.where(f"NOT {too_loose}").select(*columns))
+        if not unproven:
             break
-        pending = pending.join(unproven, "model", "semi")
+        pending = pending.join(estimates.where(too_loose), "model", "semi")
     else:
         settled.append(metrics.evaluate(pending).select(*columns))
     return reduce(DataFrame.union, settled)

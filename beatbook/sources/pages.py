@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.workspace import lookup, materialize
+from beatbook.workspace import materialize
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,6 +31,6 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
             "sum(size) OVER (PARTITION BY file_name ORDER BY split_start) - size - first_read_no + 1 AS to_line_no",
         )
     )
-    return lines.join(lookup(splits), ["file_name", "split_start"]).selectExpr(
+    return lines.join(materialize(splits), ["file_name", "split_start"]).selectExpr(
         "read_no + to_line_id AS line_id", "file_name", "read_no + to_line_no AS line_no", "line"
     )

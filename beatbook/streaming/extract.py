@@ -12,7 +12,7 @@ from beatbook.plans.ingest import QUARANTINE
 from beatbook.sources import tables
 from beatbook.streaming.running import Flow, Pace, run_flows
 from beatbook.streaming.tables import BatchLog, MergedTable
-from beatbook.workspace import concurrently, lookup, materialize, output_folder
+from beatbook.workspace import concurrently, materialize, output_folder
 
 _COUNTS = ["data_lines", "accepted_lines", "duplicate_lines", "invalid_lines", "arrests"]
 _STAGED = StructType([*schema.STAGING.fields, *(schema.EXTRACT_LINES[column] for column in extract.POSITION_COLUMNS)])
@@ -43,7 +43,7 @@ class LiveStaging:
         holders = self.accepted.read(before=batch, matching=valid.select("id")).selectExpr(*columns, "CAST(NULL AS STRING) AS line")
         contenders = valid.select(*columns, "line").union(holders)
         contested = contenders.groupBy("id").agg(F.expr("min(line_id) AS first_line_id"), F.expr("count(*) AS copies")).where("copies > 1")
-        return contenders.join(lookup(contested), "id").where("line_id > first_line_id")
+        return contenders.join(materialize(contested), "id").where("line_id > first_line_id")
 
     def store(self, lines: DataFrame, batch: int) -> None:
         checked = materialize(extract.check_lines(lines), self.spark)

@@ -14,16 +14,13 @@ from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from beatbook.sources import files
 
-LOOKUP_ROWS = 20_000
-LOOKUP_BYTES = 8 * 1024 * 1024
-
 _scoped_folders: ContextVar[list[files.TemporaryFolder]] = ContextVar("scoped_folders")
 
 
@@ -77,20 +74,19 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return (spark or df.sparkSession).read.schema(df.schema).parquet(path)
 
 
+def materialize_and_count(df: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """:func:`materialize`, counting on the way the rows that meet an SQL condition."""
+    written = Observation()
+    stored = materialize(df.observe(written, F.expr(f"count_if({condition}) AS rows")))
+    return stored, written.get["rows"]
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` in the shared folder, keeping its partitions and their row order."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
-def lookup(df: DataFrame) -> DataFrame:
-    """Prepare the usually small side of a join: broadcast if it proves small, else a scratch table."""
-    head = df.limit(LOOKUP_ROWS + 1).toArrow()
-    if head.num_rows > LOOKUP_ROWS or head.nbytes > LOOKUP_BYTES:
-        return materialize(df)
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
-
-
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A handful of rows, such as a report or a manifest, as a DataFrame that needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

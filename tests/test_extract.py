@@ -46,9 +46,8 @@ def test_each_broken_rule_is_named(spark, data):
     }
 
 
-def test_repeats_too_many_to_broadcast_give_the_same_outcome(spark, odd_dir, monkeypatch):
+def test_repeats_too_many_to_broadcast_give_the_same_outcome(spark, odd_dir):
     expected = problems(spark, odd_dir)
-    monkeypatch.setattr("beatbook.workspace.LOOKUP_ROWS", 0)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert problems(spark, odd_dir) == expected
 

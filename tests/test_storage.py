@@ -16,6 +16,7 @@ from beatbook.sources.catalog import CatalogDatabase
 from beatbook.sources.published import Progress, PublishedFolder
 from tests.builders import AWKWARD_TEXTS, incident, update
 from tests.comparing import assert_same_rows
+from tests.settings import session_settings
 
 
 def catalog_of(spark, out):
@@ -178,11 +179,9 @@ def test_a_cluster_must_name_a_shared_folder():
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_lookup_is_broadcast_only_when_it_proves_small(spark):
-    def is_hinted(df):
-        return "broadcast" in df._jdf.queryExecution().analyzed().toString()
+def test_a_scratch_table_is_broadcast_only_while_it_is_small(spark):
+    def join_plan(rows):
+        return plan_of(spark.range(10**9).join(workspace.materialize(spark.range(rows)), "id"))
 
-    large = workspace.lookup(spark.range(workspace.LOOKUP_ROWS + 1))
-    wide = workspace.lookup(spark.range(10).selectExpr(f"repeat('x', {workspace.LOOKUP_BYTES // 5})"))
-    assert is_hinted(workspace.lookup(spark.range(10))) and not is_hinted(large) and not is_hinted(wide)
-    assert large.count() == workspace.LOOKUP_ROWS + 1
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100KB"}):
+        assert "BroadcastHashJoin" in join_plan(10) and "Broadcast" not in join_plan(1_000_000)
