@@ -26,7 +26,6 @@ from beatbook.plans import (
     warehouse,
 )
 from beatbook.session import build_session
-from beatbook.sources import formats
 from beatbook.sources.jdbc import JdbcDatabase
 from beatbook.streaming import bursts
 from beatbook.streaming import extract as live_extract
@@ -81,7 +80,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
         elif parameter.annotation in _OPTION_TYPES:
             shown = None if parameter.default is None else "default: %(default)s"
             command.add_argument(option, default=parameter.default, help=shown, **_OPTION_TYPES[parameter.annotation])
-    command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead of showing it")
+    command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder instead of showing it")
     command.add_argument("--show", metavar="ROWS", type=int, default=30, help="default: %(default)s")
 
 
@@ -117,6 +116,6 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     result = jobs()[name](**arguments)
     if save:
-        formats.write_folder(result, save)
+        result.write.parquet(save)
     else:
         result.show(show, truncate=False)

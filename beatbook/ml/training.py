@@ -6,7 +6,7 @@ A model is a ``PipelineModel`` that starts with its fitted encoder, so it takes
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from beatbook.ml.encoding import IncidentEncoder, IncidentEncoderModel, as_nominal
 from beatbook.operators import metrics, sampling
 from beatbook.operators.preparation import IS_COMPLETE, LABEL, complete_rows
-from beatbook.workspace import checkpoint
+from beatbook.workspace import checkpoint, cluster_width
 
 SEED = 42
 MAX_BINS = 500
@@ -62,9 +62,10 @@ def split_incidents(incidents: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def spread_for_training(df: DataFrame, rows: int) -> DataFrame:
     """Deal rows out by id, so that what a seed draws, and hence the model, does not depend on file layout."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(math.ceil(rows / MIN_ROWS_PER_PARTITION), cores), math.ceil(rows / MAX_ROWS_PER_PARTITION), 1)
-    return df.repartition(min(partitions, MAX_PARTITIONS_PER_CORE * cores), "id").sortWithinPartitions("id")
+    spark = df.sparkSession
+    worthwhile = min(math.ceil(rows / MIN_ROWS_PER_PARTITION), spark.sparkContext.defaultParallelism)
+    needed = min(math.ceil(rows / MAX_ROWS_PER_PARTITION), MAX_PARTITIONS_PER_CORE * cluster_width(spark))
+    return df.repartition(max(worthwhile, needed, 1), "id").sortWithinPartitions("id")
 
 
 def labelled_vectors(encoded: DataFrame) -> DataFrame:
@@ -72,6 +73,18 @@ def labelled_vectors(encoded: DataFrame) -> DataFrame:
     return checkpoint(encoded.select("features", as_nominal("label", 2), F.expr(f"{sampling.fold_of()} AS fold")))
 
 
+def fit_classifier(classifier: Estimator, vectors: DataFrame) -> Transformer:
+    """Fit, and drop the training summary.
+
+    It would drag the session into every scoring task, and a session that has run an ``Observation`` cannot
+    be serialised.
+    """
+    model = classifier.fit(vectors)
+    if getattr(model, "hasSummary", False):
+        model._java_obj.setSummary(vectors.sparkSession._jvm.scala.Option.empty())
+    return model
+
+
 class TrainingSet:
     """Training incidents, encoded once for any number of fits."""
 
@@ -81,14 +94,14 @@ class TrainingSet:
         self.vectors = labelled_vectors(self.encoder.transform(spread_for_training(train, self.rows).selectExpr("*", LABEL)))
 
     def fit(self, classifier: Estimator) -> PipelineModel:
-        return PipelineModel([self.encoder, classifier.fit(self.vectors)])
+        return PipelineModel([self.encoder, fit_classifier(classifier, self.vectors)])
 
     def fit_balanced(self, classifier: Estimator) -> PipelineModel:
         """Fit with weights that give each class half of the total."""
         positives = self.vectors.where("label = 1").count()
         weight = f"{self.rows}D / (2 * IF(label = 1, {positives}L, {self.rows - positives}L)) AS weight"
         weighted = classifier.copy({classifier.weightCol: "weight"})
-        return PipelineModel([self.encoder, weighted.fit(self.vectors.selectExpr("*", weight))])
+        return PipelineModel([self.encoder, fit_classifier(weighted, self.vectors.selectExpr("*", weight))])
 
 
 def with_probability(predicted: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ from beatbook.workspace import concurrently, scratch_folder
 
 MIN_PARALLEL_FITS = 3
 MAX_PARALLEL_FITS = 12
+BYTES_PER_BINNED_SLOT = 4
+CACHE_BYTES_PER_CORE = 600 * 2**20
 
 
 @dataclass(frozen=True)
@@ -62,20 +64,23 @@ class Tuned:
 
 
 def parallel_fits(data: TrainingSet) -> int:
-    """Enough fits at a time to fill the cluster. Each holds its own binned copy of the rows, so no more."""
+    """As many fits at a time as the cluster's memory suits, since each caches its own binned copy of the rows."""
     cores = data.vectors.sparkSession.sparkContext.defaultParallelism
-    wanted = math.ceil(3 * cores / data.vectors.rdd.getNumPartitions())
-    return min(max(wanted, MIN_PARALLEL_FITS), MAX_PARALLEL_FITS)
+    binned_bytes = BYTES_PER_BINNED_SLOT * len(data.encoder.slots()) * data.rows
+    return min(max(cores * CACHE_BYTES_PER_CORE // binned_bytes, MIN_PARALLEL_FITS), MAX_PARALLEL_FITS)
 
 
 def _cross_validate(data: TrainingSet, candidates: Sequence[tuple[Grid, dict]], workers: int) -> list[float | None]:
     spark = data.vectors.sparkSession
     folder = scratch_folder(spark)
+    # Fits that share the cores need fewer tasks each, and every task costs a set of histograms per level.
+    own_cores = math.ceil(2 * spark.sparkContext.defaultParallelism / workers)
+    vectors = data.vectors.coalesce(max(own_cores, math.ceil(data.rows / training.MAX_ROWS_PER_PARTITION)))
 
     def score_fold(number: int, fold: int) -> None:
         grid, setting = candidates[number]
-        model = grid.classifier(**setting).fit(data.vectors.where(f"fold != {fold}"))
-        scores = training.with_probability(model.transform(data.vectors.where(f"fold = {fold}")))
+        model = training.fit_classifier(grid.classifier(**setting), vectors.where(f"fold != {fold}"))
+        scores = training.with_probability(model.transform(vectors.where(f"fold = {fold}")))
         scores.select("label", "probability").write.parquet(f"{folder}/candidate={number}/fold={fold}")
 
     # Grids list their costliest settings last; starting with those keeps the pool busy to the end.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.geo import SEMI_MAJOR_AXIS, earth_centred
 from beatbook.operators.components import with_component
-from beatbook.workspace import materialize, materialize_and_count
+from beatbook.workspace import materialize
 
 AXES = ("x", "y", "z")
 POINTS_PER_LEAF = 32
@@ -96,7 +96,7 @@ class _Neighbourhoods:
 
         All targets in one grid cell must have the same tag.
         """
-        reached, is_short = [], f"found < {enough}"
+        reached = []
         askers, parts = self._by_tile(points, targets)
         for next_level in itertools.count(1):
             weighed = (
@@ -107,11 +107,11 @@ class _Neighbourhoods:
                     F.expr("sum(IF(inside, 0, weight)) AS uncertain"),
                 )
             )
-            tallies, open_count = materialize_and_count(weighed.where(f"found + uncertain >= {enough}"), is_short)
-            reached.append(tallies.where(f"NOT {is_short}").select("point", "tag"))
-            if not open_count:
+            tallies = materialize(weighed.where(f"found + uncertain >= {enough}").drop("uncertain"))
+            reached.append(tallies.where(f"found >= {enough}").select("point", "tag"))
+            undecided = tallies.where(f"found < {enough}")
+            if undecided.isEmpty():
                 break
-            undecided = tallies.where(is_short).drop("uncertain")
             askers = materialize(
                 self._in_reach(askers.join(undecided, "point", "semi"), parts.where("points > 1"))
                 .where("NOT inside")

@@ -12,19 +12,19 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.workspace import materialize_and_count
+from beatbook.workspace import cluster_width, materialize
 
-SLICES_PER_SHUFFLE_PARTITION = 8
+SLICES_PER_CORE = 8
 PROBES_PER_SLICE = 30
 
 
-def quantile_cuts(df: DataFrame, column: str, rows: int) -> list[float]:
-    """Values that cut ``column`` into slices of about equal size, given how many ``rows`` there are.
+def quantile_cuts(df: DataFrame, column: str) -> list[float]:
+    """Values that cut ``column`` into slices of about equal size.
 
     Like the bounds of a range partitioning, they come from a few probes per slice, and affect only balance.
     """
-    slices = SLICES_PER_SHUFFLE_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chance = min(slices * PROBES_PER_SLICE / max(rows, 1), 1.0)
+    slices = SLICES_PER_CORE * cluster_width(df.sparkSession)
+    chance = min(slices * PROBES_PER_SLICE / max(df.count(), 1), 1.0)
     probed = df.selectExpr(f"CAST({column} AS DOUBLE) + 0D").sample(chance, seed=0).toArrow()[0].to_pylist()
     values = sorted(value for value in probed if math.isfinite(value))
     return sorted(set(values[:: max(len(values) // slices, 1)])) or [0.0]
@@ -88,11 +88,11 @@ def running_totals(
     more than any other.
     """
     totals = (F.expr(f"{total} AS {name}") for name, total in amounts.items())
-    steps, rows = materialize_and_count(df.groupBy(*groups, order).agg(*totals))
-    return accumulate(steps, groups, order, list(amounts), quantile_cuts(steps, order, rows), descending)
+    steps = materialize(df.groupBy(*groups, order).agg(*totals))
+    return accumulate(steps, groups, order, list(amounts), quantile_cuts(steps, order), descending)
 
 
 def numbered(df: DataFrame, order: str, name: str, first: int = 1) -> DataFrame:
     """Number the rows without gaps along the unique column ``order``."""
-    counted = accumulate(df.selectExpr("*", "1L AS one"), [], order, ["one"], quantile_cuts(df, order, df.count()))
+    counted = accumulate(df.selectExpr("*", "1L AS one"), [], order, ["one"], quantile_cuts(df, order))
     return counted.selectExpr(f"one_so_far + {first - 1} AS {name}", *df.columns)

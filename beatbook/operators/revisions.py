@@ -11,16 +11,13 @@ from pyspark.sql import functions as F
 
 from beatbook import schema
 from beatbook.functions.values import all_present, percent
+from beatbook.workspace import materialize
 
 VERSION_ORDER = ["updated_on", "update_id"]
+# An update that breaks the incident table's not-null constraints is never applied.
 IS_VALID = all_present(schema.REQUIRED_COLUMNS)
 
 
-def valid(updates: DataFrame) -> DataFrame:
-    """The updates that keep the incident table's not-null constraints."""
-    return updates.where(IS_VALID)
-
-
 def delivered_once(updates: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``update_id`` and the given columns, without redeliveries. Those are identical, so any copy will do."""
     return updates.select("update_id", *columns).distinct()
@@ -47,19 +44,26 @@ def as_versions(incidents: DataFrame) -> DataFrame:
     return incidents if "update_id" in incidents.columns else incidents.selectExpr("*", "CAST(NULL AS BIGINT) AS update_id")
 
 
-def winning_updates(stored: DataFrame, updates: DataFrame, columns: Sequence[str], before: Sequence[str] = ()) -> DataFrame:
-    """The updates that are newer than what is stored, one per id.
+def candidates(updates: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each id's newest valid update. It is stored, so that a small feed is known to be small and gets broadcast."""
+    return materialize(newest_versions(updates.where(IS_VALID), columns))
+
+
+def winning_updates(stored: DataFrame, newest_updates: DataFrame, before: Sequence[str] = ()) -> DataFrame:
+    """Those of the updates, one per id, that are newer than what is stored.
 
     ``is_new`` marks ids that are not stored; otherwise ``stored_<column>`` holds the ``before`` columns of
-    the row that loses. Only those columns and the version order are read from the stored side.
+    the row that loses. Stored rows without an update are filtered out first, so they need no shuffle.
     """
-    theirs = as_versions(stored).selectExpr(
-        "id", f"struct({', '.join(VERSION_ORDER)}) AS stored_version", *(f"{column} AS stored_{column}" for column in before)
+    version = f"struct({', '.join(VERSION_ORDER)})"
+    theirs = (
+        as_versions(stored)
+        .join(newest_updates, "id", "semi")
+        .selectExpr("id", f"{version} AS stored_version", *(f"{column} AS stored_{column}" for column in before))
     )
     return (
-        newest_versions(updates, columns)
-        .join(theirs, "id", "left")
-        .where(f"stored_version IS NULL OR struct({', '.join(VERSION_ORDER)}) > stored_version")
+        newest_updates.join(theirs, "id", "left")
+        .where(f"stored_version IS NULL OR {version} > stored_version")
         .selectExpr("*", "stored_version IS NULL AS is_new")
         .drop("stored_version")
     )
@@ -72,9 +76,7 @@ def replace_rows(stored: DataFrame, replacements: DataFrame) -> DataFrame:
 
 def label_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Per stored year, how revisions have changed the arrest labels of the stored incidents."""
-    revised = newest_versions(valid(updates), ["arrest"]).selectExpr(
-        "id", "updated_on AS revised_on", "arrest AS revised_arrest"
-    )
+    revised = candidates(updates, ["arrest"]).selectExpr("id", "updated_on AS revised_on", "arrest AS revised_arrest")
     wins = "revised_arrest IS NOT NULL AND (updated_on IS NULL OR revised_on >= updated_on)"
     return (
         stored.join(revised, "id", "left")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.values import all_present, literal
 from beatbook.operators import metrics
-from beatbook.workspace import materialize_and_count
+from beatbook.workspace import cluster_width, materialize
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 HLL_BITS = 14
@@ -24,9 +24,7 @@ SKETCH_TASKS_PER_CORE = 2
 
 def _for_sketching(df: DataFrame) -> DataFrame:
     """Every task sends its sketches to one last task, so their number must follow the cluster and not the data."""
-    spark = df.sparkSession
-    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.coalesce(SKETCH_TASKS_PER_CORE * width)
+    return df.coalesce(SKETCH_TASKS_PER_CORE * cluster_width(df.sparkSession))
 
 
 def distinct_counts(df: DataFrame, period: str, counted: dict[str, Sequence[str]]) -> DataFrame:
@@ -124,11 +122,12 @@ def bounded_auc(scores: DataFrame, tolerance: float = 0.002) -> DataFrame:
     too_loose = f"slack > {tolerance!r}D"
     pending, settled = metrics.scored(scores), []
     for bins in AUC_BIN_COUNTS:
-        estimates, unproven = materialize_and_count(_binned_areas(pending, bins), too_loose)
+        estimates = materialize(_binned_areas(pending, bins))
         settled.append(estimates.where(f"NOT {too_loose}").select(*columns))
-        if not unproven:
+        unproven = estimates.where(too_loose)
+        if unproven.isEmpty():
             break
-        pending = pending.join(estimates.where(too_loose), "model", "semi")
+        pending = pending.join(unproven, "model", "semi")
     else:
         settled.append(metrics.evaluate(pending).select(*columns))
     return reduce(DataFrame.union, settled)

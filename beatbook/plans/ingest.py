@@ -146,8 +146,9 @@ def run_ingest(spark: SparkSession, data_dir: str, root: str, database: CatalogD
         "warehouse": rows["warehouse"] == rows["staging"],
         "catalog": rows["catalog"] == rows["staging"],
     }
+    file_counts = {"warehouse": files.listing(spark, exported).file_count}
     report = [
-        (stage, size.row_count, size.arrests, reconciled.get(stage), len(stages[stage].inputFiles()))
+        (stage, size.row_count, size.arrests, reconciled.get(stage), file_counts.get(stage))
         for stage, size in sizes.items()
     ]
     columns = "stage STRING, row_count BIGINT, arrests BIGINT, reconciled BOOLEAN, file_count INT"

@@ -202,7 +202,8 @@ def pilot_model_comparison(spark: SparkSession, data_dir: str, output_dir: str |
         training.FOREST_NAME: training.random_forest(maxDepth=5, maxBins=bins),
         training.BOOSTED_NAME: training.boosted_trees(maxIter=50, maxDepth=5, maxBins=bins),
     }
-    models = dict(zip(classifiers, concurrently(spark, [partial(each.fit, vectors) for each in classifiers.values()])))
+    fits = [partial(training.fit_classifier, classifier, vectors) for classifier in classifiers.values()]
+    models = dict(zip(classifiers, concurrently(spark, fits)))
 
     importances = zip(pilot.FEATURES, models[training.FOREST_NAME].featureImportances.toArray().tolist())
     leading = sorted(importances, key=lambda item: -item[1])[:PILOT_TOP_FEATURES]
@@ -256,7 +257,8 @@ def model_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     root = output_folder(spark, output_dir, "model_refresh")
     serving, stored = serving_model(spark, root), tables.incidents(spark, data_dir)
-    winners = materialize(revisions.winning_updates(stored, revisions.valid(tables.updates(spark, data_dir)), schema.COLUMNS))
+    newest = revisions.candidates(tables.updates(spark, data_dir), schema.COLUMNS)
+    winners = materialize(revisions.winning_updates(stored, newest))
     merged_train, test = training.split_incidents(revisions.replace_rows(stored, winners))
 
     def current() -> PipelineModel:

@@ -22,7 +22,7 @@ class PublishedFolder:
         self.spark = spark
         self.path = path
 
-    def _slot(self, edition: int) -> str:
+    def slot(self, edition: int) -> str:
         return f"{self.path}/{self._SLOTS[edition % 2]}"
 
     def edition(self) -> int:
@@ -33,7 +33,7 @@ class PublishedFolder:
     def current(self) -> str | None:
         """The folder of the live edition, or None before the first one."""
         edition = self.edition()
-        return self._slot(edition) if edition else None
+        return self.slot(edition) if edition else None
 
     def require(self) -> str:
         folder = self.current()
@@ -44,7 +44,7 @@ class PublishedFolder:
     def publish(self, write: Callable[[str], object]) -> str:
         """Have ``write`` overwrite the folder that it is given, then make that folder the live one."""
         edition = self.edition() + 1
-        folder = self._slot(edition)
+        folder = self.slot(edition)
         write(folder)
         files.write_text(self.spark, f"{folder}.json", json.dumps({"edition": edition}))
         return folder

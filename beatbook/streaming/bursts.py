@@ -52,7 +52,7 @@ def stream_block_bursts(spark: SparkSession, data_dir: str, output_dir: str | No
 
     def store(reports: DataFrame, batch: int) -> None:
         arrived = sightings.write(reports, batch)
-        history = sightings.read(matching=arrived.select("block"))
+        history = sightings.read(matching=materialize(arrived.select("block").distinct()))
         runs = materialize(_days_of_changed_runs(_spans(history, "block", "day"), arrived))
         counts = history.join(runs, ["block", "day"]).groupBy("block", "run_first").agg(F.expr("count(DISTINCT id) AS incident_count"))
         burst_days.write(runs.join(counts.where("incident_count > 1"), ["block", "run_first"]).withColumn("as_of", F.lit(batch).cast("long")), batch)

@@ -92,7 +92,8 @@ def stream_district_rates(
     def store(updates: DataFrame, batch: int) -> None:
         arrived = versions.write(updates, batch)
         earlier = versions.read(before=batch, matching=arrived.select("id"))
-        tallies.write(revisions.tally_changes(revisions.winning_updates(earlier, arrived, counted, before=counted), ["district"]), batch)
+        winners = revisions.winning_updates(earlier, arrived, before=counted)
+        tallies.write(revisions.tally_changes(winners, ["district"]), batch)
         serving.replace("district_rates", rates())
 
     run_flows(spark, root, [Flow("rates", read_feed(spark, data_dir, pace).select("id", *revisions.VERSION_ORDER, *counted), store)], pace)

@@ -62,7 +62,7 @@ class MergedTable:
         self._published = PublishedFolder(spark, path)
 
     def _log(self) -> BatchLog:
-        return BatchLog(self.spark, self._published.current() or self._published.publish(lambda _: None), self.schema)
+        return BatchLog(self.spark, self._published.slot(self._published.edition()), self.schema)
 
     def _compact(self, before: int) -> None:
         merged = self.read(before).withColumn("batch", F.lit(before - 1))

@@ -14,8 +14,7 @@ from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -37,6 +36,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def cluster_width(spark: SparkSession) -> int:
+    """How many tasks the cluster is meant to run at once, even if its executors have not all started."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """The job's output folder as a full URI: the one given, or else a new one in the shared folder."""
     return files.qualified(spark, output_dir or f"{shared_folder(spark)}/beatbook/{job}-{uuid.uuid4().hex}")
@@ -74,13 +78,6 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return (spark or df.sparkSession).read.schema(df.schema).parquet(path)
 
 
-def materialize_and_count(df: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """:func:`materialize`, counting on the way the rows that meet an SQL condition."""
-    written = Observation()
-    stored = materialize(df.observe(written, F.expr(f"count_if({condition}) AS rows")))
-    return stored, written.get["rows"]
-
-
 def checkpoint(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` in the shared folder, keeping its partitions and their row order."""
     shared_folder(df.sparkSession)

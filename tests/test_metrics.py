@@ -50,5 +50,5 @@ def test_running_totals_do_not_depend_on_the_cuts(spark, cuts, descending):
 
 def test_one_crowded_group_is_spread_over_many_slices(spark):
     df = spark.range(100_000).selectExpr("0.5D + id * 1e-15 AS value")
-    places = [0, *((cut - 0.5) / 1e-15 for cut in ordering.quantile_cuts(df, "value", 100_000)), 100_000]
+    places = [0, *((cut - 0.5) / 1e-15 for cut in ordering.quantile_cuts(df, "value")), 100_000]
     assert max(end - start for start, end in itertools.pairwise(places)) < 100_000 / 32

@@ -6,6 +6,8 @@ from statistics import fmean
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from beatbook.ml import training, tuning
 from beatbook.ml.tuning import BOOSTED_GRID, FOREST_GRID
@@ -63,6 +65,12 @@ def test_test_rows_do_not_influence_the_model(spark, odd_dir, tmp_path):
     assert [(row.probability, row.label) for row in before] == [(row.probability, 1 - row.label) for row in after]
 
 
+def test_models_score_in_a_session_that_has_observed_metrics(spark, odd_dir):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    assert models.logistic_baseline(session, odd_dir).collect()
+
+
 def test_a_forest_copes_with_a_single_class(spark, data):
     rows = [incident(id, district=id % 3) for id in range(30)]
     assert {row.probability for row in models.forest_predictions(spark, data(incidents=rows)).collect()} == {0.0}

@@ -14,7 +14,7 @@ from beatbook.plans import dashboard, insights, profiling, warehouse
 from beatbook.sources import files, formats, tables
 from beatbook.sources.catalog import CatalogDatabase
 from beatbook.sources.published import Progress, PublishedFolder
-from tests.builders import AWKWARD_TEXTS, incident, update
+from tests.builders import AWKWARD_TEXTS, incident, update, write_tables
 from tests.comparing import assert_same_rows
 from tests.settings import session_settings
 
@@ -56,6 +56,13 @@ def test_every_format_holds_the_same_rows(spark, odd_dir, out):
     assert_same_rows(tables.incidents(spark, f"{out}/warehouse").collect(), incidents.collect())
 
 
+def test_the_format_comparison_never_overwrites_its_source(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "warehouse", incidents=[incident(1)])
+    with pytest.raises(ValueError, match="own source"):
+        warehouse.storage_format_comparison(spark, data_dir, str(tmp_path))
+    assert tables.incidents(spark, data_dir).count() == 1
+
+
 def test_copies_are_compared_with_repeats_and_the_places_of_nulls(spark):
     def frame(*rows):
         return workspace.local_frame(spark, rows, "a STRING, b STRING")
