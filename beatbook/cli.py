@@ -21,6 +21,7 @@ from beatbook.plans import (
     models,
     profiling,
     refresh,
+    retraining,
     samples,
     scoring,
     warehouse,
@@ -34,7 +35,7 @@ from beatbook.streaming.running import Pace
 
 JOB_MODULES = (
     *(refresh, ingest, database, warehouse, profiling, insights, maps, samples, features),
-    *(models, scoring, evaluation, feed, dashboard, live_extract, live_feed, bursts),
+    *(models, retraining, scoring, evaluation, feed, dashboard, live_extract, live_feed, bursts),
 )
 
 _OPTION_TYPES = {
@@ -80,7 +81,9 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
         elif parameter.annotation in _OPTION_TYPES:
             shown = None if parameter.default is None else "default: %(default)s"
             command.add_argument(option, default=parameter.default, help=shown, **_OPTION_TYPES[parameter.annotation])
-    command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder instead of showing it")
+    command.add_argument(
+        "--save", metavar="FOLDER", help="write the result to a new Parquet folder instead of showing it"
+    )
     command.add_argument("--show", metavar="ROWS", type=int, default=30, help="default: %(default)s")
 
 

@@ -50,7 +50,9 @@ def score_unseen_codes(model: PipelineModel, train: DataFrame, arrivals: DataFra
     no family is known. Each incident is scored once per code of its family, which the model's own list of
     categories bounds.
     """
-    known = local_frame(arrivals.sparkSession, [(code,) for code in model.stages[0].known_categories("iucr")], "iucr STRING")
+    known = local_frame(
+        arrivals.sparkSession, [(code,) for code in model.stages[0].known_categories("iucr")], "iucr STRING"
+    )
     unseen = materialize(arrivals.where("iucr IS NOT NULL").join(known, "iucr", "anti"))
     donors = materialize(_donors(train))
 

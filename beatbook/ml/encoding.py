@@ -58,7 +58,7 @@ def slot_statistics(train: DataFrame, threshold: float = 0.0) -> DataFrame:
             "category",
             "category_no AS place",
             "rows",
-            "coalesce(try_divide(CAST(row_count AS DOUBLE) * (rows - row_count), rows * (rows - 1D)), 0D) AS slot_variance",
+            "IF(row_count = rows, 0D, row_count / rows * (rows - row_count) / (rows - 1)) AS slot_variance",
         )
     )
     listed = ", ".join(
@@ -152,7 +152,11 @@ class IncidentEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     def slots(self) -> list[tuple[str, str]]:
         """The input and the name of each slot, such as ``('beat', 'beat=0111')``."""
         return [
-            *((column, f"{column}={label}") for column, labels in self.getOrDefault(self.categories).items() for label in labels),
+            *(
+                (column, f"{column}={label}")
+                for column, labels in self.getOrDefault(self.categories).items()
+                for label in labels
+            ),
             *((name, name) for name in self.getOrDefault(self.numerics)),
         ]
 
@@ -171,7 +175,10 @@ class IncidentEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     """Learns the categories, and which slots vary, from raw training incidents with a time and a position."""
 
     varianceThreshold = Param(
-        Params._dummy(), "varianceThreshold", "slots with no more variance than this are dropped", TypeConverters.toFloat
+        Params._dummy(),
+        "varianceThreshold",
+        "slots with no more variance than this are dropped",
+        TypeConverters.toFloat,
     )
 
     @keyword_only

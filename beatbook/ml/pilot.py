@@ -1,11 +1,12 @@
 """The compact feature set for first experiments: category numbers in place of one-hot slots."""
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.values import all_present, flag
+from beatbook.ml import training
 from beatbook.ml.encoding import INPUT_GROUPS, CategoryCoder, categories_by_column
 from beatbook.ml.stages import time_encoders
 from beatbook.operators.categories import index_categories
@@ -28,6 +29,16 @@ _MEASURES = {
 }
 INDEX_COLUMNS = [f"{name}_idx" for name in _CATEGORIES]
 FEATURES = [*INPUT_GROUPS["cyclical"], *INDEX_COLUMNS, *_MEASURES]
+MIN_BINS = 32
+
+
+def untuned_classifiers(bins: int) -> dict[str, Estimator]:
+    """One model of each family at plain settings. Trees need as many ``bins`` as a category has values."""
+    return {
+        training.LOGISTIC_NAME: training.logistic_regression(),
+        training.FOREST_NAME: training.random_forest(numTrees=50, maxDepth=5, maxBins=bins),
+        training.BOOSTED_NAME: training.boosted_trees(maxIter=50, maxDepth=5, maxBins=bins),
+    }
 
 
 class PilotFeatures:
@@ -35,7 +46,9 @@ class PilotFeatures:
 
     def __init__(self, incidents: DataFrame):
         self._complete = complete_rows(incidents)
-        self._coder = CategoryCoder(categories_by_column(index_categories(self._complete, _CATEGORIES), list(_CATEGORIES)))
+        self._coder = CategoryCoder(
+            categories_by_column(index_categories(self._complete, _CATEGORIES), list(_CATEGORIES))
+        )
 
     def category_counts(self) -> dict[str, int]:
         """How many values each index column can take, the one for null included."""

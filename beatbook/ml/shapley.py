@@ -88,8 +88,8 @@ def explain(model: PipelineModel, nodes: DataFrame, incidents: DataFrame) -> Dat
             for players, conditions, table in tables:
                 pattern = np.zeros(size, dtype=np.intp)
                 for bit, own in enumerate(conditions):
-                    met = np.logical_and.reduce([(values[row_of_slot[slot]] <= limit) == low for slot, limit, low in own])
-                    pattern += met * (1 << bit)
+                    checks = [(values[row_of_slot[slot]] <= limit) == at_most for slot, limit, at_most in own]
+                    pattern += np.logical_and.reduce(checks) * (1 << bit)
                 contributions[players] += table[:, pattern]
             ranks = np.argsort(np.argsort(-np.abs(contributions), axis=0, kind="stable"), axis=0).astype(np.int32) + 1
             offsets = pa.array(np.arange(size + 1, dtype=np.int32) * input_count)
@@ -101,11 +101,12 @@ def explain(model: PipelineModel, nodes: DataFrame, incidents: DataFrame) -> Dat
 
     shown = f"array({', '.join(f'CAST({name} AS STRING)' for name in INPUTS)}) AS shown"
     scored = training.with_probability(model.transform(incidents))
-    rows = feature_inputs(scored, keep=["id", "probability", "features"]).selectExpr("id", "probability", "features", shown)
+    kept = ["id", "probability", "features"]
     return (
-        sparse_parts(rows)
+        sparse_parts(feature_inputs(scored, keep=kept).selectExpr(*kept, shown))
         .mapInArrow(
-            add_contributions, "id BIGINT, probability DOUBLE, shown ARRAY<STRING>, contributions ARRAY<DOUBLE>, ranks ARRAY<INT>"
+            add_contributions,
+            "id BIGINT, probability DOUBLE, shown ARRAY<STRING>, contributions ARRAY<DOUBLE>, ranks ARRAY<INT>",
         )
         .selectExpr(
             "id",

@@ -5,6 +5,7 @@ A model is a ``PipelineModel`` that starts with its fitted encoder, so it takes
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
@@ -46,18 +47,27 @@ def random_forest(**settings) -> RandomForestClassifier:
 
 def boosted_trees(**settings) -> GBTClassifier:
     """Boosted trees at their tuned setting, unless ``settings`` say otherwise."""
-    return GBTClassifier(**{"maxIter": 20, "maxDepth": 6, "stepSize": 0.1, "maxBins": MAX_BINS, "seed": SEED, **settings})
+    return GBTClassifier(
+        **{"maxIter": 20, "maxDepth": 6, "stepSize": 0.1, "maxBins": MAX_BINS, "seed": SEED, **settings}
+    )
 
 
 def perceptron(slots: int, hidden: Sequence[int] = (16,), iterations: int = 40) -> Pipeline:
     """A feed-forward network on inputs scaled to the range 0 to 1, which leaves one-hot slots as they are."""
-    network = MultilayerPerceptronClassifier(featuresCol="scaled", layers=[slots, *hidden, 2], maxIter=iterations, seed=SEED)
+    network = MultilayerPerceptronClassifier(
+        featuresCol="scaled", layers=[slots, *hidden, 2], maxIter=iterations, seed=SEED
+    )
     return Pipeline(stages=[MinMaxScaler(inputCol="features", outputCol="scaled"), network])
 
 
-def split_incidents(incidents: DataFrame) -> tuple[DataFrame, DataFrame]:
+class Split(NamedTuple):
+    train: DataFrame
+    test: DataFrame
+
+
+def split_incidents(incidents: DataFrame) -> Split:
     """The training and test sides of the incidents that have a time and a position."""
-    return sampling.train_test(complete_rows(incidents))
+    return Split(*sampling.train_test(complete_rows(incidents)))
 
 
 def spread_for_training(df: DataFrame, rows: int) -> DataFrame:
@@ -91,7 +101,9 @@ class TrainingSet:
     def __init__(self, train: DataFrame):
         self.encoder: IncidentEncoderModel = IncidentEncoder().fit(train)
         self.rows = self.encoder.training_rows
-        self.vectors = labelled_vectors(self.encoder.transform(spread_for_training(train, self.rows).selectExpr("*", LABEL)))
+        self.vectors = labelled_vectors(
+            self.encoder.transform(spread_for_training(train, self.rows).selectExpr("*", LABEL))
+        )
 
     def fit(self, classifier: Estimator) -> PipelineModel:
         return PipelineModel([self.encoder, fit_classifier(classifier, self.vectors)])
@@ -113,7 +125,8 @@ def with_probability(predicted: DataFrame) -> DataFrame:
 def score(model: PipelineModel, incidents: DataFrame) -> DataFrame:
     """Add ``probability`` and ``prediction`` to raw incidents; null for those without a time or position."""
     return with_probability(model.transform(incidents)).selectExpr(
-        *incidents.columns, *(f"IF({IS_COMPLETE}, {column}, NULL) AS {column}" for column in ("probability", "prediction"))
+        *incidents.columns,
+        *(f"IF({IS_COMPLETE}, {column}, NULL) AS {column}" for column in ("probability", "prediction")),
     )
 
 

@@ -88,7 +88,7 @@ def _cross_validate(data: TrainingSet, candidates: Sequence[tuple[Grid, dict]],
     concurrently(spark, [partial(score_fold, number, fold) for number, fold in order], workers)
 
     scores = spark.read.schema("label DOUBLE, probability DOUBLE, candidate INT, fold INT").parquet(folder)
-    areas = metrics.evaluate(scores, ["candidate", "fold"]).where("auc_pr IS NOT NULL").select("candidate", "auc_pr").collect()
+    areas = metrics.evaluate(scores, ["candidate", "fold"]).where("auc_pr IS NOT NULL").collect()
     per_candidate = [[row.auc_pr for row in areas if row.candidate == number] for number in range(len(candidates))]
     return [fmean(folds) if folds else None for folds in per_candidate]
 

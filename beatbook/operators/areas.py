@@ -69,5 +69,8 @@ def locate(points: DataFrame, boundaries: DataFrame, area: str, name: str) -> Da
     return (
         points.selectExpr("*", f"{row('latitude')} AS _row", f"{column('longitude')} AS _column")
         .join(materialize(index), ["_row", "_column"], "left")
-        .selectExpr(*points.columns, f"array_min(transform(_outlines, outline -> IF({_CONTAINS}, outline.area, NULL))) AS {name}")
+        .selectExpr(
+            *points.columns,
+            f"array_min(transform(_outlines, outline -> IF({_CONTAINS}, outline.area, NULL))) AS {name}",
+        )
     )

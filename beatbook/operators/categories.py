@@ -15,7 +15,9 @@ def stack_categories(df: DataFrame, columns: dict[str, str], keep: Sequence[str]
 
 
 def count_categories(df: DataFrame, columns: dict[str, str], by: Sequence[str] = ()) -> DataFrame:
-    return stack_categories(df, columns, by).groupBy("column_name", "category", *by).agg(F.expr("count(*) AS row_count"))
+    return stack_categories(df, columns, by).groupBy("column_name", "category", *by).agg(
+        F.expr("count(*) AS row_count")
+    )
 
 
 def index_categories(df: DataFrame, columns: dict[str, str]) -> DataFrame:

@@ -44,7 +44,9 @@ def _small_graph_roots(edges: DataFrame) -> DataFrame:
     return edges.sparkSession.createDataFrame(roots, "node BIGINT, root BIGINT")
 
 
-def with_component(nodes: DataFrame, node: str, edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def with_component(
+    nodes: DataFrame, node: str, edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES
+) -> DataFrame:
     """Add ``component`` to ``nodes``: the lowest node that ``edges``, with columns ``a`` and ``b``, connect it to.
 
     Each pass contracts trees of neighbours into single nodes, so even a long chain takes few passes. Once

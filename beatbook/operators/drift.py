@@ -12,6 +12,7 @@ from beatbook.workspace import local_frame, materialize
 
 # The Kolmogorov-Smirnov coefficient for a significance level of 5%.
 KS_COEFFICIENT = 1.358
+_KS_SCALE = "sqrt(try_divide(baseline_rows + current_rows, CAST(baseline_rows AS DOUBLE) * current_rows))"
 
 
 def kolmogorov_smirnov(baseline: DataFrame, current: DataFrame, features: dict[str, str]) -> DataFrame:
@@ -21,9 +22,14 @@ def kolmogorov_smirnov(baseline: DataFrame, current: DataFrame, features: dict[s
     values = baseline.selectExpr(stacked, "true AS is_baseline").union(current.selectExpr(stacked, "false"))
     counts = {"old": "count_if(is_baseline)", "new": "count_if(NOT is_baseline)"}
     gaps = running_totals(values.where("value IS NOT NULL"), ["feature"], "value", counts).selectExpr(
-        "feature", "old_total", "new_total", "abs(try_divide(old_so_far, old_total) - try_divide(new_so_far, new_total)) AS gap"
+        "feature",
+        "old_total",
+        "new_total",
+        "abs(try_divide(old_so_far, old_total) - try_divide(new_so_far, new_total)) AS gap",
+    )
+    every_feature = local_frame(
+        baseline.sparkSession, [(name, 0, 0, None) for name in features], gaps.schema.toNullable()
     )
-    every_feature = local_frame(baseline.sparkSession, [(name, 0, 0, None) for name in features], gaps.schema.toNullable())
     return (
         gaps.union(every_feature)
         .groupBy("feature")
@@ -32,11 +38,7 @@ def kolmogorov_smirnov(baseline: DataFrame, current: DataFrame, features: dict[s
             F.expr("max(new_total) AS current_rows"),
             F.expr("max(gap) AS ks_statistic"),
         )
-        .selectExpr(
-            "*",
-            f"{KS_COEFFICIENT}D * sqrt(try_divide(baseline_rows + current_rows, CAST(baseline_rows AS DOUBLE) * current_rows))"
-            " AS critical_value",
-        )
+        .selectExpr("*", f"{KS_COEFFICIENT}D * {_KS_SCALE} AS critical_value")
         .selectExpr("*", "ks_statistic > critical_value AS drifted")
     )
 

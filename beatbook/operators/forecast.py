@@ -56,7 +56,9 @@ def forecast_year(incidents: DataFrame, group: str, first_year: int, year: int,
     return (
         counts.groupBy(group)
         .agg(
-            F.expr(f"sum(IF(year < {year}, count * pow({memory!r}D, {year - 1} - year), NULL)) / {exposure!r}D AS level"),
+            F.expr(
+                f"sum(IF(year < {year}, count * pow({memory!r}D, {year - 1} - year), NULL)) / {exposure!r}D AS level"
+            ),
             *(
                 F.expr(f"sum(IF(year = {counted} AND month_num = {month}, count, 0)) AS {name}_{month}")
                 for name, counted in (("actual", year), ("last_year", year - 1))

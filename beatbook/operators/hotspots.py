@@ -147,7 +147,9 @@ def density_clusters(
     enough = max(min_neighbours, math.ceil(min_share * total))
 
     dense = near.reaching(points, points.selectExpr("*", "0L AS tag"), enough)
-    cores = materialize(points.join(dense, "point", "semi").selectExpr("point", "weight", *AXES, f"{near.cell()} AS tag"))
+    cores = materialize(
+        points.join(dense, "point", "semi").selectExpr("point", "weight", *AXES, f"{near.cell()} AS tag")
+    )
 
     # A cell's core points are connected anyway, so the graph is one of cells, and far smaller than one of points.
     touched = near.reaching(points, cores, 1)

@@ -6,6 +6,8 @@ probability, and are accumulated in parallel even when one model holds all the r
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ CLASS_COUNTS = {"pos": "count_if(label = 1)", "neg": "count_if(label != 1)"}
 BOTH_CLASSES = "max(pos_total) > 0 AND max(neg_total) > 0"
 ROC_AREA = "try_divide(sum(neg * (pos_so_far - pos / 2D)), CAST(max(pos_total) AS DOUBLE) * max(neg_total))"
 
+# Areas that agree to this many decimals differ only by the order of summation.
+_TIE_DECIMALS = 12
 _FLAGGED = f"probability > {DECISION_THRESHOLD}D"
 _OUTCOMES = {
     "tp": f"sum(IF({_FLAGGED}, pos, 0))",
@@ -83,12 +87,36 @@ def evaluate(scores: DataFrame, by: Sequence[str] = MODEL) -> DataFrame:
     )
 
 
-def with_winner(evaluation: DataFrame, tie_order: str = "model") -> DataFrame:
-    """Mark the highest AUC-PR as ``is_best``. Areas that differ only by summation order count as tied."""
-    place = f"row_number() OVER (ORDER BY round(auc_pr, 12) DESC NULLS LAST, {tie_order})"
+def with_winner(evaluation: DataFrame) -> DataFrame:
+    """Mark the model with the highest AUC-PR as ``is_best``, the first by name on a tie."""
+    place = f"row_number() OVER (ORDER BY round(auc_pr, {_TIE_DECIMALS}) DESC NULLS LAST, model)"
     return evaluation.selectExpr("*", f"auc_pr IS NOT NULL AND {place} = 1 AS is_best")
 
 
+@dataclass(frozen=True)
+class Evaluation:
+    """One row of :func:`evaluate`. The defaults describe a model that had no rows to score."""
+
+    row_count: int = 0
+    positives: int = 0
+    auc_roc: float | None = None
+    auc_pr: float | None = None
+    accuracy: float | None = None
+    f1: float | None = None
+
+
+def evaluate_each(scores: Sequence[DataFrame]) -> list[Evaluation]:
+    """Evaluate a few models' scores together, and fetch their metrics."""
+    tagged = (own.selectExpr(f"{number} AS model", "label", "probability") for number, own in enumerate(scores))
+    found = {number: Evaluation(*rest) for number, *rest in evaluate(reduce(DataFrame.union, tagged)).collect()}
+    return [found.get(number) or Evaluation() for number in range(len(scores))]
+
+
+def best_of(evaluations: Sequence[Evaluation]) -> Evaluation:
+    """The one with the highest AUC-PR, the first on a tie."""
+    return max(evaluations, key=lambda evaluation: round(evaluation.auc_pr or 0.0, _TIE_DECIMALS))
+
+
 def curve_points(scores: DataFrame, by: Sequence[str] = MODEL) -> DataFrame:
     """The ROC and precision-recall curves."""
     return curve(scores, by).selectExpr(
@@ -114,7 +142,12 @@ def confusion(scores: DataFrame, by: Sequence[str] = MODEL) -> DataFrame:
     return (
         scored(scores)
         .groupBy(*by)
-        .agg(*(F.expr(f"count_if(label = {label} AND {prediction()} = {guess}) AS n{label}{guess}") for label, guess in cells))
+        .agg(
+            *(
+                F.expr(f"count_if(label = {label} AND {prediction()} = {guess}) AS n{label}{guess}")
+                for label, guess in cells
+            )
+        )
         .selectExpr(*by, f"inline(array({rows}))")
     )
 
@@ -122,7 +155,9 @@ def confusion(scores: DataFrame, by: Sequence[str] = MODEL) -> DataFrame:
 def segment_metrics(scores: DataFrame, dimensions: Sequence[str], by: Sequence[str] = MODEL) -> DataFrame:
     """Metrics within each value of each dimension."""
     pairs = ", ".join(f"{literal(name)}, CAST({name} AS STRING)" for name in dimensions)
-    segments = scored(scores).selectExpr(*by, "label", "probability", f"stack({len(dimensions)}, {pairs}) AS (dimension, segment)")
+    segments = scored(scores).selectExpr(
+        *by, "label", "probability", f"stack({len(dimensions)}, {pairs}) AS (dimension, segment)"
+    )
     return _areas_and_outcomes(segments, [*by, "dimension", "segment"]).selectExpr(
         *by,
         "dimension",
@@ -181,7 +216,9 @@ def gains(scores: DataFrame, top_percents: Sequence[int], by: Sequence[str] = MO
     wanted = "(top_pct * (pos_total + neg_total) + 99) div 100"
     return (
         curve(scores, by)
-        .selectExpr("*", "pos_so_far + neg_so_far AS flagged", f"explode(array({', '.join(map(str, top_percents))})) AS top_pct")
+        .selectExpr(
+            "*", "pos_so_far + neg_so_far AS flagged", f"explode(array({', '.join(map(str, top_percents))})) AS top_pct"
+        )
         .where(f"{wanted} BETWEEN flagged - pos - neg + 1 AND flagged")
         .selectExpr(
             *by,
@@ -213,7 +250,10 @@ def shifted_performance(scores: DataFrame, positive_shares: dict[str, float], ca
     scenarios = {
         "observed": ("max(pos_total) / max(pos_total + neg_total)", pr_area()),
         **{
-            name: (f"{share!r}D", pr_area(pos_weight=f"({share!r}D * neg_total)", neg_weight=f"({1 - share!r}D * pos_total)"))
+            name: (
+                f"{share!r}D",
+                pr_area(pos_weight=f"({share!r}D * neg_total)", neg_weight=f"({1 - share!r}D * pos_total)"),
+            )
             for name, share in positive_shares.items()
         },
         "shifted": ("max(mixed_pos_total) / max(mixed_pos_total + mixed_neg_total)", pr_area("mixed_pos", "mixed_neg")),
@@ -239,7 +279,10 @@ def borderline(scores: DataFrame, by: Sequence[str], length: int) -> DataFrame:
     return (
         scored(scores)
         .groupBy(*by, "id")
-        .agg(F.expr(f"min({distance}) AS distance"), F.expr(f"min_by(probability, struct({distance}, probability)) AS probability"))
+        .agg(
+            F.expr(f"min({distance}) AS distance"),
+            F.expr(f"min_by(probability, struct({distance}, probability)) AS probability"),
+        )
         .selectExpr(
             *by,
             f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY distance, id) AS queue_no",

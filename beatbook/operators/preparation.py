@@ -39,12 +39,16 @@ def complete_rows(incidents: DataFrame) -> DataFrame:
 
 def to_warehouse(staged: DataFrame) -> DataFrame:
     """Staged incidents with their times as epoch milliseconds."""
-    return staged.selectExpr(*(f"{times.epoch_millis(c)} AS {c}" if c in schema.TIME_COLUMNS else c for c in schema.COLUMNS))
+    return staged.selectExpr(
+        *(f"{times.epoch_millis(c)} AS {c}" if c in schema.TIME_COLUMNS else c for c in schema.COLUMNS)
+    )
 
 
 def to_staging(incidents: DataFrame) -> DataFrame:
     """The inverse of :func:`to_warehouse`."""
-    return incidents.selectExpr(*(f"{times.wall_clock(c)} AS {c}" if c in schema.TIME_COLUMNS else c for c in schema.COLUMNS))
+    return incidents.selectExpr(
+        *(f"{times.wall_clock(c)} AS {c}" if c in schema.TIME_COLUMNS else c for c in schema.COLUMNS)
+    )
 
 
 def _feature_view_columns() -> list[str]:

@@ -41,7 +41,9 @@ def newest_versions(versions: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def as_versions(incidents: DataFrame) -> DataFrame:
     """Stored incidents with the ``update_id`` that orders them among updates."""
-    return incidents if "update_id" in incidents.columns else incidents.selectExpr("*", "CAST(NULL AS BIGINT) AS update_id")
+    return incidents if "update_id" in incidents.columns else incidents.selectExpr(
+        "*", "CAST(NULL AS BIGINT) AS update_id"
+    )
 
 
 def candidates(updates: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -98,7 +100,7 @@ def label_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 def tally_changes(winners: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What :func:`winning_updates` add to and take from the tallies of each group."""
-    added = f"{', '.join(keys)}, 1L, CAST(IF(arrest, 1, 0) AS BIGINT)"
-    taken = f"{', '.join(f'stored_{key}' for key in keys)}, IF(is_new, 0L, -1L), CAST(IF(stored_arrest, -1, 0) AS BIGINT)"
+    added = f"{', '.join(keys)}, 1L, IF(arrest, 1L, 0L)"
+    taken = f"{', '.join(f'stored_{key}' for key in keys)}, IF(is_new, 0L, -1L), IF(stored_arrest, -1L, 0L)"
     names = ", ".join([*keys, "total_crimes", "arrests"])
     return winners.selectExpr(f"stack(2, {added}, {taken}) AS ({names})").where("total_crimes != 0")

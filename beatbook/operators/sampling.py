@@ -35,7 +35,9 @@ def _with_stratum_facts(df: DataFrame, facts: DataFrame, strata: Sequence[str])
     """Add the columns of ``facts``, which has one row per stratum."""
     if not strata:
         only = facts.first()
-        return df.withColumns({field.name: F.lit(only and only[field.name]).cast(field.dataType) for field in facts.schema})
+        return df.withColumns(
+            {field.name: F.lit(only and only[field.name]).cast(field.dataType) for field in facts.schema}
+        )
     theirs = materialize(facts.withColumnsRenamed({column: f"_of_{column}" for column in strata}))
     same = reduce(lambda a, b: a & b, (F.col(column).eqNullSafe(F.col(f"_of_{column}")) for column in strata))
     return df.join(theirs, same).drop(*(f"_of_{column}" for column in strata))
@@ -54,7 +56,9 @@ def exact_sample(df: DataFrame, size: str, strata: Sequence[str] = (), seed: int
     last_bins = (
         binned.groupBy(*strata, "_bin")
         .count()
-        .selectExpr("*", f"sum(count) OVER ({stratum} ORDER BY _bin) - count AS before", f"sum(count) OVER ({stratum}) AS n")
+        .selectExpr(
+            "*", f"sum(count) OVER ({stratum} ORDER BY _bin) - count AS before", f"sum(count) OVER ({stratum}) AS n"
+        )
         .selectExpr(*strata, "count", "_bin AS _last_bin", f"least({size}, n) - before AS _wanted")
         .where("_wanted BETWEEN 1 AND count")
         .drop("count")

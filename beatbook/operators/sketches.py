@@ -32,12 +32,14 @@ def distinct_counts(df: DataFrame, period: str, counted: dict[str, Sequence[str]
 
     Values are hashed first, since the sketch would skip empty text and cannot take pairs.
     """
-    sketches = _for_sketching(df).groupBy(period).agg(
-        F.expr("count(*) AS row_count"),
-        *(
-            F.expr(f"hll_sketch_agg(IF({all_present(columns)}, xxhash64({', '.join(columns)}), NULL), {HLL_BITS}) AS {name}")
-            for name, columns in counted.items()
-        ),
+    hashes = {name: f"IF({all_present(own)}, xxhash64({', '.join(own)}), NULL)" for name, own in counted.items()}
+    sketches = (
+        _for_sketching(df)
+        .groupBy(period)
+        .agg(
+            F.expr("count(*) AS row_count"),
+            *(F.expr(f"hll_sketch_agg({value}, {HLL_BITS}) AS {name}") for name, value in hashes.items()),
+        )
     )
     at_least_all = df.sparkSession.sql("SELECT 'all' AS period, 0L AS row_count")
     return (

@@ -20,7 +20,9 @@ def tally_by(df: DataFrame, *keys: str, outcome: str = "arrest") -> DataFrame:
     return df.groupBy(*keys).agg(F.expr("count(*) AS total_crimes"), F.expr(f"count_if({outcome}) AS arrests"))
 
 
-def add_tallies(tallies: DataFrame, keys: Sequence[str], counts: Sequence[str] = ("total_crimes", "arrests")) -> DataFrame:
+def add_tallies(
+    tallies: DataFrame, keys: Sequence[str], counts: Sequence[str] = ("total_crimes", "arrests")
+) -> DataFrame:
     """Sum partial tallies, which may be negative, per group."""
     return tallies.groupBy(*keys).agg(*(F.expr(f"sum({count}) AS {count}") for count in counts))
 

@@ -44,11 +44,12 @@ def _settle(points: DataFrame, centres: list[Centre], zones: int, tolerance: flo
         centres = [(zone.mean_x, zone.mean_y) for zone in found] + [(p.x, p.y) for p in worst[: zones - len(found)]]
 
 
-def compact_zones(positions: DataFrame, x: str, y: str, zones: int, tolerance: float = 150.0, seed: int = 42) -> DataFrame:
+def compact_zones(
+    positions: DataFrame, x: str, y: str, zones: int, tolerance: float = 150.0, seed: int = 42
+) -> DataFrame:
     """Up to ``zones`` zones, numbered from west to east. Repeated points are clustered once, with a weight."""
-    points = materialize(
-        positions.groupBy(F.expr(f"CAST({x} AS DOUBLE) AS x"), F.expr(f"CAST({y} AS DOUBLE) AS y")).agg(F.expr("count(*) AS weight"))
-    )
+    plane = positions.selectExpr(f"CAST({x} AS DOUBLE) AS x", f"CAST({y} AS DOUBLE) AS y")
+    points = materialize(plane.groupBy("x", "y").agg(F.expr("count(*) AS weight")))
     distinct, mean_x, mean_y = points.selectExpr("count(*)", "avg(x)", "avg(y)").first()
     zones = min(zones, distinct)
     if zones == 0:
@@ -57,7 +58,8 @@ def compact_zones(positions: DataFrame, x: str, y: str, zones: int, tolerance: f
     centres = [(mean_x, mean_y)]
     if zones > 1:
         # Near the origin, k-means can use its quick distance formula without losing precision.
-        vectors = points.select(array_to_vector(F.expr(f"array(x - {mean_x!r}D, y - {mean_y!r}D)")).alias("features"), "weight")
+        centred = F.expr(f"array(x - {mean_x!r}D, y - {mean_y!r}D)")
+        vectors = points.select(array_to_vector(centred).alias("features"), "weight")
         model = KMeans(k=zones, weightCol="weight", maxIter=200, tol=tolerance / 2, seed=seed).fit(vectors)
         centres = [(float(dx) + mean_x, float(dy) + mean_y) for dx, dy in model.clusterCenters()]
     centres = _settle(points, centres, zones, tolerance)

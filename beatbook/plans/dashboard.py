@@ -62,7 +62,10 @@ def publish_dashboard(
     listed = {"incidents": (incidents, "One row per incident"), **other_tables}
     listed.update({table: (rows, DESCRIPTIONS[table]) for table, rows in zip(contents, stored)})
     sizes = quality.measure_tables({table: rows for table, (rows, _) in listed.items()})
-    info = [(table, sizes[table].row_count, sizes[table].column_count, description) for table, (_, description) in listed.items()]
+    info = [
+        (table, sizes[table].row_count, sizes[table].column_count, description)
+        for table, (_, description) in listed.items()
+    ]
     columns = "table_name STRING, record_count BIGINT, column_count INT, description STRING"
     return _publish_verified(serving, "dataset_info", local_frame(spark, info, columns))
 

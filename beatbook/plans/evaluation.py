@@ -17,7 +17,7 @@ def model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None
     root = output_folder(spark, output_dir, "model_comparison")
     evaluation = metrics.evaluate(tables.holdout_scores(spark, data_dir)).drop("positives")
     comparison = formats.store(metrics.with_winner(evaluation), f"{root}/model_comparison.parquet")
-    formats.write_csv(comparison, f"{root}/model_comparison", single_file=True, order_by=["model"])
+    formats.write_report(comparison, f"{root}/model_comparison", order_by=["model"])
     return comparison
 
 

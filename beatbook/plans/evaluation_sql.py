@@ -3,14 +3,17 @@
 from beatbook.plans.shared_sql import count_where
 
 _SCORED = """
-    scored AS (SELECT *, (probability > 0.5)::INT::DOUBLE AS prediction FROM holdout_scores WHERE probability IS NOT NULL)
+    scored AS (
+        SELECT *, (probability > 0.5)::INT::DOUBLE AS prediction FROM holdout_scores WHERE probability IS NOT NULL
+    )
 """
 
 
 def _points(source: str, by: str, weight: str = "1") -> str:
     """One row per group and threshold, with the weight of the positives and negatives at or above it."""
     return f"""
-        SELECT *, tp / (tp + fp) AS precision_rate, tp / nullif(p, 0) AS recall_rate, fp / nullif(n, 0) AS false_positive_rate
+        SELECT *, tp / (tp + fp) AS precision_rate, tp / nullif(p, 0) AS recall_rate,
+            fp / nullif(n, 0) AS false_positive_rate
         FROM (
             SELECT {by}, probability AS threshold,
                 sum(sum(label * {weight})) OVER down AS tp, sum(sum((1 - label) * {weight})) OVER down AS fp,
@@ -40,13 +43,15 @@ def _areas(source: str, by: str, weight: str = "1") -> str:
 
 def _class_f1(label: int) -> str:
     hits = count_where(f"label = {label} AND prediction = {label}")
-    return f"coalesce(2 * {hits} / nullif(2 * {hits} + {count_where('label != prediction')}, 0), 0) * avg((label = {label})::INT)"
+    errors = count_where("label != prediction")
+    return f"coalesce(2 * {hits} / nullif(2 * {hits} + {errors}, 0), 0) * avg((label = {label})::INT)"
 
 
 MODEL_METRICS = f"""
     WITH {_SCORED},
     counts AS (
-        SELECT model, count(*) AS row_count, avg((label = prediction)::INT) AS accuracy, {_class_f1(0)} + {_class_f1(1)} AS f1
+        SELECT model, count(*) AS row_count, avg((label = prediction)::INT) AS accuracy,
+            {_class_f1(0)} + {_class_f1(1)} AS f1
         FROM scored GROUP BY model
     )
     SELECT model, row_count, auc_roc, auc_pr, accuracy, f1,
@@ -76,7 +81,8 @@ CURVE_POINTS = f"""
 SCENARIO_AREAS = f"""
     WITH {_SCORED},
     sized AS (
-        SELECT *, count(*) OVER (PARTITION BY model, label) AS in_class, count(*) OVER (PARTITION BY model, primary_type) AS in_type
+        SELECT *, count(*) OVER (PARTITION BY model, label) AS in_class,
+            count(*) OVER (PARTITION BY model, primary_type) AS in_type
         FROM scored
     ),
     weighted AS (
@@ -85,7 +91,8 @@ SCENARIO_AREAS = f"""
         UNION ALL SELECT model, label, probability, 'pessimistic', (0.9 - 0.8 * label) / in_class FROM sized
         UNION ALL SELECT model, label, probability, 'shifted', 1 / in_type FROM sized
     )
-    SELECT model, scenario, positive_share, auc_pr FROM ({_areas("weighted", "model, scenario", "weight")}) WHERE auc_pr IS NOT NULL
+    SELECT model, scenario, positive_share, auc_pr FROM ({_areas("weighted", "model, scenario", "weight")})
+    WHERE auc_pr IS NOT NULL
 """
 
 CHEAPEST_THRESHOLDS = f"""
@@ -126,15 +133,19 @@ SEGMENT_METRICS = f"""
     )
     SELECT model, dimension, segment, count(*) AS row_count, {count_where("label = 1")} AS positives,
         avg((label = prediction)::INT) AS accuracy,
-        {_TRUE_POSITIVES} / nullif(sum(prediction), 0) AS precision_rate, {_TRUE_POSITIVES} / nullif(positives, 0) AS recall_rate,
-        (sum(label * middle_rank) - positives * (positives + 1) / 2) / nullif(positives * (row_count - positives), 0) AS auc_roc
+        {_TRUE_POSITIVES} / nullif(sum(prediction), 0) AS precision_rate,
+        {_TRUE_POSITIVES} / nullif(positives, 0) AS recall_rate,
+        (sum(label * middle_rank) - positives * (positives + 1) / 2) / nullif(positives * (row_count - positives), 0)
+            AS auc_roc
     FROM ranked GROUP BY model, dimension, segment
 """
 
 CALIBRATION_BANDS = f"""
     WITH {_SCORED}
-    SELECT model, least(floor(10 * probability), 9)::INT AS band, count(*) AS row_count, {count_where("label = 1")} AS positives,
-        avg(probability) AS mean_probability, avg(label) AS observed_rate, avg((probability - label) ** 2) AS brier_score
+    SELECT model, least(floor(10 * probability), 9)::INT AS band, count(*) AS row_count,
+        {count_where("label = 1")} AS positives,
+        avg(probability) AS mean_probability, avg(label) AS observed_rate,
+        avg((probability - label) ** 2) AS brier_score
     FROM scored GROUP BY 1, 2
 """
 

@@ -19,11 +19,11 @@ from beatbook.sources import formats, tables
 from beatbook.workspace import concurrently, output_folder
 
 VECTORS = StructType().add("id", "long").add("features", VectorUDT()).add("label", "double")
-SIDES = ("train", "test")
+SIDES = training.Split._fields
 
 
-def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training.split_incidents(tables.incidents(spark, data_dir))[0]
+def read_split(spark: SparkSession, data_dir: str) -> training.Split:
+    return training.split_incidents(tables.incidents(spark, data_dir))
 
 
 def feature_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,28 +44,38 @@ def cyclical_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ecef_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incident's position in metres from the centre of the Earth."""
-    return EarthCentredEncoder().transform(tables.incidents(spark, data_dir)).select("id", *encoding.INPUT_GROUPS["geospatial"])
+    return EarthCentredEncoder().transform(tables.incidents(spark, data_dir)).select(
+        "id", *encoding.INPUT_GROUPS["geospatial"]
+    )
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the offence types, codes, kinds of place and beats by how often the training rows have them."""
-    return encoding.category_index(_training_rows(spark, data_dir))
+    return encoding.category_index(read_split(spark, data_dir).train)
 
 
 def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot encode the feed by the training categories, and describe each vector; an unseen category has no 1."""
     coder = encoding.CategoryCoder(encoding.categories_by_column(category_index(spark, data_dir), CATEGORICAL_COLUMNS))
     arrivals = revisions.delivered_once(tables.updates(spark, data_dir), CATEGORICAL_COLUMNS)
-    encoded = coder.one_hot(arrivals.selectExpr("update_id", *named({c: filled_category(c) for c in CATEGORICAL_COLUMNS})))
-    vectors = encoded.select("update_id", *(F.unwrap_udt(f"{column}_hot").alias(column) for column in CATEGORICAL_COLUMNS))
-    described = ", ".join(f"'{column}', coalesce({column}.size, 0), get({column}.indices, 0)" for column in CATEGORICAL_COLUMNS)
-    return vectors.selectExpr("update_id", f"stack({len(CATEGORICAL_COLUMNS)}, {described}) AS (column_name, width, hot_slot)")
+    encoded = coder.one_hot(
+        arrivals.selectExpr("update_id", *named({c: filled_category(c) for c in CATEGORICAL_COLUMNS}))
+    )
+    vectors = encoded.select(
+        "update_id", *(F.unwrap_udt(f"{column}_hot").alias(column) for column in CATEGORICAL_COLUMNS)
+    )
+    described = ", ".join(
+        f"'{column}', coalesce({column}.size, 0), get({column}.indices, 0)" for column in CATEGORICAL_COLUMNS
+    )
+    return vectors.selectExpr(
+        "update_id", f"stack({len(CATEGORICAL_COLUMNS)}, {described}) AS (column_name, width, hot_slot)"
+    )
 
 
 def variance_selection(spark: SparkSession, data_dir: str, threshold: float = 0.0) -> DataFrame:
     """List every possible slot of the feature vector with its variance, and where it ends up if it is kept."""
     in_order = "ORDER BY input_no, place ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-    return encoding.slot_statistics(_training_rows(spark, data_dir), threshold).selectExpr(
+    return encoding.slot_statistics(read_split(spark, data_dir).train, threshold).selectExpr(
         f"CAST(count(*) OVER ({in_order}) - 1 AS INT) AS raw_slot",
         "feature_name",
         "slot_variance",
@@ -74,9 +84,14 @@ def variance_selection(spark: SparkSession, data_dir: str, threshold: float = 0.
     )
 
 
-def export_vectors(encoder: encoding.IncidentEncoderModel, incidents: DataFrame, root: str, side: str) -> None:
-    """Write the id, features and label of one side of the split as JSON lines."""
-    formats.write_json_lines(encoder.transform(incidents).selectExpr("id", "features", LABEL), f"{root}/vectors/{side}")
+def export_vectors(encoder: encoding.IncidentEncoderModel, split: training.Split, root: str) -> None:
+    """Write the id, features and label of both sides of the split as JSON lines."""
+
+    def export(side: str, incidents: DataFrame) -> None:
+        vectors = encoder.transform(incidents).selectExpr("id", "features", LABEL)
+        formats.write_json_lines(vectors, f"{root}/vectors/{side}")
+
+    concurrently(split.train.sparkSession, [partial(export, *side) for side in zip(SIDES, split)])
 
 
 def read_vectors(spark: SparkSession, root: str, side: str) -> DataFrame:
@@ -86,10 +101,10 @@ def read_vectors(spark: SparkSession, root: str, side: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the encoding, export both sides as JSON lines, and list the non-zero slots as read back."""
     root = output_folder(spark, output_dir, "feature_vectors")
-    sides = dict(zip(SIDES, training.split_incidents(tables.incidents(spark, data_dir))))
-    encoder = encoding.IncidentEncoder().fit(sides["train"])
-    exports = [partial(export_vectors, encoder, rows, root, side) for side, rows in sides.items()]
-    concurrently(spark, [*exports, partial(training.save_model, PipelineModel([encoder]), f"{root}/models/encoding")])
+    split = read_split(spark, data_dir)
+    encoder = encoding.IncidentEncoder().fit(split.train)
+    training.save_model(PipelineModel([encoder]), f"{root}/models/encoding")
+    export_vectors(encoder, split, root)
 
     train, test = (read_vectors(spark, root, side).selectExpr("*", f"'{side}' AS split") for side in SIDES)
     return (

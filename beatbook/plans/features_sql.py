@@ -1,6 +1,7 @@
 """The results of the feature jobs in DuckDB SQL."""
 
 from beatbook.plans.shared_sql import COMPLETE, FILLED, HOUR, IS_TRAINING, MONTH, WEEKDAY, stacked
+from beatbook.schema import CATEGORICAL_COLUMNS
 
 
 def _circle(name: str, value: str, period: int) -> str:
@@ -15,8 +16,10 @@ EARTH_CENTRED = f"""
     {_RADIUS} * cos(radians(latitude)) * sin(radians(longitude)) AS ecef_y,
     {_RADIUS} * (1 - 6.69437999014e-3) * sin(radians(latitude)) AS ecef_z
 """
+_TEXTS = ", ".join(f"{FILLED.format(column)} AS {column}" for column in CATEGORICAL_COLUMNS)
 _NUMBERS = ", ".join(
-    f"coalesce({column}, -1)::DOUBLE AS {column}" for column in ("district", "community_area", "x_coordinate", "y_coordinate")
+    f"coalesce({column}, -1)::DOUBLE AS {column}"
+    for column in ("district", "community_area", "x_coordinate", "y_coordinate")
 )
 
 FEATURE_VIEW = f"""
@@ -27,8 +30,7 @@ FEATURE_VIEW = f"""
 """
 
 MODEL_INPUT = f"""
-    SELECT id, {", ".join(f"{FILLED.format(c)} AS {c}" for c in ("primary_type", "iucr", "location_description", "beat"))},
-        {_NUMBERS}, latitude, longitude, domestic::INT::DOUBLE AS domestic,
+    SELECT id, {_TEXTS}, {_NUMBERS}, latitude, longitude, domestic::INT::DOUBLE AS domestic,
         {HOUR} AS hour_of_day, {WEEKDAY} AS day_of_week, {MONTH} AS month, arrest::INT::DOUBLE AS label
     FROM incidents WHERE {COMPLETE}
 """
@@ -57,13 +59,17 @@ HOT_SLOTS = f"""
 """
 
 _INPUT_ORDER = """[
-    'primary_type', 'iucr', 'location_description', 'beat', 'district', 'community_area', 'x_coordinate', 'y_coordinate',
+    'primary_type', 'iucr', 'location_description', 'beat', 'district', 'community_area', 'x_coordinate',
+    'y_coordinate',
     'domestic', 'hour_sin', 'hour_cos', 'day_sin', 'day_cos', 'month_sin', 'month_cos', 'ecef_x', 'ecef_y', 'ecef_z'
 ]"""
 _SLOTS = f"""
     {_INDEX},
     numerics AS (
-        UNPIVOT (SELECT id, is_training, {_NUMBERS}, domestic::INT::DOUBLE AS domestic, {_CYCLES}, {EARTH_CENTRED} FROM complete)
+        UNPIVOT (
+            SELECT id, is_training, {_NUMBERS}, domestic::INT::DOUBLE AS domestic, {_CYCLES}, {EARTH_CENTRED}
+            FROM complete
+        )
         ON COLUMNS(* EXCLUDE (id, is_training)) INTO NAME feature_name VALUE slot_value
     ),
     variances AS (
@@ -71,7 +77,8 @@ _SLOTS = f"""
             CASE WHEN row_count = n THEN 0 ELSE (row_count - row_count * row_count / n) / (n - 1) END AS slot_variance
         FROM (SELECT *, sum(row_count) OVER (PARTITION BY column_name) AS n FROM numbered)
         UNION ALL
-        SELECT feature_name, 0, feature_name, CASE WHEN count(DISTINCT slot_value) = 1 THEN 0 ELSE var_samp(slot_value) END
+        SELECT feature_name, 0, feature_name,
+            CASE WHEN count(DISTINCT slot_value) = 1 THEN 0 ELSE var_samp(slot_value) END
         FROM numerics WHERE is_training GROUP BY feature_name
     ),
     raw AS (
@@ -80,7 +87,8 @@ _SLOTS = f"""
         FROM variances
     ),
     slots AS (
-        SELECT *, CASE WHEN kept THEN (row_number() OVER (PARTITION BY kept ORDER BY raw_slot) - 1)::INT END AS kept_slot FROM raw
+        SELECT *, CASE WHEN kept THEN (row_number() OVER (PARTITION BY kept ORDER BY raw_slot) - 1)::INT END
+            AS kept_slot FROM raw
     )
 """
 
@@ -105,14 +113,18 @@ _PILOT_INDEXES = {
     "district_idx": "district",
     "comm_area_idx": "community_area",
 }
-_PILOT_COUNTS = ", ".join(f"count({column}) OVER (PARTITION BY {column}) AS {name}_rows" for name, column in _PILOT_INDEXES.items())
+_PILOT_COUNTS = ", ".join(
+    f"count({column}) OVER (PARTITION BY {column}) AS {name}_rows" for name, column in _PILOT_INDEXES.items()
+)
 _PILOT_RANKS = ", ".join(
-    f"(dense_rank() OVER (ORDER BY {name}_rows DESC, {column}::VARCHAR) - 1)::INT AS {name}" for name, column in _PILOT_INDEXES.items()
+    f"(dense_rank() OVER (ORDER BY {name}_rows DESC, {column}::VARCHAR) - 1)::INT AS {name}"
+    for name, column in _PILOT_INDEXES.items()
 )
 
 PILOT_FEATURES = f"""
     SELECT * FROM (
-        SELECT id, {_CYCLES}, {_PILOT_RANKS}, x_coordinate::DOUBLE AS x_coordinate, y_coordinate::DOUBLE AS y_coordinate,
+        SELECT id, {_CYCLES}, {_PILOT_RANKS}, x_coordinate::DOUBLE AS x_coordinate,
+            y_coordinate::DOUBLE AS y_coordinate,
             latitude, longitude, domestic::INT::DOUBLE AS domestic, arrest::INT AS arrest_flag
         FROM (SELECT *, {_PILOT_COUNTS} FROM incidents WHERE {COMPLETE})
     ) WHERE x_coordinate IS NOT NULL AND y_coordinate IS NOT NULL

@@ -14,7 +14,8 @@ from beatbook.plans.shared_sql import (
 
 MERGED_INCIDENTS = f"""
     SELECT {ALL_COLUMNS},
-        CASE WHEN update_id IS NULL THEN 'unchanged' WHEN id IN (SELECT id FROM incidents) THEN 'updated' ELSE 'inserted' END
+        CASE WHEN update_id IS NULL THEN 'unchanged' WHEN id IN (SELECT id FROM incidents) THEN 'updated'
+            ELSE 'inserted' END
             AS change_kind
     FROM ({CURRENT_VERSIONS})
 """
@@ -23,7 +24,8 @@ _NOW = count_where("NOT is_before")
 _NOW_ARRESTS = count_where("arrest AND NOT is_before")
 
 RECOUNTED_SUMMARY = f"""
-    SELECT year, district, {count_where("is_before")} AS total_before, {_NOW} AS total_crimes, {_NOW_ARRESTS} AS arrests,
+    SELECT year, district, {count_where("is_before")} AS total_before, {_NOW} AS total_crimes,
+        {_NOW_ARRESTS} AS arrests,
         {percent(_NOW_ARRESTS, _NOW)} AS arrest_rate
     FROM (
         SELECT year, district, arrest, true AS is_before FROM incidents
@@ -66,7 +68,8 @@ KOLMOGOROV_SMIRNOV = f"""
         max(gap) AS ks_statistic, 1.358 * sqrt(max((n + m) / nullif(n * m, 0))) AS critical_value,
         ks_statistic > critical_value AS drifted
     FROM (
-        SELECT unnest(['latitude', 'longitude', 'x_coordinate', 'y_coordinate', 'hour_of_day', 'day_of_week']) AS feature
+        SELECT unnest(['latitude', 'longitude', 'x_coordinate', 'y_coordinate', 'hour_of_day', 'day_of_week'])
+            AS feature
     ) LEFT JOIN shares USING (feature) GROUP BY feature
 """
 
@@ -78,7 +81,8 @@ YEARLY_MIX_CHANGE = f"""
     ),
     earlier AS (SELECT column_name, year + 1 AS year, category, share AS earlier_share FROM shares)
     SELECT column_name, year, count(share) AS categories, {count_where("is_new")} AS new_categories,
-        CASE WHEN count(earlier_share) > 0 THEN sum(abs(coalesce(share, 0) - coalesce(earlier_share, 0))) / 2 END AS mix_distance
+        CASE WHEN count(earlier_share) > 0 THEN sum(abs(coalesce(share, 0) - coalesce(earlier_share, 0))) / 2 END
+            AS mix_distance
     FROM shares FULL JOIN earlier USING (column_name, year, category)
     GROUP BY 1, 2 HAVING count(share) > 0
 """

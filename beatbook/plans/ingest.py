@@ -95,7 +95,10 @@ def extract_verification(
     report = [
         f"Extract in {data_dir}, verified at {started:%Y-%m-%d %H:%M:%S} UTC",
         "",
-        *(f"{'PASS' if c.passed else 'FAIL'}  {c.check_name}: {c.observed} (limit {c.expected})" for c in checks.collect()),
+        *(
+            f"{'PASS' if c.passed else 'FAIL'}  {c.check_name}: {c.observed} (limit {c.expected})"
+            for c in checks.collect()
+        ),
         "",
         "First data lines:",
         *(row.line for row in first_lines),
@@ -128,7 +131,9 @@ def run_ingest(spark: SparkSession, data_dir: str, root: str, database: CatalogD
     progress.once("load", tables.extract_path(spark, data_dir), lambda: staging.load(lines))
     staged = staging.accepted()
     database.replace("quality_snapshot", quality.snapshot(staged))
-    progress.once("export", staging.published.require(), lambda: formats.write_folder(preparation.to_warehouse(staged), exported))
+    progress.once(
+        "export", staging.published.require(), lambda: formats.write_folder(preparation.to_warehouse(staged), exported)
+    )
     warehouse.register(database, exported)
 
     stages = {
@@ -155,7 +160,9 @@ def run_ingest(spark: SparkSession, data_dir: str, root: str, database: CatalogD
     return database.replace("ingest_reconciliation", local_frame(spark, report, columns))
 
 
-def ingest_stage_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None) -> DataFrame:
+def ingest_stage_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Run the whole ingest, from landed pages to catalog views, and reconcile the row counts of its steps."""
     root = output_folder(spark, output_dir, "ingest_stage_run")
     return run_ingest(spark, data_dir, root, CatalogDatabase(spark, root, database)).drop("file_count")

@@ -39,10 +39,8 @@ def _value(field: Field, text: str) -> str:
 def _failure(position: int, field: Field) -> str:
     wrong = "too_long" if field.kind == "text" else "bad_value"
     condition = f"{field.name} IS NULL" + ("" if field.required else f" AND fields[{position}] IS NOT NULL")
-    return (
-        f"SELECT line_id, '{field.name}', file_name, CASE WHEN fields[{position}] IS NULL THEN 'missing' ELSE '{wrong}' END"
-        f" FROM records WHERE {condition}"
-    )
+    reason = f"CASE WHEN fields[{position}] IS NULL THEN 'missing' ELSE '{wrong}' END"
+    return f"SELECT line_id, '{field.name}', file_name, {reason} FROM records WHERE {condition}"
 
 
 # Defines the valid lines, the accepted ones among them, and the failures of all others.
@@ -72,7 +70,9 @@ LINE_VIOLATIONS = f"""
 
 EXTRACT_CHECKS = f"""
     WITH {_SPLIT},
-    records AS (SELECT fields, {_value(FIELDS[17], "fields[18]")} AS year FROM split WHERE line_no != 1 AND len(fields) = 22),
+    records AS (
+        SELECT fields, {_value(FIELDS[17], "fields[18]")} AS year FROM split WHERE line_no != 1 AND len(fields) = 22
+    ),
     checks(check_name, observed, expected, is_minimum) AS (
         SELECT 'data_rows', count(*), 8500000, true FROM split WHERE line_no != 1
         UNION ALL SELECT 'header_fields', min(len(fields)), 22, true FROM split WHERE line_no = 1
@@ -96,7 +96,8 @@ INGEST_RECONCILIATION = f"""
     WITH {CHECKED_LINES}
     SELECT 'landed' AS stage, count(*) AS row_count, NULL::BIGINT AS arrests, NULL::BOOLEAN AS reconciled
     FROM extract_lines WHERE line_no != 1
-    UNION ALL SELECT 'rejected', count(*), NULL, NULL FROM extract_lines ANTI JOIN accepted USING (line_id) WHERE line_no != 1
+    UNION ALL SELECT 'rejected', count(*), NULL, NULL FROM extract_lines ANTI JOIN accepted USING (line_id)
+    WHERE line_no != 1
     UNION ALL SELECT unnest(['staging', 'warehouse', 'catalog']), count(*), {ARRESTS}, true FROM accepted
     UNION ALL SELECT 'features', count(*), {ARRESTS}, NULL FROM accepted WHERE {COMPLETE}
 """

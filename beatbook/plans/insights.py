@@ -101,12 +101,16 @@ def publish_insights(incidents: DataFrame, root: str, serving: ServingDatabase)
     groups = materialize(summaries.keep_leading(groups.where("group_value IS NOT NULL"), {BY_TYPE.name: _BY_FREQUENCY}))
 
     def publish(insight: Insight) -> DataFrame:
-        measures = ["total_crimes", "arrests", summaries.ARREST_RATE] if insight.with_rate else ["total_crimes AS crime_count"]
+        measures = ["total_crimes", "arrests", summaries.ARREST_RATE] if insight.with_rate else [
+            "total_crimes AS crime_count"
+        ]
         summary = groups.where(f"section = '{insight.name}'").selectExpr(insight.key, *measures)
-        formats.write_csv(summary, f"{root}/summaries/{insight.name}", single_file=True, order_by=insight.order())
+        formats.write_report(summary, f"{root}/summaries/{insight.name}", order_by=insight.order())
         return serving.replace(insight.table, summary)
 
-    return dict(zip(INSIGHTS, concurrently(incidents.sparkSession, [partial(publish, insight) for insight in INSIGHTS])))
+    return dict(
+        zip(INSIGHTS, concurrently(incidents.sparkSession, [partial(publish, insight) for insight in INSIGHTS]))
+    )
 
 
 def insight_tables_publish(
@@ -118,7 +122,9 @@ def insight_tables_publish(
 ) -> DataFrame:
     """Publish the dashboard's seven summaries, and return them together as read back."""
     root = output_folder(spark, output_dir, "insight_tables_publish")
-    published = publish_insights(tables.incidents(spark, data_dir), root, serving or CatalogDatabase(spark, root, database))
+    published = publish_insights(
+        tables.incidents(spark, data_dir), root, serving or CatalogDatabase(spark, root, database)
+    )
     no_rate = ["crime_count AS total_crimes", "CAST(NULL AS BIGINT) AS arrests", "CAST(NULL AS DOUBLE) AS arrest_rate"]
     return reduce(
         DataFrame.union,
@@ -133,11 +139,19 @@ def insight_tables_publish(
     )
 
 
-def feature_view_exploration(spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None) -> DataFrame:
+def feature_view_exploration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Summarise the model-ready incidents by class, year, hour, top offence type and district, in one scan."""
     catalog = CatalogDatabase(spark, output_folder(spark, output_dir, "feature_view_exploration"), database)
     warehouse.register(catalog, tables.table_path(data_dir, warehouse.INCIDENTS))
-    sections = {"arrest": "arrest", "year": "year", "hour": "hour_of_day", "top_types": "primary_type", "district": "district"}
+    sections = {
+        "arrest": "arrest",
+        "year": "year",
+        "hour": "hour_of_day",
+        "top_types": "primary_type",
+        "district": "district",
+    }
     groups = summaries.breakdowns(catalog.read(warehouse.FEATURES), sections)
     by_rate = f"PARTITION BY section ORDER BY {basis_points('arrests', 'total_crimes')} DESC, district NULLS LAST"
     return summaries.keep_leading(groups, {"top_types": _BY_FREQUENCY}).selectExpr(

@@ -7,14 +7,19 @@ def _rates(key: str, condition: str = "true") -> str:
     return f"SELECT {key}, {RATES} FROM incidents WHERE {key} IS NOT NULL AND {condition} GROUP BY {key}"
 
 
+def _counts(part: str) -> str:
+    return f"SELECT {part}, count(*) AS crime_count FROM incidents WHERE date IS NOT NULL GROUP BY 1"
+
+
 RATE_BY_DISTRICT = _rates("district")
 RATE_BY_YEAR = _rates("year", "year >= 2001")
 RATE_BY_AREA = _rates("community_area")
 RATE_BY_DOMESTIC = _rates("domestic")
-COUNT_BY_HOUR = f"SELECT {HOUR} AS hour_of_day, count(*) AS crime_count FROM incidents WHERE date IS NOT NULL GROUP BY 1"
-COUNT_BY_MONTH = f"SELECT {MONTH} AS month_num, count(*) AS crime_count FROM incidents WHERE date IS NOT NULL GROUP BY 1"
+COUNT_BY_HOUR = _counts(f"{HOUR} AS hour_of_day")
+COUNT_BY_MONTH = _counts(f"{MONTH} AS month_num")
 TOP_CATEGORIES = """
-    SELECT primary_type, count(*) AS crime_count FROM incidents GROUP BY 1 ORDER BY crime_count DESC, primary_type LIMIT 15
+    SELECT primary_type, count(*) AS crime_count FROM incidents GROUP BY 1
+    ORDER BY crime_count DESC, primary_type LIMIT 15
 """
 
 CLASS_BALANCE = f"""
@@ -23,7 +28,8 @@ CLASS_BALANCE = f"""
 """
 
 ALL_SUMMARIES = f"""
-    SELECT 'q1' AS insight, district::VARCHAR AS group_value, total_crimes, arrests, arrest_rate FROM ({RATE_BY_DISTRICT})
+    SELECT 'q1' AS insight, district::VARCHAR AS group_value, total_crimes, arrests, arrest_rate
+    FROM ({RATE_BY_DISTRICT})
     UNION ALL SELECT 'q2', primary_type, crime_count, NULL, NULL FROM ({TOP_CATEGORIES})
     UNION ALL SELECT 'q3', hour_of_day::VARCHAR, crime_count, NULL, NULL FROM ({COUNT_BY_HOUR})
     UNION ALL SELECT 'q4', year::VARCHAR, total_crimes, arrests, arrest_rate FROM ({RATE_BY_YEAR})
@@ -55,7 +61,9 @@ RATE_CUBE = f"""
 """
 
 RATE_HISTORY = f"""
-    WITH rates AS (SELECT district, year, {RATES} FROM incidents WHERE district IS NOT NULL AND year >= 2001 GROUP BY 1, 2)
+    WITH rates AS (
+        SELECT district, year, {RATES} FROM incidents WHERE district IS NOT NULL AND year >= 2001 GROUP BY 1, 2
+    )
     SELECT this.*, round(this.arrest_rate - earlier.arrest_rate, 2) AS rate_change,
         (rank() OVER (PARTITION BY this.year ORDER BY this.arrest_rate DESC))::INT AS district_rank
     FROM rates this LEFT JOIN rates earlier ON earlier.district = this.district AND earlier.year = this.year - 1

@@ -36,5 +36,7 @@ def hotspot_clusters(spark: SparkSession, data_dir: str, radius: float = 150.0)
 
 def patrol_zones(spark: SparkSession, data_dir: str, zone_count: int = 24) -> DataFrame:
     """Divide the city's incidents into compact zones, each around the centre from which it is best reached."""
-    placed = tables.incidents(spark, data_dir).where(f"x_coordinate IS NOT NULL AND y_coordinate IS NOT NULL AND {CITY.contains()}")
+    placed = tables.incidents(spark, data_dir).where(
+        f"x_coordinate IS NOT NULL AND y_coordinate IS NOT NULL AND {CITY.contains()}"
+    )
     return zones.compact_zones(placed, "x_coordinate", "y_coordinate", zone_count)

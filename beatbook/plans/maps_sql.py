@@ -45,7 +45,9 @@ DENSITY_CLUSTERS = f"""
     WITH RECURSIVE placed AS MATERIALIZED (
         SELECT id, {EARTH_CENTRED} FROM incidents WHERE latitude IS NOT NULL AND longitude IS NOT NULL
     ),
-    points AS MATERIALIZED (SELECT ecef_x AS x, ecef_y AS y, ecef_z AS z, min(id) AS point, count(*) AS weight FROM placed GROUP BY 1, 2, 3),
+    points AS MATERIALIZED (
+        SELECT ecef_x AS x, ecef_y AS y, ecef_z AS z, min(id) AS point, count(*) AS weight FROM placed GROUP BY 1, 2, 3
+    ),
     near AS MATERIALIZED (
         SELECT a.point, b.point AS other, b.weight
         FROM points a JOIN points b ON b.x >= a.x - 151 AND b.x <= a.x + 151
@@ -62,7 +64,8 @@ DENSITY_CLUSTERS = f"""
     ),
     clusters AS (SELECT point AS other, min(origin) AS cluster_id FROM reach GROUP BY point),
     members AS (SELECT point, min(cluster_id) AS cluster_id FROM near JOIN clusters USING (other) GROUP BY point)
-    SELECT id, CASE WHEN point IN (FROM cores) THEN 'core' WHEN cluster_id IS NULL THEN 'noise' ELSE 'border' END AS point_kind,
+    SELECT id, CASE WHEN point IN (FROM cores) THEN 'core' WHEN cluster_id IS NULL THEN 'noise' ELSE 'border' END
+        AS point_kind,
         cluster_id
     FROM placed JOIN points ON (x, y, z) = (ecef_x, ecef_y, ecef_z) LEFT JOIN members USING (point)
 """

@@ -1,23 +1,20 @@
 """Training arrest models, and choosing among them."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from beatbook import schema
 from beatbook.ml import pilot, training, tuning
 from beatbook.ml.training import TrainingSet
 from beatbook.ml.tuning import BOOSTED_GRID, FOREST_GRID, GRIDS, Grid
-from beatbook.operators import metrics, revisions, sampling
-from beatbook.operators.preparation import complete_rows
+from beatbook.operators import metrics, sampling
 from beatbook.plans import features, warehouse
+from beatbook.plans.features import read_split
 from beatbook.sources import formats, tables
 from beatbook.sources.catalog import CatalogDatabase
-from beatbook.sources.published import PublishedFolder
 from beatbook.workspace import concurrently, local_frame, materialize, output_folder
 
 PREDICTIONS = "id BIGINT, label DOUBLE, probability DOUBLE, prediction DOUBLE"
@@ -28,17 +25,11 @@ PILOT_TOP_FEATURES = 10
 
 # The columns under which reports show MLlib's parameters.
 _SETTING_COLUMNS = {"numTrees": "num_trees INT", "maxDepth": "max_depth INT", "stepSize": "step_size DOUBLE"}
-
-
-def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return training.split_incidents(tables.incidents(spark, data_dir))
-
-
-def _evaluate(scores: dict) -> dict:
-    """The metrics of each set of scores that has rows, under the same key."""
-    keys = list(scores)
-    tagged = (scores[key].selectExpr(f"{number} AS model", "label", "probability") for number, key in enumerate(keys))
-    return {keys[row.model]: row for row in metrics.evaluate(reduce(DataFrame.union, tagged)).collect()}
+_TRAINING_REPORT = f"""
+    model STRING, train_rows BIGINT, test_rows BIGINT, {", ".join(_SETTING_COLUMNS.values())},
+    auc_roc DOUBLE, auc_pr DOUBLE, accuracy DOUBLE, f1 DOUBLE, is_best BOOLEAN
+"""
+_PILOT_REPORT = "model STRING, train_rows BIGINT, test_rows BIGINT, auc_roc DOUBLE, auc_pr DOUBLE, accuracy DOUBLE"
 
 
 def model_folder(root: str, short_name: str) -> str:
@@ -49,27 +40,26 @@ def predictions_folder(root: str, short_name: str) -> str:
     return f"{root}/predictions/{short_name}"
 
 
+def predictions_table(grid: Grid) -> str:
+    return f"ml_predictions_{grid.short_name}"
+
+
 def publish_model(model: PipelineModel, test: DataFrame, root: str, short_name: str) -> DataFrame:
     """Save a model, write its test labels and predictions as CSV, and return those as read back."""
     spark, path = test.sparkSession, predictions_folder(root, short_name)
-    concurrently(
-        spark,
-        [
-            lambda: training.save_model(model, model_folder(root, short_name)),
-            lambda: formats.write_csv(training.labelled_scores(model, test), path),
-        ],
-    )
+    save = partial(training.save_model, model, model_folder(root, short_name))
+    concurrently(spark, [save, lambda: formats.write_csv(training.labelled_scores(model, test), path)])
     return formats.read_csv(spark, path, PREDICTIONS)
 
 
-def _fit_and_publish(spark: SparkSession, data_dir: str, root: str, short_name: str, classifier: Estimator) -> DataFrame:
-    train, test = _split(spark, data_dir)
-    return publish_model(TrainingSet(train).fit(classifier), test, root, short_name)
+def _fit_and_publish(spark: SparkSession, data_dir: str, root: str, short_name: str, trees: Estimator) -> DataFrame:
+    train, test = read_split(spark, data_dir)
+    return publish_model(TrainingSet(train).fit(trees), test, root, short_name)
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test incidents with a logistic regression, the baseline that other models must beat."""
-    train, test = _split(spark, data_dir)
+    train, test = read_split(spark, data_dir)
     return training.labelled_scores(TrainingSet(train).fit(training.logistic_regression()), test)
 
 
@@ -87,84 +77,74 @@ def boosted_predictions(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def class_weighted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test incidents with boosted trees that weigh both classes equally, and so miss fewer arrests."""
-    train, test = _split(spark, data_dir)
+    train, test = read_split(spark, data_dir)
     return training.labelled_scores(TrainingSet(train).fit_balanced(training.boosted_trees()), test)
 
 
 def neural_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test incidents with a multilayer perceptron, for comparison with the trees."""
-    train, test = _split(spark, data_dir)
+    train, test = read_split(spark, data_dir)
     data = TrainingSet(train)
     return training.labelled_scores(data.fit(training.perceptron(len(data.encoder.slots()))), test)
 
 
-def tune_one(spark: SparkSession, data_dir: str, root: str, grid: Grid) -> DataFrame:
+def _tune_one(spark: SparkSession, data_dir: str, root: str, grid: Grid) -> DataFrame:
     """Report every setting of ``grid``; save the best one's model and the values that were tried."""
-    train, test = _split(spark, data_dir)
+    train, test = read_split(spark, data_dir)
     [tuned] = tuning.tune(TrainingSet(train), [grid])
-    formats.write_csv(local_frame(spark, tuning.grid_manifest([grid]), GRID_MANIFEST), f"{root}/grid", single_file=True)
-    tested = _evaluate({grid.name: publish_model(tuned.model, test, root, grid.short_name)})
-    test_auc_pr = tested[grid.name].auc_pr if tested else None
-    rows = [
-        (*trial.setting.values(), trial.mean_auc_pr, trial is tuned.best, test_auc_pr if trial is tuned.best else None)
-        for trial in tuned.trials
-    ]
+    formats.write_report(local_frame(spark, tuning.grid_manifest([grid]), GRID_MANIFEST), f"{root}/grid")
+    [tested] = metrics.evaluate_each([publish_model(tuned.model, test, root, grid.short_name)])
+
+    rows = []
+    for trial in tuned.trials:
+        is_best = trial is tuned.best
+        rows.append((*trial.setting.values(), trial.mean_auc_pr, is_best, tested.auc_pr if is_best else None))
     settings = ", ".join(_SETTING_COLUMNS[name] for name in grid.values)
     return local_frame(spark, rows, f"{settings}, mean_auc_pr DOUBLE, is_best BOOLEAN, test_auc_pr DOUBLE")
 
 
 def forest_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate the forest's size and depth, and refit, save and test the best setting."""
-    return tune_one(spark, data_dir, output_folder(spark, output_dir, "forest_tuning"), FOREST_GRID)
+    return _tune_one(spark, data_dir, output_folder(spark, output_dir, "forest_tuning"), FOREST_GRID)
 
 
 def boosted_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate the boosted trees' depth and step size, and refit, save and test the best setting."""
-    return tune_one(spark, data_dir, output_folder(spark, output_dir, "boosted_tuning"), BOOSTED_GRID)
+    return _tune_one(spark, data_dir, output_folder(spark, output_dir, "boosted_tuning"), BOOSTED_GRID)
+
+
+def _setting_of(trees: Transformer) -> tuple[int, int, float | None]:
+    step_size = trees.getOrDefault("stepSize") if trees.hasParam("stepSize") else None
+    return trees.getNumTrees, trees.getOrDefault("maxDepth"), step_size
 
 
 def train_and_publish(incidents: DataFrame, root: str, grids: Sequence[Grid] = GRIDS) -> DataFrame:
     """Tune each model family and replace the vectors, models, predictions and evaluation under ``root``."""
     spark = incidents.sparkSession
-    train, test = training.split_incidents(incidents)
-    data = TrainingSet(train)
+    split = training.split_incidents(incidents)
+    data = TrainingSet(split.train)
     winners = tuning.tune(data, grids)
-    outputs = concurrently(
-        spark,
-        [
-            *(partial(publish_model, tuned.model, test, root, tuned.grid.short_name) for tuned in winners),
-            *(partial(features.export_vectors, data.encoder, rows, root, side) for side, rows in zip(features.SIDES, (train, test))),
-        ],
-    )
-    tested = _evaluate(dict(enumerate(outputs[: len(winners)])))
-    if not tested:
-        raise ValueError("No incident falls on the test side, so the models cannot be evaluated")
-
-    rows = []
-    for number, tuned in enumerate(winners):
-        result, trees = tested[number], tuned.model.stages[-1]
-        step_size = trees.getOrDefault("stepSize") if trees.hasParam("stepSize") else None
-        setting = (trees.getNumTrees, trees.getOrDefault("maxDepth"), step_size)
-        measures = (result.auc_roc, result.auc_pr, result.accuracy, result.f1)
-        rows.append((number, tuned.grid.name, data.rows, result.row_count, *setting, *measures))
-    columns = (
-        f"grid_no INT, model STRING, train_rows BIGINT, test_rows BIGINT, {', '.join(_SETTING_COLUMNS.values())},"
-        " auc_roc DOUBLE, auc_pr DOUBLE, accuracy DOUBLE, f1 DOUBLE"
-    )
-    report = local_frame(spark, rows, columns)
-    formats.write_csv(report.select(*StructType.fromDDL(EVALUATION).names), f"{root}/evaluation", single_file=True)
-    return metrics.with_winner(report, tie_order="grid_no").drop("grid_no")
-
 
-def predictions_table(grid: Grid) -> str:
-    return f"ml_predictions_{grid.short_name}"
+    features.export_vectors(data.encoder, split, root)
+    publishing = [partial(publish_model, tuned.model, split.test, root, tuned.grid.short_name) for tuned in winners]
+    results = metrics.evaluate_each(concurrently(spark, publishing))
+    best = metrics.best_of(results)
+    rows = [
+        (tuned.grid.name, data.rows, result.row_count, *_setting_of(tuned.model.stages[-1]))
+        + (result.auc_roc, result.auc_pr, result.accuracy, result.f1, result is best)
+        for tuned, result in zip(winners, results)
+    ]
+    report = local_frame(spark, rows, _TRAINING_REPORT)
+    formats.write_report(report.select(*StructType.fromDDL(EVALUATION).names), f"{root}/evaluation")
+    return report
 
 
 def declare_results(database: CatalogDatabase, root: str, grids: Sequence[Grid] = GRIDS) -> None:
     """Declare tables over the CSV files of :func:`train_and_publish`."""
     database.declare_csv(EVALUATION_TABLE, f"{root}/evaluation", StructType.fromDDL(EVALUATION))
     for grid in grids:
-        database.declare_csv(predictions_table(grid), predictions_folder(root, grid.short_name), StructType.fromDDL(PREDICTIONS))
+        path = predictions_folder(root, grid.short_name)
+        database.declare_csv(predictions_table(grid), path, StructType.fromDDL(PREDICTIONS))
 
 
 def arrest_model_training(
@@ -177,7 +157,8 @@ def arrest_model_training(
     """Tune a forest and boosted trees, test both, and publish the models, their predictions and their metrics."""
     root = output_folder(spark, output_dir, "arrest_model_training")
     catalog = CatalogDatabase(spark, root, database)
-    report = train_and_publish(warehouse.declare_incidents(catalog, tables.table_path(data_dir, warehouse.INCIDENTS)), root, grids)
+    incidents = warehouse.declare_incidents(catalog, tables.table_path(data_dir, warehouse.INCIDENTS))
+    report = train_and_publish(incidents, root, grids)
     declare_results(catalog, root, grids)
     return report
 
@@ -190,96 +171,29 @@ def pilot_model_comparison(spark: SparkSession, data_dir: str, output_dir: str |
     root = output_folder(spark, output_dir, "pilot_model_comparison")
     compact = pilot.PilotFeatures(tables.incidents(spark, data_dir))
     table = materialize(compact.table().selectExpr("*", "CAST(arrest_flag AS DOUBLE) AS label"))
-    formats.write_csv(table.groupBy("arrest_flag").count(), f"{root}/class_counts", single_file=True, order_by=["arrest_flag"])
+    formats.write_report(table.groupBy("arrest_flag").count(), f"{root}/class_counts", order_by=["arrest_flag"])
 
     train, test = sampling.train_test(table)
     train_rows = train.count()
-    bins = min(max(32, *compact.category_counts().values()), training.MAX_BINS)
+    bins = min(max(pilot.MIN_BINS, *compact.category_counts().values()), training.MAX_BINS)
     assemble = partial(compact.assemble, most_categories=min(bins, train_rows))
     vectors = training.labelled_vectors(assemble(training.spread_for_training(train, train_rows)))
-    classifiers = {
-        training.LOGISTIC_NAME: training.logistic_regression(),
-        training.FOREST_NAME: training.random_forest(maxDepth=5, maxBins=bins),
-        training.BOOSTED_NAME: training.boosted_trees(maxIter=50, maxDepth=5, maxBins=bins),
-    }
-    fits = [partial(training.fit_classifier, classifier, vectors) for classifier in classifiers.values()]
-    models = dict(zip(classifiers, concurrently(spark, fits)))
-
-    importances = zip(pilot.FEATURES, models[training.FOREST_NAME].featureImportances.toArray().tolist())
-    leading = sorted(importances, key=lambda item: -item[1])[:PILOT_TOP_FEATURES]
-    formats.write_csv(local_frame(spark, leading, "feature STRING, importance DOUBLE"), f"{root}/top_features", single_file=True)
-
-    def test_scores(model) -> DataFrame:
-        return materialize(training.with_probability(model.transform(assemble(test))).select("label", "probability"))
-
-    tested = _evaluate(dict(zip(models, concurrently(spark, [partial(test_scores, model) for model in models.values()]))))
-    rows = [(name, train_rows, result.row_count, result.auc_roc, result.auc_pr, result.accuracy) for name, result in tested.items()]
-    return local_frame(spark, rows, "model STRING, train_rows BIGINT, test_rows BIGINT, auc_roc DOUBLE, auc_pr DOUBLE, accuracy DOUBLE")
-
-
-def retraining_backtest(spark: SparkSession, data_dir: str, first_year: int = 2021, last_year: int = 2025) -> DataFrame:
-    """Measure what drift costs: test each year with a model frozen before ``first_year``, and with one retrained yearly."""
-    incidents = complete_rows(tables.incidents(spark, data_dir)).where(f"year <= {last_year}")
-    sizes = dict(incidents.groupBy("year").count().collect())
-    test_years = [year for year in range(first_year, last_year + 1) if year in sizes]
-    trials = {(year, "frozen"): first_year for year in test_years} | {(year, "retrained"): year for year in test_years}
-    train_rows = {cutoff: sum(rows for year, rows in sizes.items() if year < cutoff) for cutoff in trials.values()}
-    cutoffs = sorted((cutoff for cutoff, rows in train_rows.items() if rows), reverse=True)
-
-    def scores_from(cutoff: int) -> DataFrame:
-        """One model serves every trial that trains on the years before ``cutoff``."""
-        model = TrainingSet(incidents.where(f"year < {cutoff}")).fit(training.boosted_trees())
-        tested = incidents.where(F.col("year").isin([year for (year, _), own in trials.items() if own == cutoff]))
-        return materialize(training.labelled_scores(model, tested, keep=["year", f"{cutoff} AS cutoff"]))
-
-    scores = concurrently(spark, [partial(scores_from, cutoff) for cutoff in cutoffs], workers=5)
-    results = metrics.evaluate(reduce(DataFrame.union, scores), ["cutoff", "year"]).collect() if scores else []
-    rows = [
-        (year, strategy, train_rows[cutoff], result.row_count, result.positives, result.auc_roc, result.auc_pr)
-        for (year, strategy), cutoff in sorted(trials.items())
-        for result in results
-        if (result.cutoff, result.year) == (cutoff, year)
-    ]
-    columns = "test_year INT, strategy STRING, train_rows BIGINT, test_rows BIGINT, test_arrests BIGINT, auc_roc DOUBLE, auc_pr DOUBLE"
-    return local_frame(spark, rows, columns)
-
 
-def serving_model(spark: SparkSession, root: str) -> PublishedFolder:
-    """Where :func:`model_refresh` keeps the model to score with; load its ``require()`` folder."""
-    return PublishedFolder(spark, f"{root}/serving_model")
+    def fit_and_test(classifier: Estimator) -> tuple[Transformer, DataFrame]:
+        model = training.fit_classifier(classifier, vectors)
+        scores = training.with_probability(model.transform(assemble(test)))
+        return model, materialize(scores.select("label", "probability"))
 
+    classifiers = pilot.untuned_classifiers(bins)
+    models, scores = zip(*concurrently(spark, [partial(fit_and_test, each) for each in classifiers.values()]))
 
-def model_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Retrain on the incidents with the feed merged in, and serve that model only if it beats the current one.
+    forest = dict(zip(classifiers, models))[training.FOREST_NAME]
+    importances = sorted(zip(pilot.FEATURES, forest.featureImportances.toArray().tolist()), key=lambda item: -item[1])
+    leading = local_frame(spark, importances[:PILOT_TOP_FEATURES], "feature STRING, importance DOUBLE")
+    formats.write_report(leading, f"{root}/top_features")
 
-    The current model is the one being served, or on the first run one trained on the stored incidents. Both
-    are judged on the merged test rows; since the split goes by id, neither has trained on any of them.
-    """
-    root = output_folder(spark, output_dir, "model_refresh")
-    serving, stored = serving_model(spark, root), tables.incidents(spark, data_dir)
-    newest = revisions.candidates(tables.updates(spark, data_dir), schema.COLUMNS)
-    winners = materialize(revisions.winning_updates(stored, newest))
-    merged_train, test = training.split_incidents(revisions.replace_rows(stored, winners))
-
-    def current() -> PipelineModel:
-        if serving.current():
-            return training.load_model(serving.require())
-        model = TrainingSet(training.split_incidents(stored)[0]).fit(training.boosted_trees())
-        serving.publish(partial(training.save_model, model))
-        return model
-
-    fits = {"current": current, "candidate": lambda: TrainingSet(merged_train).fit(training.boosted_trees())}
-    models = dict(zip(fits, concurrently(spark, fits.values())))
-    scores = concurrently(spark, [partial(publish_model, model, test, root, name) for name, model in models.items()])
-    tested = _evaluate(dict(zip(models, scores)))
-    if not tested:
-        raise ValueError("No incident falls on the test side, so the models cannot be compared")
-
-    winner = max(models, key=lambda name: round(tested[name].auc_pr or 0.0, 12))
-    if winner == "candidate":
-        serving.publish(partial(training.save_model, models[winner]))
     rows = [
-        (name, model.stages[0].training_rows, tested[name].row_count, tested[name].auc_roc, tested[name].auc_pr, name == winner)
-        for name, model in models.items()
+        (name, train_rows, result.row_count, result.auc_roc, result.auc_pr, result.accuracy)
+        for name, result in zip(classifiers, metrics.evaluate_each(scores))
     ]
-    return local_frame(spark, rows, "model STRING, train_rows BIGINT, test_rows BIGINT, auc_roc DOUBLE, auc_pr DOUBLE, serving BOOLEAN")
+    return local_frame(spark, rows, _PILOT_REPORT)

@@ -5,7 +5,8 @@ from beatbook.schema import COLUMNS, INCIDENTS
 
 _POSITIONED = "latitude IS NOT NULL AND longitude IS NOT NULL"
 _NULL_PERCENTS = ", ".join(
-    percent(count_where(f"{column} IS NULL"), "count(*)") for column in ("date", "latitude", "longitude", "primary_type")
+    percent(count_where(f"{column} IS NULL"), "count(*)")
+    for column in ("date", "latitude", "longitude", "primary_type")
 )
 
 VALIDATION_REPORT = f"""
@@ -32,7 +33,8 @@ VALIDATION_REPORT = f"""
 
 # Without the time of the check, which no statement can repeat.
 SNAPSHOT_COUNTS = f"""
-    SELECT count(*) AS total_rows, count(*) - count(date) AS null_date_count, count(*) - count(latitude) AS null_lat_count,
+    SELECT count(*) AS total_rows, count(*) - count(date) AS null_date_count,
+        count(*) - count(latitude) AS null_lat_count,
         count(*) - count(longitude) AS null_lon_count, count(*) - count(arrest) AS null_arrest_count,
         {count_where("arrest")} AS arrest_true_count, {count_where("NOT arrest")} AS arrest_false_count,
         min(year) AS year_min, max(year) AS year_max, count(DISTINCT year) AS year_count
@@ -70,10 +72,12 @@ DIGESTS_BY_YEAR = f"""
     FROM incidents GROUP BY year
 """
 
+_CONTENT = ", ".join(column for column in COLUMNS if column not in ("id", "updated_on"))
+
 REPEATED_CASES = f"""
     SELECT case_number, count(*) AS record_count, min(id) AS first_id,
         first(id ORDER BY updated_on DESC NULLS LAST, id DESC) AS latest_id,
-        count(DISTINCT row({", ".join(column for column in COLUMNS if column not in ("id", "updated_on"))})) AS versions,
+        count(DISTINCT row({_CONTENT})) AS versions,
         count(DISTINCT arrest) = 2 AS label_conflict
     FROM incidents WHERE case_number != '' GROUP BY case_number HAVING count(*) > 1
 """

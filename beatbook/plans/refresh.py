@@ -6,6 +6,7 @@ another session. Costly steps are skipped when they have finished on the same in
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,13 +40,20 @@ class Refresh:
 
     def _optimized(self) -> DataFrame:
         self._progress.require("layout")
-        return self.catalog.declare_bucketed(warehouse.OPTIMIZED, schema.INCIDENTS, warehouse.LAYOUT).select(*schema.COLUMNS)
+        table = self.catalog.declare_bucketed(warehouse.OPTIMIZED, schema.INCIDENTS, warehouse.LAYOUT)
+        return table.select(*schema.COLUMNS)
+
+    def _predictions(self, grid: Grid) -> DataFrame:
+        return self.catalog.read(models.predictions_table(grid))
 
     def load_extract(self) -> dict[str, DataFrame]:
         report = ingest.run_ingest(self.spark, self.data_dir, self.root, self.catalog)
         if unreconciled := report.where("NOT reconciled").first():
             raise RuntimeError(f"The row count of the {unreconciled.stage} step does not reconcile")
-        return {"staging": ingest.Staging(self.spark, self.root).accepted(), "warehouse": self.catalog.read(warehouse.INCIDENTS)}
+        return {
+            "staging": ingest.Staging(self.spark, self.root).accepted(),
+            "warehouse": self.catalog.read(warehouse.INCIDENTS),
+        }
 
     def lay_out_and_summarise(self) -> dict[str, DataFrame]:
         self._progress.require("export")
@@ -58,12 +66,12 @@ class Refresh:
         return {"optimized": optimized, **{insight.name: table for insight, table in published.items()}}
 
     def train_models(self) -> dict[str, DataFrame]:
-        optimized, source = self._optimized(), self.catalog.folder(warehouse.OPTIMIZED)
-        self._progress.once("training", source, lambda: models.train_and_publish(optimized, self.root, self.grids), list(self.grids))
+        train = partial(models.train_and_publish, self._optimized(), self.root, self.grids)
+        self._progress.once("training", self.catalog.folder(warehouse.OPTIMIZED), train, settings=list(self.grids))
         models.declare_results(self.catalog, self.root, self.grids)
         return {
             **{side: features.read_vectors(self.spark, self.root, side) for side in features.SIDES},
-            **{f"predictions_{grid.short_name}": self.catalog.read(models.predictions_table(grid)) for grid in self.grids},
+            **{f"predictions_{grid.short_name}": self._predictions(grid) for grid in self.grids},
             "evaluation": self.catalog.read(models.EVALUATION_TABLE),
         }
 
@@ -71,7 +79,7 @@ class Refresh:
         self._progress.require("training")
         models.declare_results(self.catalog, self.root, self.grids)
         predictions = {
-            models.predictions_table(grid): (self.catalog.read(models.predictions_table(grid)), f"Test predictions of the {grid.name}")
+            models.predictions_table(grid): (self._predictions(grid), f"Test predictions of the {grid.name}")
             for grid in self.grids
         }
         evaluation = self.catalog.read(models.EVALUATION_TABLE)

@@ -19,7 +19,9 @@ def random_rows(spark: SparkSession, data_dir: str, count: int = 5, seed: int =
 
 def map_point_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = SEED) -> DataFrame:
     """Draw few enough positions to plot them on a map."""
-    return sampling.bernoulli_sample(_complete(spark, data_dir, "latitude", "longitude", "primary_type"), fraction, seed)
+    return sampling.bernoulli_sample(
+        _complete(spark, data_dir, "latitude", "longitude", "primary_type"), fraction, seed
+    )
 
 
 def capped_sample(spark: SparkSession, data_dir: str, target: int = 1_000_000, seed: int = SEED) -> DataFrame:

@@ -15,6 +15,7 @@ from beatbook.ml.training import TrainingSet
 from beatbook.ml.tuning import BOOSTED_GRID
 from beatbook.operators import revisions
 from beatbook.operators.preparation import IS_COMPLETE, SOURCE_COLUMNS
+from beatbook.plans.features import read_split
 from beatbook.plans.models import model_folder
 from beatbook.sources import formats, tables
 from beatbook.sources.published import Progress
@@ -23,10 +24,6 @@ from beatbook.workspace import concurrently, local_frame, output_folder
 PATROL_WINDOW_HOURS = 4
 
 
-def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return training.split_incidents(tables.incidents(spark, data_dir))
-
-
 def saved_boosted_model(spark: SparkSession, data_dir: str, root: str, model_dir: str | None) -> str:
     """``model_dir``, or else a model under ``root``, which is trained unless it was on these same incidents."""
     if model_dir:
@@ -34,35 +31,44 @@ def saved_boosted_model(spark: SparkSession, data_dir: str, root: str, model_dir
     path = model_folder(root, BOOSTED_GRID.short_name)
 
     def train() -> None:
-        training.save_model(TrainingSet(_split(spark, data_dir)[0]).fit(training.boosted_trees()), path)
+        training.save_model(TrainingSet(read_split(spark, data_dir).train).fit(training.boosted_trees()), path)
 
     Progress(spark, f"{root}/progress").once("boosted_model", tables.table_path(data_dir, "incidents"), train)
     return path
 
 
-def batch_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
+def batch_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Load the saved model and score every update of the feed that has a time and a position."""
     root = output_folder(spark, output_dir, "batch_scoring")
     model = training.load_model(saved_boosted_model(spark, data_dir, root, model_dir))
     arrivals = revisions.delivered_once(tables.updates(spark, data_dir), ["id", *SOURCE_COLUMNS])
-    scores = training.score(model, arrivals).selectExpr("update_id", "id", f"{IS_COMPLETE} AS scored", "probability", "prediction")
+    scores = training.score(model, arrivals).selectExpr(
+        "update_id", "id", f"{IS_COMPLETE} AS scored", "probability", "prediction"
+    )
     return formats.store(scores, f"{root}/scores")
 
 
-def cold_start_fallback(spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
+def cold_start_fallback(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Score the updates whose offence code the model has never seen, by borrowing from codes of the same family."""
     root = output_folder(spark, output_dir, "cold_start_fallback")
     model = training.load_model(saved_boosted_model(spark, data_dir, root, model_dir))
     arrivals = revisions.delivered_once(tables.updates(spark, data_dir), ["id", "fbi_code", *SOURCE_COLUMNS])
-    return cold_start.score_unseen_codes(model, _split(spark, data_dir)[0], arrivals, "update_id")
+    return cold_start.score_unseen_codes(model, read_split(spark, data_dir).train, arrivals, "update_id")
 
 
-def patrol_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
-    """Rank each district's four-hour windows of the week by the arrests that the model expects in the test incidents."""
-    model = training.load_model(saved_boosted_model(spark, data_dir, output_folder(spark, output_dir, "patrol_windows"), model_dir))
+def patrol_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Rank each district's four-hour windows of the week by the arrests expected among the test incidents."""
+    root = output_folder(spark, output_dir, "patrol_windows")
+    model = training.load_model(saved_boosted_model(spark, data_dir, root, model_dir))
     rank = "row_number() OVER (PARTITION BY district ORDER BY expected_arrests DESC, day_of_week, start_hour)"
     return (
-        training.score(model, _split(spark, data_dir)[1].where("district IS NOT NULL"))
+        training.score(model, read_split(spark, data_dir).test.where("district IS NOT NULL"))
         .groupBy(
             "district",
             F.expr(f"{times.day_of_week('date')} AS day_of_week"),
@@ -77,23 +83,27 @@ def patrol_windows(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def tree_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
+def tree_rules(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """List every split and leaf by feature name. The leaves that an incident reaches add up to its log odds."""
     path = saved_boosted_model(spark, data_dir, output_folder(spark, output_dir, "tree_rules"), model_dir)
     model = training.load_model(path)
     return trees.readable_rules(trees.boosted_nodes(spark, model, path), model)
 
 
-def prediction_explanations(spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
+def prediction_explanations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Split each test incident's log odds into the Shapley contributions of the model's 18 inputs."""
     path = saved_boosted_model(spark, data_dir, output_folder(spark, output_dir, "prediction_explanations"), model_dir)
     model = training.load_model(path)
-    return shapley.explain(model, trees.boosted_nodes(spark, model, path), _split(spark, data_dir)[1])
+    return shapley.explain(model, trees.boosted_nodes(spark, model, path), read_split(spark, data_dir).test)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forest and the boosted trees, and rank the 18 inputs by how much each model relies on them."""
-    data = TrainingSet(_split(spark, data_dir)[0])
+    data = TrainingSet(read_split(spark, data_dir).train)
     classifiers = {training.FOREST_NAME: training.random_forest(), training.BOOSTED_NAME: training.boosted_trees()}
     models = concurrently(spark, [partial(data.fit, classifier) for classifier in classifiers.values()])
     rows = [

@@ -1,6 +1,6 @@
 """Pieces of DuckDB SQL that several of the ``*_sql`` modules use. Input tables are views under their own names."""
 
-from beatbook.schema import COLUMNS
+from beatbook.schema import CATEGORICAL_COLUMNS, COLUMNS
 
 ALL_COLUMNS = ", ".join(COLUMNS)
 COMPLETE = "date IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL"
@@ -38,7 +38,7 @@ def stacked(table: str, value: str = "{}") -> str:
     """The four categorical columns of ``table`` under each other; ``value`` wraps each one."""
     return " UNION ALL ".join(
         f"SELECT *, '{column}' AS column_name, {value.format(column)} AS category FROM {table}"
-        for column in ("primary_type", "iucr", "location_description", "beat")
+        for column in CATEGORICAL_COLUMNS
     )
 
 

@@ -21,18 +21,23 @@ CSV_DIALECT = {
 CSV_ROWS_PER_FILE = 2_000_000
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, order_by: Sequence = ()) -> None:
-    """Replace ``path`` with CSV files. A single file goes through one task, so ask for it only for reports."""
-    if single_file:
-        df = df.repartition(1)
-    if order_by:
-        df = df.sortWithinPartitions(*order_by) if single_file else df.orderBy(*order_by)
-    rows_per_file = 0 if single_file else CSV_ROWS_PER_FILE
+def _write_csv(df: DataFrame, path: str, rows_per_file: int) -> None:
     df.write.mode("overwrite").options(**CSV_DIALECT, quoteAll="true", maxRecordsPerFile=rows_per_file).csv(path)
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Replace ``path`` with CSV files, each with a header."""
+    _write_csv(df, path, CSV_ROWS_PER_FILE)
+
+
+def write_report(df: DataFrame, path: str, order_by: Sequence = ()) -> None:
+    """Replace ``path`` with a single CSV file. That goes through one task, so it is meant for short results."""
+    single = df.repartition(1)
+    _write_csv(single.sortWithinPartitions(*order_by) if order_by else single, path, rows_per_file=0)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what :func:`write_csv` wrote. Empty text comes back as null; an unreadable value is an error."""
+    """Read such files. Empty text comes back as null; an unreadable value is an error."""
     return spark.read.schema(schema).options(**CSV_DIALECT, mode="FAILFAST").csv(path)
 
 

@@ -5,32 +5,42 @@ from pyspark.sql import functions as F
 
 from beatbook.workspace import materialize
 
+_PLACED_TEXT = (
+    "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+    "_metadata.file_block_start AS split_start",
+    "value AS line",
+)
 
-def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every page, with ``line_no`` within its file and ``line_id`` over all files by name.
+
+def number_lines(text: DataFrame, first_line_id: int = 1) -> DataFrame:
+    """Give freshly read lines their ``line_no`` within the file, and a ``line_id`` over all files by name.
 
     Large files are still read in parallel splits. Spark numbers the lines of each split consecutively;
     the sizes of the splits before it turn that number into a position. The numbered lines are stored
     first, as those numbers are not repeatable.
     """
-    lines = materialize(
-        spark.read.text(folder).selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS read_no",
-            "value AS line",
-        )
-    )
+    lines = materialize(text.withColumn("read_no", F.monotonically_increasing_id()))
+    in_all_files = "sum(size) OVER (ORDER BY file_name, split_start)"
+    in_own_file = "sum(size) OVER (PARTITION BY file_name ORDER BY split_start)"
     splits = (
         lines.groupBy("file_name", "split_start")
         .agg(F.expr("min(read_no) AS first_read_no"), F.expr("count(*) AS size"))
         .selectExpr(
             "file_name",
             "split_start",
-            "sum(size) OVER (ORDER BY file_name, split_start) - size - first_read_no + 1 AS to_line_id",
-            "sum(size) OVER (PARTITION BY file_name ORDER BY split_start) - size - first_read_no + 1 AS to_line_no",
+            f"{in_all_files} - size - first_read_no + {first_line_id}L AS to_line_id",
+            f"{in_own_file} - size - first_read_no + 1 AS to_line_no",
         )
     )
     return lines.join(materialize(splits), ["file_name", "split_start"]).selectExpr(
         "read_no + to_line_id AS line_id", "file_name", "read_no + to_line_no AS line_no", "line"
     )
+
+
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return number_lines(spark.read.text(folder).selectExpr(*_PLACED_TEXT))
+
+
+def stream_pages(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The pages that land in ``folder``, for :func:`number_lines` to take batch by batch."""
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder).selectExpr(*_PLACED_TEXT)

@@ -1,6 +1,7 @@
 """The input tables of a data folder, each read with its declared schema.
 
-A table is ``<data_dir>/<name>.parquet``: one Parquet file or a folder of them.
+A table is ``<data_dir>/<name>.parquet``: one Parquet file or a folder of them. The raw extract may instead
+be CSV pages in ``<data_dir>/extract``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +27,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The table as a stream of the files that it has and those that arrive later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses a plain path to a single file, but takes a pattern for a file or a folder.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
@@ -47,14 +46,20 @@ def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "holdout_scores")
 
 
+def pages_folder(spark: SparkSession, data_dir: str) -> str | None:
+    """Where the extract lies as CSV pages, or None if it comes as the ``extract_lines`` table."""
+    if files.exists(spark, table_path(data_dir, "extract_lines")):
+        return None
+    folder = f"{str(data_dir).rstrip('/')}/extract"
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"No extract has landed in {data_dir}")
+    return folder
+
+
 def extract_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the raw extract lies: the ``extract_lines`` table, or else CSV pages in ``<data_dir>/extract``."""
-    for path in (table_path(data_dir, "extract_lines"), f"{str(data_dir).rstrip('/')}/extract"):
-        if files.exists(spark, path):
-            return path
-    raise FileNotFoundError(f"No extract has landed in {data_dir}")
+    return pages_folder(spark, data_dir) or table_path(data_dir, "extract_lines")
 
 
 def extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = extract_path(spark, data_dir)
-    return read_table(spark, data_dir, "extract_lines") if path.endswith(".parquet") else pages.read_pages(spark, path)
+    folder = pages_folder(spark, data_dir)
+    return pages.read_pages(spark, folder) if folder else read_table(spark, data_dir, "extract_lines")

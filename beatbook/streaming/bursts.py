@@ -1,4 +1,9 @@
-"""Runs of incidents on one block, each within a day of the one before."""
+"""Runs of incidents on one block, each within a day of the one before.
+
+A session window would put a busy block in one task and could not count distinct ids. But reports of one
+calendar day are always in the same run, so runs are chained from one row per block and day, of which the
+calendar allows only so many.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +20,10 @@ _SIGHTINGS = "block STRING, day BIGINT, id BIGINT, first_date BIGINT, last_date
 _BURST_DAYS = "block STRING, day BIGINT, as_of BIGINT, run_first BIGINT, run_last BIGINT, incident_count BIGINT"
 
 
+def _day_of(date: str) -> str:
+    return times.floor_to(date, MAX_GAP_MILLIS)
+
+
 def _spans(sightings: DataFrame, *keys: str) -> DataFrame:
     return sightings.groupBy(*keys).agg(F.expr("min(first_date) AS first_date"), F.expr("max(last_date) AS last_date"))
 
@@ -26,45 +35,59 @@ def _latest_per_day(days: DataFrame) -> DataFrame:
 
 def _days_of_changed_runs(days: DataFrame, changed: DataFrame) -> DataFrame:
     """Chain each block's days into runs, and keep the days of the runs that contain a ``changed`` day."""
-    in_order = "PARTITION BY block ORDER BY day"
-    run = "PARTITION BY block, run_first"
+    in_order, run = "PARTITION BY block ORDER BY day", "PARTITION BY block, run_first"
+    continues = f"first_date - lag(last_date) OVER ({in_order}) <= {MAX_GAP_MILLIS}"
     return (
         days.join(changed.selectExpr("block", "day", "true AS is_changed").distinct(), ["block", "day"], "left")
-        .selectExpr("*", f"IF(first_date - lag(last_date) OVER ({in_order}) <= {MAX_GAP_MILLIS}, NULL, first_date) AS starts")
+        .selectExpr("*", f"IF({continues}, NULL, first_date) AS starts")
         .selectExpr("*", f"max(starts) OVER ({in_order}) AS run_first")
-        .selectExpr("block", "day", "run_first", f"max(last_date) OVER ({run}) AS run_last", f"max(is_changed) OVER ({run}) AS is_changed")
-        .where("is_changed")
-        .drop("is_changed")
+        .selectExpr("*", f"max(last_date) OVER ({run}) AS run_last", f"max(is_changed) OVER ({run}) AS run_changed")
+        .where("run_changed")
+        .select("block", "day", "run_first", "run_last")
     )
 
 
-def stream_block_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Detect runs of two or more incidents on a block, each at most 24 hours after the one before.
+class Bursts:
+    """Each batch recounts just the runs that it touches.
 
-    A session window would put a busy block in one task and could not count distinct ids. But reports of one
-    calendar day are always in the same run, so runs are chained from one row per block and day, of which
-    the calendar allows only so many. Each batch recounts just the runs that it touches, and writes them over
-    all their days, which retires any run that a late report has joined to an earlier one.
+    It writes a run over all of its days, which retires any run that a late report has joined to an earlier one.
     """
-    root = output_folder(spark, output_dir, "stream_block_bursts")
-    sightings = MergedTable(spark, f"{root}/sightings", _SIGHTINGS, lambda rows: _spans(rows, "block", "day", "id"))
-    burst_days = MergedTable(spark, f"{root}/burst_days", _BURST_DAYS, _latest_per_day)
 
-    def store(reports: DataFrame, batch: int) -> None:
-        arrived = sightings.write(reports, batch)
-        history = sightings.read(matching=materialize(arrived.select("block").distinct()))
+    def __init__(self, spark: SparkSession, root: str):
+        self._sightings = MergedTable(
+            spark, f"{root}/sightings", _SIGHTINGS, lambda rows: _spans(rows, "block", "day", "id")
+        )
+        self._days = MergedTable(spark, f"{root}/burst_days", _BURST_DAYS, _latest_per_day)
+
+    def store(self, reports: DataFrame, batch: int) -> None:
+        seen = reports.selectExpr("block", f"{_day_of('date')} AS day", "id", "date AS first_date", "date AS last_date")
+        arrived = self._sightings.write(seen, batch)
+        history = self._sightings.read(matching=materialize(arrived.select("block").distinct()))
         runs = materialize(_days_of_changed_runs(_spans(history, "block", "day"), arrived))
-        counts = history.join(runs, ["block", "day"]).groupBy("block", "run_first").agg(F.expr("count(DISTINCT id) AS incident_count"))
-        burst_days.write(runs.join(counts.where("incident_count > 1"), ["block", "run_first"]).withColumn("as_of", F.lit(batch).cast("long")), batch)
+        counts = (
+            history.join(runs, ["block", "day"])
+            .groupBy("block", "run_first")
+            .agg(F.expr("count(DISTINCT id) AS incident_count"))
+            .where("incident_count > 1")
+        )
+        self._days.write(runs.join(counts, ["block", "run_first"]).selectExpr("*", f"{batch}L AS as_of"), batch)
 
-    reports = (
-        read_feed(spark, data_dir, pace)
-        .where("id IS NOT NULL AND block IS NOT NULL AND date IS NOT NULL")
-        .selectExpr("block", f"{times.floor_to('date', MAX_GAP_MILLIS)} AS day", "id", "date AS first_date", "date AS last_date")
-    )
-    run_flows(spark, root, [Flow("bursts", reports, store)], pace)
-    return (
-        burst_days.read()
-        .where(f"day = {times.floor_to('run_first', MAX_GAP_MILLIS)}")
-        .selectExpr("block", f"{times.wall_clock('run_first')} AS first_time", f"{times.wall_clock('run_last')} AS last_time", "incident_count")
-    )
+    def read(self) -> DataFrame:
+        first_days = self._days.read().where(f"day = {_day_of('run_first')}")
+        return first_days.selectExpr(
+            "block",
+            f"{times.wall_clock('run_first')} AS first_time",
+            f"{times.wall_clock('run_last')} AS last_time",
+            "incident_count",
+        )
+
+
+def stream_block_bursts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Detect runs of two or more incidents on a block, each at most 24 hours after the one before."""
+    root = output_folder(spark, output_dir, "stream_block_bursts")
+    bursts = Bursts(spark, root)
+    reports = read_feed(spark, data_dir, pace).select("id", "block", "date").dropna()
+    run_flows(spark, root, [Flow("bursts", reports, bursts.store)], pace)
+    return bursts.read()

@@ -7,15 +7,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatbook import schema
-from beatbook.operators import extract, summaries
+from beatbook.operators import extract
 from beatbook.plans.ingest import QUARANTINE
-from beatbook.sources import tables
+from beatbook.sources import pages, tables
 from beatbook.streaming.running import Flow, Pace, run_flows
-from beatbook.streaming.tables import BatchLog, MergedTable
+from beatbook.streaming.tables import BatchLog, MergedTable, tally_table
 from beatbook.workspace import concurrently, materialize, output_folder
 
-_COUNTS = ["data_lines", "accepted_lines", "duplicate_lines", "invalid_lines", "arrests"]
+# Lines of raw pages are numbered in the order of their batches, each of which has this many ids to itself.
+LINE_IDS_PER_BATCH = 10**12
+
 _STAGED = StructType([*schema.STAGING.fields, *(schema.EXTRACT_LINES[column] for column in extract.POSITION_COLUMNS)])
+_IS_VALID = "line_no != 1 AND problems = ''"
+_IS_INVALID = "line_no != 1 AND problems != ''"
+
+# What a line adds to its file's counts when it arrives, and when it later loses its id.
+_COUNTS = {
+    "data_lines": ("line_no != 1", "0"),
+    "accepted_lines": (_IS_VALID, "-1"),
+    "duplicate_lines": ("0", "1"),
+    "invalid_lines": (_IS_INVALID, "0"),
+    "arrests": (f"{_IS_VALID} AND arrest", "IF(arrest, -1, 0)"),
+}
 
 
 def _first_line_per_id(lines: DataFrame) -> DataFrame:
@@ -34,44 +47,47 @@ class LiveStaging:
         self.spark = spark
         self.accepted = MergedTable(spark, f"{root}/staging", _STAGED, _first_line_per_id)
         self.rejected = BatchLog(spark, f"{root}/quarantine", QUARANTINE)
-        columns = ", ".join(["file_name STRING", *(f"{count} BIGINT" for count in _COUNTS)])
-        self.files = MergedTable(spark, f"{root}/files", columns, partial(summaries.add_tallies, keys=["file_name"], counts=_COUNTS))
+        self.files = tally_table(spark, f"{root}/files", {"file_name": "STRING"}, list(_COUNTS))
 
     def _outrun(self, valid: DataFrame, batch: int) -> DataFrame:
         """The lines, of this batch or accepted earlier, that now lose their id to a lower line."""
         columns = ["id", "arrest", *extract.POSITION_COLUMNS]
-        holders = self.accepted.read(before=batch, matching=valid.select("id")).selectExpr(*columns, "CAST(NULL AS STRING) AS line")
-        contenders = valid.select(*columns, "line").union(holders)
-        contested = contenders.groupBy("id").agg(F.expr("min(line_id) AS first_line_id"), F.expr("count(*) AS copies")).where("copies > 1")
+        holders = self.accepted.read(before=batch, matching=valid.select("id").distinct())
+        contenders = valid.select(*columns, "line").unionByName(holders.select(*columns), allowMissingColumns=True)
+        contested = (
+            contenders.groupBy("id")
+            .agg(F.expr("min(line_id) AS first_line_id"), F.expr("count(*) AS copies"))
+            .where("copies > 1")
+        )
         return contenders.join(materialize(contested), "id").where("line_id > first_line_id")
 
-    def store(self, lines: DataFrame, batch: int) -> None:
+    def store_lines(self, lines: DataFrame, batch: int) -> None:
         checked = materialize(extract.check_lines(lines), self.spark)
-        is_valid, is_invalid = "line_no != 1 AND problems = ''", "line_no != 1 AND problems != ''"
-        valid = checked.where(is_valid)
-        outrun = materialize(self._outrun(valid, batch))
+        valid = checked.where(_IS_VALID)
+        outrun = materialize(self._outrun(valid, batch)).withColumn("problems", F.lit(extract.DUPLICATE))
 
-        def counts(rows: DataFrame, *values: str) -> DataFrame:
-            return rows.selectExpr("file_name", *(f"CAST({value} AS BIGINT) AS {name}" for value, name in zip(values, _COUNTS, strict=True)))
+        rejects = checked.where(_IS_INVALID).select(*QUARANTINE.names).union(outrun.select(*QUARANTINE.names))
+        arrivals = (f"CAST({arriving} AS BIGINT) AS {name}" for name, (arriving, _) in _COUNTS.items())
+        corrections = (losing for _, losing in _COUNTS.values())
+        counts = checked.selectExpr("file_name", *arrivals).union(outrun.selectExpr("file_name", *corrections))
 
-        arrived = counts(checked, "line_no != 1", is_valid, "0", is_invalid, f"{is_valid} AND arrest")
-        corrections = counts(outrun, "0", "-1", "1", "0", "IF(arrest, -1, 0)")
-        rejects = checked.where(is_invalid).select(*QUARANTINE.names).union(
-            outrun.selectExpr(*schema.EXTRACT_LINES.names, f"'{extract.DUPLICATE}'")
-        )
-        concurrently(
-            self.spark,
-            [
-                partial(self.accepted.write, valid, batch),
-                partial(self.rejected.write, rejects, batch),
-                partial(self.files.write, arrived.union(corrections), batch),
-            ],
-        )
+        changes = {self.accepted: valid, self.rejected: rejects, self.files: counts}
+        concurrently(self.spark, [partial(table.write, rows, batch) for table, rows in changes.items()])
+
+    def store_pages(self, text: DataFrame, batch: int) -> None:
+        self.store_lines(pages.number_lines(text, first_line_id=batch * LINE_IDS_PER_BATCH + 1), batch)
 
 
-def stream_extract_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_extract_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Load lines as they land, by the rules of ``extract_load``, and account for every line of every file."""
     root = output_folder(spark, output_dir, "stream_extract_ingest")
     staging = LiveStaging(spark, root)
-    run_flows(spark, root, [Flow("lines", tables.stream_table(spark, data_dir, "extract_lines", pace.files_per_batch), staging.store)], pace)
+    if folder := tables.pages_folder(spark, data_dir):
+        flow = Flow("pages", pages.stream_pages(spark, folder, pace.files_per_batch), staging.store_pages)
+    else:
+        lines = tables.stream_table(spark, data_dir, "extract_lines", pace.files_per_batch)
+        flow = Flow("lines", lines, staging.store_lines)
+    run_flows(spark, root, [flow], pace)
     return staging.files.read()

@@ -11,16 +11,22 @@ from beatbook.functions.geo import CITY
 from beatbook.ml import training
 from beatbook.operators import revisions, summaries
 from beatbook.operators.preparation import IS_COMPLETE, SOURCE_COLUMNS
+from beatbook.operators.revisions import VERSION_ORDER
 from beatbook.plans.scoring import saved_boosted_model
 from beatbook.sources import tables
 from beatbook.sources.catalog import CatalogDatabase
 from beatbook.sources.serving import ServingDatabase
 from beatbook.streaming.running import Flow, Pace, first_arrivals, run_flows
-from beatbook.streaming.tables import BatchLog, MergedTable
+from beatbook.streaming.tables import BatchLog, MergedTable, tally_table
 from beatbook.workspace import output_folder
 
 LATE_AFTER_DAYS = 7
 
+_STATE_COLUMNS = ["primary_type", "district", "arrest"]
+_STATE = """
+    id BIGINT, update_id BIGINT, updated_on BIGINT, primary_type STRING, district INT, arrest BOOLEAN,
+    versions BIGINT, first_arrest_at TIMESTAMP_NTZ
+"""
 _QUALITY_FLAGS = {
     "total_rows": "true",
     "invalid_rows": f"NOT {revisions.IS_VALID}",
@@ -35,17 +41,18 @@ def read_feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return tables.stream_table(spark, data_dir, "incident_updates", pace.files_per_batch)
 
 
-def _tally_table(spark: SparkSession, path: str, keys: dict[str, str], counts: list[str]) -> MergedTable:
-    """A table of counts to which batches add; ``keys`` maps a column to its type."""
-    columns = ", ".join([*(f"{key} {kind}" for key, kind in keys.items()), *(f"{count} BIGINT" for count in counts)])
-    return MergedTable(spark, path, columns, partial(summaries.add_tallies, keys=list(keys), counts=counts))
+def _version_table(spark: SparkSession, path: str, columns: dict[str, str]) -> MergedTable:
+    """A table of each id's newest version; ``columns`` maps what it keeps of it to its type."""
+    types = {"id": "BIGINT", **dict.fromkeys(VERSION_ORDER, "BIGINT"), **columns}
+    described = ", ".join(f"{column} {kind}" for column, kind in types.items())
+    return MergedTable(spark, path, described, partial(revisions.newest_versions, columns=list(columns)))
 
 
 def _merge_states(states: DataFrame) -> DataFrame:
     return (
         states.groupBy("id")
         .agg(
-            F.expr(f"{revisions.newest(['primary_type', 'district', 'arrest'])} AS version"),
+            F.expr(f"{revisions.newest(_STATE_COLUMNS)} AS version"),
             F.expr("sum(versions) AS versions"),
             F.expr("min(first_arrest_at) AS first_arrest_at"),
         )
@@ -53,20 +60,19 @@ def _merge_states(states: DataFrame) -> DataFrame:
     )
 
 
-def stream_incident_state(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_incident_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each incident's newest version, its number of versions, and when an arrest was first reported."""
     root = output_folder(spark, output_dir, "stream_incident_state")
-    columns = (
-        "id BIGINT, update_id BIGINT, updated_on BIGINT, primary_type STRING, district INT, arrest BOOLEAN,"
-        " versions BIGINT, first_arrest_at TIMESTAMP_NTZ"
-    )
-    state = MergedTable(spark, f"{root}/incident_state", columns, _merge_states)
+    state = MergedTable(spark, f"{root}/incident_state", _STATE, _merge_states)
     versions = (
         read_feed(spark, data_dir, pace)
         .where("id IS NOT NULL")
-        .selectExpr("id", *revisions.VERSION_ORDER, "primary_type", "district", "arrest", "IF(arrest, published_at, NULL) AS first_arrest_at")
+        .selectExpr("id", *VERSION_ORDER, *_STATE_COLUMNS, "IF(arrest, published_at, NULL) AS first_arrest_at")
     )
-    run_flows(spark, root, [Flow("state", first_arrivals(versions).selectExpr("*", "1L AS versions"), state.write)], pace)
+    new_versions = first_arrivals(versions).selectExpr("*", "1L AS versions")
+    run_flows(spark, root, [Flow("state", new_versions, state.write)], pace)
     return state.read()
 
 
@@ -81,10 +87,9 @@ def stream_district_rates(
     """Serve live arrest rates per district. A newer version of an incident withdraws what the older one added."""
     root = output_folder(spark, output_dir, "stream_district_rates")
     serving = serving or CatalogDatabase(spark, root, database)
-    counted = ["district", "arrest"]
-    newest = partial(revisions.newest_versions, columns=counted)
-    versions = MergedTable(spark, f"{root}/versions", "id BIGINT, updated_on BIGINT, update_id BIGINT, district INT, arrest BOOLEAN", newest)
-    tallies = _tally_table(spark, f"{root}/tallies", {"district": "INT"}, ["total_crimes", "arrests"])
+    counted = {"district": "INT", "arrest": "BOOLEAN"}
+    versions = _version_table(spark, f"{root}/versions", counted)
+    tallies = tally_table(spark, f"{root}/tallies", {"district": "INT"}, ["total_crimes", "arrests"])
 
     def rates() -> DataFrame:
         return tallies.read().where("district IS NOT NULL AND total_crimes > 0").selectExpr("*", summaries.ARREST_RATE)
@@ -92,27 +97,34 @@ def stream_district_rates(
     def store(updates: DataFrame, batch: int) -> None:
         arrived = versions.write(updates, batch)
         earlier = versions.read(before=batch, matching=arrived.select("id"))
-        winners = revisions.winning_updates(earlier, arrived, before=counted)
+        winners = revisions.winning_updates(earlier, arrived, before=list(counted))
         tallies.write(revisions.tally_changes(winners, ["district"]), batch)
         serving.replace("district_rates", rates())
 
-    run_flows(spark, root, [Flow("rates", read_feed(spark, data_dir, pace).select("id", *revisions.VERSION_ORDER, *counted), store)], pace)
+    updates = read_feed(spark, data_dir, pace).select("id", *VERSION_ORDER, *counted)
+    run_flows(spark, root, [Flow("rates", updates, store)], pace)
     return rates()
 
 
+def _late_log(spark: SparkSession, root: str) -> BatchLog:
+    return BatchLog(spark, f"{root}/late_reports", schema.INCIDENT_UPDATES)
+
+
 def late_reports(spark: SparkSession, root: str) -> DataFrame:
     """The updates that :func:`stream_hourly_volume` has set aside under ``root``, each once."""
-    return BatchLog(spark, f"{root}/late_reports", schema.INCIDENT_UPDATES).read().distinct()
+    return _late_log(spark, root).read().distinct()
 
 
-def stream_hourly_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_hourly_volume(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Count incidents per district and hour of occurrence, setting aside reports published over a week later.
 
     Lateness is a property of the report, not of when it reaches this job.
     """
     root = output_folder(spark, output_dir, "stream_hourly_volume")
-    hours = _tally_table(spark, f"{root}/hours", {"window_start": "TIMESTAMP_NTZ", "district": "INT"}, ["incident_count", "arrests"])
-    late = BatchLog(spark, f"{root}/late_reports", schema.INCIDENT_UPDATES)
+    keys = {"window_start": "TIMESTAMP_NTZ", "district": "INT"}
+    hours = tally_table(spark, f"{root}/hours", keys, ["incident_count", "arrests"])
 
     reports = read_feed(spark, data_dir, pace).where("id IS NOT NULL AND date IS NOT NULL")
     is_late = f"published_at > {times.wall_clock('date')} + INTERVAL {LATE_AFTER_DAYS} DAYS"
@@ -125,16 +137,18 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str, output_dir: str | N
     )
     flows = [
         Flow("hours", first_arrivals(facts).selectExpr("*", "1 - arrests AS incident_count"), hours.write),
-        Flow("late", reports.where(is_late), late.write),
+        Flow("late", reports.where(is_late), _late_log(spark, root).write),
     ]
     run_flows(spark, root, flows, pace)
     return hours.read()
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep a daily count of the feed's updates, and of those with broken constraints, gaps or stray positions."""
     root = output_folder(spark, output_dir, "stream_quality_monitor")
-    days = _tally_table(spark, f"{root}/days", {"feed_day": "DATE"}, list(_QUALITY_FLAGS))
+    days = tally_table(spark, f"{root}/days", {"feed_day": "DATE"}, list(_QUALITY_FLAGS))
     flagged = read_feed(spark, data_dir, pace).selectExpr(
         "update_id",
         "CAST(published_at AS DATE) AS feed_day",
@@ -145,20 +159,19 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_scoring(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    model_dir: str | None = None,
-    pace: Pace = Pace(),
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Score updates as they arrive, and keep the chance of an arrest for each incident's newest version.
 
-    Without a ``model_dir``, the first run trains the boosted trees, and restarts go on with that same model.
+    Without a ``model_dir``, the first run trains the boosted trees, and restarts go on with that model for
+    as long as the stored incidents stay the same.
     """
     root = output_folder(spark, output_dir, "stream_scoring")
     model = training.load_model(saved_boosted_model(spark, data_dir, root, model_dir))
-    columns = "id BIGINT, updated_on BIGINT, update_id BIGINT, district INT, probability DOUBLE, prediction DOUBLE"
-    current = MergedTable(spark, f"{root}/scores", columns, partial(revisions.newest_versions, columns=["district", "probability", "prediction"]))
-    arrivals = read_feed(spark, data_dir, pace).where(f"id IS NOT NULL AND {IS_COMPLETE}").select("id", *revisions.VERSION_ORDER, *SOURCE_COLUMNS)
-    run_flows(spark, root, [Flow("scores", training.score(model, arrivals), current.write)], pace)
+    kept = {"district": "INT", "probability": "DOUBLE", "prediction": "DOUBLE"}
+    current = _version_table(spark, f"{root}/scores", kept)
+
+    arrivals = read_feed(spark, data_dir, pace).where(f"id IS NOT NULL AND {IS_COMPLETE}")
+    scores = training.score(model, arrivals.select("id", *VERSION_ORDER, *SOURCE_COLUMNS))
+    run_flows(spark, root, [Flow("scores", scores.select("id", *VERSION_ORDER, *kept), current.write)], pace)
     return current.read().drop("updated_on")

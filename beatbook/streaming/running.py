@@ -11,7 +11,9 @@ from beatbook.workspace import scratch_scope
 
 # State grows with the feed, so it belongs on disk, and a batch should upload only what it changed.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -77,7 +79,9 @@ def run_flows(spark: SparkSession, root: str, flows: Sequence[Flow], pace: Pace)
         with _defaults(spark, STATE_SETTINGS):
             for flow in flows:
                 writer = flow.rows.writeStream.outputMode("update").foreachBatch(_in_own_scratch(flow.store))
-                queries.append(writer.option("checkpointLocation", f"{root}/checkpoints/{flow.name}").trigger(**trigger).start())
+                queries.append(
+                    writer.option("checkpointLocation", f"{root}/checkpoints/{flow.name}").trigger(**trigger).start()
+                )
         while not all([query.awaitTermination(1) for query in queries]):
             continue
     finally:

@@ -5,11 +5,13 @@ neither lose nor double anything.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from beatbook.operators.summaries import add_tallies
 from beatbook.sources import files, formats
 from beatbook.sources.published import PublishedFolder
 from beatbook.workspace import local_frame
@@ -79,4 +81,12 @@ class MergedTable:
         """The table now or before a given batch; with ``matching``, only the rows whose key is in that frame."""
         log = self._log()
         rows = log.read(before)
-        return self.merge(rows if matching is None else rows.join(matching, matching.columns, "semi")).select(*log.schema.names)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "semi")
+        return self.merge(rows).select(*log.schema.names)
+
+
+def tally_table(spark: SparkSession, path: str, keys: dict[str, str], counts: list[str]) -> MergedTable:
+    """A table of counts, to which batches add or from which they take; ``keys`` maps a column to its type."""
+    columns = ", ".join(f"{column} {kind}" for column, kind in {**keys, **dict.fromkeys(counts, "BIGINT")}.items())
+    return MergedTable(spark, path, columns, partial(add_tallies, keys=list(keys), counts=counts))

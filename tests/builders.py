@@ -16,7 +16,23 @@ DAY = 24 * HOUR
 HEADER = ",".join(COLUMNS)
 
 AWKWARD_TEXTS = [
-    *("", " ", " padded ", "Unknown", "null", "NULL", "a,b", 'say "hi"', '"', '""', "\\", "\\\\", 'end\\', '\\"', '"\\'),
+    *(
+        "",
+        " ",
+        " padded ",
+        "Unknown",
+        "null",
+        "NULL",
+        "a,b",
+        'say "hi"',
+        '"',
+        '""',
+        "\\",
+        "\\\\",
+        'end\\',
+        '\\"',
+        '"\\',
+    ),
     *("two\nlines", "cr\rhere", "crlf\r\nhere", "\n", "tab\t", "#hash", "~", "1:|", "é", "é", "市場", "🚲", "～"),
 ]
 
@@ -96,13 +112,20 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 def land(folder: Path, table: str, name: str, rows: list[dict]) -> str:
     """Add one file to a table that a stream reads, and return the data folder."""
-    write_rows(Path(table_path(folder, table), f"{name}.parquet"), table, rows)
+    hidden = Path(table_path(folder, table), f".{name}")
+    write_rows(hidden, table, rows)
+    hidden.rename(hidden.with_name(f"{name}.parquet"))
     return str(folder)
 
 
 def _odd_values(chance: random.Random) -> dict:
     """Values that repeat heavily, sit on limits, or fall in an hour that some zone skips or repeats."""
-    times = [millis(2020, 3, 8, 2, 30), millis(2020, 11, 1, 1, 30), millis(2020, 3, 29, 1, 30), millis(1969, 12, 31, 23) + 1]
+    times = [
+        millis(2020, 3, 8, 2, 30),
+        millis(2020, 11, 1, 1, 30),
+        millis(2020, 3, 29, 1, 30),
+        millis(1969, 12, 31, 23) + 1,
+    ]
     choices = {
         "case_number": [None, "", "c1", "C1", "C1 ", *(f"K{number}" for number in range(60))],
         "date": [None, millis(1000, 1, 1), *times, *(millis(2020, 1, 1) + 12 * HOUR * step for step in range(90))],
@@ -132,14 +155,29 @@ def _odd_lines() -> list[dict]:
         *("12/31/2019 12:00:00 AM", "12/31/2019 12:59:59 PM", "03/08/2020 02:30:00 AM", "2020-03-29T01:30:00.123"),
         *("02/30/2020 01:00:00 AM", "02/29/1900 01:00:00 AM", "01/05/2020 13:00:00 PM", "01/05/2020 00:10:00 AM"),
         *("1/5/2020 01:30:00 PM", "01/05/2020 01:30:00 pm", "2020-01-05 13:30:00", "2020-01-05T24:00:00"),
-        *("2020-01-05T13:30:60", "2020-01-05T13:30:00.1", "2020-01-05T13:30:00Z", "0000-01-01T00:00:00", "1582-10-10T00:00:00"),
+        *(
+            "2020-01-05T13:30:60",
+            "2020-01-05T13:30:00.1",
+            "2020-01-05T13:30:00Z",
+            "0000-01-01T00:00:00",
+            "1582-10-10T00:00:00",
+        ),
     ]
     changes = [
         *({"date": text} for text in times),
-        *({"district": text} for text in ("32767", "32768", "-32768", "-0", "007", "+1", " 1", "1.0", "١", "1 ", '"4"')),
-        *({"latitude": text} for text in ("41", "-0.0", "41.", ".5", "1e3", "NaN", "Infinity", "1d", "9" * 400, "0" * 400)),
+        *(
+            {"district": text}
+            for text in ("32767", "32768", "-32768", "-0", "007", "+1", " 1", "1.0", "١", "1 ", '"4"')
+        ),
+        *(
+            {"latitude": text}
+            for text in ("41", "-0.0", "41.", ".5", "1e3", "NaN", "Infinity", "1d", "9" * 400, "0" * 400)
+        ),
         *({"arrest": text} for text in ("TRUE", "fAlSe", "", '""', "t", "1", "true ", "falſe")),
-        *({"description": text} for text in ('"a,b"', '"a""b"', '""""', "a\\", '"a\\"', " a ", 'a"b', '"a"b', '"a', ' "a"')),
+        *(
+            {"description": text}
+            for text in ('"a,b"', '"a""b"', '""""', "a\\", '"a\\"', " a ", 'a"b', '"a"b', '"a', ' "a"')
+        ),
         *({"description": text} for text in ("🚲" * 300, "🚲" * 301, '"' + '""' * 300 + '"', '"' + 'x""' * 20_000 + '"')),
         *({"primary_type": text} for text in ("", " ", "x" * 51)),
         *({"year": text} for text in ("", "1999", "2031", "99999")),
@@ -148,7 +186,16 @@ def _odd_lines() -> list[dict]:
     ids = ["1", "01", '"1"', "-1", "9223372036854775807", "9223372036854775808", "", "n/a"]
     return pages(
         b=[HEADER, csv_line(2, arrest=""), *(csv_line(100 + n, **change) for n, change in enumerate(changes))],
-        a=[HEADER.upper(), *map(csv_line, ids), csv_line(2, arrest="true"), csv_line(2), csv_line(100), "", ",", HEADER],
+        a=[
+            HEADER.upper(),
+            *map(csv_line, ids),
+            csv_line(2, arrest="true"),
+            csv_line(2),
+            csv_line(100),
+            "",
+            ",",
+            HEADER,
+        ],
         short=[HEADER.rsplit(",", 1)[0], csv_line(3).rsplit(",", 2)[0], csv_line(4) + ",", csv_line(5)[:-1], "," * 21],
         bare=['"broken header'],
     )

@@ -17,7 +17,7 @@ def test_help_lists_jobs_and_no_helpers(capsys):
         cli.main(["--help"])
     shown = capsys.readouterr().out
     assert all(job in shown for job in ("full_refresh_run", "import_table", "stream_scoring", "hotspot_clusters"))
-    assert not any(helper in shown for helper in ("run_ingest", "read_feed", "late_reports", "_training_rows"))
+    assert not any(helper in shown for helper in ("run_ingest", "read_feed", "late_reports", "read_split"))
 
 
 def test_options_reach_the_job(spark, small_dir, out):

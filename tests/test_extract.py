@@ -20,7 +20,9 @@ def problems(spark, data_dir):
 
 
 def test_values_are_typed_and_never_trimmed(spark, data):
-    line = csv_line("007", iucr="0486", description='" a,""b""\\"', block='""', date="01/02/2020 12:30:00 AM", arrest="TrUe")
+    line = csv_line(
+        "007", iucr="0486", description='" a,""b""\\"', block='""', date="01/02/2020 12:30:00 AM", arrest="TrUe"
+    )
     [row] = ingest.extract_load(spark, data(extract_lines=pages(a=[HEADER, line]))).collect()
     assert (row.id, row.iucr, row.description, row.block, row.arrest) == (7, "0486", ' a,"b"\\', None, True)
     assert (row.date, row.updated_on) == (datetime(2020, 1, 2, 0, 30), datetime(2020, 2, 1))

@@ -19,7 +19,18 @@ METRE = 1 / 111_000
 @pytest.mark.parametrize("direction", [1, -1])
 def test_edges_vertices_and_notches(spark, data, direction):
     notched = [(0, 0), (4, 0), (2, 2), (4, 4), (0, 4)][::direction]
-    expected = {(1, 2): 5, (3, 2): None, (2, 2): 5, (3, 1): 5, (4, 0): 5, (0, 3): 5, (2, 4): 4, (2, 5): 4, (2, -1): None, (4, 2): None}
+    expected = {
+        (1, 2): 5,
+        (3, 2): None,
+        (2, 2): 5,
+        (3, 1): 5,
+        (4, 0): 5,
+        (0, 3): 5,
+        (2, 4): 4,
+        (2, 5): 4,
+        (2, -1): None,
+        (4, 2): None,
+    }
     data_dir = data(
         incidents=[incident(id, latitude=float(y), longitude=float(x)) for id, (y, x) in enumerate(expected)],
         area_boundaries=[outline(5, *notched), outline(4, (0, 4), (4, 4), (4, 6), (0, 6))],
@@ -29,7 +40,9 @@ def test_edges_vertices_and_notches(spark, data, direction):
 
 
 def scattered(chance, latitude, longitude, metres, count):
-    return [(latitude + chance.gauss(0, metres) * METRE, longitude + chance.gauss(0, metres) * METRE) for _ in range(count)]
+    return [
+        (latitude + chance.gauss(0, metres) * METRE, longitude + chance.gauss(0, metres) * METRE) for _ in range(count)
+    ]
 
 
 @pytest.fixture
@@ -58,7 +71,9 @@ def test_clusters_match_brute_force_however_far_boxes_are_split(spark, clumps, p
 
 
 def test_the_density_needed_grows_with_the_table(spark, clumps):
-    found = hotspots.density_clusters(tables.incidents(spark, clumps), min_share=Fraction(1000, 10_000), points_per_leaf=4)
+    found = hotspots.density_clusters(
+        tables.incidents(spark, clumps), min_share=Fraction(1000, 10_000), points_per_leaf=4
+    )
     assert_matches_sql(found, clumps, maps_sql.DENSITY_CLUSTERS.replace(">= 3 * (", ">= 1000 * ("))
     # The two blobs and the busy point; the chain and the small clumps are no longer dense enough.
     assert found.where("point_kind = 'core'").select("cluster_id").distinct().count() == 3
@@ -67,7 +82,12 @@ def test_the_density_needed_grows_with_the_table(spark, clumps):
 @pytest.mark.parametrize("small_graph_edges", [0, 30, 10_000])
 def test_components_of_chains_and_stars(spark, small_graph_edges):
     chain = random.Random(2).sample(range(100), 100)
-    edges = [*zip(chain, chain[1:]), *((250, leaf) for leaf in range(200, 250)), *((n, n + 1) for n in range(300, 340)), (999, 999)]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((250, leaf) for leaf in range(200, 250)),
+        *((n, n + 1) for n in range(300, 340)),
+        (999, 999),
+    ]
     nodes = local_frame(spark, [(node,) for node in {node for edge in edges for node in edge}], "node BIGINT")
     found = components.with_component(nodes, "node", local_frame(spark, edges, "a BIGINT, b BIGINT"), small_graph_edges)
     assert all(row.component == (999 if row.node == 999 else row.node // 100 * 100) for row in found.collect())
@@ -109,13 +129,26 @@ def test_zones_for_few_points_or_none(spark, odd_dir, empty_dir, data):
 def test_the_forecast_beats_repeating_last_year(spark, medium_dir):
     rows = insights.volume_forecast(spark, medium_dir).collect()
     assert len(rows) == 12 * len({row.district for row in rows}) and all(row.forecast_count >= 0 for row in rows)
-    errors = [sum((row[guess] - row.actual_count) ** 2 for row in rows) for guess in ("forecast_count", "last_year_count")]
+    errors = [
+        sum((row[guess] - row.actual_count) ** 2 for row in rows) for guess in ("forecast_count", "last_year_count")
+    ]
     assert errors[0] < errors[1]
 
 
 def test_the_forecast_follows_trend_and_season_and_ignores_the_future(spark, data, empty_dir):
-    volumes = {(2021, 1): 8, (2022, 1): 16, (2023, 1): 32, (2024, 1): 64, (2021, 7): 4, (2022, 7): 8, (2023, 7): 16, (2024, 7): 32}
-    dates = [millis(*month, 15) for month, count in (volumes | {(2025, 1): 3, (2026, 1): 9}).items() for _ in range(count)]
+    volumes = {
+        (2021, 1): 8,
+        (2022, 1): 16,
+        (2023, 1): 32,
+        (2024, 1): 64,
+        (2021, 7): 4,
+        (2022, 7): 8,
+        (2023, 7): 16,
+        (2024, 7): 32,
+    }
+    dates = [
+        millis(*month, 15) for month, count in (volumes | {(2025, 1): 3, (2026, 1): 9}).items() for _ in range(count)
+    ]
     rows = [incident(id, date=date) for id, date in enumerate([*dates, None])]
     rows += [incident(-1, district=2, date=millis(2025, 1, 1)), incident(-2, district=None)]
     months = insights.volume_forecast(spark, data(incidents=rows)).orderBy("month_num").collect()

@@ -15,19 +15,26 @@ def test_known_values(spark, data, out):
     data_dir = data(holdout_scores=[score(id, label, probability) for id, (probability, label) in enumerate(pairs)])
     comparison = evaluation.model_comparison(spark, data_dir, out)
     [row] = comparison.collect()
-    assert (row.auc_roc, row.auc_pr, row.accuracy, row.f1) == pytest.approx((0.833333, 0.794444, 0.625, 0.630952), abs=1e-6)
+    assert (row.auc_roc, row.auc_pr, row.accuracy, row.f1) == pytest.approx(
+        (0.833333, 0.794444, 0.625, 0.630952), abs=1e-6
+    )
     assert formats.read_csv(spark, f"{out}/model_comparison", comparison.schema).collect() == [row]
 
 
 def test_metrics_agree_with_mllib(spark, medium_dir):
-    scores = metrics.scored(tables.holdout_scores(spark, medium_dir)).selectExpr("*", f"{metrics.prediction()} AS prediction")
+    scores = metrics.scored(tables.holdout_scores(spark, medium_dir)).selectExpr(
+        "*", f"{metrics.prediction()} AS prediction"
+    )
     for row in metrics.evaluate(scores).collect():
         own = scores.where(scores.model == row.model)
         areas = (
             BinaryClassificationEvaluator(rawPredictionCol="probability", metricName=name, numBins=0).evaluate(own)
             for name in ("areaUnderROC", "areaUnderPR")
         )
-        shares = (MulticlassClassificationEvaluator(metricName=name).evaluate(own.drop("probability")) for name in ("accuracy", "f1"))
+        shares = (
+            MulticlassClassificationEvaluator(metricName=name).evaluate(own.drop("probability"))
+            for name in ("accuracy", "f1")
+        )
         assert (row.auc_roc, row.auc_pr, row.accuracy, row.f1) == pytest.approx((*areas, *shares), abs=1e-12)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from beatbook.ml import training, tuning
 from beatbook.ml.tuning import BOOSTED_GRID, FOREST_GRID
 from beatbook.operators import metrics, sampling
-from beatbook.plans import features, models, refresh, refresh_sql, scoring
+from beatbook.plans import features, models, refresh, refresh_sql, retraining, scoring
 from beatbook.sources import files, tables
 from beatbook.sources.catalog import CatalogDatabase
 from tests.builders import incident, update
@@ -61,7 +61,9 @@ def test_test_rows_do_not_influence_the_model(spark, odd_dir, tmp_path):
     incidents = tables.incidents(spark, odd_dir)
     flipped = incidents.selectExpr("* EXCEPT (arrest)", f"arrest = {sampling.is_training()} AS arrest")
     flipped.write.parquet(tables.table_path(tmp_path, "incidents"))
-    before, after = (models.logistic_baseline(spark, folder).orderBy("id").collect() for folder in (odd_dir, str(tmp_path)))
+    before, after = (
+        models.logistic_baseline(spark, folder).orderBy("id").collect() for folder in (odd_dir, str(tmp_path))
+    )
     assert [(row.probability, row.label) for row in before] == [(row.probability, 1 - row.label) for row in after]
 
 
@@ -103,7 +105,9 @@ def test_training_publishes_models_vectors_predictions_and_metrics(spark, medium
     models.arrest_model_training(spark, small_dir, out, grids=TINY_GRIDS)
     report = models.arrest_model_training(spark, medium_dir, out).orderBy("auc_pr").collect()
     assert [row.is_best for row in report] == [False, True]
-    assert all((row.train_rows, row.test_rows) == sides and 0.72 < row.auc_roc < 0.95 and row.auc_pr > 0.55 for row in report)
+    assert all(
+        (row.train_rows, row.test_rows) == sides and 0.72 < row.auc_roc < 0.95 and row.auc_pr > 0.55 for row in report
+    )
     assert {row.model for row in report if row.step_size is None} == {training.FOREST_NAME}
 
     catalog = CatalogDatabase(spark, files.qualified(spark, out))
@@ -114,13 +118,19 @@ def test_training_publishes_models_vectors_predictions_and_metrics(spark, medium
 def test_pilot_trees_beat_the_linear_model(spark, medium_dir, out):
     areas = {row.model: row.auc_roc for row in models.pilot_model_comparison(spark, medium_dir, out).collect()}
     assert 0.5 < areas.pop(training.LOGISTIC_NAME) < 0.72 <= min(areas.values()) <= max(areas.values()) < 0.95
-    assert [spark.read.csv(f"{out}/{report}", header=True).count() for report in ("class_counts", "top_features")] == [2, 10]
+    assert [
+        spark.read.csv(f"{out}/{report}", header=True).count() for report in ("class_counts", "top_features")
+    ] == [2, 10]
 
 
 def test_offence_type_and_code_matter_most(spark, medium_dir):
     rows = scoring.feature_importance(spark, medium_dir).collect()
     for model in (training.FOREST_NAME, training.BOOSTED_NAME):
-        shares = {row.feature: row.importance for row in sorted(rows, key=lambda row: row.importance_rank) if row.model == model}
+        shares = {
+            row.feature: row.importance
+            for row in sorted(rows, key=lambda row: row.importance_rank)
+            if row.model == model
+        }
         assert len(shares) == 18 and sum(shares.values()) == pytest.approx(1)
         assert list(shares.values()) == sorted(shares.values(), reverse=True)
         assert shares["primary_type"] + shares["iucr"] >= 0.3
@@ -129,25 +139,30 @@ def test_offence_type_and_code_matter_most(spark, medium_dir):
 def test_retraining_learns_a_change_that_the_frozen_model_misses(spark, data, two_trees):
     sizes = {None: 5, 2020: 20, 2021: 200, 2023: 20, 2026: 5}
     years = [year for year, size in sizes.items() for _ in range(size)]
-    rows = [incident(id, year=year, domestic=id % 2 == 0, arrest=(id % 2 == 0) == (year == 2020)) for id, year in enumerate(years)]
-    report = models.retraining_backtest(spark, data(incidents=rows)).collect()
+    rows = [
+        incident(id, year=year, domestic=id % 2 == 0, arrest=(id % 2 == 0) == (year == 2020))
+        for id, year in enumerate(years)
+    ]
+    report = retraining.retraining_backtest(spark, data(incidents=rows)).collect()
     assert [tuple(row[:6]) for row in report] == [
         (2021, "frozen", 20, 200, 100, 0.0),
         (2021, "retrained", 20, 200, 100, 0.0),
         (2023, "frozen", 20, 20, 10, 0.0),
         (2023, "retrained", 220, 20, 10, 1.0),
     ]
-    late_start = models.retraining_backtest(spark, data(incidents=rows[25:])).collect()
+    late_start = retraining.retraining_backtest(spark, data(incidents=rows[25:])).collect()
     assert [(row.test_year, row.strategy) for row in late_start] == [(2023, "retrained")]
 
 
 def test_the_serving_model_is_replaced_only_by_a_better_one(spark, data, out, two_trees, monkeypatch):
     stored = [incident(id, domestic=id % 2 == 0, arrest=id % 2 == 0) for id in range(100)]
     reversed_labels = [update(id, id, domestic=id % 2 == 0, arrest=id % 2 == 1) for id in range(120)]
-    serving = models.serving_model(spark, out)
+    serving = retraining.serving_model(spark, out)
 
     def winner(updates):
-        [row] = models.model_refresh(spark, data(incidents=stored, incident_updates=updates), out).where("serving").collect()
+        [row] = retraining.model_refresh(
+            spark, data(incidents=stored, incident_updates=updates), out
+        ).where("serving").collect()
         return row.model, serving.edition()
 
     assert winner([]) == ("current", 1)

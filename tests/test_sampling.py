@@ -67,7 +67,9 @@ def test_a_stratified_sample_has_exact_class_sizes(spark, medium_dir, empty_dir,
 
 
 def test_exact_samples_serve_null_and_tiny_strata(spark):
-    df = spark.range(300_000).selectExpr("id", "CASE WHEN id = 0 THEN 'one' WHEN id % 3 = 0 THEN 'third' END AS stratum")
+    df = spark.range(300_000).selectExpr(
+        "id", "CASE WHEN id = 0 THEN 'one' WHEN id % 3 = 0 THEN 'third' END AS stratum"
+    )
     sizes = sampling.exact_sample(df, "12345", ["stratum"]).groupBy("stratum").count()
     assert dict(sizes.collect()) == {"one": 1, "third": 12345, None: 12345}
 

@@ -122,7 +122,9 @@ def test_contributions_are_the_shapley_values_by_definition(spark, data, out):
     varied = {"iucr": "abcd", "beat": "xyz", "district": (None, 1, 2, 3), "domestic": (True, False)}
     rows = [incident(id, **{name: chance.choice(values) for name, values in varied.items()}) for id in range(400)]
     for row in rows:
-        row["arrest"] = chance.random() < 0.1 + 0.6 * ((row["iucr"] < "c") != row["domestic"]) + 0.2 * (row["beat"] == "x")
+        row["arrest"] = chance.random() < 0.1 + 0.6 * (
+            (row["iucr"] < "c") != row["domestic"]
+        ) + 0.2 * (row["beat"] == "x")
     data_dir = data(incidents=rows)
     train, test = training.split_incidents(tables.incidents(spark, data_dir))
     model = training.TrainingSet(train).fit(training.boosted_trees(maxIter=3, maxDepth=5))
@@ -143,7 +145,9 @@ def test_contributions_are_the_shapley_values_by_definition(spark, data, out):
         gains = []
         for order in itertools.permutations(varied):
             before = set(order[: order.index(name)])
-            gains.append(sum(expected(t, 0, values, before | {name}) - expected(t, 0, values, before) for t in range(3)))
+            gains.append(
+                sum(expected(t, 0, values, before | {name}) - expected(t, 0, values, before) for t in range(3))
+            )
         return sum(gains) / len(gains)
 
     features = {row.id: row.features.toArray() for row in model.transform(test).collect()}

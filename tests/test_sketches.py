@@ -27,7 +27,11 @@ def test_distinct_counts_are_within_five_percent(spark, request, folder):
     for period, estimate in estimates.items():
         rows = periods.get(period, [])
         assert estimate.row_count == len(rows)
-        for name, columns in {"cases": ["case_number"], "blocks": ["block"], "points": ["latitude", "longitude"]}.items():
+        for name, columns in {
+            "cases": ["case_number"],
+            "blocks": ["block"],
+            "points": ["latitude", "longitude"],
+        }.items():
             exact = len({value for value in (tuple(row[c] for c in columns) for row in rows) if None not in value})
             assert abs(estimate[name] - exact) <= (max(2, 0.05 * exact) if exact else 0)
 
@@ -68,8 +72,8 @@ def test_top_blocks_keep_their_bounds(spark, request, folder):
 
 
 def test_top_blocks_keep_their_bounds_when_the_sketch_overflows(spark):
-    block = "CAST(CASE WHEN id < 100000 THEN -1 - floor(sqrt(id)) WHEN id % 3 = 0 THEN 0 ELSE id END AS STRING) AS block"
-    df = spark.range(500_000, numPartitions=3).selectExpr(block)
+    block = "CASE WHEN id < 100000 THEN -1 - floor(sqrt(id)) WHEN id % 3 = 0 THEN 0 ELSE id END"
+    df = spark.range(500_000, numPartitions=3).selectExpr(f"CAST({block} AS STRING) AS block")
     assert_heavy_hitters(sketches.heavy_hitters(df, "block").collect(), df.toArrow()["block"].to_pylist())
 
 

@@ -37,7 +37,7 @@ def test_csv_keeps_any_text(spark, tmp_path, single_file):
     texts = ["".join(chance.choices([*AWKWARD_TEXTS, "\r", "'", "﻿"], k=chance.randint(1, 4))) for _ in range(3000)]
     rows = [(text, number, texts[-number]) for number, text in enumerate(texts)]
     df = workspace.local_frame(spark, rows, "first STRING, id INT, last STRING").repartition(3)
-    formats.write_csv(df, str(tmp_path / "csv"), single_file)
+    (formats.write_report if single_file else formats.write_csv)(df, str(tmp_path / "csv"))
     assert len(list((tmp_path / "csv").glob("*.csv"))) == (1 if single_file else 3)
     read_back = formats.read_csv(spark, str(tmp_path / "csv"), df.schema).collect()
     assert_same_rows(read_back, [(first or None, id, last or None) for first, id, last in rows])
@@ -110,7 +110,9 @@ def test_overwriting_years_leaves_other_files_alone(spark, data, out):
     warehouse.year_partition_overwrite(spark, data(incidents=stored, incident_updates=[]), out)
     untouched = data_files(f"{out}/incidents_by_year/year=2019")
 
-    data_dir = data(incident_updates=[update(1, 8, year=2020), update(2, 9, year=2020), update(3, 7, year=None, arrest=True)])
+    data_dir = data(
+        incident_updates=[update(1, 8, year=2020), update(2, 9, year=2020), update(3, 7, year=None, arrest=True)]
+    )
     for _ in range(2):
         years = warehouse.year_partition_overwrite(spark, data_dir, out).collect()
         assert_same_rows(years, [(2019, 1, 0, False), (2020, 2, 0, True), (None, 1, 1, True)])

@@ -1,6 +1,8 @@
 """Streams against SQL over all their rows: in one batch, and shuffled over several with a crash in between."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -80,13 +82,40 @@ def test_a_lower_line_that_lands_later_takes_the_id(spark, tmp_path, out):
 
     staging = extract.LiveStaging(spark, out)
     assert [(row.id, row.line_id) for row in staging.accepted.read().collect()] == [(1, 20)]
-    assert_same_rows(staging.rejected.read().select("line_id", "problems").collect(), [(40, "id:duplicate_id"), (50, "line:malformed")])
+    assert_same_rows(
+        staging.rejected.read().select("line_id", "problems").collect(),
+        [(40, "id:duplicate_id"), (50, "line:malformed")],
+    )
+
+
+def test_raw_pages_are_loaded_in_the_order_in_which_they_land(spark, tmp_path, out):
+    (tmp_path / "extract").mkdir()
+    for name, lines in {"z.csv": [HEADER, csv_line(1), ""], "a.csv": [HEADER, csv_line(1), csv_line(2)]}.items():
+        (tmp_path / "extract" / name).write_text("\n".join(lines) + "\n")
+        counts = extract.stream_extract_ingest(spark, str(tmp_path), out)
+    assert_same_rows(counts.collect(), [("z.csv", 2, 1, 0, 1, 0), ("a.csv", 2, 1, 1, 0, 0)])
+
+
+def test_a_paced_stream_takes_new_files_until_it_is_stopped(spark, tmp_path, out):
+    data_dir = land(tmp_path, "incident_updates", "a", [update(1, 1)])
+    with ThreadPoolExecutor(1) as pool:
+        running_job = pool.submit(feed.stream_quality_monitor, spark, data_dir, out, Pace(every="100 milliseconds"))
+        while not (spark.streams.active or running_job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        query.processAllAvailable()
+        land(tmp_path, "incident_updates", "b", [update(1, 1), update(2, 1)])
+        query.processAllAvailable()
+        query.stop()
+        assert [row.total_rows for row in running_job.result().collect()] == [2]
 
 
 def test_late_reports_are_set_aside_once(spark, tmp_path, out):
     late = update(2, 2, published_at=datetime(2020, 1, 12, 13, 30, 0, 1000))
     land(tmp_path, "incident_updates", "a", [update(1, 1, published_at=datetime(2020, 1, 12, 13, 30)), late])
-    hours = feed.stream_hourly_volume(spark, land(tmp_path, "incident_updates", "b", [late]), out, Pace(files_per_batch=1))
+    hours = feed.stream_hourly_volume(
+        spark, land(tmp_path, "incident_updates", "b", [late]), out, Pace(files_per_batch=1)
+    )
     assert_same_rows(hours.collect(), [(datetime(2020, 1, 5, 13), 1, 1, 0)])
     assert [row.update_id for row in feed.late_reports(spark, out).collect()] == [2]
 
@@ -100,7 +129,9 @@ def test_the_serving_table_follows_a_moved_incident(spark, tmp_path, out):
 
 
 def test_compaction_keeps_sums_even_when_its_batch_is_repeated(spark, out):
-    table = MergedTable(spark, out, "key INT, n BIGINT", partial(add_tallies, keys=["key"], counts=["n"]), compact_after=2)
+    table = MergedTable(
+        spark, out, "key INT, n BIGINT", partial(add_tallies, keys=["key"], counts=["n"]), compact_after=2
+    )
     for batch in (0, 1, 2, 2, 3, 4, 4, 5):
         table.write(local_frame(spark, [(None, 1), (batch % 2, 10)], "key INT, n BIGINT"), batch)
     assert_same_rows(table.read().collect(), [(None, 6), (0, 30), (1, 30)])
