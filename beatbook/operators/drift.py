@@ -49,25 +49,28 @@ def yearly_mix_change(incidents: DataFrame, columns: Sequence[str]) -> DataFrame
     That distance is 1 minus the overlap of the two years' shares, so categories that vanish need no rows.
     The overlap is summed in whole numbers, which makes an unchanged mix exactly 0.
     """
-    dated = incidents.where("year IS NOT NULL")
-    sizes = dated.groupBy("year").count().selectExpr(
-        "year",
-        "CAST(count AS DECIMAL(18, 0)) AS size",
-        "CAST(IF(lag(year) OVER (ORDER BY year) = year - 1, lag(count) OVER (ORDER BY year), NULL) AS DECIMAL(18, 0))"
-        " AS size_before",
-    )
-    history = "PARTITION BY column_name, category ORDER BY year"
+    texts = {column: filled_category(column) for column in columns}
+
+    def year_before(value: str, *keys: str) -> str:
+        history = f"PARTITION BY {', '.join(keys)} ORDER BY year"
+        return f"IF(lag(year) OVER ({history}) = year - 1, lag({value}) OVER ({history}), NULL)"
+
+    count_before, size_before = (year_before(value, "column_name", "category") for value in ("row_count", "size"))
     return (
-        count_categories(dated, {column: filled_category(column) for column in columns}, by=["year"])
-        .selectExpr("*", f"lag(year) OVER ({history}) AS last_seen", f"lag(row_count) OVER ({history}) AS last_count")
-        .join(materialize(sizes), "year")
-        .groupBy("column_name", "year")
+        count_categories(incidents.where("year IS NOT NULL"), texts, by=["year"])
+        .selectExpr("*", "CAST(sum(row_count) OVER (PARTITION BY column_name, year) AS DECIMAL(18, 0)) AS size")
+        .selectExpr(
+            "*",
+            "year = min(year) OVER (PARTITION BY column_name, category) AS is_new",
+            f"least(row_count * {size_before}, {count_before} * size) AS shared",
+        )
+        .groupBy("column_name", "year", "size")
         .agg(
             F.expr("count(*) AS categories"),
-            F.expr("count_if(last_seen IS NULL) AS new_categories"),
-            F.expr("sum(IF(last_seen = year - 1, least(row_count * size_before, last_count * size), 0)) AS overlap"),
-            F.expr("max(size * size_before) AS whole"),
+            F.expr("count_if(is_new) AS new_categories"),
+            F.expr("coalesce(sum(shared), 0) AS overlap"),
         )
+        .selectExpr("*", f"size * {year_before('size', 'column_name')} AS whole")
         .selectExpr(
             "column_name",
             "year",
