@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.values import all_present, literal
 from beatbook.ml import training
 from beatbook.operators import metrics
+from beatbook.operators.joins import small_side
 from beatbook.workspace import local_frame, materialize
 
 # Families of offence codes, from the narrowest to the widest.
@@ -53,12 +54,12 @@ def score_unseen_codes(model: PipelineModel, train: DataFrame, arrivals: DataFra
     known = local_frame(
         arrivals.sparkSession, [(code,) for code in model.stages[0].known_categories("iucr")], "iucr STRING"
     )
-    unseen = materialize(arrivals.where("iucr IS NOT NULL").join(known, "iucr", "anti"))
-    donors = materialize(_donors(train))
+    unseen = materialize(arrivals.where("iucr IS NOT NULL").join(small_side(known), "iucr", "anti"))
+    donors = small_side(_donors(train))
 
     narrowest = (
         _with_families(unseen)
-        .join(materialize(donors.select("breadth", "family").distinct()), ["breadth", "family"], "semi")
+        .join(donors, ["breadth", "family"], "semi")
         .selectExpr("*", f"min(breadth) OVER (PARTITION BY {key}) AS narrowest")
         .where("breadth = narrowest")
     )

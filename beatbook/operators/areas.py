@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.workspace import materialize
+from beatbook.operators.joins import small_side
 
 # Thin rows leave few edges per outline to test; columns only have to narrow down the outlines.
 GRID_ROWS = 256
@@ -68,7 +68,7 @@ def locate(points: DataFrame, boundaries: DataFrame, area: str, name: str) -> Da
     )
     return (
         points.selectExpr("*", f"{row('latitude')} AS _row", f"{column('longitude')} AS _column")
-        .join(materialize(index), ["_row", "_column"], "left")
+        .join(small_side(index), ["_row", "_column"], "left")
         .selectExpr(
             *points.columns,
             f"array_min(transform(_outlines, outline -> IF({_CONTAINS}, outline.area, NULL))) AS {name}",

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.values import filled_category, literal
 from beatbook.operators.categories import count_categories, stack_categories
+from beatbook.operators.joins import join_per_key
 from beatbook.operators.ordering import running_totals
-from beatbook.workspace import local_frame, materialize
+from beatbook.workspace import local_frame
 
 # The Kolmogorov-Smirnov coefficient for a significance level of 5%.
 KS_COEFFICIENT = 1.358
@@ -91,12 +92,11 @@ def unseen_categories(stored: DataFrame, updates: DataFrame, columns: Sequence[s
         .selectExpr(*key, "true AS is_stored")
         .union(arriving.selectExpr(*key, "false"))
         .groupBy(*key)
-        .agg(F.expr("max(is_stored) AS is_stored"))
+        .agg(F.expr("max(is_stored) AS is_stored"), F.expr("count(*) AS weight"))
         .where("NOT is_stored")
-        .select(*key)
     )
     return (
-        arriving.join(materialize(unseen), key, "semi")
+        join_per_key(arriving, unseen, key, "semi", spread_by="update_id")
         .groupBy(*key)
         .agg(
             F.expr("count(DISTINCT update_id) AS updates"),

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from beatbook import schema
 from beatbook.functions import csv_fields
+from beatbook.operators.joins import join_per_key
 from beatbook.operators.ordering import numbered
 from beatbook.schema import Field
-from beatbook.workspace import materialize
 
 POSITION_COLUMNS = ["line_id", "file_name", "line_no"]
 MALFORMED = "line:malformed"
@@ -56,13 +56,13 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     shuffled only if the repeated ids are too many to broadcast.
     """
     claims = data_lines(lines).selectExpr("*", f"{csv_fields.leading_number('line')} AS claimed_id")
-    repeated = claims.groupBy("claimed_id").count().where("count > 1").drop("count")
+    repeated = claims.groupBy("claimed_id").agg(F.expr("count(claimed_id) AS weight")).where("weight > 1")
     firsts = (
-        check_lines(claims.join(materialize(repeated), "claimed_id", "semi"))
+        check_lines(join_per_key(claims, repeated, ["claimed_id"], "semi", spread_by="line_id"))
         .groupBy("claimed_id")
-        .agg(F.expr("min(IF(problems = '', line_id, NULL)) AS first_line_id"))
+        .agg(F.expr("min(IF(problems = '', line_id, NULL)) AS first_line_id"), F.expr("count(*) AS weight"))
     )
-    return check_lines(claims.join(materialize(firsts), "claimed_id", "left")).selectExpr(
+    return check_lines(join_per_key(claims, firsts, ["claimed_id"], "left", spread_by="line_id")).selectExpr(
         *POSITION_COLUMNS,
         "line",
         *schema.COLUMNS,

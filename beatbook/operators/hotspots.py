@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.geo import SEMI_MAJOR_AXIS, earth_centred
 from beatbook.operators.components import with_component
+from beatbook.operators.joins import join_per_key
 from beatbook.workspace import materialize
 
 AXES = ("x", "y", "z")
@@ -164,7 +165,7 @@ def density_clusters(
         .groupBy("point")
         .agg(F.expr("min(cluster_id) AS cluster_id"), F.expr("IF(max(is_core), 'core', 'border') AS point_kind"))
     )
-    labelled = materialize(points.join(members, "point").select("latitude", "longitude", "point_kind", "cluster_id"))
-    return positioned.join(labelled, ["latitude", "longitude"], "left").selectExpr(
+    labelled = points.join(members, "point").select("latitude", "longitude", "weight", "point_kind", "cluster_id")
+    return join_per_key(positioned, labelled, ["latitude", "longitude"], "left", spread_by="id").selectExpr(
         "id", "coalesce(point_kind, 'noise') AS point_kind", "cluster_id"
     )

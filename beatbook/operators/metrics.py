@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.values import literal
+from beatbook.operators.joins import join_per_key
 from beatbook.operators.ordering import running_totals
-from beatbook.workspace import materialize
 
 DECISION_THRESHOLD = 0.5
 MODEL = ("model",)
@@ -239,13 +239,14 @@ def shifted_performance(scores: DataFrame, positive_shares: dict[str, float], ca
     Real rows are reweighted, and none is sampled or invented. One curve serves all scenarios: a change of
     class shares only rescales its two running counts.
     """
-    rows = scored(scores)
-    sizes = rows.groupBy(F.expr("model AS sized_model"), F.expr(f"{category} AS sized_category")).count()
-    weighted = rows.join(materialize(sizes), F.expr(f"model = sized_model AND {category} <=> sized_category"))
+    # Inside a struct, a null category matches itself.
+    rows = scored(scores).selectExpr("*", f"struct(model, {category}) AS stratum")
+    sizes = rows.groupBy("stratum").agg(F.expr("count(*) AS weight"), F.expr("1D / count(*) AS share"))
+    weighted = join_per_key(rows, sizes, ["stratum"], "inner", spread_by="id")
     amounts = {
         **CLASS_COUNTS,
-        "mixed_pos": "sum(IF(label = 1, 1D / count, 0D))",
-        "mixed_neg": "sum(IF(label != 1, 1D / count, 0D))",
+        "mixed_pos": "sum(IF(label = 1, share, 0D))",
+        "mixed_neg": "sum(IF(label != 1, share, 0D))",
     }
     scenarios = {
         "observed": ("max(pos_total) / max(pos_total + neg_total)", pr_area()),

@@ -1,13 +1,12 @@
 """Samples and splits that depend on each row's key alone, not on row order, file layout or task retries."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.hashing import DRAW_BITS, draw, keyed_number
-from beatbook.workspace import materialize
+from beatbook.operators.joins import join_per_key
 
 SEED = 42
 TRAIN_PERCENT = 80
@@ -31,16 +30,12 @@ def capped_sample(df: DataFrame, target: int, seed: int = SEED, key: str = "id")
     return df if rows <= target else bernoulli_sample(df, target / rows, seed, key)
 
 
-def _with_stratum_facts(df: DataFrame, facts: DataFrame, strata: Sequence[str]) -> DataFrame:
-    """Add the columns of ``facts``, which has one row per stratum."""
-    if not strata:
-        only = facts.first()
-        return df.withColumns(
-            {field.name: F.lit(only and only[field.name]).cast(field.dataType) for field in facts.schema}
-        )
-    theirs = materialize(facts.withColumnsRenamed({column: f"_of_{column}" for column in strata}))
-    same = reduce(lambda a, b: a & b, (F.col(column).eqNullSafe(F.col(f"_of_{column}")) for column in strata))
-    return df.join(theirs, same).drop(*(f"_of_{column}" for column in strata))
+def _with_stratum_facts(df: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Add the columns of ``facts``, which has one row per stratum with its size as ``weight``."""
+    if "_stratum" in df.columns:
+        return join_per_key(df, facts, ["_stratum"], "inner", spread_by=key)
+    only = facts.drop("weight").first()
+    return df.withColumns({name: F.lit(only and only[name]).cast(kind) for name, kind in facts.drop("weight").dtypes})
 
 
 def exact_sample(df: DataFrame, size: str, strata: Sequence[str] = (), seed: int = SEED, key: str = "id") -> DataFrame:
@@ -51,27 +46,30 @@ def exact_sample(df: DataFrame, size: str, strata: Sequence[str] = (), seed: int
     last chosen row becomes a plain filter on the table.
     """
     drawn = df.selectExpr("*", f"{draw(key, seed, 'exact')} AS _draw")
-    binned = drawn.selectExpr(*strata, key, "_draw", f"shiftright(_draw, {DRAW_BITS - _HISTOGRAM_BITS}) AS _bin")
-    stratum = f"PARTITION BY {', '.join(strata)}" if strata else ""
+    group, within = [], ""
+    if strata:
+        # Inside a struct, a null matches itself.
+        drawn = drawn.withColumn("_stratum", F.struct(*strata))
+        group, within = ["_stratum"], "PARTITION BY _stratum"
+
+    binned = drawn.selectExpr(*group, key, "_draw", f"shiftright(_draw, {DRAW_BITS - _HISTOGRAM_BITS}) AS _bin")
     last_bins = (
-        binned.groupBy(*strata, "_bin")
+        binned.groupBy(*group, "_bin")
         .count()
-        .selectExpr(
-            "*", f"sum(count) OVER ({stratum} ORDER BY _bin) - count AS before", f"sum(count) OVER ({stratum}) AS n"
-        )
-        .selectExpr(*strata, "count", "_bin AS _last_bin", f"least({size}, n) - before AS _wanted")
+        .selectExpr("*", f"sum(count) OVER ({within} ORDER BY _bin) AS so_far", f"sum(count) OVER ({within}) AS n")
+        .selectExpr("*", f"least({size}, n) - so_far + count AS _wanted")
         .where("_wanted BETWEEN 1 AND count")
-        .drop("count")
+        .selectExpr(*group, "n AS weight", "n AS _size", "_bin AS _last_bin", "_wanted")
     )
     last_rows = (
-        _with_stratum_facts(binned, last_bins, strata)
+        _with_stratum_facts(binned, last_bins, key)
         .where("_bin = _last_bin")
-        .selectExpr("*", f"row_number() OVER ({stratum} ORDER BY _draw, {key}) AS _place")
+        .selectExpr("*", f"row_number() OVER ({within} ORDER BY _draw, {key}) AS _place")
         .where("_place = _wanted")
-        .selectExpr(*strata, "_draw AS _last_draw", f"{key} AS _last_key")
+        .selectExpr(*group, "_size AS weight", "_draw AS _last_draw", f"{key} AS _last_key")
     )
     chosen = f"_draw < _last_draw OR (_draw = _last_draw AND {key} <= _last_key)"
-    return _with_stratum_facts(drawn, last_rows, strata).where(chosen).select(*df.columns)
+    return _with_stratum_facts(drawn, last_rows, key).where(chosen).select(*df.columns)
 
 
 def stratified_sample(df: DataFrame, stratum: str, one_in: int = 10, seed: int = SEED, key: str = "id") -> DataFrame:

@@ -37,6 +37,12 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """The size of everything under ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, or None if there is no such file."""
     system, location = _locate(spark, path)

@@ -5,18 +5,22 @@ calendar day are always in the same run, so runs are chained from one row per bl
 calendar allows only so many.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions import times
+from beatbook.operators.joins import join_per_key
 from beatbook.streaming.feed import read_feed
 from beatbook.streaming.running import Flow, Pace, run_flows
 from beatbook.streaming.tables import MergedTable
-from beatbook.workspace import materialize, output_folder
+from beatbook.workspace import concurrently, materialize, output_folder
 
 MAX_GAP_MILLIS = times.DAY_MILLIS
 
-_SIGHTINGS = "block STRING, day BIGINT, id BIGINT, first_date BIGINT, last_date BIGINT"
+_SIGHTINGS = "block STRING, day BIGINT, id BIGINT"
+_SPANS = "block STRING, day BIGINT, first_date BIGINT, last_date BIGINT, weight BIGINT"
 _BURST_DAYS = "block STRING, day BIGINT, as_of BIGINT, run_first BIGINT, run_last BIGINT, incident_count BIGINT"
 
 
@@ -24,8 +28,10 @@ def _day_of(date: str) -> str:
     return times.floor_to(date, MAX_GAP_MILLIS)
 
 
-def _spans(sightings: DataFrame, *keys: str) -> DataFrame:
-    return sightings.groupBy(*keys).agg(F.expr("min(first_date) AS first_date"), F.expr("max(last_date) AS last_date"))
+def _span_per_day(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("block", "day").agg(
+        F.expr("min(first_date) AS first_date"), F.expr("max(last_date) AS last_date"), F.expr("sum(weight) AS weight")
+    )
 
 
 def _latest_per_day(days: DataFrame) -> DataFrame:
@@ -38,12 +44,12 @@ def _days_of_changed_runs(days: DataFrame, changed: DataFrame) -> DataFrame:
     in_order, run = "PARTITION BY block ORDER BY day", "PARTITION BY block, run_first"
     continues = f"first_date - lag(last_date) OVER ({in_order}) <= {MAX_GAP_MILLIS}"
     return (
-        days.join(changed.selectExpr("block", "day", "true AS is_changed").distinct(), ["block", "day"], "left")
+        days.join(changed.selectExpr("block", "day", "true AS is_changed"), ["block", "day"], "left")
         .selectExpr("*", f"IF({continues}, NULL, first_date) AS starts")
         .selectExpr("*", f"max(starts) OVER ({in_order}) AS run_first")
         .selectExpr("*", f"max(last_date) OVER ({run}) AS run_last", f"max(is_changed) OVER ({run}) AS run_changed")
         .where("run_changed")
-        .select("block", "day", "run_first", "run_last")
+        .select("block", "day", "weight", "run_first", "run_last")
     )
 
 
@@ -54,26 +60,28 @@ class Bursts:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._sightings = MergedTable(
-            spark, f"{root}/sightings", _SIGHTINGS, lambda rows: _spans(rows, "block", "day", "id")
-        )
-        self._days = MergedTable(spark, f"{root}/burst_days", _BURST_DAYS, _latest_per_day)
+        self.spark = spark
+        self._sightings = MergedTable(spark, f"{root}/sightings", _SIGHTINGS, lambda rows: rows.distinct())
+        self._spans = MergedTable(spark, f"{root}/spans", _SPANS, _span_per_day)
+        self._burst_days = MergedTable(spark, f"{root}/burst_days", _BURST_DAYS, _latest_per_day)
 
     def store(self, reports: DataFrame, batch: int) -> None:
-        seen = reports.selectExpr("block", f"{_day_of('date')} AS day", "id", "date AS first_date", "date AS last_date")
-        arrived = self._sightings.write(seen, batch)
-        history = self._sightings.read(matching=materialize(arrived.select("block").distinct()))
-        runs = materialize(_days_of_changed_runs(_spans(history, "block", "day"), arrived))
+        dated = reports.selectExpr("block", f"{_day_of('date')} AS day", "id", "date")
+        spans = dated.selectExpr("block", "day", "date AS first_date", "date AS last_date", "1L AS weight")
+        writes = [partial(self._spans.write, spans, batch), partial(self._sightings.write, dated.drop("date"), batch)]
+        changed, _ = concurrently(self.spark, writes)
+
+        runs = materialize(_days_of_changed_runs(self._spans.read(matching=changed.select("block")), changed))
         counts = (
-            history.join(runs, ["block", "day"])
+            join_per_key(self._sightings.unmerged(), runs, ["block", "day"], "inner", spread_by="id")
             .groupBy("block", "run_first")
             .agg(F.expr("count(DISTINCT id) AS incident_count"))
             .where("incident_count > 1")
         )
-        self._days.write(runs.join(counts, ["block", "run_first"]).selectExpr("*", f"{batch}L AS as_of"), batch)
+        self._burst_days.write(runs.join(counts, ["block", "run_first"]).selectExpr("*", f"{batch}L AS as_of"), batch)
 
     def read(self) -> DataFrame:
-        first_days = self._days.read().where(f"day = {_day_of('run_first')}")
+        first_days = self._burst_days.read().where(f"day = {_day_of('run_first')}")
         return first_days.selectExpr(
             "block",
             f"{times.wall_clock('run_first')} AS first_time",

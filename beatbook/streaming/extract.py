@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from beatbook import schema
 from beatbook.operators import extract
+from beatbook.operators.joins import join_per_key
 from beatbook.plans.ingest import QUARANTINE
 from beatbook.sources import pages, tables
 from beatbook.streaming.running import Flow, Pace, run_flows
@@ -56,10 +57,11 @@ class LiveStaging:
         contenders = valid.select(*columns, "line").unionByName(holders.select(*columns), allowMissingColumns=True)
         contested = (
             contenders.groupBy("id")
-            .agg(F.expr("min(line_id) AS first_line_id"), F.expr("count(*) AS copies"))
-            .where("copies > 1")
+            .agg(F.expr("min(line_id) AS first_line_id"), F.expr("count(*) AS weight"))
+            .where("weight > 1")
         )
-        return contenders.join(materialize(contested), "id").where("line_id > first_line_id")
+        rivals = join_per_key(contenders, contested, ["id"], "inner", spread_by="line_id")
+        return rivals.where("line_id > first_line_id")
 
     def store_lines(self, lines: DataFrame, batch: int) -> None:
         checked = materialize(extract.check_lines(lines), self.spark)

@@ -77,13 +77,15 @@ class MergedTable:
             self._compact(batch)
         return self._log().write(self.merge(changes), batch)
 
+    def unmerged(self, before: int | None = None) -> DataFrame:
+        """The stored rows, of which a key may have several. Reading them takes no shuffle."""
+        return self._log().read(before)
+
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table now or before a given batch; with ``matching``, only the rows whose key is in that frame."""
-        log = self._log()
-        rows = log.read(before)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "semi")
-        return self.merge(rows).select(*log.schema.names)
+        rows = self.unmerged(before)
+        wanted = rows if matching is None else rows.join(matching, matching.columns, "semi")
+        return self.merge(wanted).select(*rows.columns)
 
 
 def tally_table(spark: SparkSession, path: str, keys: dict[str, str], counts: list[str]) -> MergedTable:

@@ -66,16 +66,24 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def _write_scratch(df: DataFrame) -> str:
+    path = f"{scratch_folder(df.sparkSession)}/rows"
+    df.write.parquet(path)
+    return path
+
+
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``df`` once into a scratch table and read it from there, in its own session unless one is given.
 
-    Besides cutting lineage this tells Spark the true size. In a join the result is broadcast only if
-    it is under the broadcast threshold, and otherwise is a plain shuffle side, which is what adaptive
-    execution needs in order to split a hot key on the other side.
+    Besides cutting lineage, this lets Spark plan joins with the table's true size.
     """
-    path = f"{scratch_folder(df.sparkSession)}/rows"
-    df.write.parquet(path)
-    return (spark or df.sparkSession).read.schema(df.schema).parquet(path)
+    return (spark or df.sparkSession).read.schema(df.schema).parquet(_write_scratch(df))
+
+
+def materialize_with_size(df: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the bytes that the table takes."""
+    path = _write_scratch(df)
+    return df.sparkSession.read.schema(df.schema).parquet(path), files.size_bytes(df.sparkSession, path)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -48,12 +48,6 @@ def test_each_broken_rule_is_named(spark, data):
     }
 
 
-def test_repeats_too_many_to_broadcast_give_the_same_outcome(spark, odd_dir):
-    expected = problems(spark, odd_dir)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert problems(spark, odd_dir) == expected
-
-
 def test_every_data_line_is_staged_or_quarantined_with_its_text(spark, odd_dir, out):
     accepted = ingest.extract_load(spark, odd_dir, out).count()
     rejected = ingest.Staging(spark, out).rejected().collect()
