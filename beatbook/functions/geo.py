@@ -27,6 +27,7 @@ class BoundingBox:
         return f"({latitude} IS NOT NULL AND {longitude} IS NOT NULL AND NOT {self.contains(latitude, longitude)})"
 
 
+# The box around the city, in degrees; a position outside it is a failed geocode.
 CITY = BoundingBox(south=41.6, north=42.1, west=-87.9, east=-87.5)
 WORLD = BoundingBox(south=-90.0, north=90.0, west=-180.0, east=180.0)
 

@@ -2,7 +2,7 @@
 
 MLlib's ``CrossValidator`` works through its folds one after another, and a tree fit leaves most cores idle
 between levels. Here the fits of all folds, settings and model families share one pool, and their scores
-are judged together by the same exact measure as every other report.
+are measured together by the same exact measure as every other report.
 """
 
 import itertools

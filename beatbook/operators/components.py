@@ -49,7 +49,7 @@ def with_component(
 ) -> DataFrame:
     """Add ``component`` to ``nodes``: the lowest node that ``edges``, with columns ``a`` and ``b``, connect it to.
 
-    Each pass contracts trees of neighbours into single nodes, so even a long chain takes few passes. Once
+    Each pass collapses trees of neighbours into single nodes, so even a long chain takes few passes. Once
     no more than ``small_graph_edges`` edges are left, they are finished in memory.
     """
     labelled = nodes.withColumn("component", F.col(node))

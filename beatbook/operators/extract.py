@@ -49,7 +49,7 @@ def check_lines(lines: DataFrame, fields: Sequence[Field] = schema.FIELDS) -> Da
     )
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def screen_lines(lines: DataFrame) -> DataFrame:
     """Check the data lines, and among valid lines with one id let all but the first fail as duplicates.
 
     Repeats are found from the start of each line, so only they are checked twice. The lines themselves are
@@ -70,9 +70,11 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def violations(judged: DataFrame) -> DataFrame:
+def violations(screened: DataFrame) -> DataFrame:
     """One row per rejected line and failing column."""
-    return judged.selectExpr("line_id", "file_name", "explode(split(nullif(problems, ''), ',')) AS problem").selectExpr(
+    return screened.selectExpr(
+        "line_id", "file_name", "explode(split(nullif(problems, ''), ',')) AS problem"
+    ).selectExpr(
         "line_id",
         "substring_index(problem, ':', 1) AS column_name",
         "file_name",

@@ -1,4 +1,4 @@
-"""Judging classifiers from their scores, for any number of models at once.
+"""Evaluating classifiers from their scores, for any number of models at once.
 
 Scores are rows with a ``label`` of 0 or 1 and a ``probability``; rows without one are ignored. ``by`` names
 the columns that tell models, or slices of them, apart. Curves are exact, with one point per distinct

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ class Staging:
 
     def load(self, lines: DataFrame, strict: bool = False) -> None:
         """Replace both tables from ``lines``. With ``strict``, one rejected line fails the whole load."""
-        outcomes = extract.judge_lines(lines).selectExpr(
+        outcomes = extract.screen_lines(lines).selectExpr(
             *schema.COLUMNS,
             *extract.POSITION_COLUMNS,
             "IF(problems = '', NULL, line) AS line",
@@ -67,7 +68,7 @@ def extract_load(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what is wrong with each line that a load would reject, so that the source can be fixed."""
-    return extract.violations(extract.judge_lines(tables.extract_lines(spark, data_dir)))
+    return extract.violations(extract.screen_lines(tables.extract_lines(spark, data_dir)))
 
 
 def extract_verification(
@@ -92,17 +93,10 @@ def extract_verification(
             lambda: formats.write_csv(extract.page_checksums(lines), f"{folder}/pages"),
         ],
     )
-    report = [
-        f"Extract in {data_dir}, verified at {started:%Y-%m-%d %H:%M:%S} UTC",
-        "",
-        *(
-            f"{'PASS' if c.passed else 'FAIL'}  {c.check_name}: {c.observed} (limit {c.expected})"
-            for c in checks.collect()
-        ),
-        "",
-        "First data lines:",
-        *(row.line for row in first_lines),
-    ]
+    report = [f"Extract in {data_dir}, verified at {started:%Y-%m-%d %H:%M:%S} UTC", ""]
+    for name, observed, limit, passed in checks.collect():
+        report.append(f"{'PASS' if passed else 'FAIL'}  {name}: {observed} (limit {limit})")
+    report += ["", "First data lines:", *(row.line for row in first_lines)]
     files.write_text(spark, f"{folder}/report.txt", "\n".join(report) + "\n")
     return checks
 
@@ -131,9 +125,8 @@ def run_ingest(spark: SparkSession, data_dir: str, root: str, database: CatalogD
     progress.once("load", tables.extract_path(spark, data_dir), lambda: staging.load(lines))
     staged = staging.accepted()
     database.replace("quality_snapshot", quality.snapshot(staged))
-    progress.once(
-        "export", staging.published.require(), lambda: formats.write_folder(preparation.to_warehouse(staged), exported)
-    )
+    export = partial(formats.write_folder, preparation.to_warehouse(staged), exported)
+    progress.once("export", staging.published.require(), export)
     warehouse.register(database, exported)
 
     stages = {

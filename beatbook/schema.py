@@ -53,6 +53,7 @@ REQUIRED_COLUMNS = [field.name for field in FIELDS if field.required]
 TIME_COLUMNS = [field.name for field in FIELDS if field.kind == "time"]
 CATEGORICAL_COLUMNS = ["primary_type", "iucr", "location_description", "beat"]
 
+# The years that the source is expected to cover.
 FIRST_YEAR = 2001
 LAST_YEAR = 2026
 

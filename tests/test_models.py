@@ -1,4 +1,4 @@
-"""Training jobs, judged by their accuracy on incidents that they never saw."""
+"""Training jobs, measured by their accuracy on incidents that they never saw."""
 
 from dataclasses import replace
 from functools import partial
@@ -81,10 +81,12 @@ def test_a_forest_copes_with_a_single_class(spark, data):
 def test_cross_validation_agrees_with_fitting_each_fold_by_hand(spark, small_dir):
     data = training.TrainingSet(training.split_incidents(tables.incidents(spark, small_dir))[0])
     [tuned] = tuning.tune(data, TINY_GRIDS[:1])
-    judge = BinaryClassificationEvaluator(rawPredictionCol="probability", metricName="areaUnderPR", numBins=0)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", metricName="areaUnderPR", numBins=0)
     for trial in tuned.trials:
         fits = (training.random_forest(**trial.setting).fit(data.vectors.where(f"fold != {fold}")) for fold in range(3))
-        areas = (judge.evaluate(fit.transform(data.vectors.where(f"fold = {fold}"))) for fold, fit in enumerate(fits))
+        areas = (
+            evaluator.evaluate(fit.transform(data.vectors.where(f"fold = {fold}"))) for fold, fit in enumerate(fits)
+        )
         assert trial.mean_auc_pr == pytest.approx(fmean(areas), abs=1e-9)
     assert tuned.best.mean_auc_pr == max(trial.mean_auc_pr for trial in tuned.trials)
     assert tuned.model.stages[-1].getOrDefault("maxDepth") == tuned.best.setting["maxDepth"]

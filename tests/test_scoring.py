@@ -58,8 +58,8 @@ def test_training_again_on_another_layout_gives_the_same_model(spark, medium_dir
 def test_arriving_incidents_are_ranked_well(spark, medium_dir, saved):
     labels = revisions.delivered_once(tables.updates(spark, medium_dir), ["arrest"]).where("arrest IS NOT NULL")
     scores = scoring.batch_scoring(spark, medium_dir, model_dir=saved.folder).join(labels, "update_id")
-    judged = metrics.evaluate(scores.selectExpr("'feed' AS model", "CAST(arrest AS DOUBLE) AS label", "probability"))
-    assert 0.65 < judged.first().auc_roc < 0.95
+    evaluated = metrics.evaluate(scores.selectExpr("'feed' AS model", "CAST(arrest AS DOUBLE) AS label", "probability"))
+    assert 0.65 < evaluated.first().auc_roc < 0.95
 
 
 def test_odd_updates_are_scored_once_and_never_by_their_label(spark, saved, data):
