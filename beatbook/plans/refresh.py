@@ -6,7 +6,6 @@ another session. Costly steps are skipped when they have finished on the same in
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,8 +65,13 @@ class Refresh:
         return {"optimized": optimized, **{insight.name: table for insight, table in published.items()}}
 
     def train_models(self) -> dict[str, DataFrame]:
-        train = partial(models.train_and_publish, self._optimized(), self.root, self.grids)
-        self._progress.once("training", self.catalog.folder(warehouse.OPTIMIZED), train, settings=list(self.grids))
+        optimized = self._optimized()
+        self._progress.once(
+            "training",
+            self.catalog.folder(warehouse.OPTIMIZED),
+            lambda: models.train_and_publish(optimized, self.root, self.grids),
+            settings=list(self.grids),
+        )
         models.declare_results(self.catalog, self.root, self.grids)
         return {
             **{side: features.read_vectors(self.spark, self.root, side) for side in features.SIDES},
