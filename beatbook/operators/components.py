@@ -1,12 +1,11 @@
 """Connected components of an undirected graph with whole-number nodes."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.workspace import materialize
 
-SMALL_GRAPH_EDGES = 200_000
+HOPS_PER_STEP = 3
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -19,43 +18,25 @@ def _relabel(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 
 def _hooked_roots(edges: DataFrame) -> DataFrame:
-    """Hook each node to its lowest lower neighbour, then follow the hooks to their ends in doubling steps."""
+    """Hook each node to its lowest lower neighbour, then follow the hooks to their ends in ever longer strides."""
     roots = materialize(edges.groupBy(F.expr("a AS node")).agg(F.expr("min(b) AS root")))
     while not roots.join(roots.selectExpr("node AS root"), "root", "semi").isEmpty():
-        roots = materialize(_relabel(roots, "root", roots))
+        followed = roots
+        for _ in range(HOPS_PER_STEP):
+            followed = _relabel(followed, "root", roots)
+        roots = materialize(followed)
     return roots
 
 
-def _small_graph_roots(edges: DataFrame) -> DataFrame:
-    parents: dict[int, int] = {}
-
-    def find(node: int) -> int:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    listed = edges.toArrow()
-    for a, b in zip(listed["a"].to_pylist(), listed["b"].to_pylist()):
-        low, high = sorted((find(a), find(b)))
-        parents[high] = low
-    nodes = list(parents)
-    roots = pa.table({"node": pa.array(nodes, pa.int64()), "root": pa.array(map(find, nodes), pa.int64())})
-    return edges.sparkSession.createDataFrame(roots, "node BIGINT, root BIGINT")
-
-
-def with_component(
-    nodes: DataFrame, node: str, edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES
-) -> DataFrame:
+def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component`` to ``nodes``: the lowest node that ``edges``, with columns ``a`` and ``b``, connect it to.
 
-    Each pass collapses trees of neighbours into single nodes, so even a long chain takes few passes. Once
-    no more than ``small_graph_edges`` edges are left, they are finished in memory.
+    Each pass collapses trees of neighbours into single nodes, so even a long chain takes few passes.
     """
     labelled = nodes.withColumn("component", F.col(node))
     edges = _distinct_edges(edges)
-    while edges.count() > small_graph_edges:
+    while not edges.isEmpty():
         roots = _hooked_roots(edges)
         labelled = materialize(_relabel(labelled, "component", roots))
         edges = _distinct_edges(_relabel(_relabel(edges, "a", roots), "b", roots))
-    return _relabel(labelled, "component", _small_graph_roots(edges))
+    return labelled

@@ -156,7 +156,8 @@ def density_clusters(
     touched = near.reaching(points, cores, 1)
     links = touched.join(cores.selectExpr("point", "tag AS a"), "point").selectExpr("a", "tag AS b")
     cells = with_component(cores.groupBy("tag").agg(F.expr("min(point) AS first_id")), "tag", links)
-    clusters = materialize(cells.selectExpr("tag", "min(first_id) OVER (PARTITION BY component) AS cluster_id"))
+    names = cells.groupBy("component").agg(F.expr("min(first_id) AS cluster_id"), F.expr("count(*) AS weight"))
+    clusters = materialize(join_per_key(cells, names, ["component"], "inner", spread_by="tag"))
 
     members = (
         touched.join(clusters, "tag")

@@ -79,8 +79,7 @@ def test_the_density_needed_grows_with_the_table(spark, clumps):
     assert found.where("point_kind = 'core'").select("cluster_id").distinct().count() == 3
 
 
-@pytest.mark.parametrize("small_graph_edges", [0, 30, 10_000])
-def test_components_of_chains_and_stars(spark, small_graph_edges):
+def test_components_of_chains_and_stars(spark):
     chain = random.Random(2).sample(range(100), 100)
     edges = [
         *zip(chain, chain[1:]),
@@ -89,10 +88,23 @@ def test_components_of_chains_and_stars(spark, small_graph_edges):
         (999, 999),
     ]
     nodes = local_frame(spark, [(node,) for node in {node for edge in edges for node in edge}], "node BIGINT")
-    found = components.with_component(nodes, "node", local_frame(spark, edges, "a BIGINT, b BIGINT"), small_graph_edges)
+    found = components.with_component(nodes, "node", local_frame(spark, edges, "a BIGINT, b BIGINT"))
     assert all(row.component == (999 if row.node == 999 else row.node // 100 * 100) for row in found.collect())
 
 
+@pytest.mark.parametrize("edge_count", [0, 45])
+def test_components_of_a_random_graph_match_brute_force(spark, edge_count):
+    nodes, draw = range(-30, 30), random.Random(7)
+    edges = [(draw.choice(nodes), draw.choice(nodes)) for _ in range(edge_count)] * 2
+    lowest = {node: node for node in nodes}
+    for a, b in edges * len(nodes):
+        lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    found = components.with_component(
+        local_frame(spark, zip(nodes), "node BIGINT"), "node", local_frame(spark, edges, "a BIGINT, b BIGINT")
+    )
+    assert sorted(found.select("node", "component").collect()) == sorted(lowest.items())
+
+
 def checked_zones(spark, data_dir):
     """The zones, after checking them against a nearest-centre assignment, and the incidents in them."""
     zones = maps.patrol_zones(spark, data_dir).orderBy("zone_no").collect()
