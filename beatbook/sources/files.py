@@ -63,15 +63,19 @@ def read_json(spark: SparkSession, path: str):
         return None
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
 @dataclass(frozen=True)
 class Listing:
     """The data files under a path. ``fingerprint`` changes when one is added, removed or rewritten."""

@@ -4,23 +4,30 @@ Everything lives in the folder that the cluster names in ``spark.checkpoint.dir`
 executor never loses a result that a later step needs.
 """
 
+import io
 import re
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from beatbook.sources import files
 
 _scoped_folders: ContextVar[list[files.TemporaryFolder]] = ContextVar("scoped_folders")
+_shipping = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,11 +53,15 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return files.qualified(spark, output_dir or f"{shared_folder(spark)}/beatbook/{job}-{uuid.uuid4().hex}")
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder for intermediate results, kept until the enclosing scratch scope or the application ends."""
+def _new_scratch(spark: SparkSession) -> files.TemporaryFolder:
     folder = files.TemporaryFolder(spark, f"{shared_folder(spark)}/beatbook")
     _scoped_folders.get([]).append(folder)
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder for intermediate results, kept until the enclosing scratch scope or the application ends."""
+    return _new_scratch(spark).path
 
 
 @contextmanager
@@ -86,6 +97,43 @@ def materialize_with_size(df: DataFrame) -> tuple[DataFrame, int]:
     return df.sparkSession.read.schema(df.schema).parquet(path), files.size_bytes(df.sparkSession, path)
 
 
+@dataclass(frozen=True)
+class Stored:
+    """A scratch table, and the aggregates that were taken as it was written."""
+
+    rows: DataFrame
+    measures: dict
+    folder: files.TemporaryFolder
+
+    def free(self) -> None:
+        self.folder.remove()
+
+
+def store(df: DataFrame, **measures: str) -> Stored:
+    """:func:`materialize` for loops: the write also takes ``count`` and the given SQL aggregates, at no extra job."""
+    spark, seen = df.sparkSession, Observation()
+    folder = _new_scratch(spark)
+    aggregates = (F.expr(aggregate).alias(name) for name, aggregate in {"count": "count(*)", **measures}.items())
+    df.observe(seen, *aggregates).write.parquet(f"{folder.path}/rows")
+    return Stored(spark.read.schema(df.schema).parquet(f"{folder.path}/rows"), seen.get, folder)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import this library. Does nothing if it was shipped before or came as an archive."""
+    package = Path(__file__).parent
+    name = f"{package.name}.zip"
+    with _shipping:
+        if not package.is_dir() or any(shipped.endswith(f"/{name}") for shipped in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        folder = files.TemporaryFolder(spark, f"{shared_folder(spark)}/beatbook")
+        files.write_bytes(spark, f"{folder.path}/{name}", content.getvalue())
+        spark.sparkContext.addPyFile(files.qualified(spark, f"{folder.path}/{name}"))
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` in the shared folder, keeping its partitions and their row order."""
     shared_folder(df.sparkSession)
