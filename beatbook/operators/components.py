@@ -3,40 +3,61 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.workspace import materialize
+from beatbook.workspace import Stored, store
 
-HOPS_PER_STEP = 3
+HOPS_PER_STEP = 2
 
 
-def _distinct_edges(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
+def _distinct_edges(edges: DataFrame) -> Stored:
+    return store(edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
 
 
 def _relabel(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    theirs = roots.selectExpr(f"node AS {column}", "root AS _root")
-    return df.join(theirs, column, "left").withColumn(column, F.coalesce("_root", column)).drop("_root")
+    """Replace ``column`` by its root, and say in ``moved`` whether it had one."""
+    joined = df.join(roots.selectExpr(f"node AS {column}", "root AS _root"), column, "left")
+    return joined.withColumns({column: F.coalesce("_root", column), "moved": F.isnotnull("_root")}).drop("_root")
 
 
-def _hooked_roots(edges: DataFrame) -> DataFrame:
+def _followed(roots: DataFrame) -> Stored:
+    followed = roots
+    for _ in range(HOPS_PER_STEP):
+        followed = _relabel(followed, "root", roots)
+    return store(followed, moving="count_if(moved)")
+
+
+def _hooked_roots(edges: DataFrame) -> Stored:
     """Hook each node to its lowest lower neighbour, then follow the hooks to their ends in ever longer strides."""
-    roots = materialize(edges.groupBy(F.expr("a AS node")).agg(F.expr("min(b) AS root")))
-    while not roots.join(roots.selectExpr("node AS root"), "root", "semi").isEmpty():
-        followed = roots
-        for _ in range(HOPS_PER_STEP):
-            followed = _relabel(followed, "root", roots)
-        roots = materialize(followed)
+    roots = _followed(edges.groupBy(F.expr("a AS node")).agg(F.expr("min(b) AS root")))
+    while roots.measures["moving"]:
+        previous, roots = roots, _followed(roots.rows)
+        previous.free()
     return roots
 
 
-def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add ``component`` to ``nodes``: the lowest node that ``edges``, with columns ``a`` and ``b``, connect it to.
+def component_roots(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root``: the lowest node that ``edges``, with columns ``a`` and ``b``, connect it to.
 
-    Each pass collapses trees of neighbours into single nodes, so even a long chain takes few passes.
+    Nodes that are their own root are left out. Each pass collapses trees of neighbours into single nodes, so
+    even a long chain takes few passes. Only the last pass's table is kept.
     """
-    labelled = nodes.withColumn("component", F.col(node))
-    edges = _distinct_edges(edges)
-    while not edges.isEmpty():
-        roots = _hooked_roots(edges)
-        labelled = materialize(_relabel(labelled, "component", roots))
-        edges = _distinct_edges(_relabel(_relabel(edges, "a", roots), "b", roots))
-    return labelled
+    remaining, roots = _distinct_edges(edges), None
+    while remaining.measures["count"]:
+        hooks = _hooked_roots(remaining.rows)
+        finished = [remaining]
+        remaining = _distinct_edges(_relabel(_relabel(remaining.rows, "a", hooks.rows), "b", hooks.rows))
+        if roots:
+            finished += [roots, hooks]
+            hooks = store(_relabel(roots.rows, "root", hooks.rows).unionByName(hooks.rows))
+        roots = hooks
+        for table in finished:
+            table.free()
+    if not roots:
+        return remaining.rows.selectExpr("a AS node", "b AS root")
+    remaining.free()
+    return roots.rows.select("node", "root")
+
+
+def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    """Add ``component`` to ``nodes``: the lowest node that ``edges`` connect it to, itself included."""
+    labelled = _relabel(nodes.withColumn("component", F.col(node)), "component", component_roots(edges))
+    return labelled.select(*nodes.columns, "component")
