@@ -85,7 +85,7 @@ def violations(screened: DataFrame) -> DataFrame:
 def merge_pages(lines: DataFrame) -> DataFrame:
     """The first header as number 1, then all data lines in download order."""
     header = lines.where("line_no = 1").orderBy("line_id").limit(1).selectExpr("1L AS merged_no", "line_id", "line")
-    return header.unionByName(numbered(data_lines(lines).select("line_id", "line"), "line_id", "merged_no", first=2))
+    return header.unionByName(numbered(data_lines(lines).select("line_id", "line"), ["line_id"], "merged_no", first=2))
 
 
 @dataclass(frozen=True)

@@ -5,17 +5,20 @@ at its quantiles instead. Each slice of a group is summed by its own task, start
 slices before it.
 """
 
+import itertools
 import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.workspace import cluster_width, materialize
+from beatbook.workspace import cluster_width, local_frame, materialize
 
 SLICES_PER_CORE = 8
 PROBES_PER_SLICE = 30
+# monotonically_increasing_id counts rows in this many low bits, and holds the partition above them.
+ROW_BITS = 33
 
 
 def quantile_cuts(df: DataFrame, column: str) -> list[float]:
@@ -92,7 +95,25 @@ def running_totals(
     return accumulate(steps, groups, order, list(amounts), quantile_cuts(steps, order), descending)
 
 
-def numbered(df: DataFrame, order: str, name: str, first: int = 1) -> DataFrame:
-    """Number the rows without gaps along the unique column ``order``."""
-    counted = accumulate(df.selectExpr("*", "1L AS one"), [], order, ["one"], quantile_cuts(df, order))
-    return counted.selectExpr(f"one_so_far + {first - 1} AS {name}", *df.columns)
+def with_offsets(df: DataFrame, part: str, totals: dict[int, int], name: str) -> DataFrame:
+    """Add ``name``: the sum of the ``totals`` of all parts before the row's own. There is one part per task."""
+    parts = sorted(totals)
+    offsets = zip(parts, itertools.accumulate((totals[number] for number in parts), initial=0))
+    return df.join(F.broadcast(local_frame(df.sparkSession, offsets, f"{part} BIGINT, {name} BIGINT")), part)
+
+
+def range_sorted(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """``df`` in order, over as many partitions as Spark sees fit."""
+    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def numbered(df: DataFrame, order: Sequence[str | Column], name: str, first: int = 1) -> DataFrame:
+    """Number the rows without gaps along ``order``, at the cost of one shuffle.
+
+    Each partition of the sorted rows numbers its own, and the sizes of those before it are added on reading.
+    """
+    placed = materialize(range_sorted(df, order).withColumn("_place", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_part", F.shiftright("_place", ROW_BITS))
+    sizes = dict(placed.groupBy("_part").count().collect())
+    number = f"_offset + (_place & {2**ROW_BITS - 1}L) + {first} AS {name}"
+    return with_offsets(placed, "_part", sizes, "_offset").selectExpr(number, *df.columns)
