@@ -13,7 +13,6 @@ from beatbook.workspace import ship_library
 SLICE_BYTES = 2 * 2**20
 CACHED_WORDS = 400_000
 LONGEST_CACHED_WORD = 64
-SPACE = ord(" ")
 
 
 def utf8(text: str | Column) -> Column:
@@ -62,17 +61,18 @@ def segment_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[bounds])
 
 
-def cut_words(texts: pa.Array, may_cut: Callable[[np.ndarray], np.ndarray]) -> tuple[list, np.ndarray, np.ndarray]:
-    """Cut texts before each byte that ``may_cut`` marks, keeping every byte.
+def cut_words(texts: pa.Array, may_cut: Callable[..., np.ndarray]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Cut texts before each byte that ``may_cut`` marks in their :func:`byte_view`, keeping every byte.
 
     Returns the distinct words, the place in that list of each word in turn, and where each text starts there.
     """
     data, bounds = byte_view(texts)
-    is_cut = np.append(may_cut(data), True)
+    is_cut = np.append(may_cut(data, bounds), True)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = binary_array(data, cuts).dictionary_encode()
-    return words.dictionary.to_pylist(), words.indices.to_numpy(), np.searchsorted(cuts, bounds)
+    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return distinct, words.indices.to_numpy(), np.searchsorted(cuts, bounds)
 
 
 class WordCache(dict):

@@ -28,10 +28,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from beatbook.llm import rows
-from beatbook.llm.batches import SPACE, WordCache, binary_array, byte_view, cut_words, map_texts
+from beatbook.llm.batches import WordCache, binary_array, byte_view, cut_words, map_texts
 from beatbook.workspace import ship_library
 
 ID_BYTES = 4
+SPACE = ord(" ")
 # A queue entry is one number: the rank above these many bits, and the place of the left symbol in them.
 PLACE_BITS = 32
 PLACE_MASK = 2**PLACE_BITS - 1
@@ -45,7 +46,7 @@ _BYTE_OF = {0x100 + place: byte for place, byte in enumerate(sorted(set(range(25
 _STARTS_A_WORD = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
 
-def _before_words(data: np.ndarray) -> np.ndarray:
+def _before_words(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The spaces that directly precede a word. No token, and no step of normalising, reaches across one."""
     return (data == SPACE) & _STARTS_A_WORD[np.roll(data, -1)]
 

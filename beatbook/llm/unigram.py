@@ -14,7 +14,9 @@ its own, and a column named ``n_tokens`` is replaced.
 
 import heapq
 import math
+from collections.abc import Iterable
 from functools import lru_cache
+from itertools import pairwise
 from operator import itemgetter
 
 import ahocorasick
@@ -24,10 +26,11 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from beatbook.llm.batches import SPACE, WordCache, cut_words, map_texts, segment_sums
+from beatbook.llm.batches import WordCache, cut_words, map_texts, segment_sums
 
 UNKNOWN_PENALTY = 10.0
 USER_PIECE_DISCOUNT = 0.1
+CONTINUATION_BYTES = slice(0x80, 0xC0)
 # How SentencePiece writes a space.
 SPACE_MARK = "\u2581"
 
@@ -46,19 +49,33 @@ class UnigramCounter:
             if piece.type == kinds.USER_DEFINED:
                 scores[piece.piece] = len(piece.piece.encode()) * best - USER_PIECE_DISCOUNT
 
+        scores = {piece.replace(SPACE_MARK, " "): score for piece, score in scores.items()}
         self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
-            self._automaton.add_word(piece.replace(SPACE_MARK, " "), (len(piece) - 1, score, 1))
+            self._automaton.add_word(piece, (len(piece), score, 1))
         self._automaton.make_automaton()
-        self._characters = {piece.replace(SPACE_MARK, " ") for piece in scores if len(piece) == 1}
+        self._characters = {piece for piece in scores if len(piece) == 1}
         self._byte_fallback = model.trainer_spec.byte_fallback
-        self._words_are_apart = " " in self._characters and not any(SPACE_MARK in p.lstrip(SPACE_MARK) for p in scores)
+        self._is_gap = self._gaps(scores)
         self._normalise = SentencePieceProcessor(model_proto=model_file).normalize
         self._counts = WordCache(self._count_word)
 
+    def _gaps(self, pieces: Iterable[str]) -> np.ndarray:
+        """For each two bytes, whether every path has a token boundary between them, so that a word ends there.
+
+        That is so between characters that are neighbours in no piece, unless they could be one run of unknowns.
+        """
+        is_gap = np.ones((256, 256), bool)
+        is_gap[:, CONTINUATION_BYTES] = False
+        for piece in pieces:
+            for pair in pairwise(piece.encode()):
+                is_gap[pair] = False
+        known = np.array([byte < 0x80 and chr(byte) in self._characters for byte in range(256)])
+        return (is_gap & (known[:, None] | known | self._byte_fallback)).ravel()
+
     def _unknown_edges(self, word: str) -> list[tuple]:
         return [
-            (last, (0, self._unknown_score, len(character.encode()) if self._byte_fallback else 0))
+            (last, (1, self._unknown_score, len(character.encode()) if self._byte_fallback else 0))
             for last, character in enumerate(word)
             if character not in self._characters
         ]
@@ -72,8 +89,8 @@ class UnigramCounter:
         best = [-math.inf] * len(word) + [0.0]
         counts = [0] * (len(word) + 1)
         unknown_run_ends = set()
-        for last, (back, score, tokens) in edges:
-            before = last - back - 1
+        for last, (length, score, tokens) in edges:
+            before = last - length
             score += best[before]
             if score > best[last]:
                 if not tokens:
@@ -82,10 +99,8 @@ class UnigramCounter:
                 best[last], counts[last] = score, counts[before] + tokens
         return counts[len(word) - 1]
 
-    def _may_cut(self, data: np.ndarray) -> np.ndarray:
-        """Before a run of spaces, unless the vocabulary has a piece that spans such a place."""
-        is_space = (data == SPACE) & self._words_are_apart
-        return is_space & ~np.roll(is_space, 1)
+    def _may_cut(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        return self._is_gap.take(np.roll(data, 1).astype(np.uint16) << 8 | data)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         normal = [self._normalise(text.decode(errors="replace")).replace(SPACE_MARK, " ") for text in texts.to_pylist()]
