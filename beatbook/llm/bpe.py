@@ -14,10 +14,11 @@ handled on its own, whatever its length, and columns named like the added ones a
 
 import json
 import re
+import string
 import struct
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,35 +33,42 @@ from beatbook.llm.batches import WordCache, binary_array, byte_view, cut_words,
 from beatbook.workspace import ship_library
 
 ID_BYTES = 4
-SPACE = ord(" ")
+SPACE, LINE_BREAK = b" \n"
 # A queue entry is one number: the rank above these many bits, and the place of the left symbol in them.
 PLACE_BITS = 32
 PLACE_MASK = 2**PLACE_BITS - 1
 GONE = -1
 
+# How vocabularies with word ends split a text. Those without leave it to the byte-level step.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
 # In byte-level vocabularies, printable Latin-1 bytes stand for themselves and the others for U+0100 onward.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = {0x100 + place: byte for place, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
 # First bytes of characters that are never white space: printable ASCII, and UTF-8 leads but C2, E1, E2 and E3.
 _STARTS_A_WORD = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
-
-
-def _before_words(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The spaces that directly precede a word. No token, and no step of normalising, reaches across one."""
-    return (data == SPACE) & _STARTS_A_WORD[np.roll(data, -1)]
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# Marks that end a word of letters. The apostrophe is not among them, and nor is what special tokens are made of.
+_MARKS = "!#$%&()*,.:;?"
+_IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_is_plain_word = re.compile(f" ?[{_LATIN_LETTERS}]+").fullmatch
 
 
 def _check_supported(spec: dict) -> None:
     model = spec["model"]
     options = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
     special_options = ("single_word", "lstrip", "rstrip", "normalized")
-    steps = spec["pre_tokenizer"] or {}
+    splitter = spec["pre_tokenizer"] or {}
+    steps = splitter.get("pretokenizers", [splitter])
     if (
         model["type"] != "BPE"
         or any(model.get(option) for option in options)
-        or any(" " in token["content"] or any(map(token.get, special_options)) for token in spec["added_tokens"])
-        or not any(step.get("type") == "ByteLevel" for step in steps.get("pretokenizers", [steps]))
+        or any(set(token["content"]) & set(f" \n{_MARKS}") for token in spec["added_tokens"])
+        or any(token.get(option) for token in spec["added_tokens"] for option in special_options)
+        or [step.get("add_prefix_space") for step in steps if step.get("type") == "ByteLevel"] != [False]
+        or [pattern for step in steps if (pattern := step.get("pattern"))] not in ([], [{"Regex": WORD_PATTERN}])
         or (spec["decoder"] or {"type": "ByteLevel"})["type"] != "ByteLevel"
     ):
         raise ValueError("Only byte-level BPE vocabularies are supported, with or without word ends")
@@ -77,6 +85,8 @@ class BytePairTokenizer:
         self._inner_ids = {token: id for token, id in ids.items() if len(token) == 1}
         self._final_ids = {token[0]: id for token, id in ids.items() if token[1:] == suffix}
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        self._starts_a_word = _STARTS_A_WORD.copy()
+        self._starts_a_word[[token.encode()[0] for token in self._special_ids]] = False
         by_length = sorted(self._special_ids, key=len, reverse=True)
         self._split_specials = re.compile(f"({'|'.join(map(re.escape, by_length)) or '(?!)'})").split
 
@@ -97,8 +107,27 @@ class BytePairTokenizer:
         steps = Tokenizer.from_str(json.dumps(without_vocabulary))
         self._normalise = steps.normalizer.normalize_str if steps.normalizer else str
         self._pre_tokenise = steps.pre_tokenizer.pre_tokenize_str
+        # Most words are just Latin letters. How the steps spell each of those is asked once, not for every word.
+        self._plain_spelling = [None] * 256
+        for letter in _LATIN_LETTERS:
+            [self._plain_spelling[ord(letter)]] = self._words(letter)
+        self._plain_spelling[SPACE] = self._words(" a")[0].removesuffix("a")
         self._encoded = WordCache(self._encode_run)
 
+    def _between_words(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Places that no token and no step of normalising reaches across, so that texts can be cut there.
+
+        They are before a space that leads a word, around a line break that does, and between a letter and a mark.
+        """
+        starts_a_word = np.append(self._starts_a_word.take(data), False)
+        starts_a_word[bounds] = False
+        last_break = (data == LINE_BREAK) & starts_a_word[1:]
+        after_letters = _IS_MARK.take(data) & np.roll(_IS_LETTER.take(data), 1)
+        return (data == SPACE) & starts_a_word[1:] | last_break | np.roll(last_break, 1) | after_letters
+
+    def _words(self, text: str) -> list[str]:
+        return [word for word, _ in self._pre_tokenise(self._normalise(text))]
+
     def _spell_bytes(self, token: str) -> bytes:
         return token.encode() if token in self._special_ids else token.translate(_BYTE_OF).encode("latin-1")
 
@@ -134,18 +163,22 @@ class BytePairTokenizer:
         return [symbol for symbol in symbols if symbol != GONE]
 
     def _encode_run(self, run: bytes) -> bytes:
-        ids = []
-        for part in self._split_specials(run.decode(errors="replace")):
-            if part in self._special_ids:
-                ids.append(self._special_ids[part])
-            elif part:
-                for word, _ in self._pre_tokenise(self._normalise(part)):
-                    ids += self.merge(word)
+        text = run.decode(errors="replace")
+        parts = self._split_specials(text)
+        if len(parts) == 1 and _is_plain_word(text):
+            ids = self.merge(text.translate(self._plain_spelling))
+        else:
+            ids = []
+            for part in filter(None, parts):
+                if part in self._special_ids:
+                    ids.append(self._special_ids[part])
+                else:
+                    ids += chain.from_iterable(map(self.merge, self._words(part)))
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, given as bytes."""
-        runs, occurrences, bounds = cut_words(texts, _before_words)
+        runs, occurrences, bounds = cut_words(texts, self._between_words)
         encoded = pa.array(list(map(self._encoded.__getitem__, runs)), pa.binary())
         data, run_bounds = byte_view(encoded.take(occurrences))
         return pa.ListArray.from_arrays((run_bounds[bounds] // ID_BYTES).astype(np.int32), data.view("<i4"))

@@ -18,7 +18,7 @@ from tests.llm.samples import AWKWARD_TEXTS, documents, prose, with_clashing_col
 
 PIECE = ModelProto.SentencePiece
 LONG_TEXTS = [prose(0, 30_000, "cc"), "ab" * 20_000]
-FRAGMENTS = st.text() | st.sampled_from([*" \n\t'", "  ", "'s", "the", "Σ", "<|endoftext|>"])
+FRAGMENTS = st.text() | st.sampled_from([*" \n\t'.,!", "  ", "'s", "the", "Éª", "µß", "Σ", "<|endoftext|>"])
 TEXTS = st.lists(FRAGMENTS, max_size=9).map("".join)
 
 
@@ -43,6 +43,7 @@ def assert_like_the_library(pair, texts):
 def test_awkward_and_long_texts_encode_and_decode_like_the_library(pair, monkeypatch):
     monkeypatch.setattr(batches, "CACHED_WORDS", 50)
     assert_like_the_library(pair, [*AWKWARD_TEXTS, *LONG_TEXTS, *AWKWARD_TEXTS])
+    assert_like_the_library(pair, ["ends in\n\n", "the next\n\n<|endoftext|>", "one.\n\nword,'s\nx"])
 
 
 @settings(max_examples=300, deadline=None, database=None)
