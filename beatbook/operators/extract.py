@@ -14,11 +14,11 @@ from beatbook.functions import csv_fields
 from beatbook.operators.joins import join_per_key
 from beatbook.operators.ordering import numbered
 from beatbook.schema import Field
+from beatbook.workspace import checkpoint
 
 POSITION_COLUMNS = ["line_id", "file_name", "line_no"]
 MALFORMED = "line:malformed"
 DUPLICATE = "id:duplicate_id"
-LINES_PER_CHECKSUM_PART = 100_000
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -83,9 +83,10 @@ def violations(screened: DataFrame) -> DataFrame:
 
 
 def merge_pages(lines: DataFrame) -> DataFrame:
-    """The first header as number 1, then all data lines in download order."""
-    header = lines.where("line_no = 1").orderBy("line_id").limit(1).selectExpr("1L AS merged_no", "line_id", "line")
-    return header.unionByName(numbered(data_lines(lines).select("line_id", "line"), ["line_id"], "merged_no", first=2))
+    """The first header as number 1, then all data lines in download order. Its partitions are in that order too."""
+    header = lines.where("line_no = 1").orderBy("line_id").limit(1)
+    merged = header.union(data_lines(lines)).selectExpr("line_id", "line", "line_no != 1 AS is_data")
+    return numbered(merged, ["is_data", "line_id"], "merged_no", keep=checkpoint).drop("is_data")
 
 
 @dataclass(frozen=True)
@@ -126,22 +127,3 @@ def verify_lines(lines: DataFrame, expected: Expectations = Expectations()) -> D
         .selectExpr(*(f"CAST({measure} AS BIGINT) AS {name}" for name, measure, _, _ in checks))
         .selectExpr(f"inline(array({rows}))")
     )
-
-
-def page_checksums(lines: DataFrame, lines_per_part: int = LINES_PER_CHECKSUM_PART) -> DataFrame:
-    """Each file's lines, bytes and MD5, taking every line to end in a line feed.
-
-    MD5 is sequential, so a long file is digested in parts, as object stores do: its checksum is the MD5
-    of its parts' hex digests, then '-' and their number. A file of one part gets its plain MD5.
-    """
-    parts = lines.groupBy("file_name", F.expr(f"(line_no - 1) div {lines_per_part} AS part")).agg(
-        F.expr("count(*) AS lines"),
-        F.expr("sum(octet_length(line) + 1) AS bytes"),
-        F.expr(r"md5(concat(array_join(sort_array(collect_list(struct(line_no, line))).line, '\n'), '\n')) AS digest"),
-    )
-    digests = "array_join(sort_array(collect_list(struct(part, digest))).digest, '')"
-    return parts.groupBy("file_name").agg(
-        F.expr("sum(lines) AS line_count"),
-        F.expr("sum(bytes) AS size_bytes"),
-        F.expr(f"IF(count(*) = 1, {digests}, concat(md5({digests}), '-', count(*))) AS md5"),
-    )

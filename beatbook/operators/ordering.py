@@ -7,7 +7,7 @@ slices before it.
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
@@ -107,12 +107,19 @@ def range_sorted(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return df.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def numbered(df: DataFrame, order: Sequence[str | Column], name: str, first: int = 1) -> DataFrame:
+def numbered(
+    df: DataFrame,
+    order: Sequence[str | Column],
+    name: str,
+    first: int = 1,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """Number the rows without gaps along ``order``, at the cost of one shuffle.
 
     Each partition of the sorted rows numbers its own, and the sizes of those before it are added on reading.
+    They are stored by ``keep``; with a checkpoint, the result also stays in order.
     """
-    placed = materialize(range_sorted(df, order).withColumn("_place", F.monotonically_increasing_id()))
+    placed = keep(range_sorted(df, order).withColumn("_place", F.monotonically_increasing_id()))
     placed = placed.withColumn("_part", F.shiftright("_place", ROW_BITS))
     sizes = dict(placed.groupBy("_part").count().collect())
     number = f"_offset + (_place & {2**ROW_BITS - 1}L) + {first} AS {name}"

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatbook import schema
-from beatbook.operators import extract, preparation, quality
+from beatbook.operators import checksums, extract, preparation, quality
 from beatbook.plans import warehouse
-from beatbook.sources import files, formats, tables
+from beatbook.sources import files, formats, pages, tables
 from beatbook.sources.catalog import CatalogDatabase
 from beatbook.sources.published import Progress, PublishedFolder
-from beatbook.workspace import concurrently, local_frame, materialize, output_folder
+from beatbook.workspace import concurrently, local_frame, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -83,6 +83,8 @@ def extract_verification(
     and the first lines in ``report.txt`` and every page's size and checksum in ``pages``.
     """
     lines = tables.extract_lines(spark, data_dir)
+    landed = tables.pages_folder(spark, data_dir)
+    digests = pages.page_checksums(spark, landed) if landed else checksums.file_checksums(lines)
     started = datetime.now(UTC)
     folder = f"{output_folder(spark, output_dir, 'extract_verification')}/verification-{started:%Y%m%dT%H%M%S.%fZ}"
     checks, first_lines, _ = concurrently(
@@ -90,7 +92,7 @@ def extract_verification(
         [
             lambda: formats.store(extract.verify_lines(lines, expected), f"{folder}/checks"),
             extract.data_lines(lines).orderBy("line_id").limit(PREVIEW_LINES).collect,
-            lambda: formats.write_csv(extract.page_checksums(lines), f"{folder}/pages"),
+            lambda: formats.write_csv(digests, f"{folder}/pages"),
         ],
     )
     report = [f"Extract in {data_dir}, verified at {started:%Y-%m-%d %H:%M:%S} UTC", ""]
@@ -106,9 +108,9 @@ def extract_pages_merge(spark: SparkSession, data_dir: str, output_dir: str | No
 
     It is written in parts; joined in the order of their names, they are the merged file.
     """
-    merged = materialize(extract.merge_pages(tables.extract_lines(spark, data_dir)))
+    merged = extract.merge_pages(tables.extract_lines(spark, data_dir))
     path = f"{output_folder(spark, output_dir, 'extract_pages_merge')}/merged"
-    merged.orderBy("merged_no").select("line").write.mode("overwrite").text(path)
+    merged.select("line").write.mode("overwrite").text(path)
     log.info("Merged %d lines into %s", merged.count(), path)
     return merged
 

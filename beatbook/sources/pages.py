@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.operators.checksums import file_checksums
 from beatbook.workspace import materialize
 
 _PLACED_TEXT = (
@@ -41,6 +42,13 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     return number_lines(spark.read.text(folder).selectExpr(*_PLACED_TEXT))
 
 
+def page_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines, size and MD5 of each page, byte for byte as it landed."""
+    text = spark.read.text(folder, lineSep="\n")
+    lines = text.selectExpr(*_PLACED_TEXT, "_metadata.file_size", "monotonically_increasing_id() AS read_no")
+    return file_checksums(lines, order=["split_start", "read_no"])
+
+
 def stream_pages(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The pages that land in ``folder``, for :func:`number_lines` to take batch by batch."""
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder).selectExpr(*_PLACED_TEXT)

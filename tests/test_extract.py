@@ -91,10 +91,36 @@ def test_the_verification_report_has_checks_first_lines_and_checksums(spark, dat
     assert (page["size_bytes"], page["md5"]) == (str(len(content)), hashlib.md5(content).hexdigest())
 
 
-def test_a_long_page_is_digested_in_parts(spark, data):
-    lines = tables.extract_lines(spark, data(extract_lines=pages(a=["1", "2", "3"])))
-    digests = "".join(hashlib.md5(part).hexdigest() for part in (b"1\n2\n", b"3\n"))
-    assert extract.page_checksums(lines, 2).first().md5 == f"{hashlib.md5(digests.encode()).hexdigest()}-2"
+def recorded_checksums(spark, data_dir, out):
+    ingest.extract_verification(spark, data_dir, out)
+    [folder] = Path(out).glob("verification-*")
+    rows = (row for part in (folder / "pages").glob("*.csv") for row in csv.DictReader(part.open()))
+    return {row["file_name"]: (int(row["size_bytes"]), row["md5"]) for row in rows}
+
+
+def test_a_long_table_of_lines_has_the_plain_checksum_of_its_file(spark, data, out):
+    lines = [str(number) for number in range(100_001)]
+    content = "".join(f"{line}\n" for line in lines).encode()
+    assert recorded_checksums(spark, data(extract_lines=pages(a=lines, b=[""])), out) == {
+        "a.csv": (len(content), hashlib.md5(content).hexdigest()),
+        "b.csv": (1, hashlib.md5(b"\n").hexdigest()),
+    }
+
+
+def test_landed_pages_have_the_size_and_checksum_of_their_bytes(spark, tmp_path, out):
+    contents = {
+        "long.csv": "".join(f"{number}\n" for number in range(100_001)).encode(),
+        "windows.csv": b"a,b\r\n1,2\r\n\r\n",
+        "unfinished.csv": b"a,b\n1,\r2",
+        "marked.csv": b"\xef\xbb\xbfa,b\n\xff\xfe\n\n",
+        "marked and unfinished.csv": b"\xef\xbb\xbfa",
+    }
+    (tmp_path / "extract").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "extract" / name).write_bytes(content)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        recorded = recorded_checksums(spark, str(tmp_path), out)
+    assert recorded == {name: (len(content), hashlib.md5(content).hexdigest()) for name, content in contents.items()}
 
 
 def test_the_merged_parts_are_the_lines_in_order(spark, small_dir, out):
