@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from beatbook import schema
 from beatbook.functions.values import all_present, percent
+from beatbook.operators.joins import join_per_key
+from beatbook.operators.ordering import range_sorted
 from beatbook.workspace import materialize
 
 VERSION_ORDER = ["updated_on", "update_id"]
@@ -104,3 +106,47 @@ def tally_changes(winners: DataFrame, keys: Sequence[str]) -> DataFrame:
     taken = f"{', '.join(f'stored_{key}' for key in keys)}, IF(is_new, 0L, -1L), IF(stored_arrest, -1L, 0L)"
     names = ", ".join([*keys, "total_crimes", "arrests"])
     return winners.selectExpr(f"stack(2, {added}, {taken}) AS ({names})").where("total_crimes != 0")
+
+
+def version_history(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each id's versions in order, without those that change nothing but ``updated_on``.
+
+    Adds ``version_no``, ``valid_until``, ``is_current`` and ``changed_columns``. An id may have a great many
+    versions, so they are range-sorted and compared piece by piece. Only the ends of the pieces meet in one task.
+    """
+    content = [column for column in schema.COLUMNS if column not in ("id", "updated_on")]
+    versions = as_versions(stored).unionByName(delivered_once(updates.where(IS_VALID), schema.COLUMNS))
+    version = f"struct({', '.join([*VERSION_ORDER, *content])}) AS version"
+    pieces = materialize(
+        range_sorted(versions, ["id", *VERSION_ORDER]).selectExpr("id", "spark_partition_id() AS piece", version)
+    )
+    in_piece, over_pieces = "OVER (PARTITION BY id, piece ORDER BY version)", "OVER (PARTITION BY id ORDER BY piece)"
+    keys = ["id", "piece"]
+
+    def with_neighbours(rows: DataFrame, summary: list[str], carried: list[str]) -> DataFrame:
+        """Add to the rows of each piece what is ``carried`` over from a ``summary`` of the id's other pieces."""
+        ends = rows.groupBy(*keys).agg(F.expr("count(*) AS weight"), *map(F.expr, summary))
+        cut = ends.selectExpr(*keys, "weight", *carried, "count(*) OVER (PARTITION BY id) > 1 AS is_cut")
+        return join_per_key(rows, cut.where("is_cut").drop("is_cut"), keys, "left", spread_by="version.update_id")
+
+    changes = ", ".join(f"IF(version.{column} <=> before.{column}, NULL, '{column}')" for column in content)
+    kept = materialize(
+        with_neighbours(pieces, ["max(version) AS last"], [f"lag(last) {over_pieces} AS carried"])
+        .selectExpr(*keys, "version", f"coalesce(lag(version) {in_piece}, carried) AS before")
+        .selectExpr(*keys, "version", f"IF(before IS NULL, NULL, concat_ws(',', {changes})) AS changed_columns")
+        .where("changed_columns IS NULL OR changed_columns != ''")
+    )
+    carried = [f"sum(weight) {over_pieces} - weight AS earlier", f"lead(first) {over_pieces} AS carried"]
+    return (
+        with_neighbours(kept, ["min(version) AS first"], carried)
+        .selectExpr(
+            "*",
+            f"CAST(coalesce(earlier, 0) + row_number() {in_piece} AS INT) AS version_no",
+            f"coalesce(lead(version) {in_piece}, carried) AS after",
+        )
+        .selectExpr(
+            *("id", "version_no", "version.update_id"),
+            *(f"version.{column}" for column in schema.COLUMNS if column != "id"),
+            *("after.updated_on AS valid_until", "after IS NULL AS is_current", "changed_columns"),
+        )
+    )

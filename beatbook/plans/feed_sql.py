@@ -11,6 +11,7 @@ from beatbook.plans.shared_sql import (
     percent,
     stacked,
 )
+from beatbook.schema import COLUMNS
 
 MERGED_INCIDENTS = f"""
     SELECT {ALL_COLUMNS},
@@ -86,3 +87,21 @@ YEARLY_MIX_CHANGE = f"""
     FROM shares FULL JOIN earlier USING (column_name, year, category)
     GROUP BY 1, 2 HAVING count(share) > 0
 """
+
+_COMPARED = [column for column in COLUMNS if column not in ("id", "updated_on")]
+_IN_ORDER = "WINDOW own AS (PARTITION BY id ORDER BY updated_on NULLS FIRST, update_id NULLS FIRST)"
+_CHANGES = ", ".join(f"IF({column} IS DISTINCT FROM lag({column}) OVER own, '{column}', NULL)" for column in _COMPARED)
+
+VERSION_HISTORY = f"""
+    WITH versions AS (
+        SELECT NULL::BIGINT AS update_id, {ALL_COLUMNS} FROM incidents
+        UNION SELECT update_id, {ALL_COLUMNS} FROM incident_updates
+        WHERE id IS NOT NULL AND primary_type IS NOT NULL AND arrest IS NOT NULL AND domestic IS NOT NULL
+    ), compared AS (
+        SELECT *, IF(row_number() OVER own = 1, NULL, concat_ws(',', {_CHANGES})) AS changed_columns
+        FROM versions {_IN_ORDER}
+    )
+    SELECT id, (row_number() OVER own)::INT AS version_no, * EXCLUDE (id, changed_columns),
+        lead(updated_on) OVER own AS valid_until, lead(id) OVER own IS NULL AS is_current, changed_columns
+    FROM compared WHERE changed_columns IS DISTINCT FROM '' {_IN_ORDER}
+"""

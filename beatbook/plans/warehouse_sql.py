@@ -31,3 +31,10 @@ YEARS_AFTER_OVERWRITE = f"""
     WHERE NOT EXISTS (SELECT 1 FROM batch WHERE batch.year IS NOT DISTINCT FROM incidents.year)
     GROUP BY year
 """
+
+REOPENED_OBJECTS = f"""
+    SELECT object_name, row_count, column_count, NULL::INT AS partition_count, NULL::INT AS bucket_count,
+        0::BIGINT AS differing_rows, 0::BIGINT AS rewritten_files
+    FROM ({CATALOG_OBJECTS})
+    UNION ALL SELECT 'incidents_optimized', count(*), 22, count(DISTINCT [year])::INT, 22, 0, 0 FROM incidents
+"""

@@ -1,14 +1,28 @@
-"""A database in Spark's catalog, whose tables are all external: dropping one never deletes data."""
+"""A database in Spark's catalog, whose tables are all external: dropping one never deletes data.
+
+Spark's own catalog lives in memory unless the session has a metastore. So each definition is also noted beside
+the tables, and a later run can reopen them all from that folder alone.
+"""
 
 import hashlib
+import json
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatbook.functions.values import literal, quoted
-from beatbook.sources import formats
+from beatbook.sources import files, formats
+from beatbook.sources.published import PublishedFolder
+
+log = logging.getLogger(__name__)
+
+# Stands for the database in a noted view, so that it can be reopened under any name.
+_OWN_DATABASE = "`${database}`."
 
 
 @dataclass(frozen=True)
@@ -27,8 +41,34 @@ class CatalogDatabase:
         """Without a ``name``, one is derived from ``output_dir``, so that runs in other folders never collide."""
         self.spark = spark
         self.location = f"{output_dir}/tables"
+        self._notes = f"{output_dir}/definitions"
         self.name = name or f"beatbook_{hashlib.sha256(output_dir.encode()).hexdigest()[:12]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {literal(self.location)}")
+        if name and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            log.warning("The database %s ends with this process; CatalogDatabase.reopen restores it", name)
+
+    @classmethod
+    def reopen(cls, spark: SparkSession, output_dir: str, name: str | None = None) -> "CatalogDatabase":
+        """Declare again all that was published under ``output_dir``, touching no data. Missing files are an error."""
+        database = cls(spark, files.qualified(spark, output_dir), name)
+        notes = {table: files.read_json(spark, path) for table, path in database._note_paths().items()}
+        if not notes:
+            raise FileNotFoundError(f"Nothing has been published in {output_dir}")
+        for table, note in notes.items():
+            if "path" in note:
+                if files.count_data_files(spark, note["path"]) < note["files"]:
+                    raise FileNotFoundError(f"Files of the table {table} are missing from {note['path']}")
+                database._create_table(table, note["path"], note["columns"], note["storage"])
+        for view, note in notes.items():
+            if "query" in note:
+                database._create_view(view, note["query"].replace(_OWN_DATABASE, f"{quoted(database.name)}."))
+        return database
+
+    def _note_paths(self) -> dict[str, str]:
+        return {name.removesuffix(".json"): f"{self._notes}/{name}" for name in files.names_in(self.spark, self._notes)}
+
+    def _note(self, table: str, **definition: object) -> None:
+        files.write_text(self.spark, f"{self._notes}/{table}.json", json.dumps(definition))
 
     def identifier(self, table: str) -> str:
         return f"{quoted(self.name)}.{quoted(table)}"
@@ -54,19 +94,46 @@ class CatalogDatabase:
         details = self._details(table)
         if details["Type"] == "VIEW":
             return "view"
-        return "table" if details["Location"].endswith(f"/tables/{table}") else "external"
+        return "table" if f"/tables/{table}/" in f"{details['Location']}/" else "external"
+
+    def layout_of(self, table: str) -> tuple[int | None, int | None]:
+        """How many partitions the catalog lists for a table, and how many buckets it declares, if any."""
+        details = self._details(table)
+        partitions = f"SHOW PARTITIONS {self.identifier(table)}"
+        return (
+            self.spark.sql(partitions).count() if "# Partition Information" in details else None,
+            int(details["Num Buckets"]) if "Num Buckets" in details else None,
+        )
+
+    def _exists(self, table: str) -> bool:
+        """Someone else's managed table is refused, as replacing it would delete its files."""
+        exists = self.spark.catalog.tableExists(self.identifier(table))
+        if exists and self._details(table)["Type"] != "EXTERNAL":
+            raise ValueError(f"{self.name}.{table} is not an external table, so it is not replaced")
+        return exists
 
     def drop(self, table: str) -> None:
-        """Forget a table and keep its files. Someone else's managed table is refused, as its files would go."""
-        if self.spark.catalog.tableExists(self.identifier(table)):
-            if self._details(table)["Type"] != "EXTERNAL":
-                raise ValueError(f"{self.name}.{table} is not an external table, so it is not replaced")
+        """Take a table out of the catalog. Its files stay, and so does its note for :meth:`reopen`."""
+        if self._exists(table):
             self.spark.sql(f"DROP TABLE {self.identifier(table)}")
 
-    def _declare(self, table: str, path: str, schema: StructType, storage: str) -> DataFrame:
+    def _create_table(self, table: str, path: str, columns: str, storage: str) -> None:
         self.drop(table)
-        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
         self.spark.sql(f"CREATE TABLE {self.identifier(table)} ({columns}) USING {storage} LOCATION {literal(path)}")
+        if "PARTITIONED BY" in storage:
+            self.spark.catalog.recoverPartitions(self.identifier(table))
+
+    def _declare(self, table: str, path: str, schema: StructType, storage: str) -> DataFrame:
+        """A table that keeps its columns and format is only pointed at the files, so readers never miss it."""
+        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+        noted = files.read_json(self.spark, f"{self._notes}/{table}.json") or {}
+        same = (noted.get("columns"), noted.get("storage")) == (columns, storage) and "PARTITIONED BY" not in storage
+        if same and self._exists(table) and self.read(table).columns == schema.names:
+            self.spark.sql(f"ALTER TABLE {self.identifier(table)} SET LOCATION {literal(path)}")
+            self.spark.catalog.refreshTable(self.identifier(table))
+        else:
+            self._create_table(table, path, columns, storage)
+        self._note(table, path=path, columns=columns, storage=storage, files=files.count_data_files(self.spark, path))
         return self.read(table)
 
     def declare_parquet(self, table: str, path: str, schema: StructType) -> DataFrame:
@@ -83,21 +150,20 @@ class CatalogDatabase:
             f"parquet PARTITIONED BY ({quoted(layout.partition_by)})"
             f" CLUSTERED BY ({quoted(layout.bucket_by)}) INTO {layout.buckets} BUCKETS"
         )
-        self._declare(table, self.folder(table), schema, storage)
-        self.spark.catalog.recoverPartitions(self.identifier(table))
-        return self.read(table)
+        return self._declare(table, self.folder(table), schema, storage)
+
+    def _write_aside(self, table: str, write: Callable[[str], None]) -> str:
+        """Write a new edition beside the live one, which stays readable whatever happens to the write."""
+        self._exists(table)
+        return PublishedFolder(self.spark, self.folder(table)).publish(write)
 
     def replace(self, table: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as a Snappy Parquet table."""
-        self.drop(table)
-        formats.write_folder(df, self.folder(table))
-        return self.declare_parquet(table, self.folder(table), df.schema)
+        return self.declare_parquet(table, self._write_aside(table, partial(formats.write_folder, df)), df.schema)
 
     def replace_delimited(self, table: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as a table of delimited text."""
-        self.drop(table)
-        formats.write_csv(df, self.folder(table))
-        return self.declare_csv(table, self.folder(table), df.schema)
+        return self.declare_csv(table, self._write_aside(table, partial(formats.write_csv, df)), df.schema)
 
     def replace_bucketed(self, table: str, df: DataFrame, layout: Layout) -> DataFrame:
         """Store ``df`` partitioned and bucketed.
@@ -118,8 +184,13 @@ class CatalogDatabase:
             .bucketBy(layout.buckets, layout.bucket_by)
             .saveAsTable(self.identifier(table))
         )
-        return self.read(table)
+        return self.declare_bucketed(table, df.schema, layout)
 
-    def replace_view(self, view: str, query: str) -> DataFrame:
+    def _create_view(self, view: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier(view)} AS {query}")
+
+    def replace_view(self, view: str, query: str) -> DataFrame:
+        """Views may read the tables of this database and files, but not other views."""
+        self._create_view(view, query)
+        self._note(view, query=query.replace(f"{quoted(self.name)}.", _OWN_DATABASE))
         return self.read(view)

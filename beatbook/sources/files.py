@@ -3,8 +3,9 @@
 import json
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -23,6 +24,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a small folder; none if it is missing."""
+    system, location = _locate(spark, folder)
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location)) if system.exists(location) else []
+
+
+def count_data_files(spark: SparkSession, path: str) -> int:
+    """How many files a reader would find under ``path``; 0 if it is missing."""
+    if not exists(spark, path):
+        return 0
+    return len(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).inputFiles())
+
+
 class TemporaryFolder:
     """A folder with a new name under ``parent``. It is removed on request, or else when the application ends."""
 
@@ -85,6 +99,11 @@ class Listing:
     fingerprint: str
 
 
+def describe(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the files at these URIs, without opening them."""
+    return spark.read.format("binaryFile").load([unquote(path) for path in paths]).drop("content")
+
+
 def listing(spark: SparkSession, path: str) -> Listing:
     """Describe the data files under ``path`` without opening them."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)

@@ -32,6 +32,7 @@ STATEMENTS = {
     ingest.ingest_stage_run: ingest_sql.INGEST_RECONCILIATION,
     warehouse.warehouse_publish: warehouse_sql.CATALOG_OBJECTS,
     warehouse.optimized_table_build: warehouse_sql.YEAR_DISTRICT_CONTENTS,
+    warehouse.catalog_reopen: warehouse_sql.REOPENED_OBJECTS,
     warehouse.csv_table_export: warehouse_sql.EXPORTED_ROWS,
     warehouse.year_partition_overwrite: warehouse_sql.YEARS_AFTER_OVERWRITE,
     profiling.staging_validation_report: profiling_sql.VALIDATION_REPORT,
@@ -75,6 +76,7 @@ STATEMENTS = {
     evaluation.calibration_table: evaluation_sql.CALIBRATION_BANDS,
     evaluation.priority_gains: evaluation_sql.PRIORITY_GAINS,
     feed.incident_upsert: feed_sql.MERGED_INCIDENTS,
+    feed.incident_history: feed_sql.VERSION_HISTORY,
     feed.incremental_summary_refresh: feed_sql.RECOUNTED_SUMMARY,
     feed.late_arrest_report: feed_sql.LABEL_CHANGES,
     feed.cold_start_report: feed_sql.UNSEEN_CATEGORIES,

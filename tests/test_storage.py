@@ -84,6 +84,35 @@ def test_publishing_twice_gives_the_same_catalog_and_dropping_keeps_files(spark,
     assert data_files(f"{out}/tables/{warehouse.SAMPLE}")
 
 
+def test_a_failed_replacement_leaves_the_old_table_and_a_good_one_never_drops_it(spark, out, monkeypatch):
+    catalog = catalog_of(spark, out)
+    catalog.replace("served", spark.range(3))
+    with pytest.raises(Exception, match="disk full"):
+        catalog.replace("served", spark.range(9).selectExpr("IF(id < 8, id, raise_error('disk full')) AS id"))
+    assert catalog.read("served").count() == 3
+
+    with monkeypatch.context() as patched:
+        patched.setattr(catalog, "drop", None)
+        assert catalog.replace("served", catalog.read("served").union(spark.range(2))).count() == 5
+    assert catalog.replace("served", spark.range(1).selectExpr("'other' AS name")).columns == ["name"]
+
+
+def test_reopening_twice_changes_nothing_and_missing_files_are_an_error(spark, small_dir, out):
+    with pytest.raises(FileNotFoundError, match="Nothing has been published"):
+        CatalogDatabase.reopen(spark, out, "too_early")
+    warehouse.optimized_table_build(spark, small_dir, out)
+    stored = data_files(out)
+    for _ in range(2):
+        later = CatalogDatabase.reopen(spark, out, "a_later_run")
+    assert data_files(out) == stored and later.kind(warehouse.BALANCE) == "view"
+    catalog_of(spark, out).drop(warehouse.OPTIMIZED)
+    assert sum(row.record_count for row in later.read(warehouse.BALANCE).collect()) > 0
+
+    next(iter(stored)).unlink()
+    with pytest.raises(FileNotFoundError, match="are missing"):
+        CatalogDatabase.reopen(spark, out, "a_later_run")
+
+
 def test_a_managed_table_is_never_replaced(spark, out):
     catalog = catalog_of(spark, out)
     spark.range(3).write.saveAsTable(catalog.identifier("precious"))
