@@ -3,24 +3,24 @@
 A session window would put a busy block in one task and could not count distinct ids. But reports of one
 calendar day are always in the same run, so runs are chained from one row per block and day, of which the
 calendar allows only so many.
-"""
 
-from functools import partial
+Nor are a run's ids ever recounted. Each day's ids are tallied by the day on which they were last seen on that
+block before. An id counts in a run on the one day whose earlier sighting, if any, lies before the run.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions import times
-from beatbook.operators.joins import join_per_key
 from beatbook.streaming.feed import read_feed
 from beatbook.streaming.running import Flow, Pace, run_flows
 from beatbook.streaming.tables import MergedTable
-from beatbook.workspace import concurrently, materialize, output_folder
+from beatbook.workspace import materialize, output_folder
 
 MAX_GAP_MILLIS = times.DAY_MILLIS
 
-_SIGHTINGS = "block STRING, day BIGINT, id BIGINT"
-_SPANS = "block STRING, day BIGINT, first_date BIGINT, last_date BIGINT, weight BIGINT"
+_SIGHTINGS = "id BIGINT, block STRING, day BIGINT"
+_SPANS = "block_hash BIGINT, block STRING, day BIGINT, seen_on BIGINT, first_date BIGINT, last_date BIGINT, ids BIGINT"
 _BURST_DAYS = "block STRING, day BIGINT, as_of BIGINT, run_first BIGINT, run_last BIGINT, incident_count BIGINT"
 
 
@@ -28,9 +28,23 @@ def _day_of(date: str) -> str:
     return times.floor_to(date, MAX_GAP_MILLIS)
 
 
-def _span_per_day(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("block", "day").agg(
-        F.expr("min(first_date) AS first_date"), F.expr("max(last_date) AS last_date"), F.expr("sum(weight) AS weight")
+def _merge_spans(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("block_hash", "block", "day", "seen_on").agg(
+        F.expr("min(first_date) AS first_date"), F.expr("max(last_date) AS last_date"), F.expr("sum(ids) AS ids")
+    )
+
+
+def _tally_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """What the ``arrived`` sightings change in the tallies, given the ``earlier`` ones of the same ids."""
+    before = "OVER (PARTITION BY block, id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        earlier.selectExpr("*", "true AS is_old")
+        .unionByName(arrived.selectExpr("*", "false AS is_old"))
+        .groupBy("block", "id", "day")
+        .agg(F.expr("max(is_old) AS is_old"))
+        .selectExpr("*", f"max(day) {before} AS seen_on", f"max(IF(is_old, day, NULL)) {before} AS was_seen_on")
+        .where("NOT (is_old AND seen_on <=> was_seen_on)")
+        .selectExpr("block", "day", "stack(2, seen_on, 1L, was_seen_on, IF(is_old, -1L, 0L)) AS (seen_on, ids)")
     )
 
 
@@ -39,46 +53,48 @@ def _latest_per_day(days: DataFrame) -> DataFrame:
     return days.groupBy("block", "day").agg(latest).select("block", "day", "latest.*")
 
 
-def _days_of_changed_runs(days: DataFrame, changed: DataFrame) -> DataFrame:
-    """Chain each block's days into runs, and keep the days of the runs that contain a ``changed`` day."""
+def _days_of_changed_bursts(spans: DataFrame, changed: DataFrame) -> DataFrame:
+    """Chain each block's days into runs, and keep the days of those with several ids and a ``changed`` day."""
+    earlier_days = "PARTITION BY block ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     in_order, run = "PARTITION BY block ORDER BY day", "PARTITION BY block, run_first"
-    continues = f"first_date - lag(last_date) OVER ({in_order}) <= {MAX_GAP_MILLIS}"
+    continues = f"first_date - max(last_date) OVER ({earlier_days}) <= {MAX_GAP_MILLIS}"
     return (
-        days.join(changed.selectExpr("block", "day", "true AS is_changed"), ["block", "day"], "left")
+        spans.join(changed.selectExpr("block", "day", "true AS is_changed").distinct(), ["block", "day"], "left")
         .selectExpr("*", f"IF({continues}, NULL, first_date) AS starts")
         .selectExpr("*", f"max(starts) OVER ({in_order}) AS run_first")
-        .selectExpr("*", f"max(last_date) OVER ({run}) AS run_last", f"max(is_changed) OVER ({run}) AS run_changed")
-        .where("run_changed")
-        .select("block", "day", "weight", "run_first", "run_last")
+        .selectExpr(
+            *("block", "day", "first_date", "run_first"),
+            f"max(last_date) OVER ({run}) AS run_last",
+            f"sum(IF(seen_on >= {_day_of('run_first')}, 0, ids)) OVER ({run}) AS incident_count",
+            f"max(is_changed) OVER ({run}) AS run_changed",
+        )
+        .where("run_changed AND incident_count > 1 AND first_date IS NOT NULL")
     )
 
 
 class Bursts:
-    """Each batch recounts just the runs that it touches.
+    """A batch reads the earlier sightings of its own ids and the days of its own blocks, and no other history.
 
     It writes a run over all of its days, which retires any run that a late report has joined to an earlier one.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._sightings = MergedTable(spark, f"{root}/sightings", _SIGHTINGS, lambda rows: rows.distinct())
-        self._spans = MergedTable(spark, f"{root}/spans", _SPANS, _span_per_day)
+        self._sightings = MergedTable(spark, f"{root}/sightings", _SIGHTINGS, lambda rows: rows.distinct(), "id")
+        self._spans = MergedTable(spark, f"{root}/spans", _SPANS, _merge_spans, sorted_by="block_hash")
         self._burst_days = MergedTable(spark, f"{root}/burst_days", _BURST_DAYS, _latest_per_day)
 
     def store(self, reports: DataFrame, batch: int) -> None:
-        dated = reports.selectExpr("block", f"{_day_of('date')} AS day", "id", "date")
-        spans = dated.selectExpr("block", "day", "date AS first_date", "date AS last_date", "1L AS weight")
-        writes = [partial(self._spans.write, spans, batch), partial(self._sightings.write, dated.drop("date"), batch)]
-        changed, _ = concurrently(self.spark, writes)
-
-        runs = materialize(_days_of_changed_runs(self._spans.read(matching=changed.select("block")), changed))
-        counts = (
-            join_per_key(self._sightings.unmerged(), runs, ["block", "day"], "inner", spread_by="id")
-            .groupBy("block", "run_first")
-            .agg(F.expr("count(DISTINCT id) AS incident_count"))
-            .where("incident_count > 1")
-        )
-        self._burst_days.write(runs.join(counts, ["block", "run_first"]).selectExpr("*", f"{batch}L AS as_of"), batch)
+        dated = materialize(reports.selectExpr("id", "block", f"{_day_of('date')} AS day", "date"), self.spark)
+        arrived = self._sightings.write(dated.drop("date"), batch)
+        tallies = _tally_changes(self._sightings.unmerged(batch, matching=arrived.select("id", "block")), arrived)
+        # A day's first and last time are kept in its row without an earlier sighting.
+        spans = dated.selectExpr("block", "day", "date AS first_date", "date AS last_date", "0L AS ids")
+        changes = spans.unionByName(tallies, allowMissingColumns=True).withColumn("block_hash", F.xxhash64("block"))
+        changed = self._spans.write(changes, batch).where("first_date IS NOT NULL")
+
+        days = self._spans.read(batch + 1, matching=changed.select("block_hash", "block"))
+        self._burst_days.write(_days_of_changed_bursts(days, changed).selectExpr("*", f"{batch}L AS as_of"), batch)
 
     def read(self) -> DataFrame:
         first_days = self._burst_days.read().where(f"day = {_day_of('run_first')}")

@@ -11,14 +11,22 @@ from beatbook.operators import extract
 from beatbook.operators.joins import join_per_key
 from beatbook.plans.ingest import QUARANTINE
 from beatbook.sources import pages, tables
+from beatbook.sources.catalog import CatalogDatabase
 from beatbook.streaming.running import Flow, Pace, run_flows
 from beatbook.streaming.tables import BatchLog, MergedTable, tally_table
 from beatbook.workspace import concurrently, materialize, output_folder
 
+STAGING_VIEW = "staging"
 # Lines of raw pages are numbered in the order of their batches, each of which has this many ids to itself.
 LINE_IDS_PER_BATCH = 10**12
 
-_STAGED = StructType([*schema.STAGING.fields, *(schema.EXTRACT_LINES[column] for column in extract.POSITION_COLUMNS)])
+_STAGED = StructType([*schema.STAGING.fields, *schema.EXTRACT_LINES.fields]).add("download_no", "long")
+# Which of two lines keeps an id. Raw pages have no download order but that of their names, and all have number 0.
+_PRECEDENCE = "struct(download_no, file_name, line_no, line_id)"
+_FIRST_LINE_PER_ID = (
+    f"SELECT first.* FROM (SELECT min_by(struct({', '.join(_STAGED.names)}), {_PRECEDENCE}) AS first"
+    " FROM {rows} GROUP BY id)"
+)
 _IS_VALID = "line_no != 1 AND problems = ''"
 _IS_INVALID = "line_no != 1 AND problems != ''"
 
@@ -32,39 +40,39 @@ _COUNTS = {
 }
 
 
-def _first_line_per_id(lines: DataFrame) -> DataFrame:
-    first = F.expr(f"min_by(struct({', '.join(_STAGED.names)}), line_id) AS first")
-    return lines.groupBy("id").agg(first).select("first.*")
-
-
 class LiveStaging:
     """A staging table with one row per id, its quarantine, and a count of both per file.
 
-    A valid line holds its id only until a valid line with a lower ``line_id`` lands. It then moves to the
-    quarantine, without its text, and its file's counts are corrected.
+    A valid line holds its id only until an earlier valid line lands: one with a lower ``line_id``, or for raw
+    pages one that comes first by file name and line. It then moves to the quarantine, and its file's counts
+    are corrected.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
-        self.accepted = MergedTable(spark, f"{root}/staging", _STAGED, _first_line_per_id)
+        self.catalog = CatalogDatabase(spark, root, database)
+        self.accepted = MergedTable(spark, f"{root}/staging", _STAGED, _FIRST_LINE_PER_ID, sorted_by="id")
         self.rejected = BatchLog(spark, f"{root}/quarantine", QUARANTINE)
         self.files = tally_table(spark, f"{root}/files", {"file_name": "STRING"}, list(_COUNTS))
 
+    def show(self) -> None:
+        self.accepted.show_as(self.catalog, STAGING_VIEW, schema.COLUMNS)
+
     def _outrun(self, valid: DataFrame, batch: int) -> DataFrame:
-        """The lines, of this batch or accepted earlier, that now lose their id to a lower line."""
-        columns = ["id", "arrest", *extract.POSITION_COLUMNS]
-        holders = self.accepted.read(before=batch, matching=valid.select("id").distinct())
-        contenders = valid.select(*columns, "line").unionByName(holders.select(*columns), allowMissingColumns=True)
+        """The lines, of this batch or accepted earlier, that now lose their id to an earlier line."""
+        columns = ["id", "arrest", "download_no", *schema.EXTRACT_LINES.names]
+        holders = self.accepted.read(before=batch, matching=valid.select("id"))
+        contenders = valid.select(*columns).union(holders.select(*columns))
         contested = (
             contenders.groupBy("id")
-            .agg(F.expr("min(line_id) AS first_line_id"), F.expr("count(*) AS weight"))
+            .agg(F.expr(f"min_by(line_id, {_PRECEDENCE}) AS first_line_id"), F.expr("count(*) AS weight"))
             .where("weight > 1")
         )
         rivals = join_per_key(contenders, contested, ["id"], "inner", spread_by="line_id")
-        return rivals.where("line_id > first_line_id")
+        return rivals.where("line_id != first_line_id")
 
-    def store_lines(self, lines: DataFrame, batch: int) -> None:
-        checked = materialize(extract.check_lines(lines), self.spark)
+    def store_lines(self, lines: DataFrame, batch: int, download_no: str = "line_id") -> None:
+        checked = materialize(extract.check_lines(lines.selectExpr("*", f"{download_no} AS download_no")), self.spark)
         valid = checked.where(_IS_VALID)
         outrun = materialize(self._outrun(valid, batch)).withColumn("problems", F.lit(extract.DUPLICATE))
 
@@ -75,17 +83,22 @@ class LiveStaging:
 
         changes = {self.accepted: valid, self.rejected: rejects, self.files: counts}
         concurrently(self.spark, [partial(table.write, rows, batch) for table, rows in changes.items()])
+        self.show()
 
     def store_pages(self, text: DataFrame, batch: int) -> None:
-        self.store_lines(pages.number_lines(text, first_line_id=batch * LINE_IDS_PER_BATCH + 1), batch)
+        self.store_lines(pages.number_lines(text, first_line_id=batch * LINE_IDS_PER_BATCH + 1), batch, "0L")
 
 
 def stream_extract_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Load lines as they land, by the rules of ``extract_load``, and account for every line of every file."""
+    """Load lines as they land, by the rules of ``extract_load``, and account for every line of every file.
+
+    The view ``staging`` has the accepted records, one per id.
+    """
     root = output_folder(spark, output_dir, "stream_extract_ingest")
-    staging = LiveStaging(spark, root)
+    staging = LiveStaging(spark, root, database)
+    staging.show()
     if folder := tables.pages_folder(spark, data_dir):
         flow = Flow("pages", pages.stream_pages(spark, folder, pace.files_per_batch), staging.store_pages)
     else:

@@ -1,9 +1,6 @@
 """Live views of the change feed."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from beatbook import schema
 from beatbook.functions import times
@@ -27,6 +24,13 @@ _STATE = """
     id BIGINT, update_id BIGINT, updated_on BIGINT, primary_type STRING, district INT, arrest BOOLEAN,
     versions BIGINT, first_arrest_at TIMESTAMP_NTZ
 """
+_MERGED_STATES = f"""
+    SELECT id, version.*, versions, first_arrest_at FROM (
+        SELECT id, {revisions.newest(_STATE_COLUMNS)} AS version, sum(versions) AS versions,
+            min(first_arrest_at) AS first_arrest_at
+        FROM {{rows}} GROUP BY id
+    )
+"""
 _QUALITY_FLAGS = {
     "total_rows": "true",
     "invalid_rows": f"NOT {revisions.IS_VALID}",
@@ -41,38 +45,42 @@ def read_feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return tables.stream_table(spark, data_dir, "incident_updates", pace.files_per_batch)
 
 
-def _version_table(spark: SparkSession, path: str, columns: dict[str, str]) -> MergedTable:
+def _version_table(spark: SparkSession, path: str, columns: dict[str, str], sorted_by: str | None) -> MergedTable:
     """A table of each id's newest version; ``columns`` maps what it keeps of it to its type."""
     types = {"id": "BIGINT", **dict.fromkeys(VERSION_ORDER, "BIGINT"), **columns}
     described = ", ".join(f"{column} {kind}" for column, kind in types.items())
-    return MergedTable(spark, path, described, partial(revisions.newest_versions, columns=list(columns)))
-
-
-def _merge_states(states: DataFrame) -> DataFrame:
-    return (
-        states.groupBy("id")
-        .agg(
-            F.expr(f"{revisions.newest(_STATE_COLUMNS)} AS version"),
-            F.expr("sum(versions) AS versions"),
-            F.expr("min(first_arrest_at) AS first_arrest_at"),
-        )
-        .select("id", "version.*", "versions", "first_arrest_at")
-    )
+    newest = f"SELECT id, {revisions.newest(list(columns))} AS version FROM {{rows}} WHERE id IS NOT NULL GROUP BY id"
+    return MergedTable(spark, path, described, f"SELECT id, version.* FROM ({newest})", sorted_by)
+
+
+def _shown_flow(view: str, rows: DataFrame, table: MergedTable, catalog: CatalogDatabase) -> Flow:
+    """A flow that merges ``rows`` into ``table`` and keeps a view of it, which a restart restores at once."""
+
+    def store(changes: DataFrame, batch: int) -> None:
+        table.write(changes, batch)
+        table.show_as(catalog, view)
+
+    table.show_as(catalog, view)
+    return Flow(view, rows, store)
 
 
 def stream_incident_state(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each incident's newest version, its number of versions, and when an arrest was first reported."""
+    """Keep each incident's newest version, its number of versions, and when an arrest was first reported.
+
+    The view ``incident_state`` has one row per id.
+    """
     root = output_folder(spark, output_dir, "stream_incident_state")
-    state = MergedTable(spark, f"{root}/incident_state", _STATE, _merge_states)
+    state = MergedTable(spark, f"{root}/incident_state", _STATE, _MERGED_STATES)
     versions = (
         read_feed(spark, data_dir, pace)
         .where("id IS NOT NULL")
         .selectExpr("id", *VERSION_ORDER, *_STATE_COLUMNS, "IF(arrest, published_at, NULL) AS first_arrest_at")
     )
     new_versions = first_arrivals(versions).selectExpr("*", "1L AS versions")
-    run_flows(spark, root, [Flow("state", new_versions, state.write)], pace)
+    flow = _shown_flow("incident_state", new_versions, state, CatalogDatabase(spark, root, database))
+    run_flows(spark, root, [flow], pace)
     return state.read()
 
 
@@ -88,7 +96,7 @@ def stream_district_rates(
     root = output_folder(spark, output_dir, "stream_district_rates")
     serving = serving or CatalogDatabase(spark, root, database)
     counted = {"district": "INT", "arrest": "BOOLEAN"}
-    versions = _version_table(spark, f"{root}/versions", counted)
+    versions = _version_table(spark, f"{root}/versions", counted, sorted_by="id")
     tallies = tally_table(spark, f"{root}/tallies", {"district": "INT"}, ["total_crimes", "arrests"])
 
     def rates() -> DataFrame:
@@ -159,19 +167,26 @@ def stream_quality_monitor(
 
 
 def stream_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    database: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Score updates as they arrive, and keep the chance of an arrest for each incident's newest version.
 
     Without a ``model_dir``, the first run trains the boosted trees, and restarts go on with that model for
-    as long as the stored incidents stay the same.
+    as long as the stored incidents stay the same. The view ``current_scores`` has one row per id.
     """
     root = output_folder(spark, output_dir, "stream_scoring")
     model = training.load_model(saved_boosted_model(spark, data_dir, root, model_dir))
     kept = {"district": "INT", "probability": "DOUBLE", "prediction": "DOUBLE"}
-    current = _version_table(spark, f"{root}/scores", kept)
+    current = _version_table(spark, f"{root}/scores", kept, sorted_by=None)
 
     arrivals = read_feed(spark, data_dir, pace).where(f"id IS NOT NULL AND {IS_COMPLETE}")
     scores = training.score(model, arrivals.select("id", *VERSION_ORDER, *SOURCE_COLUMNS))
-    run_flows(spark, root, [Flow("scores", scores.select("id", *VERSION_ORDER, *kept), current.write)], pace)
+    catalog = CatalogDatabase(spark, root, database)
+    flow = _shown_flow("current_scores", scores.select("id", *VERSION_ORDER, *kept), current, catalog)
+    run_flows(spark, root, [flow], pace)
     return current.read().drop("updated_on")

@@ -11,11 +11,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from beatbook.operators.summaries import add_tallies
+from beatbook.plans import ingest
 from beatbook.sources import files
 from beatbook.sources.catalog import CatalogDatabase
 from beatbook.streaming import bursts, bursts_sql, extract, extract_sql, feed, feed_sql, running
 from beatbook.streaming.running import Pace
-from beatbook.streaming.tables import MergedTable
+from beatbook.streaming.tables import MergedTable, covering_ranges
 from beatbook.workspace import local_frame
 from tests.builders import DAY, HEADER, csv_line, land, millis, odd_tables, pages, update
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -74,26 +75,85 @@ def test_a_late_report_joins_two_runs(spark, tmp_path, out):
     assert_same_rows(joined.collect(), [("001XX N FIRST ST", datetime(2020, 1, 1), datetime(2020, 1, 5), 5)])
 
 
+def test_an_id_counts_once_in_a_run_however_its_days_arrive(spark, tmp_path, out):
+    for part, sightings in enumerate([[(1, 0), (1, 4), (2, 4)], [(1, 2), (3, 0), (1, 0)], [(1, 1), (4, 3)]]):
+        reports = [update(10 * part + place, id, date=day * DAY) for place, (id, day) in enumerate(sightings)]
+        data_dir = land(tmp_path, "incident_updates", str(part), reports)
+        assert_matches_sql(bursts.stream_block_bursts(spark, data_dir, out), data_dir, bursts_sql.BLOCK_BURSTS)
+
+
 def test_a_lower_line_that_lands_later_takes_the_id(spark, tmp_path, out):
     lines = pages(first=[HEADER, csv_line(1)], second=[HEADER, csv_line(1, arrest="true"), "?"])
     extract.stream_extract_ingest(spark, land(tmp_path, "extract_lines", "early", lines[2:]), out)
     counts = extract.stream_extract_ingest(spark, land(tmp_path, "extract_lines", "late", lines[:2]), out)
     assert_same_rows(counts.collect(), [("first.csv", 1, 1, 0, 0, 0), ("second.csv", 2, 0, 1, 1, 0)])
 
-    staging = extract.LiveStaging(spark, out)
+    staging = extract.LiveStaging(spark, files.qualified(spark, out))
     assert [(row.id, row.line_id) for row in staging.accepted.read().collect()] == [(1, 20)]
+    assert [(row.id, row.arrest) for row in staging.catalog.read(extract.STAGING_VIEW).collect()] == [(1, False)]
     assert_same_rows(
-        staging.rejected.read().select("line_id", "problems").collect(),
-        [(40, "id:duplicate_id"), (50, "line:malformed")],
+        staging.rejected.read().select("line_id", "line", "problems").collect(),
+        [(40, csv_line(1, arrest="true"), "id:duplicate_id"), (50, "?", "line:malformed")],
     )
 
 
-def test_raw_pages_are_loaded_in_the_order_in_which_they_land(spark, tmp_path, out):
+@pytest.mark.parametrize("order", [("a.csv", "z.csv"), ("z.csv", "a.csv")])
+def test_raw_pages_in_either_order_give_the_rows_of_a_batch_load(spark, tmp_path, out, order):
+    contents = {"z.csv": [HEADER, csv_line(1, arrest="true"), ""], "a.csv": [HEADER, csv_line(1), csv_line(2)]}
     (tmp_path / "extract").mkdir()
-    for name, lines in {"z.csv": [HEADER, csv_line(1), ""], "a.csv": [HEADER, csv_line(1), csv_line(2)]}.items():
-        (tmp_path / "extract" / name).write_text("\n".join(lines) + "\n")
+    for name in order:
+        (tmp_path / "extract" / name).write_text("\n".join(contents[name]) + "\n")
         counts = extract.stream_extract_ingest(spark, str(tmp_path), out)
-    assert_same_rows(counts.collect(), [("z.csv", 2, 1, 0, 1, 0), ("a.csv", 2, 1, 1, 0, 0)])
+    assert_same_rows(counts.collect(), [("z.csv", 2, 0, 1, 1, 0), ("a.csv", 2, 2, 0, 0, 0)])
+    staged = CatalogDatabase(spark, files.qualified(spark, out)).read(extract.STAGING_VIEW)
+    assert_same_rows(staged.collect(), ingest.extract_load(spark, str(tmp_path)).collect())
+
+
+def test_the_state_view_has_one_row_per_id_and_can_be_reopened(spark, tmp_path, out):
+    for version in range(2):
+        revised = [update(version, 1, district=version), update(10 + version, 10 + version)]
+        state = feed.stream_incident_state(spark, land(tmp_path, "incident_updates", str(version), revised), out)
+    for catalog in (CatalogDatabase(spark, files.qualified(spark, out)), CatalogDatabase.reopen(spark, out, "live")):
+        assert_same_rows(catalog.read("incident_state").collect(), state.collect())
+    assert state.count() == 3
+
+
+def rows_scanned(df):
+    """How many rows the files yield when a plan with one scan is run."""
+    scan = df._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    scan.executeColumnar().count()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+@pytest.mark.parametrize("job", [feed.stream_district_rates, extract.stream_extract_ingest, bursts.stream_block_bursts])
+def test_a_small_file_on_a_long_history_reads_little_of_it(spark, tmp_path, out, monkeypatch, job):
+    table, statement = STREAMS[job]
+    ids = [*range(30_000), 7, 29_000, 30_000]
+    if table == "extract_lines":
+        rows = pages(all=[HEADER, *map(csv_line, ids)])
+    else:
+        rows = [update(number, id, block=str(id // 3), date=number * DAY // 2) for number, id in enumerate(ids)]
+    job(spark, land(tmp_path, table, "history", rows[:-3]), out)
+
+    unmerged, scanned = MergedTable.unmerged, []
+
+    def measured(self, before=None, matching=None):
+        found = unmerged(self, before, matching)
+        if found.inputFiles() and self.sorted_by:
+            scanned.append(rows_scanned(found))
+        return found
+
+    monkeypatch.setattr(MergedTable, "unmerged", measured)
+    data_dir = land(tmp_path, table, "latest", rows[-3:])
+    assert_matches_sql(job(spark, data_dir, out), data_dir, statement)
+    assert scanned and max(scanned) <= 3100
+
+
+def test_ranges_cover_every_number_and_skip_the_widest_gaps(spark):
+    wanted = [-(2**63), 2**63 - 1, *(step**8 for step in range(200))]
+    covered = covering_ranges(local_frame(spark, [(number,) for number in wanted], "id BIGINT"), "id")
+    numbers = local_frame(spark, [(number,) for number in [*wanted, -5, 199**8 - 9]], "id BIGINT")
+    assert sorted(row.id for row in numbers.where(covered).collect()) == sorted(wanted)
 
 
 def test_a_paced_stream_takes_new_files_until_it_is_stopped(spark, tmp_path, out):
@@ -130,10 +190,10 @@ def test_the_serving_table_follows_a_moved_incident(spark, tmp_path, out):
 
 def test_compaction_keeps_sums_even_when_its_batch_is_repeated(spark, out):
     table = MergedTable(
-        spark, out, "key INT, n BIGINT", partial(add_tallies, keys=["key"], counts=["n"]), compact_after=2
+        spark, out, "key INT, n BIGINT", partial(add_tallies, keys=["key"], counts=["n"]), merged_at_once=2
     )
     for batch in (0, 1, 2, 2, 3, 4, 4, 5):
         table.write(local_frame(spark, [(None, 1), (batch % 2, 10)], "key INT, n BIGINT"), batch)
     assert_same_rows(table.read().collect(), [(None, 6), (0, 30), (1, 30)])
     assert_same_rows(table.read(before=5).collect(), [(None, 5), (0, 30), (1, 20)])
-    assert len({Path(path).parent for path in table.read().inputFiles()}) == 3
+    assert {Path(path).parent.name for path in table.read().inputFiles()} == {"level2-0", "level1-2"}
