@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.geo import SEMI_MAJOR_AXIS, earth_centred
 from beatbook.operators.components import with_component
 from beatbook.operators.joins import join_per_key
-from beatbook.workspace import materialize
+from beatbook.workspace import Stored, materialize, store
 
 AXES = ("x", "y", "z")
 POINTS_PER_LEAF = 32
@@ -39,10 +39,20 @@ class _Neighbourhoods:
     def __init__(self, radius: float, points_per_leaf: int):
         self.radius = float(radius)
         self.points_per_leaf = points_per_leaf
+        self._level_tables: list[Stored] = []
         self.cell_side = 0.999 * radius / math.sqrt(3)
         if SEMI_MAJOR_AXIS / self.cell_side >= 2 ** (_CELL_BITS - 1) - 1:
             raise ValueError(f"A radius of {radius} m is too small to number the cells of the Earth")
 
+    def _for_level(self, table: Stored) -> DataFrame:
+        """The rows of a table that is needed only until the boxes have been split once more."""
+        self._level_tables.append(table)
+        return table.rows
+
+    def _free_level(self) -> None:
+        while self._level_tables:
+            self._level_tables.pop().free()
+
     def _index(self, axis: str, level: int) -> str:
         return f"floor({axis} / {self.cell_side!r}D * {2.0**level!r}D)"
 
@@ -56,7 +66,7 @@ class _Neighbourhoods:
     def _parts(self, targets: DataFrame, level: int) -> DataFrame:
         """The crowded boxes of a level with their tight bounds, and the other points as boxes of no size."""
         placed = targets.selectExpr("tag", "weight", *AXES, *self._boxes(_BOX, level))
-        crowded = materialize(
+        boxes = store(
             placed.groupBy("tag", *_BOX)
             .agg(
                 F.expr("count(*) AS points"),
@@ -66,6 +76,7 @@ class _Neighbourhoods:
             )
             .where(f"points > {self.points_per_leaf} AND {level} < {_DEEPEST_LEVEL}")
         )
+        crowded = self._for_level(boxes)
         bounds = (f"{axis} AS {end}_{axis}" for end in ("low", "high") for axis in AXES)
         single = placed.join(crowded, _BOX, "anti").selectExpr("tag", *_BOX, "1L AS points", "weight", *bounds)
         return crowded.unionByName(single)
@@ -82,7 +93,7 @@ class _Neighbourhoods:
 
     def _by_parent(self, straddling: DataFrame, targets: DataFrame, level: int) -> DataFrame:
         """The parts of the boxes that straddle some point's reach, by the box that they are part of."""
-        opened = materialize(straddling.select(*_KEY).distinct())
+        opened = self._for_level(store(straddling.select(*_KEY).distinct()))
         members = targets.selectExpr("*", *self._boxes(_KEY, level - 1)).join(opened, _KEY, "semi")
         parents = (f"shiftright({box}, 1) AS {key}" for box, key in zip(_BOX, _KEY))
         return self._parts(members, level).selectExpr("*", *parents)
@@ -108,19 +119,23 @@ class _Neighbourhoods:
                     F.expr("sum(IF(inside, 0, weight)) AS uncertain"),
                 )
             )
-            tallies = materialize(weighed.where(f"found + uncertain >= {enough}").drop("uncertain"))
-            reached.append(tallies.where(f"found >= {enough}").select("point", "tag"))
-            undecided = tallies.where(f"found < {enough}")
-            if undecided.isEmpty():
+            possible = weighed.where(f"found + uncertain >= {enough}").drop("uncertain")
+            tallies = store(possible, undecided=f"count_if(found < {enough})")
+            reached.append(tallies.rows.where(f"found >= {enough}").select("point", "tag"))
+            if not tallies.measures["undecided"]:
                 break
-            askers = materialize(
+            undecided = tallies.rows.where(f"found < {enough}")
+            straddling = store(
                 self._in_reach(askers.join(undecided, "point", "semi"), parts.where("points > 1"))
                 .where("NOT inside")
                 .selectExpr("point", *AXES, "tag", *(f"{box} AS {key}" for box, key in zip(_BOX, _KEY)))
                 .join(undecided, ["point", "tag"])
                 .drop("tag")
             )
+            self._free_level()
+            askers = self._for_level(straddling)
             parts = self._by_parent(askers, targets, next_level)
+        self._free_level()
         return reduce(DataFrame.union, reached)
 
 
@@ -139,13 +154,13 @@ def density_clusters(
     """
     near = _Neighbourhoods(radius, points_per_leaf)
     positioned = incidents.where("latitude IS NOT NULL AND longitude IS NOT NULL").select("id", "latitude", "longitude")
-    points = materialize(
+    distinct = store(
         positioned.groupBy("latitude", "longitude")
         .agg(F.expr("min(id) AS point"), F.expr("count(*) AS weight"))
-        .selectExpr("*", *(f"{value} AS {axis}" for axis, value in zip(AXES, earth_centred("latitude", "longitude"))))
+        .selectExpr("*", *(f"{value} AS {axis}" for axis, value in zip(AXES, earth_centred("latitude", "longitude")))),
+        incidents="coalesce(sum(weight), 0)",
     )
-    total = points.selectExpr("coalesce(sum(weight), 0)").first()[0]
-    enough = max(min_neighbours, math.ceil(min_share * total))
+    points, enough = distinct.rows, max(min_neighbours, math.ceil(min_share * distinct.measures["incidents"]))
 
     dense = near.reaching(points, points.selectExpr("*", "0L AS tag"), enough)
     cores = materialize(
@@ -155,7 +170,7 @@ def density_clusters(
     # A cell's core points are connected anyway, so the graph is one of cells, and far smaller than one of points.
     touched = near.reaching(points, cores, 1)
     links = touched.join(cores.selectExpr("point", "tag AS a"), "point").selectExpr("a", "tag AS b")
-    cells = with_component(cores.groupBy("tag").agg(F.expr("min(point) AS first_id")), "tag", links)
+    cells = materialize(with_component(cores.groupBy("tag").agg(F.expr("min(point) AS first_id")), "tag", links))
     names = cells.groupBy("component").agg(F.expr("min(first_id) AS cluster_id"), F.expr("count(*) AS weight"))
     clusters = materialize(join_per_key(cells, names, ["component"], "inner", spread_by="tag"))
 

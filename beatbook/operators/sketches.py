@@ -1,6 +1,7 @@
 """Estimates with stated error bounds, for tables too large to profile exactly on every run.
 
-Each reads every row, but shuffles only summaries whose size does not grow with the table.
+Each reads every row, in the scan's own splits, and shuffles only summaries. Those are merged in two levels: by
+lanes, and then over the lanes. So no task takes in a summary from every split, and a lost task repeats little.
 """
 
 import math
@@ -12,19 +13,19 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.values import all_present, literal
 from beatbook.operators import metrics
-from beatbook.workspace import cluster_width, materialize
+from beatbook.workspace import materialize
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 HLL_BITS = 14
 # A frequent-items sketch with M counters is off by at most 3.5 / M of all rows.
 FREQUENT_ITEMS_ERROR_FACTOR = 3.5
 AUC_BIN_COUNTS = (2**13, 2**20)
-SKETCH_TASKS_PER_CORE = 2
+LANES = 32
 
 
-def _for_sketching(df: DataFrame) -> DataFrame:
-    """Every task sends its sketches to one last task, so their number must follow the cluster and not the data."""
-    return df.coalesce(SKETCH_TASKS_PER_CORE * cluster_width(df.sparkSession))
+def _in_lanes(df: DataFrame) -> DataFrame:
+    """Add ``lane``. Which rows share one has no bearing on a merged sketch's error bound."""
+    return df.selectExpr("*", f"spark_partition_id() % {LANES} AS lane")
 
 
 def distinct_counts(df: DataFrame, period: str, counted: dict[str, Sequence[str]]) -> DataFrame:
@@ -34,8 +35,8 @@ def distinct_counts(df: DataFrame, period: str, counted: dict[str, Sequence[str]
     """
     hashes = {name: f"IF({all_present(own)}, xxhash64({', '.join(own)}), NULL)" for name, own in counted.items()}
     sketches = (
-        _for_sketching(df)
-        .groupBy(period)
+        _in_lanes(df.select(period, *{column for own in counted.values() for column in own} - {period}))
+        .groupBy(period, "lane")
         .agg(
             F.expr("count(*) AS row_count"),
             *(F.expr(f"hll_sketch_agg({value}, {HLL_BITS}) AS {name}") for name, value in hashes.items()),
@@ -54,20 +55,34 @@ def distinct_counts(df: DataFrame, period: str, counted: dict[str, Sequence[str]
 
 
 def percentiles(df: DataFrame, features: Sequence[str], by: str, rank_error: float = 0.0005) -> DataFrame:
-    """Percentiles 1 to 99 of each feature per group, each off by at most ``rank_error`` of the group in rank."""
-    shares = ", ".join(f"{percentile / 100!r}D" for percentile in range(1, 100))
+    """Percentiles 1 to 99 of each feature per group, each off by at most ``rank_error`` of the group in rank.
+
+    A lane is summed up by evenly spaced quantiles, each standing for an equal share of its rows. Half the error
+    goes to finding those, and half to their spacing.
+    """
+    points = math.ceil(2 / rank_error)
+    spaced = f"array({', '.join(f'{point / points!r}D' for point in range(1, points + 1))})"
     listed = ", ".join(
-        f"named_struct('feature', {literal(feature)}, 'value_count', count({feature}), 'estimates',"
-        f" percentile_approx(CAST({feature} AS DOUBLE), array({shares}), {math.ceil(1 / rank_error)}))"
+        f"named_struct('feature', {literal(feature)}, 'lane_count', count({feature}), 'points',"
+        f" percentile_approx(CAST({feature} AS DOUBLE), {spaced}, {points}))"
         for feature in features
     )
     return (
-        _for_sketching(df)
-        .groupBy(by)
+        _in_lanes(df.select(by, *features))
+        .groupBy(by, "lane")
         .agg(F.expr(f"array({listed}) AS features"))
         .selectExpr(by, "inline(features)")
-        .selectExpr("feature", by, "value_count", "posexplode(estimates) AS (position, estimate)")
-        .selectExpr("feature", by, "position + 1 AS percentile", "value_count", "estimate")
+        .selectExpr(by, "feature", "lane_count", "explode(points) AS point")
+        .groupBy("feature", by, "point")
+        .agg(F.expr("sum(lane_count) AS weight"))
+        .selectExpr("*", f"sum(weight) OVER (PARTITION BY feature, {by} ORDER BY point) AS so_far")
+        .selectExpr("*", f"sum(weight) OVER (PARTITION BY feature, {by}) AS total")
+        .selectExpr("*", "(so_far - weight) * 100 div total + 1 AS first", "least(so_far * 100 div total, 99) AS last")
+        .where("first <= last")
+        .selectExpr(
+            *("feature", by, "explode(sequence(int(first), int(last))) AS percentile"),
+            *(f"total div {points} AS value_count", "point AS estimate"),
+        )
     )
 
 
@@ -77,9 +92,13 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.001) -> DataFrame
     The sketch's error is held to an eighth of ``share``, and values are reported from three quarters of it.
     """
     counters = math.ceil(8 * FREQUENT_ITEMS_ERROR_FACTOR / share)
+    summary = F.expr(f"approx_top_k_accumulate({column}, {counters}) AS sketch"), F.expr("count(*) AS rows")
+    lanes = _in_lanes(df.select(column).where(f"{column} IS NOT NULL")).groupBy("lane").agg(*summary).drop("lane")
+    # Combining takes at least one sketch, so an empty one is always there.
     return (
-        _for_sketching(df.where(f"{column} IS NOT NULL"))
-        .selectExpr(f"approx_top_k({column}, {math.ceil(2 / share)}, {counters}) AS top", "count(*) AS total_rows")
+        lanes.union(df.limit(0).agg(*summary))
+        .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(rows) AS total_rows")
+        .selectExpr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)}) AS top", "total_rows")
         .selectExpr(f"inline(top) AS ({column}, estimated_count)", "total_rows")
         .where(f"estimated_count >= {0.75 * share!r}D * total_rows")
     )

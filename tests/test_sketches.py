@@ -55,6 +55,16 @@ def test_percentiles_are_within_their_rank_error(spark, request, folder):
         assert row.value_count == len(own) and below < at_most and below <= rank + error and at_most >= rank - error
 
 
+def test_percentiles_hold_over_many_lanes_of_unequal_size(spark):
+    rows = spark.range(0, 200_000, numPartitions=40).where("id < 20000 OR id % 10 = 0").selectExpr("id", "0 AS all")
+    values = sorted(row.id for row in rows.collect())
+    estimates = sketches.percentiles(rows, ["id"], "all").collect()
+    assert sorted(row.percentile for row in estimates) == list(range(1, 100))
+    for row in estimates:
+        assert row.value_count == len(values)
+        assert abs(values.index(row.estimate) + 1 - row.percentile * len(values) / 100) <= 0.0005 * len(values)
+
+
 def assert_heavy_hitters(found, blocks):
     counts = Counter(block for block in blocks if block is not None)
     total = sum(counts.values())
