@@ -19,7 +19,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -99,7 +99,7 @@ def materialize_with_size(df: DataFrame) -> tuple[DataFrame, int]:
 
 @dataclass(frozen=True)
 class Stored:
-    """A scratch table, and the aggregates that were taken as it was written."""
+    """A scratch table, and some aggregates of it."""
 
     rows: DataFrame
     measures: dict
@@ -110,12 +110,16 @@ class Stored:
 
 
 def store(df: DataFrame, **measures: str) -> Stored:
-    """:func:`materialize` for loops: the write also takes ``count`` and the given SQL aggregates, at no extra job."""
-    spark, seen = df.sparkSession, Observation()
-    folder = _new_scratch(spark)
+    """:func:`materialize` a table that can be freed, and take its ``count`` and the given SQL aggregates.
+
+    They are read from the stored columns. An ``Observation`` would save that job, but a session that has run
+    one can no longer apply MLlib models that keep a training summary.
+    """
+    folder = _new_scratch(df.sparkSession)
+    df.write.parquet(f"{folder.path}/rows")
+    rows = df.sparkSession.read.schema(df.schema).parquet(f"{folder.path}/rows")
     aggregates = (F.expr(aggregate).alias(name) for name, aggregate in {"count": "count(*)", **measures}.items())
-    df.observe(seen, *aggregates).write.parquet(f"{folder.path}/rows")
-    return Stored(spark.read.schema(df.schema).parquet(f"{folder.path}/rows"), seen.get, folder)
+    return Stored(rows, rows.agg(*aggregates).first().asDict(), folder)
 
 
 def ship_library(spark: SparkSession) -> None:
