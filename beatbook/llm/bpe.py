@@ -5,7 +5,7 @@ rank first and then leftmost. A merge relinks the list and queues the two new pa
 are skipped when they come up. Decoding joins the vocabulary's strings.
 
 Normalising a text and splitting it into words are left to the steps that the vocabulary file names, so that
-they use the same Unicode tables as the tokenizer itself. Each task does that, and merges, once per distinct word.
+they use the same Unicode tables as the tokenizer itself. A worker remembers the ids of the words that it has met.
 
 Odd input: a null text is empty and has no tokens. Bytes that are not UTF-8 count as U+FFFD. The string of a
 special token in a text is that token. Null ids and those outside the vocabulary decode to nothing. Each row is
@@ -41,6 +41,8 @@ GONE = -1
 
 # How vocabularies with word ends split a text. Those without leave it to the byte-level step.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORD_SPLIT = {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True}
+SINGLE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
 # In byte-level vocabularies, printable Latin-1 bytes stand for themselves and the others for U+0100 onward.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -56,22 +58,32 @@ _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _is_plain_word = re.compile(f" ?[{_LATIN_LETTERS}]+").fullmatch
 
 
+def _splits_as_expected(spec: dict) -> bool:
+    """Whether the file's steps are one of the two usual kinds, for which texts may be cut between words."""
+    splitter, normaliser = spec["pre_tokenizer"] or {}, spec["normalizer"] or {"normalizers": []}
+    *splits, last = splitter.get("pretokenizers", [splitter])
+    changes = normaliser.get("normalizers", [normaliser])
+    if last.get("type") != "ByteLevel" or last["add_prefix_space"]:
+        return False
+    if last.get("use_regex", True):
+        return not splits and all(change["type"] == "NFC" for change in changes)
+    harmless = ({"type": "NFC"}, {"type": "Lowercase"}, SINGLE_SPACES)
+    return splits == [WORD_SPLIT] and all(change in harmless for change in changes)
+
+
 def _check_supported(spec: dict) -> None:
     model = spec["model"]
     options = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
     special_options = ("single_word", "lstrip", "rstrip", "normalized")
-    splitter = spec["pre_tokenizer"] or {}
-    steps = splitter.get("pretokenizers", [splitter])
     if (
         model["type"] != "BPE"
         or any(model.get(option) for option in options)
         or any(set(token["content"]) & set(f" \n{_MARKS}") for token in spec["added_tokens"])
         or any(token.get(option) for token in spec["added_tokens"] for option in special_options)
-        or [step.get("add_prefix_space") for step in steps if step.get("type") == "ByteLevel"] != [False]
-        or [pattern for step in steps if (pattern := step.get("pattern"))] not in ([], [{"Regex": WORD_PATTERN}])
+        or not _splits_as_expected(spec)
         or (spec["decoder"] or {"type": "ByteLevel"})["type"] != "ByteLevel"
     ):
-        raise ValueError("Only byte-level BPE vocabularies are supported, with or without word ends")
+        raise ValueError("Only plain byte-level BPE vocabularies are supported, with or without word ends")
 
 
 class BytePairTokenizer:

@@ -60,10 +60,13 @@ def test_any_ids_decode_like_the_library(pair):
     assert decoded == [library.decode(ids, skip_special_tokens=False) for ids in lists]
 
 
-def test_other_kinds_of_vocabulary_are_refused(spark):
+@pytest.mark.parametrize(
+    "step", [{"pre_tokenizer": {"type": "Whitespace"}}, {"normalizer": {"type": "Prepend", "prepend": "_"}}]
+)
+def test_other_kinds_of_vocabulary_are_refused(step):
     spec = json.loads(read_vocabulary(jobs.BYTE_VOCABULARY))
     with pytest.raises(ValueError, match="byte-level"):
-        bpe.encode(documents(spark, []), json.dumps({**spec, "pre_tokenizer": {"type": "Whitespace"}}).encode())
+        bpe.BytePairTokenizer(json.dumps(spec | step).encode())
 
 
 def test_byte_level_tokens_decode_to_their_text_in_spark(spark):
