@@ -12,14 +12,15 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssemble
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.values import filled_category, literal
 from beatbook.ml.stages import EarthCentredEncoder, time_encoders
-from beatbook.operators.categories import index_categories
+from beatbook.operators.categories import count_categories, index_categories
 from beatbook.operators.preparation import MODEL_INPUTS, named
 from beatbook.schema import CATEGORICAL_COLUMNS
+from beatbook.workspace import store
 
 INPUT_GROUPS = {
     "categorical": CATEGORICAL_COLUMNS,
@@ -29,6 +30,7 @@ INPUT_GROUPS = {
 }
 INPUTS = [name for group in INPUT_GROUPS.values() for name in group]
 NUMERIC_INPUTS = [name for name in INPUTS if name not in CATEGORICAL_COLUMNS]
+_CATEGORY_TEXTS = {column: filled_category(column) for column in CATEGORICAL_COLUMNS}
 
 # A fitted encoding travels to every task as part of the model, so it has to stay the size of a model.
 MAX_SLOTS = 1_000_000
@@ -42,57 +44,43 @@ def feature_inputs(incidents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def category_index(train: DataFrame) -> DataFrame:
     """The categories of the categorical inputs, numbered by their frequency in ``train``."""
-    return index_categories(train, {column: filled_category(column) for column in CATEGORICAL_COLUMNS})
+    return index_categories(train, _CATEGORY_TEXTS)
 
 
-def slot_statistics(train: DataFrame, threshold: float = 0.0) -> DataFrame:
+def slot_statistics(train: DataFrame, threshold: float = 0.0, inputs: Sequence[str] = INPUTS) -> DataFrame:
     """Every possible slot with its sample variance over ``train``, and whether that is above ``threshold``.
 
-    No vector is built: a category's variance follows from its count.
+    Slots go by ``input_no``, descending ``row_count`` and ``category``. No vector is built: a category's variance
+    follows from its count.
     """
-    categories = (
-        category_index(train)
-        .selectExpr("*", "sum(row_count) OVER (PARTITION BY column_name) AS rows")
-        .selectExpr(
-            "column_name AS input",
-            "category",
-            "category_no AS place",
-            "rows",
-            "IF(row_count = rows, 0D, row_count / rows * (rows - row_count) / (rows - 1)) AS slot_variance",
-        )
+    counts = store(count_categories(train, _CATEGORY_TEXTS), values="coalesce(sum(row_count), 0)")
+    rows = f"{counts.measures['values'] // len(_CATEGORY_TEXTS)}L"
+    categories = counts.rows.where(F.col("column_name").isin(*inputs)).selectExpr(
+        "column_name AS input",
+        "category",
+        "row_count",
+        f"IF(row_count = {rows}, 0D, row_count / {rows} * ({rows} - row_count) / ({rows} - 1)) AS slot_variance",
     )
     listed = ", ".join(
         f"named_struct('input', '{name}', 'variance', IF(min({name}) = max({name}), 0D, var_samp({name})))"
-        for name in NUMERIC_INPUTS
+        for name in inputs
+        if name not in CATEGORICAL_COLUMNS
     )
     numerics = (
         feature_inputs(train)
-        .selectExpr("count(*) AS rows", f"array({listed}) AS slots")
-        .selectExpr("rows", "inline(slots)")
-        .selectExpr("input", "CAST(NULL AS STRING)", "0", "rows", "variance")
+        .selectExpr(f"array({listed}) AS slots")
+        .selectExpr("inline(slots)")
+        .selectExpr("input", "CAST(NULL AS STRING)", rows, "variance")
     )
     return categories.union(numerics).selectExpr(
         "*",
-        f"array_position(array({', '.join(map(literal, INPUTS))}), input) AS input_no",
+        f"{rows} AS rows",
+        f"array_position(array({', '.join(map(literal, inputs))}), input) AS input_no",
         "concat_ws('=', input, category) AS feature_name",
         f"coalesce(slot_variance > {float(threshold)!r}D, false) AS kept",
     )
 
 
-def collect_slots(slots: DataFrame) -> list[Row]:
-    """Fetch the rows that describe an encoding, refusing more than a model can hold."""
-    rows = slots.limit(MAX_SLOTS + 1).collect()
-    if len(rows) > MAX_SLOTS:
-        raise ValueError(f"More than {MAX_SLOTS} categories: one of the categorical columns is not a category")
-    return rows
-
-
-def categories_by_column(index: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """A category index as each column's categories in order."""
-    rows = sorted(collect_slots(index), key=lambda row: row.category_no)
-    return {column: [row.category for row in rows if row.column_name == column] for column in columns}
-
-
 def as_nominal(column: str, values: int) -> Column:
     """Tell MLlib how many values a column of category numbers has, without listing their names in every plan."""
     return F.col(column).alias(column, metadata={"ml_attr": {"type": "nominal", "num_vals": values}})
@@ -110,7 +98,7 @@ class CategoryCoder:
             ]
         )
 
-    def numbers(self, df: DataFrame) -> DataFrame:
+    def _numbers(self, df: DataFrame) -> DataFrame:
         """Add ``<column>_idx``."""
         sized = [as_nominal(f"{column}_idx", len(labels) + 1) for column, labels in self.categories.items()]
         return self._indexers.transform(df).select(*df.columns, *sized)
@@ -119,7 +107,7 @@ class CategoryCoder:
         """Add the vector ``<column>_hot``, which is all zeros for an unknown category."""
         no_slots = array_to_vector(F.expr("CAST(array() AS ARRAY<DOUBLE>)"))
         columns = [column for column, labels in self.categories.items() if labels]
-        coded = self.numbers(df).withColumns({f"{c}_hot": no_slots for c in self.categories if c not in columns})
+        coded = self._numbers(df).withColumns({f"{c}_hot": no_slots for c in self.categories if c not in columns})
         if not columns:
             return coded
         encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in columns], outputCols=[f"{c}_hot" for c in columns])
@@ -180,16 +168,21 @@ class IncidentEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
         "slots with no more variance than this are dropped",
         TypeConverters.toFloat,
     )
+    inputs = Param(Params._dummy(), "inputs", "the inputs to make slots of, in order", TypeConverters.toListString)
+    maxSlots = Param(Params._dummy(), "maxSlots", "more slots than this are an error", TypeConverters.toInt)
 
     @keyword_only
-    def __init__(self, *, varianceThreshold: float = 0.0):
+    def __init__(self, *, varianceThreshold: float = 0.0, inputs: list[str] = INPUTS, maxSlots: int = MAX_SLOTS):
         super().__init__()
-        self._setDefault(varianceThreshold=0.0)
+        self._setDefault(varianceThreshold=0.0, inputs=INPUTS, maxSlots=MAX_SLOTS)
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> IncidentEncoderModel:
-        slots = collect_slots(slot_statistics(dataset, self.getOrDefault(self.varianceThreshold)))
-        kept = sorted((slot for slot in slots if slot.kept), key=lambda slot: (slot.input_no, slot.place))
+        threshold, inputs, most = map(self.getOrDefault, (self.varianceThreshold, self.inputs, self.maxSlots))
+        slots = slot_statistics(dataset, threshold, inputs).where("kept").limit(most + 1).collect()
+        if len(slots) > most:
+            raise ValueError(f"More than {most} categories: raise maxSlots, or leave out the input that has them")
+        kept = sorted(slots, key=lambda slot: (slot.input_no, -slot.row_count, slot.category))
         if not kept:
             raise ValueError("No input varies over the training rows, so there is nothing to learn from")
         categories: dict[str, list[str]] = {}

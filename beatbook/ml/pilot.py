@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.values import all_present, flag
 from beatbook.ml import training
-from beatbook.ml.encoding import INPUT_GROUPS, CategoryCoder, categories_by_column
+from beatbook.ml.encoding import INPUT_GROUPS
 from beatbook.ml.stages import time_encoders
-from beatbook.operators.categories import index_categories
+from beatbook.operators.categories import category_counts, index_categories, with_category_numbers
 from beatbook.operators.preparation import CALENDAR_PARTS, complete_rows, named
 
 _CATEGORIES = {
@@ -29,50 +29,35 @@ _MEASURES = {
 }
 INDEX_COLUMNS = [f"{name}_idx" for name in _CATEGORIES]
 FEATURES = [*INPUT_GROUPS["cyclical"], *INDEX_COLUMNS, *_MEASURES]
-MIN_BINS = 32
 
 
-def untuned_classifiers(bins: int) -> dict[str, Estimator]:
-    """One model of each family at plain settings. Trees need as many ``bins`` as a category has values."""
+def untuned_classifiers() -> dict[str, Estimator]:
+    """One model of each family at plain settings."""
     return {
         training.LOGISTIC_NAME: training.logistic_regression(),
-        training.FOREST_NAME: training.random_forest(numTrees=50, maxDepth=5, maxBins=bins),
-        training.BOOSTED_NAME: training.boosted_trees(maxIter=50, maxDepth=5, maxBins=bins),
+        training.FOREST_NAME: training.random_forest(numTrees=50, maxDepth=5),
+        training.BOOSTED_NAME: training.boosted_trees(maxIter=50, maxDepth=5),
     }
 
 
-class PilotFeatures:
-    """Numbers the categories of all complete incidents; labels play no part in that."""
+def feature_table(incidents: DataFrame) -> DataFrame:
+    """``id``, the features in vector order and ``arrest_flag``, for complete incidents with projected coordinates.
 
-    def __init__(self, incidents: DataFrame):
-        self._complete = complete_rows(incidents)
-        self._coder = CategoryCoder(
-            categories_by_column(index_categories(self._complete, _CATEGORIES), list(_CATEGORIES))
-        )
-
-    def category_counts(self) -> dict[str, int]:
-        """How many values each index column can take, the one for null included."""
-        return {f"{name}_idx": len(labels) + 1 for name, labels in self._coder.categories.items()}
-
-    def table(self) -> DataFrame:
-        """``id``, the features in vector order and ``arrest_flag``, for incidents with projected coordinates."""
-        rows = self._complete.where(all_present(["x_coordinate", "y_coordinate"])).selectExpr(
-            "id", *named({**CALENDAR_PARTS, **_CATEGORIES, **_MEASURES}), f"{flag('arrest', 'INT')} AS arrest_flag"
-        )
-        encoded = self._coder.numbers(PipelineModel(time_encoders()).transform(rows))
-        features = (f"CAST({name} AS INT) AS {name}" if name in INDEX_COLUMNS else name for name in FEATURES)
-        return encoded.selectExpr("id", *features, "arrest_flag")
+    The categories of all complete incidents are numbered, null last; labels play no part in that.
+    """
+    complete = complete_rows(incidents)
+    index = index_categories(complete, _CATEGORIES)
+    rows = complete.where(all_present(["x_coordinate", "y_coordinate"])).selectExpr(
+        "id", *named({**CALENDAR_PARTS, **_CATEGORIES, **_MEASURES}), f"{flag('arrest', 'INT')} AS arrest_flag"
+    )
+    numbers = {
+        f"{name}_idx": F.coalesce(f"{name}_no", F.lit(count))
+        for name, count in category_counts(index, list(_CATEGORIES)).items()
+    }
+    encoded = PipelineModel(time_encoders()).transform(with_category_numbers(rows, index, list(_CATEGORIES), "id"))
+    return encoded.withColumns(numbers).select("id", *FEATURES, "arrest_flag")
 
-    def assemble(self, table: DataFrame, most_categories: int) -> DataFrame:
-        """Add ``features``. Trees split an index as a set of categories if it has at most ``most_categories``.
 
-        MLlib refuses wider ones, so these stay numbers, ordered by frequency.
-        """
-        nominal = [
-            {"idx": FEATURES.index(name), "num_vals": count}
-            for name, count in self.category_counts().items()
-            if 1 < count <= most_categories
-        ]
-        metadata = {"ml_attr": {"num_attrs": len(FEATURES), **({"attrs": {"nominal": nominal}} if nominal else {})}}
-        assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(table)
-        return assembled.withColumn("features", F.col("features").alias("features", metadata=metadata))
+def assemble(table: DataFrame) -> DataFrame:
+    """Add ``features``. An index is a number there, ordered by frequency, however many categories it has."""
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(table)

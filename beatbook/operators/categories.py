@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.values import literal
+from beatbook.operators.joins import join_per_key
+from beatbook.operators.ordering import numbered
+from beatbook.workspace import local_frame
 
 
 def stack_categories(df: DataFrame, columns: dict[str, str], keep: Sequence[str] = ()) -> DataFrame:
@@ -21,6 +24,30 @@ def count_categories(df: DataFrame, columns: dict[str, str], by: Sequence[str] =
 
 
 def index_categories(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Number each column's non-null categories from 0, the most frequent first and ties by code point."""
-    place = "row_number() OVER (PARTITION BY column_name ORDER BY row_count DESC, category)"
-    return count_categories(df, columns).where("category IS NOT NULL").selectExpr("*", f"{place} - 1 AS category_no")
+    """Number each column's non-null categories from 0, the most frequent first and ties by code point.
+
+    They are range-sorted, so a column may have any number of them.
+    """
+    counts = count_categories(df, columns).where("category IS NOT NULL")
+    placed = numbered(counts, ["column_name", F.desc("row_count"), "category"], "place")
+    # One row per column, which bounds the broadcast.
+    firsts = local_frame(
+        df.sparkSession, placed.groupBy("column_name").min("place").collect(), "column_name STRING, first_place BIGINT"
+    )
+    return placed.join(F.broadcast(firsts), "column_name").selectExpr(
+        *counts.columns, "CAST(place - first_place AS INT) AS category_no"
+    )
+
+
+def category_counts(index: DataFrame, columns: Sequence[str]) -> dict[str, int]:
+    """How many categories an index has for each of the columns."""
+    return dict.fromkeys(columns, 0) | dict(index.groupBy("column_name").count().collect())
+
+
+def with_category_numbers(df: DataFrame, index: DataFrame, columns: Sequence[str], spread_by: str) -> DataFrame:
+    """Add ``<column>_no`` for each text column, by a join to the index; null for a category that it lacks."""
+    for column in columns:
+        own = index.where(F.col("column_name") == column)
+        numbers = own.selectExpr(f"category AS {column}", f"category_no AS {column}_no", "row_count AS weight")
+        df = join_per_key(df, numbers, [column], "left", spread_by)
+    return df

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatbook.functions.values import filled_category
-from beatbook.ml import encoding, training
-from beatbook.ml.pilot import PilotFeatures
+from beatbook.ml import encoding, pilot, training
 from beatbook.ml.stages import EarthCentredEncoder, time_encoders
-from beatbook.operators import preparation, revisions
+from beatbook.operators import categories, preparation, revisions
+from beatbook.operators.ordering import numbered
 from beatbook.operators.preparation import CALENDAR_PARTS, LABEL, named
 from beatbook.schema import CATEGORICAL_COLUMNS
 from beatbook.sources import formats, tables
@@ -56,31 +56,23 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot encode the feed by the training categories, and describe each vector; an unseen category has no 1."""
-    coder = encoding.CategoryCoder(encoding.categories_by_column(category_index(spark, data_dir), CATEGORICAL_COLUMNS))
+    index = category_index(spark, data_dir)
     arrivals = revisions.delivered_once(tables.updates(spark, data_dir), CATEGORICAL_COLUMNS)
-    encoded = coder.one_hot(
-        arrivals.selectExpr("update_id", *named({c: filled_category(c) for c in CATEGORICAL_COLUMNS}))
-    )
-    vectors = encoded.select(
-        "update_id", *(F.unwrap_udt(f"{column}_hot").alias(column) for column in CATEGORICAL_COLUMNS)
-    )
-    described = ", ".join(
-        f"'{column}', coalesce({column}.size, 0), get({column}.indices, 0)" for column in CATEGORICAL_COLUMNS
-    )
-    return vectors.selectExpr(
-        "update_id", f"stack({len(CATEGORICAL_COLUMNS)}, {described}) AS (column_name, width, hot_slot)"
+    filled = arrivals.selectExpr("update_id", *named({c: filled_category(c) for c in CATEGORICAL_COLUMNS}))
+    widths = categories.category_counts(index, CATEGORICAL_COLUMNS)
+    described = ", ".join(f"'{column}', {width}, {column}_no" for column, width in widths.items())
+    return categories.with_category_numbers(filled, index, CATEGORICAL_COLUMNS, "update_id").selectExpr(
+        "update_id", f"stack({len(widths)}, {described}) AS (column_name, width, hot_slot)"
     )
 
 
 def variance_selection(spark: SparkSession, data_dir: str, threshold: float = 0.0) -> DataFrame:
     """List every possible slot of the feature vector with its variance, and where it ends up if it is kept."""
-    in_order = "ORDER BY input_no, place ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-    return encoding.slot_statistics(read_split(spark, data_dir).train, threshold).selectExpr(
-        f"CAST(count(*) OVER ({in_order}) - 1 AS INT) AS raw_slot",
-        "feature_name",
-        "slot_variance",
-        "kept",
-        f"CAST(IF(kept, count_if(kept) OVER ({in_order}) - 1, NULL) AS INT) AS kept_slot",
+    slots = encoding.slot_statistics(read_split(spark, data_dir).train, threshold)
+    raw = numbered(slots, ["input_no", F.desc("row_count"), "category"], "raw_slot", first=0)
+    kept = numbered(raw.where("kept"), ["raw_slot"], "kept_slot", first=0)
+    return kept.unionByName(raw.where("NOT kept"), allowMissingColumns=True).selectExpr(
+        "CAST(raw_slot AS INT)", "feature_name", "slot_variance", "kept", "CAST(kept_slot AS INT)"
     )
 
 
@@ -116,4 +108,4 @@ def feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def pilot_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17 compact features for first experiments, one column each."""
-    return PilotFeatures(tables.incidents(spark, data_dir)).table()
+    return pilot.feature_table(tables.incidents(spark, data_dir))

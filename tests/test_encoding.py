@@ -6,11 +6,13 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VarianceThresholdSe
 
 from beatbook.ml import encoding, pilot, training
 from beatbook.ml.stages import CyclicalEncoder, EarthCentredEncoder
-from beatbook.plans import features
+from beatbook.operators import joins
+from beatbook.plans import features, features_sql
 from beatbook.schema import CATEGORICAL_COLUMNS
 from beatbook.sources import tables
 from beatbook.workspace import local_frame
 from tests.builders import incident
+from tests.comparing import assert_matches_sql
 
 
 def vectors(df):
@@ -56,10 +58,22 @@ def test_constant_slots_are_dropped_and_unseen_categories_are_zeros(spark, data)
         encoding.IncidentEncoder().fit(rows.where("id < 2"))
 
 
-def test_an_encoding_too_large_for_a_model_is_refused(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_SLOTS", 20)
+def test_an_encoding_too_large_for_a_model_is_refused(spark, odd_dir):
     with pytest.raises(ValueError, match="More than 20 categories"):
-        features.feature_vectors(spark, odd_dir)
+        encoding.IncidentEncoder(maxSlots=20).fit(features.read_split(spark, odd_dir).train)
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (features.one_hot_encoding, features_sql.HOT_SLOTS),
+        (features.pilot_feature_vectors, features_sql.PILOT_FEATURES),
+    ],
+    ids=["one_hot", "pilot"],
+)
+def test_an_index_too_large_to_broadcast_is_joined(spark, odd_dir, monkeypatch, job, statement):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert_matches_sql(job(spark, odd_dir), odd_dir, statement)
 
 
 def test_the_saved_encoding_reproduces_the_exported_vectors(spark, odd_dir, out):
@@ -69,8 +83,10 @@ def test_the_saved_encoding_reproduces_the_exported_vectors(spark, odd_dir, out)
         assert vectors(features.read_vectors(spark, out, side)) == vectors(saved.transform(rows))
 
 
-def test_pilot_trees_fit_with_more_categories_than_rows_or_bins(spark, data):
-    rows = [incident(id, iucr=str(id), beat=str(id % 3), district=None, arrest=id % 2 == 0) for id in range(40)]
-    compact = pilot.PilotFeatures(tables.incidents(spark, data(incidents=rows)))
-    assembled = compact.assemble(compact.table().selectExpr("*", "CAST(arrest_flag AS DOUBLE) AS label"), 32)
-    assert training.random_forest(numTrees=2, maxBins=32).fit(assembled).numFeatures == 17
+@pytest.mark.parametrize("codes", [40, 499, 501])
+def test_pilot_trees_take_any_number_of_categories_as_numbers(spark, data, codes):
+    rows = [incident(id, iucr=str(id), beat=str(id % 3), district=None, arrest=id % 2 == 0) for id in range(codes)]
+    table = pilot.feature_table(tables.incidents(spark, data(incidents=rows)))
+    assembled = pilot.assemble(table.selectExpr("*", "CAST(arrest_flag AS DOUBLE) AS label"))
+    assert assembled.schema["features"].metadata["ml_attr"]["attrs"].keys() == {"numeric"}
+    assert training.random_forest(numTrees=2, maxDepth=2).fit(assembled).numFeatures == 17

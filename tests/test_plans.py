@@ -1,10 +1,13 @@
 """Properties of physical plans that decide whether a job scales."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from beatbook.plans import evaluation, features, feed, ingest, insights, maps, profiling, samples
+from beatbook.workspace import shared_folder
 
 
 def plan_of(df):
@@ -70,3 +73,27 @@ def test_curves_never_order_a_whole_model_in_one_task(spark, small_dir):
 
 def test_a_line_is_split_only_once(spark, small_dir):
     assert plan_of(ingest.extract_rejects(spark, small_dir)).count("regexp_extract_all") == 1
+
+
+@pytest.mark.parametrize(
+    "job", [profiling.approx_distinct_counts, profiling.approx_feature_quantiles, profiling.approx_top_blocks]
+)
+def test_sketches_keep_the_splits_of_the_scan_and_merge_by_lanes(spark, small_dir, job):
+    plan = plan_of(job(spark, small_dir))
+    assert "Coalesce" not in plan and re.search(r"Exchange hashpartitioning\(.*lane", plan)
+
+
+def test_merged_pages_are_not_shuffled_again_once_sorted(spark, small_dir):
+    assert not re.search(r"\bExchange|Sort", plan_of(ingest.extract_pages_merge(spark, small_dir)))
+
+
+def test_no_window_orders_all_categories(spark, small_dir):
+    for job in (features.category_index, features.variance_selection):
+        assert "Window" not in plan_of(job(spark, small_dir))
+
+
+def test_clustering_frees_the_tables_of_its_finished_steps(spark, medium_dir):
+    scratch = Path(urlparse(shared_folder(spark)).path, "beatbook")
+    before = set(scratch.glob("scratch-*"))
+    maps.hotspot_clusters(spark, medium_dir)
+    assert len(set(scratch.glob("scratch-*")) - before) <= 12
