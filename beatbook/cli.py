@@ -42,6 +42,7 @@ _OPTION_TYPES = {
     str: {},
     str | None: {},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     bool: {"action": "store_true"},
     Sequence[int]: {"type": int, "nargs": "+"},

@@ -19,10 +19,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.ml.encoding import IncidentEncoder, IncidentEncoderModel, as_nominal
+from beatbook.ml.encoding import INPUTS, IncidentEncoder, IncidentEncoderModel, as_nominal
 from beatbook.operators import metrics, sampling
 from beatbook.operators.preparation import IS_COMPLETE, LABEL, complete_rows
-from beatbook.workspace import checkpoint, cluster_width
+from beatbook.workspace import checkpoint
 
 SEED = 42
 MAX_BINS = 500
@@ -33,7 +33,7 @@ BOOSTED_NAME = "Gradient Boosted Trees"
 # Trees run one Spark job per level, so a partition must hold enough rows to be worth its tasks.
 MIN_ROWS_PER_PARTITION = 12_000
 MAX_ROWS_PER_PARTITION = 100_000
-MAX_PARTITIONS_PER_CORE = 8
+SMALL_DATA_PARTITIONS = 8
 
 
 def logistic_regression(**settings) -> LogisticRegression:
@@ -70,17 +70,19 @@ def split_incidents(incidents: DataFrame) -> Split:
     return Split(*sampling.train_test(complete_rows(incidents)))
 
 
-def spread_for_training(df: DataFrame, rows: int) -> DataFrame:
-    """Deal rows out by id, so that what a seed draws, and hence the model, does not depend on file layout."""
-    spark = df.sparkSession
-    worthwhile = min(math.ceil(rows / MIN_ROWS_PER_PARTITION), spark.sparkContext.defaultParallelism)
-    needed = min(math.ceil(rows / MAX_ROWS_PER_PARTITION), MAX_PARTITIONS_PER_CORE * cluster_width(spark))
-    return df.repartition(max(worthwhile, needed, 1), "id").sortWithinPartitions("id")
+def spread_for_training(df: DataFrame, rows: int, small_data_partitions: int = SMALL_DATA_PARTITIONS) -> DataFrame:
+    """Deal rows out by id, over a number of partitions that follows from ``rows`` alone.
+
+    MLlib draws per partition, so the model then depends on neither the file layout nor the cluster's size.
+    """
+    worthwhile = min(math.ceil(rows / MIN_ROWS_PER_PARTITION), small_data_partitions)
+    return df.repartition(max(worthwhile, math.ceil(rows / MAX_ROWS_PER_PARTITION), 1), "id").sortWithinPartitions("id")
 
 
 def labelled_vectors(encoded: DataFrame) -> DataFrame:
-    """Checkpoint ``features``, ``label`` and ``fold``, so that no fit repeats the encoding, even after a loss."""
-    return checkpoint(encoded.select("features", as_nominal("label", 2), F.expr(f"{sampling.fold_of()} AS fold")))
+    """Checkpoint ``id``, ``features``, ``label`` and ``fold``, so that no fit repeats the encoding after a loss."""
+    fold = F.expr(f"{sampling.fold_of()} AS fold")
+    return checkpoint(encoded.select("id", "features", as_nominal("label", 2), fold))
 
 
 def fit_classifier(classifier: Estimator, vectors: DataFrame) -> Transformer:
@@ -96,10 +98,16 @@ def fit_classifier(classifier: Estimator, vectors: DataFrame) -> Transformer:
 
 
 class TrainingSet:
-    """Training incidents, encoded once for any number of fits."""
+    """Training incidents, encoded once for any number of fits.
+
+    ``max_train_rows`` bounds the labelled rows that are learned from, by a repeatable sample; by default all are.
+    It has no bearing on which rows are scored.
+    """
 
-    def __init__(self, train: DataFrame):
-        self.encoder: IncidentEncoderModel = IncidentEncoder().fit(train)
+    def __init__(self, train: DataFrame, max_train_rows: int | None = None, inputs: Sequence[str] = INPUTS):
+        if max_train_rows is not None:
+            train = sampling.exact_sample(train, str(max_train_rows))
+        self.encoder: IncidentEncoderModel = IncidentEncoder(inputs=list(inputs)).fit(train)
         self.rows = self.encoder.training_rows
         self.vectors = labelled_vectors(
             self.encoder.transform(spread_for_training(train, self.rows).selectExpr("*", LABEL))

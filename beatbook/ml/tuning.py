@@ -6,22 +6,23 @@ are measured together by the same exact measure as every other report.
 """
 
 import itertools
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from statistics import fmean
 
 from pyspark.ml import Estimator, PipelineModel
+from pyspark.sql import SparkSession
 
 from beatbook.ml import training
 from beatbook.ml.training import TrainingSet
 from beatbook.operators import metrics
 from beatbook.operators.sampling import FOLDS
-from beatbook.workspace import concurrently, scratch_folder
+from beatbook.workspace import checkpoint, concurrently, scratch_folder
 
-MIN_PARALLEL_FITS = 3
 MAX_PARALLEL_FITS = 12
+# Fits that share the cores need fewer tasks each, and every task costs a set of histograms per level.
+SHARED_FIT_PARTITIONS = 2
 BYTES_PER_BINNED_SLOT = 4
 CACHE_BYTES_PER_CORE = 600 * 2**20
 
@@ -63,19 +64,16 @@ class Tuned:
     model: PipelineModel
 
 
-def parallel_fits(data: TrainingSet) -> int:
-    """As many fits at a time as the cluster's memory suits, since each caches its own binned copy of the rows."""
-    cores = data.vectors.sparkSession.sparkContext.defaultParallelism
-    binned_bytes = BYTES_PER_BINNED_SLOT * len(data.encoder.slots()) * data.rows
-    return min(max(cores * CACHE_BYTES_PER_CORE // binned_bytes, MIN_PARALLEL_FITS), MAX_PARALLEL_FITS)
+def parallel_fits(spark: SparkSession, rows: int, slots: int) -> int:
+    """As many fits at a time as the cluster's memory suits, down to one: each caches a binned copy of its rows."""
+    memory = spark.sparkContext.defaultParallelism * CACHE_BYTES_PER_CORE
+    return min(max(memory // max(BYTES_PER_BINNED_SLOT * slots * rows, 1), 1), MAX_PARALLEL_FITS)
 
 
 def _cross_validate(data: TrainingSet, candidates: Sequence[tuple[Grid, dict]], workers: int) -> list[float | None]:
     spark = data.vectors.sparkSession
     folder = scratch_folder(spark)
-    # Fits that share the cores need fewer tasks each, and every task costs a set of histograms per level.
-    own_cores = math.ceil(2 * spark.sparkContext.defaultParallelism / workers)
-    vectors = data.vectors.coalesce(max(own_cores, math.ceil(data.rows / training.MAX_ROWS_PER_PARTITION)))
+    vectors = checkpoint(training.spread_for_training(data.vectors, data.rows, SHARED_FIT_PARTITIONS))
 
     def score_fold(number: int, fold: int) -> None:
         grid, setting = candidates[number]
@@ -96,11 +94,13 @@ def _cross_validate(data: TrainingSet, candidates: Sequence[tuple[Grid, dict]],
 def tune(data: TrainingSet, grids: Sequence[Grid], workers: int | None = None) -> list[Tuned]:
     """Cross-validate every grid, and refit each one's best setting on all training rows."""
     candidates = [(grid, setting) for grid in grids for setting in grid.settings()]
-    means = iter(_cross_validate(data, candidates, workers or parallel_fits(data)))
+    spark = data.vectors.sparkSession
+    workers = workers or parallel_fits(spark, data.rows, len(data.encoder.slots()))
+    means = iter(_cross_validate(data, candidates, workers))
     trials = [[Trial(setting, next(means)) for setting in grid.settings()] for grid in grids]
     winners = [max(tried, key=lambda trial: trial.mean_auc_pr or 0.0) for tried in trials]
     refits = [partial(data.fit, grid.classifier(**best.setting)) for grid, best in zip(grids, winners)]
-    models = concurrently(data.vectors.sparkSession, refits)
+    models = concurrently(spark, refits, workers)
     return [Tuned(*parts) for parts in zip(grids, trials, winners, models)]
 
 

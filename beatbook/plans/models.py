@@ -1,4 +1,8 @@
-"""Training arrest models, and choosing among them."""
+"""Training arrest models, and choosing among them.
+
+``max_train_rows`` bounds the labelled rows that a job learns from. It is off by default, and all test rows are
+scored either way.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -8,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from beatbook.ml import pilot, training, tuning
+from beatbook.ml.encoding import INPUT_GROUPS, INPUTS
 from beatbook.ml.training import TrainingSet
 from beatbook.ml.tuning import BOOSTED_GRID, FOREST_GRID, GRIDS, Grid
 from beatbook.operators import metrics, sampling
@@ -22,6 +27,12 @@ EVALUATION = "model STRING, auc_roc DOUBLE, auc_pr DOUBLE, accuracy DOUBLE, f1 D
 EVALUATION_TABLE = "ml_test_evaluation"
 GRID_MANIFEST = "model STRING, param STRING, values_tested STRING"
 PILOT_TOP_FEATURES = 10
+RAW_INPUTS = ["hour_of_day", "day_of_week", "month", "latitude", "longitude"]
+FEATURE_SETS = {
+    "all": INPUTS,
+    **{f"no_{group}": [name for name in INPUTS if name not in left_out] for group, left_out in INPUT_GROUPS.items()},
+    "raw": [*INPUT_GROUPS["categorical"], *INPUT_GROUPS["numerical"], *RAW_INPUTS],
+}
 
 # The columns under which reports show MLlib's parameters.
 _SETTING_COLUMNS = {"numTrees": "num_trees INT", "maxDepth": "max_depth INT", "stepSize": "step_size DOUBLE"}
@@ -29,6 +40,10 @@ _TRAINING_REPORT = f"""
     model STRING, train_rows BIGINT, test_rows BIGINT, {", ".join(_SETTING_COLUMNS.values())},
     auc_roc DOUBLE, auc_pr DOUBLE, accuracy DOUBLE, f1 DOUBLE, is_best BOOLEAN
 """
+_ABLATION_REPORT = """
+    feature_set STRING, input_count INT, slot_count INT, train_rows BIGINT, test_rows BIGINT,
+    auc_roc DOUBLE, auc_pr DOUBLE, auc_pr_loss DOUBLE
+"""
 _PILOT_REPORT = "model STRING, train_rows BIGINT, test_rows BIGINT, auc_roc DOUBLE, auc_pr DOUBLE, accuracy DOUBLE"
 
 
@@ -52,46 +67,71 @@ def publish_model(model: PipelineModel, test: DataFrame, root: str, short_name:
     return formats.read_csv(spark, path, PREDICTIONS)
 
 
-def _fit_and_publish(spark: SparkSession, data_dir: str, root: str, short_name: str, trees: Estimator) -> DataFrame:
-    train, test = read_split(spark, data_dir)
-    return publish_model(TrainingSet(train).fit(trees), test, root, short_name)
+def _fit_and_publish(split: training.Split, root: str, grid: Grid, max_train_rows: int | None) -> DataFrame:
+    model = TrainingSet(split.train, max_train_rows).fit(grid.classifier())
+    return publish_model(model, split.test, root, grid.short_name)
 
 
-def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_baseline(spark: SparkSession, data_dir: str, max_train_rows: int | None = None) -> DataFrame:
     """Score the test incidents with a logistic regression, the baseline that other models must beat."""
     train, test = read_split(spark, data_dir)
-    return training.labelled_scores(TrainingSet(train).fit(training.logistic_regression()), test)
+    return training.labelled_scores(TrainingSet(train, max_train_rows).fit(training.logistic_regression()), test)
 
 
-def forest_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forest_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int | None = None
+) -> DataFrame:
     """Fit and save the random forest at its tuned setting, and score the test incidents."""
     root = output_folder(spark, output_dir, "forest_predictions")
-    return _fit_and_publish(spark, data_dir, root, FOREST_GRID.short_name, training.random_forest())
+    return _fit_and_publish(read_split(spark, data_dir), root, FOREST_GRID, max_train_rows)
 
 
-def boosted_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def boosted_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int | None = None
+) -> DataFrame:
     """Fit and save the boosted trees at their tuned setting, and score the test incidents."""
     root = output_folder(spark, output_dir, "boosted_predictions")
-    return _fit_and_publish(spark, data_dir, root, BOOSTED_GRID.short_name, training.boosted_trees())
+    return _fit_and_publish(read_split(spark, data_dir), root, BOOSTED_GRID, max_train_rows)
 
 
-def class_weighted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_weighted_model(spark: SparkSession, data_dir: str, max_train_rows: int | None = None) -> DataFrame:
     """Score the test incidents with boosted trees that weigh both classes equally, and so miss fewer arrests."""
     train, test = read_split(spark, data_dir)
-    return training.labelled_scores(TrainingSet(train).fit_balanced(training.boosted_trees()), test)
+    return training.labelled_scores(TrainingSet(train, max_train_rows).fit_balanced(training.boosted_trees()), test)
 
 
-def neural_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def neural_classifier(spark: SparkSession, data_dir: str, max_train_rows: int | None = None) -> DataFrame:
     """Score the test incidents with a multilayer perceptron, for comparison with the trees."""
     train, test = read_split(spark, data_dir)
-    data = TrainingSet(train)
+    data = TrainingSet(train, max_train_rows)
     return training.labelled_scores(data.fit(training.perceptron(len(data.encoder.slots()))), test)
 
 
-def _tune_one(spark: SparkSession, data_dir: str, root: str, grid: Grid) -> DataFrame:
+def feature_ablation(spark: SparkSession, data_dir: str, max_train_rows: int | None = None) -> DataFrame:
+    """Measure what each group of inputs adds to the boosted trees, and whether its encoding beats the raw values."""
+    train, test = read_split(spark, data_dir)
+    everything = TrainingSet(train, max_train_rows)
+
+    def fit_and_test(inputs: list[str]) -> tuple[int, DataFrame]:
+        data = everything if inputs == INPUTS else TrainingSet(train, max_train_rows, inputs)
+        scores = training.labelled_scores(data.fit(training.boosted_trees()), test)
+        return len(data.encoder.slots()), materialize(scores)
+
+    workers = tuning.parallel_fits(spark, everything.rows, len(everything.encoder.slots()))
+    slots, scores = zip(*concurrently(spark, [partial(fit_and_test, own) for own in FEATURE_SETS.values()], workers))
+    results = metrics.evaluate_each(scores)
+    rows = [
+        (name, len(inputs), slot_count, everything.rows, result.row_count, result.auc_roc, result.auc_pr)
+        + (None if result.auc_pr is None else results[0].auc_pr - result.auc_pr,)
+        for (name, inputs), slot_count, result in zip(FEATURE_SETS.items(), slots, results)
+    ]
+    return local_frame(spark, rows, _ABLATION_REPORT)
+
+
+def _tune_one(spark: SparkSession, data_dir: str, root: str, grid: Grid, max_train_rows: int | None) -> DataFrame:
     """Report every setting of ``grid``; save the best one's model and the values that were tried."""
     train, test = read_split(spark, data_dir)
-    [tuned] = tuning.tune(TrainingSet(train), [grid])
+    [tuned] = tuning.tune(TrainingSet(train, max_train_rows), [grid])
     formats.write_report(local_frame(spark, tuning.grid_manifest([grid]), GRID_MANIFEST), f"{root}/grid")
     [tested] = metrics.evaluate_each([publish_model(tuned.model, test, root, grid.short_name)])
 
@@ -103,14 +143,18 @@ def _tune_one(spark: SparkSession, data_dir: str, root: str, grid: Grid) -> Data
     return local_frame(spark, rows, f"{settings}, mean_auc_pr DOUBLE, is_best BOOLEAN, test_auc_pr DOUBLE")
 
 
-def forest_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forest_tuning(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int | None = None
+) -> DataFrame:
     """Cross-validate the forest's size and depth, and refit, save and test the best setting."""
-    return _tune_one(spark, data_dir, output_folder(spark, output_dir, "forest_tuning"), FOREST_GRID)
+    return _tune_one(spark, data_dir, output_folder(spark, output_dir, "forest_tuning"), FOREST_GRID, max_train_rows)
 
 
-def boosted_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def boosted_tuning(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int | None = None
+) -> DataFrame:
     """Cross-validate the boosted trees' depth and step size, and refit, save and test the best setting."""
-    return _tune_one(spark, data_dir, output_folder(spark, output_dir, "boosted_tuning"), BOOSTED_GRID)
+    return _tune_one(spark, data_dir, output_folder(spark, output_dir, "boosted_tuning"), BOOSTED_GRID, max_train_rows)
 
 
 def _setting_of(trees: Transformer) -> tuple[int, int, float | None]:
@@ -118,11 +162,13 @@ def _setting_of(trees: Transformer) -> tuple[int, int, float | None]:
     return trees.getNumTrees, trees.getOrDefault("maxDepth"), step_size
 
 
-def train_and_publish(incidents: DataFrame, root: str, grids: Sequence[Grid] = GRIDS) -> DataFrame:
+def train_and_publish(
+    incidents: DataFrame, root: str, grids: Sequence[Grid] = GRIDS, max_train_rows: int | None = None
+) -> DataFrame:
     """Tune each model family and replace the vectors, models, predictions and evaluation under ``root``."""
     spark = incidents.sparkSession
     split = training.split_incidents(incidents)
-    data = TrainingSet(split.train)
+    data = TrainingSet(split.train, max_train_rows)
     winners = tuning.tune(data, grids)
 
     features.export_vectors(data.encoder, split, root)
@@ -153,12 +199,13 @@ def arrest_model_training(
     output_dir: str | None = None,
     database: str | None = None,
     grids: Sequence[Grid] = GRIDS,
+    max_train_rows: int | None = None,
 ) -> DataFrame:
     """Tune a forest and boosted trees, test both, and publish the models, their predictions and their metrics."""
     root = output_folder(spark, output_dir, "arrest_model_training")
     catalog = CatalogDatabase(spark, root, database)
     incidents = warehouse.declare_incidents(catalog, tables.table_path(data_dir, warehouse.INCIDENTS))
-    report = train_and_publish(incidents, root, grids)
+    report = train_and_publish(incidents, root, grids, max_train_rows)
     declare_results(catalog, root, grids)
     return report
 
@@ -169,22 +216,20 @@ def pilot_model_comparison(spark: SparkSession, data_dir: str, output_dir: str |
     The class counts and the forest's most important features are written as CSV reports.
     """
     root = output_folder(spark, output_dir, "pilot_model_comparison")
-    compact = pilot.PilotFeatures(tables.incidents(spark, data_dir))
-    table = materialize(compact.table().selectExpr("*", "CAST(arrest_flag AS DOUBLE) AS label"))
+    compact = pilot.feature_table(tables.incidents(spark, data_dir))
+    table = materialize(compact.selectExpr("*", "CAST(arrest_flag AS DOUBLE) AS label"))
     formats.write_report(table.groupBy("arrest_flag").count(), f"{root}/class_counts", order_by=["arrest_flag"])
 
     train, test = sampling.train_test(table)
     train_rows = train.count()
-    bins = min(max(pilot.MIN_BINS, *compact.category_counts().values()), training.MAX_BINS)
-    assemble = partial(compact.assemble, most_categories=min(bins, train_rows))
-    vectors = training.labelled_vectors(assemble(training.spread_for_training(train, train_rows)))
+    vectors = training.labelled_vectors(pilot.assemble(training.spread_for_training(train, train_rows)))
 
     def fit_and_test(classifier: Estimator) -> tuple[Transformer, DataFrame]:
         model = training.fit_classifier(classifier, vectors)
-        scores = training.with_probability(model.transform(assemble(test)))
+        scores = training.with_probability(model.transform(pilot.assemble(test)))
         return model, materialize(scores.select("label", "probability"))
 
-    classifiers = pilot.untuned_classifiers(bins)
+    classifiers = pilot.untuned_classifiers()
     models, scores = zip(*concurrently(spark, [partial(fit_and_test, each) for each in classifiers.values()]))
 
     forest = dict(zip(classifiers, models))[training.FOREST_NAME]

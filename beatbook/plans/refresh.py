@@ -32,6 +32,7 @@ class Refresh:
     catalog: CatalogDatabase
     serving: ServingDatabase
     grids: Sequence[Grid]
+    max_train_rows: int | None
 
     @property
     def _progress(self) -> Progress:
@@ -69,8 +70,8 @@ class Refresh:
         self._progress.once(
             "training",
             self.catalog.folder(warehouse.OPTIMIZED),
-            lambda: models.train_and_publish(optimized, self.root, self.grids),
-            settings=list(self.grids),
+            lambda: models.train_and_publish(optimized, self.root, self.grids, self.max_train_rows),
+            settings=[*self.grids, self.max_train_rows],
         )
         models.declare_results(self.catalog, self.root, self.grids)
         return {
@@ -99,6 +100,7 @@ def full_refresh_run(
     serving: ServingDatabase | None = None,
     stages: Sequence[int] = ALL_STAGES,
     grids: Sequence[Grid] = GRIDS,
+    max_train_rows: int | None = None,
 ) -> DataFrame:
     """Run ingest (1), layout and summaries (2), training (3) and the dashboard load (4), and count what they stored.
 
@@ -108,7 +110,7 @@ def full_refresh_run(
         raise ValueError(f"Stages are numbered {ALL_STAGES}")
     root = output_folder(spark, output_dir, "full_refresh_run")
     catalog = CatalogDatabase(spark, root, database)
-    refresh = Refresh(spark, data_dir, root, catalog, serving or catalog, grids)
+    refresh = Refresh(spark, data_dir, root, catalog, serving or catalog, grids, max_train_rows)
     steps = (refresh.load_extract, refresh.lay_out_and_summarise, refresh.train_models, refresh.publish_dashboard)
     rows = []
     for stage in sorted(set(stages)):

@@ -1,6 +1,7 @@
 """Training jobs, measured by their accuracy on incidents that they never saw."""
 
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 from statistics import fmean
 
@@ -17,6 +18,7 @@ from beatbook.sources import files, tables
 from beatbook.sources.catalog import CatalogDatabase
 from tests.builders import incident, update
 from tests.comparing import assert_matches_sql
+from tests.settings import session_settings
 
 pytestmark = pytest.mark.training
 
@@ -116,6 +118,42 @@ def test_training_publishes_models_vectors_predictions_and_metrics(spark, medium
     assert tuple(features.read_vectors(spark, out, side).count() for side in features.SIDES) == sides
     assert [catalog.read(table).count() for table in catalog.table_names("ml_*")] == [sides[1], sides[1], 2]
 
+    test = features.read_split(spark, medium_dir).test
+    for grid in tuning.GRIDS:
+        [row] = (row for row in report if row.model == grid.name)
+        saved = training.load_model(models.model_folder(out, grid.short_name))
+        [again] = metrics.evaluate_each([training.labelled_scores(saved, test)])
+        assert (again.auc_roc, again.auc_pr, again.accuracy, again.f1) == pytest.approx(row[6:10], abs=1e-12)
+
+
+def test_the_first_of_equally_good_models_is_the_best():
+    first, second, worse = (metrics.Evaluation(auc_pr=area) for area in (0.7, 0.7 + 1e-15, 0.6))
+    assert metrics.best_of([worse, first, second]) is first
+
+
+def test_a_bound_on_the_training_rows_leaves_every_test_row_scored(spark, medium_dir, sides, out):
+    [row] = models.arrest_model_training(spark, medium_dir, out, grids=TINY_GRIDS[1:], max_train_rows=500).collect()
+    assert (row.train_rows, row.test_rows) == (500, sides[1])
+
+
+def test_partitions_follow_the_rows_alone_and_large_fits_run_one_at_a_time(spark):
+    def partitions(rows):
+        return training.spread_for_training(spark.range(10), rows).rdd.getNumPartitions()
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert [partitions(rows) for rows in (0, 30_000, 500_000, 10**8)] == [1, 3, 8, 1000]
+    assert [tuning.parallel_fits(spark, rows, 1000) for rows in (10, 10**9)] == [tuning.MAX_PARALLEL_FITS, 1]
+
+
+def test_leaving_out_the_categories_costs_the_most(spark, medium_dir, sides):
+    report = {row.feature_set: row for row in models.feature_ablation(spark, medium_dir).collect()}
+    assert [row.input_count for row in report.values()] == [18, 14, 13, 12, 15, 14]
+    assert all((row.train_rows, row.test_rows) == sides for row in report.values())
+    assert report["all"].slot_count - report["no_geospatial"].slot_count == 3 and report["all"].auc_pr_loss == 0
+    bare = report.pop("no_categorical")
+    assert bare.slot_count == 14 and bare.auc_pr_loss >= 0.2
+    assert all(0.75 < row.auc_roc < 0.95 and row.auc_pr_loss < bare.auc_pr_loss for row in report.values())
+
 
 def test_pilot_trees_beat_the_linear_model(spark, medium_dir, out):
     areas = {row.model: row.auc_roc for row in models.pilot_model_comparison(spark, medium_dir, out).collect()}
@@ -161,13 +199,16 @@ def test_the_serving_model_is_replaced_only_by_a_better_one(spark, data, out, tw
     reversed_labels = [update(id, id, domestic=id % 2 == 0, arrest=id % 2 == 1) for id in range(120)]
     serving = retraining.serving_model(spark, out)
 
-    def winner(updates):
-        [row] = retraining.model_refresh(
-            spark, data(incidents=stored, incident_updates=updates), out
-        ).where("serving").collect()
+    def refreshed(updates=None, **options):
+        data_dir = data() if updates is None else data(incident_updates=updates)
+        return retraining.model_refresh(spark, data_dir, out, **options).collect()
+
+    def winner(rows):
+        [row] = (row for row in rows if row.serving)
         return row.model, serving.edition()
 
-    assert winner([]) == ("current", 1)
+    data(incidents=stored)
+    assert winner(refreshed([])) == ("current", 1)
 
     save_model = training.save_model
 
@@ -178,11 +219,46 @@ def test_the_serving_model_is_replaced_only_by_a_better_one(spark, data, out, tw
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(training, "save_model", stop_while_replacing)
-        winner(reversed_labels)
+        refreshed(reversed_labels)
     assert serving.edition() == 1 and training.load_model(serving.require())
 
-    assert winner(reversed_labels) == ("candidate", 2)
-    assert winner(reversed_labels) == ("current", 2)
+    first, second = refreshed(), refreshed()
+    assert first == second and winner(second) == ("candidate", 2)
+    assert winner(refreshed(against_served=True)) == ("current", 2)
+
+
+def test_monthly_cycles_promote_only_better_models_and_resume_after_a_stop(spark, data, out, two_trees, monkeypatch):
+    stored = [incident(id, domestic=id % 2 == 0, arrest=id % 2 == 0) for id in range(100)]
+    january = [update(0, 0, domestic=True, arrest=True), *[update(1, None)] * 2]
+    february = [
+        update(10 + id, id, published_at=datetime(2020, 2, 29), domestic=id % 2 == 0, arrest=id % 2 == 1)
+        for id in range(120)
+    ]
+    april = [update(500, 1, published_at=datetime(2020, 4, 1), arrest=None)]
+    data_dir = data(incidents=stored, incident_updates=april + february + january)
+    serve = retraining._serve
+
+    def stop_after_promoting(serving, model, origin):
+        serve(serving, model, origin)
+        if origin.startswith("2020-02"):
+            raise OSError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(retraining, "_serve", stop_after_promoting)
+        retraining.monthly_refresh_run(spark, data_dir, out)
+    report = retraining.monthly_refresh_run(spark, data_dir, out).collect()
+    assert [(row.feed_month.month, *row[1:5], row.promoted) for row in report] == [
+        (1, 2, 1, 100, 50, False),
+        (2, 120, 0, 120, 60, True),
+        (4, 1, 1, 120, 60, False),
+    ]
+    assert all(row.train_rows + row.test_rows == row.table_rows and row.summary_rows == 8 for row in report)
+    assert report[1].serving_auc_pr < report[1].candidate_auc_pr == report[2].serving_auc_pr == 1
+    assert spark.read.parquet(f"{out}/quarantine").count() == 2
+    assert training.load_model(retraining.serving_model(spark, out).require()).stages[0].training_rows == report[1][6]
+
+    monkeypatch.setattr(retraining, "_fit", None)
+    assert retraining.monthly_refresh_run(spark, data_dir, out).collect() == report
 
 
 def test_the_full_refresh_resumes_after_a_failure_without_a_catalog(spark, small_dir, out, monkeypatch):
