@@ -16,6 +16,11 @@ KS_COEFFICIENT = 1.358
 _KS_SCALE = "sqrt(try_divide(baseline_rows + current_rows, CAST(baseline_rows AS DOUBLE) * current_rows))"
 
 
+def _with_verdict(tests: DataFrame) -> DataFrame:
+    limits = tests.selectExpr("*", f"{KS_COEFFICIENT}D * {_KS_SCALE} AS critical_value")
+    return limits.selectExpr("*", "ks_statistic > critical_value AS drifted")
+
+
 def kolmogorov_smirnov(baseline: DataFrame, current: DataFrame, features: dict[str, str]) -> DataFrame:
     """The exact two-sample test for each feature; ``features`` maps a name to the SQL for its value."""
     pairs = ", ".join(f"{literal(name)}, CAST({value} AS DOUBLE)" for name, value in features.items())
@@ -39,8 +44,29 @@ def kolmogorov_smirnov(baseline: DataFrame, current: DataFrame, features: dict[s
             F.expr("max(new_total) AS current_rows"),
             F.expr("max(gap) AS ks_statistic"),
         )
-        .selectExpr("*", f"{KS_COEFFICIENT}D * {_KS_SCALE} AS critical_value")
-        .selectExpr("*", "ks_statistic > critical_value AS drifted")
+        .transform(_with_verdict)
+    )
+
+
+def drift_by_period(baseline: DataFrame, current: DataFrame, value: str, period: str) -> DataFrame:
+    """The same test of each ``period`` of ``current`` against one baseline, which is sorted just once.
+
+    The gap between two step functions is widest just before or at one of the period's own values.
+    """
+    marked = baseline.selectExpr(value, "true AS is_baseline").union(current.selectExpr(value, "false"))
+    ranks = running_totals(marked, [], value, {"old": "count_if(is_baseline)"})
+    steps = running_totals(current, [period], value, {"new": "count(*)"})
+    at = "abs(try_divide(old_so_far, old_total) - new_so_far / new_total)"
+    just_before = "abs(try_divide(old_so_far - old, old_total) - (new_so_far - new) / new_total)"
+    return (
+        steps.join(ranks, value)
+        .groupBy(period)
+        .agg(
+            F.expr("max(old_total) AS baseline_rows"),
+            F.expr("max(new_total) AS current_rows"),
+            F.expr(f"max(greatest({at}, {just_before})) AS ks_statistic"),
+        )
+        .transform(_with_verdict)
     )
 
 

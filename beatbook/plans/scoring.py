@@ -13,13 +13,15 @@ from beatbook.functions import times
 from beatbook.ml import cold_start, shapley, training, trees
 from beatbook.ml.training import TrainingSet
 from beatbook.ml.tuning import BOOSTED_GRID
-from beatbook.operators import revisions
+from beatbook.operators import drift, metrics, revisions
 from beatbook.operators.preparation import IS_COMPLETE, SOURCE_COLUMNS
 from beatbook.plans.features import read_split
 from beatbook.plans.models import model_folder
 from beatbook.sources import formats, tables
+from beatbook.sources.catalog import CatalogDatabase
 from beatbook.sources.published import Progress
-from beatbook.workspace import concurrently, local_frame, output_folder
+from beatbook.sources.serving import ServingDatabase
+from beatbook.workspace import concurrently, local_frame, materialize, output_folder
 
 PATROL_WINDOW_HOURS = 4
 
@@ -60,6 +62,49 @@ def cold_start_fallback(
     return cold_start.score_unseen_codes(model, read_split(spark, data_dir).train, arrivals, "update_id")
 
 
+def prediction_drift_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    database: str | None = None,
+    serving: ServingDatabase | None = None,
+) -> DataFrame:
+    """Per week, test whether new incidents score unlike the test incidents, and how well those scores turned out.
+
+    An incident is scored as first reported, and judged by the label of its newest version.
+    """
+    root = output_folder(spark, output_dir, "prediction_drift_monitor")
+    model = training.load_model(saved_boosted_model(spark, data_dir, root, model_dir))
+    first_report = f"min(struct(published_at, update_id, {', '.join(SOURCE_COLUMNS)})) AS first"
+    arrivals = (
+        tables.updates(spark, data_dir)
+        .where(f"id IS NOT NULL AND {IS_COMPLETE}")
+        .groupBy("id")
+        .agg(F.expr(first_report), F.expr(f"{revisions.newest(['arrest'])}.arrest AS latest_arrest"))
+        .join(tables.incidents(spark, data_dir), "id", "anti")
+        .selectExpr("first.*", "CAST(latest_arrest AS DOUBLE) AS label")
+    )
+    week = "trunc(CAST(published_at AS DATE), 'WEEK') AS feed_week"
+    scores = materialize(training.score(model, arrivals).selectExpr(week, "label", "probability"))
+    baseline = training.score(model, read_split(spark, data_dir).test)
+
+    outcomes = scores.groupBy("feed_week").agg(
+        F.expr("count_if(label = 1) AS arrests"), F.expr("avg(probability) AS mean_probability")
+    )
+    areas = metrics.evaluate(scores.where("label IS NOT NULL"), ["feed_week"]).select("feed_week", "auc_roc")
+    weeks = (
+        drift.drift_by_period(baseline, scores, "probability", "feed_week")
+        .join(outcomes, "feed_week")
+        .join(areas, "feed_week", "left")
+        .selectExpr(
+            *("feed_week", "baseline_rows", "current_rows AS incident_count", "arrests", "mean_probability"),
+            *("ks_statistic", "critical_value", "drifted", "auc_roc"),
+        )
+    )
+    return (serving or CatalogDatabase(spark, root, database)).replace("weekly_model_monitor", weeks)
+
+
 def patrol_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

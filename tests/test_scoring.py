@@ -5,7 +5,9 @@ import math
 import random
 from collections import defaultdict
 from dataclasses import dataclass
+from datetime import timedelta
 
+import numpy as np
 import pytest
 
 from beatbook.ml import cold_start, training, trees
@@ -78,7 +80,7 @@ def test_the_stream_keeps_the_batch_score_of_each_newest_version(spark, odd_dir,
     updates = odd_tables()["incident_updates"]
     for part in range(2):
         data_dir = land(tmp_path, "incident_updates", str(part), updates[part::2])
-        current = feed.stream_scoring(spark, data_dir, out, saved.folder, Pace(files_per_batch=1))
+        current = feed.stream_scoring(spark, data_dir, out, saved.folder, pace=Pace(files_per_batch=1))
 
     scores = scoring.batch_scoring(spark, odd_dir, model_dir=saved.folder).where("scored").drop("id")
     versions = tables.updates(spark, odd_dir).join(scores, "update_id")
@@ -86,6 +88,32 @@ def test_the_stream_keeps_the_batch_score_of_each_newest_version(spark, odd_dir,
     assert_same_rows(current.collect(), expected.select(*current.columns).collect())
 
 
+def test_weekly_monitoring_agrees_with_the_batch_scores(spark, medium_dir, saved):
+    scores = scoring.batch_scoring(spark, medium_dir, model_dir=saved.folder).where("scored").drop("id")
+    new = tables.updates(spark, medium_dir).join(tables.incidents(spark, medium_dir), "id", "anti")
+    versions, weeks = defaultdict(list), defaultdict(list)
+    for row in new.where("id IS NOT NULL").join(scores, "update_id").collect():
+        versions[row.id].append(row)
+    for own in versions.values():
+        first = min(own, key=lambda row: (row.published_at, row.update_id))
+        newest = max(own, key=lambda row: (row.updated_on is not None, row.updated_on, row.update_id))
+        day = first.published_at.date()
+        weeks[day - timedelta(day.weekday())].append((first.probability, newest.arrest))
+
+    baseline = np.sort(list(saved.predictions.values()))
+    report = scoring.prediction_drift_monitor(spark, medium_dir, model_dir=saved.folder).collect()
+    assert {row.feed_week for row in report} == weeks.keys()
+    for row in report:
+        own = np.sort([score for score, _ in weeks[row.feed_week]])
+        shares = (np.searchsorted(side, np.append(own, baseline), "right") / len(side) for side in (own, baseline))
+        hits, misses = ([score for score, label in weeks[row.feed_week] if label is want] for want in (True, False))
+        assert row[1:4] == (len(baseline), len(own), len(hits)) and row.mean_probability == pytest.approx(own.mean())
+        assert row.ks_statistic == pytest.approx(np.abs(np.subtract(*shares)).max())
+        assert row.drifted == (row.ks_statistic > 1.358 * math.sqrt(1 / len(own) + 1 / len(baseline)))
+        wins = [(hit > miss) + (hit == miss) / 2 for hit in hits for miss in misses]
+        assert row.auc_roc == (pytest.approx(np.mean(wins)) if wins else None)
+
+
 def test_the_rules_reproduce_the_scores(spark, medium_dir, saved, held_out):
     rules = scoring.tree_rules(spark, medium_dir, model_dir=saved.folder).collect()
     slot_of = {name: slot for slot, (_, name) in enumerate(training.load_model(saved.folder).stages[0].slots())}
