@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.functions.hashing import DRAW_BITS, draw
 from beatbook.llm import rows
 from beatbook.llm.batches import map_texts, slices, utf8
 from beatbook.llm.ppm import LONGEST_ORDER, ContextTree, grams_of
@@ -23,7 +24,6 @@ from beatbook.workspace import local_frame, ship_library
 UNDETERMINED = "und"
 TRAINING_BYTES = 16 * 2**20
 MOST_LANGUAGES = 2000
-_DRAW_BITS = 53
 
 
 def has_letter(text: str = "text") -> Column:
@@ -93,7 +93,7 @@ def train_language_model(
     examples = (
         labelled.select(F.col(lang).cast("string").alias("lang"), utf8(text).alias("text"))
         .where("lang != '' AND length(text) > 0")
-        .selectExpr("*", f"shiftrightunsigned(xxhash64({seed}L, text), {64 - _DRAW_BITS}) AS draw")
+        .selectExpr("*", f"{draw('text', seed, 'language')} AS draw")
     )
     census = examples.groupBy("lang").agg(F.expr("sum(length(text))"), F.min("draw"))
     languages = sorted(census.limit(most_languages + 1).collect())
@@ -101,7 +101,7 @@ def train_language_model(
         raise ValueError(f"The column {lang} has more than {most_languages} different values")
 
     quotas = [
-        (name, number, max(int(min(training_bytes / len(languages) / size, 1) * 2**_DRAW_BITS), first_draw))
+        (name, number, max(int(min(training_bytes / len(languages) / size, 1) * 2**DRAW_BITS), first_draw))
         for number, (name, size, first_draw) in enumerate(languages)
     ]
     counts = (
