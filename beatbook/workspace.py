@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import pyarrow as pa
@@ -99,27 +100,31 @@ def materialize_with_size(df: DataFrame) -> tuple[DataFrame, int]:
 
 @dataclass(frozen=True)
 class Stored:
-    """A scratch table, and some aggregates of it."""
+    """A scratch table that can be freed."""
 
     rows: DataFrame
-    measures: dict
+    aggregates: dict[str, str]
     folder: files.TemporaryFolder
 
+    @cached_property
+    def measures(self) -> dict:
+        """The aggregates, read from the stored columns in one job when they are first asked for.
+
+        An ``Observation`` would save that job, but a session that has run one can no longer apply MLlib models
+        that keep a training summary.
+        """
+        return self.rows.agg(*(F.expr(sql).alias(name) for name, sql in self.aggregates.items())).first().asDict()
+
     def free(self) -> None:
         self.folder.remove()
 
 
-def store(df: DataFrame, **measures: str) -> Stored:
-    """:func:`materialize` a table that can be freed, and take its ``count`` and the given SQL aggregates.
-
-    They are read from the stored columns. An ``Observation`` would save that job, but a session that has run
-    one can no longer apply MLlib models that keep a training summary.
-    """
+def store(df: DataFrame, **aggregates: str) -> Stored:
+    """:func:`materialize` for steps that go on to free the table, or to ask its ``count`` and other SQL aggregates."""
     folder = _new_scratch(df.sparkSession)
     df.write.parquet(f"{folder.path}/rows")
     rows = df.sparkSession.read.schema(df.schema).parquet(f"{folder.path}/rows")
-    aggregates = (F.expr(aggregate).alias(name) for name, aggregate in {"count": "count(*)", **measures}.items())
-    return Stored(rows, rows.agg(*aggregates).first().asDict(), folder)
+    return Stored(rows, {"count": "count(*)", **aggregates}, folder)
 
 
 def ship_library(spark: SparkSession) -> None:
