@@ -1,6 +1,9 @@
 """From raw documents to a tokenised training mix, in five stages.
 
-Each stage takes all that the one before it kept, and is stored before the next one starts.
+Each stage takes all that the one before it kept, and is stored before the next one starts. All but the last
+return the columns that they were given, unchanged, whatever those are called. Texts of any length are read
+whole, null ids and sources are allowed, and an empty table gives an empty one. Equal texts share their fate in
+the two filters, and one of them survives the third stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +14,10 @@ from beatbook.workspace import materialize, store
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier learned from the table ``labels`` rejects. Without labels of both kinds, all stay."""
+    """Drop what a classifier learned from the table ``labels`` rejects.
+
+    A null text is judged as an empty one. Without labels of both kinds, all documents stay.
+    """
     return quality.train_quality_classifier(docs, jobs.read(spark, sf_dir, "labels")).keep_accepted(docs)
 
 
