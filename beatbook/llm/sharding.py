@@ -71,8 +71,8 @@ def shuffle_into_shards(
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, the gapless place in that shard.
 
-    The texts are shuffled once. A task holds one bucket, of about ``bucket_bytes``; so does the driver hold one
-    number per bucket. Changing that size changes the permutation.
+    The texts are shuffled once. A task holds one bucket, of about ``bucket_bytes``, and one number per bucket is
+    broadcast. Changing that size changes the permutation.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
