@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from beatbook.workspace import ship_library
 
 SLICE_BYTES = 2 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 CACHED_WORDS = 400_000
 LONGEST_CACHED_WORD = 64
 
@@ -45,8 +46,14 @@ def slices(rows: pa.Array | pa.RecordBatch, sizes: pa.Array) -> Iterator:
 
 
 def map_texts(spark: SparkSession, text: str | Column, kernel: Callable[[pa.Array], pa.Array], returns: str) -> Column:
-    """``kernel`` of the texts as bytes, null read as empty. No other column travels to Python."""
+    """``kernel`` of the texts as bytes, null read as empty. No other column travels to Python.
+
+    Spark's default batch of texts is held several times over outside the heap. So unless the session names a
+    batch size in bytes, it is given one that matches a slice.
+    """
     ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
