@@ -20,9 +20,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.functions.hashing import DRAW_BITS, draw
 from beatbook.llm import rows
 from beatbook.llm.batches import map_texts
 from beatbook.llm.text_features import FEATURES, features_of
+from beatbook.operators.joins import small_side
+from beatbook.operators.ordering import numbered
 from beatbook.workspace import store
 
 LABELLED_PER_CLASS = 5000
@@ -59,25 +62,32 @@ def preference_pairs(
 ) -> DataFrame:
     """The features of a ``winner`` labelled 1 and a ``loser`` labelled 0, from :func:`clean_labels`.
 
-    At most ``per_class`` documents of each label are drawn, by their hashes, and each meets ``RIVALS`` of the
-    other label. That bounds the pairs, and the ids that are broadcast to find the texts.
+    Of a label with more than ``per_class`` documents, about that many are drawn by their hashes. Each meets
+    ``RIVALS`` of the other label, which bounds the pairs.
     """
-    present = labels.join(docs.select(F.col(id).alias("id")).distinct(), "id", "semi")
-    draw = f"row_number() OVER (PARTITION BY label ORDER BY xxhash64({seed}L, id), id)"
-    drawn = store(
-        present.selectExpr("*", f"{draw} AS place").where(F.col("place") <= per_class),
+    present = store(
+        labels.join(docs.select(F.col(id).alias("id")).distinct(), "id", "semi"),
         good="count_if(label = 1)",
         bad="count_if(label = 0)",
     )
-    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(F.broadcast(drawn.rows), "id")
-    described = texts.select("label", "place", features(texts).alias("features"))
-    examples = store(described.groupBy("label", "place").agg(F.expr("min(features) AS features"))).rows
-
-    sizes = f"IF(label = 1, {max(drawn.measures['bad'], 1)}, {max(drawn.measures['good'], 1)})"
-    rivals = f"transform(sequence(1, {RIVALS}), n -> pmod(xxhash64({seed}L, label, place, n), {sizes}) + 1)"
-    challengers = examples.selectExpr("1 - label AS label", f"explode({rivals}) AS place", "features AS challenger")
-    return challengers.join(examples, ["label", "place"]).selectExpr(
-        "IF(label = 1, features, challenger) AS winner", "IF(label = 1, challenger, features) AS loser"
+    in_class = f"IF(label = 1, {present.measures['good']}D, {present.measures['bad']}D)"
+    drawn = present.rows.where(f"{draw('id', seed, 'labelled')} / {2**DRAW_BITS}D * {in_class} < {per_class}")
+    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(small_side(drawn), "id")
+    described = texts.select("id", "label", features(texts).alias("features"))
+    examples = store(
+        described.groupBy("id", "label").agg(F.expr("min(features) AS features")), bad="count_if(label = 0)"
+    )
+
+    # The documents labelled 0 take the first places.
+    placed = numbered(examples.rows, ["label", "id"], "place", first=0)
+    bad, good = examples.measures["bad"], examples.measures["count"] - examples.measures["bad"]
+    luck = f"xxhash64({seed}L, id, n)"
+    rival = f"IF(label = 1, pmod({luck}, {max(bad, 1)}), {bad} + pmod({luck}, {max(good, 1)}))"
+    challengers = placed.selectExpr(
+        "1 - label AS label", f"explode(transform(sequence(1, {RIVALS}), n -> {rival})) AS place", "features AS rival"
+    )
+    return challengers.join(placed, ["label", "place"]).selectExpr(
+        "IF(label = 1, features, rival) AS winner", "IF(label = 1, rival, features) AS loser"
     )
 
 
@@ -191,7 +201,7 @@ def train_quality_classifier(
     per_class: int = LABELLED_PER_CLASS,
     reject_share: float | None = None,
 ) -> QualityClassifier:
-    """Learn to rank from at most ``per_class`` documents of each label, then find the cutoff over all of them."""
+    """Learn to rank from up to about ``per_class`` documents of each label, then find the cutoff over all."""
     labels = store(clean_labels(labels, id, label)).rows
     ranker = train_ranker(preference_pairs(docs, labels, id, text, per_class))
     ranked = store(docs.select(F.col(id).alias("id"), ranker.merit(docs, text).alias("merit"))).rows
