@@ -7,6 +7,7 @@ the tables, and a later run can reopen them all from that folder alone.
 import hashlib
 import json
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -150,7 +151,7 @@ class CatalogDatabase:
             f"parquet PARTITIONED BY ({quoted(layout.partition_by)})"
             f" CLUSTERED BY ({quoted(layout.bucket_by)}) INTO {layout.buckets} BUCKETS"
         )
-        return self._declare(table, self.folder(table), schema, storage)
+        return self._declare(table, PublishedFolder(self.spark, self.folder(table)).require(), schema, storage)
 
     def _write_aside(self, table: str, write: Callable[[str], None]) -> str:
         """Write a new edition beside the live one, which stays readable whatever happens to the write."""
@@ -165,25 +166,32 @@ class CatalogDatabase:
         """Store ``df`` as a table of delimited text."""
         return self.declare_csv(table, self._write_aside(table, partial(formats.write_csv, df)), df.schema)
 
-    def replace_bucketed(self, table: str, df: DataFrame, layout: Layout) -> DataFrame:
-        """Store ``df`` partitioned and bucketed.
+    def _write_buckets(self, df: DataFrame, layout: Layout, path: str) -> None:
+        """Spark writes buckets only into a table, so one is declared over ``path`` for the length of the write.
 
         Rows are rebalanced on the file that they belong in, which gives one file per partition and bucket
         unless that is too much for one task; a hot bucket is then written by several.
         """
-        self.drop(table)
+        staged = f"staged_{uuid.uuid4().hex}"
         bucket = F.expr(f"pmod(hash({quoted(layout.bucket_by)}), {layout.buckets})")
-        (
-            df.withColumn("_bucket", bucket)
-            .hint("rebalance", layout.partition_by, "_bucket")
-            .drop("_bucket")
-            .write.mode("overwrite")
-            .format("parquet")
-            .options(path=self.folder(table), compression="snappy", partitionOverwriteMode="static")
-            .partitionBy(layout.partition_by)
-            .bucketBy(layout.buckets, layout.bucket_by)
-            .saveAsTable(self.identifier(table))
-        )
+        try:
+            (
+                df.withColumn("_bucket", bucket)
+                .hint("rebalance", layout.partition_by, "_bucket")
+                .drop("_bucket")
+                .write.mode("overwrite")
+                .format("parquet")
+                .options(path=path, compression="snappy", partitionOverwriteMode="static")
+                .partitionBy(layout.partition_by)
+                .bucketBy(layout.buckets, layout.bucket_by)
+                .saveAsTable(self.identifier(staged))
+            )
+        finally:
+            self.drop(staged)
+
+    def replace_bucketed(self, table: str, df: DataFrame, layout: Layout) -> DataFrame:
+        """Store ``df`` partitioned and bucketed. The old table is served until all the new files are there."""
+        self._write_aside(table, partial(self._write_buckets, df, layout))
         return self.declare_bucketed(table, df.schema, layout)
 
     def _create_view(self, view: str, query: str) -> None:

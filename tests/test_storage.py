@@ -12,7 +12,7 @@ from beatbook import schema, workspace
 from beatbook.operators import quality
 from beatbook.plans import dashboard, insights, profiling, warehouse
 from beatbook.sources import files, formats, tables
-from beatbook.sources.catalog import CatalogDatabase
+from beatbook.sources.catalog import CatalogDatabase, Layout
 from beatbook.sources.published import Progress, PublishedFolder
 from tests.builders import AWKWARD_TEXTS, incident, update, write_tables
 from tests.comparing import assert_same_rows
@@ -97,6 +97,20 @@ def test_a_failed_replacement_leaves_the_old_table_and_a_good_one_never_drops_it
     assert catalog.replace("served", spark.range(1).selectExpr("'other' AS name")).columns == ["name"]
 
 
+def test_a_bucketed_table_outlives_a_failed_replacement_and_can_be_rebuilt_from_itself(spark, out):
+    catalog, layout = catalog_of(spark, out), Layout(partition_by="part", bucket_by="id", buckets=2)
+    rows = spark.range(6).selectExpr("id", "id % 3 AS part")
+    catalog.replace_bucketed("served", rows, layout)
+    with pytest.raises(Exception, match="disk full"):
+        catalog.replace_bucketed("served", rows.where("IF(id < 5, true, raise_error('disk full'))"), layout)
+    assert_same_rows(catalog.read("served").collect(), rows.collect())
+
+    for parts in (2, 1):
+        kept = catalog.replace_bucketed("served", catalog.read("served").where(f"part < {parts}"), layout)
+        assert_same_rows(kept.collect(), rows.where(f"part < {parts}").collect())
+    assert catalog.table_names() == ["served"] and catalog.layout_of("served") == (1, 2)
+
+
 def test_reopening_twice_changes_nothing_and_missing_files_are_an_error(spark, small_dir, out):
     with pytest.raises(FileNotFoundError, match="Nothing has been published"):
         CatalogDatabase.reopen(spark, out, "too_early")
