@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.geo import SEMI_MAJOR_AXIS, earth_centred
 from beatbook.operators.components import with_component
-from beatbook.operators.joins import join_per_key
+from beatbook.operators.joins import join_per_key, spread_hot_keys
 from beatbook.workspace import Stored, materialize, store
 
 AXES = ("x", "y", "z")
@@ -100,7 +100,7 @@ class _Neighbourhoods:
 
     def _in_reach(self, askers: DataFrame, parts: DataFrame) -> DataFrame:
         reach = f"{self.radius**2!r}D"
-        pairs = askers.join(parts, _KEY).where(f"{_NEAREST} <= {reach}")
+        pairs = askers.join(parts, [*_KEY, "salt"]).where(f"{_NEAREST} <= {reach}")
         return pairs.selectExpr("point", *AXES, "tag", "found", "weight", *_BOX, f"{_FARTHEST} <= {reach} AS inside")
 
     def reaching(self, points: DataFrame, targets: DataFrame, enough: int) -> DataFrame:
@@ -111,6 +111,7 @@ class _Neighbourhoods:
         reached = []
         askers, parts = self._by_tile(points, targets)
         for next_level in itertools.count(1):
+            askers, parts = spread_hot_keys(askers, parts, _KEY, spread_by="point")
             weighed = (
                 self._in_reach(askers, parts)
                 .groupBy("point", "tag")

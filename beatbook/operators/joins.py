@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.values import all_present
-from beatbook.workspace import cluster_width, materialize_with_size
+from beatbook.workspace import cluster_width, local_frame, materialize_with_size
 
 BROADCAST_BYTES = 4 * 2**20
 SALTS_PER_CORE = 4
@@ -37,3 +37,23 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: st
     salted_rows = rows.join(hot_keys, list(on), "left").selectExpr(*rows.columns, salt)
     copies = stored.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt").drop("weight")
     return salted_rows.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def spread_hot_keys(
+    rows: DataFrame, partners: DataFrame, on: Sequence[str], spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """The sides of an inner join on ``on`` and ``salt``, where a key has any number of ``rows`` but few ``partners``.
+
+    The rows of a hot key are dealt out by the column ``spread_by``, and each salt gets a copy of the key's
+    partners. ``rows`` is read to count its keys, so it should be a stored table.
+    """
+    salts = SALTS_PER_CORE * cluster_width(rows.sparkSession)
+    # As above, there are fewer hot keys than salts.
+    hot = rows.groupBy(*on).count().where(f"count > {rows.count() // salts}L").selectExpr(*on, "true AS _is_hot")
+    hot_keys = F.broadcast(local_frame(rows.sparkSession, hot.collect(), hot.schema))
+    own_salt = f"IF(_is_hot, pmod(hash({spread_by}), {salts}), 0) AS salt"
+    every_salt = f"explode(sequence(0, IF(_is_hot, {salts - 1}, 0))) AS salt"
+    return (
+        rows.join(hot_keys, list(on), "left").selectExpr(*rows.columns, own_salt),
+        partners.join(hot_keys, list(on), "left").selectExpr(*partners.columns, every_salt),
+    )

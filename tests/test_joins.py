@@ -61,6 +61,16 @@ def test_a_hot_key_and_missing_keys_are_spread_over_the_tasks(spark, nothing_is_
     assert max(row["count"] for row in per_task.collect()) < 7_000
 
 
+def test_a_hot_key_meets_each_of_its_partners_once_in_many_tasks(spark, nothing_is_small):
+    rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, -1, id) AS key")
+    partners = rows.select("key").distinct().selectExpr("key", "explode(array('a', 'b')) AS partner")
+    dealt, copies = joins.spread_hot_keys(rows, partners, ["key"], spread_by="id")
+    assert copies.where("key != -1").count() == 2 * 20_000
+    joined = dealt.join(copies, ["key", "salt"]).selectExpr("id", "partner", "spark_partition_id() AS task").toPandas()
+    assert len(joined) == len(joined.drop_duplicates(["id", "partner"])) == 2 * 30_000
+    assert joined["task"].value_counts().max() < 2 * 7_000
+
+
 def test_only_a_side_that_measures_small_is_broadcast(spark):
     def is_broadcast(rows):
         side = joins.small_side(spark.range(rows).selectExpr("xxhash64(id) AS id"))
