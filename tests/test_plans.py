@@ -1,13 +1,10 @@
 """Properties of physical plans that decide whether a job scales."""
 
 import re
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
 from beatbook.plans import evaluation, features, feed, ingest, insights, maps, profiling, samples
-from beatbook.workspace import shared_folder
 
 
 def plan_of(df):
@@ -92,8 +89,7 @@ def test_no_window_orders_all_categories(spark, small_dir):
         assert "Window" not in plan_of(job(spark, small_dir))
 
 
-def test_clustering_frees_the_tables_of_its_finished_steps(spark, medium_dir):
-    scratch = Path(urlparse(shared_folder(spark)).path, "beatbook")
-    before = set(scratch.glob("scratch-*"))
+def test_clustering_frees_the_tables_of_its_finished_steps(spark, medium_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("beatbook.workspace.shared_folder", lambda spark: str(tmp_path))
     maps.hotspot_clusters(spark, medium_dir)
-    assert len(set(scratch.glob("scratch-*")) - before) <= 12
+    assert 0 < len(list(tmp_path.glob("beatbook/scratch-*"))) <= 12
