@@ -45,8 +45,8 @@ def slices(rows: pa.Array | pa.RecordBatch, sizes: pa.Array) -> Iterator:
         yield rows.slice(start, end - start)
 
 
-def map_texts(spark: SparkSession, text: str | Column, kernel: Callable[[pa.Array], pa.Array], returns: str) -> Column:
-    """``kernel`` of the texts as bytes, null read as empty. No other column travels to Python.
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and bound the batches that Python is sent.
 
     Spark's default batch of texts is held several times over outside the heap. So unless the session names a
     batch size in bytes, it is given one that matches a slice.
@@ -55,6 +55,11 @@ def map_texts(spark: SparkSession, text: str | Column, kernel: Callable[[pa.Arra
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
 
+
+def map_texts(spark: SparkSession, text: str | Column, kernel: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+    """``kernel`` of the texts as bytes, null read as empty. No other column travels to Python."""
+    prepare_workers(spark)
+
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(kernel, slices(batch, pc.binary_length(batch)))

@@ -27,14 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from beatbook.llm.batches import slices
+from beatbook.llm.batches import prepare_workers, slices
 from beatbook.llm.bpe import BytePairTokenizer, load_tokenizer, share_tokenizer
 from beatbook.operators.ordering import range_sorted
-from beatbook.workspace import ship_library
 
 SEQUENCE_TOKENS = 8192
 CONVERSATIONS_PER_SEQUENCE = 1024
 SEQUENCES_PER_BATCH = 32
+PER_TOKEN = np.dtype("<i4")
 
 _CONTROL = r"\\*(?:turn>|text>|/turn>|\|endoftext\|>)"
 _NEEDS_ESCAPE = re.compile(f"<(?={_CONTROL})")
@@ -44,7 +44,7 @@ _CLOSING = "</turn>"
 
 _INTERVAL = "start INT, stop INT"
 _SEQUENCES = f"""
-    token_ids ARRAY<INT>, position_ids ARRAY<INT>, loss_weights ARRAY<INT>,
+    token_ids BINARY, position_ids BINARY, loss_weights BINARY,
     turns ARRAY<STRUCT<{_INTERVAL}, ancestors ARRAY<STRUCT<{_INTERVAL}>>>>,
     conversations ARRAY<STRUCT<conv_id BIGINT, last_turn INT>>
 """
@@ -116,10 +116,13 @@ class _PrefixTree:
         parts = [part for node in self.nodes for part in node.parts]
         weights = [(0, node.conversations * (node.content[0] == learned_role), 0) for node in self.nodes]
         shifts = np.repeat([node.position - node.start for node in self.nodes], [node.length for node in self.nodes])
-        return {
+        per_token = {
             "token_ids": np.concatenate(parts),
-            "position_ids": (np.arange(self.length) + shifts).astype(np.int32),
-            "loss_weights": np.repeat(np.array(weights, np.int32), [len(part) for part in parts]),
+            "position_ids": np.arange(self.length) + shifts,
+            "loss_weights": np.repeat(weights, [len(part) for part in parts]),
+        }
+        return {
+            **{name: values.astype(PER_TOKEN).tobytes() for name, values in per_token.items()},
             "turns": [(node.start, node.start + node.length, node.ancestors) for node in self.nodes],
             "conversations": self.members,
         }
@@ -171,8 +174,11 @@ def pack_conversations(
     where it is the number of conversations that share the token, so the loss is that of the unmerged data.
     ``turns`` has each turn's ``start``, ``stop`` and the intervals of its ``ancestors``, and ``conversations``
     each ``conv_id`` with the place of its ``last_turn`` in that list.
+
+    The three columns per token are little-endian 32-bit integers, which ``np.frombuffer(value, PER_TOKEN)`` reads.
+    Spark copies such a value in one piece, where it would convert an array element by element.
     """
-    ship_library(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     turn = "struct(isnull(turn), turn, coalesce(string(role), '') AS role, coalesce(string(text), '') AS text)"
     conversations = (
         turns.groupBy(F.col("conv_id").cast("long").alias("conv_id"))
@@ -189,7 +195,8 @@ def _unpack(definition: Broadcast, schema: pa.Schema, batches: Iterator[pa.Recor
     tokenizer = load_tokenizer(definition.value)
     for batch in batches:
         for token_ids, weights, turns, members in zip(*batch.columns):
-            token_ids, learned = token_ids.values.to_numpy(), weights.values.to_numpy() > 0
+            token_ids = np.frombuffer(token_ids.as_buffer(), PER_TOKEN)
+            learned = np.frombuffer(weights.as_buffer(), PER_TOKEN) > 0
             members, seen, runs, run_counts = members.as_py(), [], [], []
             for member in members:
                 last = turns[member["last_turn"]].as_py()
@@ -219,6 +226,6 @@ def unpack_conversations(sequences: DataFrame, definition: bytes) -> DataFrame:
     Gives ``conv_id``, the ``formatted`` text, its ``turns`` as ``role`` and ``text``, and ``loss_text``: all
     that lies under the loss, unescaped.
     """
-    ship_library(sequences.sparkSession)
+    prepare_workers(sequences.sparkSession)
     unpack = partial(_unpack, share_tokenizer(sequences, definition), _arrow_schema(_CONVERSATIONS))
     return sequences.select("token_ids", "loss_weights", "turns", "conversations").mapInArrow(unpack, _CONVERSATIONS)
