@@ -1,7 +1,8 @@
 """Near-duplicate documents, by SimHash fingerprints and a forest of BK-trees.
 
-Two fingerprints within r bits agree on one of r + 1 blocks of their bits. So the distinct fingerprints are
-sharded by each block in turn, and a fingerprint need only probe the trees of its own shards. A crowded shard
+Two fingerprints within r bits agree on all but r blocks of their bits. So the distinct fingerprints are sharded
+by each such choice of blocks in turn, and a fingerprint need only probe the trees of its own shards. A larger
+corpus gets more blocks, and so longer keys, which keeps its shards small. A shard that is crowded all the same
 is cut into several trees, each of which is sent to all the probes of that shard. No link is lost.
 
 Odd input: a null or wordless text has fingerprint 0 and links like any other. Repeated rows are copies of each
@@ -11,7 +12,7 @@ other. Rows without an id are grouped like the rest, but never name a group. An
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise, repeat
+from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -55,11 +56,32 @@ def fingerprint(docs: DataFrame, text: str = "text", shingle_words: int = 3) ->
     return map_texts(docs.sparkSession, text, partial(_fingerprints, shingle_words), "BIGINT")
 
 
-def _shards(max_distance: int, per_block: int) -> Column:
-    """The shard of a fingerprint for each block of its bits."""
-    bounds = [64 * block // (max_distance + 1) for block in range(max_distance + 2)]
-    blocks = (F.shiftleft(F.shiftrightunsigned("fingerprint", low), 64 - high + low) for low, high in pairwise(bounds))
-    return F.array(*(F.pmod(F.xxhash64(bits), F.lit(per_block)) + n * per_block for n, bits in enumerate(blocks)))
+def block_count(max_distance: int, shards: int) -> int:
+    """The number of blocks that makes for the least probing, if each key is to fill ``shards`` shards.
+
+    More blocks mean more keys per fingerprint, but keys with too few values crowd their shards.
+    """
+
+    def probing(blocks: int) -> float:
+        key_bits = 64 * (blocks - max_distance) / blocks
+        return math.comb(blocks, max_distance) * max(shards / 2**key_bits, 1)
+
+    return min(range(max_distance + 1, 65), key=probing)
+
+
+def key_masks(max_distance: int, blocks: int) -> list[int]:
+    """Signed bit masks, under at least one of which any two fingerprints within ``max_distance`` bits are equal."""
+    bounds = [64 * block // blocks for block in range(blocks + 1)]
+    block_masks = [2**high - 2**low for low, high in pairwise(bounds)]
+    masks = map(sum, combinations(block_masks, blocks - max_distance))
+    return [mask - 2**64 if mask >= 2**63 else mask for mask in masks]
+
+
+def _shards(max_distance: int, per_key: int) -> Column:
+    """The shard of a fingerprint under each of its keys."""
+    masks = key_masks(max_distance, block_count(max_distance, per_key))
+    keys = (F.col("fingerprint").bitwiseAND(mask) for mask in masks)
+    return F.array(*(F.pmod(F.xxhash64(key), F.lit(per_key)) + n * per_key for n, key in enumerate(keys)))
 
 
 def _build_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,8 +107,8 @@ def _probe_trees(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 def _links(distinct: DataFrame, count: int, max_distance: int, tree_size: int) -> DataFrame:
     """Links that connect all of the ``count`` distinct fingerprints that are within ``max_distance`` bits."""
-    per_block = max(math.ceil(2 * count / tree_size), 1)
-    placed = distinct.select("fingerprint", F.explode(_shards(max_distance, per_block)).alias("shard"))
+    per_key = max(math.ceil(2 * count / tree_size), 1)
+    placed = distinct.select("fingerprint", F.explode(_shards(max_distance, per_key)).alias("shard"))
     crowded = (
         placed.groupBy("shard")
         .agg(F.expr("count(*) AS weight"), F.expr(f"ceil(count(*) / {tree_size}) AS parts"))

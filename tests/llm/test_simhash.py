@@ -44,9 +44,32 @@ def test_a_tree_finds_what_a_scan_finds_and_skips_most_nodes(monkeypatch):
     assert sum(compared) < distances.size / 5
 
 
-@pytest.mark.parametrize("radius, tree_size, broadcast_bytes", [(2, 2048, 2**22), (3, 8, 0)])
-def test_groups_equal_brute_force(spark, monkeypatch, radius, tree_size, broadcast_bytes):
+@pytest.mark.parametrize("radius, blocks", [(0, 1), (2, 3), (2, 4), (2, 5), (3, 4), (3, 6)])
+def test_any_difference_within_the_radius_leaves_one_key_equal(radius, blocks):
+    masks = simhash.key_masks(radius, blocks)
+    assert all(-(2**63) <= mask < 2**63 for mask in masks)
+    for bits in combinations(range(64), radius):
+        difference = sum(1 << bit for bit in bits)
+        assert any(mask & difference == 0 for mask in masks)
+
+
+@pytest.mark.parametrize("radius", [2, 3])
+@pytest.mark.parametrize("count", [10**3, 10**6, 10**9, 10**11, 10**12])
+def test_evenly_spread_fingerprints_fill_few_trees_per_shard_at_any_size(radius, count):
+    blocks = simhash.block_count(radius, 2 * count // simhash.TREE_SIZE)
+    masks = simhash.key_masks(radius, blocks)
+    key_values = 2 ** min((mask % 2**64).bit_count() for mask in masks)
+    assert len(masks) <= 20 and count / key_values <= 2 * simhash.TREE_SIZE
+    assert count > 10**6 or blocks == radius + 1
+
+
+@pytest.mark.parametrize(
+    "radius, tree_size, broadcast_bytes, blocks", [(2, 2048, 2**22, None), (3, 8, 0, None), (2, 8, 2**22, 5)]
+)
+def test_groups_equal_brute_force(spark, monkeypatch, radius, tree_size, broadcast_bytes, blocks):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    if blocks:
+        monkeypatch.setattr(simhash, "block_count", lambda *_: blocks)
     texts = [*AWKWARD_TEXTS, *near_copies(1, 120), *near_copies(2, 5), *[prose(3)] * 60, prose(4, 30_000)]
     random.Random(0).shuffle(texts)
     prints = [plain_fingerprint(text) for text in texts]
