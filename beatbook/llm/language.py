@@ -1,5 +1,8 @@
 """Language identification by compression: a text is in the language whose model codes it in the fewest bits.
 
+Plain bytes compete with the languages for the score. So a text that no model can compress, such as one in a
+script that was never learned, scores near 0, however clearly one language is the least bad.
+
 Odd input: a text that is null or has no letter is ``und`` with score 0, and so is every text if nothing was
 learned. Rows whose language or text is null or empty teach nothing. Ties go to the first language by code
 point. Repeated rows get the same answer, and columns named ``lang_pred`` or ``score`` are replaced.
@@ -24,6 +27,7 @@ from beatbook.workspace import local_frame, ship_library
 UNDETERMINED = "und"
 TRAINING_BYTES = 16 * 2**20
 MOST_LANGUAGES = 2000
+PLAIN_BITS_PER_BYTE = 8
 
 
 def has_letter(text: str = "text") -> Column:
@@ -52,13 +56,13 @@ class LanguageModel:
         return lengths
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
-        """The best language of each text and its probability, all languages being equally likely beforehand."""
+        """The best language of each text and its probability, all of them and plain bytes being equally likely."""
         names, best, score = [*self.trees, UNDETERMINED], np.zeros(len(texts), int), np.zeros(len(texts))
         if self.trees:
-            lengths = self.code_lengths(texts)
-            empty = pc.binary_length(texts).to_numpy() == 0
-            best = np.where(empty, len(self.trees), lengths.argmin(axis=1))
-            score = np.where(empty, 0, 1 / np.exp2(lengths.min(axis=1, keepdims=True) - lengths).sum(axis=1))
+            lengths, sizes = self.code_lengths(texts), pc.binary_length(texts).to_numpy().astype(np.int64)
+            bits_saved = lengths.min(axis=1, keepdims=True) - np.column_stack([lengths, PLAIN_BITS_PER_BYTE * sizes])
+            best = np.where(sizes == 0, len(self.trees), lengths.argmin(axis=1))
+            score = np.where(sizes == 0, 0, np.exp2(-np.logaddexp2.reduce(bits_saved, axis=1)))
         return pa.StructArray.from_arrays([pa.array(names).take(best), pa.array(score)], ["lang_pred", "score"])
 
 

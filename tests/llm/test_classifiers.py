@@ -60,6 +60,17 @@ def test_languages_of_odd_rows(spark):
     assert counted(kept, "text") == {(text,): 2 for text, lang in expected.items() if lang != "und"}
 
 
+def test_texts_in_a_script_that_was_never_learned_are_rejected(spark):
+    labelled = [(id, prose(id, 80, lang), lang) for id in range(20) for lang in SYLLABLES]
+    model = language.train_language_model(documents(spark, labelled))
+    foreign = ["日本語のテキストです。" * 20, "Это не один из выученных языков.", "Ω" * 100_000]
+    known = [prose(99, 3, "aa"), prose(99, 60, "bb"), f"{prose(99, 60, 'cc')} 日本語 {prose(98, 20, 'cc')}"]
+    docs = documents(spark, list(enumerate(foreign + known)))
+    found = {row.text: row for row in language.with_language(docs, model).collect()}
+    assert all(found[text].score < 0.01 and found[text].lang_pred in SYLLABLES for text in foreign)
+    assert counted(language.keep_identified(docs, model), "text") == {(text,): 1 for text in known}
+
+
 def test_tied_languages_and_no_languages(spark):
     docs = documents(spark, [(1, "same text", "y"), (2, "same text", "x"), (3, "123", None)])
     twins = language.train_language_model(docs)
