@@ -2,8 +2,12 @@
 
 In each pass a vector's signature is the side of 64 random hyperplanes that it lies on. Sorted by signature,
 similar vectors tend to be close, so each is compared with the ``window`` before it. Pairs that reach the
-threshold are united across all passes. There are as many passes as it takes for a pair right at the threshold
-to meet with the wanted chance; closer pairs meet far more surely.
+threshold are united across all passes.
+
+Where more vectors share a signature prefix than a window holds, that crowd is compared in bounded tiles as well.
+So a pair that shares a prefix in any pass is united, however many others sort between them. The chance of that
+depends on the pair's angle alone, and there are as many passes as it takes for a pair right at the threshold to
+have the wanted one; closer pairs meet far more surely. Crowded tables get longer prefixes, and thus more passes.
 
 A window cannot hold a large group, so links are then counted exactly within each component. Members within
 half the threshold angle of one of them all link with each other and are just counted. Only the others, the
@@ -30,21 +34,21 @@ from beatbook.llm.vectors import is_finite, matrix
 from beatbook.operators.components import with_component
 from beatbook.operators.joins import join_per_key
 from beatbook.operators.ordering import numbered
-from beatbook.workspace import materialize, ship_library, store
+from beatbook.workspace import Stored, materialize, ship_library, store
 
 SIGNATURE_BITS = 64
 PASSES_PER_SHUFFLE = 16
 CHUNK_ROWS = 4096
 TILE_ROWS = 1024
+CROWDING_PROBES = 512
 # Keeps rounding from ever putting a pair that is not linked inside a core.
 ANGLE_MARGIN = 1e-6
 
 
-def passes_needed(vectors: int, threshold: float, window: int, recall: float) -> int:
-    """Two vectors are in one window about when their signatures share a prefix that only ``window`` vectors have."""
-    prefix_bits = math.log2(max(vectors / window, 1))
+def passes_needed(prefix_bits: int, threshold: float, recall: float) -> int:
+    """The passes after which a pair right at the threshold has shared a prefix with the chance ``recall``."""
     meeting = (1 - math.acos(threshold) / math.pi) ** prefix_bits
-    return 1 if meeting == 1 else math.ceil(math.log(1 - recall) / math.log(1 - meeting))
+    return 1 if meeting == 1 else math.ceil(math.log1p(-recall) / math.log1p(-meeting))
 
 
 def _scaled(vectors: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray:
@@ -57,6 +61,25 @@ def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
 
 
+def _prefix_bits(nodes: Stored, threshold: float, window: int, recall: float, tile_rows: int) -> int:
+    """The prefix length that takes the least work, going by the crowding of a sample. Any length holds the recall.
+
+    It is at least the one that cuts evenly spread vectors into windows. In each pass a vector is sent to its
+    window, and once more for every tile of unlinked vectors that share its prefix.
+    """
+    count = nodes.measures["count"]
+    sample = nodes.rows.where(f"pmod(xxhash64(key), {max(count // CROWDING_PROBES, 1)}L) = 0").select("vector")
+    probes = _scaled(sample.toArrow()["vector"])
+    cosines = _cosines(probes, probes)[np.triu_indices(len(probes), 1)]
+    same_side = 1 - np.arccos(cosines[cosines < threshold].clip(-1, 1)) / math.pi
+
+    def work(bits: int) -> float:
+        crowd = count * (same_side**bits).sum() / max(len(cosines), 1)
+        return passes_needed(bits, threshold, recall) * (1 + crowd / tile_rows)
+
+    return min(range(math.ceil(math.log2(max(count / window, 1))), SIGNATURE_BITS + 1), key=work)
+
+
 def _signatures(seed: int, passes: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         vectors = _scaled(batch["vector"])
@@ -67,6 +90,12 @@ def _signatures(seed: int, passes: range, batches: Iterator[pa.RecordBatch]) ->
             yield pa.record_batch({**ordered_by, "node": batch["node"]})
 
 
+def _signed(nodes: DataFrame, passes: range, seed: int) -> DataFrame:
+    return nodes.selectExpr("node", "xxhash64(key) AS tie", "vector").mapInArrow(
+        partial(_signatures, seed, passes), "pass BIGINT, signature BIGINT, tie BIGINT, node BIGINT"
+    )
+
+
 def _link_windows(threshold: float, window: int, chunk: pa.Table) -> pa.Table:
     chunk = chunk.sort_by("place")
     vectors, forest = _scaled(chunk["vector"]), Forest(chunk["node"].to_numpy())
@@ -84,11 +113,7 @@ def _link_windows(threshold: float, window: int, chunk: pa.Table) -> pa.Table:
 
 def _window_links(nodes: DataFrame, passes: range, threshold: float, window: int, seed: int) -> DataFrame:
     """The verified links of some passes. Signatures are sorted alone, and vectors then sent to their places."""
-    signatures = store(
-        nodes.selectExpr("node", "xxhash64(key) AS tie", "vector").mapInArrow(
-            partial(_signatures, seed, passes), "pass BIGINT, signature BIGINT, tie BIGINT, node BIGINT"
-        )
-    )
+    signatures = store(_signed(nodes, passes, seed))
     places = numbered(signatures.rows, ["pass", "signature", "tie"], "place", first=0)
     signatures.free()
     # The last rows of a chunk go to the next one too, so that no window is cut.
@@ -106,6 +131,70 @@ def _window_links(nodes: DataFrame, passes: range, threshold: float, window: int
     )
 
 
+def _link_tile(threshold: float, tile: pa.Table) -> pa.Table:
+    """The links between components that a crowd's part has within itself, or that two of its parts have."""
+    vectors, component, part = _scaled(tile["vector"]), tile["component"].to_numpy(), tile["part"].to_numpy()
+    left, right = (np.flatnonzero(part == tile[side][0].as_py()) for side in ("left_part", "right_part"))
+    linked = (_cosines(vectors[left], vectors[right]) >= threshold) & (component[left, None] != component[right])
+    forest, (lefts, rights) = Forest(component), np.nonzero(linked)
+    forest.unite(left[lefts], right[rights])
+    return pa.Table.from_batches([forest.links()])
+
+
+def _crowd_links(
+    nodes: DataFrame, passes: range, prefix_bits: int, threshold: float, window: int, seed: int, tile_rows: int
+) -> DataFrame:
+    """The links between components that some passes find in prefixes too crowded for a window.
+
+    A crowd is dealt into parts, and each two parts make a tile. If its largest component is larger than a part, it
+    gets parts of its own, which meet only the open ones: a big group of near copies is not compared with itself.
+    """
+    prefix = f"shiftrightunsigned(signature, {SIGNATURE_BITS - prefix_bits})" if prefix_bits else "0L"
+    signed = store(
+        _signed(nodes, passes, seed)
+        .selectExpr("node", "pass", f"{prefix} AS prefix")
+        .join(nodes.select("node", "component"), "node")
+    )
+    crowds = (
+        signed.rows.groupBy("pass", "prefix", "component")
+        .agg(F.expr("count(*) AS members"))
+        .groupBy("pass", "prefix")
+        .agg(
+            F.expr("sum(members) AS weight"),
+            F.expr("max(members) AS most"),
+            F.expr(f"max(IF(members > {tile_rows}, struct(members, component), NULL)) AS united"),
+        )
+        .where(f"weight > {window + 1} AND weight > most")
+        .selectExpr(
+            *("pass", "prefix", "weight", "united.component AS united"),
+            f"ceil((weight - coalesce(united.members, 0)) / {tile_rows}) AS open_parts",
+            f"ceil(coalesce(united.members, 0) / {tile_rows}) AS united_parts",
+        )
+    )
+    part = "IF(component = united, open_parts + pmod(xxhash64(node), united_parts), pmod(xxhash64(node), open_parts))"
+    seats = (
+        join_per_key(signed.rows, crowds, ["pass", "prefix"], "inner", spread_by="node")
+        .selectExpr("*", f"{part} AS part", "open_parts + IF(component = united, 0, united_parts) AS partners")
+        .groupBy("node")
+        .agg(F.expr("collect_list(struct(pass, prefix, part, partners)) AS seats"))
+    )
+
+    def link_tile(tile: pa.Table) -> pa.Table:
+        return _link_tile(threshold, tile)
+
+    links = materialize(
+        nodes.join(seats, "node")
+        .selectExpr("component", "vector", "inline(seats)")
+        .selectExpr("*", "explode(sequence(0L, partners - 1)) AS partner")
+        .selectExpr("*", "least(part, partner) AS left_part", "greatest(part, partner) AS right_part")
+        .drop("partner", "partners")
+        .groupBy("pass", "prefix", "left_part", "right_part")
+        .applyInArrow(link_tile, LINKS)
+    )
+    signed.free()
+    return links
+
+
 def _in_core(threshold: float, vectors: pa.Array, pivots: pa.Array) -> pa.Array:
     left = _scaled(vectors)
     right = _scaled(pivots, left.shape[1])
@@ -182,7 +271,8 @@ def near_duplicate_vectors(
 
     Vectors link at a cosine of ``threshold`` or more, in double precision. ``n_links`` counts the other rows
     linked directly, ``component_id`` is the smallest id that links reach, and the row with that id is kept.
-    ``recall`` is the chance aimed at for finding a pair right at the threshold that nothing else connects.
+    ``recall`` is the least chance of finding a pair right at the threshold that nothing else connects,
+    however crowded its surroundings.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and 0 < window <= CHUNK_ROWS):
         raise ValueError(f"Needs a threshold in (0, 1], a recall in (0, 1) and a window of 1 to {CHUNK_ROWS} rows")
@@ -197,14 +287,18 @@ def near_duplicate_vectors(
         .withColumn("node", F.monotonically_increasing_id())
     )
 
-    passes = range(passes_needed(distinct.measures["count"], threshold, window, recall))
-    links = (
-        _window_links(distinct.rows, passes[first : first + PASSES_PER_SHUFFLE], threshold, window, seed)
-        for first in passes[::PASSES_PER_SHUFFLE]
-    )
-    nodes = materialize(with_component(distinct.rows, "node", reduce(DataFrame.union, links)))
+    bits = _prefix_bits(distinct, threshold, window, recall, tile_rows)
+    passes = range(passes_needed(bits, threshold, recall))
+    shuffles = [passes[first : first + PASSES_PER_SHUFFLE] for first in passes[::PASSES_PER_SHUFFLE]]
+    links = (_window_links(distinct.rows, some, threshold, window, seed) for some in shuffles)
+    windowed = store(with_component(distinct.rows, "node", reduce(DataFrame.union, links)))
     distinct.free()
 
+    links = (_crowd_links(windowed.rows, some, bits, threshold, window, seed, tile_rows) for some in shuffles)
+    groups = windowed.rows.withColumnRenamed("component", "group")
+    nodes = materialize(with_component(groups, "group", reduce(DataFrame.union, links)).drop("group"))
+    windowed.free()
+
     per_vector = nodes.join(_link_counts(nodes, threshold, tile_rows), "node", "left").selectExpr(
         "key", "copies AS weight", "coalesce(n_links, copies - 1) AS n_links", "coalesce(leader, least_id) AS leader"
     )
