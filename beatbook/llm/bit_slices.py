@@ -73,11 +73,11 @@ class BitSlicedIndex:
         return cls(floors, np.stack([to_bitmaps((excess >> bit & 1).astype(bool)) for bit in bits], axis=1))
 
     def best(self, weights: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` candidate rows with the highest weighted sums, ties to the first, and those sums."""
+        """The ``k`` candidate rows with the highest weighted sums, ties to the first, and those sums, of any size."""
         _, depth, words = self.slices.shape
         # A negative weight counts the complement of its attribute instead, which shifts all sums alike.
         flip = np.where(weights < 0, ~np.uint64(0), np.uint64(0))
-        shift = weights @ self.floors + weights[weights < 0].sum() * (2**depth - 1)
+        shift = int(weights @ self.floors) + int(weights[weights < 0].sum()) * (2**depth - 1)
         magnitudes = np.abs(weights)
         weight_bits = int(magnitudes.max()).bit_length()
         attribute, weight_bit = np.nonzero(magnitudes[:, None] >> np.arange(weight_bits) & 1)
@@ -90,7 +90,6 @@ class BitSlicedIndex:
         total = add_up(columns, words)
 
         rows = top_rows(total, candidates, k)
-        bits = total[:WORD_BITS, rows // WORD_BITS] >> (rows % WORD_BITS).astype(np.uint64) & np.uint64(1)
-        # The sums fit in 64 bits, so they are exact even where this arithmetic wraps around.
-        sums = (bits << np.arange(len(bits), dtype=np.uint64)[:, None]).sum(axis=0, dtype=np.uint64)
-        return rows, sums.view(np.int64) + shift
+        bits = total[:, rows // WORD_BITS] >> (rows % WORD_BITS).astype(np.uint64) & np.uint64(1)
+        sums = np.packbits(bits.T.astype(bool), axis=1, bitorder="little")
+        return rows, np.array([int.from_bytes(digits.tobytes(), "little") + shift for digits in sums], object)

@@ -1,15 +1,15 @@
 """Exact top-k search by integer inner product, on a bit-sliced index.
 
-The vectors are indexed in blocks of bounded size, and the queries packed in blocks too. A task answers one block
-of queries from one block of the index. It emits k rows per query, and the best k of those are the answer.
-
-Odd input: a row takes no part if its id or vector is null, a component is null or not finite, or its quantised
-length reaches 2 ** 31, beyond which a score might not fit in 64 bits. Shorter vectors are filled with zeros.
-Ties go to the smaller id. Repeated rows are separate candidates, and separate queries with an answer each. A
-query never finds a row with its own id. Without queries or candidates the result is empty.
+The vectors are indexed in blocks of bounded size, and the queries packed in blocks of the same size. A task answers
+one block of queries from one block of the index. It emits k rows per query, and the best k of those are the answer.
+
+Odd input: a row takes no part if its id or vector is null, or a component is null or not finite. Vectors of any
+length do, as the slices grow with them; a returned score that does not fit in 64 bits is an error. Shorter vectors
+are filled with zeros. Ties go to the smaller id. Repeated rows are separate candidates, and separate queries with an
+answer each. A query never finds a row with its own id. Other columns are ignored, whatever they are called. Without
+queries or candidates the result is empty.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -18,50 +18,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.llm import blocks
 from beatbook.llm.bit_slices import BitSlicedIndex, to_bitmaps
-from beatbook.llm.vectors import is_finite, matrix
-from beatbook.workspace import Stored, materialize, ship_library, store
-
-INDEX_BLOCK_VALUES = 2**20
-QUERIES_PER_BLOCK = 128
-MOST_TASKS = 100_000
-_INDEX = "ids BINARY, floors BINARY, slices BINARY, depth INT"
-_HITS = "query BIGINT, query_id BIGINT, id BIGINT, score BIGINT"
 
+_HITS = "number BIGINT, place BIGINT, query_id BIGINT, id BIGINT, score BIGINT"
 
-def _quantised(df: DataFrame, id: str, vector: str, scale: int) -> Stored:
-    scaled = df.select(F.col(id).cast("long"), F.transform(F.col(vector), lambda x: x.cast("double") * scale))
-    fits = F.aggregate("scaled", F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) * (F.abs(x) + 1)) < 2.0**62
-    usable = scaled.toDF("id", "scaled").where(F.isnotnull("id") & is_finite(F.col("scaled")) & fits)
-    values = F.transform("scaled", lambda x: F.floor(x).cast("int"))
-    return store(usable.select("id", values.alias("values")), width="coalesce(max(size(values)), 0)")
 
+def _query_block(scale: int, width: int, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return rows["id"].to_numpy(), blocks.quantise(rows["values"], scale, width)
 
-def _index_block(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = [batch for batch in batches if batch.num_rows]
-    if held:
-        block = pa.concat_batches(held).sort_by("id")
-        index = BitSlicedIndex.build(matrix(block["values"], width).astype(np.int64))
-        arrays = {"ids": block["id"].to_numpy(), "floors": index.floors, "slices": index.slices}
-        packed = {name: [array.tobytes()] for name, array in arrays.items()}
-        yield pa.record_batch({**packed, "depth": pa.array([index.slices.shape[1]], pa.int32())})
 
+def _index_block(scale: int, width: int, rows: pa.RecordBatch) -> tuple[np.ndarray, BitSlicedIndex]:
+    ids, values = _query_block(scale, width, rows.sort_by("id"))
+    return ids, BitSlicedIndex.build(blocks.widened(values))
 
-def _search_blocks(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for place in range(batch.num_rows):
-            ids, floors = (np.frombuffer(batch[name][place].as_py(), np.int64) for name in ("ids", "floors"))
-            slices = np.frombuffer(batch["slices"][place].as_py(), "<u8")
-            index = BitSlicedIndex(floors, slices.reshape(len(floors), batch["depth"][place].as_py(), -1))
-            queries = batch["queries"][place].values
-            query_ids = queries.field("id").to_numpy()
-            weights = matrix(queries.field("values"), len(floors)).astype(np.int64)
 
-            answers = [index.best(row, to_bitmaps(ids != own), k) for own, row in zip(query_ids, weights)]
-            found, scores = zip(*answers)
-            asker = np.repeat(np.arange(len(answers)), [len(hits) for hits in found])
-            hits = {"id": ids[np.concatenate(found)], "score": np.concatenate(scores)}
-            yield pa.record_batch({"query": queries.field("query").take(asker), "query_id": query_ids[asker], **hits})
+def _search(k: int, queries: tuple, candidates: tuple, number: pa.Scalar) -> Iterator[pa.RecordBatch]:
+    (query_ids, weights), (ids, index) = queries, candidates
+    answers = (index.best(row, to_bitmaps(ids != own), k) for own, row in zip(query_ids, blocks.widened(weights)))
+    found, scores = zip(*answers)
+    asker = np.repeat(np.arange(len(found)), [len(hits) for hits in found])
+    query = {"number": pa.repeat(number, len(asker)), "place": asker, "query_id": query_ids[asker]}
+    hits = {"id": ids[np.concatenate(found)], "score": blocks.saturated(np.concatenate(scores))}
+    yield pa.record_batch(query | hits)
 
 
 def top_k(
@@ -71,42 +50,22 @@ def top_k(
     scale: int = 1024,
     id: str = "vec_id",
     vector: str = "embedding",
-    block_values: int = INDEX_BLOCK_VALUES,
+    block_values: int = blocks.BLOCK_VALUES,
 ) -> DataFrame:
     """Each query's ``k`` best vectors: ``query_id``, ``rank`` from 1, the vector's id and its ``score``.
 
     A component x counts as ``floor(scale * x)``. Both tables have the whole-number column ``id`` and the column
-    ``vector``. ``block_values`` bounds the components in a block of the index, and does not change the result.
+    ``vector``. ``block_values`` bounds the components in a block, and does not change the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_library(vectors.sparkSession)
-    candidates, askers = (_quantised(table, id, vector, scale) for table in (vectors, queries))
-    width = max(candidates.measures["width"], askers.measures["width"], 1)
-    index_blocks = max(math.ceil(candidates.measures["count"] * width / block_values), 1)
-    query_blocks = max(math.ceil(askers.measures["count"] / QUERIES_PER_BLOCK), 1)
-
-    index = materialize(candidates.rows.repartition(index_blocks).mapInArrow(partial(_index_block, width), _INDEX))
-    packed = materialize(
-        materialize(askers.rows.withColumn("query", F.monotonically_increasing_id()))
-        .groupBy(F.expr(f"pmod(xxhash64(query), {query_blocks}) AS query_block"))
-        .agg(F.expr("collect_list(struct(query, id, values)) AS queries"))
-    )
-    candidates.free()
-    askers.free()
-
-    tasks = min(index_blocks * query_blocks, MOST_TASKS)
-    lanes = math.ceil(tasks / query_blocks)
-    # Each block of queries is copied to several lanes, among which the blocks of the index are dealt.
-    offered = index.selectExpr(
-        "*", f"pmod(xxhash64(ids), {lanes}) AS lane", f"explode(sequence(0L, {query_blocks - 1}L)) AS query_block"
-    )
-    asking = packed.selectExpr("*", f"explode(sequence(0L, {lanes - 1}L)) AS lane")
-    tile = ["query_block", "lane"]
-    tiles = offered.repartition(tasks, *tile).join(asking.repartition(tasks, *tile), tile)
+    askers, candidates = (blocks.usable_vectors(table, id, vector) for table in (queries, vectors))
+    tiling = blocks.Tiling.plan(askers, candidates, block_values)
+    asking = blocks.pack(askers, tiling.query_blocks, partial(_query_block, scale, tiling.width))
+    index = blocks.pack(candidates, tiling.candidate_blocks, partial(_index_block, scale, tiling.width))
     return (
-        tiles.mapInArrow(partial(_search_blocks, k), _HITS)
-        .selectExpr("*", "row_number() OVER (PARTITION BY query ORDER BY score DESC, id) AS rank")
+        tiling.compare(asking, index, partial(_search, k), _HITS)
+        .selectExpr("*", "row_number() OVER (PARTITION BY number, place ORDER BY score DESC, id) AS rank")
         .where(F.col("rank") <= k)
-        .select("query_id", "rank", F.col("id").alias(id), "score")
+        .select("query_id", "rank", F.col("id").alias(id), blocks.exact("score"))
     )
