@@ -87,7 +87,10 @@ def _check_supported(spec: dict) -> None:
 
 
 class BytePairTokenizer:
-    """Made from the content of a ``tokenizers`` JSON file. Its padding and truncation are not applied."""
+    """Made from the content of a ``tokenizers`` JSON file. Its padding and truncation are not applied.
+
+    ``spellings`` holds the bytes that each id decodes to.
+    """
 
     def __init__(self, definition: bytes):
         spec = json.loads(definition)
@@ -113,7 +116,7 @@ class BytePairTokenizer:
 
         self._separator = b"" if spec["decoder"] else b" "
         spell = self._spell_bytes if spec["decoder"] else str.encode
-        self._strings = pa.array([spell(strings[id]) if id in strings else None for id in range(max(strings) + 1)])
+        self.spellings = pa.array([spell(strings[id]) if id in strings else None for id in range(max(strings) + 1)])
 
         without_vocabulary = {**spec, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}
         steps = Tokenizer.from_str(json.dumps(without_vocabulary))
@@ -198,7 +201,7 @@ class BytePairTokenizer:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids, special tokens included."""
         flat = ids.flatten().fill_null(GONE).to_numpy()
-        strings = self._strings.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._strings))))
+        strings = self.spellings.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self.spellings))))
         bounds = np.append(0, np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy()))
         if strings.null_count:
             bounds = np.append(0, np.cumsum(strings.is_valid().to_numpy(zero_copy_only=False)))[bounds]

@@ -6,7 +6,23 @@ Results that would be as large as the corpus are reported as sizes and digests,
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.llm import bpe, chat, embedding_dedup, language, mixing, quality, rows, search, sharding, simhash, unigram
+from beatbook.llm import (
+    alignment,
+    bpe,
+    chat,
+    embedding_dedup,
+    language,
+    mixing,
+    negatives,
+    quality,
+    rows,
+    search,
+    secret_scan,
+    sharding,
+    simhash,
+    token_links,
+    unigram,
+)
 from beatbook.llm.batches import utf8
 from beatbook.llm.vocabularies import read_vocabulary
 from beatbook.operators.ordering import numbered
@@ -124,3 +140,42 @@ def quality_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     classifier = quality.train_quality_classifier(read(spark, data_dir, "documents"), labels)
     scores = classifier.scores(accepted_from=ACCEPTED_FROM)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def _listed(findings: Column) -> Column:
+    return F.array_join(F.transform(findings, lambda found: F.concat_ws(":", found.kind, found.start, found.end)), ",")
+
+
+def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """The secrets of each document as ``kind:start:end``, with counts and a digest of those of the base rules.
+
+    With the ``ledger_dir`` of an earlier run, only new texts are scanned.
+    """
+    ledger = secret_scan.SecretLedger(spark, ledger_dir or f"{scratch_folder(spark)}/ledger")
+    base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda found: found.kind.isin(*kinds))
+
+    return ledger.scan(read(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(_listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        _listed(F.col("findings")).alias("spans"),
+    )
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align each document's byte-level tokens with its SentencePiece tokens, and report how typical its links are."""
+    vocabularies = (read_vocabulary(name, tokenizer_dir) for name in (BYTE_VOCABULARY, PIECE_VOCABULARY))
+    docs = read(spark, data_dir, "documents")
+    aligned = materialize(alignment.align(docs, *vocabularies).select("doc_id", "alignment"))
+    digest = F.sha2(alignment.spelled(aligned), 256).alias("digest")
+    figures = token_links.link_statistics(aligned, token_links.pair_counts(aligned), "doc_id", digest)
+    return figures.selectExpr("doc_id", *token_links.FIGURES, "IF(n_groups > 0, digest, '') AS groups_sha256")
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For each vector whose id is divisible by 50: five positives, each with three negatives at 50 to 95% of it."""
+    anchors = embeddings.where("vec_id % 50 = 0")
+    return negatives.mine_hard_negatives(embeddings, anchors, positives=5, negatives=3, band=(50, 95), scale=256)
