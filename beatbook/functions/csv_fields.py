@@ -1,4 +1,4 @@
-"""Strict reading of one CSV line.
+"""Strict reading of one CSV record.
 
 Spark's CSV reader repairs stray quotes and trims or coerces values without saying so. A load that has
 to account for every line needs to know exactly which field broke which rule, so fields are cut and
@@ -7,11 +7,15 @@ typed here with built-in expressions instead.
 
 from beatbook.schema import Field
 
-_QUOTED_CONTENT = r'(?<=")[^"]*+(?:""[^"]*+)*+(?=")'
+_INSIDE = r'[^"]*+(?:""[^"]*+)*+'
+_QUOTED_CONTENT = rf'(?<="){_INSIDE}(?=")'
 _BARE_CONTENT = r'(?<!")[^,"]*+(?=,)'
-_NEXT_FIELD = rf'\G"?+({_QUOTED_CONTENT}|{_BARE_CONTENT})"?+,'
-# No line holds a line feed, so one more field of just that is reached only if all before it are well formed.
-_END_MARK = r"'\n'"
+# No field holds a lone quote, so a last one that does is reached only if all before it are well formed.
+_END_MARK = '-"'
+_NEXT_FIELD = rf'\G"?+({_QUOTED_CONTENT}|{_BARE_CONTENT}|(?<=,){_END_MARK}\z)(?:"?+,|\z)'
+
+_FIELD = rf'(?:"{_INSIDE}"|[^,"]*+)'
+_UP_TO_OPEN_QUOTE = rf'(?:{_FIELD},)*+"{_INSIDE}'
 
 _LEADING_WHOLE = r'\A"?(-?[0-9]++)'
 _WHOLE = r"\A-?[0-9]++\z"
@@ -23,9 +27,28 @@ _ISO_TIME = rf"\A{_YEAR}-[0-9][0-9]-[0-9][0-9]T(?:[01][0-9]|2[0-3]){_MINUTE_AND_
 _WHOLE_TYPES = {16: "SMALLINT", 32: "INT", 64: "BIGINT"}
 
 
+def has_odd_quotes(line: str) -> str:
+    return f"""((octet_length({line}) - octet_length(replace({line}, '"', ''))) % 2 = 1)"""
+
+
+def opens_quoted(line: str) -> str:
+    """Whether a record can start with this line, and be inside quotes at its end."""
+    return rf"({line} RLIKE r'\A{_UP_TO_OPEN_QUOTE}\z')"
+
+
+def continues_quoted(line: str) -> str:
+    """Whether a record that is inside quotes can go on with this line, and be inside quotes again at its end."""
+    return rf"""({line} RLIKE r'\A{_INSIDE}(?:",{_UP_TO_OPEN_QUOTE})?\z')"""
+
+
+def closes_quoted(line: str) -> str:
+    """Whether a record that is inside quotes can end with this line."""
+    return rf"""({line} RLIKE r'\A{_INSIDE}"(?:,{_FIELD})*+\r?\z')"""
+
+
 def split_fields(line: str) -> str:
-    """The line's fields without their outer quotes, as far as they are well formed."""
-    return f"regexp_extract_all(concat({line}, ',', {_END_MARK}, ','), r'{_NEXT_FIELD}', 1)"
+    """The record's fields without their outer quotes, as far as they are well formed."""
+    return f"regexp_extract_all(concat({line}, ',{_END_MARK}'), r'{_NEXT_FIELD}', 1)"
 
 
 def field_count(fields: str) -> str:
@@ -34,7 +57,7 @@ def field_count(fields: str) -> str:
     The lambda keeps a projection that holds this out of whole-stage code generation. Typing a whole record
     there gives one method too long for the JVM to compile, which is over twice as slow.
     """
-    return f"IF(exists(slice({fields}, -1, 1), last -> last = {_END_MARK}), size({fields}) - 1, NULL)"
+    return f"IF(exists(slice({fields}, -1, 1), last -> last = '{_END_MARK}'), size({fields}) - 1, NULL)"
 
 
 def leading_number(line: str) -> str:

@@ -1,11 +1,10 @@
-"""The size and MD5 of files of any length, from their lines.
+"""The size and MD5 of files that exist only as a table of their lines.
 
 MD5 is sequential, so one task feeds each file's lines through it in order. It holds one batch at a time.
 """
 
-import codecs
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -26,36 +25,22 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBat
 
 def _digest_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for name, runs in groupby(_runs(batches), key=itemgetter(0)):
-        # Reading lines drops a byte order mark and a last line feed. The file's size tells which of them it has.
-        digests = {mark: hashlib.md5(mark) for mark in (b"", codecs.BOM_UTF8)}
-        line_count = read_bytes = 0
+        digest, line_count, size = hashlib.md5(usedforsecurity=False), 0, 0
         for _, run in runs:
-            text = b"\n" * bool(line_count) + b"\n".join(run["line"].to_numpy(zero_copy_only=False))
-            for digest in digests.values():
-                digest.update(text)
-            line_count, read_bytes = line_count + run.num_rows, read_bytes + len(text)
-            size = run["file_size"][0].as_py()
-
-        size, md5 = read_bytes + 1 if size is None else size, None
-        for mark, digest in digests.items():
-            if (last_line_feeds := size - read_bytes - len(mark)) in (0, 1):
-                digest.update(b"\n" * last_line_feeds)
-                md5 = digest.hexdigest()
-        row = {"file_name": [name], "line_count": [line_count], "size_bytes": [size]}
-        yield pa.record_batch({**row, "md5": pa.array([md5], pa.string())})
-
-
-def file_checksums(lines: DataFrame, order: Sequence[str] = ("line_no",)) -> DataFrame:
-    """Each ``file_name`` with its ``line_count``, ``size_bytes`` and ``md5``, from lines cut at line feeds only.
-
-    Without a column ``file_size``, every line is taken to end in a line feed. With it, ``md5`` is null for a
-    file whose lines do not add up to that size, as those of a compressed one do not.
-    """
+            text = b"\n".join(run["line"].to_numpy(zero_copy_only=False)) + b"\n"
+            digest.update(text)
+            line_count, size = line_count + run.num_rows, size + len(text)
+        yield pa.record_batch(
+            {"file_name": [name], "line_count": [line_count], "size_bytes": [size], "md5": [digest.hexdigest()]}
+        )
+
+
+def file_checksums(lines: DataFrame) -> DataFrame:
+    """Each ``file_name`` with its ``line_count``, ``size_bytes`` and ``md5``. Every line ends in a line feed."""
     ship_library(lines.sparkSession)
-    size = "file_size" if "file_size" in lines.columns else "CAST(NULL AS BIGINT) AS file_size"
     return (
         lines.repartition("file_name")
-        .sortWithinPartitions("file_name", *order)
-        .selectExpr("file_name", size, "CAST(line AS BINARY) AS line")
+        .sortWithinPartitions("file_name", "line_no")
+        .selectExpr("file_name", "CAST(line AS BINARY) AS line")
         .mapInArrow(_digest_files, "file_name STRING, line_count BIGINT, size_bytes BIGINT, md5 STRING")
     )

@@ -1,6 +1,7 @@
 """Checking and typing the lines of a raw CSV extract.
 
-Lines come as ``line_id``, ``file_name``, ``line_no`` and ``line``; line 1 of each file is its header.
+Lines come as ``line_id``, ``file_name``, ``line_no`` and ``line``; line 1 of each file is its header. A record
+whose quoted fields span lines comes as one such row.
 """
 
 from collections.abc import Sequence

@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 from beatbook import schema
 from beatbook.operators import checksums, extract, preparation, quality
 from beatbook.plans import warehouse
-from beatbook.sources import files, formats, pages, tables
+from beatbook.sources import files, formats, landed, pages, tables
 from beatbook.sources.catalog import CatalogDatabase
 from beatbook.sources.published import Progress, PublishedFolder
-from beatbook.workspace import concurrently, local_frame, output_folder
+from beatbook.workspace import concurrently, local_frame, output_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +34,7 @@ class Staging:
         outcomes = extract.screen_lines(lines).selectExpr(
             *schema.COLUMNS,
             *extract.POSITION_COLUMNS,
+            r"octet_length(line) - octet_length(replace(line, '\n', '')) + 1 AS line_count",
             "IF(problems = '', NULL, line) AS line",
             "problems",
             "IF(problems = '', 'accepted', 'rejected') AS outcome",
@@ -54,6 +55,11 @@ class Staging:
     def accepted(self) -> DataFrame:
         return self._read(self.published.require(), "accepted", schema.STAGING)
 
+    def accepted_with_places(self) -> DataFrame:
+        """The accepted records, with the ``first_line`` of each in its file and the ``line_count`` that it spans."""
+        columns = StructType([*schema.STAGING.fields]).add("line_no", "long").add("line_count", "integer")
+        return self._read(self.published.require(), "accepted", columns).withColumnRenamed("line_no", "first_line")
+
     def rejected(self) -> DataFrame:
         """The rejected lines as they came, with their ``problems``."""
         return self._read(self.published.require(), "rejected", QUARANTINE)
@@ -66,6 +72,18 @@ def extract_load(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return staging.accepted()
 
 
+def load_bulk_file(spark: SparkSession, path: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Load one CSV file of any size into the staging table, in parallel, though its quoted fields may span lines.
+
+    Records are checked as by ``extract_load``, and rejected ones are quarantined whole. Each accepted one comes with
+    the line on which it starts and the number that it spans. Where the file is split for reading changes nothing.
+    """
+    staging = Staging(spark, output_folder(spark, output_dir, "load_bulk_file"))
+    with scratch_scope():
+        staging.load(pages.read_pages(spark, path), strict)
+    return staging.accepted_with_places()
+
+
 def extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what is wrong with each line that a load would reject, so that the source can be fixed."""
     return extract.violations(extract.screen_lines(tables.extract_lines(spark, data_dir)))
@@ -83,8 +101,12 @@ def extract_verification(
     and the first lines in ``report.txt`` and every page's size and checksum in ``pages``.
     """
     lines = tables.extract_lines(spark, data_dir)
-    landed = tables.pages_folder(spark, data_dir)
-    digests = pages.page_checksums(spark, landed) if landed else checksums.file_checksums(lines)
+    if raw_pages := tables.pages_folder(spark, data_dir):
+        digests = landed.measure_files(spark, raw_pages).selectExpr(
+            "name AS file_name", "line_count", "stored_bytes AS size_bytes", "stored_md5 AS md5"
+        )
+    else:
+        digests = checksums.file_checksums(lines)
     started = datetime.now(UTC)
     folder = f"{output_folder(spark, output_dir, 'extract_verification')}/verification-{started:%Y%m%dT%H%M%S.%fZ}"
     checks, first_lines, _ = concurrently(

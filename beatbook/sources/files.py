@@ -3,7 +3,7 @@
 import json
 import uuid
 from dataclasses import dataclass
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,17 +19,46 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """:func:`qualified`, escaped as libraries other than Hadoop expect."""
+    system, location = _locate(spark, path)
+    parts = system.makeQualified(location).toUri()
+    return f"{parts.getScheme()}://{parts.getRawAuthority() or ''}{quote(parts.getPath())}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names in a small folder; none if it is missing."""
     system, location = _locate(spark, folder)
     return sorted(entry.getPath().getName() for entry in system.listStatus(location)) if system.exists(location) else []
 
 
+def data_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of each file under ``folder``, empty ones too, in the order of their names from there.
+
+    As for Spark's readers, a name that starts with a dot or an underscore is hidden.
+    """
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        raise FileNotFoundError(f"There is no folder {folder}")
+    prefix, entries, sizes = f"{qualified(spark, folder)}/", system.listFiles(location, True), {}
+    while entries.hasNext():
+        entry = entries.next()
+        name = entry.getPath().toString().removeprefix(prefix)
+        if not any(part.startswith((".", "_")) for part in name.split("/")):
+            sizes[name] = entry.getLen()
+    return dict(sorted(sizes.items()))
+
+
 def count_data_files(spark: SparkSession, path: str) -> int:
     """How many files a reader would find under ``path``; 0 if it is missing."""
     if not exists(spark, path):

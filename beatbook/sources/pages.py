@@ -1,9 +1,9 @@
-"""Downloaded CSV pages as a table of numbered lines."""
+"""Downloaded CSV files as a table of numbered records, each of one line or several."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.operators.checksums import file_checksums
+from beatbook.operators.records import join_records
 from beatbook.workspace import materialize
 
 _PLACED_TEXT = (
@@ -38,17 +38,12 @@ def number_lines(text: DataFrame, first_line_id: int = 1) -> DataFrame:
     )
 
 
-def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return number_lines(spark.read.text(folder).selectExpr(*_PLACED_TEXT))
-
-
-def page_checksums(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines, size and MD5 of each page, byte for byte as it landed."""
-    text = spark.read.text(folder, lineSep="\n")
-    lines = text.selectExpr(*_PLACED_TEXT, "_metadata.file_size", "monotonically_increasing_id() AS read_no")
-    return file_checksums(lines, order=["split_start", "read_no"])
+def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a folder of pages, or of one file. Only line feeds separate lines."""
+    return join_records(number_lines(spark.read.text(path, lineSep="\n").selectExpr(*_PLACED_TEXT)))
 
 
 def stream_pages(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The pages that land in ``folder``, for :func:`number_lines` to take batch by batch."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder).selectExpr(*_PLACED_TEXT)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return reader.text(folder, lineSep="\n").selectExpr(*_PLACED_TEXT)

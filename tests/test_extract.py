@@ -1,6 +1,7 @@
 """Loading raw CSV. All lines here are made up, and the broken ones are broken on purpose."""
 
 import csv
+import gzip
 import hashlib
 from datetime import datetime
 from pathlib import Path
@@ -114,6 +115,7 @@ def test_landed_pages_have_the_size_and_checksum_of_their_bytes(spark, tmp_path,
         "unfinished.csv": b"a,b\n1,\r2",
         "marked.csv": b"\xef\xbb\xbfa,b\n\xff\xfe\n\n",
         "marked and unfinished.csv": b"\xef\xbb\xbfa",
+        "compressed.csv.gz": gzip.compress(b"a,b\n1,2\n"),
     }
     (tmp_path / "extract").mkdir()
     for name, content in contents.items():
