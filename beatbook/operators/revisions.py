@@ -78,6 +78,11 @@ def replace_rows(stored: DataFrame, replacements: DataFrame) -> DataFrame:
     return stored.join(replacements, "id", "anti").unionByName(replacements.select(*stored.columns))
 
 
+def current_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each incident's newest version, among the stored rows and the valid updates."""
+    return replace_rows(stored, materialize(winning_updates(stored, candidates(updates, schema.COLUMNS))))
+
+
 def label_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Per stored year, how revisions have changed the arrest labels of the stored incidents."""
     revised = candidates(updates, ["arrest"]).selectExpr("id", "updated_on AS revised_on", "arrest AS revised_arrest")

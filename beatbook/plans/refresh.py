@@ -40,8 +40,7 @@ class Refresh:
 
     def _optimized(self) -> DataFrame:
         self._progress.require("layout")
-        table = self.catalog.declare_bucketed(warehouse.OPTIMIZED, schema.INCIDENTS, warehouse.LAYOUT)
-        return table.select(*schema.COLUMNS)
+        return self.catalog.declare_bucketed(warehouse.OPTIMIZED)
 
     def _predictions(self, grid: Grid) -> DataFrame:
         return self.catalog.read(models.predictions_table(grid))

@@ -2,11 +2,16 @@
 
 Spark's own catalog lives in memory unless the session has a metastore. So each definition is also noted beside
 the tables, and a later run can reopen them all from that folder alone.
+
+A partitioned table cannot be pointed at other files in one step. So each version of a bucketed table is a table of
+its own, and the name that readers use is a view of the live one. Altering a view is one step, and filters on the
+partition and bucket columns pass through it.
 """
 
 import hashlib
 import json
 import logging
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -24,6 +29,9 @@ log = logging.getLogger(__name__)
 
 # Stands for the database in a noted view, so that it can be reopened under any name.
 _OWN_DATABASE = "`${database}`."
+# How the name of a version ends, and the file among its data that defines it.
+_VERSION = "__version_[0-9a-f]{12}"
+_DEFINITION = "_definition.json"
 
 
 @dataclass(frozen=True)
@@ -34,6 +42,17 @@ class Layout:
     bucket_by: str
     buckets: int
 
+    @property
+    def storage(self) -> str:
+        return (
+            f"parquet PARTITIONED BY ({quoted(self.partition_by)})"
+            f" CLUSTERED BY ({quoted(self.bucket_by)}) INTO {self.buckets} BUCKETS"
+        )
+
+
+def _column_list(schema: StructType) -> str:
+    return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+
 
 class CatalogDatabase:
     """Creates the database if it is missing. Every method can be repeated with the same outcome."""
@@ -57,19 +76,26 @@ class CatalogDatabase:
             raise FileNotFoundError(f"Nothing has been published in {output_dir}")
         for table, note in notes.items():
             if "path" in note:
-                if files.count_data_files(spark, note["path"]) < note["files"]:
-                    raise FileNotFoundError(f"Files of the table {table} are missing from {note['path']}")
+                database._require_files(table, note["path"], note["files"])
                 database._create_table(table, note["path"], note["columns"], note["storage"])
+            elif "versioned" in note:
+                database.declare_bucketed(table)
         for view, note in notes.items():
             if "query" in note:
                 database._create_view(view, note["query"].replace(_OWN_DATABASE, f"{quoted(database.name)}."))
         return database
 
+    def _require_files(self, table: str, path: str, count: int) -> None:
+        if files.count_data_files(self.spark, path) < count:
+            raise FileNotFoundError(f"Files of the table {table} are missing from {path}")
+
     def _note_paths(self) -> dict[str, str]:
         return {name.removesuffix(".json"): f"{self._notes}/{name}" for name in files.names_in(self.spark, self._notes)}
 
     def _note(self, table: str, **definition: object) -> None:
-        files.write_text(self.spark, f"{self._notes}/{table}.json", json.dumps(definition))
+        path = f"{self._notes}/{table}.json"
+        if files.read_json(self.spark, path) != definition:
+            files.write_text(self.spark, path, json.dumps(definition))
 
     def identifier(self, table: str) -> str:
         return f"{quoted(self.name)}.{quoted(table)}"
@@ -84,21 +110,29 @@ class CatalogDatabase:
     def table_names(self, pattern: str = "*") -> list[str]:
         """The tables and views whose names match a pattern such as ``ml_*``."""
         found = self.spark.sql(f"SHOW TABLES IN {quoted(self.name)} LIKE {literal(pattern)}").collect()
-        return sorted(row.tableName for row in found if not row.isTemporary)
+        return sorted(name for _, name, temporary in found if not temporary and not re.search(f"{_VERSION}$", name))
 
     def _details(self, table: str) -> dict[str, str]:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier(table)}").collect()
         return {row.col_name: row.data_type for row in described}
 
+    def _live(self, table: str) -> str:
+        """The version that a name stands for, or the name itself if it is not that of a bucketed table."""
+        exists = self.spark.catalog.tableExists(self.identifier(table))
+        query = self._details(table).get("View Text", "") if exists else ""
+        version = re.search(f"`({re.escape(table)}{_VERSION})`$", query)
+        return version[1] if version else table
+
     def kind(self, table: str) -> str:
         """'view', 'table' if the database stores it, or 'external' if it is declared over other files."""
-        details = self._details(table)
+        details = self._details(self._live(table))
         if details["Type"] == "VIEW":
             return "view"
         return "table" if f"/tables/{table}/" in f"{details['Location']}/" else "external"
 
     def layout_of(self, table: str) -> tuple[int | None, int | None]:
         """How many partitions the catalog lists for a table, and how many buckets it declares, if any."""
+        table = self._live(table)
         details = self._details(table)
         partitions = f"SHOW PARTITIONS {self.identifier(table)}"
         return (
@@ -115,8 +149,10 @@ class CatalogDatabase:
 
     def drop(self, table: str) -> None:
         """Take a table out of the catalog. Its files stay, and so does its note for :meth:`reopen`."""
-        if self._exists(table):
-            self.spark.sql(f"DROP TABLE {self.identifier(table)}")
+        if (version := self._live(table)) != table:
+            self.spark.sql(f"DROP VIEW {self.identifier(table)}")
+        if self._exists(version):
+            self.spark.sql(f"DROP TABLE {self.identifier(version)}")
 
     def _create_table(self, table: str, path: str, columns: str, storage: str) -> None:
         self.drop(table)
@@ -126,9 +162,9 @@ class CatalogDatabase:
 
     def _declare(self, table: str, path: str, schema: StructType, storage: str) -> DataFrame:
         """A table that keeps its columns and format is only pointed at the files, so readers never miss it."""
-        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+        columns = _column_list(schema)
         noted = files.read_json(self.spark, f"{self._notes}/{table}.json") or {}
-        same = (noted.get("columns"), noted.get("storage")) == (columns, storage) and "PARTITIONED BY" not in storage
+        same = (noted.get("columns"), noted.get("storage")) == (columns, storage)
         if same and self._exists(table) and self.read(table).columns == schema.names:
             self.spark.sql(f"ALTER TABLE {self.identifier(table)} SET LOCATION {literal(path)}")
             self.spark.catalog.refreshTable(self.identifier(table))
@@ -145,13 +181,24 @@ class CatalogDatabase:
         listed = ", ".join(f"{name} {literal(value)}" for name, value in options.items())
         return self._declare(table, path, schema, f"csv OPTIONS ({listed})")
 
-    def declare_bucketed(self, table: str, schema: StructType, layout: Layout) -> DataFrame:
+    def _serve_published(self, table: str) -> tuple[str, int]:
+        """Make ``table`` stand for its last published version, and return that one's folder and number of files."""
+        path = PublishedFolder(self.spark, self.folder(table)).require()
+        definition = files.read_json(self.spark, f"{path}/{_DEFINITION}")
+        version, live = definition["version"], self._live(table)
+        if live != version:
+            self._create_table(version, path, definition["columns"], definition["storage"])
+            if live == table:
+                self.drop(table)
+            columns = ", ".join(map(quoted, StructType.fromDDL(definition["columns"]).names))
+            self._create_view(table, f"SELECT {columns} FROM {self.identifier(version)}")
+        self._note(table, versioned=True)
+        return path, definition["files"]
+
+    def declare_bucketed(self, table: str) -> DataFrame:
         """Register the files of an earlier :meth:`replace_bucketed`, for a catalog that does not know them."""
-        storage = (
-            f"parquet PARTITIONED BY ({quoted(layout.partition_by)})"
-            f" CLUSTERED BY ({quoted(layout.bucket_by)}) INTO {layout.buckets} BUCKETS"
-        )
-        return self._declare(table, PublishedFolder(self.spark, self.folder(table)).require(), schema, storage)
+        self._require_files(table, *self._serve_published(table))
+        return self.read(table)
 
     def _write_aside(self, table: str, write: Callable[[str], None]) -> str:
         """Write a new edition beside the live one, which stays readable whatever happens to the write."""
@@ -189,13 +236,42 @@ class CatalogDatabase:
         finally:
             self.drop(staged)
 
-    def replace_bucketed(self, table: str, df: DataFrame, layout: Layout) -> DataFrame:
-        """Store ``df`` partitioned and bucketed. The old table is served until all the new files are there."""
-        self._write_aside(table, partial(self._write_buckets, df, layout))
-        return self.declare_bucketed(table, df.schema, layout)
+    def replace_bucketed(
+        self, table: str, df: DataFrame, layout: Layout, check: Callable[[DataFrame], None] | None = None
+    ) -> DataFrame:
+        """Store ``df`` partitioned and bucketed, under a name that is never missing and never half written.
+
+        ``check`` is shown the new files before they are served, and may raise to refuse them. A reader that started
+        on the old version can finish, as its files stay until the replacement after this one.
+        """
+        published = PublishedFolder(self.spark, self.folder(table))
+        if published.current() and files.exists(self.spark, f"{published.current()}/{_DEFINITION}"):
+            # A run that stopped just before its switch has left readers on the files that are about to be reused.
+            self._serve_published(table)
+        self._exists(self._live(table))
+
+        def write(path: str) -> None:
+            if retired := files.read_json(self.spark, f"{path}/{_DEFINITION}"):
+                self.drop(retired["version"])
+            self._write_buckets(df, layout, path)
+            if check:
+                check(formats.read_folder(self.spark, path, df.schema))
+            definition = {
+                "version": f"{table}__version_{uuid.uuid4().hex[:12]}",
+                "columns": _column_list(df.schema),
+                "storage": layout.storage,
+                "files": files.count_data_files(self.spark, path),
+            }
+            files.write_text(self.spark, f"{path}/{_DEFINITION}", json.dumps(definition))
+
+        published.publish(write)
+        self._serve_published(table)
+        return self.read(table)
 
     def _create_view(self, view: str, query: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier(view)} AS {query}")
+        """``CREATE OR REPLACE`` would drop an existing view first, and a reader could come in between."""
+        verb = "ALTER" if self.spark.catalog.tableExists(self.identifier(view)) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.identifier(view)} AS {query}")
 
     def replace_view(self, view: str, query: str) -> DataFrame:
         """Views may read the tables of this database and files, but not other views."""

@@ -141,7 +141,7 @@ def test_the_optimized_table_is_whole_and_prunes_years_and_buckets(spark, odd_di
     catalog = catalog_of(spark, out)
     assert all(warehouse.OPTIMIZED in path for path in catalog.read(warehouse.BALANCE).inputFiles())
 
-    table = catalog.declare_bucketed(warehouse.OPTIMIZED, schema.INCIDENTS, warehouse.LAYOUT)
+    table = catalog.declare_bucketed(warehouse.OPTIMIZED)
     assert_same_rows(table.select(*schema.COLUMNS).collect(), tables.incidents(spark, odd_dir).collect())
     plan = plan_of(table.where("year = 2020 AND district = 1").groupBy("district").count())
     assert "SelectedBucketsCount: 1 out of 22" in plan and "Exchange" not in plan
