@@ -30,13 +30,13 @@ def _yearly_growth(totals: dict[int, int], last_year: int, memory: float) -> flo
     return later / earlier if earlier else 1.0
 
 
-def forecast_year(incidents: DataFrame, group: str, first_year: int, year: int, memory: float = 0.7) -> DataFrame:
+def forecast_year(counts: DataFrame, group: str, first_year: int, year: int, memory: float = 0.7) -> DataFrame:
     """Each group's forecast for the months of ``year``, from ``first_year`` up to the year before.
 
-    ``memory`` is the weight of a year relative to the next. The result also holds the actual count and
-    that of a year earlier, which is the forecast to beat.
+    ``counts`` are the :func:`monthly_counts`, and ``memory`` is the weight of a year relative to the next. The result
+    also holds the actual count and that of a year earlier, which is the forecast to beat.
     """
-    counts = materialize(monthly_counts(incidents, group).where(f"year BETWEEN {first_year} AND {year}"))
+    counts = materialize(counts.where(f"year BETWEEN {first_year} AND {year}"))
     city = counts.where(f"year < {year}").groupBy("year", "month_num").sum("count").collect()
 
     totals, season = {}, [0] * MONTHS

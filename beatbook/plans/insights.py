@@ -1,6 +1,7 @@
 """Volume and arrest rates by place, offence and time."""
 
 from dataclasses import dataclass
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions import times
 from beatbook.functions.values import basis_points, percent
-from beatbook.operators import forecast, summaries
+from beatbook.operators import arima, forecast, summaries
 from beatbook.plans import warehouse
 from beatbook.schema import FIRST_YEAR
 from beatbook.sources import formats, tables
@@ -94,23 +95,27 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.class_balance(tables.incidents(spark, data_dir))
 
 
-def publish_insights(incidents: DataFrame, root: str, serving: ServingDatabase) -> dict[Insight, DataFrame]:
-    """Compute all summaries in one scan, write each as a CSV file and a serving table, and return those tables."""
+def summarise(incidents: DataFrame) -> dict[Insight, DataFrame]:
+    """All summaries, computed in one scan."""
     keyed = incidents.selectExpr(*(f"{insight.value} AS {insight.key}" for insight in INSIGHTS), "arrest")
     groups = summaries.breakdowns(keyed, {insight.name: insight.key for insight in INSIGHTS})
     groups = materialize(summaries.keep_leading(groups.where("group_value IS NOT NULL"), {BY_TYPE.name: _BY_FREQUENCY}))
+    measures = {True: ["total_crimes", "arrests", summaries.ARREST_RATE], False: ["total_crimes AS crime_count"]}
+    return {
+        insight: groups.where(f"section = '{insight.name}'").selectExpr(insight.key, *measures[insight.with_rate])
+        for insight in INSIGHTS
+    }
+
+
+def publish_insights(incidents: DataFrame, root: str, serving: ServingDatabase) -> dict[Insight, DataFrame]:
+    """Write each summary as a CSV file and a serving table, and return those tables."""
 
-    def publish(insight: Insight) -> DataFrame:
-        measures = ["total_crimes", "arrests", summaries.ARREST_RATE] if insight.with_rate else [
-            "total_crimes AS crime_count"
-        ]
-        summary = groups.where(f"section = '{insight.name}'").selectExpr(insight.key, *measures)
+    def publish(insight: Insight, summary: DataFrame) -> DataFrame:
         formats.write_report(summary, f"{root}/summaries/{insight.name}", order_by=insight.order())
         return serving.replace(insight.table, summary)
 
-    return dict(
-        zip(INSIGHTS, concurrently(incidents.sparkSession, [partial(publish, insight) for insight in INSIGHTS]))
-    )
+    publishing = [partial(publish, *each) for each in summarise(incidents).items()]
+    return dict(zip(INSIGHTS, concurrently(incidents.sparkSession, publishing)))
 
 
 def insight_tables_publish(
@@ -189,6 +194,55 @@ def mix_adjusted_district_rates(spark: SparkSession, data_dir: str) -> DataFrame
     return summaries.standardized_ratios(incidents, "district", ["primary_type", "year"])
 
 
+def _district_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.monthly_counts(tables.incidents(spark, data_dir), "district")
+
+
 def volume_forecast(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """Forecast each district's monthly incidents in ``year`` from the years before, next to what happened."""
-    return forecast.forecast_year(tables.incidents(spark, data_dir), "district", FIRST_YEAR, year)
+    return forecast.forecast_year(_district_months(spark, data_dir), "district", FIRST_YEAR, year)
+
+
+def volume_shift_alerts(
+    spark: SparkSession, data_dir: str, first_month: str = "2025-01", last_month: str = "2026-04"
+) -> DataFrame:
+    """Flag the months in which a district's volume leaves the 95% interval of its seasonal ARIMA model.
+
+    The model is fitted on the months before ``first_month``, and then predicts each month from all earlier ones.
+    """
+    watched = (date.fromisoformat(f"{month}-01") for month in (first_month, last_month))
+    months = arima.seasonal_arima(_district_months(spark, data_dir), "district", date(FIRST_YEAR, 1, 1), *watched)
+    return months.drop("forecast_count", "forecast_sigma")
+
+
+def volume_forecast_backtest(
+    spark: SparkSession, data_dir: str, first_year: int = 2023, last_year: int = 2025
+) -> DataFrame:
+    """Forecast each year from the ones before by ARIMA, by the pooled trend and as last year's counts, and compare.
+
+    Errors are over all districts and months. ``coverage`` is the share of counts within ARIMA's 95% intervals.
+    """
+    counts = materialize(_district_months(spark, data_dir))
+
+    def forecasts(year: int) -> DataFrame:
+        pooled = forecast.forecast_year(counts, "district", FIRST_YEAR, year).selectExpr(
+            "stack(2, 'pooled_trend', forecast_count, 'last_year', double(last_year_count)) AS (method, forecast)",
+            *("actual_count", "boolean(NULL) AS covered"),
+        )
+        fitted = arima.seasonal_arima(counts, "district", date(FIRST_YEAR, 1, 1), date(year, 1, 1), date(year, 12, 1))
+        covered = f"abs(actual_count - forecast_count) <= {arima.DEVIATIONS} * forecast_sigma"
+        both = pooled.union(fitted.selectExpr("'seasonal_arima'", "forecast_count", "actual_count", covered))
+        return both.withColumn("test_year", F.lit(year))
+
+    years = concurrently(spark, [partial(forecasts, year) for year in range(first_year, last_year + 1)])
+    return (
+        reduce(DataFrame.union, years)
+        .groupBy("test_year", "method")
+        .agg(
+            F.expr("count(*) AS forecasts"),
+            F.expr("avg(forecast - actual_count) AS mean_error"),
+            F.expr("avg(abs(forecast - actual_count)) AS mean_absolute_error"),
+            F.expr("sqrt(avg(pow(forecast - actual_count, 2))) AS root_mean_squared_error"),
+            F.expr("avg(int(covered)) AS coverage"),
+        )
+    )
