@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatbook.functions.values import filled_category
-from beatbook.ml import encoding, pilot, training
+from beatbook.ml import encoding, oversampling, pilot, training
 from beatbook.ml.stages import EarthCentredEncoder, time_encoders
 from beatbook.operators import categories, preparation, revisions
 from beatbook.operators.ordering import numbered
 from beatbook.operators.preparation import CALENDAR_PARTS, LABEL, named
 from beatbook.schema import CATEGORICAL_COLUMNS
 from beatbook.sources import formats, tables
-from beatbook.workspace import concurrently, output_folder
+from beatbook.sources.published import PublishedFolder
+from beatbook.workspace import concurrently, materialize, output_folder, scratch_scope
 
 VECTORS = StructType().add("id", "long").add("features", VectorUDT()).add("label", "double")
 SIDES = training.Split._fields
@@ -109,3 +110,26 @@ def feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | None =
 def pilot_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17 compact features for first experiments, one column each."""
     return pilot.feature_table(tables.incidents(spark, data_dir))
+
+
+def smote_training_set(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    neighbours: int = oversampling.NEIGHBOURS,
+    seed: int = training.SEED,
+) -> DataFrame:
+    """Balance the training rows with synthetic incidents of the rarer class, and return those.
+
+    Each lies between a real training incident and one of its nearest others. The whole balanced set, with the real
+    rows unchanged and the others marked ``is_synthetic``, is published under ``balanced``.
+    """
+    published = PublishedFolder(spark, f"{output_folder(spark, output_dir, 'smote_training_set')}/balanced")
+    with scratch_scope():
+        inputs = encoding.feature_inputs(read_split(spark, data_dir).train, keep=["id", LABEL])
+        train = materialize(inputs.select("id", "label", *encoding.INPUTS))
+        made = oversampling.synthetic_rows(train, encoding.NUMERIC_INPUTS, CATEGORICAL_COLUMNS, neighbours, seed)
+        real, marked = (rows.withColumn("is_synthetic", F.lit(rows is made)) for rows in (train, made))
+        balanced = real.unionByName(marked, allowMissingColumns=True)
+        folder = published.publish(partial(formats.write_folder, balanced))
+    return formats.read_folder(spark, folder, balanced.schema).where("is_synthetic").select(*made.columns)
