@@ -210,7 +210,9 @@ def arrest_model_training(
     return report
 
 
-def pilot_model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def pilot_model_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int | None = None
+) -> DataFrame:
     """Compare three untuned models on the compact features, to see which families deserve tuning.
 
     The class counts and the forest's most important features are written as CSV reports.
@@ -221,6 +223,8 @@ def pilot_model_comparison(spark: SparkSession, data_dir: str, output_dir: str |
     formats.write_report(table.groupBy("arrest_flag").count(), f"{root}/class_counts", order_by=["arrest_flag"])
 
     train, test = sampling.train_test(table)
+    if max_train_rows is not None:
+        train = sampling.exact_sample(train, str(max_train_rows))
     train_rows = train.count()
     vectors = training.labelled_vectors(pilot.assemble(training.spread_for_training(train, train_rows)))
 
@@ -230,7 +234,8 @@ def pilot_model_comparison(spark: SparkSession, data_dir: str, output_dir: str |
         return model, materialize(scores.select("label", "probability"))
 
     classifiers = pilot.untuned_classifiers()
-    models, scores = zip(*concurrently(spark, [partial(fit_and_test, each) for each in classifiers.values()]))
+    workers = tuning.parallel_fits(spark, train_rows, len(pilot.FEATURES))
+    models, scores = zip(*concurrently(spark, [partial(fit_and_test, each) for each in classifiers.values()], workers))
 
     forest = dict(zip(classifiers, models))[training.FOREST_NAME]
     importances = sorted(zip(pilot.FEATURES, forest.featureImportances.toArray().tolist()), key=lambda item: -item[1])

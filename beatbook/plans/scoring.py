@@ -1,7 +1,7 @@
 """Putting the boosted trees to use, and explaining them.
 
 These jobs take the ``model_dir`` of a saved model, such as ``boosted_predictions`` leaves. Without one,
-they first train and save that model themselves.
+they first train and save that model themselves, on at most ``max_train_rows`` if that is given.
 """
 
 from functools import partial
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions import times
-from beatbook.ml import cold_start, shapley, training, trees
+from beatbook.ml import cold_start, shapley, surrogates, training, trees, tuning
 from beatbook.ml.training import TrainingSet
 from beatbook.ml.tuning import BOOSTED_GRID
 from beatbook.operators import drift, metrics, revisions
@@ -26,25 +26,32 @@ from beatbook.workspace import concurrently, local_frame, materialize, output_fo
 PATROL_WINDOW_HOURS = 4
 
 
-def saved_boosted_model(spark: SparkSession, data_dir: str, root: str, model_dir: str | None) -> str:
+def saved_boosted_model(
+    spark: SparkSession, data_dir: str, root: str, model_dir: str | None, max_train_rows: int | None
+) -> str:
     """``model_dir``, or else a model under ``root``, which is trained unless it was on these same incidents."""
     if model_dir:
         return model_dir
-    path = model_folder(root, BOOSTED_GRID.short_name)
+    path, source = model_folder(root, BOOSTED_GRID.short_name), tables.table_path(data_dir, "incidents")
 
     def train() -> None:
-        training.save_model(TrainingSet(read_split(spark, data_dir).train).fit(training.boosted_trees()), path)
+        data = TrainingSet(read_split(spark, data_dir).train, max_train_rows)
+        training.save_model(data.fit(training.boosted_trees()), path)
 
-    Progress(spark, f"{root}/progress").once("boosted_model", tables.table_path(data_dir, "incidents"), train)
+    Progress(spark, f"{root}/progress").once("boosted_model", source, train, max_train_rows)
     return path
 
 
 def batch_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    max_train_rows: int | None = None,
 ) -> DataFrame:
     """Load the saved model and score every update of the feed that has a time and a position."""
     root = output_folder(spark, output_dir, "batch_scoring")
-    model = training.load_model(saved_boosted_model(spark, data_dir, root, model_dir))
+    model = training.load_model(saved_boosted_model(spark, data_dir, root, model_dir, max_train_rows))
     arrivals = revisions.delivered_once(tables.updates(spark, data_dir), ["id", *SOURCE_COLUMNS])
     scores = training.score(model, arrivals).selectExpr(
         "update_id", "id", f"{IS_COMPLETE} AS scored", "probability", "prediction"
@@ -53,11 +60,15 @@ def batch_scoring(
 
 
 def cold_start_fallback(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    max_train_rows: int | None = None,
 ) -> DataFrame:
     """Score the updates whose offence code the model has never seen, by borrowing from codes of the same family."""
     root = output_folder(spark, output_dir, "cold_start_fallback")
-    model = training.load_model(saved_boosted_model(spark, data_dir, root, model_dir))
+    model = training.load_model(saved_boosted_model(spark, data_dir, root, model_dir, max_train_rows))
     arrivals = revisions.delivered_once(tables.updates(spark, data_dir), ["id", "fbi_code", *SOURCE_COLUMNS])
     return cold_start.score_unseen_codes(model, read_split(spark, data_dir).train, arrivals, "update_id")
 
@@ -69,13 +80,14 @@ def prediction_drift_monitor(
     model_dir: str | None = None,
     database: str | None = None,
     serving: ServingDatabase | None = None,
+    max_train_rows: int | None = None,
 ) -> DataFrame:
     """Per week, test whether new incidents score unlike the test incidents, and how well those scores turned out.
 
     An incident is scored as first reported, and judged by the label of its newest version.
     """
     root = output_folder(spark, output_dir, "prediction_drift_monitor")
-    model = training.load_model(saved_boosted_model(spark, data_dir, root, model_dir))
+    model = training.load_model(saved_boosted_model(spark, data_dir, root, model_dir, max_train_rows))
     first_report = f"min(struct(published_at, update_id, {', '.join(SOURCE_COLUMNS)})) AS first"
     arrivals = (
         tables.updates(spark, data_dir)
@@ -106,11 +118,15 @@ def prediction_drift_monitor(
 
 
 def patrol_windows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    max_train_rows: int | None = None,
 ) -> DataFrame:
     """Rank each district's four-hour windows of the week by the arrests expected among the test incidents."""
     root = output_folder(spark, output_dir, "patrol_windows")
-    model = training.load_model(saved_boosted_model(spark, data_dir, root, model_dir))
+    model = training.load_model(saved_boosted_model(spark, data_dir, root, model_dir, max_train_rows))
     rank = "row_number() OVER (PARTITION BY district ORDER BY expected_arrests DESC, day_of_week, start_hour)"
     return (
         training.score(model, read_split(spark, data_dir).test.where("district IS NOT NULL"))
@@ -129,28 +145,55 @@ def patrol_windows(
 
 
 def tree_rules(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    max_train_rows: int | None = None,
 ) -> DataFrame:
     """List every split and leaf by feature name. The leaves that an incident reaches add up to its log odds."""
-    path = saved_boosted_model(spark, data_dir, output_folder(spark, output_dir, "tree_rules"), model_dir)
+    root = output_folder(spark, output_dir, "tree_rules")
+    path = saved_boosted_model(spark, data_dir, root, model_dir, max_train_rows)
     model = training.load_model(path)
     return trees.readable_rules(trees.boosted_nodes(spark, model, path), model)
 
 
 def prediction_explanations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    max_train_rows: int | None = None,
 ) -> DataFrame:
     """Split each test incident's log odds into the Shapley contributions of the model's 18 inputs."""
-    path = saved_boosted_model(spark, data_dir, output_folder(spark, output_dir, "prediction_explanations"), model_dir)
+    root = output_folder(spark, output_dir, "prediction_explanations")
+    path = saved_boosted_model(spark, data_dir, root, model_dir, max_train_rows)
     model = training.load_model(path)
     return shapley.explain(model, trees.boosted_nodes(spark, model, path), read_split(spark, data_dir).test)
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_surrogates(
+    spark: SparkSession, data_dir: str, variations: int = surrogates.VARIATIONS, max_train_rows: int | None = None
+) -> DataFrame:
+    """Explain the logistic and the neural model on each test incident by a local linear fit, with its fidelity."""
+    train, test = read_split(spark, data_dir)
+    data, around = TrainingSet(train, max_train_rows), surrogates.Neighbourhood(variations=variations)
+    classifiers = {"logistic": training.logistic_regression(), "neural": training.perceptron(len(data.encoder.slots()))}
+    fits = [partial(data.fit, classifier) for classifier in classifiers.values()]
+    means, *models = concurrently(spark, [partial(surrogates.slot_means, data.vectors), *fits])
+    logistic, neural = (
+        surrogates.explain(model, test, means, around).selectExpr(f"'{name}' AS model", "*")
+        for name, model in zip(classifiers, models)
+    )
+    return logistic.union(neural)
+
+
+def feature_importance(spark: SparkSession, data_dir: str, max_train_rows: int | None = None) -> DataFrame:
     """Fit the forest and the boosted trees, and rank the 18 inputs by how much each model relies on them."""
-    data = TrainingSet(read_split(spark, data_dir).train)
+    data = TrainingSet(read_split(spark, data_dir).train, max_train_rows)
     classifiers = {training.FOREST_NAME: training.random_forest(), training.BOOSTED_NAME: training.boosted_trees()}
-    models = concurrently(spark, [partial(data.fit, classifier) for classifier in classifiers.values()])
+    workers = tuning.parallel_fits(spark, data.rows, len(data.encoder.slots()))
+    models = concurrently(spark, [partial(data.fit, classifier) for classifier in classifiers.values()], workers)
     rows = [
         (name, feature, importance, rank)
         for name, model in zip(classifiers, models)
