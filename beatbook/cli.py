@@ -17,10 +17,13 @@ from beatbook.plans import (
     feed,
     ingest,
     insights,
+    labelling,
+    landing,
     maps,
     models,
     profiling,
     refresh,
+    republish,
     retraining,
     samples,
     scoring,
@@ -34,8 +37,8 @@ from beatbook.streaming import feed as live_feed
 from beatbook.streaming.running import Pace
 
 JOB_MODULES = (
-    *(refresh, ingest, database, warehouse, profiling, insights, maps, samples, features),
-    *(models, retraining, scoring, evaluation, feed, dashboard, live_extract, live_feed, bursts),
+    *(refresh, landing, ingest, database, warehouse, republish, profiling, insights, maps, samples, features),
+    *(models, retraining, labelling, scoring, evaluation, feed, dashboard, live_extract, live_feed, bursts),
 )
 
 _OPTION_TYPES = {
@@ -51,10 +54,10 @@ _CONNECTION_HELP = 'JSON file with the "url" and further JDBC options of the %s
 
 
 def _is_job(function: Callable) -> bool:
-    """A job is public, reads a data folder or a database, needs nothing else but names, and returns a table."""
+    """A job is public, reads a folder, a file or a database, needs nothing else but names, and returns a table."""
     signature = inspect.signature(function)
     required = [parameter.name for parameter in signature.parameters.values() if parameter.default is parameter.empty]
-    takes_input = required in (["spark", "data_dir"], ["source"], ["source", "table"])
+    takes_input = required in (["spark", "data_dir"], ["spark", "path"], ["source"], ["source", "table"])
     return takes_input and signature.return_annotation is DataFrame and not function.__name__.startswith("_")
 
 
@@ -110,7 +113,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("beatbook").setLevel(logging.INFO)
 
     spark = build_session(f"beatbook {name}")
-    if "data_dir" in arguments:
+    if "source" not in arguments:
         arguments["spark"] = spark
     if "every" in arguments:
         arguments["pace"] = Pace(arguments.pop("every"), arguments.pop("files_per_batch"))
