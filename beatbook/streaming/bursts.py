@@ -1,117 +1,99 @@
 """Runs of incidents on one block, each within a day of the one before.
 
-A session window would put a busy block in one task and could not count distinct ids. But reports of one
-calendar day are always in the same run, so runs are chained from one row per block and day, of which the
-calendar allows only so many.
+A session window would keep all ids of a busy block under one key. Instead, two flows each keep state that the
+calendar bounds. Reports of one calendar day are always in the same run, so a run's number of ids is the number of
+its sightings, one per id and day, less one for each two successive sightings of an id that both lie in it.
 
-Nor are a run's ids ever recounted. Each day's ids are tallied by the day on which they were last seen on that
-block before. An id counts in a run on the one day whose earlier sighting, if any, lies before the run.
+The first flow remembers the days of each id on each block, and turns reports into marks. A mark covers a range of
+days, and adds its ``ids`` to the run that holds the whole range. The second remembers each block's runs, and the
+marks that no run holds yet, which count once a late report joins their runs.
 """
 
+from bisect import bisect_right
+from collections import Counter
+from collections.abc import Iterator
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from beatbook.functions import times
 from beatbook.streaming.feed import read_feed
-from beatbook.streaming.running import Flow, Pace, run_flows
-from beatbook.streaming.tables import MergedTable
-from beatbook.workspace import materialize, output_folder
+from beatbook.streaming.running import Flow, Pace, handed_over, run_flows
+from beatbook.streaming.state import combined, with_keyed_state
+from beatbook.streaming.tables import BatchLog
+from beatbook.workspace import output_folder
 
 MAX_GAP_MILLIS = times.DAY_MILLIS
 
-_SIGHTINGS = "id BIGINT, block STRING, day BIGINT"
-_SPANS = "block_hash BIGINT, block STRING, day BIGINT, seen_on BIGINT, first_date BIGINT, last_date BIGINT, ids BIGINT"
-_BURST_DAYS = "block STRING, day BIGINT, as_of BIGINT, run_first BIGINT, run_last BIGINT, incident_count BIGINT"
-
-
-def _day_of(date: str) -> str:
-    return times.floor_to(date, MAX_GAP_MILLIS)
-
-
-def _merge_spans(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("block_hash", "block", "day", "seen_on").agg(
-        F.expr("min(first_date) AS first_date"), F.expr("max(last_date) AS last_date"), F.expr("sum(ids) AS ids")
-    )
-
-
-def _tally_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """What the ``arrived`` sightings change in the tallies, given the ``earlier`` ones of the same ids."""
-    before = "OVER (PARTITION BY block, id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return (
-        earlier.selectExpr("*", "true AS is_old")
-        .unionByName(arrived.selectExpr("*", "false AS is_old"))
-        .groupBy("block", "id", "day")
-        .agg(F.expr("max(is_old) AS is_old"))
-        .selectExpr("*", f"max(day) {before} AS seen_on", f"max(IF(is_old, day, NULL)) {before} AS was_seen_on")
-        .where("NOT (is_old AND seen_on <=> was_seen_on)")
-        .selectExpr("block", "day", "stack(2, seen_on, 1L, was_seen_on, IF(is_old, -1L, 0L)) AS (seen_on, ids)")
-    )
-
-
-def _latest_per_day(days: DataFrame) -> DataFrame:
-    latest = F.expr("max(struct(as_of, run_first, run_last, incident_count)) AS latest")
-    return days.groupBy("block", "day").agg(latest).select("block", "day", "latest.*")
-
-
-def _days_of_changed_bursts(spans: DataFrame, changed: DataFrame) -> DataFrame:
-    """Chain each block's days into runs, and keep the days of those with several ids and a ``changed`` day."""
-    earlier_days = "PARTITION BY block ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    in_order, run = "PARTITION BY block ORDER BY day", "PARTITION BY block, run_first"
-    continues = f"first_date - max(last_date) OVER ({earlier_days}) <= {MAX_GAP_MILLIS}"
-    return (
-        spans.join(changed.selectExpr("block", "day", "true AS is_changed").distinct(), ["block", "day"], "left")
-        .selectExpr("*", f"IF({continues}, NULL, first_date) AS starts")
-        .selectExpr("*", f"max(starts) OVER ({in_order}) AS run_first")
-        .selectExpr(
-            *("block", "day", "first_date", "run_first"),
-            f"max(last_date) OVER ({run}) AS run_last",
-            f"sum(IF(seen_on >= {_day_of('run_first')}, 0, ids)) OVER ({run}) AS incident_count",
-            f"max(is_changed) OVER ({run}) AS run_changed",
-        )
-        .where("run_changed AND incident_count > 1 AND first_date IS NOT NULL")
-    )
-
-
-class Bursts:
-    """A batch reads the earlier sightings of its own ids and the days of its own blocks, and no other history.
-
-    It writes a run over all of its days, which retires any run that a late report has joined to an earlier one.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self._sightings = MergedTable(spark, f"{root}/sightings", _SIGHTINGS, lambda rows: rows.distinct(), "id")
-        self._spans = MergedTable(spark, f"{root}/spans", _SPANS, _merge_spans, sorted_by="block_hash")
-        self._burst_days = MergedTable(spark, f"{root}/burst_days", _BURST_DAYS, _latest_per_day)
-
-    def store(self, reports: DataFrame, batch: int) -> None:
-        dated = materialize(reports.selectExpr("id", "block", f"{_day_of('date')} AS day", "date"), self.spark)
-        arrived = self._sightings.write(dated.drop("date"), batch)
-        tallies = _tally_changes(self._sightings.unmerged(batch, matching=arrived.select("id", "block")), arrived)
-        # A day's first and last time are kept in its row without an earlier sighting.
-        spans = dated.selectExpr("block", "day", "date AS first_date", "date AS last_date", "0L AS ids")
-        changes = spans.unionByName(tallies, allowMissingColumns=True).withColumn("block_hash", F.xxhash64("block"))
-        changed = self._spans.write(changes, batch).where("first_date IS NOT NULL")
-
-        days = self._spans.read(batch + 1, matching=changed.select("block_hash", "block"))
-        self._burst_days.write(_days_of_changed_bursts(days, changed).selectExpr("*", f"{batch}L AS as_of"), batch)
-
-    def read(self) -> DataFrame:
-        first_days = self._burst_days.read().where(f"day = {_day_of('run_first')}")
-        return first_days.selectExpr(
-            "block",
-            f"{times.wall_clock('run_first')} AS first_time",
-            f"{times.wall_clock('run_last')} AS last_time",
-            "incident_count",
-        )
+# The dates of a mark mean something only if it covers a single day.
+_MARKS = "block STRING, from_day BIGINT, to_day BIGINT, first_date BIGINT, last_date BIGINT, ids BIGINT"
+_RUNS = "runs ARRAY<ARRAY<BIGINT>>, open_marks ARRAY<ARRAY<BIGINT>>"
+_CHANGES = "block STRING, first_date BIGINT, last_date BIGINT, incident_count BIGINT, change BIGINT"
+
+
+def _mark_sightings(key: tuple, reports: Iterator[list], state: tuple | None) -> tuple[tuple, list[tuple]]:
+    before = state[0] if state else []
+    days, marks = set(before), []
+    for day, first, last in reports:
+        marks.append((day, day, first, last, int(day not in days)))
+        days.add(day)
+    old, new = set(pairwise(before)), set(pairwise(sorted(days)))
+    marks += [(*successive, 0, 0, 1 if successive in old else -1) for successive in old ^ new]
+    return (sorted(days),), [(key[0], *mark) for mark in marks]
+
+
+def _chained(spans: list[list[int]]) -> list[list[int]]:
+    """Spans of first date, last date and ids, joined wherever at most the longest gap lies between them."""
+    runs = []
+    for first, last, ids in sorted(spans):
+        if runs and first - runs[-1][1] <= MAX_GAP_MILLIS:
+            runs[-1][1:] = max(runs[-1][1], last), runs[-1][2] + ids
+        else:
+            runs.append([first, last, ids])
+    return runs
+
+
+def _chain_runs(key: tuple, marks: Iterator[list], state: tuple | None) -> tuple[tuple, list[tuple]]:
+    before, waiting = state or ([], [])
+    spans, open_marks = list(before), Counter({(from_day, to_day): ids for from_day, to_day, ids in waiting})
+    for from_day, to_day, *span in marks:
+        if from_day == to_day:
+            spans.append(span)
+        else:
+            open_marks[from_day, to_day] += span[-1]
+
+    runs, waiting = _chained(spans), []
+    for (from_day, to_day), ids in open_marks.items():
+        place = bisect_right(runs, from_day, key=lambda run: run[0] // MAX_GAP_MILLIS) - 1
+        if place >= 0 and to_day <= runs[place][1] // MAX_GAP_MILLIS:
+            runs[place][2] += ids
+        elif ids:
+            waiting.append([from_day, to_day, ids])
+    old, new = ({tuple(run) for run in some if run[2] > 1} for some in (before, runs))
+    return (runs, waiting), [(*key, *burst, 1 if burst in new else -1) for burst in old ^ new]
 
 
 def stream_block_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Detect runs of two or more incidents on a block, each at most 24 hours after the one before."""
+    """Detect runs of two or more incidents on a block, each at most 24 hours after the one before.
+
+    Each batch logs under ``bursts`` the runs that it found, with ``change`` 1, and those that they replace, with -1.
+    """
     root = output_folder(spark, output_dir, "stream_block_bursts")
-    bursts = Bursts(spark, root)
-    reports = read_feed(spark, data_dir, pace).select("id", "block", "date").dropna()
-    run_flows(spark, root, [Flow("bursts", reports, bursts.store)], pace)
-    return bursts.read()
+    day = f"{times.floor_to('date', MAX_GAP_MILLIS)} div {MAX_GAP_MILLIS} AS day"
+    reports = read_feed(spark, data_dir, pace).selectExpr("block", "id", day, "date AS first_date", "date AS last_date")
+    sightings = combined(reports.dropna(), first_date="min", last_date="max")
+    marks = with_keyed_state(sightings, ["block", "id"], _mark_sightings, "days ARRAY<BIGINT>", _MARKS)
+
+    handed = handed_over(spark, f"{root}/marks", marks.schema, pace)
+    summed = combined(handed, first_date="min", last_date="max", ids="sum")
+    changes = with_keyed_state(summed, ["block"], _chain_runs, _RUNS, _CHANGES).selectExpr(
+        "block",
+        *(f"{times.wall_clock(f'{end}_date')} AS {end}_time" for end in ("first", "last")),
+        *("incident_count", "change"),
+    )
+    bursts = BatchLog(spark, f"{root}/bursts", changes.schema)
+    run_flows(root, [Flow("marks", marks, f"{root}/marks"), Flow("bursts", changes, bursts.write)], pace)
+    columns = changes.drop("change").columns
+    return bursts.read().groupBy(*columns).sum("change").where("`sum(change)` > 0").select(*columns)

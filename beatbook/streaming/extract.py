@@ -1,4 +1,8 @@
-"""Loading the lines of CSV pages as they land."""
+"""Loading the records of CSV pages as they land.
+
+One flow checks them, and hands the valid ones over as claims to their ids. Another keeps each id's holder in Spark's
+keyed state, and files every claim under staging or quarantine. Neither reads what earlier batches have stored.
+"""
 
 from functools import partial
 
@@ -8,35 +12,30 @@ from pyspark.sql.types import StructType
 
 from beatbook import schema
 from beatbook.operators import extract
-from beatbook.operators.joins import join_per_key
+from beatbook.operators.records import join_records
+from beatbook.operators.summaries import add_tallies
 from beatbook.plans.ingest import QUARANTINE
 from beatbook.sources import pages, tables
 from beatbook.sources.catalog import CatalogDatabase
-from beatbook.streaming.running import Flow, Pace, run_flows
-from beatbook.streaming.tables import BatchLog, MergedTable, tally_table
+from beatbook.streaming.running import Flow, Pace, handed_over, run_flows
+from beatbook.streaming.state import changes_of_lead
+from beatbook.streaming.tables import BatchLog
 from beatbook.workspace import concurrently, materialize, output_folder
 
 STAGING_VIEW = "staging"
 # Lines of raw pages are numbered in the order of their batches, each of which has this many ids to itself.
 LINE_IDS_PER_BATCH = 10**12
 
-_STAGED = StructType([*schema.STAGING.fields, *schema.EXTRACT_LINES.fields]).add("download_no", "long")
+_CLAIMS = StructType([*schema.STAGING.fields, *schema.EXTRACT_LINES.fields]).add("download_no", "long")
 # Which of two lines keeps an id. Raw pages have no download order but that of their names, and all have number 0.
-_PRECEDENCE = "struct(download_no, file_name, line_no, line_id)"
-_FIRST_LINE_PER_ID = (
-    f"SELECT first.* FROM (SELECT min_by(struct({', '.join(_STAGED.names)}), {_PRECEDENCE}) AS first"
-    " FROM {rows} GROUP BY id)"
-)
-_IS_VALID = "line_no != 1 AND problems = ''"
-_IS_INVALID = "line_no != 1 AND problems != ''"
-
-# What a line adds to its file's counts when it arrives, and when it later loses its id.
-_COUNTS = {
-    "data_lines": ("line_no != 1", "0"),
-    "accepted_lines": (_IS_VALID, "-1"),
-    "duplicate_lines": ("0", "1"),
-    "invalid_lines": (_IS_INVALID, "0"),
-    "arrests": (f"{_IS_VALID} AND arrest", "IF(arrest, -1, 0)"),
+_PRECEDENCE = ["download_no", "file_name", "line_no"]
+_LOGS = {
+    "arrivals": "file_name STRING, data_lines BIGINT, invalid_lines BIGINT",
+    "holdings": "file_name STRING, accepted_lines BIGINT, arrests BIGINT",
+    "staged": _CLAIMS,
+    "withdrawn": "line_id BIGINT",
+    "invalid": QUARANTINE,
+    "duplicates": QUARANTINE,
 }
 
 
@@ -44,49 +43,72 @@ class LiveStaging:
     """A staging table with one row per id, its quarantine, and a count of both per file.
 
     A valid line holds its id only until an earlier valid line lands: one with a lower ``line_id``, or for raw
-    pages one that comes first by file name and line. It then moves to the quarantine, and its file's counts
+    pages one that comes first by file name and line. It is then withdrawn to the quarantine, and its file's counts
     are corrected.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.catalog = CatalogDatabase(spark, root, database)
-        self.accepted = MergedTable(spark, f"{root}/staging", _STAGED, _FIRST_LINE_PER_ID, sorted_by="id")
-        self.rejected = BatchLog(spark, f"{root}/quarantine", QUARANTINE)
-        self.files = tally_table(spark, f"{root}/files", {"file_name": "STRING"}, list(_COUNTS))
-
-    def show(self) -> None:
-        self.accepted.show_as(self.catalog, STAGING_VIEW, schema.COLUMNS)
-
-    def _outrun(self, valid: DataFrame, batch: int) -> DataFrame:
-        """The lines, of this batch or accepted earlier, that now lose their id to an earlier line."""
-        columns = ["id", "arrest", "download_no", *schema.EXTRACT_LINES.names]
-        holders = self.accepted.read(before=batch, matching=valid.select("id"))
-        contenders = valid.select(*columns).union(holders.select(*columns))
-        contested = (
-            contenders.groupBy("id")
-            .agg(F.expr(f"min_by(line_id, {_PRECEDENCE}) AS first_line_id"), F.expr("count(*) AS weight"))
-            .where("weight > 1")
+        self._claims = f"{root}/claims"
+        opening = [partial(BatchLog, spark, f"{root}/{name}", columns) for name, columns in _LOGS.items()]
+        self._logs = dict(zip(_LOGS, concurrently(spark, opening)))
+
+    def _write(self, batch: int, **rows: DataFrame) -> None:
+        concurrently(self.spark, [partial(self._logs[name].write, own, batch) for name, own in rows.items()])
+
+    def accepted_query(self) -> str:
+        staged, withdrawn = (self._logs[name].relation for name in ("staged", "withdrawn"))
+        return f"SELECT {', '.join(schema.COLUMNS)} FROM {staged} LEFT ANTI JOIN {withdrawn} USING (line_id)"
+
+    def rejected(self) -> DataFrame:
+        """The rejected lines as they came, with their ``problems``."""
+        withdrawn = self._logs["staged"].read().join(self._logs["withdrawn"].read(), "line_id", "semi")
+        outrun = self._logs["duplicates"].read().union(_as_duplicates(withdrawn)).distinct()
+        return self._logs["invalid"].read().union(outrun)
+
+    def counts(self) -> DataFrame:
+        both = self._logs["arrivals"].read().unionByName(self._logs["holdings"].read(), allowMissingColumns=True)
+        return add_tallies(both.fillna(0), ["file_name"], both.columns[1:]).selectExpr(
+            *("file_name", "data_lines", "accepted_lines"),
+            *("data_lines - invalid_lines - accepted_lines AS duplicate_lines", "invalid_lines", "arrests"),
         )
-        rivals = join_per_key(contenders, contested, ["id"], "inner", spread_by="line_id")
-        return rivals.where("line_id != first_line_id")
 
-    def store_lines(self, lines: DataFrame, batch: int, download_no: str = "line_id") -> None:
+    def check_lines(self, lines: DataFrame, batch: int, download_no: str = "line_id") -> None:
+        """A repeat of the batch hands its claims over again, which changes nothing: a line cannot outrun itself."""
         checked = materialize(extract.check_lines(lines.selectExpr("*", f"{download_no} AS download_no")), self.spark)
-        valid = checked.where(_IS_VALID)
-        outrun = materialize(self._outrun(valid, batch)).withColumn("problems", F.lit(extract.DUPLICATE))
-
-        rejects = checked.where(_IS_INVALID).select(*QUARANTINE.names).union(outrun.select(*QUARANTINE.names))
-        arrivals = (f"CAST({arriving} AS BIGINT) AS {name}" for name, (arriving, _) in _COUNTS.items())
-        corrections = (losing for _, losing in _COUNTS.values())
-        counts = checked.selectExpr("file_name", *arrivals).union(outrun.selectExpr("file_name", *corrections))
+        data = extract.data_lines(checked)
+        flags = {"data_lines": "line_no != 1", "invalid_lines": "line_no != 1 AND problems != ''"}
+        arrivals = checked.selectExpr("file_name", *(f"int({flag}) AS {name}" for name, flag in flags.items()))
+        self._write(batch, arrivals=add_tallies(arrivals, ["file_name"], flags), invalid=data.where("problems != ''"))
+        data.where("problems = ''").select(*_CLAIMS.names).write.mode("append").parquet(self._claims)
+
+    def check_pages(self, text: DataFrame, batch: int) -> None:
+        lines = pages.number_lines(text, first_line_id=batch * LINE_IDS_PER_BATCH + 1)
+        self.check_lines(join_records(lines), batch, "0L")
+
+    def settling(self, pace: Pace) -> Flow:
+        """The claims, together with the changes of holder that they cause. Only the latter have a ``change``."""
+        claims = handed_over(self.spark, self._claims, _CLAIMS, pace)
+        changes = changes_of_lead(claims.select("id", *_PRECEDENCE, "line_id", "arrest"), _PRECEDENCE, min)
+        return Flow("claims", claims.unionByName(changes, allowMissingColumns=True), self._settle)
+
+    def _settle(self, rows: DataFrame, batch: int) -> None:
+        rows = materialize(rows, self.spark)
+        changes = rows.where("change IS NOT NULL")
+        claims = rows.where("change IS NULL").dropDuplicates(["line_id"])
+        holdings = changes.selectExpr("file_name", "change AS accepted_lines", "IF(arrest, change, 0) AS arrests")
+        # Withdrawn first, so that no reader finds an id twice.
+        self._write(batch, withdrawn=changes.where("change < 0"))
+        self._write(
+            batch,
+            staged=claims.join(changes.where("change > 0"), "line_id", "semi"),
+            duplicates=_as_duplicates(claims.join(changes, "line_id", "anti")),
+            holdings=add_tallies(holdings, ["file_name"], holdings.columns[1:]),
+        )
 
-        changes = {self.accepted: valid, self.rejected: rejects, self.files: counts}
-        concurrently(self.spark, [partial(table.write, rows, batch) for table, rows in changes.items()])
-        self.show()
 
-    def store_pages(self, text: DataFrame, batch: int) -> None:
-        self.store_lines(pages.number_lines(text, first_line_id=batch * LINE_IDS_PER_BATCH + 1), batch, "0L")
+def _as_duplicates(claims: DataFrame) -> DataFrame:
+    return claims.select(*schema.EXTRACT_LINES.names, F.lit(extract.DUPLICATE).alias("problems"))
 
 
 def stream_extract_ingest(
@@ -97,12 +119,12 @@ def stream_extract_ingest(
     The view ``staging`` has the accepted records, one per id.
     """
     root = output_folder(spark, output_dir, "stream_extract_ingest")
-    staging = LiveStaging(spark, root, database)
-    staging.show()
+    staging = LiveStaging(spark, root)
+    CatalogDatabase(spark, root, database).replace_view(STAGING_VIEW, staging.accepted_query())
     if folder := tables.pages_folder(spark, data_dir):
-        flow = Flow("pages", pages.stream_pages(spark, folder, pace.files_per_batch), staging.store_pages)
+        checking = Flow("pages", pages.stream_pages(spark, folder, pace.files_per_batch), staging.check_pages)
     else:
         lines = tables.stream_table(spark, data_dir, "extract_lines", pace.files_per_batch)
-        flow = Flow("lines", lines, staging.store_lines)
-    run_flows(spark, root, [flow], pace)
-    return staging.files.read()
+        checking = Flow("lines", lines, staging.check_lines)
+    run_flows(root, [checking, staging.settling(pace)], pace)
+    return staging.counts()

@@ -1,6 +1,7 @@
-"""Live views of the change feed."""
+"""Live views of the change feed. Versions and tallies are kept in Spark's keyed state."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatbook import schema
 from beatbook.functions import times
@@ -10,27 +11,18 @@ from beatbook.operators import revisions, summaries
 from beatbook.operators.preparation import IS_COMPLETE, SOURCE_COLUMNS
 from beatbook.operators.revisions import VERSION_ORDER
 from beatbook.plans.scoring import saved_boosted_model
-from beatbook.sources import tables
+from beatbook.sources import formats, tables
 from beatbook.sources.catalog import CatalogDatabase
+from beatbook.sources.published import PublishedFolder
 from beatbook.sources.serving import ServingDatabase
-from beatbook.streaming.running import Flow, Pace, first_arrivals, run_flows
-from beatbook.streaming.tables import BatchLog, MergedTable, tally_table
-from beatbook.workspace import output_folder
+from beatbook.streaming.running import Flow, Pace, run_flows
+from beatbook.streaming.state import changes_of_lead, each_once
+from beatbook.streaming.tables import BatchLog
+from beatbook.workspace import local_frame, output_folder
 
 LATE_AFTER_DAYS = 7
 
-_STATE_COLUMNS = ["primary_type", "district", "arrest"]
-_STATE = """
-    id BIGINT, update_id BIGINT, updated_on BIGINT, primary_type STRING, district INT, arrest BOOLEAN,
-    versions BIGINT, first_arrest_at TIMESTAMP_NTZ
-"""
-_MERGED_STATES = f"""
-    SELECT id, version.*, versions, first_arrest_at FROM (
-        SELECT id, {revisions.newest(_STATE_COLUMNS)} AS version, sum(versions) AS versions,
-            min(first_arrest_at) AS first_arrest_at
-        FROM {{rows}} GROUP BY id
-    )
-"""
+_STATE_COLUMNS = ["update_id", "updated_on", "primary_type", "district", "arrest"]
 _QUALITY_FLAGS = {
     "total_rows": "true",
     "invalid_rows": f"NOT {revisions.IS_VALID}",
@@ -45,23 +37,31 @@ def read_feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return tables.stream_table(spark, data_dir, "incident_updates", pace.files_per_batch)
 
 
-def _version_table(spark: SparkSession, path: str, columns: dict[str, str], sorted_by: str | None) -> MergedTable:
-    """A table of each id's newest version; ``columns`` maps what it keeps of it to its type."""
-    types = {"id": "BIGINT", **dict.fromkeys(VERSION_ORDER, "BIGINT"), **columns}
-    described = ", ".join(f"{column} {kind}" for column, kind in types.items())
-    newest = f"SELECT id, {revisions.newest(list(columns))} AS version FROM {{rows}} WHERE id IS NOT NULL GROUP BY id"
-    return MergedTable(spark, path, described, f"SELECT id, version.* FROM ({newest})", sorted_by)
+def _upsert_by_id(view: str, rows: DataFrame, catalog: CatalogDatabase, folder: str, pace: Pace) -> DataFrame:
+    """Log the new row of each id that a batch changes, under a view that has one row per id."""
+    upserts = BatchLog(catalog.spark, f"{folder}/{view}", rows.schema)
+    catalog.replace_view(view, upserts.latest(["id"]))
+    run_flows(folder, [Flow(view, rows, upserts.write, "update")], pace)
+    return catalog.read(view)
+
 
+def _serve_whole(table: str, rows: DataFrame, serving: ServingDatabase, root: str, pace: Pace) -> DataFrame:
+    """Replace a small serving table after each batch, and also after a run without one, as a new process needs."""
+    spark, snapshots = rows.sparkSession, PublishedFolder(rows.sparkSession, f"{root}/{table}")
 
-def _shown_flow(view: str, rows: DataFrame, table: MergedTable, catalog: CatalogDatabase) -> Flow:
-    """A flow that merges ``rows`` into ``table`` and keeps a view of it, which a restart restores at once."""
+    def last_snapshot() -> DataFrame:
+        folder = snapshots.current()
+        return formats.read_folder(spark, folder, rows.schema) if folder else local_frame(spark, [], rows.schema)
 
-    def store(changes: DataFrame, batch: int) -> None:
-        table.write(changes, batch)
-        table.show_as(catalog, view)
+    def store(whole: DataFrame, _: int) -> None:
+        snapshots.publish(lambda folder: formats.write_folder(whole, folder))
+        serving.replace(table, last_snapshot())
 
-    table.show_as(catalog, view)
-    return Flow(view, rows, store)
+    before = snapshots.edition()
+    run_flows(root, [Flow(table, rows, store, "complete")], pace)
+    if snapshots.edition() == before:
+        serving.replace(table, last_snapshot())
+    return last_snapshot()
 
 
 def stream_incident_state(
@@ -72,16 +72,18 @@ def stream_incident_state(
     The view ``incident_state`` has one row per id.
     """
     root = output_folder(spark, output_dir, "stream_incident_state")
-    state = MergedTable(spark, f"{root}/incident_state", _STATE, _MERGED_STATES)
-    versions = (
-        read_feed(spark, data_dir, pace)
-        .where("id IS NOT NULL")
-        .selectExpr("id", *VERSION_ORDER, *_STATE_COLUMNS, "IF(arrest, published_at, NULL) AS first_arrest_at")
+    versions = read_feed(spark, data_dir, pace).where("id IS NOT NULL").select("id", "published_at", *_STATE_COLUMNS)
+    states = (
+        each_once(versions, ["update_id"])
+        .groupBy("id")
+        .agg(
+            F.expr(f"{revisions.newest(_STATE_COLUMNS)} AS newest"),
+            F.expr("count(*) AS versions"),
+            F.expr("min(IF(arrest, published_at, NULL)) AS first_arrest_at"),
+        )
+        .select("id", *(f"newest.{column}" for column in _STATE_COLUMNS), "versions", "first_arrest_at")
     )
-    new_versions = first_arrivals(versions).selectExpr("*", "1L AS versions")
-    flow = _shown_flow("incident_state", new_versions, state, CatalogDatabase(spark, root, database))
-    run_flows(spark, root, [flow], pace)
-    return state.read()
+    return _upsert_by_id("incident_state", states, CatalogDatabase(spark, root, database), root, pace)
 
 
 def stream_district_rates(
@@ -94,24 +96,13 @@ def stream_district_rates(
 ) -> DataFrame:
     """Serve live arrest rates per district. A newer version of an incident withdraws what the older one added."""
     root = output_folder(spark, output_dir, "stream_district_rates")
-    serving = serving or CatalogDatabase(spark, root, database)
-    counted = {"district": "INT", "arrest": "BOOLEAN"}
-    versions = _version_table(spark, f"{root}/versions", counted, sorted_by="id")
-    tallies = tally_table(spark, f"{root}/tallies", {"district": "INT"}, ["total_crimes", "arrests"])
-
-    def rates() -> DataFrame:
-        return tallies.read().where("district IS NOT NULL AND total_crimes > 0").selectExpr("*", summaries.ARREST_RATE)
-
-    def store(updates: DataFrame, batch: int) -> None:
-        arrived = versions.write(updates, batch)
-        earlier = versions.read(before=batch, matching=arrived.select("id"))
-        winners = revisions.winning_updates(earlier, arrived, before=list(counted))
-        tallies.write(revisions.tally_changes(winners, ["district"]), batch)
-        serving.replace("district_rates", rates())
-
-    updates = read_feed(spark, data_dir, pace).select("id", *VERSION_ORDER, *counted)
-    run_flows(spark, root, [Flow("rates", updates, store)], pace)
-    return rates()
+    updates = read_feed(spark, data_dir, pace).select("id", *VERSION_ORDER, "district", "arrest")
+    changes = changes_of_lead(updates.where("id IS NOT NULL"), VERSION_ORDER).selectExpr(
+        "district", "change AS total_crimes", "IF(arrest, change, 0) AS arrests"
+    )
+    tallies = summaries.add_tallies(changes, ["district"]).where("district IS NOT NULL AND total_crimes > 0")
+    rates = tallies.selectExpr("*", summaries.ARREST_RATE)
+    return _serve_whole("district_rates", rates, serving or CatalogDatabase(spark, root, database), root, pace)
 
 
 def _late_log(spark: SparkSession, root: str) -> BatchLog:
@@ -131,39 +122,39 @@ def stream_hourly_volume(
     Lateness is a property of the report, not of when it reaches this job.
     """
     root = output_folder(spark, output_dir, "stream_hourly_volume")
-    keys = {"window_start": "TIMESTAMP_NTZ", "district": "INT"}
-    hours = tally_table(spark, f"{root}/hours", keys, ["incident_count", "arrests"])
-
     reports = read_feed(spark, data_dir, pace).where("id IS NOT NULL AND date IS NOT NULL")
     is_late = f"published_at > {times.wall_clock('date')} + INTERVAL {LATE_AFTER_DAYS} DAYS"
     # Two facts can be learned about an incident in an hour and district, each once: that it is there, and an arrest.
     facts = reports.where(f"NOT {is_late}").selectExpr(
-        f"{times.wall_clock(times.floor_to('date', times.HOUR_MILLIS))} AS window_start",
-        "district",
-        "id",
-        "explode(IF(arrest, array(0L, 1L), array(0L))) AS arrests",
+        f"{times.floor_to('date', times.HOUR_MILLIS)} AS hour",
+        *("district", "id", "explode(IF(arrest, array(0L, 1L), array(0L))) AS arrests"),
     )
-    flows = [
-        Flow("hours", first_arrivals(facts).selectExpr("*", "1 - arrests AS incident_count"), hours.write),
-        Flow("late", reports.where(is_late), _late_log(spark, root).write),
-    ]
-    run_flows(spark, root, flows, pace)
-    return hours.read()
+    keys, window_start = ["window_start", "district"], f"{times.wall_clock('hour')} AS window_start"
+    news = each_once(facts).selectExpr(window_start, "district", "1 - arrests AS incident_count", "arrests")
+    volume = summaries.add_tallies(news, keys, ["incident_count", "arrests"])
+    hours = BatchLog(spark, f"{root}/hours", volume.schema)
+    late = Flow("late", reports.where(is_late), _late_log(spark, root).write)
+    run_flows(root, [Flow("hours", volume, hours.write, "update"), late], pace)
+    return spark.sql(hours.latest(keys))
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    database: str | None = None,
+    serving: ServingDatabase | None = None,
 ) -> DataFrame:
-    """Keep a daily count of the feed's updates, and of those with broken constraints, gaps or stray positions."""
+    """Serve a daily count of the feed's updates, and of those with broken constraints, gaps or stray positions."""
     root = output_folder(spark, output_dir, "stream_quality_monitor")
-    days = tally_table(spark, f"{root}/days", {"feed_day": "DATE"}, list(_QUALITY_FLAGS))
     flagged = read_feed(spark, data_dir, pace).selectExpr(
         "update_id",
         "CAST(published_at AS DATE) AS feed_day",
         *(f"IF({condition}, 1, 0) AS {name}" for name, condition in _QUALITY_FLAGS.items()),
     )
-    run_flows(spark, root, [Flow("quality", first_arrivals(flagged), days.write)], pace)
-    return days.read()
+    days = summaries.add_tallies(each_once(flagged, ["update_id"]), ["feed_day"], list(_QUALITY_FLAGS))
+    return _serve_whole("daily_quality", days, serving or CatalogDatabase(spark, root, database), root, pace)
 
 
 def stream_scoring(
@@ -173,20 +164,17 @@ def stream_scoring(
     model_dir: str | None = None,
     database: str | None = None,
     pace: Pace = Pace(),
+    max_train_rows: int | None = None,
 ) -> DataFrame:
     """Score updates as they arrive, and keep the chance of an arrest for each incident's newest version.
 
     Without a ``model_dir``, the first run trains the boosted trees, and restarts go on with that model for
-    as long as the stored incidents stay the same. The view ``current_scores`` has one row per id.
+    as long as the stored incidents stay the same. Each model has a checkpoint and scores of its own, so a run with
+    another one scores the whole feed again. The view ``current_scores`` has one row per id.
     """
     root = output_folder(spark, output_dir, "stream_scoring")
-    model = training.load_model(saved_boosted_model(spark, data_dir, root, model_dir))
-    kept = {"district": "INT", "probability": "DOUBLE", "prediction": "DOUBLE"}
-    current = _version_table(spark, f"{root}/scores", kept, sorted_by=None)
-
-    arrivals = read_feed(spark, data_dir, pace).where(f"id IS NOT NULL AND {IS_COMPLETE}")
-    scores = training.score(model, arrivals.select("id", *VERSION_ORDER, *SOURCE_COLUMNS))
+    model = training.load_model(saved_boosted_model(spark, data_dir, root, model_dir, max_train_rows))
+    arrivals = read_feed(spark, data_dir, pace).where(IS_COMPLETE).select("id", *VERSION_ORDER, *SOURCE_COLUMNS)
+    scores = revisions.newest_versions(training.score(model, arrivals), ["district", "probability", "prediction"])
     catalog = CatalogDatabase(spark, root, database)
-    flow = _shown_flow("current_scores", scores.select("id", *VERSION_ORDER, *kept), current, catalog)
-    run_flows(spark, root, [flow], pace)
-    return current.read().drop("updated_on")
+    return _upsert_by_id("current_scores", scores, catalog, f"{root}/by_model/{model.uid}", pace).drop("updated_on")

@@ -1,20 +1,24 @@
 """Starting streams and waiting for them."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from beatbook.workspace import scratch_scope
+from beatbook.sources import files
+from beatbook.workspace import cluster_width, scratch_scope
 
-# State grows with the feed, so it belongs on disk, and a batch should upload only what it changed.
 STATE_SETTINGS = {
+    # State grows with the feed, so it belongs on disk, and a batch should upload only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark refuses some chains of stateful steps lest a watermark drop rows between them, but there is none.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 
@@ -28,26 +32,22 @@ class Pace:
 
 @dataclass(frozen=True)
 class Flow:
-    """A stream, and what to do with each batch of it. ``store`` must be safe to repeat for the same batch."""
+    """A stream in an output ``mode``, and where it goes.
+
+    ``store`` is a function of each batch, which must be safe to repeat, or a folder for Spark's own Parquet sink.
+    """
 
     name: str
     rows: DataFrame
-    store: Callable[[DataFrame, int], object]
+    store: Callable[[DataFrame, int], object] | str
+    mode: str = "append"
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives.
-
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregation combines them before the
-    shuffle, and a row is new if the first and last batch that saw it have the same time.
-    """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+def handed_over(spark: SparkSession, folder: str, schema: StructType, pace: Pace) -> DataFrame:
+    """The stream of what an earlier flow appends to ``folder``."""
+    files.make_folder(spark, folder)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch * cluster_width(spark))
+    return reader.parquet(folder)
 
 
 @contextmanager
@@ -71,17 +71,26 @@ def _in_own_scratch(store: Callable[[DataFrame, int], object]) -> Callable[[Data
     return store_batch
 
 
-def run_flows(spark: SparkSession, root: str, flows: Sequence[Flow], pace: Pace) -> None:
-    """Run the flows side by side from their checkpoints under ``root``. If one fails, all stop."""
-    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+def _start(flow: Flow, root: str, pace: Pace) -> StreamingQuery:
+    writer = flow.rows.writeStream.outputMode(flow.mode).option("checkpointLocation", f"{root}/checkpoints/{flow.name}")
+    writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
+    with _defaults(flow.rows.sparkSession, STATE_SETTINGS):
+        if isinstance(flow.store, str):
+            return writer.start(flow.store, "parquet")
+        return writer.foreachBatch(_in_own_scratch(flow.store)).start()
+
+
+def run_flows(root: str, flows: Iterable[Flow], pace: Pace) -> None:
+    """Run the flows from their checkpoints under ``root``. If one fails, all stop.
+
+    Paced flows run side by side. Otherwise they catch up in turn, so each sees all that earlier ones hand over.
+    """
     queries = []
     try:
-        with _defaults(spark, STATE_SETTINGS):
-            for flow in flows:
-                writer = flow.rows.writeStream.outputMode("update").foreachBatch(_in_own_scratch(flow.store))
-                queries.append(
-                    writer.option("checkpointLocation", f"{root}/checkpoints/{flow.name}").trigger(**trigger).start()
-                )
+        for flow in flows:
+            queries.append(_start(flow, root, pace))
+            if not pace.every:
+                queries[-1].awaitTermination()
         while not all([query.awaitTermination(1) for query in queries]):
             continue
     finally:

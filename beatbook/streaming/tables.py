@@ -1,155 +1,38 @@
-"""Parquet tables that a stream writes batch by batch.
+"""Plain Parquet folders that a stream writes batch by batch."""
 
-Each batch has a folder of its own, which a repeat of that batch overwrites. That is what makes a restart
-neither lose nor double anything.
-"""
-
-import json
-from collections.abc import Callable, Sequence
-from functools import partial
-from itertools import pairwise
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatbook.functions.values import quoted
-from beatbook.operators.ordering import range_sorted
-from beatbook.operators.summaries import add_tallies
 from beatbook.sources import files, formats
-from beatbook.sources.catalog import CatalogDatabase
 from beatbook.workspace import local_frame
 
-MERGED_AT_ONCE = 16
-# A lookup reads whole Parquet pages, so they are kept short.
-ROWS_PER_PAGE = 1000
-LOOKUP_CELLS = 4096
-LOOKUP_RANGES = 128
-
 
 class BatchLog:
-    """Rows that are only ever added."""
+    """Each batch has a partition of its own, which a repeat of it overwrites, so a restart doubles nothing."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        # An empty partition gives the folder its columns before the first batch.
+        if not files.exists(spark, f"{path}/batch=-1/_SUCCESS"):
+            self.write(local_frame(spark, [], self.schema), -1)
 
     def write(self, rows: DataFrame, batch: int) -> None:
         formats.write_folder(rows.select(*self.schema.names), f"{self.path}/batch={batch}")
 
-    def read(self) -> DataFrame:
-        if not files.exists(self.spark, self.path):
-            return local_frame(self.spark, [], self.schema)
-        rows = formats.read_folder(self.spark, self.path, StructType([*self.schema.fields]).add("batch", "long"))
-        return rows.drop("batch")
-
-
-def covering_ranges(values: DataFrame, column: str) -> str:
-    """A short filter that Parquet can skip by, and that passes all of these whole numbers.
-
-    It is made of at most ``LOOKUP_RANGES`` ranges, between which lie the widest gaps among the numbers.
-    """
-    lowest, highest = values.agg(F.min(column), F.max(column)).first()
-    if lowest is None:
-        return "false"
-    cell = F.expr(f"floor(({column} - ({lowest}D)) / {(highest - lowest) // LOOKUP_CELLS + 1}D)")
-    cells = sorted(row[1:] for row in values.groupBy(cell).agg(F.min(column), F.max(column)).collect())
-    gaps = sorted(((end, start) for (_, end), (start, _) in pairwise(cells)), key=lambda gap: gap[0] - gap[1])
-    bounds = sorted([lowest, highest, *(bound for gap in gaps[: LOOKUP_RANGES - 1] for bound in gap)])
-    return " OR ".join(f"{column} >= {low}L AND {column} <= {high}L" for low, high in zip(bounds[::2], bounds[1::2]))
-
-
-class MergedTable:
-    """A table with one row per key, to which each batch adds only its own changes.
-
-    ``merge`` reduces rows to one per key, for instance by summing them or keeping the newest, and must give the
-    same outcome in any grouping. It is a function, or a query over ``{rows}``. Readers merge what is stored.
-    Every 16 batches are merged into one folder, every 16 of those again, and so on. So a read faces a few dozen
-    folders, and a row is rewritten a few times in its life. With ``sorted_by``, a whole-number column, each
-    folder is stored in that order, and looking up keys reads only the pages around them.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        merge: Callable[[DataFrame], DataFrame] | str,
-        sorted_by: str | None = None,
-        merged_at_once: int = MERGED_AT_ONCE,
-    ):
-        self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.merge = merge
-        self.sorted_by = sorted_by
-        self.merged_at_once = merged_at_once
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        merged = rows.sparkSession.sql(self.merge, rows=rows) if isinstance(self.merge, str) else self.merge(rows)
-        return merged.select(*self.schema.names)
-
-    def _folder(self, level: int, number: int) -> str:
-        """A level's folders are used in turn, and written again only long after the next level has taken them in."""
-        return f"level{level}-{number % (2 * self.merged_at_once)}"
-
-    def _folders(self, before: int | None) -> list[str]:
-        """The folders that hold the batches before a given one: as many of each level as its digit in that number."""
-        if before is None:
-            notes = (files.read_json(self.spark, f"{self.path}/{parity}.json") for parity in range(2))
-            before = max((note["batches"] for note in notes if note), default=0)
-        folders, level = [], 0
-        while before:
-            folders += [self._folder(level, before - 1 - back) for back in range(before % self.merged_at_once)]
-            before, level = before // self.merged_at_once, level + 1
-        return folders
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
-
-    def _store(self, rows: DataFrame, folder: str) -> None:
-        merged = range_sorted(self._merged(rows), [self.sorted_by]) if self.sorted_by else self._merged(rows)
-        writer = merged.write.mode("overwrite").option("parquet.page.row.count.limit", ROWS_PER_PAGE)
-        writer.parquet(f"{self.path}/{folder}")
-
-    def write(self, changes: DataFrame, batch: int) -> DataFrame:
-        """Store a batch's changes and return them, merged, as stored. Readers see them once all is written."""
-        self._store(changes, self._folder(0, batch))
-        level, filled = 0, batch + 1
-        while filled % self.merged_at_once == 0:
-            parts = [self._folder(level, filled - 1 - back) for back in range(self.merged_at_once)]
-            level, filled = level + 1, filled // self.merged_at_once
-            self._store(self._read(parts), self._folder(level, filled - 1))
-        # Two notes take turns, so that a reader finds one whole while the other is being written.
-        files.write_text(self.spark, f"{self.path}/{batch % 2}.json", json.dumps({"batches": batch + 1}))
-        return self._read([self._folder(0, batch)])
-
-    def unmerged(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The stored rows, of which a key may have several; with ``matching``, those whose key is in that frame."""
-        folders = self._folders(before)
-        rows = self._read(folders)
-        if matching is None or not folders:
-            return rows
-        if self.sorted_by:
-            rows = rows.where(covering_ranges(matching, self.sorted_by))
-        return rows.join(matching, matching.columns, "semi")
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table now or before a given batch; with ``matching``, only the rows whose key is in that frame."""
-        return self._merged(self.unmerged(before, matching))
-
-    def show_as(self, catalog: CatalogDatabase, view: str, columns: Sequence[str] = ()) -> None:
-        """Point a view with one row per key at what is stored now. ``merge`` must be a query."""
-        if folders := self._folders(None):
-            stored = "parquet." + quoted(self.path + "/{" + ",".join(folders) + "}")
-            shown = ", ".join(columns or self.schema.names)
-            catalog.replace_view(view, f"SELECT {shown} FROM ({self.merge.format(rows=stored)})")
+    @property
+    def relation(self) -> str:
+        """The folder in SQL, with the column ``batch``. A view of it sees each batch as it is written."""
+        return f"parquet.{quoted(self.path)}"
 
+    def read(self) -> DataFrame:
+        return self.spark.sql(f"SELECT * EXCEPT (batch) FROM {self.relation}")
 
-def tally_table(spark: SparkSession, path: str, keys: dict[str, str], counts: list[str]) -> MergedTable:
-    """A table of counts, to which batches add or from which they take; ``keys`` maps a column to its type."""
-    columns = ", ".join(f"{column} {kind}" for column, kind in {**keys, **dict.fromkeys(counts, "BIGINT")}.items())
-    return MergedTable(spark, path, columns, partial(add_tallies, keys=list(keys), counts=counts))
+    def latest(self, keys: Sequence[str]) -> str:
+        """The query of the table that these rows are upserts into: each key's row from the last batch that has one."""
+        newest = f"max_by(struct({', '.join(self.schema.names)}), batch) AS newest"
+        return f"SELECT newest.* FROM (SELECT {newest} FROM {self.relation} GROUP BY {', '.join(keys)})"

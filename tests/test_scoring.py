@@ -88,6 +88,18 @@ def test_the_stream_keeps_the_batch_score_of_each_newest_version(spark, odd_dir,
     assert_same_rows(current.collect(), expected.select(*current.columns).collect())
 
 
+def test_the_stream_scores_the_feed_again_once_its_model_is_retrained(spark, data, out, monkeypatch):
+    boosted_trees = training.boosted_trees
+    monkeypatch.setattr(training, "boosted_trees", lambda: boosted_trees(maxIter=2))
+    data(incident_updates=[update(1, 1, domestic=True)])
+    for arrested in (True, False):
+        data_dir = data(incidents=[incident(id, domestic=id % 2 == 1, arrest=id % 2 == arrested) for id in range(60)])
+        [streamed] = feed.stream_scoring(spark, data_dir, out, max_train_rows=30).collect()
+        [batched] = scoring.batch_scoring(spark, data_dir, out, max_train_rows=30).collect()
+        assert streamed.probability == batched.probability and streamed.prediction == arrested
+    assert training.load_model(models.model_folder(out, "gbt")).stages[0].training_rows == 30
+
+
 def test_weekly_monitoring_agrees_with_the_batch_scores(spark, medium_dir, saved):
     scores = scoring.batch_scoring(spark, medium_dir, model_dir=saved.folder).where("scored").drop("id")
     new = tables.updates(spark, medium_dir).join(tables.incidents(spark, medium_dir), "id", "anti")

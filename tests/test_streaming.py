@@ -4,20 +4,17 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from beatbook.operators.summaries import add_tallies
 from beatbook.plans import ingest
 from beatbook.sources import files
 from beatbook.sources.catalog import CatalogDatabase
 from beatbook.streaming import bursts, bursts_sql, extract, extract_sql, feed, feed_sql, running
 from beatbook.streaming.running import Pace
-from beatbook.streaming.tables import MergedTable, covering_ranges
-from beatbook.workspace import local_frame
+from beatbook.streaming.state import combined
 from tests.builders import DAY, HEADER, csv_line, land, millis, odd_tables, pages, update
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -63,6 +60,10 @@ def test_any_order_with_a_crash_after_a_batch_is_stored(spark, tmp_path, out, mo
     land(tmp_path, table, "part3", rows[3::4])
     assert_matches_sql(job(spark, data_dir, out, pace=Pace(files_per_batch=1)), data_dir, statement)
     assert not spark.streams.active
+    if job is extract.stream_extract_ingest:
+        live, loaded = extract.LiveStaging(spark, out), ingest.extract_load(spark, data_dir, f"{out}-batch")
+        assert_same_rows(spark.sql(live.accepted_query()).collect(), loaded.collect())
+        assert_same_rows(live.rejected().collect(), ingest.Staging(spark, f"{out}-batch").rejected().collect())
 
 
 def test_a_late_report_joins_two_runs(spark, tmp_path, out):
@@ -89,10 +90,10 @@ def test_a_lower_line_that_lands_later_takes_the_id(spark, tmp_path, out):
     assert_same_rows(counts.collect(), [("first.csv", 1, 1, 0, 0, 0), ("second.csv", 2, 0, 1, 1, 0)])
 
     staging = extract.LiveStaging(spark, files.qualified(spark, out))
-    assert [(row.id, row.line_id) for row in staging.accepted.read().collect()] == [(1, 20)]
-    assert [(row.id, row.arrest) for row in staging.catalog.read(extract.STAGING_VIEW).collect()] == [(1, False)]
+    staged = CatalogDatabase(spark, files.qualified(spark, out)).read(extract.STAGING_VIEW)
+    assert [(row.id, row.arrest) for row in staged.collect()] == [(1, False)]
     assert_same_rows(
-        staging.rejected.read().select("line_id", "line", "problems").collect(),
+        staging.rejected().select("line_id", "line", "problems").collect(),
         [(40, csv_line(1, arrest="true"), "id:duplicate_id"), (50, "?", "line:malformed")],
     )
 
@@ -118,42 +119,59 @@ def test_the_state_view_has_one_row_per_id_and_can_be_reopened(spark, tmp_path,
     assert state.count() == 3
 
 
-def rows_scanned(df):
-    """How many rows the files yield when a plan with one scan is run."""
-    scan = df._jdf.queryExecution().sparkPlan().collectLeaves().head()
-    scan.executeColumnar().count()
-    return scan.metrics().apply("numOutputRows").value()
-
-
 @pytest.mark.parametrize("job", [feed.stream_district_rates, extract.stream_extract_ingest, bursts.stream_block_bursts])
-def test_a_small_file_on_a_long_history_reads_little_of_it(spark, tmp_path, out, monkeypatch, job):
+def test_a_batch_of_scattered_ids_reads_nothing_that_earlier_batches_stored(spark, tmp_path, out, monkeypatch, job):
     table, statement = STREAMS[job]
-    ids = [*range(30_000), 7, 29_000, 30_000]
+    ids = [*range(5000), *range(0, 6000, 6)]
     if table == "extract_lines":
-        rows = pages(all=[HEADER, *map(csv_line, ids)])
+        rows = pages(all=[HEADER, *map(csv_line, reversed(ids))])[::-1]
     else:
-        rows = [update(number, id, block=str(id // 3), date=number * DAY // 2) for number, id in enumerate(ids)]
-    job(spark, land(tmp_path, table, "history", rows[:-3]), out)
+        step = DAY // 41
+        rows = [update(n, id, block=str(id % 40), district=n % 7, date=n % 5003 * step) for n, id in enumerate(ids)]
+    job(spark, land(tmp_path, table, "history", rows[:5000]), out)
+    stored = {path: path.read_bytes() for path in Path(out).rglob("*.parquet") if "batch=-1" not in str(path)}
+
+    def with_history_unreadable(*arguments):
+        for path, content in stored.items():
+            path.write_bytes(bytes(len(content)))
+        running.run_flows(*arguments)
+        for path, content in stored.items():
+            path.write_bytes(content)
+
+    monkeypatch.setattr(f"{job.__module__}.run_flows", with_history_unreadable)
+    data_dir = land(tmp_path, table, "latest", rows[5000:])
+    assert_matches_sql(job(spark, data_dir, out), data_dir, statement)
+    assert stored
 
-    unmerged, scanned = MergedTable.unmerged, []
 
-    def measured(self, before=None, matching=None):
-        found = unmerged(self, before, matching)
-        if found.inputFiles() and self.sorted_by:
-            scanned.append(rows_scanned(found))
-        return found
+def test_a_hot_key_leaves_each_task_as_a_few_rows(spark):
+    merged = combined(spark.range(0, 90_000, 1, 3).selectExpr("'hot' AS key", "id", "1L AS n"), id="max", n="sum")
+    assert merged.selectExpr("count(*) <= 9", "max(id)", "sum(n)").first() == (True, 89_999, 90_000)
 
-    monkeypatch.setattr(MergedTable, "unmerged", measured)
-    data_dir = land(tmp_path, table, "latest", rows[-3:])
-    assert_matches_sql(job(spark, data_dir, out), data_dir, statement)
-    assert scanned and max(scanned) <= 3100
 
+def test_versions_are_ordered_over_the_whole_range_of_their_numbers(spark, tmp_path, out):
+    orders = [(None, 2**63 - 1), (-(2**63), -5), (-1, 0), (2**62, 2**62), (2**62, 2**62 + 1), (2**62 + 1, -(2**63))]
+    for part in range(2):
+        versions = [
+            update(update_id, id, updated_on=updated_on, district=id + (id + part) % 2)
+            for id in range(5)
+            for updated_on, update_id in [orders[id + (id + part) % 2]]
+        ]
+        rates = feed.stream_district_rates(spark, land(tmp_path, "incident_updates", str(part), versions), out)
+    assert sorted(row[:2] for row in rates.collect()) == [(district, 1) for district in range(1, 6)]
 
-def test_ranges_cover_every_number_and_skip_the_widest_gaps(spark):
-    wanted = [-(2**63), 2**63 - 1, *(step**8 for step in range(200))]
-    covered = covering_ranges(local_frame(spark, [(number,) for number in wanted], "id BIGINT"), "id")
-    numbers = local_frame(spark, [(number,) for number in [*wanted, -5, 199**8 - 9]], "id BIGINT")
-    assert sorted(row.id for row in numbers.where(covered).collect()) == sorted(wanted)
+
+def test_paced_flows_hand_over_to_one_another(spark, tmp_path, out):
+    data_dir = land(tmp_path, "incident_updates", "a", [update(1, 1), update(2, 2)])
+    with ThreadPoolExecutor(1) as pool:
+        running_job = pool.submit(bursts.stream_block_bursts, spark, data_dir, out, Pace(every="100 milliseconds"))
+        while not (len(spark.streams.active) == 2 or running_job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active * 3:
+            query.processAllAvailable()
+        for query in spark.streams.active:
+            query.stop()
+        assert [row.incident_count for row in running_job.result().collect()] == [2]
 
 
 def test_a_paced_stream_takes_new_files_until_it_is_stopped(spark, tmp_path, out):
@@ -186,14 +204,3 @@ def test_the_serving_table_follows_a_moved_incident(spark, tmp_path, out):
         feed.stream_district_rates(spark, land(tmp_path, "incident_updates", str(version), moved), out)
         served = CatalogDatabase(spark, files.qualified(spark, out)).read("district_rates")
         assert_same_rows(served.collect(), [(district, 1, 1, 100.0)])
-
-
-def test_compaction_keeps_sums_even_when_its_batch_is_repeated(spark, out):
-    table = MergedTable(
-        spark, out, "key INT, n BIGINT", partial(add_tallies, keys=["key"], counts=["n"]), merged_at_once=2
-    )
-    for batch in (0, 1, 2, 2, 3, 4, 4, 5):
-        table.write(local_frame(spark, [(None, 1), (batch % 2, 10)], "key INT, n BIGINT"), batch)
-    assert_same_rows(table.read().collect(), [(None, 6), (0, 30), (1, 30)])
-    assert_same_rows(table.read(before=5).collect(), [(None, 5), (0, 30), (1, 20)])
-    assert {Path(path).parent.name for path in table.read().inputFiles()} == {"level2-0", "level1-2"}
