@@ -261,6 +261,15 @@ def test_monthly_cycles_promote_only_better_models_and_resume_after_a_stop(spark
     assert retraining.monthly_refresh_run(spark, data_dir, out).collect() == report
 
 
+def test_rows_that_land_after_their_month_is_finished_join_the_next_cycle(spark, data, out, two_trees):
+    stored = [incident(id, domestic=id % 2 == 0, arrest=id % 2 == 0) for id in range(60)]
+    retraining.monthly_refresh_run(spark, data(incidents=stored, incident_updates=[update(1, 100)]), out)
+    later = [update(1, 100), update(2, 101), update(3, None), update(4, 102, published_at=datetime(2020, 2, 1))]
+    report = retraining.monthly_refresh_run(spark, data(incident_updates=later), out).collect()
+    assert [row[1:4] for row in report] == [(1, 0, 61), (1, 0, 63)]
+    assert [row.update_id for row in spark.read.parquet(f"{out}/quarantine").collect()] == [3]
+
+
 def test_the_full_refresh_resumes_after_a_failure_without_a_catalog(spark, small_dir, out, monkeypatch):
     run = partial(refresh.full_refresh_run, spark, small_dir, out, grids=TINY_GRIDS)
     with pytest.raises(RuntimeError, match="has not finished"):
