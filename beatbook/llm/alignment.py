@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from beatbook.llm.batches import binary_array, byte_view, map_texts, prepare_workers, slices
 from beatbook.llm.bpe import BytePairTokenizer
@@ -55,19 +56,24 @@ def _packed(symbols: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return binary_array(symbols.astype(SYMBOL, copy=False).view(np.uint8), bounds * SYMBOL.itemsize)
 
 
-class ByteLevelSide:
-    """A byte-level BPE vocabulary, from a ``tokenizers`` JSON file. ``spellings`` holds the bytes of each id."""
+class ByteLevelSide(BytePairTokenizer):
+    """A byte-level BPE vocabulary, from a ``tokenizers`` JSON file, whose library merges the words not met before."""
 
     def __init__(self, definition: bytes):
-        self._tokenizer = BytePairTokenizer(json.dumps({**json.loads(definition), "added_tokens": []}).encode())
-        self.spellings = self._tokenizer.spellings.fill_null(b"")
+        without_special_tokens = json.dumps({**json.loads(definition), "added_tokens": []})
+        self._model = Tokenizer.from_str(without_special_tokens).model
+        super().__init__(without_special_tokens.encode())
+        self.spellings = self.spellings.fill_null(b"")
+
+    def merge(self, word: str) -> list[int]:
+        return [token.id for token in self._model.tokenize(word)]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return self._tokenizer.encode(_with_space(texts))
+        return super().encode(_with_space(texts))
 
 
 class PieceSide:
-    """A SentencePiece model, which adds the leading space itself."""
+    """A SentencePiece model, which adds the leading space itself. ``spellings`` holds the bytes of each id."""
 
     def __init__(self, definition: bytes):
         self._model = SentencePieceProcessor(model_proto=definition)
