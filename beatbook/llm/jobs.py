@@ -136,9 +136,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned from four fifths of the labels. The rest are ``held_out``."""
     held_out = _in_fold(0, 5)
-    labels = read(spark, data_dir, "labels").where(~held_out)
-    classifier = quality.train_quality_classifier(read(spark, data_dir, "documents"), labels)
-    scores = classifier.scores(accepted_from=ACCEPTED_FROM)
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels").where(~held_out)
+    scores = quality.train_quality_classifier(docs, labels).scores(docs, accepted_from=ACCEPTED_FROM)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

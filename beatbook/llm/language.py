@@ -5,7 +5,8 @@ script that was never learned, scores near 0, however clearly one language is th
 
 Odd input: a text that is null or has no letter is ``und`` with score 0, and so is every text if nothing was
 learned. Rows whose language or text is null or empty teach nothing. Ties go to the first language by code
-point. Repeated rows get the same answer, and columns named ``lang_pred`` or ``score`` are replaced.
+point. Repeated rows get the same answer, and columns named ``lang_pred`` or ``score`` are replaced. A text of
+any length is coded whole, window by window. An empty table gives an empty one.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.hashing import DRAW_BITS, draw
 from beatbook.llm import rows
-from beatbook.llm.batches import map_texts, slices, utf8
+from beatbook.llm.batches import SLICE_BYTES, binary_array, byte_view, map_texts, slices, utf8
 from beatbook.llm.ppm import LONGEST_ORDER, ContextTree, grams_of
 from beatbook.workspace import local_frame, ship_library
 
@@ -28,6 +29,8 @@ UNDETERMINED = "und"
 TRAINING_BYTES = 16 * 2**20
 MOST_LANGUAGES = 2000
 PLAIN_BITS_PER_BYTE = 8
+# An ordinary slice of texts is coded in one go, and a very long text in several.
+WINDOW_BYTES = SLICE_BYTES * 5 // 4
 
 
 def has_letter(text: str = "text") -> Column:
@@ -43,13 +46,22 @@ class LanguageModel:
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The exact bits of each whole text (row) in each language (column)."""
-        grams, bounds = grams_of(texts, self.order)
+        data, bounds = byte_view(texts)
+        lengths = np.zeros((len(texts), len(self.trees)))
+        for start in range(0, len(data), WINDOW_BYTES):
+            # A window is read with the bytes before it, which are context only.
+            first, end = max(start - self.order, 0), min(start + WINDOW_BYTES, len(data))
+            grams, _ = grams_of(binary_array(data[first:end], bounds.clip(first, end) - first), self.order)
+            lengths += self._sum_bits(grams[start - first :], bounds.clip(start, end) - start)
+        return lengths
+
+    def _sum_bits(self, grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         encoded = pa.array(grams).dictionary_encode()
         distinct, occurrences = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
         # Sorted grams are looked up several times faster.
         order = np.argsort(distinct)
         filled = np.diff(bounds) > 0
-        lengths, bits = np.zeros((len(texts), len(self.trees))), np.zeros(len(distinct))
+        lengths, bits = np.zeros((len(filled), len(self.trees))), np.zeros(len(distinct))
         for column, tree in enumerate(self.trees.values()):
             bits[order] = tree.code_lengths(distinct[order])
             lengths[filled, column] = np.add.reduceat(bits.take(occurrences), bounds[:-1][filled])
@@ -87,8 +99,8 @@ def train_language_model(
     """Count contexts of up to ``order`` bytes in a sample of about ``training_bytes`` of whole labelled texts.
 
     The languages share that bound equally, and each has at least one text. It also bounds the model, which is
-    broadcast, as each byte adds at most one gram per level. Texts are drawn by their hashes. More than
-    ``most_languages`` different labels are taken for a wrong column, and raise an error.
+    broadcast, as each byte adds at most one gram per level. Texts are drawn by their hashes, and copies count
+    once. More than ``most_languages`` different labels are taken for a wrong column, and raise an error.
     """
     if not 0 <= order <= LONGEST_ORDER:
         raise ValueError(f"The order must lie from 0 to {LONGEST_ORDER}")
@@ -112,6 +124,7 @@ def train_language_model(
         examples.join(F.broadcast(local_frame(spark, quotas, "lang STRING, language INT, last_draw BIGINT")), "lang")
         .where("draw <= last_draw")
         .select("language", "text")
+        .distinct()
         .mapInArrow(partial(_count_grams, order), "language INT, gram BIGINT, count BIGINT")
         .groupBy("language", "gram")
         .agg(F.expr("sum(count) AS count"))

@@ -2,19 +2,23 @@
 
 A document's merit is a weighted sum of its features. It beats another with the probability
 sigmoid(its merit - the other's), so the weights are a logistic regression on the feature differences of
-preference pairs. Merits only rank. To accept or reject, they are cut at a quantile over the whole corpus.
-
-Odd input: a null text is empty, and is scored like any other. Labels other than 0 and 1, labels without a
-document, and documents with both labels teach nothing. Without both kinds of label nothing is learned: all
-merits are 0 and every document is accepted. Equal merits share their fate, so repeated rows do. Columns named
-like the added ones are replaced. An empty table gives an empty one.
+preference pairs. Merits only rank. To accept or reject, a level is settled first, by default the share of label 0
+among the labelled documents, and the merits of the whole corpus are cut at exactly that quantile.
+
+Odd input: a null text is empty, and is scored like any other. A text of any length is read whole, so it must fit in
+a task. Labels other than 0 and 1, labels without a document, and documents with both labels teach nothing. Without
+both kinds of label nothing is learned: all merits are 0 and every document is accepted. Equal merits share their
+fate, so repeated rows do. Other columns are kept or ignored, whatever they are called. An empty table gives an empty
+one.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -22,27 +26,17 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.hashing import DRAW_BITS, draw
 from beatbook.llm import rows
-from beatbook.llm.batches import map_texts
-from beatbook.llm.text_features import FEATURES, features_of
+from beatbook.llm.batches import map_texts, prepare_workers, utf8
+from beatbook.llm.text_features import BUCKETS, FEATURES, Describer, buckets_of
 from beatbook.operators.joins import small_side
-from beatbook.operators.ordering import numbered
-from beatbook.workspace import store
+from beatbook.operators.ordering import numbered, running_totals
+from beatbook.workspace import Stored, store
 
 LABELLED_PER_CLASS = 5000
 RIVALS = 4
 PAIRS_PER_TASK = 100_000
-# Merits are ranked to this precision, and only within this range, which bounds the histogram of any corpus.
-STEPS_PER_UNIT = 256
-MERIT_RANGE = 64
-
-
-def _feature_arrays(texts: pa.Array) -> pa.Array:
-    features = features_of(texts)
-    return pa.ListArray.from_arrays(np.arange(len(features) + 1, dtype=np.int32) * len(FEATURES), features.ravel())
-
-
-def features(docs: DataFrame, text: str = "text") -> Column:
-    return map_texts(docs.sparkSession, text, _feature_arrays, "ARRAY<DOUBLE>")
+REGULARISATION = 0.01
+_CLASS_SIZES = {"good": "count_if(label = 1)", "bad": "count_if(label = 0)"}
 
 
 def clean_labels(labels: DataFrame, id: str = "doc_id", label: str = "quality") -> DataFrame:
@@ -52,36 +46,40 @@ def clean_labels(labels: DataFrame, id: str = "doc_id", label: str = "quality")
     return agreed.where("label IN (0, 1)").selectExpr("id", "CAST(label AS INT) AS label")
 
 
-def preference_pairs(
-    docs: DataFrame,
-    labels: DataFrame,
-    id: str = "doc_id",
-    text: str = "text",
-    per_class: int = LABELLED_PER_CLASS,
-    seed: int = 42,
-) -> DataFrame:
-    """The features of a ``winner`` labelled 1 and a ``loser`` labelled 0, from :func:`clean_labels`.
+def _draw_examples(texts: DataFrame, labels: Stored, per_class: int, seed: int) -> Stored:
+    """``id``, ``label`` and ``text`` of up to about ``per_class`` documents of each label, copies counting once."""
+    in_class = f"IF(label = 1, {labels.measures['good']}D, {labels.measures['bad']}D)"
+    drawn = labels.rows.where(f"{draw('id', seed, 'labelled')} / {2**DRAW_BITS}D * {in_class} < {per_class}")
+    one_each = texts.join(small_side(drawn), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
+    return store(one_each.groupBy("label", "text").agg(F.min("id").alias("id")), **_CLASS_SIZES)
+
+
+def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    holders = np.zeros(BUCKETS, np.int64)
+    for batch in batches:
+        for text in batch["text"].to_pylist():
+            holders[buckets_of(text)] += 1
+    yield pa.record_batch({"bucket": np.flatnonzero(holders), "holders": holders[holders > 0]})
+
+
+def _learn_describer(examples: Stored) -> Describer:
+    counted = examples.rows.where("label = 1").mapInArrow(_count_holders, "bucket BIGINT, holders BIGINT")
+    buckets, counts = (column.to_numpy() for column in counted.groupBy("bucket").sum("holders").toArrow().columns)
+    return Describer(np.bincount(buckets, counts, BUCKETS), examples.measures["good"])
 
-    Of a label with more than ``per_class`` documents, about that many are drawn by their hashes. Each meets
-    ``RIVALS`` of the other label, which bounds the pairs.
-    """
-    present = store(
-        labels.join(docs.select(F.col(id).alias("id")).distinct(), "id", "semi"),
-        good="count_if(label = 1)",
-        bad="count_if(label = 0)",
-    )
-    in_class = f"IF(label = 1, {present.measures['good']}D, {present.measures['bad']}D)"
-    drawn = present.rows.where(f"{draw('id', seed, 'labelled')} / {2**DRAW_BITS}D * {in_class} < {per_class}")
-    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(small_side(drawn), "id")
-    described = texts.select("id", "label", features(texts).alias("features"))
-    examples = store(
-        described.groupBy("id", "label").agg(F.expr("min(features) AS features")), bad="count_if(label = 0)"
-    )
 
+def preference_pairs(examples: Stored, describer: Broadcast, seed: int) -> DataFrame:
+    """The features of a ``winner`` labelled 1 and a ``loser`` labelled 0. Each example meets ``RIVALS`` others."""
+
+    def describe(texts: pa.Array, labels: pa.Array) -> pa.Array:
+        features = map(describer.value.features, texts.to_pylist(), labels.to_pylist())
+        return pa.array(list(features), pa.list_(pa.float64()))
+
+    features = F.arrow_udf(describe, "ARRAY<DOUBLE>")("text", F.col("label") == 1)
+    described = store(examples.rows.select("id", "label", features.alias("features")))
     # The documents labelled 0 take the first places.
-    placed = numbered(examples.rows, ["label", "id"], "place", first=0)
-    bad, good = examples.measures["bad"], examples.measures["count"] - examples.measures["bad"]
-    luck = f"xxhash64({seed}L, id, n)"
+    placed = numbered(described.rows, ["label", "id"], "place", first=0)
+    bad, good, luck = examples.measures["bad"], examples.measures["good"], f"xxhash64({seed}L, id, n)"
     rival = f"IF(label = 1, pmod({luck}, {max(bad, 1)}), {bad} + pmod({luck}, {max(good, 1)}))"
     challengers = placed.selectExpr(
         "1 - label AS label", f"explode(transform(sequence(1, {RIVALS}), n -> {rival})) AS place", "features AS rival"
@@ -91,24 +89,11 @@ def preference_pairs(
     )
 
 
-@dataclass(frozen=True)
-class Ranker:
-    """The weight of each of ``FEATURES``."""
-
-    weights: tuple[float, ...]
-
-    def _merits(self, texts: pa.Array) -> pa.Array:
-        return pa.array((features_of(texts) * self.weights).sum(axis=1))
-
-    def merit(self, docs: DataFrame, text: str = "text") -> Column:
-        return map_texts(docs.sparkSession, text, self._merits, "DOUBLE")
-
-
-def train_ranker(pairs: DataFrame, regularisation: float = 0.01) -> Ranker:
-    """Minimise the logistic loss of ``winner - loser``, two columns of :func:`features`, from any preferences."""
+def fit_weights(pairs: DataFrame, regularisation: float = REGULARISATION) -> np.ndarray:
+    """Minimise the logistic loss of ``winner - loser``, two columns of features, from any preferences."""
     differences = store(pairs.selectExpr("zip_with(winner, loser, (a, b) -> a - b) AS difference"))
     if not differences.measures["count"]:
-        return Ranker((0.0,) * len(FEATURES))
+        return np.zeros(len(FEATURES))
     # Each pair is shown both ways round, as the regression needs both outcomes.
     outcomes = differences.rows.selectExpr("difference", "explode(array(0D, 1D)) AS label").select(
         "label", array_to_vector(F.expr("transform(difference, x -> x * (2 * label - 1))")).alias("features")
@@ -117,7 +102,7 @@ def train_ranker(pairs: DataFrame, regularisation: float = 0.01) -> Ranker:
     model = LogisticRegression(fitIntercept=False, regParam=regularisation, maxIter=40).fit(outcomes.coalesce(tasks))
     differences.free()
     # Rounded so that the order in which tasks add up does not show in the scores.
-    return Ranker(tuple(model.coefficients.toArray().round(6).tolist()))
+    return model.coefficients.toArray().round(6)
 
 
 @dataclass(frozen=True)
@@ -139,57 +124,40 @@ class Cutoff:
         return F.when(self.accepts(merit), F.greatest(score, above)).otherwise(F.least(score, below))
 
 
-def quantile_cutoff(ranked: DataFrame, labels: DataFrame, reject_share: float | None = None) -> Cutoff:
-    """The quantile of ``merit`` over all rows of ``ranked``, which also has ``id``, below which documents go.
-
-    It rejects as near ``reject_share`` of them as ties allow, but no more. By default the share is the one that
-    disagrees with the fewest of :func:`clean_labels`, from the middle of the range where several do.
-    """
-    step = f"floor(least(greatest(merit, -{MERIT_RANGE}), {MERIT_RANGE}) * {STEPS_PER_UNIT}) AS step"
-    steps = ranked.selectExpr("id", step)
-    labelled = steps.where("id IS NOT NULL").distinct().join(labels, "id").select("step", "label")
-    histogram = (
-        steps.selectExpr("step", "NULL AS label")
-        .union(labelled)
-        .groupBy("step")
-        .agg(*(F.expr(f"count_if(label <=> {label})") for label in ("NULL", 1, 0)))
-        .collect()
-    )
-    if not histogram:
-        return Cutoff(0.0, 0.0)
-    levels, docs, good, bad = np.array(sorted(histogram)).T
-    docs_below, good_below, bad_below = (np.cumsum(counts) - counts for counts in (docs, good, bad))
-    if reject_share is not None:
-        chosen = np.flatnonzero(docs_below <= reject_share * docs.sum())[-1]
-    elif good.any() and bad.any():
-        errors = good_below - bad_below
-        best = np.flatnonzero(errors == errors.min())
-        middle = (levels[max(best[0] - 1, 0)] + levels[best[-1]]) / 2
-        chosen = best[np.abs(levels[best] - middle).argmin()]
-    else:
-        chosen = 0
-    # The cut lies halfway to the next lower merit, so that new documents are not judged by a hair.
-    cut = (levels[chosen - 1] + 1 + levels[chosen]) / 2 if chosen else levels[0] - MERIT_RANGE * STEPS_PER_UNIT
-    return Cutoff(float(cut / STEPS_PER_UNIT), float(docs_below[chosen] / docs.sum()))
+def quantile_cutoff(ranked: DataFrame, reject_share: float) -> Cutoff:
+    """The cut of ``merit`` that rejects as near ``reject_share`` of all rows as ties allow, but no more."""
+    steps = running_totals(ranked, [], "merit", {"docs": "count(*)"})
+    below = steps.selectExpr("merit", "(docs_so_far - docs) / docs_total AS share")
+    highest = below.where(F.col("share") <= reject_share).agg(F.max("merit"), F.max("share")).first()
+    return Cutoff(*(value or 0.0 for value in highest))
 
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """Made by :func:`train_quality_classifier`. ``ranked`` has the ``id`` and ``merit`` of each document it saw."""
+    """The weight of each of ``FEATURES``, and the share of a corpus that is to be rejected."""
 
-    ranker: Ranker
-    cutoff: Cutoff
-    ranked: DataFrame
+    describer: Broadcast
+    weights: np.ndarray
+    reject_share: float
+
+    def merit(self, docs: DataFrame, text: str = "text") -> Column:
+        def merits(texts: pa.Array) -> pa.Array:
+            features = np.array([self.describer.value.features(text) for text in texts.to_pylist()])
+            return pa.array((features * self.weights).sum(axis=1))
 
-    def scores(self, id: str = "doc_id", accepted_from: float = 0.5) -> DataFrame:
-        """The id, ``score`` from 0 to 1 and ``predicted``, 0 or 1, of those documents, without reading them again."""
-        score, accepted = self.cutoff.score(F.col("merit"), accepted_from), self.cutoff.accepts(F.col("merit"))
-        return self.ranked.select(F.col("id").alias(id), score.alias("score"), accepted.cast("int").alias("predicted"))
+        return map_texts(docs.sparkSession, text, merits, "DOUBLE")
+
+    def scores(self, docs: DataFrame, id: str = "doc_id", text: str = "text", accepted_from: float = 0.5) -> DataFrame:
+        """Each document's id, its ``score`` from 0 to 1, and ``predicted``: 1 from ``accepted_from`` on, else 0."""
+        ranked, merit = store(docs.select(F.col(id), self.merit(docs, text)).toDF("id", "merit")).rows, F.col("merit")
+        cutoff = quantile_cutoff(ranked, self.reject_share)
+        judged = ranked.select("id", cutoff.score(merit, accepted_from), cutoff.accepts(merit).cast("int"))
+        return judged.toDF(id, "score", "predicted")
 
     def keep_accepted(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """The accepted ones of any documents, with their columns unchanged. Nothing is shuffled."""
-        judged = rows.wrapped(docs, merit=self.ranker.merit(docs, text))
-        return rows.unwrapped(judged.where(self.cutoff.accepts(F.col("merit"))))
+        """The accepted documents, with their columns unchanged. No text is shuffled, or scored twice."""
+        ranked = store(rows.wrapped(docs, merit=self.merit(docs, text))).rows
+        return rows.unwrapped(ranked.where(quantile_cutoff(ranked, self.reject_share).accepts(F.col("merit"))))
 
 
 def train_quality_classifier(
@@ -200,9 +168,21 @@ def train_quality_classifier(
     label: str = "quality",
     per_class: int = LABELLED_PER_CLASS,
     reject_share: float | None = None,
+    seed: int = 42,
 ) -> QualityClassifier:
-    """Learn to rank from up to about ``per_class`` documents of each label, then find the cutoff over all."""
-    labels = store(clean_labels(labels, id, label)).rows
-    ranker = train_ranker(preference_pairs(docs, labels, id, text, per_class))
-    ranked = store(docs.select(F.col(id).alias("id"), ranker.merit(docs, text).alias("merit"))).rows
-    return QualityClassifier(ranker, quantile_cutoff(ranked, labels, reject_share), ranked)
+    """Learn to rank from up to about ``per_class`` documents of each label, drawn by their hashes.
+
+    ``reject_share`` is by default the share of label 0 among all labelled documents. That suits labels of a random
+    part of the corpus; give it if they were picked otherwise.
+    """
+    prepare_workers(docs.sparkSession)
+    texts = docs.select(F.col(id), utf8(text)).toDF("id", "text")
+    known = store(clean_labels(labels, id, label).join(texts.select("id").distinct(), "id", "semi"), **_CLASS_SIZES)
+    if reject_share is None:
+        reject_share = known.measures["bad"] / max(known.measures["count"], 1)
+    examples = _draw_examples(texts, known, per_class, seed)
+    describer = docs.sparkSession.sparkContext.broadcast(_learn_describer(examples))
+    weights = fit_weights(preference_pairs(examples, describer, seed))
+    known.free()
+    examples.free()
+    return QualityClassifier(describer, weights, reject_share)

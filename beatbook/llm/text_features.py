@@ -1,11 +1,12 @@
-"""What a text looks like, whatever its language and subject: its kinds of characters, words and repetition."""
+"""What a text looks like: its kinds of characters, its repetition, and how familiar its spelling and words are."""
 
 import math
 import string
+import zlib
 from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
-import pyarrow as pa
 
 # Kinds of bytes whose shares are features. Bytes beyond ASCII mostly belong to letters, and count as such.
 BYTE_KINDS = {
@@ -26,17 +27,22 @@ SHAPE_FEATURES = (
     *("log_words", "shortness", "word_length", "wordless", "repeated_words", "commonest_word", "stutter"),
     *("repeated_phrases", "repeated_lines", "unfinished_lines"),
 )
-FEATURES = (*BYTE_KINDS, *(f"root_{kind}" for kind in BYTE_KINDS), *SHAPE_FEATURES)
+GRAM_FEATURES = ("trigram_rarity", "unknown_trigrams", "word_rarity", "unknown_words")
+FEATURES = (*BYTE_KINDS, *(f"root_{kind}" for kind in BYTE_KINDS), *SHAPE_FEATURES, *GRAM_FEATURES)
 PHRASE_WORDS = 3
+# Byte trigrams are hashed into 2 ** BUCKET_BITS buckets, and words into as many after them.
+BUCKET_BITS = 19
+BUCKETS = 2 * 2**BUCKET_BITS
+# 2 ** 32 divided by the golden ratio, which spreads neighbouring numbers evenly.
+_SCATTER = np.uint32(0x9E3779B1)
 
 _KIND_OF_BYTE = np.array([[byte in members for members in BYTE_KINDS.values()] for byte in range(256)], float)
 
 
-def _shape(text: bytes) -> tuple[float, ...]:
-    words = text.split()
+def _shape(text: bytes, words: list[bytes], frequencies: Counter) -> tuple[float, ...]:
     if not words:
         return tuple(float(name in ("shortness", "wordless")) for name in SHAPE_FEATURES)
-    count, frequencies = len(words), Counter(words)
+    count = len(words)
     phrases = max(count - PHRASE_WORDS + 1, 0)
     different_phrases = len(set(zip(*(words[shift:] for shift in range(PHRASE_WORDS)))))
     lines = [line for line in map(bytes.strip, text.splitlines()) if line]
@@ -54,9 +60,44 @@ def _shape(text: bytes) -> tuple[float, ...]:
     )
 
 
-def features_of(texts: pa.Array) -> np.ndarray:
-    """One row of ``FEATURES`` for each whole text, given as bytes."""
-    texts = texts.to_pylist()
-    counts = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts]) @ _KIND_OF_BYTE
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    return np.hstack([shares, np.sqrt(shares), [_shape(text) for text in texts]])
+def _trigram_buckets(text: bytes) -> np.ndarray:
+    four_bytes = np.ndarray(max(len(text) - 2, 0), "<u4", text + bytes(4), strides=1)
+    return (four_bytes & 0xFFFFFF) * _SCATTER >> 32 - BUCKET_BITS
+
+
+def _word_buckets(words: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, words), np.uint32) >> 32 - BUCKET_BITS | 2**BUCKET_BITS
+
+
+def buckets_of(text: bytes) -> np.ndarray:
+    """The buckets of a text's trigrams and words, each once."""
+    buckets = np.sort(np.append(_trigram_buckets(text), _word_buckets(set(text.split())))).astype(np.int32)
+    return buckets[np.diff(buckets, prepend=-1) > 0]
+
+
+class Describer:
+    """Made from the number of good texts that hold each bucket, out of ``examples``.
+
+    A text that is itself one of those is described as if it were not, as all others will be.
+    """
+
+    def __init__(self, holders: np.ndarray, examples: int):
+        self._holders = holders.astype(np.min_scalar_type(examples))
+        self._rarity = np.log((examples + 1) / np.arange(0.5, examples + 1), dtype=np.float32)
+
+    def _familiarity(self, buckets: np.ndarray, times: np.ndarray | None, is_example: bool) -> tuple[float, float]:
+        if not len(buckets):
+            return self._rarity[0], 1.0
+        holders = self._holders.take(buckets) - is_example
+        if times is None:
+            return self._rarity.take(holders).sum(dtype=float) / len(holders), np.mean(holders == 0)
+        return self._rarity.take(holders) @ times / times.sum(), (holders == 0) @ times / times.sum()
+
+    def features(self, text: bytes, is_example: bool = False) -> np.ndarray:
+        """The ``FEATURES`` of a whole text."""
+        words = text.split()
+        frequencies = Counter(words)
+        shares = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ _KIND_OF_BYTE / max(len(text), 1)
+        spelling = self._familiarity(_trigram_buckets(text), None, is_example)
+        wording = self._familiarity(_word_buckets(frequencies), np.fromiter(frequencies.values(), float), is_example)
+        return np.concatenate([shares, np.sqrt(shares), (*_shape(text, words, frequencies), *spelling, *wording)])

@@ -1,4 +1,9 @@
 import math
+import random
+import re
+import string
+import tracemalloc
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -41,6 +46,25 @@ def test_code_lengths_equal_a_plain_coder(order):
     assert lengths[:, 0] == pytest.approx([plain_code_length(training, text, order) for text in texts])
 
 
+def test_a_long_text_is_coded_in_windows_with_the_same_result_and_little_memory(monkeypatch):
+    tree = ContextTree(*np.unique(grams_of(pa.array([prose(0, 200).encode()]), 4)[0], return_counts=True), 4)
+    model, texts = language.LanguageModel(4, {"only": tree}), pa.array([b"ab", prose(1, 99).encode(), b"", b"kaki" * 9])
+    whole, huge = model.code_lengths(texts), pa.array([prose(1, 999).encode() * 8000])
+    tracemalloc.start()
+    model.code_lengths(huge)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2**26 and huge.nbytes > 45_000_000
+    monkeypatch.setattr(language, "WINDOW_BYTES", 3)
+    assert model.code_lengths(texts) == pytest.approx(whole)
+
+
+def test_a_text_teaches_once_however_often_it_is_repeated(spark):
+    rows = [(0, prose(0), "aa"), (1, prose(1), "aa")]
+    once, often = (language.train_language_model(documents(spark, rows + rows[:1] * copies)) for copies in (0, 500))
+    assert once.code_lengths(pa.array([b"kakitama"])) == often.code_lengths(pa.array([b"kakitama"]))
+
+
 def test_languages_of_odd_rows(spark):
     labelled = [(id, prose(id, 80, lang), lang) for id in range(20) for lang in SYLLABLES]
     unusable = [(None, None, "dd"), (1, "", "ee"), (2, "words", None), (3, "words", "")]
@@ -95,7 +119,8 @@ def labels_of(spark, rows):
 
 
 def test_features_are_finite_for_any_text():
-    features = text_features.features_of(pa.array([(text or "").encode() for text in AWKWARD_TEXTS]))
+    describer = text_features.Describer(np.zeros(text_features.BUCKETS), 0)
+    features = np.array([describer.features((text or "").encode()) for text in AWKWARD_TEXTS])
     assert features.shape == (len(AWKWARD_TEXTS), len(text_features.FEATURES)) and np.isfinite(features).all()
 
 
@@ -105,37 +130,73 @@ def test_the_ranker_recovers_the_weights_behind_noisy_preferences(spark):
     wins = rng.random(4000) < 1 / (1 + np.exp((second - first) @ truth))
     rows = [(a, b) if won else (b, a) for a, b, won in zip(first.tolist(), second.tolist(), wins)]
     pairs = local_frame(spark, rows, "winner ARRAY<DOUBLE>, loser ARRAY<DOUBLE>")
-    assert quality.train_ranker(pairs, regularisation=0.0).weights == pytest.approx(truth, abs=0.15)
+    assert quality.fit_weights(pairs, regularisation=0.0) == pytest.approx(truth, abs=0.15)
 
 
-def test_the_cutoff_is_a_quantile_of_all_rows_and_ties_stay_together(spark):
-    ranked = local_frame(spark, [(id, float(min(id, 80) // 2)) for id in range(100)], "id BIGINT, merit DOUBLE")
-    labels = local_frame(spark, [(5, 0), (10, 0), (30, 1), (60, 0), (50, 1), (55, 1)], "id BIGINT, label INT")
-    for share, rejected in ((0.0, 0), (0.25, 24), (0.95, 80), (None, 20)):
-        cutoff = quality.quantile_cutoff(ranked, labels, share)
+def test_the_cutoff_is_a_quantile_of_all_rows_at_any_magnitude_and_ties_stay_together(spark):
+    ranked = local_frame(spark, [((min(id, 80) // 2 - 30.0) ** 9,) for id in range(100)], "merit DOUBLE")
+    for share, rejected in ((0.0, 0), (0.2, 20), (0.25, 24), (0.95, 80)):
+        cutoff = quality.quantile_cutoff(ranked, share)
         assert cutoff.quantile == rejected / 100 and ranked.where(~cutoff.accepts(ranked.merit)).count() == rejected
 
 
 def test_junk_goes_and_clean_documents_stay_despite_odd_rows(spark):
-    clean, bad = [(id, prose(id, 20 + id)) for id in range(120)], [(id, junk(id)) for id in range(200, 245)]
-    odd = [(None, text) for text in AWKWARD_TEXTS] + [(0, prose(0, 20)), (300, prose(7, 30_000))]
+    clean = [(id, prose(id, 20 + id)) for id in range(120)]
+    bad = list(enumerate([*map(junk, range(45)), *AWKWARD_TEXTS], 200))
+    odd = [(0, prose(0, 20)), (-1, prose(7, 30_000)), (None, junk(99))]
     docs = with_clashing_columns(documents(spark, clean + bad + odd))
     given = [(id, int(id < 200)) for id, _ in clean + bad if id % 2]
     labels = labels_of(spark, [*given, *given, (None, 1), (2, None), (4, 0), (4, 1), (6, 7), (999, 0)])
     classifier = quality.train_quality_classifier(docs, labels, per_class=40)
-    scores = classifier.scores(accepted_from=0.3).collect()
+    scores = classifier.scores(docs, accepted_from=0.3).collect()
+    assert classifier.reject_share == 32 / 92
     assert len(scores) == docs.count() and all(0 <= row.score <= 1 for row in scores)
-    assert all(row.predicted == (row.score >= 0.3) for row in scores)
-    assert all(row.predicted == (row.doc_id < 200) for row in scores if row.doc_id is not None and row.doc_id < 300)
+    assert all(row.predicted == (row.score >= 0.3) == (row.doc_id is not None and row.doc_id < 200) for row in scores)
     kept = classifier.keep_accepted(docs)
     assert kept.dtypes == docs.dtypes
     assert counted(kept, "doc_id") == Counter((row.doc_id,) for row in scores if row.predicted)
 
 
+def test_random_letters_and_replacement_characters_are_learned_as_junk(spark):
+    # Deliberately corrupted prose, which keeps the lengths, spaces and marks of the clean kind.
+    rng = random.Random(0)
+    corruptions = [lambda _: rng.choice(string.ascii_lowercase), lambda old: rng.choice([old[0], old[0], "\ufffd"])]
+    texts = [prose(id) if id < 200 else re.sub("[a-z]", corruptions[id // 2 % 2], prose(id)) for id in range(280)]
+    docs = documents(spark, enumerate(texts))
+    labels = labels_of(spark, [(id, int(id < 200)) for id in range(0, 280, 2)])
+    scores = quality.train_quality_classifier(docs, labels).scores(docs)
+    assert counted(scores, "doc_id", "predicted") == {(id, int(id < 200)): 1 for id in range(280)}
+
+
 @pytest.mark.parametrize("rows, given", [([], []), ([(1, None), (2, "text")], [(2, 0)])])
 def test_without_both_labels_every_document_is_accepted(spark, rows, given):
-    classifier = quality.train_quality_classifier(documents(spark, rows), labels_of(spark, given))
-    assert [row.predicted for row in classifier.scores().collect()] == [1] * len(rows)
+    docs = documents(spark, rows)
+    scores = quality.train_quality_classifier(docs, labels_of(spark, given)).scores(docs)
+    assert [row.predicted for row in scores.collect()] == [1] * len(rows)
+
+
+def test_the_job_agrees_with_a_plain_fit_on_all_pairs_and_a_plain_quantile(spark, medium_dir):
+    texts = dict(jobs.read(spark, medium_dir, "documents").selectExpr("doc_id", "binary(text)").collect())
+    given = jobs.read(spark, medium_dir, "labels").select("doc_id", "quality").collect()
+    labels = {id: label for id, label in given if zlib.crc32(str(id).encode()) % 5}
+    bad, good = ({texts[id] for id in labels if labels[id] == label} for label in (0, 1))
+    holders = np.bincount(np.concatenate(list(map(text_features.buckets_of, good))), minlength=text_features.BUCKETS)
+    describe = text_features.Describer(holders, len(good)).features
+    winners, losers = np.array([describe(text, True) for text in good]), np.array(list(map(describe, bad)))
+    differences = (winners[:, None] - losers).reshape(-1, len(text_features.FEATURES))
+    penalty = quality.REGULARISATION * np.diag(np.square(differences).sum(axis=0))
+    weights = np.zeros(len(text_features.FEATURES))
+    for _ in range(15):
+        upset = 1 / (1 + np.exp(differences @ weights))
+        curvature = differences.T * (upset * (1 - upset)) @ differences + penalty
+        weights += np.linalg.lstsq(curvature, upset @ differences - penalty @ weights)[0]
+
+    found = jobs.quality_predictions(spark, medium_dir).toPandas()
+    merits = np.array([describe(texts[id]) for id in found.doc_id]) @ weights
+    rejected = len(texts) * list(labels.values()).count(0) // len(labels)
+    assert np.corrcoef(merits, np.log(found.score / (1 - found.score)))[0, 1] > 0.995
+    assert (found.predicted == (found.score >= np.sort(found.score)[rejected])).all()
+    assert (found.predicted == (merits >= np.sort(merits)[rejected])).mean() > 0.99
 
 
 def test_held_out_quality_is_right(spark, medium_dir):
