@@ -6,10 +6,12 @@ corpus gets more blocks, and so longer keys, which keeps its shards small. A sha
 is cut into several trees, each of which is sent to all the probes of that shard. No link is lost.
 
 Odd input: a null or wordless text has fingerprint 0 and links like any other. Repeated rows are copies of each
-other. Rows without an id are grouped like the rest, but never name a group. An empty table gives an empty one.
+other. Rows without an id are grouped like the rest, but never name a group. A text of any length is read whole,
+window by window. Other columns may have any names. An empty table gives an empty one.
 """
 
 import math
+import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, pairwise, repeat
@@ -31,6 +33,29 @@ from beatbook.workspace import materialize, store
 HASH_SEED = 42
 TREE_SIZE = 2048
 PROBES_AT_ONCE = 256
+WINDOW_BYTES = 2**19
+_SPACE = re.compile(rb"\s")
+
+
+def _windows(text: bytes) -> Iterator[bytes]:
+    """The text in parts of about ``WINDOW_BYTES`` that end between words."""
+    start = 0
+    while start < len(text):
+        space = _SPACE.search(text, start + WINDOW_BYTES)
+        end = space.end() if space else len(text)
+        yield text[start:end]
+        start = end
+
+
+def _shingle_hashes(text: bytes, shingle_words: int) -> Iterator[np.ndarray]:
+    words, total = [], 0
+    for window in _windows(text):
+        fresh = window.lower().split()
+        words, total = words[max(len(words) - shingle_words + 1, 0) :] + fresh, total + len(fresh)
+        shingles = zip(*(words[shift:] for shift in range(shingle_words)))
+        yield np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8")
+    if 0 < total < shingle_words:
+        yield np.array([xxh64_intdigest(b" ".join(words), HASH_SEED)], "<u8")
 
 
 def fingerprint_of(text: bytes, shingle_words: int) -> int:
@@ -38,11 +63,11 @@ def fingerprint_of(text: bytes, shingle_words: int) -> int:
 
     Words are split at ASCII white space, with A to Z in lower case. A text of fewer words is one shingle.
     """
-    words = text.lower().split()
-    shingles = zip(*(words[shift:] for shift in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
+    votes, voters = np.zeros(64, np.uint32), 0
+    for hashes in _shingle_hashes(text, shingle_words):
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        voters += len(hashes)
+    return int.from_bytes(np.packbits(votes > voters // 2).tobytes(), "little", signed=True)
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:

@@ -1,5 +1,6 @@
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -104,3 +105,15 @@ def test_the_job_reports_hexadecimal_fingerprints(spark, small_dir):
     found = jobs.simhash_groups(spark, small_dir).orderBy(F.col("doc_id")).collect()
     assert [row.fingerprint for row in found] == [f"{bits:016x}" for bits in prints]
     assert [row.component_id for row in found] == plain_components(prints, 2)
+
+
+def test_a_long_text_is_read_in_windows_with_the_same_result_and_little_memory(monkeypatch):
+    texts = [(text or "").encode() for text in [*AWKWARD_TEXTS, prose(1, 200)]]
+    whole, huge = [simhash.fingerprint_of(text, n) for text in texts for n in (1, 3, 5)], (b"x" * 99 + b" ") * 500_000
+    tracemalloc.start()
+    simhash.fingerprint_of(huge, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < len(huge) / 10
+    monkeypatch.setattr(simhash, "WINDOW_BYTES", 2)
+    assert [simhash.fingerprint_of(text, n) for text in texts for n in (1, 3, 5)] == whole
