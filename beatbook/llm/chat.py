@@ -11,16 +11,19 @@ is no hot key: it is simply emitted once in each of many sequences.
 
 Odd input: a null role or text is empty. Turns go by number, null last, then by role and text; repeated rows are
 repeated turns. Rows without an id form one conversation. A conversation longer than a sequence gets one of its
-own, uncut. Other columns are ignored, and an empty table gives no sequences.
+own, uncut, so it must fit in a task. Other columns are ignored, and an empty table gives no sequences.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +32,9 @@ from pyspark.sql.types import StructType
 
 from beatbook.llm.batches import prepare_workers, slices
 from beatbook.llm.bpe import BytePairTokenizer, load_tokenizer, share_tokenizer
-from beatbook.operators.ordering import range_sorted
+from beatbook.operators.joins import join_per_key
+from beatbook.operators.ordering import numbered
+from beatbook.workspace import store
 
 SEQUENCE_TOKENS = 8192
 CONVERSATIONS_PER_SEQUENCE = 1024
@@ -128,38 +133,55 @@ class _PrefixTree:
         }
 
 
-def _tokenised(tokenizer: BytePairTokenizer, conversations: pa.RecordBatch) -> Iterator[tuple[int | None, list]]:
-    """Each conversation's id and turns. A turn is its role and text, and the token ids of its three parts."""
-    turns = conversations["turns"].flatten()
-    roles, texts = (turns.field(name).cast(pa.binary()).to_pylist() for name in ("role", "text"))
+def _tokenised(tokenizer: BytePairTokenizer, turns: pa.RecordBatch) -> Iterator[tuple[int | None, tuple]]:
+    """Each turn after its conversation's id. A turn is its role and text, and the token ids of its three parts."""
+    roles, texts = (turns[name].cast(pa.binary()).to_pylist() for name in ("role", "text"))
     contents = [(role.decode(errors="replace"), text.decode(errors="replace")) for role, text in zip(roles, texts)]
     written = [part for role, text in contents for part in (f"<turn>{escape(role)}<text>", escape(text), _CLOSING)]
     ids = tokenizer.encode(pa.array(written, pa.string()))
     parts = iter(np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1]))
-    tokenised = zip(contents, zip(parts, parts, parts))
-    for conv_id, count in zip(conversations["conv_id"].to_pylist(), conversations["turns"].value_lengths().to_pylist()):
-        yield conv_id, [next(tokenised) for _ in range(count)]
+    return zip(turns["conv_id"].to_pylist(), zip(contents, zip(parts, parts, parts)))
 
 
 def _pack(
     definition: Broadcast, max_tokens: int, learned_role: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     tokenizer = load_tokenizer(definition.value)
+    parts = (part for batch in batches for part in slices(batch, pc.binary_length(batch["text"])))
     tree, finished = _PrefixTree(), []
-    for batch in batches:
-        for part in slices(batch, batch["size"]):
-            for conv_id, turns in _tokenised(tokenizer, part):
-                if tree.members and not tree.has_room(turns, max_tokens):
-                    finished.append(tree.sequence(learned_role))
-                    tree = _PrefixTree()
-                tree.add(conv_id, turns)
-                if len(finished) == SEQUENCES_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(finished, schema)
-                    finished = []
+    for conv_id, own in groupby((turn for part in parts for turn in _tokenised(tokenizer, part)), key=itemgetter(0)):
+        turns = [turn for _, turn in own]
+        if tree.members and not tree.has_room(turns, max_tokens):
+            finished.append(tree.sequence(learned_role))
+            tree = _PrefixTree()
+        tree.add(conv_id, turns)
+        if len(finished) == SEQUENCES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(finished, schema)
+            finished = []
     if tree.members:
         yield pa.RecordBatch.from_pylist([*finished, tree.sequence(learned_role)], schema)
 
 
+def _depth_first(turns: DataFrame) -> DataFrame:
+    """The turns in the order of the prefix tree, each conversation within one partition.
+
+    That order is found from hashes alone. Texts are shuffled once to take it, and once before if the conversations
+    are too many to broadcast.
+    """
+    # Inside a struct, a null id matches itself.
+    filled = turns.selectExpr(
+        *("struct(bigint(conv_id) AS conv_id) AS conversation", "turn"),
+        *("coalesce(string(role), '') AS role", "coalesce(string(text), '') AS text"),
+    )
+    path = "sort_array(collect_list(struct(isnull(turn), turn, xxhash64(role, text) AS hash))).hash AS path"
+    paths = store(filled.groupBy("conversation").agg(F.expr(path), F.expr("count(*) AS weight")))
+    places = numbered(paths.rows, ["path", "conversation"], "place").drop("path")
+    placed = join_per_key(filled, places, ["conversation"], "inner", spread_by="turn")
+    paths.free()
+    order = ("place", F.asc_nulls_last("turn"), "role", "text")
+    return placed.repartitionByRange("place").sortWithinPartitions(*order).select("conversation.*", "role", "text")
+
+
 def _arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
@@ -179,16 +201,8 @@ def pack_conversations(
     Spark copies such a value in one piece, where it would convert an array element by element.
     """
     prepare_workers(turns.sparkSession)
-    turn = "struct(isnull(turn), turn, coalesce(string(role), '') AS role, coalesce(string(text), '') AS text)"
-    conversations = (
-        turns.groupBy(F.col("conv_id").cast("long").alias("conv_id"))
-        .agg(F.expr(f"transform(sort_array(collect_list({turn})), t -> struct(t.role, t.text)) AS turns"))
-        .withColumn("path", F.expr("transform(turns, t -> xxhash64(t.role, t.text))"))
-    )
-    size = "aggregate(turns, 0L, (total, t) -> total + octet_length(t.role) + octet_length(t.text) + 20) AS size"
     pack = partial(_pack, share_tokenizer(turns, definition), max_tokens, learned_role, _arrow_schema(_SEQUENCES))
-    depth_first = range_sorted(conversations, ["path", "conv_id"])
-    return depth_first.selectExpr("conv_id", "turns", size).mapInArrow(pack, _SEQUENCES)
+    return _depth_first(turns).mapInArrow(pack, _SEQUENCES)
 
 
 def _unpack(definition: Broadcast, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
