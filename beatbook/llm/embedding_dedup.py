@@ -9,9 +9,9 @@ So a pair that shares a prefix in any pass is united, however many others sort b
 depends on the pair's angle alone, and there are as many passes as it takes for a pair right at the threshold to
 have the wanted one; closer pairs meet far more surely. Crowded tables get longer prefixes, and thus more passes.
 
-A window cannot hold a large group, so links are then counted exactly within each component. Members within
-half the threshold angle of one of them all link with each other and are just counted. Only the others, the
-rim, are compared with their component, in bounded tiles.
+A window cannot hold a large group, so links are then counted exactly within each component. Its members are sorted
+by their angle to its centre, and cut into shells. Two members link if their angles add up to no more than the
+threshold's, and cannot if they differ by more. That settles whole pairs of shells, and only the others are compared.
 
 Odd input: a vector links with nothing if it is null or zero, or has a null or non-finite component. Shorter
 vectors are filled with zeros. Equal vectors, and so repeated rows, link with each other and are searched once.
@@ -34,14 +34,18 @@ from beatbook.llm.vectors import is_finite, matrix
 from beatbook.operators.components import with_component
 from beatbook.operators.joins import join_per_key
 from beatbook.operators.ordering import numbered
-from beatbook.workspace import Stored, materialize, ship_library, store
+from beatbook.workspace import Stored, cluster_width, materialize, ship_library, store
 
 SIGNATURE_BITS = 64
 PASSES_PER_SHUFFLE = 16
 CHUNK_ROWS = 4096
-TILE_ROWS = 1024
+# A side of a tile holds at most this many components, and is compared with this many rows of the other at a time.
+TILE_VALUES = 2**20
+ROWS_AT_ONCE = 128
+# Sending a vector to a task costs about as much as comparing it with this many.
+COMPARISONS_PER_SEND = 1024
 CROWDING_PROBES = 512
-# Keeps rounding from ever putting a pair that is not linked inside a core.
+# Keeps rounding from ever settling a pair wrongly.
 ANGLE_MARGIN = 1e-6
 
 
@@ -61,11 +65,11 @@ def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
 
 
-def _prefix_bits(nodes: Stored, threshold: float, window: int, recall: float, tile_rows: int) -> int:
+def _prefix_bits(nodes: Stored, threshold: float, window: int, recall: float) -> int:
     """The prefix length that takes the least work, going by the crowding of a sample. Any length holds the recall.
 
     It is at least the one that cuts evenly spread vectors into windows. In each pass a vector is sent to its
-    window, and once more for every tile of unlinked vectors that share its prefix.
+    window, and compared with the unlinked vectors that share its prefix.
     """
     count = nodes.measures["count"]
     sample = nodes.rows.where(f"pmod(xxhash64(key), {max(count // CROWDING_PROBES, 1)}L) = 0").select("vector")
@@ -75,7 +79,7 @@ def _prefix_bits(nodes: Stored, threshold: float, window: int, recall: float, ti
 
     def work(bits: int) -> float:
         crowd = count * (same_side**bits).sum() / max(len(cosines), 1)
-        return passes_needed(bits, threshold, recall) * (1 + crowd / tile_rows)
+        return passes_needed(bits, threshold, recall) * (1 + crowd / COMPARISONS_PER_SEND)
 
     return min(range(math.ceil(math.log2(max(count / window, 1))), SIGNATURE_BITS + 1), key=work)
 
@@ -135,9 +139,11 @@ def _link_tile(threshold: float, tile: pa.Table) -> pa.Table:
     """The links between components that a crowd's part has within itself, or that two of its parts have."""
     vectors, component, part = _scaled(tile["vector"]), tile["component"].to_numpy(), tile["part"].to_numpy()
     left, right = (np.flatnonzero(part == tile[side][0].as_py()) for side in ("left_part", "right_part"))
-    linked = (_cosines(vectors[left], vectors[right]) >= threshold) & (component[left, None] != component[right])
-    forest, (lefts, rights) = Forest(component), np.nonzero(linked)
-    forest.unite(left[lefts], right[rights])
+    forest, others = Forest(component), vectors[right]
+    for some in np.split(left, range(ROWS_AT_ONCE, len(left), ROWS_AT_ONCE)):
+        linked = (_cosines(vectors[some], others) >= threshold) & (component[some, None] != component[right])
+        lefts, rights = np.nonzero(linked)
+        forest.unite(some[lefts], right[rights])
     return pa.Table.from_batches([forest.links()])
 
 
@@ -195,62 +201,89 @@ def _crowd_links(
     return links
 
 
-def _in_core(threshold: float, vectors: pa.Array, pivots: pa.Array) -> pa.Array:
-    left = _scaled(vectors)
-    right = _scaled(pivots, left.shape[1])
-    lengths = np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1)
-    cosine = (left * right[:, : left.shape[1]]).sum(axis=1) / lengths
-    return pa.array(np.arccos(np.clip(cosine, -1, 1)) <= math.acos(threshold) / 2 - ANGLE_MARGIN)
+def _directions(vectors: pa.Array) -> pa.Array:
+    values = _scaled(vectors)
+    bounds = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+    return pa.ListArray.from_arrays(bounds, (values / np.linalg.norm(values, axis=1, keepdims=True)).ravel())
 
 
-def _count_tile(threshold: float, tile: pa.Table) -> pa.Table:
-    """The copies that the asking rim rows link with here, and those that the core rows link with among them."""
-    vectors = _scaled(tile["vector"])
-    node, copies, asks, in_core = (tile[name].to_numpy() for name in ("node", "copies", "asks", "in_core"))
-    linked = (_cosines(vectors[asks], vectors[~asks]) >= threshold) & (node[asks, None] != node[~asks])
-    links = np.zeros(len(node), np.int64)
-    links[asks], links[~asks] = linked @ copies[~asks], copies[asks] @ linked * in_core[~asks]
-    return pa.table({"node": node[links > 0], "links": links[links > 0]})
+def _angles(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+    """A centre is at least as wide as its members. Should they cancel out, any direction serves."""
+    right = _scaled(centres)
+    left = _scaled(vectors, right.shape[1])
+    right[:, 0] += ~right.any(axis=1)
+    cosines = (left * right).sum(axis=1) / (np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1))
+    return pa.array(np.arccos(cosines.clip(-1, 1)))
 
 
-def _link_counts(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    """``node``, ``n_links`` and ``leader``, the smallest id, for the members of components of several nodes."""
+def _in_shells(nodes: DataFrame, tile_rows: int) -> DataFrame:
+    """The members of components of several nodes, with their ``angle``, ``shell`` and ``leader``, the smallest id."""
     sizes = nodes.groupBy("component").agg(F.expr("count(*) AS weight")).where("weight > 1")
-    pivots = nodes.where("node = component").selectExpr("component", "vector AS pivot").join(sizes, "component")
-
-    def in_core(vectors: pa.Array, pivots: pa.Array) -> pa.Array:
-        return _in_core(threshold, vectors, pivots)
-
-    members = materialize(
-        join_per_key(nodes.drop("key"), pivots, ["component"], "inner", spread_by="node")
-        .withColumn("in_core", F.arrow_udf(in_core, "BOOLEAN")("vector", "pivot"))
-        .drop("pivot")
+    members = store(join_per_key(nodes.drop("key"), sizes, ["component"], "inner", spread_by="node"))
+    centres = (
+        members.rows.select("component", F.posexplode(F.arrow_udf(_directions, "ARRAY<DOUBLE>")("vector")))
+        .groupBy("component", "pos")
+        .agg(F.expr("sum(col) AS total"), F.expr("count(*) AS rows"))
+        .groupBy("component")
+        .agg(F.expr("sort_array(collect_list(struct(pos, total))).total AS centre"), F.expr("max(rows) AS weight"))
     )
-    components = members.groupBy("component").agg(
-        F.expr("count(*) AS weight"),
-        F.expr("min(least_id) AS leader"),
-        F.expr("sum(IF(in_core, copies, 0)) AS core_copies"),
-        F.expr(f"ceil(count(*) / {tile_rows}) AS parts"),
-        F.expr(f"ceil(count_if(NOT in_core) / {tile_rows}) AS rim_parts"),
+    centred = join_per_key(members.rows, centres, ["component"], "inner", spread_by="node")
+    angled = centred.withColumn("angle", F.arrow_udf(_angles, "DOUBLE")("vector", "centre")).drop("centre")
+    placed = numbered(angled, ["component", "angle", "node"], "place")
+    members.free()
+    starts = placed.groupBy("component").agg(
+        F.expr("count(*) AS weight"), F.expr("min(place) AS start"), F.expr("min(least_id) AS leader")
     )
-    members = join_per_key(members, components, ["component"], "inner", spread_by="node")
+    shell = f"(place - start) div {tile_rows} AS shell"
+    return join_per_key(placed, starts, ["component"], "inner", spread_by="node").selectExpr("*", shell)
+
+
+def _count_tile(threshold: float, tile: pa.Table) -> pa.Table:
+    """The copies that each row links with in the tile's other shell, or in its own if there is only one."""
+    tile = tile.sort_by("angle")
+    vectors, reach = _scaled(tile["vector"]), math.acos(threshold)
+    angle, copies, shell = (tile[name].to_numpy() for name in ("angle", "copies", "shell"))
+    left, right = np.flatnonzero(shell == shell.min()), np.flatnonzero(shell == shell.max())
+    links = np.zeros(len(shell), np.int64)
+    for some in np.split(left, range(ROWS_AT_ONCE, len(left), ROWS_AT_ONCE)):
+        sure, doubtful = np.split(right, [np.searchsorted(angle[right], reach - ANGLE_MARGIN - angle[some[-1]])])
+        linked = (_cosines(vectors[some], vectors[doubtful]) >= threshold) | (some[:, None] == doubtful)
+        links[some] += copies[sure].sum() + linked @ copies[doubtful]
+        if shell.min() != shell.max():
+            links[sure] += copies[some].sum()
+            links[doubtful] += copies[some] @ linked
+    return pa.table({"node": tile["node"], "links": links})
+
 
-    def sent(asks: bool, rim_part: str, part: str) -> DataFrame:
-        senders = members.where("NOT in_core" if asks else "rim_parts > 0")
-        tile = ("component", f"{rim_part} AS rim_part", f"{part} AS part")
-        return senders.selectExpr(*tile, "node", "vector", "copies", "in_core", f"{asks} AS asks")
+def _link_counts(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """``node``, ``n_links`` and ``leader``, the smallest id, for the members of components of several nodes."""
+    members, reach = _in_shells(nodes, tile_rows), math.acos(threshold)
+    all_link = f"high + other.high <= {reach - ANGLE_MARGIN!r}D"
+    none_link = f"greatest(low - other.high, other.low - high) > {reach + ANGLE_MARGIN!r}D"
+    shells = (
+        members.groupBy("component", "shell")
+        .agg(*map(F.expr, ("min(angle) AS low", "max(angle) AS high", "sum(copies) AS held", "count(*) AS weight")))
+        .selectExpr("*", "collect_list(struct(shell, low, high, held)) OVER (PARTITION BY component) AS others")
+        .selectExpr(
+            *("component", "shell", "weight"),
+            f"aggregate(others, 0L, (total, other) -> total + IF({all_link}, other.held, 0)) AS settled",
+            f"filter(others, other -> NOT ({all_link} OR {none_link})).shell AS partners",
+        )
+    )
+    members = join_per_key(members, shells, ["component", "shell"], "inner", spread_by="node")
 
     def count_tile(tile: pa.Table) -> pa.Table:
         return _count_tile(threshold, tile)
 
     across_tiles = (
-        sent(True, "pmod(xxhash64(node), rim_parts)", "explode(sequence(0L, parts - 1))")
-        .union(sent(False, "explode(sequence(0L, rim_parts - 1))", "pmod(xxhash64(node), parts)"))
-        .groupBy("component", "rim_part", "part")
+        members.selectExpr("component", "shell", "node", "vector", "angle", "copies", "explode(partners) AS partner")
+        .selectExpr("*", "least(shell, partner) AS inner_shell", "greatest(shell, partner) AS outer_shell")
+        .groupBy("component", "inner_shell", "outer_shell")
         .applyInArrow(count_tile, "node BIGINT, links BIGINT")
     )
+    # Every row has been counted among its own links.
     return (
-        members.selectExpr("node", "IF(in_core, core_copies, copies) - 1 AS links", "leader")
+        members.selectExpr("node", "settled - 1 AS links", "leader")
         .unionByName(across_tiles, allowMissingColumns=True)
         .groupBy("node")
         .agg(F.expr("sum(links) AS n_links"), F.expr("min(leader) AS leader"))
@@ -265,14 +298,15 @@ def near_duplicate_vectors(
     window: int = 128,
     recall: float = 0.98,
     seed: int = 42,
-    tile_rows: int = TILE_ROWS,
+    tile_rows: int | None = None,
 ) -> DataFrame:
     """One row per vector: its id, ``n_links``, ``component_id`` and ``kept``.
 
     Vectors link at a cosine of ``threshold`` or more, in double precision. ``n_links`` counts the other rows
     linked directly, ``component_id`` is the smallest id that links reach, and the row with that id is kept.
     ``recall`` is the least chance of finding a pair right at the threshold that nothing else connects,
-    however crowded its surroundings.
+    however crowded its surroundings. ``tile_rows`` sizes the tasks and does not change the result; by default it
+    follows from the vectors' width, and is smaller if cores would otherwise be idle.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and 0 < window <= CHUNK_ROWS):
         raise ValueError(f"Needs a threshold in (0, 1], a recall in (0, 1) and a window of 1 to {CHUNK_ROWS} rows")
@@ -284,10 +318,13 @@ def near_duplicate_vectors(
         keyed.where("key IS NOT NULL")
         .groupBy("key")
         .agg(F.expr("first(vector) AS vector"), F.expr("count(*) AS copies"), F.expr("min(id) AS least_id"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("node", F.monotonically_increasing_id()),
+        width="coalesce(max(size(vector)), 1)",
     )
+    per_core = distinct.measures["count"] // cluster_width(embeddings.sparkSession)
+    tile_rows = tile_rows or max(min(TILE_VALUES // distinct.measures["width"], per_core), window)
 
-    bits = _prefix_bits(distinct, threshold, window, recall, tile_rows)
+    bits = _prefix_bits(distinct, threshold, window, recall)
     passes = range(passes_needed(bits, threshold, recall))
     shuffles = [passes[first : first + PASSES_PER_SHUFFLE] for first in passes[::PASSES_PER_SHUFFLE]]
     links = (_window_links(distinct.rows, some, threshold, window, seed) for some in shuffles)
