@@ -9,7 +9,8 @@ they use the same Unicode tables as the tokenizer itself. A worker remembers the
 
 Odd input: a null text is empty and has no tokens. Bytes that are not UTF-8 count as U+FFFD. The string of a
 special token in a text is that token. Null ids and those outside the vocabulary decode to nothing. Each row is
-handled on its own, whatever its length, and columns named like the added ones are replaced.
+handled on its own, whatever its length, and columns named like the added ones are replaced. An empty table gives an
+empty one.
 """
 
 import json

@@ -6,14 +6,16 @@ time and cut off at the budget. So every prefix of the mix follows the weights t
 and when a source runs out, the others share its part by their weights.
 
 Only sizes and keys are sorted. The outcome is the last place served in each queue, which the documents are
-compared with, so their texts are never shuffled for it.
+compared with, so their texts are shuffled only if they are wanted in training order.
 
 Odd input: null is a source like any other. A document is never taken if its size is null or not positive, or
 its source has no positive weight. Weights given twice for a source add up. Documents of a source that share a
 key, null included, queue as one and share their fate. Ties in time go by source, null last. Columns named like
-the added ones are replaced. An empty table gives an empty one.
+the added ones are replaced. Documents are taken whole, so one that is larger than its source's target may be left
+out, and those behind it with it. An empty table gives an empty one.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,9 +26,11 @@ from pyspark.sql import functions as F
 
 from beatbook.llm import rows
 from beatbook.operators import ordering
-from beatbook.operators.joins import join_per_key
+from beatbook.operators.joins import join_per_key, small_side
 from beatbook.workspace import cluster_width, materialize, ship_library, store
 
+TOKENS_PER_PART = 4_000_000
+
 
 def word_count(text: str = "text") -> Column:
     """The number of runs of anything but ASCII white space; 0 for null."""
@@ -92,6 +96,18 @@ class Mixture:
         taken = self._joined(docs).where("times > 0").selectExpr("row", "explode(sequence(0, times - 1)) AS epoch")
         return rows.unwrapped(taken, ["epoch"])
 
+    def in_order(self, docs: DataFrame) -> DataFrame:
+        """The rows of :meth:`take`, with ``served`` too, in training order within and across their partitions."""
+        keyed = rows.wrapped(docs, item=F.struct(_queue_of(self.source).alias("queue"), F.col(self.key).alias("key")))
+        item = F.struct(_queue_of("source").alias("queue"), "key").alias("item")
+        turns = self.schedule.select(item, "epoch", "served")
+        tokens = self.schedule.selectExpr("coalesce(max(served), 1)").first()[0]
+        parts = max(math.ceil(tokens / TOKENS_PER_PART), cluster_width(docs.sparkSession))
+        # A row's place says which partition it belongs in, so the texts need no sampling pass.
+        part = F.expr(f"int((served - 1) div {math.ceil(tokens / parts)}L)")
+        ordered = keyed.join(small_side(turns), "item").repartitionById(parts, part).sortWithinPartitions("served")
+        return rows.unwrapped(ordered, ["epoch", "served"])
+
 
 def _with_targets(sources: DataFrame, budget: int, max_epochs: int) -> DataFrame:
     """Add ``target``: the source's weight times one level, which fills the budget, but at most all its epochs."""

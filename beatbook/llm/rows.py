@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from beatbook.functions.values import quoted
 from beatbook.operators.joins import small_side
+from beatbook.workspace import materialize
 
 COPIES_PER_TASK = 1000
 _HASHED_AS_IS = (T.StringType, T.BinaryType, T.NumericType, T.BooleanType, T.DateType)
@@ -44,6 +46,22 @@ def unwrapped(df: DataFrame, added: Sequence[str] = ()) -> DataFrame:
     return df.select(*(F.col("row").getField(name).alias(name) for name in names), *added)
 
 
+def with_position(df: DataFrame) -> DataFrame:
+    """Add ``position``, from 0, in the order of the Parquet files that ``df`` reads, which a scan does not keep.
+
+    A frame that is not such a scan is stored first.
+    """
+    try:
+        file = df.metadataColumn("_metadata")
+    except AnalysisException:
+        return with_position(materialize(df))
+    placed = wrapped(df, file=file.file_path, index=file.row_index)
+    # One row per file, as in the driver's own listing of them.
+    starts = placed.groupBy("file").count().selectExpr("file", "sum(count) OVER (ORDER BY file) - count AS start")
+    numbered = placed.join(small_side(starts), "file").selectExpr("row", "start + index AS position")
+    return unwrapped(numbered, ["position"])
+
+
 def each_copy(df: DataFrame) -> DataFrame:
     """Repeat each row ``copies`` times, numbered from 0 in ``copy``. A huge count is shared among tasks."""
     runs = df.withColumn("first", F.explode(F.expr(f"sequence(0L, copies - 1, {COPIES_PER_TASK}L)")))

@@ -6,7 +6,8 @@ cut into shards whose row counts are at most one apart. The same rows and seed g
 cluster, so a lost task is simply run again.
 
 Odd input: every row is kept as it is, nulls included. Repeated rows are scattered independently of each other.
-A null text counts as empty. Columns named ``shard`` or ``slot`` are replaced. An empty table has no shards.
+A null text counts as empty, and a very long one stays whole, making its bucket that much larger. Columns named
+``shard`` or ``slot`` are replaced. An empty table has no shards.
 """
 
 import math

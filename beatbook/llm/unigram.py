@@ -9,7 +9,8 @@ counts as its UTF-8 bytes if the model falls back to bytes; otherwise a run of t
 has the same rules but adds in single precision, so on long texts its rounding can pick another path.
 
 Odd input: a null or empty text has 0 tokens. Bytes that are not UTF-8 count as U+FFFD. Each row is counted on
-its own, and a column named ``n_tokens`` is replaced.
+its own and whole, so a text must fit in a task. A column named ``n_tokens`` is replaced, and an empty table gives an
+empty one.
 """
 
 import heapq

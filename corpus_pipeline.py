@@ -3,10 +3,11 @@
 Each stage takes all that the one before it kept, and is stored before the next one starts. All but the last
 return the columns that they were given, unchanged, whatever those are called. Texts of any length are read
 whole, null ids and sources are allowed, and an empty table gives an empty one. Equal texts share their fate in
-the two filters, and one of them survives the third stage.
+the two filters, as do tied quality scores, and the one with the smallest id survives the third stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatbook.llm import bpe, jobs, language, mixing, quality, rows, simhash
 from beatbook.llm.vocabularies import read_vocabulary
@@ -34,17 +35,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to three times, so that the sources, null among them, meet their weights.
 
-    The mix has as many words as its input. Texts without words go, and repeated rows share their fate.
+    The mix has as many words as its input, and comes in training order: every stretch of it meets the weights, and
+    ties go by source. Texts without words go, and repeated rows share their fate.
     """
     sized = jobs.sized(docs)
     sizes = materialize(sized.drop("row"))
     mixture = mixing.plan_mixture(sizes, jobs.cycling_weights(sizes), max_epochs=3, key="key")
-    return rows.unwrapped(mixture.take(sized))
+    return rows.unwrapped(mixture.in_order(sized))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text, null being empty, by its ``tokens``, ``n_tokens`` and what they decode to."""
-    return bpe.round_trip(docs, read_vocabulary(jobs.WORD_VOCABULARY)).drop("text")
+    """Replace each text, null being empty, by its ``tokens``, ``n_tokens`` and the digest of what they decode to.
+
+    ``position`` is the row's place in the order in which the stage before it was stored.
+    """
+    trip = bpe.round_trip(rows.with_position(docs), read_vocabulary(jobs.WORD_VOCABULARY))
+    return trip.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("text", "decoded")
 
 
 STAGES = [

@@ -55,6 +55,24 @@ def test_the_schedule_is_a_fair_queue_and_the_documents_follow_it(spark):
     assert again.schedule.orderBy("served").collect() == schedule
 
 
+def test_the_mix_is_that_of_a_serial_fair_queue_with_ties_and_an_oversized_document(spark):
+    weights = {"a": 1, "b": 2, "giant": 1, None: 2}
+    rows = [(id, ("a", "b", None)[id % 3], 2 + 2 * (id % 2)) for id in range(60)] + [(60, "giant", 200)]
+    docs = sized(spark, rows)
+    draws = dict(docs.selectExpr("doc_id", "transform(array(0, 1, 2), epoch -> xxhash64(42, epoch, doc_id))").collect())
+    shuffled = sorted((epoch, draws[id][epoch], id, source, size) for id, source, size in rows for epoch in range(3))
+    queues = {source: [turn for turn in shuffled if turn[3] == source] for source in weights}
+
+    served, expected = Counter(), []
+    while served.total() <= 400:
+        source = min(filter(queues.get, queues), key=lambda own: (served[own] + queues[own][0][-1]) / weights[own])
+        epoch, _, id, _, size = queues[source].pop(0)
+        served[source] += size
+        expected.append((id, epoch, served.total()))
+    mixed = mixing.plan_mixture(docs, weighted(spark, weights.items()), budget=400).in_order(docs)
+    assert mixed.select("doc_id", "epoch", "served").collect() == expected[:-1] and not served["giant"]
+
+
 def test_odd_rows_and_a_budget_beyond_all_epochs(spark):
     rows = [(1, "a", 5), (1, "a", 5), (None, "a", 2), (2, "a", 0), (3, "a", None), (4, "unweighted", 9), (5, "zero", 9)]
     docs = sized(spark, [*rows, (6, "wordless", 0)])

@@ -8,13 +8,16 @@ from tests.llm.samples import AWKWARD_TEXTS, SYLLABLES, counted, documents, junk
 
 CLEAN = [(id, prose(id, 80, lang), lang, f"source {id % 4}") for id, lang in enumerate([*SYLLABLES] * 40)]
 JUNK = [(id, junk(id), "aa", "source 0") for id in range(200, 230)]
+SCRAPS = [(id, text, None, None) for id, text in enumerate(AWKWARD_TEXTS, 231)]
 COPIES = [(id + 300, text.replace(" ", "  ", 1), lang, source) for id, text, lang, source in CLEAN[:10]]
-ODD = [*((None, text, None, None) for text in AWKWARD_TEXTS), CLEAN[0], (400, prose(0, 30_000), None, None)]
+# As in a corpus whose labels are of a random part, the share of junk is the same among the labelled rows and all.
+UNNAMED = [(None, text, None, None) for text in (None, "", *map(junk, range(3)), prose(-1))]
+ODD = [*SCRAPS, *UNNAMED, CLEAN[0], (400, prose(0, 30_000), None, None)]
 
 
 @pytest.fixture
 def data_dir(spark, tmp_path):
-    labels = [(row[0], int(row[0] < 200)) for row in CLEAN + JUNK if row[0] % 2]
+    labels = [(row[0], int(row[0] < 200)) for row in CLEAN + JUNK + SCRAPS if row[0] % 2]
     local_frame(spark, labels, "doc_id BIGINT, quality INT").write.parquet(f"{tmp_path}/labels.parquet")
     return str(tmp_path)
 
@@ -35,6 +38,25 @@ def test_each_stage_takes_effect_among_odd_rows_and_columns(spark, data_dir):
     assert ids["tokenize"] == ids["mixing"] and docs.where("length(tokens) != 4 * n_tokens").isEmpty()
 
 
+def test_the_later_stages_take_null_and_empty_texts_too(spark, data_dir):
+    rows = [(1, None), (2, ""), (None, " "), (3, "a b"), (3, "a b"), (4, "c d")]
+    docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "1 AS position", "2 AS _metadata")
+    assert counted(corpus_pipeline.drop_near_duplicates(spark, docs, data_dir), "doc_id") == {(1,): 1, (3,): 1, (4,): 1}
+    assert counted(corpus_pipeline.mix_sources(spark, docs, data_dir), "doc_id") == {(3,): 2, (4,): 1}
+    encoded = corpus_pipeline.tokenize(spark, docs, data_dir).collect()
+    assert sorted(row.position for row in encoded) == list(range(6))
+    assert all(row.n_tokens == (2 if row.doc_id in (3, 4) else 0) for row in encoded)
+
+
+def test_the_tokenised_mix_meets_the_weights_all_along_its_positions(spark, data_dir):
+    docs = documents(spark, [(id, prose(id, 10), "aa", "abc"[id % 3]) for id in range(300)])
+    mixed = materialize(corpus_pipeline.mix_sources(spark, docs, data_dir))
+    found = corpus_pipeline.tokenize(spark, mixed, data_dir).orderBy("position").collect()
+    assert [row.position for row in found] == list(range(300))
+    assert all(Counter(row.source for row in found[at : at + 6]) == Counter("abbccc") for at in range(0, 300, 6))
+    assert len({row.doc_id for row in found[:198]}) == 198
+
+
 def test_the_language_stage_drops_texts_without_letters(spark, data_dir):
     docs = documents(spark, [*CLEAN, (500, None, "aa"), (501, "", "aa"), (502, "12 34 !!", "aa")])
     kept = corpus_pipeline.drop_unknown_languages(spark, docs, data_dir)
