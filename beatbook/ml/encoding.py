@@ -34,6 +34,8 @@ _CATEGORY_TEXTS = {column: filled_category(column) for column in CATEGORICAL_COL
 
 # A fitted encoding travels to every task as part of the model, so it has to stay the size of a model.
 MAX_SLOTS = 1_000_000
+# The session setting that replaces that bound for every encoder without a ``maxSlots`` of its own.
+MAX_SLOTS_SETTING = "spark.beatbook.maxSlots"
 
 
 def feature_inputs(incidents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -148,15 +150,19 @@ class IncidentEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
             *((name, name) for name in self.getOrDefault(self.numerics)),
         ]
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def encode_inputs(self, inputs: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns in ``keep`` and the ``features`` of rows that hold :func:`feature_inputs`."""
         categories = self.getOrDefault(self.categories)
         if self._coder is None or self._coder.categories != categories:
             self._coder = CategoryCoder(categories)
         parts = [f"{column}_hot" for column in categories] + self.getOrDefault(self.numerics)
-        inputs = self._coder.one_hot(feature_inputs(dataset, keep=["struct(*) AS _incident"]))
-        assembled = VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="keep").transform(inputs)
+        assembler = VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="keep")
+        assembled = assembler.transform(self._coder.one_hot(inputs))
         # Without per-slot metadata, plans stay small and trees split 0/1 slots on plain thresholds, which is faster.
-        return assembled.select("_incident.*", F.col("features").alias("features", metadata={}))
+        return assembled.select(*keep, F.col("features").alias("features", metadata={}))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.encode_inputs(feature_inputs(dataset, keep=["struct(*) AS _incident"]), keep=["_incident.*"])
 
 
 class IncidentEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
@@ -179,9 +185,11 @@ class IncidentEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
 
     def _fit(self, dataset: DataFrame) -> IncidentEncoderModel:
         threshold, inputs, most = map(self.getOrDefault, (self.varianceThreshold, self.inputs, self.maxSlots))
+        if not self.isSet(self.maxSlots):
+            most = int(dataset.sparkSession.conf.get(MAX_SLOTS_SETTING, str(most)))
         slots = slot_statistics(dataset, threshold, inputs).where("kept").limit(most + 1).collect()
         if len(slots) > most:
-            raise ValueError(f"More than {most} categories: raise maxSlots, or leave out the input that has them")
+            raise ValueError(f"More than {most} categories: raise maxSlots or {MAX_SLOTS_SETTING}, or drop an input")
         kept = sorted(slots, key=lambda slot: (slot.input_no, -slot.row_count, slot.category))
         if not kept:
             raise ValueError("No input varies over the training rows, so there is nothing to learn from")

@@ -19,10 +19,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.ml.encoding import INPUTS, IncidentEncoder, IncidentEncoderModel, as_nominal
+from beatbook.ml import oversampling
+from beatbook.ml.encoding import (
+    INPUTS,
+    NUMERIC_INPUTS,
+    IncidentEncoder,
+    IncidentEncoderModel,
+    as_nominal,
+    feature_inputs,
+)
 from beatbook.operators import metrics, sampling
 from beatbook.operators.preparation import IS_COMPLETE, LABEL, complete_rows
-from beatbook.workspace import checkpoint
+from beatbook.schema import CATEGORICAL_COLUMNS
+from beatbook.workspace import checkpoint, materialize, store
 
 SEED = 42
 MAX_BINS = 500
@@ -107,6 +116,7 @@ class TrainingSet:
     def __init__(self, train: DataFrame, max_train_rows: int | None = None, inputs: Sequence[str] = INPUTS):
         if max_train_rows is not None:
             train = sampling.exact_sample(train, str(max_train_rows))
+        self._train = train
         self.encoder: IncidentEncoderModel = IncidentEncoder(inputs=list(inputs)).fit(train)
         self.rows = self.encoder.training_rows
         self.vectors = labelled_vectors(
@@ -123,6 +133,15 @@ class TrainingSet:
         weighted = classifier.copy({classifier.weightCol: "weight"})
         return PipelineModel([self.encoder, fit_classifier(weighted, self.vectors.selectExpr("*", weight))])
 
+    def fit_oversampled(self, classifier: Estimator) -> PipelineModel:
+        """Fit with synthetic rows of the rarer class, as many as it lacks."""
+        inputs = materialize(feature_inputs(self._train, keep=["id", LABEL]))
+        made = oversampling.synthetic_rows(inputs, NUMERIC_INPUTS, CATEGORICAL_COLUMNS, seed=SEED)
+        stored = store(made.withColumnRenamed("synthetic_no", "id"))
+        spread = spread_for_training(stored.rows, stored.measures["count"])
+        vectors = self.vectors.union(labelled_vectors(self.encoder.encode_inputs(spread, keep=["id", "label"])))
+        return PipelineModel([self.encoder, fit_classifier(classifier, vectors)])
+
 
 def with_probability(predicted: DataFrame) -> DataFrame:
     """Turn a classifier's output into ``probability``, the chance of an arrest, and the ``prediction``."""

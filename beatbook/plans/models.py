@@ -100,6 +100,12 @@ def class_weighted_model(spark: SparkSession, data_dir: str, max_train_rows: int
     return training.labelled_scores(TrainingSet(train, max_train_rows).fit_balanced(training.boosted_trees()), test)
 
 
+def oversampled_model(spark: SparkSession, data_dir: str, max_train_rows: int | None = None) -> DataFrame:
+    """Score the test incidents with boosted trees that were fitted on the training set as SMOTE balances it."""
+    train, test = read_split(spark, data_dir)
+    return training.labelled_scores(TrainingSet(train, max_train_rows).fit_oversampled(training.boosted_trees()), test)
+
+
 def neural_classifier(spark: SparkSession, data_dir: str, max_train_rows: int | None = None) -> DataFrame:
     """Score the test incidents with a multilayer perceptron, for comparison with the trees."""
     train, test = read_split(spark, data_dir)

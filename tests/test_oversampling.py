@@ -7,10 +7,11 @@ import pytest
 
 from beatbook.ml import oversampling
 from beatbook.ml.encoding import INPUTS, NUMERIC_INPUTS
+from beatbook.operators import metrics
 from beatbook.operators.cells import Metric, nearest_in_block
 from beatbook.operators.neighbours import nearest_neighbours
 from beatbook.operators.sampling import is_training
-from beatbook.plans import features
+from beatbook.plans import features, models
 from beatbook.schema import CATEGORICAL_COLUMNS
 from beatbook.sources import tables
 from beatbook.sources.published import PublishedFolder
@@ -92,3 +93,11 @@ def test_a_tiny_rarer_class_of_either_label_with_constant_inputs(spark):
 
 def test_an_empty_table_has_no_synthetic_rows(spark, empty_dir):
     assert features.smote_training_set(spark, empty_dir).collect() == []
+
+
+@pytest.mark.training
+def test_trees_fitted_on_the_balanced_set_score_real_test_incidents_and_lean_towards_arrests(spark, medium_dir):
+    scores = models.oversampled_model(spark, medium_dir)
+    [result] = metrics.evaluate_each([scores])
+    assert result.row_count == features.read_split(spark, medium_dir).test.count() and result.auc_roc > 0.75
+    assert scores.selectExpr("avg(probability - label)").first()[0] > 0.05
