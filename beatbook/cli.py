@@ -96,7 +96,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        _add_arguments(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
+        summary = description.splitlines()[0].replace("%", "%%")
+        _add_arguments(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 

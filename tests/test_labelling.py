@@ -74,8 +74,8 @@ def test_it_beats_random_labelling_and_never_sees_a_label_that_it_did_not_pick(s
 
 
 def test_a_pool_that_runs_out_and_tables_without_old_or_new_codes(spark, data, empty_dir):
-    rows = [incident(id, iucr=str(id % 2), arrest=id % 2 == 0) for id in range(6)]
+    rows = [incident(id, iucr=str(id % 2), arrest=id % 2 == 0) for id in range(40)]
     found = labelling.active_learning_run(spark, data(incidents=rows), rounds=2, one_in=1).collect()
-    assert len(found) == 12 and all(row.picked_round == {"train": 1, "test": None}[row.split] for row in found)
+    assert len(found) == 80 and all(row.picked_round == {"train": 1, "test": None}[row.split] for row in found)
     assert all(row.start_probability == 0.5 and (row.probability > 0.5) == row.label for row in found)
     assert labelling.active_learning_run(spark, empty_dir).collect() == []

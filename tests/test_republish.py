@@ -64,11 +64,13 @@ def test_readers_of_a_relational_table_only_ever_find_whole_editions(spark, derb
     assert derby.table_names() == ["SERVED"]
 
 
-def test_a_failure_before_or_within_the_swap_keeps_the_rows_and_the_views(spark, derby):
+def test_a_failure_before_or_within_the_swap_keeps_the_rows_and_the_views(spark, derby, monkeypatch):
     derby.replace("served", edition(spark, 1))
     derby._transact("served", ['CREATE UNIQUE INDEX ids ON served ("id")', "CREATE VIEW shown AS SELECT * FROM served"])
-    with pytest.raises(Exception, match="disk full"):
-        derby.replace("served", edition(spark, 2).where("IF(id < 199, true, raise_error('disk full'))"))
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="disk full"):
+        breaks_off = "IF(id < 199, true, raise_error('disk full'))"
+        patched.setattr(derby, "_stage", lambda df, table: JdbcDatabase._stage(derby, df.where(breaks_off), table))
+        derby.replace("served", edition(spark, 2))
     with pytest.raises(Exception, match="duplicate key"):
         derby.replace("served", edition(spark, 2).union(edition(spark, 2)))
     assert found_in(derby.read("shown")) == ((1, 100),) and derby.table_names() == ["SERVED"]
