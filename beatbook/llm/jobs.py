@@ -27,7 +27,7 @@ from beatbook.llm.batches import utf8
 from beatbook.llm.vocabularies import read_vocabulary
 from beatbook.operators.ordering import numbered
 from beatbook.sources.tables import table_path
-from beatbook.workspace import materialize, scratch_folder
+from beatbook.workspace import materialize, scratch_folder, store
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
@@ -168,9 +168,10 @@ def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Align each document's byte-level tokens with its SentencePiece tokens, and report how typical its links are."""
     vocabularies = (read_vocabulary(name, tokenizer_dir) for name in (BYTE_VOCABULARY, PIECE_VOCABULARY))
     docs = read(spark, data_dir, "documents")
-    aligned = materialize(alignment.align(docs, *vocabularies).select("doc_id", "alignment"))
-    digest = F.sha2(alignment.spelled(aligned), 256).alias("digest")
-    figures = token_links.link_statistics(aligned, token_links.pair_counts(aligned), "doc_id", digest)
+    aligned = store(alignment.align(docs, *vocabularies).select("doc_id", "alignment"))
+    digest = F.sha2(alignment.spelled(aligned.rows), 256).alias("digest")
+    figures = token_links.link_statistics(aligned.rows, token_links.pair_counts(aligned.rows), "doc_id", digest)
+    aligned.free()
     return figures.selectExpr("doc_id", *token_links.FIGURES, "IF(n_groups > 0, digest, '') AS groups_sha256")
 
 

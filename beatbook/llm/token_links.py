@@ -121,7 +121,7 @@ def link_statistics(
 
     ``n_a``, ``n_b``, ``n_groups`` and ``n_links`` count its tokens, groups and links. ``n_best`` counts the links
     whose pair is the best of its id of A, and ``count_sum`` adds up the ``documents`` of all its links. A pair that
-    is not in ``counts`` adds nothing to either.
+    is not in ``counts`` adds nothing to either. The result no longer depends on ``aligned``.
     """
     counts = counts.selectExpr(_PAIR, "documents", "is_best")
     common = aligned.sparkSession.sparkContext.broadcast(_commonest(counts, broadcast_pairs))

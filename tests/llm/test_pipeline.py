@@ -11,7 +11,7 @@ JUNK = [(id, junk(id), "aa", "source 0") for id in range(200, 230)]
 SCRAPS = [(id, text, None, None) for id, text in enumerate(AWKWARD_TEXTS, 231)]
 COPIES = [(id + 300, text.replace(" ", "  ", 1), lang, source) for id, text, lang, source in CLEAN[:10]]
 # As in a corpus whose labels are of a random part, the share of junk is the same among the labelled rows and all.
-UNNAMED = [(None, text, None, None) for text in (None, "", *map(junk, range(3)), prose(-1))]
+UNNAMED = [(None, text, None, None) for text in (None, "", *map(junk, range(4)), prose(-1))]
 ODD = [*SCRAPS, *UNNAMED, CLEAN[0], (400, prose(0, 30_000), None, None)]
 
 
