@@ -181,10 +181,14 @@ class CatalogDatabase:
         listed = ", ".join(f"{name} {literal(value)}" for name, value in options.items())
         return self._declare(table, path, schema, f"csv OPTIONS ({listed})")
 
-    def _serve_published(self, table: str) -> tuple[str, int]:
-        """Make ``table`` stand for its last published version, and return that one's folder and number of files."""
+    def _published(self, table: str) -> tuple[str, dict]:
+        """The folder and the definition of the last version that was written whole."""
         path = PublishedFolder(self.spark, self.folder(table)).require()
-        definition = files.read_json(self.spark, f"{path}/{_DEFINITION}")
+        return path, files.read_json(self.spark, f"{path}/{_DEFINITION}")
+
+    def _serve_published(self, table: str) -> None:
+        """Make ``table`` stand for that version."""
+        path, definition = self._published(table)
         version, live = definition["version"], self._live(table)
         if live != version:
             self._create_table(version, path, definition["columns"], definition["storage"])
@@ -193,11 +197,12 @@ class CatalogDatabase:
             columns = ", ".join(map(quoted, StructType.fromDDL(definition["columns"]).names))
             self._create_view(table, f"SELECT {columns} FROM {self.identifier(version)}")
         self._note(table, versioned=True)
-        return path, definition["files"]
 
     def declare_bucketed(self, table: str) -> DataFrame:
         """Register the files of an earlier :meth:`replace_bucketed`, for a catalog that does not know them."""
-        self._require_files(table, *self._serve_published(table))
+        path, definition = self._published(table)
+        self._require_files(table, path, definition["files"])
+        self._serve_published(table)
         return self.read(table)
 
     def _write_aside(self, table: str, write: Callable[[str], None]) -> str:

@@ -100,7 +100,8 @@ def test_a_lower_line_that_lands_later_takes_the_id(spark, tmp_path, out):
 
 @pytest.mark.parametrize("order", [("a.csv", "z.csv"), ("z.csv", "a.csv")])
 def test_raw_pages_in_either_order_give_the_rows_of_a_batch_load(spark, tmp_path, out, order):
-    contents = {"z.csv": [HEADER, csv_line(1, arrest="true"), ""], "a.csv": [HEADER, csv_line(1), csv_line(2)]}
+    spanning = csv_line(2, description='"two\nlines"')
+    contents = {"z.csv": [HEADER, csv_line(1, arrest="true"), ""], "a.csv": [HEADER, csv_line(1), spanning]}
     (tmp_path / "extract").mkdir()
     for name in order:
         (tmp_path / "extract" / name).write_text("\n".join(contents[name]) + "\n")
