@@ -152,10 +152,11 @@ def _crowd_links(
 ) -> DataFrame:
     """The links between components that some passes find in prefixes too crowded for a window.
 
-    A crowd is dealt into parts, and each two parts make a tile. If its largest component is larger than a part, it
-    gets parts of its own, which meet only the open ones: a big group of near copies is not compared with itself.
+    A crowd is dealt into parts, and each two parts make a tile. If its largest component is large, it gets
+    parts of its own, which meet only the open ones: a big group of near copies is not compared with itself.
     """
     prefix = f"shiftrightunsigned(signature, {SIGNATURE_BITS - prefix_bits})" if prefix_bits else "0L"
+    large = min(tile_rows, COMPARISONS_PER_SEND)
     signed = store(
         _signed(nodes, passes, seed)
         .selectExpr("node", "pass", f"{prefix} AS prefix")
@@ -168,7 +169,7 @@ def _crowd_links(
         .agg(
             F.expr("sum(members) AS weight"),
             F.expr("max(members) AS most"),
-            F.expr(f"max(IF(members > {tile_rows}, struct(members, component), NULL)) AS united"),
+            F.expr(f"max(IF(members > {large}, struct(members, component), NULL)) AS united"),
         )
         .where(f"weight > {window + 1} AND weight > most")
         .selectExpr(
