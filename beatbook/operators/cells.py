@@ -9,7 +9,7 @@ import numpy as np
 _SLACK = 1e-12
 _LEAF = -1
 LEAF_POINTS = 192
-QUERIES_AT_ONCE = 2048
+QUERIES_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -26,16 +26,34 @@ class Metric:
             total += column
         return total
 
+    def least(self, points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """A lower bound of the squared distance from each point to anything in a box."""
+        gaps = np.maximum(points, low)
+        np.minimum(gaps, high, out=gaps)
+        gaps -= points
+        np.square(gaps, out=gaps)
+        gaps[:, self.numerics :] = gaps[:, self.numerics :] > 0
+        return gaps @ np.where(np.arange(len(low)) < self.numerics, 1, self.mismatch) * (1 - _SLACK)
+
     def estimates(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, float]:
-        """The squared distances between two sets of points by one matrix product, and how far they may be off."""
+        """The squared distances between two sets of points by one matrix product, and how far they may be off.
+
+        Their categories must be coded as 32-bit whole numbers.
+        """
         a, b = left[:, : self.numerics], right[:, : self.numerics]
-        a_squared, b_squared = np.square(a).sum(axis=1), np.square(b).sum(axis=1)
-        differing = np.zeros((len(left), len(right)), np.uint16)
-        for axis in range(self.numerics, left.shape[1]):
-            differing += left[:, axis, None] != right[:, axis]
-        distances = a @ (-2 * b.T) + a_squared[:, None] + b_squared + self.mismatch * differing
+        a_squared, b_squared = (np.einsum("ij,ij->i", side, side) for side in (a, b))
+        differing = np.zeros((len(left), len(right)), np.min_scalar_type(left.shape[1]))
+        for own, other in zip(*(side[:, self.numerics :].T.astype(np.int32, order="C") for side in (left, right))):
+            differing += (own[:, None] != other).view(np.uint8)
+        distances = np.column_stack([a, a_squared, np.ones(len(a))]) @ np.vstack([-2 * b.T, np.ones(len(b)), b_squared])
+        distances += self.mismatch * differing
         return distances, _SLACK * (a_squared.max() + b_squared.max() + self.mismatch * left.shape[1])
 
+    def ranked(self, points: np.ndarray) -> np.ndarray:
+        """The points with each category replaced by its rank among them."""
+        ranks = (np.unique(codes, return_inverse=True)[1] for codes in points[:, self.numerics :].T)
+        return np.column_stack([points[:, : self.numerics], *ranks])
+
     def spreads(self, points: np.ndarray) -> np.ndarray:
         """What each coordinate adds, on average, to the squared distance between two of the points."""
         shares = (np.unique(codes, return_counts=True)[1] / len(codes) for codes in points[:, self.numerics :].T)
@@ -99,9 +117,7 @@ class Cells:
             node, rows = pending.pop()
             if self._lows[node, 0] == np.inf:
                 continue
-            some = points[rows]
-            least = self.metric.squared(some - np.clip(some, self._lows[node], self._highs[node]))
-            rows = rows[least * (1 - _SLACK) <= reach[rows]]
+            rows = rows[self.metric.least(points.take(rows, 0), self._lows[node], self._highs[node]) <= reach[rows]]
             if len(rows) and self._axes[node] == _LEAF:
                 yield node, rows
             elif len(rows):
@@ -121,17 +137,18 @@ def nearest_in_block(
 
     Ties go to the smaller id. Places that no point fills have an infinite distance.
     """
+    points, at = np.split(metric.ranked(np.vstack([points, at])), [len(points)])
     tree, reach = Cells(metric, points, LEAF_POINTS), reach.copy()
     members = _by_cell(tree.homes(points))
     tree.enclose({cell: (points[rows].min(0), points[rows].max(0)) for cell, rows in members.items()})
     distances, found = np.full((len(at), k), np.inf), np.zeros((len(at), k), np.int64)
 
     def compare(rows: np.ndarray, others: np.ndarray) -> None:
-        estimates, error = metric.estimates(at[rows], points[others])
+        estimates, error = metric.estimates(at.take(rows, 0), points.take(others, 0))
         limits = reach[rows]
         if len(others) > k and np.isinf(limits).any():
             limits = np.minimum(limits, np.partition(estimates, k, axis=1)[:, k] + error)
-        row, other = np.nonzero(estimates <= (limits + error)[:, None])
+        row, other = np.divmod(np.flatnonzero(estimates <= (limits + error)[:, None]), len(others))
         row, other = rows[row], others[other]
         exact = np.where(askers[row] == ids[other], np.inf, metric.squared(at[row] - points[other]))
         changed = np.unique(row)
