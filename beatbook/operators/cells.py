@@ -1,7 +1,13 @@
-"""A k-d tree over points with numeric and categorical coordinates, and the nearest points within one block."""
+"""A k-d tree over points with numeric and categorical coordinates, and the nearest points within one block.
+
+A box says little about the categories inside it, so a block is not searched through one tree. It is grouped by each
+set of categories that two points may share, the largest sets first. The categories left out cost a known amount,
+which takes most askers out of the later, coarser groupings, and leaves the rest only a short way to look.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 
@@ -9,7 +15,13 @@ import numpy as np
 _SLACK = 1e-12
 _LEAF = -1
 LEAF_POINTS = 192
-QUERIES_AT_ONCE = 512
+# Groups too small for a tree are compared several at a time, about this many points in all.
+BUNDLE_POINTS = 96
+# Building a tree costs about as much as comparing its points with this many askers.
+ASKERS_FOR_A_TREE = 256
+PAIRS_AT_ONCE = 2**17
+# Each further category doubles the groupings. Those beyond this many are left to the trees.
+GROUPED_CATEGORIES = 4
 
 
 @dataclass(frozen=True)
@@ -36,24 +48,14 @@ class Metric:
         return gaps @ np.where(np.arange(len(low)) < self.numerics, 1, self.mismatch) * (1 - _SLACK)
 
     def estimates(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, float]:
-        """The squared distances between two sets of points by one matrix product, and how far they may be off.
-
-        Their categories must be coded as 32-bit whole numbers.
-        """
+        """The squared distances between two sets of points by one matrix product, and how far they may be off."""
         a, b = left[:, : self.numerics], right[:, : self.numerics]
         a_squared, b_squared = (np.einsum("ij,ij->i", side, side) for side in (a, b))
-        differing = np.zeros((len(left), len(right)), np.min_scalar_type(left.shape[1]))
-        for own, other in zip(*(side[:, self.numerics :].T.astype(np.int32, order="C") for side in (left, right))):
-            differing += (own[:, None] != other).view(np.uint8)
         distances = np.column_stack([a, a_squared, np.ones(len(a))]) @ np.vstack([-2 * b.T, np.ones(len(b)), b_squared])
-        distances += self.mismatch * differing
+        for own, other in zip(left[:, self.numerics :].T, right[:, self.numerics :].T):
+            distances += self.mismatch * (own[:, None] != other)
         return distances, _SLACK * (a_squared.max() + b_squared.max() + self.mismatch * left.shape[1])
 
-    def ranked(self, points: np.ndarray) -> np.ndarray:
-        """The points with each category replaced by its rank among them."""
-        ranks = (np.unique(codes, return_inverse=True)[1] for codes in points[:, self.numerics :].T)
-        return np.column_stack([points[:, : self.numerics], *ranks])
-
     def spreads(self, points: np.ndarray) -> np.ndarray:
         """What each coordinate adds, on average, to the squared distance between two of the points."""
         shares = (np.unique(codes, return_counts=True)[1] / len(codes) for codes in points[:, self.numerics :].T)
@@ -110,26 +112,125 @@ class Cells:
                 pending += [(node + 1, rows[is_left]), (self._rights[node], rows[~is_left])]
         return cells
 
-    def within(self, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each cell with the points that it may lie within ``reach`` of. The caller may shorten that on the way."""
+    def within(self, points: np.ndarray, reach: np.ndarray, spent: float = 0) -> Iterator[tuple[int, np.ndarray]]:
+        """Each cell with the points that it may lie within ``reach`` of, when ``spent`` adds to every distance.
+
+        The caller may shorten ``reach`` on the way.
+        """
         pending = [(0, np.arange(len(points)))]
         while pending:
             node, rows = pending.pop()
             if self._lows[node, 0] == np.inf:
                 continue
-            rows = rows[self.metric.least(points.take(rows, 0), self._lows[node], self._highs[node]) <= reach[rows]]
+            least = self.metric.least(points.take(rows, 0), self._lows[node], self._highs[node])
+            rows = rows[least + spent * (1 - _SLACK) <= reach[rows]]
             if len(rows) and self._axes[node] == _LEAF:
                 yield node, rows
             elif len(rows):
                 pending += [(node + 1, rows), (self._rights[node], rows)]
 
 
-def _by_cell(cells: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(cells, kind="stable")
-    numbers, starts = np.unique(cells[order], return_index=True)
+def _by_key(keys: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(keys, kind="stable")
+    numbers, starts = np.unique(keys[order], return_index=True)
     return dict(zip(numbers.tolist(), np.split(order, starts[1:])))
 
 
+def _groupings(categories: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each set of the columns, the largest first: how many it leaves out, and each row's group by the others."""
+    columns = categories.shape[1]
+    ranks = [np.unique(codes, return_inverse=True)[1] for codes in categories.T]
+    groups = {(): np.zeros(len(categories), np.int64)}
+    for size in range(1, columns + 1):
+        for *others, last in combinations(range(columns), size):
+            combined = groups[*others] * len(categories) + ranks[last]
+            groups[*others, last] = np.unique(combined, return_inverse=True)[1]
+    return ((columns - len(shared), group) for shared, group in reversed(groups.items()))
+
+
+class _Search:
+    """The nearest points of each asker so far, and the ``reach`` within which a nearer one has to lie.
+
+    Askers and points are rows of one matrix, the askers first. Its last ``grouped`` columns are the categories by
+    which they are grouped. A pair is taken only in the grouping by just those that it shares, and so only once.
+    """
+
+    def __init__(self, metric: Metric, k: int, ids: np.ndarray, points: np.ndarray, reach: np.ndarray, grouped: int):
+        self.metric, self.k, self.ids, self.points, self.reach = metric, k, ids, points, reach.copy()
+        self.ungrouped = np.ascontiguousarray(points[:, : points.shape[1] - grouped])
+        self.distances, self.found = np.full((len(reach), k), np.inf), np.zeros((len(reach), k), np.int64)
+
+    def in_groups(self, groups: np.ndarray, differing: int) -> None:
+        """Let each asker that can afford so many ``differing`` categories search its own group."""
+        offered = np.bincount(groups[len(self.reach) :], minlength=len(groups))
+        askers = np.flatnonzero(self.reach >= self.metric.mismatch * differing)
+        askers = askers[offered[groups[askers]] > 0]
+        offered[np.bincount(groups[askers], minlength=len(groups)) == 0] = 0
+        others = np.flatnonzero(offered[groups[len(self.reach) :]]) + len(self.reach)
+
+        is_large = offered > BUNDLE_POINTS
+        bundles = np.where(is_large, ~np.arange(len(groups)), np.cumsum(offered * ~is_large) // BUNDLE_POINTS)[groups]
+        members = _by_key(bundles[others])
+        for bundle, rows in _by_key(bundles[askers]).items():
+            rows, inside = askers[rows], others[members[bundle]]
+            if len(inside) > LEAF_POINTS and len(rows) > ASKERS_FOR_A_TREE:
+                self._through_tree(rows, inside, differing)
+            else:
+                self._compare(rows, inside, differing, groups if bundle >= 0 else None)
+
+    def _through_tree(self, rows: np.ndarray, others: np.ndarray, differing: int) -> None:
+        at, points = self.ungrouped.take(rows, 0), self.ungrouped.take(others, 0)
+        tree = Cells(self.metric, points, LEAF_POINTS)
+        members = {cell: others[inside] for cell, inside in _by_key(tree.homes(points)).items()}
+        boxes = {cell: (self.ungrouped[held].min(0), self.ungrouped[held].max(0)) for cell, held in members.items()}
+        tree.enclose(boxes)
+        for cell, held in members.items():
+            # Only a cell of equal points is larger, and of those only the first few can win a tie.
+            if len(held) > LEAF_POINTS:
+                members[cell] = held[np.argsort(self.ids[held])[: self.k + 1]]
+
+        homes = tree.homes(at)
+        for cell, visitors in _by_key(homes).items():
+            self._compare(rows[visitors], members[cell], differing)
+        reach = self.reach[rows]
+        for cell, visitors in tree.within(at, reach, self.metric.mismatch * differing):
+            self._compare(rows[visitors[homes[visitors] != cell]], members[cell], differing)
+            reach[visitors] = self.reach[rows[visitors]]
+
+    def _compare(self, rows: np.ndarray, others: np.ndarray, differing: int, groups: np.ndarray | None = None) -> None:
+        """Offer ``others`` to the askers in ``rows``: to all of them, or to those of the same ``groups``."""
+        points, spent = self.ungrouped.take(others, 0), self.metric.mismatch * differing
+        step = max(PAIRS_AT_ONCE // len(others), 16)
+        for start in range(0, len(rows), step):
+            some = rows[start : start + step]
+            estimates, error = self.metric.estimates(self.ungrouped.take(some, 0), points)
+            error += _SLACK * spent
+            near = estimates <= (self.reach[some] - spent + error)[:, None]
+            if groups is not None:
+                near &= groups[some, None] == groups[others]
+            if np.count_nonzero(near) > 2 * self.k * len(some):
+                limits = np.partition(np.where(near, estimates, np.inf), self.k, axis=1)[:, self.k]
+                near &= estimates <= (limits + 2 * error)[:, None]
+            row, other = np.divmod(np.flatnonzero(near), len(others))
+            self._take(some[row], others[other], differing)
+
+    def _take(self, rows: np.ndarray, others: np.ndarray, differing: int) -> None:
+        """Measure these pairs exactly, and keep the best of each asker."""
+        gaps = self.points.take(rows, 0) - self.points.take(others, 0)
+        is_due = np.count_nonzero(gaps[:, self.ungrouped.shape[1] :], axis=1) == differing
+        due = np.flatnonzero(is_due & (self.ids[rows] != self.ids[others]))
+        if not len(due):
+            return
+        changed = np.unique(rows[due])
+        owners = np.append(np.repeat(changed, self.k), rows[due])
+        distances = np.append(self.distances[changed], self.metric.squared(gaps[due]))
+        ids = np.append(self.found[changed], self.ids[others[due]])
+        order = np.lexsort((ids, distances, owners))
+        best = order[np.searchsorted(owners[order], changed)[:, None] + np.arange(self.k)]
+        self.distances[changed], self.found[changed] = distances[best], ids[best]
+        self.reach[changed] = np.minimum(self.reach[changed], self.distances[changed, -1])
+
+
 def nearest_in_block(
     metric: Metric, k: int, ids: np.ndarray, points: np.ndarray, askers: np.ndarray, at: np.ndarray, reach: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -137,35 +238,8 @@ def nearest_in_block(
 
     Ties go to the smaller id. Places that no point fills have an infinite distance.
     """
-    points, at = np.split(metric.ranked(np.vstack([points, at])), [len(points)])
-    tree, reach = Cells(metric, points, LEAF_POINTS), reach.copy()
-    members = _by_cell(tree.homes(points))
-    tree.enclose({cell: (points[rows].min(0), points[rows].max(0)) for cell, rows in members.items()})
-    distances, found = np.full((len(at), k), np.inf), np.zeros((len(at), k), np.int64)
-
-    def compare(rows: np.ndarray, others: np.ndarray) -> None:
-        estimates, error = metric.estimates(at.take(rows, 0), points.take(others, 0))
-        limits = reach[rows]
-        if len(others) > k and np.isinf(limits).any():
-            limits = np.minimum(limits, np.partition(estimates, k, axis=1)[:, k] + error)
-        row, other = np.divmod(np.flatnonzero(estimates <= (limits + error)[:, None]), len(others))
-        row, other = rows[row], others[other]
-        exact = np.where(askers[row] == ids[other], np.inf, metric.squared(at[row] - points[other]))
-        changed = np.unique(row)
-        owners = np.append(np.repeat(changed, k), row)
-        all_distances, all_ids = np.append(distances[changed], exact), np.append(found[changed], ids[other])
-        order = np.lexsort((all_ids, all_distances, owners))
-        best = order[np.searchsorted(owners[order], changed)[:, None] + np.arange(k)]
-        distances[changed], found[changed] = all_distances[best], all_ids[best]
-        reach[changed] = np.minimum(reach[changed], distances[changed, -1])
-
-    def visit(cell: int, rows: np.ndarray) -> None:
-        for start in range(0, len(rows), QUERIES_AT_ONCE):
-            compare(rows[start : start + QUERIES_AT_ONCE], members[cell])
-
-    homes = tree.homes(at)
-    for cell, rows in _by_cell(homes).items():
-        visit(cell, rows)
-    for cell, rows in tree.within(at, reach):
-        visit(cell, rows[homes[rows] != cell])
-    return distances, found
+    both, grouped = np.vstack([at, points]), min(points.shape[1] - metric.numerics, GROUPED_CATEGORIES)
+    search = _Search(metric, k, np.append(askers, ids), both, reach, grouped)
+    for differing, groups in _groupings(both[:, both.shape[1] - grouped :]):
+        search.in_groups(groups, differing)
+    return search.distances, search.found

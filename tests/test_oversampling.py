@@ -52,6 +52,31 @@ def test_dense_data_is_searched_without_comparing_most_pairs(monkeypatch):
         assert found[row].tolist() == np.argsort(Metric(3, 2.0).squared(points - points[row]))[1:6].tolist()
 
 
+@pytest.mark.parametrize("kinds", [(), (3,), (2, 5, 30, 400), (2, 2, 2, 2, 3, 3)])
+@pytest.mark.parametrize("spread", [0, 4])
+def test_a_block_equals_brute_force_under_any_number_of_categories_and_within_each_reach(kinds, spread):
+    rng, rows = np.random.default_rng(2), 1400
+    numbers = (rng.normal(size=(rows, 2)) * spread).round() / 2
+    categories = (rng.random((rows, len(kinds))) ** 3 * kinds).astype(int)
+    points, ids, reach = np.hstack([numbers, categories]), rng.permutation(rows), rng.choice([0, 2, 4, np.inf], rows)
+    distances, found = nearest_in_block(Metric(2, 2.0), 5, ids, points, ids, points, reach)
+    for row, expected in enumerate(squared_distances(numbers, categories)):
+        nearest = [other for other in np.lexsort((ids, expected))[:5] if expected[other] <= reach[row]]
+        hits = np.isfinite(distances[row])
+        assert found[row, hits].tolist() == ids[nearest].tolist()
+        assert distances[row, hits].tolist() == expected[nearest].tolist()
+
+
+def test_many_scattered_categories_are_searched_without_comparing_most_pairs(monkeypatch):
+    rng, compared, estimates = np.random.default_rng(3), [], Metric.estimates
+    points, ids = np.hstack([rng.normal(size=(20_000, 3)), rng.integers(0, 30, (20_000, 4))]), np.arange(20_000)
+    monkeypatch.setattr(Metric, "estimates", lambda m, a, b: compared.append(len(a) * len(b)) or estimates(m, a, b))
+    _, found = nearest_in_block(Metric(3, 2.0), 5, ids, points, ids, points, np.full(20_000, np.inf))
+    assert sum(compared) < 0.07 * 20_000**2
+    for row in range(0, 20_000, 400):
+        assert found[row].tolist() == np.argsort(Metric(3, 2.0).squared(points - points[row]))[1:6].tolist()
+
+
 def test_synthetic_incidents_lie_between_training_neighbours_and_balance_the_set(spark, medium_dir, tmp_path, out):
     made = features.smote_training_set(spark, medium_dir, out).orderBy("synthetic_no").toPandas()
     balanced = spark.read.parquet(PublishedFolder(spark, f"{out}/balanced").require()).toPandas()
