@@ -9,15 +9,17 @@ An alignment is packed as little-endian 32-bit integers, group by group: the ids
 of the ids of B. :func:`spelled` shows it as text, and ``token_links`` counts what it links.
 
 Odd input: a text has no tokens if it is null or empty, or if either side's tokens do not spell it exactly, as
-happens to U+2581 and to bytes that are not UTF-8. Strings of special tokens are plain text. A text of any length is
-aligned whole, so it must fit in a task; one without spaces is a single window. Each row is handled on its own, a
-column named ``alignment`` is replaced, and an empty table gives an empty one.
+happens to U+2581 and to bytes that are not UTF-8. Strings of special tokens are plain text. A very long text is fed
+to the tokenizers in parts, cut at spaces that no token of either vocabulary reaches across, so that its tokens are
+the same; one without spaces is a single window. Each row is handled on its own, a column named ``alignment`` is
+replaced, and an empty table gives an empty one.
 """
 
 import json
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +29,19 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from beatbook.llm.batches import binary_array, byte_view, map_texts, prepare_workers, slices
+from beatbook.llm.batches import binary_array, byte_view, map_texts, prepare_workers, segment_sums, slices
 from beatbook.llm.bpe import BytePairTokenizer
 
 SYMBOL = np.dtype("<i4")
 # A worker forgets its windows once they take about this much, at this overhead for each.
 MEMO_BYTES = 48 * 2**20
 BYTES_PER_ENTRY = 150
-# What precedes an id in a spelled alignment: at the start, within a side, between sides and between groups.
-_SEPARATORS = ("", ",", "|", ";")
+# Long texts and alignments are worked through about this many bytes at a time.
+PART_BYTES = 2**18
+# A single space before a character that is not white space.
+_SPACE_BEFORE_WORD = re.compile(rb"(?<=[^ ]) (?=[!-~\xc3-\xe0\xe4-\xf4])")
+# What precedes an id in a spelled alignment: within a side, between sides and between groups.
+_SEPARATORS = (",", "|", ";")
 
 
 def _with_space(texts: pa.Array) -> pa.Array:
@@ -56,6 +62,33 @@ def _packed(symbols: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return binary_array(symbols.astype(SYMBOL, copy=False).view(np.uint8), bounds * SYMBOL.itemsize)
 
 
+def opens_a_group(symbols: np.ndarray) -> np.ndarray:
+    return (symbols >= 0) & (np.roll(symbols, 1) < 0)
+
+
+def stretches(packed: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """:func:`symbols_of`, some whole groups at a time. Each time there are bounds for all the alignments."""
+    symbols, bounds = symbols_of(packed)
+    step, cuts = PART_BYTES // SYMBOL.itemsize, [0]
+    for start in range(step, len(symbols), step):
+        cuts.extend(start + np.flatnonzero(opens_a_group(symbols[start - 1 : start + step])[1:])[:1])
+    for start, end in pairwise([*cuts, len(symbols)]):
+        yield symbols[start:end], np.clip(bounds, start, end) - start
+
+
+def _parts(text: bytes) -> list[bytes]:
+    """A text in parts, without the space between each two, which is the leading space of the later one."""
+    parts, start = [], 0
+    while space := _SPACE_BEFORE_WORD.search(text, start + PART_BYTES):
+        parts.append(text[start : space.start()])
+        start = space.end()
+    return [*parts, text[start:]]
+
+
+def _in_slices(kernel: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+    return pa.concat_arrays([kernel(some) for some in slices(values, pc.binary_length(values))])
+
+
 class ByteLevelSide(BytePairTokenizer):
     """A byte-level BPE vocabulary, from a ``tokenizers`` JSON file, whose library merges the words not met before."""
 
@@ -97,6 +130,7 @@ class Aligner:
         spellings = [*_as_bytes(self._sides[0].spellings), *reversed(_as_bytes(self._sides[1].spellings))]
         self._lengths = np.array([len(spelling) for spelling in spellings])
         self._is_marked = np.array([spelling.startswith(b" ") for spelling in spellings])
+        self._spans_words = any(_SPACE_BEFORE_WORD.search(spelling + b"word") for spelling in spellings)
         self._memo: dict[bytes, bytes] = {}
         self._memo_bytes = 0
 
@@ -141,12 +175,21 @@ class Aligner:
             self._memo, self._memo_bytes = {}, 0
         return aligned
 
-    def align(self, texts: pa.Array) -> pa.Array:
-        """The packed alignment of each text, given as bytes."""
+    def _align_at_once(self, texts: pa.Array) -> pa.Array:
         a, b, sizes = self._tokenise(texts)
         symbols = symbols_of(self._recall(self._windows(a, b)))[0] if len(a) else a
         return _packed(symbols, np.append(0, np.cumsum(sizes)))
 
+    def align(self, texts: pa.Array) -> pa.Array:
+        """The packed alignment of each text, given as bytes."""
+        if self._spans_words or pc.binary_length(texts).to_numpy().max() <= PART_BYTES:
+            return self._align_at_once(texts)
+        parts = pa.array(map(_parts, _as_bytes(texts)), pa.list_(pa.binary()))
+        aligned = _in_slices(self._align_at_once, parts.values)
+        unspelled = segment_sums(pc.binary_length(aligned).to_numpy() == 0, parts.offsets.to_numpy())
+        whole = pc.binary_join(pa.ListArray.from_arrays(parts.offsets, aligned, mask=pa.array(unspelled > 0)), b"")
+        return whole.fill_null(b"")
+
 
 @lru_cache(maxsize=1)
 def _load_aligner(a: bytes, b: bytes) -> Aligner:
@@ -166,7 +209,7 @@ def map_alignments(aligned: DataFrame, kernel: Callable[[pa.Array], pa.Array], r
     prepare_workers(aligned.sparkSession)
 
     def in_slices(packed: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(part) for part in slices(packed, pc.binary_length(packed))])
+        return _in_slices(kernel, packed)
 
     return F.arrow_udf(in_slices, returns)(F.coalesce("alignment", F.lit(b"")))
 
@@ -178,14 +221,17 @@ def _numerals(bits: int) -> pa.Array:
 
 
 def _spell(packed: pa.Array) -> pa.Array:
-    symbols, bounds = symbols_of(packed)
-    is_a = symbols >= 0
-    separators = np.append(np.where(is_a == np.roll(is_a, 1), 1, 2 + is_a), 0)
-    separators[bounds] = 0
-    ids = np.where(is_a, symbols, ~symbols)
-    numerals = _numerals(int(ids.max(initial=0)).bit_length())
-    data, ends = byte_view(numerals.take(ids * len(_SEPARATORS) + separators[:-1]))
-    return binary_array(data, ends[bounds]).view(pa.string())
+    text, text_bounds = bytearray(), 0
+    for symbols, bounds in stretches(packed):
+        is_a = symbols >= 0
+        separators = np.where(is_a == np.roll(is_a, 1), 0, 1 + is_a)
+        ids = np.where(is_a, symbols, ~symbols)
+        numerals = _numerals(int(ids.max(initial=0)).bit_length())
+        data, ends = byte_view(numerals.take(ids * len(_SEPARATORS) + separators))
+        text += data.data
+        text_bounds += ends[bounds]
+    with_first_separator = binary_array(np.frombuffer(text, np.uint8), text_bounds)
+    return pc.binary_replace_slice(with_first_separator, 0, 1, b"").view(pa.string())
 
 
 def spelled(aligned: DataFrame) -> Column:

@@ -6,9 +6,9 @@ paired, so a long run of one letter costs little, however many links it has.
 The commonest pairs, a bounded number, are broadcast, which settles every hot key. The links of rarer pairs meet
 their counts in a join. Where that line falls changes no result.
 
-Odd input: a null alignment is empty, and all its figures are 0. Repeated rows are separate documents. Pairs that
-tie for an id's highest count are all its best. Columns named like the added ones are replaced. An empty table gives
-an empty one.
+Odd input: a null alignment is empty, and all its figures are 0. A very long one is read some groups at a time.
+Repeated rows are separate documents. Pairs that tie for an id's highest count are all its best. Columns named like
+the added ones are replaced. An empty table gives an empty one.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.llm import rows
-from beatbook.llm.alignment import map_alignments, symbols_of
+from beatbook.llm.alignment import map_alignments, opens_a_group, stretches
 from beatbook.llm.batches import prepare_workers, segment_sums, slices
 from beatbook.workspace import materialize, store
 
@@ -33,10 +33,6 @@ _PAIR = f"shiftleft(CAST(a_id AS BIGINT), {ID_BITS}) + b_id AS pair"
 _TALLY = f"{', '.join(f'{name} BIGINT' for name in FIGURES)}, rare ARRAY<STRUCT<pair: BIGINT, links: BIGINT>>"
 
 
-def _opens_a_group(symbols: np.ndarray) -> np.ndarray:
-    return (symbols >= 0) & (np.roll(symbols, 1) < 0)
-
-
 def _distinct_ids(groups: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of a group and an id, and how often each occurs."""
     if ids.max(initial=0) >> ID_BITS:
@@ -47,7 +43,7 @@ def _distinct_ids(groups: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _links(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of each group, the links that each stands for, and the bounds of the documents among them."""
-    is_a, groups_before = symbols >= 0, np.append(0, np.cumsum(_opens_a_group(symbols)))
+    is_a, groups_before = symbols >= 0, np.append(0, np.cumsum(opens_a_group(symbols)))
     a_group, a_id, a_times = _distinct_ids(groups_before[1:][is_a] - 1, symbols[is_a])
     b_group, b_id, b_times = _distinct_ids(groups_before[1:][~is_a] - 1, ~symbols[~is_a])
     b_sizes = np.bincount(b_group)
@@ -59,11 +55,17 @@ def _links(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     return a_id[left] << ID_BITS | b_id[right], a_times[left] * b_times[right], link_bounds
 
 
+def _held(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The distinct pairs of each document in order, with the document's place in the bits above."""
+    pairs, _, link_bounds = _links(symbols, bounds)
+    held = np.sort(np.repeat(np.arange(len(bounds) - 1) << 2 * ID_BITS, np.diff(link_bounds)) | pairs)
+    return held[np.diff(held, prepend=-1) != 0]
+
+
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for packed in slices(batch[0], pc.binary_length(batch[0])):
-            pairs, _, bounds = _links(*symbols_of(packed))
-            held = np.sort(np.repeat(np.arange(len(packed)) << 2 * ID_BITS, np.diff(bounds)) | pairs)
+            held = np.sort(np.concatenate([_held(*stretch) for stretch in stretches(packed)]), kind="stable")
             counts = pc.value_counts(held[np.diff(held, prepend=-1) != 0] & (4**ID_BITS - 1))
             yield pa.record_batch(counts.flatten(), ["pair", "documents"])
 
@@ -96,22 +98,27 @@ def _commonest(counts: DataFrame, most: int) -> tuple[np.ndarray, ...]:
     return tuple(np.append(column.to_numpy(), last) for column, last in zip(table.columns, (4**ID_BITS, 0, False)))
 
 
-def _tally(common: tuple[np.ndarray, ...], packed: pa.Array) -> pa.Array:
-    """The figures of each alignment as far as the ``common`` pairs tell, and its links of other pairs."""
+def _tally_stretch(common: tuple[np.ndarray, ...], symbols: np.ndarray, bounds: np.ndarray) -> tuple:
+    """What a stretch adds to each alignment's figures, its links of rare pairs, and the alignments' bounds in those."""
     known, documents, is_best = common
-    symbols, bounds = symbols_of(packed)
     pairs, links, link_bounds = _links(symbols, bounds)
     coded = pa.array(pairs).dictionary_encode()
     distinct = coded.dictionary.to_numpy()
     places = np.searchsorted(known, distinct)
     places = np.where(known[places] == distinct, places, -1)[coded.indices.to_numpy()]
 
-    figures = [segment_sums(flags, bounds) for flags in (symbols >= 0, symbols < 0, _opens_a_group(symbols))]
+    figures = [segment_sums(flags, bounds) for flags in (symbols >= 0, symbols < 0, opens_a_group(symbols))]
     figures += [segment_sums(part, link_bounds) for part in (links, links * is_best[places], links * documents[places])]
     rare = np.flatnonzero(places < 0)
     rare_links = pa.StructArray.from_arrays([pairs[rare], links[rare]], ["pair", "links"])
-    listed = pa.ListArray.from_arrays(np.searchsorted(rare, link_bounds).astype(np.int32), rare_links)
-    return pa.StructArray.from_arrays([*figures, listed], [*FIGURES, "rare"])
+    return np.array(figures), rare_links, np.searchsorted(rare, link_bounds)
+
+
+def _tally(common: tuple[np.ndarray, ...], packed: pa.Array) -> pa.Array:
+    """The figures of each alignment as far as the ``common`` pairs tell, and its links of other pairs."""
+    figures, rare_links, rare_bounds = zip(*(_tally_stretch(common, *stretch) for stretch in stretches(packed)))
+    listed = pa.ListArray.from_arrays(sum(rare_bounds).astype(np.int32), pa.concat_arrays(rare_links))
+    return pa.StructArray.from_arrays([*sum(figures), listed], [*FIGURES, "rare"])
 
 
 def link_statistics(

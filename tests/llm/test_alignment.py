@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 from functools import cache
 from itertools import accumulate
@@ -106,6 +107,39 @@ def test_a_window_is_worked_out_once_until_the_memory_is_full(monkeypatch):
     assert worked == [3, 1, 3]
 
 
+@pytest.mark.parametrize("part_bytes", [4, 60])
+def test_where_long_texts_and_alignments_are_cut_changes_nothing(monkeypatch, part_bytes):
+    monkeypatch.setattr(alignment, "PART_BYTES", part_bytes)
+    worded = [prose(1, 60, lang) for lang in SYLLABLES]
+    texts = ["", *worded, f"{worded[0]} ▁ {worded[1]}", "", "a" * 500, *map(jumbled, range(40)), " x  y \n z ", ""]
+    grouped = [plain_groups(text) for text in texts]
+    aligner, fed = alignment.Aligner(*vocabularies()), []
+    tokenise = aligner._tokenise
+    monkeypatch.setattr(aligner, "_tokenise", lambda parts: fed.append(len(parts)) or tokenise(parts))
+    packed = aligner.align(pa.array(texts).cast(pa.binary()))
+    assert sum(fed) > len(texts) and alignment._spell(packed).to_pylist() == list(map(spell, grouped))
+
+    links = [Counter(a << token_links.ID_BITS | b for x, y in groups for a in x for b in y) for groups in grouped]
+    [counts] = token_links._count_documents([pa.record_batch({"alignment": packed})])
+    assert dict(zip(*counts.to_pydict().values())) == Counter(pair for own in links for pair in own)
+    none_common = (np.array([4**token_links.ID_BITS]), np.array([0]), np.array([False]))
+    for tally, own, figures in zip(token_links._tally(none_common, packed).to_pylist(), links, plain_figures(grouped)):
+        assert tuple(tally.values())[:4] == figures[:4]
+        assert Counter(rare["pair"] for rare in tally["rare"] for _ in range(rare["links"])) == own
+
+
+def test_the_links_of_a_very_long_text_are_counted_in_less_memory_than_its_alignment_takes():
+    [once] = alignment.Aligner(*vocabularies()).align(pa.array([prose(0, 300).encode()])).to_pylist()
+    batch = pa.record_batch({"alignment": [once * (2**24 // len(once))]})
+    tracemalloc.start()
+    try:
+        [counts] = token_links._count_documents([batch])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert set(counts["documents"].to_pylist()) == {1} and peak < batch.nbytes
+
+
 def test_either_vocabulary_can_be_either_side_and_broken_bytes_have_no_tokens():
     a, b = vocabularies()
     # The second text is deliberately not UTF-8.
