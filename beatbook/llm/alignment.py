@@ -30,12 +30,11 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from beatbook.llm.batches import binary_array, byte_view, map_texts, prepare_workers, segment_sums, slices
-from beatbook.llm.bpe import BytePairTokenizer
+from beatbook.llm.bpe import SPACE, BytePairTokenizer
 
 SYMBOL = np.dtype("<i4")
-# A worker forgets its windows once they take about this much, at this overhead for each.
-MEMO_BYTES = 48 * 2**20
-BYTES_PER_ENTRY = 150
+# A worker forgets its windows, or the words of a tokenizer, once they take this much.
+MEMO_BYTES = 16 * 2**20
 # Long texts and alignments are worked through about this many bytes at a time.
 PART_BYTES = 2**18
 # A single space before a character that is not white space.
@@ -89,6 +88,38 @@ def _in_slices(kernel: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.A
     return pa.concat_arrays([kernel(some) for some in slices(values, pc.binary_length(values))])
 
 
+class _Memo:
+    """What was worked out for byte strings, in two Arrow arrays, so that no Python runs for those that are known."""
+
+    def __init__(self):
+        self._keys = self._values = pa.array([], pa.binary())
+
+    def recall(self, keys: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """``compute`` of ``keys``. It is given only the new ones, each once."""
+        coded = keys.dictionary_encode()
+        # Known keys that are not asked for all fall on one place beyond the others.
+        places = np.full(len(coded.dictionary) + 1, -1)
+        places[pc.index_in(self._keys, coded.dictionary).fill_null(-1).to_numpy()] = np.arange(len(self._keys))
+        if len(unknown := np.flatnonzero(places[:-1] < 0)):
+            new = coded.dictionary.take(unknown)
+            places[unknown] = len(self._keys) + np.arange(len(new))
+            self._keys, self._values = map(pa.concat_arrays, ([self._keys, new], [self._values, compute(new)]))
+        found = self._values.take(places[:-1]).take(coded.indices)
+        if self._keys.nbytes + self._values.nbytes > MEMO_BYTES:
+            self._keys = self._values = pa.array([], pa.binary())
+        return found
+
+
+def _encode_by_word(texts: pa.Array, may_cut: Callable, encode: Callable, memo: _Memo) -> pa.ListArray:
+    """The ids of each whole text after a space, from those of its words. No token reaches across ``may_cut``."""
+    data, bounds = byte_view(_with_space(texts))
+    is_cut = np.append(may_cut(data, bounds), True)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    ids, ends = symbols_of(memo.recall(binary_array(data, cuts), encode))
+    return pa.ListArray.from_arrays(ends[np.searchsorted(cuts, bounds)].astype(np.int32), ids)
+
+
 class ByteLevelSide(BytePairTokenizer):
     """A byte-level BPE vocabulary, from a ``tokenizers`` JSON file, whose library merges the words not met before."""
 
@@ -97,12 +128,16 @@ class ByteLevelSide(BytePairTokenizer):
         self._model = Tokenizer.from_str(without_special_tokens).model
         super().__init__(without_special_tokens.encode())
         self.spellings = self.spellings.fill_null(b"")
+        self._memo = _Memo()
 
     def merge(self, word: str) -> list[int]:
         return [token.id for token in self._model.tokenize(word)]
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        return pa.array(list(map(self._encode_run, _as_bytes(words))), pa.binary())
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return super().encode(_with_space(texts))
+        return _encode_by_word(texts, self._between_words, self._encode_words, self._memo)
 
 
 class PieceSide:
@@ -111,14 +146,26 @@ class PieceSide:
     def __init__(self, definition: bytes):
         self._model = SentencePieceProcessor(model_proto=definition)
         self.spellings = pa.array(map(self._spell, range(self._model.get_piece_size())), pa.binary())
+        self._ends_at_spaces = not any(b" " in spelling.lstrip(b" ") for spelling in _as_bytes(self.spellings))
+        self._memo = _Memo()
 
     def _spell(self, id: int) -> bytes:
         piece = self._model.id_to_piece(id)
         return bytes.fromhex(piece[3:-1]) if self._model.is_byte(id) else piece.replace("\u2581", " ").encode()
 
+    def _between_words(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Before each run of spaces, if no piece reaches across there. A last byte stays with its word."""
+        is_cut = (data == SPACE) & (np.roll(data, 1) != SPACE) & self._ends_at_spaces
+        is_cut[bounds - 1] = False
+        return is_cut
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        without_space = _as_bytes(pc.binary_replace_slice(words, 0, 1, b""))
+        ids = pa.array(self._model.encode(without_space, num_threads=1), pa.list_(pa.int32()))
+        return _packed(ids.values.to_numpy(), ids.offsets.to_numpy())
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        ids = [np.array(self._model.encode(text.decode(errors="replace")), SYMBOL) for text in _as_bytes(texts)]
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate(ids))
+        return _encode_by_word(texts, self._between_words, self._encode_words, self._memo)
 
 
 class Aligner:
@@ -131,8 +178,7 @@ class Aligner:
         self._lengths = np.array([len(spelling) for spelling in spellings])
         self._is_marked = np.array([spelling.startswith(b" ") for spelling in spellings])
         self._spans_words = any(_SPACE_BEFORE_WORD.search(spelling + b"word") for spelling in spellings)
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = _Memo()
 
     def _tokenise(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The symbols of A and of B for the texts that both spell exactly, and how many each text has in all."""
@@ -163,21 +209,9 @@ class Aligner:
         shared_ends_up_to = np.cumsum(np.bincount(ends) == 2)
         return _packed(symbols[np.argsort(shared_ends_up_to[ends - 1], kind="stable")], bounds)
 
-    def _recall(self, windows: pa.Array) -> pa.Array:
-        """:meth:`_interleave`, of only those windows that this worker does not remember."""
-        coded = windows.dictionary_encode()
-        distinct = _as_bytes(coded.dictionary)
-        if unknown := [window for window in distinct if window not in self._memo]:
-            self._memo.update(zip(unknown, _as_bytes(self._interleave(pa.array(unknown, pa.binary())))))
-            self._memo_bytes += BYTES_PER_ENTRY * len(unknown) + 2 * sum(map(len, unknown))
-        aligned = pa.array(list(map(self._memo.get, distinct)), pa.binary()).take(coded.indices)
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        return aligned
-
     def _align_at_once(self, texts: pa.Array) -> pa.Array:
         a, b, sizes = self._tokenise(texts)
-        symbols = symbols_of(self._recall(self._windows(a, b)))[0] if len(a) else a
+        symbols = symbols_of(self._memo.recall(self._windows(a, b), self._interleave))[0] if len(a) else a
         return _packed(symbols, np.append(0, np.cumsum(sizes)))
 
     def align(self, texts: pa.Array) -> pa.Array:
