@@ -108,6 +108,20 @@ def test_tied_languages_and_no_languages(spark):
         language.train_language_model(docs, most_languages=1)
 
 
+def test_the_language_job_equals_plain_coders_that_never_saw_the_held_out_rows(spark, tmp_path):
+    # The labels are arbitrary and the texts alike, so that the scores are far from certain.
+    rows = [(id, "".join(random.Random(id).choices("abé ", k=9)) + "a", "xyz"[id % 3]) for id in range(24)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    held_out = {id for id, _, _ in rows if zlib.crc32(str(id).encode()) % 4 == 2}
+    taught = {own: [text.encode() for id, text, lang in rows if lang == own and id not in held_out] for own in "xyz"}
+    predictions = sorted(jobs.language_predictions(spark, str(tmp_path)).collect())
+    for (id, text, _), found in zip(rows, predictions, strict=True):
+        chances = {lang: 2 ** -plain_code_length(texts, text.encode(), 4) for lang, texts in taught.items()}
+        best, as_plain_bytes = max(chances, key=chances.get), 256 ** -len(text.encode())
+        score = chances[best] / (sum(chances.values()) + as_plain_bytes)
+        assert found == (id, id in held_out, best, pytest.approx(score))
+
+
 def test_held_out_languages_are_right(spark, medium_dir):
     found = jobs.language_predictions(spark, medium_dir).join(jobs.read(spark, medium_dir, "documents"), "doc_id")
     share, accuracy = found.selectExpr("avg(int(held_out))", "avg(IF(held_out, int(lang = lang_pred), NULL))").first()
