@@ -30,6 +30,11 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", f"{csv_fields.split_fields('line')} AS fields")
 
 
+def _is_record(field_count: str, expected: int) -> str:
+    """Bytes that are not UTF-8 make a line malformed, as splitting it would silently turn them into U+FFFD."""
+    return f"{field_count} <=> {expected} AND is_valid_utf8(line)"
+
+
 def check_lines(lines: DataFrame, fields: Sequence[Field] = schema.FIELDS) -> DataFrame:
     """Add each line's typed values and its ``problems``: comma-separated 'column:reason', empty if it is valid.
 
@@ -41,7 +46,7 @@ def check_lines(lines: DataFrame, fields: Sequence[Field] = schema.FIELDS) -> Da
     problems = ", ".join(csv_fields.problem(field, text, field.name) for field, text in texts.items())
     return (
         _with_fields(lines)
-        .selectExpr("*", f"{csv_fields.field_count('fields')} <=> {len(fields)} AS is_record", *values)
+        .selectExpr("*", f"{_is_record(csv_fields.field_count('fields'), len(fields))} AS is_record", *values)
         .selectExpr(
             *lines.columns,
             *(field.name for field in fields),
@@ -123,7 +128,7 @@ def verify_lines(lines: DataFrame, expected: Expectations = Expectations()) -> D
     return (
         _with_fields(lines)
         .selectExpr("*", f"{csv_fields.field_count('fields')} AS field_count")
-        .selectExpr("*", f"line_no != 1 AND field_count <=> {len(schema.FIELDS)} AS is_record")
+        .selectExpr("*", f"line_no != 1 AND {_is_record('field_count', len(schema.FIELDS))} AS is_record")
         .selectExpr("line_no", "field_count", "is_record", *(f"{text(c)} AS {c}" for c in ("id", "arrest", "year")))
         .selectExpr(*(f"CAST({measure} AS BIGINT) AS {name}" for name, measure, _, _ in checks))
         .selectExpr(f"inline(array({rows}))")

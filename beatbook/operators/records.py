@@ -20,7 +20,7 @@ from beatbook.workspace import materialize, materialize_with_size, store
 # Far more line feeds than the limits of a record's texts allow, so no part of a longer record can be accepted.
 MOST_LINES = 10_000
 _LINES_PER_TASK = 1_000_000
-_WITHOUT_RETURN = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS line"
+_WITHOUT_RETURN = r"IF(endswith(line, '\r'), string(left(binary(line), octet_length(line) - 1)), line) AS line"
 _TOGGLES, _STAYS_INSIDE = csv_fields.has_odd_quotes("line"), csv_fields.continues_quoted("line")
 
 

@@ -91,6 +91,17 @@ def test_a_cut_off_line_costs_only_itself(spark, tmp_path, out):
     assert sorted(loaded.select("id", "first_line").collect()) == [(2, 3), (3, 4), (5, 7)]
 
 
+def test_records_in_another_encoding_are_quarantined_with_their_bytes(spark, tmp_path, out):
+    foreign = [csv_line(1, block="CAFÉ ST"), csv_line(2, description='"é\né"'), csv_line(3, location="café")]
+    valid = csv_line(4, block="CAFÉ \ufffd")
+    lines = [HEADER.encode(), *(line.encode("latin-1") for line in foreign), valid.encode()]
+    (tmp_path / "bulk.csv").write_bytes(b"".join(line + b"\r\n" for line in lines))
+    loaded = ingest.load_bulk_file(spark, f"{tmp_path}/bulk.csv", out)
+    assert loaded.select("id", "block", "first_line").collect() == [(4, "CAFÉ \ufffd", 6)]
+    rejected = ingest.Staging(spark, out).rejected().orderBy("line_no").selectExpr("binary(line)", "problems")
+    assert rejected.collect() == [(line, "line:malformed") for line in lines[1:4]]
+
+
 def test_a_record_of_very_many_lines_is_quarantined_in_parts(spark, tmp_path, out):
     inside = "\n".join(["", *[csv_line(7, location="")] * (2 * records.MOST_LINES - 1), ""])
     endless = csv_line(1, description=in_quotes(inside))
