@@ -25,10 +25,21 @@ def read_manifest(spark: SparkSession, root: str) -> DataFrame:
     return formats.read_csv(spark, _manifest(spark, root).require(), landed.MEASURES)
 
 
-def record_manifest(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
-    """Record the size and MD5 of every file in a landing folder, as CSV, in place of any earlier record."""
+def record_manifest(spark: SparkSession, path: str, output_dir: str | None = None, only_new: bool = False) -> DataFrame:
+    """Record the size and MD5 of every file in a landing folder, as CSV, in place of any earlier record.
+
+    With ``only_new``, what is on record stays, so a folder that grows is read once and damage to an older file is
+    still found by the next audit. A file that was unreadable, as one still being downloaded is, counts as new.
+    """
     root = output_folder(spark, output_dir, "record_manifest")
-    _manifest(spark, root).publish(partial(formats.write_csv, landed.measure_files(spark, path)))
+    if only_new and _manifest(spark, root).current():
+        kept = read_manifest(spark, root).where("readable")
+        # One name per file, as in the driver's own listing of the folder.
+        names = {row.name for row in kept.select("name").collect()}
+        measures = kept.unionByName(landed.measure_files(spark, path, skipped=names))
+    else:
+        measures = landed.measure_files(spark, path)
+    _manifest(spark, root).publish(partial(formats.write_csv, measures))
     return read_manifest(spark, root)
 
 

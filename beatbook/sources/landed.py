@@ -6,7 +6,7 @@ A task streams a file once, through both digests at the same time, and holds one
 
 import hashlib
 import io
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from functools import partial
 from itertools import accumulate
 from pathlib import PurePosixPath
@@ -104,24 +104,26 @@ def _can_stream(uri: str) -> bool:
         return False
 
 
-def measure_files(spark: SparkSession, folder: str) -> DataFrame:
+def measure_files(spark: SparkSession, folder: str, skipped: Set[str] = frozenset()) -> DataFrame:
     """One row per data file under ``folder``, by its ``name`` from there, whatever its size or bytes.
 
     ``stored_bytes`` and ``stored_md5`` describe the file, and ``content_bytes``, ``content_md5`` and ``line_count``,
     its line feeds, what it decompresses to. If that breaks off, it is not ``readable``, and they describe what was
-    read until then.
+    read until then. The names in ``skipped`` are left out.
 
     Local, HDFS and the common object stores are streamed. On a file system that only Spark can open, its reader of
     whole files is used instead, which needs each to fit in a task and refuses one over 2 GB.
     """
     ship_library(spark)
-    sizes, uri = files.data_files(spark, folder), files.uri(spark, folder)
+    sizes = {name: size for name, size in files.data_files(spark, folder).items() if name not in skipped}
+    uri = files.uri(spark, folder)
     if not _can_stream(uri):
         root = files.qualified(spark, folder)
         whole = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).where("length > 0")
         empty = local_frame(spark, [(name, b"") for name in sizes if not sizes[name]], "name STRING, content BINARY")
         contents = whole.selectExpr(f"substr(path, {len(root) + 2}) AS name", "content").union(empty)
-        return contents.mapInArrow(_measure_contents, MEASURES)
+        wanted = local_frame(spark, zip(sizes), "name STRING")
+        return contents.mapInArrow(_measure_contents, MEASURES).join(wanted, "name", "semi")
 
     *starts, total = accumulate((size + OPEN_COST_BYTES for size in sizes.values()), initial=0)
     per_task = min(TASK_BYTES, total // cluster_width(spark) + 1)

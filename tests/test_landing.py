@@ -107,6 +107,20 @@ def test_a_later_audit_finds_what_changed_since_the_record(spark, tmp_path, out)
     assert landing.record_manifest(spark, later, out).count() == 3 and set(statuses(later).values()) == {"intact"}
 
 
+@pytest.mark.parametrize("streamed", [True, False])
+def test_recording_new_files_does_not_hide_damage_to_older_ones(spark, tmp_path, out, monkeypatch, streamed):
+    monkeypatch.setattr(landed, "_can_stream", lambda uri: streamed)
+    whole = gzip.compress(b"2\n")
+    folder = write_files(tmp_path / "landing", {"a.csv": b"1\n", "b.csv.gz": whole[:-3]})
+    landing.record_manifest(spark, folder, out, only_new=True)
+    write_files(tmp_path / "landing", {"a.csv": b"?\n", "b.csv.gz": whole, "c.csv": b"3\n"})
+    recorded = landing.record_manifest(spark, folder, out, only_new=True).select("name", "stored_bytes", "stored_md5")
+    expected = {"a.csv": b"1\n", "b.csv.gz": whole, "c.csv": b"3\n"}
+    assert sorted(recorded.collect()) == [(name, *described(content)) for name, content in expected.items()]
+    audit = landing.audit_landing(spark, folder, out).select("file_name", "status")
+    assert dict(audit.collect()) == {"a.csv": "changed", "b.csv": "intact", "c.csv": "intact"}
+
+
 def test_an_empty_folder_has_no_rows_and_a_missing_one_is_an_error(spark, tmp_path):
     assert landing.audit_landing(spark, str(tmp_path)).collect() == []
     with pytest.raises(FileNotFoundError):
