@@ -87,6 +87,18 @@ def test_rows_that_a_retried_task_wrote_twice_are_never_served(spark, derby, mon
     assert derby.replace("APP.served", spark.range(1).selectExpr("'other' AS name")).collect() == [("other",)]
 
 
+def test_a_replacement_survives_a_task_that_was_lost_after_its_commit(spark, derby, monkeypatch):
+    derby.replace("served", edition(spark, 1))
+    repeated = iter(["id < 50", "false"])
+
+    def stage(df, table):
+        JdbcDatabase._stage(derby, df.union(df.where(next(repeated))), table)
+
+    monkeypatch.setattr(derby, "_stage", stage)
+    assert found_in(derby.replace("served", edition(spark, 2))) == ((2, 200),)
+    assert derby.table_names() == ["SERVED"] and next(repeated, None) is None
+
+
 def test_readers_in_another_session_never_miss_a_bucketed_table_and_still_prune_it(spark, catalog):
     catalog.replace_bucketed("served", edition(spark, 1), LAYOUT)
     other = spark.newSession()
