@@ -1,4 +1,4 @@
-"""Replaying how labels for new offence codes would be gathered, to see what choosing them well is worth."""
+"""Choosing which incidents of new offence codes to label, and replaying that to see what choosing well is worth."""
 
 import logging
 import math
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.values import filled_category
 from beatbook.ml import active, training
-from beatbook.ml.encoding import IncidentEncoder
-from beatbook.operators import metrics, sampling
-from beatbook.operators.joins import join_per_key
+from beatbook.ml.encoding import IncidentEncoder, IncidentEncoderModel
+from beatbook.operators import metrics, revisions, sampling
+from beatbook.operators.joins import join_per_key, small_side
 from beatbook.operators.preparation import LABEL, SOURCE_COLUMNS, complete_rows
 from beatbook.sources import formats, tables
 from beatbook.workspace import concurrently, local_frame, output_folder, store
@@ -20,6 +20,9 @@ log = logging.getLogger(__name__)
 
 STRATEGIES = {"active": active.by_disagreement, "random": active.at_random}
 LEARNING_CURVES = "strategy STRING, round INT, labelled_rows BIGINT, test_rows BIGINT, brier DOUBLE, auc_roc DOUBLE"
+ANSWERS = "id BIGINT, arrest BOOLEAN"
+QUEUE = "queue_no BIGINT, id BIGINT, code STRING, probability DOUBLE, priority DOUBLE"
+_CODE = f"{filled_category('iucr')} AS code"
 _OUTCOMES = """
     strategy STRING, id BIGINT, split STRING, label DOUBLE, picked_round INT, start_probability DOUBLE,
     probability DOUBLE
@@ -28,12 +31,60 @@ _OUTCOMES = """
 
 def _with_novelty(incidents: DataFrame, new_from: int) -> DataFrame:
     """Model-ready incidents with their offence ``code``, and whether that ``is_new``: never stored before that year."""
-    code, is_new = f"{filled_category('iucr')} AS code", f"count_if(year < {new_from}) = 0 AS is_new"
-    coded = complete_rows(incidents).selectExpr("id", *SOURCE_COLUMNS, "year", LABEL, code)
+    is_new = f"count_if(year < {new_from}) = 0 AS is_new"
+    coded = complete_rows(incidents).selectExpr("id", *SOURCE_COLUMNS, "year", LABEL, _CODE)
     codes = coded.groupBy("code").agg(F.expr(is_new), F.expr("count(*) AS weight"))
     return join_per_key(coded, codes, ["code"], "inner", spread_by="id")
 
 
+def _learner(encoder: IncidentEncoderModel, labelled: DataFrame, max_train_rows: int | None) -> active.Learner:
+    labelled = labelled if max_train_rows is None else sampling.exact_sample(labelled, str(max_train_rows))
+    rows = labelled.count()
+    encoded = encoder.transform(training.spread_for_training(labelled, rows))
+    return active.Learner(training.labelled_vectors(encoded), rows)
+
+
+def _read_answers(spark: SparkSession, path: str | None) -> DataFrame:
+    """The ``label`` of each ``id`` whose answers agree."""
+    given = formats.read_csv(spark, path, ANSWERS) if path else local_frame(spark, [], ANSWERS)
+    return given.groupBy("id").agg(F.expr("avg(double(arrest)) AS label")).where("label IN (0, 1)")
+
+
+def next_labelling_queue(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    answers: str | None = None,
+    one_in: int = 20,
+    max_train_rows: int | None = None,
+) -> DataFrame:
+    """Queue those incidents of the feed with a never-stored offence code whose labels would teach the model most.
+
+    The pool is their newest versions that have a time and a position. One in ``one_in`` of it is queued, and written
+    as CSV under ``queue``. The feed's own arrest flags are provisional and never read. ``answers`` is a CSV file or
+    folder with the ``id`` and ``arrest`` of those settled so far, which are learned from and not queued again. An
+    empty answer counts as none, and so do answers that contradict each other.
+    """
+    stored = complete_rows(tables.incidents(spark, data_dir)).selectExpr("id", *SOURCE_COLUMNS, _CODE, LABEL)
+    reported = complete_rows(revisions.newest_versions(tables.updates(spark, data_dir), SOURCE_COLUMNS))
+    known_codes = small_side(stored.select("code").distinct())
+    pool = store(reported.selectExpr("id", *SOURCE_COLUMNS, _CODE).join(known_codes, "code", "anti"))
+    if size := math.ceil(pool.measures["count"] / one_in):
+        encoder = IncidentEncoder().fit(stored.drop("label").unionByName(pool.rows))
+        encoded = encoder.transform(pool.rows).select("id", "code", "features")
+        marked = store(encoded.join(_read_answers(spark, answers), "id", "left"), answered="count(label)")
+        scores = _learner(encoder, stored, max_train_rows).score(
+            marked.rows.selectExpr(*encoded.columns, "IF(label IS NULL, NULL, 1) AS picked_round"),
+            marked.rows.where("label IS NOT NULL"),
+            marked.measures["answered"],
+        )
+        queue = active.labelling_queue(scores, active.by_disagreement, size)
+    else:
+        queue = local_frame(spark, [], QUEUE)
+    formats.write_csv(queue, f"{output_folder(spark, output_dir, 'next_labelling_queue')}/queue")
+    return queue
+
+
 def _report_curves(spark: SparkSession, stages: list[DataFrame], path: str) -> None:
     tested, keys = reduce(DataFrame.union, stages), ["strategy", "round", "labelled_rows"]
     brier = F.expr("avg(pow(probability - label, 2)) AS brier")
@@ -65,14 +116,12 @@ def active_learning_run(
 
     # The encoder reads no label. It sees the pool so that new codes have slots, whose weights stay 0 until labelled.
     train = incidents.where(sampling.is_training())
-    encoder, old = IncidentEncoder().fit(train), train.where("NOT is_new")
-    old = old if max_train_rows is None else sampling.exact_sample(old, str(max_train_rows))
-    old_rows = old.count()
-    known = training.labelled_vectors(encoder.transform(training.spread_for_training(old, old_rows)))
+    encoder = IncidentEncoder().fit(train)
+    learner = _learner(encoder, train.where("NOT is_new"), max_train_rows)
     encoded = encoder.transform(incidents.where("is_new")).selectExpr("*", f"{sampling.is_training()} AS in_pool")
     new = store(encoded.select("id", "code", "features", "in_pool", "label"), pool="count_if(in_pool)")
 
-    learner, arrivals, answers = active.Learner(known, old_rows), new.rows.drop("label"), new.rows.select("id", "label")
+    arrivals, answers = new.rows.drop("label"), new.rows.select("id", "label")
     start, pool = learner.score(arrivals), new.measures["pool"]
     batch = math.ceil(pool / one_in)
     batches = [min(batch, max(pool - done * batch, 0)) for done in range(rounds)]

@@ -8,7 +8,7 @@ from beatbook.ml import active
 from beatbook.plans import labelling
 from beatbook.sources import formats
 from beatbook.workspace import local_frame
-from tests.builders import incident
+from tests.builders import incident, update
 from tests.comparing import assert_same_rows, connect
 
 POOL = "id BIGINT, code STRING, probability DOUBLE, picked_round INT"
@@ -73,6 +73,27 @@ def test_it_beats_random_labelling_and_never_sees_a_label_that_it_did_not_pick(s
     assert [row.probability for row in sorted(second)] == pytest.approx([row.probability for row in sorted(first)])
 
 
+def test_the_next_queue_holds_new_codes_of_the_feed_and_moves_on_as_answers_come(spark, data, tmp_path, out):
+    stored = [incident(id, iucr="old", arrest=id % 2 == 0) for id in range(40)]
+    feed = [update(id, id, iucr="common" if id < 160 else "rare") for id in range(100, 180)]
+    unfit = [update(1, 1, iucr="old"), update(2, None, iucr="rare"), update(3, 3, iucr="rare", latitude=None)]
+    data_dir = data(incidents=stored, incident_updates=feed + feed[:9] + unfit + [update(200, 179, iucr="old")])
+    first = labelling.next_labelling_queue(spark, data_dir, out, one_in=1).orderBy("queue_no").collect()
+    assert sorted(row.id for row in first) == list(range(100, 179)) and first[0].code == "common"
+    assert [row.queue_no for row in first] == list(range(1, 80))
+
+    settled = [f"{id},true" for id in range(100, 140)]
+    (tmp_path / "answers.csv").write_text("\n".join(["id,arrest", *settled, "140,", "141,true", "141,false", "7,true"]))
+    second = labelling.next_labelling_queue(spark, data_dir, out, f"{tmp_path}/answers.csv", one_in=1).collect()
+    assert sorted(row.id for row in second) == list(range(140, 179)) and min(second).code == "rare"
+    assert all(row.probability > 0.8 for row in second if row.code == "common")
+    assert sorted(formats.read_csv(spark, f"{out}/queue", labelling.QUEUE).collect()) == sorted(second)
+
+
+def test_an_empty_feed_has_an_empty_queue(spark, empty_dir):
+    assert labelling.next_labelling_queue(spark, empty_dir).collect() == []
+
+
 def test_a_pool_that_runs_out_and_tables_without_old_or_new_codes(spark, data, empty_dir):
     rows = [incident(id, iucr=str(id % 2), arrest=id % 2 == 0) for id in range(40)]
     found = labelling.active_learning_run(spark, data(incidents=rows), rounds=2, one_in=1).collect()
