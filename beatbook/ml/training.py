@@ -5,6 +5,7 @@ A model is a ``PipelineModel`` that starts with its fitted encoder, so it takes
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
@@ -19,7 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.ml import oversampling
+from beatbook.ml import boosting, compact, oversampling
+from beatbook.ml.compact import Shape
 from beatbook.ml.encoding import (
     INPUTS,
     NUMERIC_INPUTS,
@@ -44,6 +46,8 @@ MIN_ROWS_PER_PARTITION = 12_000
 MAX_ROWS_PER_PARTITION = 100_000
 SMALL_DATA_PARTITIONS = 8
 
+_COMPACT_LEARNERS = [boosting]
+
 
 def logistic_regression(**settings) -> LogisticRegression:
     return LogisticRegression(**{"maxIter": 10, **settings})
@@ -94,12 +98,16 @@ def labelled_vectors(encoded: DataFrame) -> DataFrame:
     return checkpoint(encoded.select("id", "features", as_nominal("label", 2), fold))
 
 
-def fit_classifier(classifier: Estimator, vectors: DataFrame) -> Transformer:
-    """Fit, and drop the training summary.
+def fit_classifier(classifier: Estimator, vectors: DataFrame, shape: Shape | None = None) -> Transformer:
+    """Fit, on compact blocks if the vectors' ``shape`` is large, and drop the training summary.
 
-    It would drag the session into every scoring task, and a session that has run an ``Observation`` cannot
+    That would drag the session into every scoring task, and a session that has run an ``Observation`` cannot
     be serialised.
     """
+    if shape and compact.is_large(shape.rows, shape.slots):
+        for learner in _COMPACT_LEARNERS:
+            if learner.accepts(classifier):
+                return learner.fit(classifier, vectors, shape)
     model = classifier.fit(vectors)
     if getattr(model, "hasSummary", False):
         model._java_obj.setSummary(vectors.sparkSession._jvm.scala.Option.empty())
@@ -119,19 +127,21 @@ class TrainingSet:
         self._train = train
         self.encoder: IncidentEncoderModel = IncidentEncoder(inputs=list(inputs)).fit(train)
         self.rows = self.encoder.training_rows
+        groups = tuple(map(len, self.encoder.getOrDefault("categories").values()))
+        self.shape = Shape(self.rows, groups, len(self.encoder.getOrDefault("numerics")))
         self.vectors = labelled_vectors(
             self.encoder.transform(spread_for_training(train, self.rows).selectExpr("*", LABEL))
         )
 
     def fit(self, classifier: Estimator) -> PipelineModel:
-        return PipelineModel([self.encoder, fit_classifier(classifier, self.vectors)])
+        return PipelineModel([self.encoder, fit_classifier(classifier, self.vectors, self.shape)])
 
     def fit_balanced(self, classifier: Estimator) -> PipelineModel:
         """Fit with weights that give each class half of the total."""
         positives = self.vectors.where("label = 1").count()
         weight = f"{self.rows}D / (2 * IF(label = 1, {positives}L, {self.rows - positives}L)) AS weight"
         weighted = classifier.copy({classifier.weightCol: "weight"})
-        return PipelineModel([self.encoder, fit_classifier(weighted, self.vectors.selectExpr("*", weight))])
+        return PipelineModel([self.encoder, fit_classifier(weighted, self.vectors.selectExpr("*", weight), self.shape)])
 
     def fit_oversampled(self, classifier: Estimator) -> PipelineModel:
         """Fit with synthetic rows of the rarer class, as many as it lacks."""
@@ -140,7 +150,8 @@ class TrainingSet:
         stored = store(made.withColumnRenamed("synthetic_no", "id"))
         spread = spread_for_training(stored.rows, stored.measures["count"])
         vectors = self.vectors.union(labelled_vectors(self.encoder.encode_inputs(spread, keep=["id", "label"])))
-        return PipelineModel([self.encoder, fit_classifier(classifier, vectors)])
+        shape = replace(self.shape, rows=self.rows + stored.measures["count"])
+        return PipelineModel([self.encoder, fit_classifier(classifier, vectors, shape)])
 
 
 def with_probability(predicted: DataFrame) -> DataFrame:

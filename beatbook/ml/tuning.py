@@ -14,7 +14,7 @@ from statistics import fmean
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import SparkSession
 
-from beatbook.ml import training
+from beatbook.ml import compact, training
 from beatbook.ml.training import TrainingSet
 from beatbook.operators import metrics
 from beatbook.operators.sampling import FOLDS
@@ -24,6 +24,8 @@ MAX_PARALLEL_FITS = 12
 # Fits that share the cores need fewer tasks each, and every task costs a set of histograms per level.
 SHARED_FIT_PARTITIONS = 2
 BYTES_PER_BINNED_SLOT = 4
+# Boosting holds two generations of its blocks at a time.
+BYTES_PER_COMPACT_ROW = 128
 CACHE_BYTES_PER_CORE = 600 * 2**20
 
 
@@ -67,7 +69,8 @@ class Tuned:
 def parallel_fits(spark: SparkSession, rows: int, slots: int) -> int:
     """As many fits at a time as the cluster's memory suits, down to one: each caches a binned copy of its rows."""
     memory = spark.sparkContext.defaultParallelism * CACHE_BYTES_PER_CORE
-    return min(max(memory // max(BYTES_PER_BINNED_SLOT * slots * rows, 1), 1), MAX_PARALLEL_FITS)
+    row_bytes = BYTES_PER_COMPACT_ROW if compact.is_large(rows, slots) else BYTES_PER_BINNED_SLOT * slots
+    return min(max(memory // max(row_bytes * rows, 1), 1), MAX_PARALLEL_FITS)
 
 
 def _cross_validate(data: TrainingSet, candidates: Sequence[tuple[Grid, dict]], workers: int) -> list[float | None]:
@@ -77,7 +80,7 @@ def _cross_validate(data: TrainingSet, candidates: Sequence[tuple[Grid, dict]],
 
     def score_fold(number: int, fold: int) -> None:
         grid, setting = candidates[number]
-        model = training.fit_classifier(grid.classifier(**setting), vectors.where(f"fold != {fold}"))
+        model = training.fit_classifier(grid.classifier(**setting), vectors.where(f"fold != {fold}"), data.shape)
         scores = training.with_probability(model.transform(vectors.where(f"fold = {fold}")))
         scores.select("label", "probability").write.parquet(f"{folder}/candidate={number}/fold={fold}")
 

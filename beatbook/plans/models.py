@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from beatbook.ml import pilot, training, tuning
+from beatbook.ml.compact import Shape
 from beatbook.ml.encoding import INPUT_GROUPS, INPUTS
 from beatbook.ml.training import TrainingSet
 from beatbook.ml.tuning import BOOSTED_GRID, FOREST_GRID, GRIDS, Grid
@@ -235,7 +236,7 @@ def pilot_model_comparison(
     vectors = training.labelled_vectors(pilot.assemble(training.spread_for_training(train, train_rows)))
 
     def fit_and_test(classifier: Estimator) -> tuple[Transformer, DataFrame]:
-        model = training.fit_classifier(classifier, vectors)
+        model = training.fit_classifier(classifier, vectors, Shape(train_rows, (), len(pilot.FEATURES)))
         scores = training.with_probability(model.transform(pilot.assemble(test)))
         return model, materialize(scores.select("label", "probability"))
 
