@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.ml import bagging, boosting, compact, oversampling
+from beatbook.ml import bagging, boosting, compact, network, oversampling
 from beatbook.ml.compact import Shape
 from beatbook.ml.encoding import (
     INPUTS,
@@ -46,7 +46,7 @@ MIN_ROWS_PER_PARTITION = 12_000
 MAX_ROWS_PER_PARTITION = 100_000
 SMALL_DATA_PARTITIONS = 8
 
-_COMPACT_LEARNERS = [boosting, bagging]
+_COMPACT_LEARNERS = [boosting, bagging, network]
 
 
 def logistic_regression(**settings) -> LogisticRegression:
