@@ -18,6 +18,10 @@ from beatbook.workspace import materialize
 VERSION_ORDER = ["updated_on", "update_id"]
 # An update that breaks the incident table's not-null constraints is never applied.
 IS_VALID = all_present(schema.REQUIRED_COLUMNS)
+MAX_VERSIONS_IN_ONE_TASK = 100
+
+_CONTENT = [column for column in schema.COLUMNS if column not in ("id", "updated_on")]
+_VERSION = f"struct({', '.join([*VERSION_ORDER, *_CONTENT])}) AS version"
 
 
 def delivered_once(updates: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -113,17 +117,35 @@ def tally_changes(winners: DataFrame, keys: Sequence[str]) -> DataFrame:
     return winners.selectExpr(f"stack(2, {added}, {taken}) AS ({names})").where("total_crimes != 0")
 
 
-def version_history(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each id's versions in order, without those that change nothing but ``updated_on``.
+def _changing(versions: DataFrame, before: str) -> DataFrame:
+    """The versions that differ from the one ``before``, with their ``changed_columns``."""
+    changes = ", ".join(f"IF(version.{column} <=> before.{column}, NULL, '{column}')" for column in _CONTENT)
+    return (
+        versions.selectExpr("*", f"{before} AS before")
+        .selectExpr("*", f"IF(before IS NULL, NULL, concat_ws(',', {changes})) AS changed_columns")
+        .where("changed_columns IS NULL OR changed_columns != ''")
+    )
 
-    Adds ``version_no``, ``valid_until``, ``is_current`` and ``changed_columns``. An id may have a great many
-    versions, so they are range-sorted and compared piece by piece. Only the ends of the pieces meet in one task.
-    """
-    content = [column for column in schema.COLUMNS if column not in ("id", "updated_on")]
-    versions = as_versions(stored).unionByName(delivered_once(updates.where(IS_VALID), schema.COLUMNS))
-    version = f"struct({', '.join([*VERSION_ORDER, *content])}) AS version"
+
+def _as_history(kept: DataFrame, version_no: str, after: str) -> DataFrame:
+    return kept.selectExpr("*", f"CAST({version_no} AS INT) AS version_no", f"{after} AS after").selectExpr(
+        *("id", "version_no", "version.update_id"),
+        *(f"version.{column}" for column in schema.COLUMNS if column != "id"),
+        *("after.updated_on AS valid_until", "after IS NULL AS is_current", "changed_columns"),
+    )
+
+
+def _short_histories(versions: DataFrame) -> DataFrame:
+    """Both windows share one shuffle and one sort."""
+    in_id = "OVER (PARTITION BY id ORDER BY version)"
+    kept = _changing(versions.selectExpr("id", _VERSION), f"lag(version) {in_id}")
+    return _as_history(kept, f"row_number() {in_id}", f"lead(version) {in_id}")
+
+
+def _long_histories(versions: DataFrame) -> DataFrame:
+    """Versions are range-sorted and compared piece by piece. Only the ends of the pieces meet in one task."""
     pieces = materialize(
-        range_sorted(versions, ["id", *VERSION_ORDER]).selectExpr("id", "spark_partition_id() AS piece", version)
+        range_sorted(versions, ["id", *VERSION_ORDER]).selectExpr("id", "spark_partition_id() AS piece", _VERSION)
     )
     in_piece, over_pieces = "OVER (PARTITION BY id, piece ORDER BY version)", "OVER (PARTITION BY id ORDER BY piece)"
     keys = ["id", "piece"]
@@ -134,24 +156,28 @@ def version_history(stored: DataFrame, updates: DataFrame) -> DataFrame:
         cut = ends.selectExpr(*keys, "weight", *carried, "count(*) OVER (PARTITION BY id) > 1 AS is_cut")
         return join_per_key(rows, cut.where("is_cut").drop("is_cut"), keys, "left", spread_by="version.update_id")
 
-    changes = ", ".join(f"IF(version.{column} <=> before.{column}, NULL, '{column}')" for column in content)
-    kept = materialize(
-        with_neighbours(pieces, ["max(version) AS last"], [f"lag(last) {over_pieces} AS carried"])
-        .selectExpr(*keys, "version", f"coalesce(lag(version) {in_piece}, carried) AS before")
-        .selectExpr(*keys, "version", f"IF(before IS NULL, NULL, concat_ws(',', {changes})) AS changed_columns")
-        .where("changed_columns IS NULL OR changed_columns != ''")
-    )
+    linked = with_neighbours(pieces, ["max(version) AS last"], [f"lag(last) {over_pieces} AS carried"])
+    changing = _changing(linked, f"coalesce(lag(version) {in_piece}, carried)")
+    kept = materialize(changing.select(*keys, "version", "changed_columns"))
     carried = [f"sum(weight) {over_pieces} - weight AS earlier", f"lead(first) {over_pieces} AS carried"]
-    return (
-        with_neighbours(kept, ["min(version) AS first"], carried)
-        .selectExpr(
-            "*",
-            f"CAST(coalesce(earlier, 0) + row_number() {in_piece} AS INT) AS version_no",
-            f"coalesce(lead(version) {in_piece}, carried) AS after",
-        )
-        .selectExpr(
-            *("id", "version_no", "version.update_id"),
-            *(f"version.{column}" for column in schema.COLUMNS if column != "id"),
-            *("after.updated_on AS valid_until", "after IS NULL AS is_current", "changed_columns"),
-        )
+    return _as_history(
+        with_neighbours(kept, ["min(version) AS first"], carried),
+        f"coalesce(earlier, 0) + row_number() {in_piece}",
+        f"coalesce(lead(version) {in_piece}, carried)",
     )
+
+
+def version_history(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each id's versions in order, without those that change nothing but ``updated_on``.
+
+    Adds ``version_no``, ``valid_until``, ``is_current`` and ``changed_columns``. Most ids have few versions, which
+    are shuffled once. Those with a great many are found first, from the ids alone, and spread over several tasks.
+    """
+    valid = updates.where(IS_VALID)
+    versions = as_versions(stored).unionByName(delivered_once(valid, schema.COLUMNS))
+    counts = stored.select("id").union(valid.select("id")).groupBy("id").count()
+    busy = materialize(counts.where(f"count > {MAX_VERSIONS_IN_ONE_TASK}").selectExpr("id AS busy_id"))
+    if busy.isEmpty():
+        return _short_histories(versions)
+    few, many = (versions.join(busy, F.expr("id <=> busy_id"), how) for how in ("anti", "semi"))
+    return _short_histories(few).union(_long_histories(many))
