@@ -1,9 +1,10 @@
-"""Steps that remember things in Spark's keyed state, so that a batch touches only the keys that it brings.
+"""Steps that remember things in Spark's keyed state, so that a batch touches only the buckets of the keys it brings.
 
 Spark sends all rows of a key to one task. So each step first combines them where they are read, and a key that
 fills a third of a batch arrives as a few rows from each task.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -12,10 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from beatbook.workspace import ship_library
 
+# Part of a checkpoint's layout: a stream that has started must keep its number.
+STATE_BUCKETS = 2**16
+
 # From a key, its rows without the key and its state or None, to its new state and the rows to emit.
 Step = Callable[[tuple, Iterator[list], tuple | None], tuple[tuple, list[tuple]]]
 
@@ -39,17 +43,32 @@ def each_once(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame
 
 
 def with_keyed_state(stream: DataFrame, keys: Sequence[str], step: Step, state: str, emits: str) -> DataFrame:
-    """What ``step`` emits for each key of a batch. The keys are the stream's first columns, and no value is null."""
-    columns = pd.Index(StructType.fromDDL(emits).names)
+    """What ``step`` emits for each key of a batch. The keys are the stream's first columns, and no value is null.
 
-    def one_key(key: tuple, frames: Iterator[pd.DataFrame], remembered: GroupState) -> Iterator[pd.DataFrame]:
-        rows = (row for frame in frames for row in frame.to_numpy(object)[:, len(keys) :].tolist())
-        new_state, emitted = step(key, rows, remembered.getOption)
-        remembered.update(new_state)
+    A call from Spark into pandas costs far more than a step. So keys share their row of state by hash, and a batch
+    makes at most ``STATE_BUCKETS`` such calls, however many keys it brings.
+    """
+    columns, width = pd.Index(StructType.fromDDL(emits).names), len(keys)
+    member = StructType([*stream.select(*keys).schema.fields, *StructType.fromDDL(state).fields])
+
+    def one_bucket(_: tuple, frames: Iterator[pd.DataFrame], remembered: GroupState) -> Iterator[pd.DataFrame]:
+        arrivals, emitted = defaultdict(list), []
+        for frame in frames:
+            for row in frame.to_numpy(object).tolist():
+                arrivals[tuple(row[:width])].append(row[width:-1])
+        states = {tuple(own[:width]): tuple(own[width:]) for own in (remembered.get[0] if remembered.exists else ())}
+        for key, rows in arrivals.items():
+            states[key], own = step(key, iter(rows), states.get(key))
+            emitted += own
+        remembered.update(([(*key, *own) for key, own in states.items()],))
         if emitted:
             yield pd.DataFrame(np.array(emitted, object), columns=columns, dtype=object)
 
-    return stream.groupBy(*keys).applyInPandasWithState(one_key, emits, state, "append", GroupStateTimeout.NoTimeout)
+    bucketed = stream.select("*", F.pmod(F.xxhash64(*keys), STATE_BUCKETS).alias("state_bucket"))
+    members = StructType().add("members", ArrayType(member))
+    return bucketed.groupBy("state_bucket").applyInPandasWithState(
+        one_bucket, emits, members, "append", GroupStateTimeout.NoTimeout
+    )
 
 
 def _sortable(column: str, kind: str) -> str:

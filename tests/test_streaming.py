@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from beatbook.plans import ingest
 from beatbook.sources import files
 from beatbook.sources.catalog import CatalogDatabase
-from beatbook.streaming import bursts, bursts_sql, extract, extract_sql, feed, feed_sql, running
+from beatbook.streaming import bursts, bursts_sql, extract, extract_sql, feed, feed_sql, running, state
 from beatbook.streaming.running import Pace
 from beatbook.streaming.state import combined
 from tests.builders import DAY, HEADER, csv_line, land, millis, odd_tables, pages, update
@@ -36,6 +36,21 @@ def test_one_batch(spark, request, job, folder):
     assert_matches_sql(job(spark, data_dir), data_dir, STREAMS[job][1])
 
 
+@pytest.mark.parametrize("job", [extract.stream_extract_ingest, bursts.stream_block_bursts], ids=["extract", "bursts"])
+def test_keys_share_a_bounded_number_of_state_rows_and_stay_apart(spark, tmp_path, out, monkeypatch, job):
+    table, statement = STREAMS[job]
+    rows, start, queries = odd_tables()[table], running._start, []
+    random.Random(5).shuffle(rows)
+    monkeypatch.setattr(state, "STATE_BUCKETS", 2)
+    monkeypatch.setattr(running, "_start", lambda *flow: queries.append(start(*flow)) or queries[-1])
+    for part in range(2):
+        data_dir = land(tmp_path, table, f"part{part}", rows[part::2])
+        result = job(spark, data_dir, out)
+    assert_matches_sql(result, data_dir, statement)
+    held = [step.numRowsTotal for query in queries for batch in query.recentProgress for step in batch.stateOperators]
+    assert max(held) == 2
+
+
 @EVERY_STREAM
 def test_any_order_with_a_crash_after_a_batch_is_stored(spark, tmp_path, out, monkeypatch, job):
     table, statement = STREAMS[job]
