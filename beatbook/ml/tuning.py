@@ -17,8 +17,8 @@ from pyspark.sql import SparkSession
 from beatbook.ml import compact, training
 from beatbook.ml.training import TrainingSet
 from beatbook.operators import metrics
-from beatbook.operators.sampling import FOLDS
-from beatbook.workspace import checkpoint, concurrently, scratch_folder
+from beatbook.operators.sampling import FOLDS, fold_of
+from beatbook.workspace import checkpoint, concurrently, materialize, scratch_folder, scratch_scope
 
 MAX_PARALLEL_FITS = 12
 # Fits that share the cores need fewer tasks each, and every task costs a set of histograms per level.
@@ -73,20 +73,44 @@ def parallel_fits(spark: SparkSession, rows: int, slots: int) -> int:
     return min(max(memory // max(row_bytes * rows, 1), 1), MAX_PARALLEL_FITS)
 
 
-def _cross_validate(data: TrainingSet, candidates: Sequence[tuple[Grid, dict]], workers: int) -> list[float | None]:
-    spark = data.vectors.sparkSession
-    folder = scratch_folder(spark)
+def _score_singly(data: TrainingSet, classifiers: Sequence[Estimator], folder: str) -> list[Callable]:
     vectors = checkpoint(training.spread_for_training(data.vectors, data.rows, SHARED_FIT_PARTITIONS))
 
     def score_fold(number: int, fold: int) -> None:
-        grid, setting = candidates[number]
-        model = training.fit_classifier(grid.classifier(**setting), vectors.where(f"fold != {fold}"), data.shape)
+        model = training.fit_classifier(classifiers[number].copy(), vectors.where(f"fold != {fold}"), data.shape)
         scores = training.with_probability(model.transform(vectors.where(f"fold = {fold}")))
         scores.select("label", "probability").write.parquet(f"{folder}/candidate={number}/fold={fold}")
 
     # Grids list their costliest settings last; starting with those keeps the pool busy to the end.
-    order = itertools.product(reversed(range(len(candidates))), range(FOLDS))
-    concurrently(spark, [partial(score_fold, number, fold) for number, fold in order], workers)
+    order = itertools.product(reversed(range(len(classifiers))), range(FOLDS))
+    return [partial(score_fold, number, fold) for number, fold in order]
+
+
+def _score_jointly(data: TrainingSet, classifiers: Sequence[Estimator], folder: str) -> list[Callable]:
+    """Settings that can do so share the passes over a fold's training rows, and the one over its held-out rows."""
+    coded = data.coded
+
+    def score_fold(fit: Callable, numbers: list[int], fold: int) -> None:
+        models = fit([classifiers[number] for number in numbers], coded.where(f"{fold_of()} != {fold}"), data.shape)
+        scores = data.fold_vectors(fold)
+        for number, model in zip(numbers, models):
+            scored = training.with_probability(model.transform(scores))
+            scores = scored.selectExpr(*scores.columns, f"probability AS score_{number}")
+        with scratch_scope():
+            scores = materialize(scores.drop("features"))
+            for number in numbers:
+                own = scores.selectExpr("label", f"score_{number} AS probability")
+                own.write.parquet(f"{folder}/candidate={number}/fold={fold}")
+
+    order = itertools.product(reversed(training.joint_fits(classifiers)), range(FOLDS))
+    return [partial(score_fold, *joint, fold) for joint, fold in order]
+
+
+def _cross_validate(data: TrainingSet, candidates: Sequence[tuple[Grid, dict]], workers: int) -> list[float | None]:
+    spark, classifiers = data.spark, [grid.classifier(**setting) for grid, setting in candidates]
+    folder = scratch_folder(spark)
+    scoring = _score_jointly if all(map(data.takes_codes, classifiers)) else _score_singly
+    concurrently(spark, scoring(data, classifiers, folder), workers)
 
     scores = spark.read.schema("label DOUBLE, probability DOUBLE, candidate INT, fold INT").parquet(folder)
     areas = metrics.evaluate(scores, ["candidate", "fold"]).where("auc_pr IS NOT NULL").collect()
@@ -97,7 +121,7 @@ def _cross_validate(data: TrainingSet, candidates: Sequence[tuple[Grid, dict]],
 def tune(data: TrainingSet, grids: Sequence[Grid], workers: int | None = None) -> list[Tuned]:
     """Cross-validate every grid, and refit each one's best setting on all training rows."""
     candidates = [(grid, setting) for grid in grids for setting in grid.settings()]
-    spark = data.vectors.sparkSession
+    spark = data.spark
     workers = workers or parallel_fits(spark, data.rows, len(data.encoder.slots()))
     means = iter(_cross_validate(data, candidates, workers))
     trials = [[Trial(setting, next(means)) for setting in grid.settings()] for grid in grids]
