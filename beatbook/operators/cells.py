@@ -5,8 +5,10 @@ set of categories that two points may share, the largest sets first. The categor
 which takes most askers out of the later, coarser groupings, and leaves the rest only a short way to look.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -22,6 +24,9 @@ ASKERS_FOR_A_TREE = 256
 PAIRS_AT_ONCE = 2**17
 # Each further category doubles the groupings. Those beyond this many are left to the trees.
 GROUPED_CATEGORIES = 4
+# A region notes its categories by their remainders, so its description stays small however many there are.
+CATEGORY_SLOTS = 2048
+POINTS_TO_TRY_A_CUT = 512
 
 
 @dataclass(frozen=True)
@@ -63,6 +68,12 @@ class Metric:
         return np.append(2 * variances, [self.mismatch * (1 - share @ share) for share in shares])
 
 
+def _middle(column: np.ndarray) -> float:
+    """The value that parts a varying column most evenly into those up to it and those above."""
+    values, counts = np.unique(column, return_counts=True)
+    return values[np.abs(np.cumsum(counts[:-1]) - len(column) / 2).argmin()]
+
+
 class Cells:
     """Space, halved along the widest coordinate until no cell holds more than ``most`` of the given points.
 
@@ -89,8 +100,7 @@ class Cells:
         spreads = self.metric.spreads(points)
         if not spreads.any():
             return _LEAF, 0.0
-        values, counts = np.unique(points[:, spreads.argmax()], return_counts=True)
-        return int(spreads.argmax()), values[np.abs(np.cumsum(counts[:-1]) - len(points) / 2).argmin()]
+        return int(spreads.argmax()), _middle(points[:, spreads.argmax()])
 
     def enclose(self, boxes: dict[int, tuple[np.ndarray, np.ndarray]]) -> None:
         """Note the lowest and highest coordinates of what each cell really holds, for :meth:`within`."""
@@ -130,6 +140,62 @@ class Cells:
                 pending += [(node + 1, rows), (self._rights[node], rows)]
 
 
+class Regions(Cells):
+    """Cells that lie on different machines, where every visit costs a copy of the visitor.
+
+    They also know which categories they hold, as whole numbers, and are cut where the two sides end up furthest
+    apart. That is often along a category, which puts a full ``mismatch`` between all their points.
+    """
+
+    def __init__(self, metric: Metric, points: np.ndarray, most: int):
+        super().__init__(metric, points, most)
+        self._held: dict[int, np.ndarray] = {}
+
+    def _slots(self, points: np.ndarray) -> np.ndarray:
+        return points[:, self.metric.numerics :].astype(np.int64) % CATEGORY_SLOTS
+
+    @staticmethod
+    def _marked(slots: Sequence[Sequence[int]]) -> np.ndarray:
+        held = np.zeros((len(slots), CATEGORY_SLOTS), bool)
+        for flags, own in zip(held, slots):
+            flags[own] = True
+        return held
+
+    def _least(self, points: np.ndarray, low: np.ndarray, high: np.ndarray, held: np.ndarray) -> np.ndarray:
+        """A lower bound of the squared distance from each point to anything in a box with the ``held`` categories."""
+        numerics = self.metric.numerics
+        missing = np.count_nonzero(~held[np.arange(len(held)), self._slots(points)], axis=1)
+        to_box = self.metric.least(points[:, :numerics], low[:numerics], high[:numerics])
+        return to_box + self.metric.mismatch * missing * (1 - _SLACK)
+
+    def _parting(self, points: np.ndarray, axis: int) -> float:
+        """How far a cut along ``axis`` puts the points from its other side. Outliers and uneven cuts count less."""
+        is_left = points[:, axis] <= _middle(points[:, axis])
+        sides = points[is_left], points[~is_left]
+        distances = [
+            self._least(own, other.min(0), other.max(0), self._marked(self._slots(other).T))
+            for own, other in (sides, sides[::-1])
+        ]
+        return np.sqrt(np.concatenate(distances)).mean() * is_left.var()
+
+    def _halving(self, points: np.ndarray) -> tuple[int, float]:
+        tried = points[:: math.ceil(len(points) / POINTS_TO_TRY_A_CUT)]
+        varying = np.flatnonzero(np.ptp(tried, axis=0)).tolist()
+        if not varying:
+            return super()._halving(points)
+        axis = max(varying, key=partial(self._parting, tried))
+        return axis, _middle(points[:, axis])
+
+    def hold(self, slots: dict[int, Sequence[Sequence[int]]]) -> None:
+        """Note, for every cell with a box, the remainders by ``CATEGORY_SLOTS`` of each category that it holds."""
+        self._held = {cell: self._marked(own) for cell, own in slots.items()}
+
+    def within(self, points: np.ndarray, reach: np.ndarray, spent: float = 0) -> Iterator[tuple[int, np.ndarray]]:
+        for cell, rows in super().within(points, reach, spent):
+            least = self._least(points.take(rows, 0), self._lows[cell], self._highs[cell], self._held[cell])
+            yield cell, rows[least + spent * (1 - _SLACK) <= reach[rows]]
+
+
 def _by_key(keys: np.ndarray) -> dict[int, np.ndarray]:
     order = np.argsort(keys, kind="stable")
     numbers, starts = np.unique(keys[order], return_index=True)

@@ -2,7 +2,7 @@
 
 A bounded sample cuts space into cells, which affects only the balance. Every row first searches its own cell. What
 it finds there bounds how far its true neighbours can be, and it then visits only the other cells whose contents
-come within that bound. The denser the data, the fewer those are.
+come within that bound, by their numbers and by the categories that they hold. The denser the data, the fewer those are.
 
 A cell with many rows or many visitors is cut into tiles, so a task holds a bounded number of both. Of rows that are
 copies of one another, only the few with the smallest ids can be anyone's neighbour, so only they are searched.
@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.hashing import DRAW_BITS, draw
-from beatbook.operators.cells import Cells, Metric, nearest_in_block
+from beatbook.operators.cells import CATEGORY_SLOTS, Metric, Regions, nearest_in_block
 from beatbook.workspace import cluster_width, local_frame, materialize, ship_library, store
 
-CELL_ROWS = 50_000
+# Every cell border copies the rows near it, so cells are as large as a task's memory comfortably allows.
+CELL_ROWS = 200_000
 SMALLEST_CELL_ROWS = 2000
 MOST_CELLS = 16_384
 SAMPLED_PER_CELL = 32
@@ -33,15 +34,15 @@ def _matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(points).to_numpy().reshape(len(points), -1)
 
 
-def _cut_space(points: DataFrame, rows: int, metric: Metric, cell_rows: int) -> Cells:
+def _cut_space(points: DataFrame, rows: int, metric: Metric, cell_rows: int) -> Regions:
     for_all_cores = min(cluster_width(points.sparkSession), math.ceil(rows / SMALLEST_CELL_ROWS))
     wanted = SAMPLED_PER_CELL * min(max(math.ceil(rows / cell_rows), for_all_cores), MOST_CELLS)
     luck = draw("id", 0, "cells")
     drawn = points.where(f"{luck} / {2**DRAW_BITS}D * {rows} < {2 * wanted}").limit(2 * wanted)
-    return Cells(metric, _matrix(drawn.select("point").toArrow()[0]), most=2 * SAMPLED_PER_CELL)
+    return Regions(metric, _matrix(drawn.select("point").toArrow()[0]), most=2 * SAMPLED_PER_CELL)
 
 
-def _in_cells(points: DataFrame, cells: Cells) -> DataFrame:
+def _in_cells(points: DataFrame, cells: Regions) -> DataFrame:
     """Add each point's own ``cell``."""
     shared = points.sparkSession.sparkContext.broadcast(cells)
 
@@ -51,7 +52,7 @@ def _in_cells(points: DataFrame, cells: Cells) -> DataFrame:
     return points.withColumn("cell", F.arrow_udf(home, "INT")("point"))
 
 
-def _with_visits(askers: DataFrame, cells: Cells) -> DataFrame:
+def _with_visits(askers: DataFrame, cells: Regions) -> DataFrame:
     """Add ``visits``: the cells other than its own that lie within a point's ``reach``."""
     shared = askers.sparkSession.sparkContext.broadcast(cells)
 
@@ -129,8 +130,11 @@ def nearest_neighbours(
     copies = placed.rows.selectExpr("*", "row_number() OVER (PARTITION BY point ORDER BY id) AS copy")
     offered = store(copies.where(f"copy <= {k + 1}").drop("copy"))
     corners = (F.array(*(end(F.col("point")[axis]) for axis in range(len(coordinates)))) for end in (F.min, F.max))
-    contents = offered.rows.groupBy("cell").agg(F.count("*"), *corners).collect()
-    cells.enclose({cell: (low, high) for cell, _, low, high in contents})
+    category_axes = range(len(numerics), len(coordinates))
+    slots = (F.expr(f"collect_set(bigint(point[{axis}]) % {CATEGORY_SLOTS})") for axis in category_axes)
+    contents = offered.rows.groupBy("cell").agg(F.count("*"), *corners, *slots).collect()
+    cells.enclose({cell: (low, high) for cell, _, low, high, *_ in contents})
+    cells.hold({cell: held for cell, _, _, _, *held in contents})
     sizes, kernel = {cell: size for cell, size, *_ in contents}, partial(_search_tile, metric, k)
 
     unbounded = placed.rows.withColumn("reach", F.lit(math.inf))

@@ -7,7 +7,7 @@ import pytest
 
 from beatbook.ml import oversampling
 from beatbook.ml.encoding import INPUTS, NUMERIC_INPUTS
-from beatbook.operators import metrics
+from beatbook.operators import metrics, neighbours
 from beatbook.operators.cells import Metric, nearest_in_block
 from beatbook.operators.neighbours import nearest_neighbours
 from beatbook.operators.sampling import is_training
@@ -77,6 +77,20 @@ def test_many_scattered_categories_are_searched_without_comparing_most_pairs(mon
         assert found[row].tolist() == np.argsort(Metric(3, 2.0).squared(points - points[row]))[1:6].tolist()
 
 
+def test_rows_are_not_sent_to_cells_that_lack_their_categories(spark, monkeypatch):
+    rng, listed, search = np.random.default_rng(4), [], neighbours._search
+    numbers, kinds = rng.normal(size=(4000, 6)), rng.integers(0, 16, 4000)
+    rows = [(id, *own, f"type {kind}", f"code {kind}") for id, (own, kind) in enumerate(zip(numbers.tolist(), kinds))]
+    table = local_frame(spark, rows, f"id BIGINT, {', '.join(f'{x} DOUBLE' for x in 'uvwxyz')}, c STRING, d STRING")
+    monkeypatch.setattr(neighbours, "_search", lambda rows, *rest: listed.append(rows.count()) or search(rows, *rest))
+
+    found = nearest_neighbours(table, list("uvwxyz"), ["c", "d"], cell_rows=250).orderBy("id", "neighbour_no")
+    expected = np.argsort(squared_distances(numbers, np.column_stack([kinds, kinds])), axis=1)[:, :5]
+    assert [row.neighbour_id for row in found.collect()] == expected.ravel().tolist()
+    at_home, abroad = listed
+    assert abroad < 6 * at_home
+
+
 def test_synthetic_incidents_lie_between_training_neighbours_and_balance_the_set(spark, medium_dir, tmp_path, out):
     made = features.smote_training_set(spark, medium_dir, out).orderBy("synthetic_no").toPandas()
     balanced = spark.read.parquet(PublishedFolder(spark, f"{out}/balanced").require()).toPandas()
