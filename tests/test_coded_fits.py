@@ -37,6 +37,10 @@ def test_balanced_trees_need_no_vectors_and_come_out_the_same(train, monkeypatch
     assert_same_without_vectors(training.TrainingSet.fit_balanced, train, monkeypatch)
 
 
+def test_oversampled_trees_need_no_vectors_and_come_out_the_same(train, monkeypatch):
+    assert_same_without_vectors(training.TrainingSet.fit_oversampled, train, monkeypatch)
+
+
 def assert_same_without_vectors(fit, train, monkeypatch):
     classifier = training.boosted_trees(maxIter=2, maxDepth=2)
     with monkeypatch.context() as patched:
