@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from beatbook import schema
 from beatbook.operators import extract
+from beatbook.operators.joins import small_side
 from beatbook.operators.records import join_records
 from beatbook.operators.summaries import add_tallies
 from beatbook.plans.ingest import QUARANTINE
@@ -94,19 +95,32 @@ class LiveStaging:
 
     def _settle(self, rows: DataFrame, batch: int) -> None:
         rows = materialize(rows, self.spark)
-        changes = rows.where("change IS NOT NULL")
-        claims = rows.where("change IS NULL").dropDuplicates(["line_id"])
+        changes, claims = rows.where("change IS NOT NULL"), rows.where("change IS NULL")
+        # Most claims come once and take their id. They are filed where they lie, and only the others are shuffled.
+        unusual = _unusual_claims(rows)
+        is_listed = claims.line_id.eqNullSafe(unusual.claim_id)
+        others = materialize(claims.join(unusual, is_listed).dropDuplicates(["line_id"]))
         holdings = changes.selectExpr("file_name", "change AS accepted_lines", "IF(arrest, change, 0) AS arrests")
         # Withdrawn first, so that no reader finds an id twice.
         self._write(batch, withdrawn=changes.where("change < 0"))
         self._write(
             batch,
-            staged=claims.join(changes.where("change > 0"), "line_id", "semi"),
-            duplicates=_as_duplicates(claims.join(changes, "line_id", "anti")),
+            staged=claims.join(unusual, is_listed, "anti").union(others.where("outcome > 0").select(*claims.columns)),
+            duplicates=_as_duplicates(others.where("outcome IS NULL")),
             holdings=add_tallies(holdings, ["file_name"], holdings.columns[1:]),
         )
 
 
+def _unusual_claims(rows: DataFrame) -> DataFrame:
+    """The lines that claim repeatedly or do not take their id, each with its highest change as ``outcome``."""
+    return small_side(
+        rows.groupBy(F.col("line_id").alias("claim_id"))
+        .agg(F.expr("count_if(change IS NULL) AS copies"), F.expr("max(IF(line_id IS NULL, NULL, change)) AS outcome"))
+        .where("copies > 1 OR copies = 1 AND NOT outcome <=> 1")
+        .drop("copies")
+    )
+
+
 def _as_duplicates(claims: DataFrame) -> DataFrame:
     return claims.select(*schema.EXTRACT_LINES.names, F.lit(extract.DUPLICATE).alias("problems"))
 

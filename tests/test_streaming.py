@@ -14,6 +14,7 @@ from beatbook.sources import files
 from beatbook.sources.catalog import CatalogDatabase
 from beatbook.streaming import bursts, bursts_sql, extract, extract_sql, feed, feed_sql, running, state
 from beatbook.streaming.running import Pace
+from beatbook.streaming.tables import BatchLog
 from beatbook.streaming.state import combined
 from tests.builders import DAY, HEADER, csv_line, land, millis, odd_tables, pages, update
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -113,6 +114,25 @@ def test_a_lower_line_that_lands_later_takes_the_id(spark, tmp_path, out):
     )
 
 
+def test_lines_that_take_their_id_are_staged_without_a_shuffle(spark, tmp_path, out, monkeypatch, capsys):
+    write = BatchLog.write
+
+    def explain_and_write(log, rows, batch):
+        if log.path.endswith("/staged") and batch >= 0:
+            rows.explain()
+        write(log, rows, batch)
+
+    monkeypatch.setattr(BatchLog, "write", explain_and_write)
+    lines = pages(first=[HEADER, csv_line(1), csv_line(2), csv_line(1), csv_line(3, arrest="true")])
+    extract.stream_extract_ingest(spark, land(tmp_path, "extract_lines", "all", [*lines, lines[2]]), out)
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "Exchange hashpartitioning" not in plan
+
+    staging = extract.LiveStaging(spark, files.qualified(spark, out))
+    assert sorted(row.id for row in spark.sql(staging.accepted_query()).collect()) == [1, 2, 3]
+    assert_same_rows(staging.rejected().select("line_id", "problems").collect(), [(40, "id:duplicate_id")])
+
+
 @pytest.mark.parametrize("order", [("a.csv", "z.csv"), ("z.csv", "a.csv")])
 def test_raw_pages_in_either_order_give_the_rows_of_a_batch_load(spark, tmp_path, out, order):
     spanning = csv_line(2, description='"two\nlines"')
