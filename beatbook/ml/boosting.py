@@ -1,8 +1,8 @@
 """MLlib's gradient-boosted trees for logistic loss, fitted on compact blocks.
 
 The first tree learns the labels as -1 and 1. Each later one learns the gradient that the trees before it leave,
-and counts ``stepSize`` times. The blocks carry each row's margin, so no tree is applied twice. Settings that
-differ only in depth and step size grow side by side, in the same blocks and Spark jobs.
+and counts ``stepSize`` times. The blocks carry the margins, so no tree is applied twice; rows that have met the same
+leaves share one. Settings that differ only in depth and step size grow side by side, in the same blocks and Spark jobs.
 """
 
 import math
@@ -16,24 +16,32 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.ml import compact, histograms
+from beatbook.ml.bundles import Bundle, Unbundled, bundled, narrowest
 from beatbook.ml.compact import Rows, Shape
-from beatbook.ml.histograms import Node, Sample, Splits
+from beatbook.ml.histograms import Lookup, Node, Sample, Splits
 
 _SETTINGS = {"maxIter", "maxDepth", "stepSize", "maxBins", "seed", "weightCol"}
 _LARGEST_GRADIENT = 4
 _EXACT_BITS = 52
 
 
-class _Block(NamedTuple):
-    """``margins`` has an array per model, from the first trees on.
+class _Cohorts(NamedTuple):
+    """Rows that agree in label, weight and every leaf so far. ``of_row`` is each row's place in the other arrays.
 
-    ``tallies`` has the row count and the weighted sum of squared targets of every leaf so far.
+    Without ``weights`` each row weighs 1. There are no ``margins`` before the first tree.
     """
 
-    codes: list[np.ndarray]
+    of_row: np.ndarray
     signs: np.ndarray
     weights: np.ndarray | None
-    margins: list[np.ndarray]
+    margins: np.ndarray | None
+
+
+class _Block(NamedTuple):
+    """``cohorts`` are by model. ``tallies`` has the row count and weighted sum of squared targets of every leaf."""
+
+    bundles: list[Bundle]
+    cohorts: list[_Cohorts]
     tallies: np.ndarray
 
 
@@ -48,34 +56,56 @@ def _rounded(values: np.ndarray, unit: float) -> np.ndarray:
     return np.rint(values / unit) * unit
 
 
-def _start(splits: Splits, unit: float, rows: Rows) -> _Block:
-    signs, weights = np.where(rows.labels, 1, -1).astype(np.int8), _rounded(rows.weights, unit)
-    own = None if (weights == 1).all() else weights
-    return _Block(splits.codes(rows), signs, own, [], np.empty((0, 2)))
+def _start(splits: Splits, unit: float, models: int, rows: Rows) -> _Block:
+    weights, kinds = np.unique(_rounded(rows.weights, unit), return_inverse=True)
+    signs = np.tile(np.array([-1, 1], np.int8), len(weights))
+    own = None if (weights == 1).all() else weights.repeat(2)
+    cohorts = _Cohorts(narrowest(2 * kinds + rows.labels, len(signs)), signs, own, None)
+    return _Block(bundled(splits.codes(rows)), [cohorts] * models, np.empty((0, 2)))
 
 
-def _values(unit: float, block: _Block, model_no: int, rows: np.ndarray) -> np.ndarray:
-    """Weight times target. Most levels measure few rows, so working these out costs less than caching them."""
-    signs, weights = block.signs.take(rows), 1.0 if block.weights is None else block.weights.take(rows)
-    if not block.margins:
+def _values(unit: float, cohorts: _Cohorts) -> np.ndarray:
+    """Weight times target, for one row of each cohort."""
+    _, signs, weights, margins = cohorts
+    weights = 1.0 if weights is None else weights
+    if margins is None:
         return signs * weights
-    gradients = _LARGEST_GRADIENT * signs / (1 + np.exp(2 * signs * block.margins[model_no].take(rows)))
-    return _rounded(weights * gradients, unit)
+    return _rounded(weights * (_LARGEST_GRADIENT * signs / (1 + np.exp(2 * signs * margins))), unit)
 
 
 def _sample(unit: float, block: _Block, model_no: int) -> Sample:
-    return Sample(block.codes, np.ones(len(block.signs), bool), block.weights, partial(_values, unit, block, model_no))
+    cohorts = block.cohorts[model_no]
+    weights = None if cohorts.weights is None else Lookup(cohorts.weights, cohorts.of_row)
+    values = Lookup(_values(unit, cohorts), cohorts.of_row)
+    return Sample(Unbundled(block.bundles), np.ones(len(cohorts.of_row), bool), weights, values.take)
+
+
+def _divided(root: Node, step: float, unit: float, codes: Unbundled, cohorts: _Cohorts) -> tuple[_Cohorts, list]:
+    """The cohorts after one more tree, and the tally of each of its leaves."""
+    squares = np.square(_values(unit, cohorts)) / (1 if cohorts.weights is None else np.maximum(cohorts.weights, unit))
+    of_row, numbers = np.empty(len(cohorts.of_row), np.int32), np.empty(len(squares), np.int32)
+    parents, moves, tallies, made = [], [], [], 0
+    for leaf, rows in root.reach(codes, np.ones(len(of_row), bool)):
+        own = cohorts.of_row.take(rows).astype(np.intp)
+        counts = np.bincount(own)
+        met = np.flatnonzero(counts > 0)
+        numbers[met] = np.arange(made, made + len(met))
+        of_row[rows] = numbers.take(own)
+        made += len(met)
+        parents.append(met)
+        moves.append(np.full(len(met), step * leaf.mean))
+        tallies.append((len(rows), (counts.take(met) * squares.take(met)).sum()))
+    parents = np.concatenate(parents)
+    weights = None if cohorts.weights is None else cohorts.weights.take(parents)
+    margins = (0.0 if cohorts.margins is None else cohorts.margins.take(parents)) + np.concatenate(moves)
+    return _Cohorts(narrowest(of_row, made), cohorts.signs.take(parents), weights, margins), tallies
 
 
 def _advance(roots: list[Node], steps: Sequence[float], unit: float, block: _Block) -> _Block:
-    margins, tallies = [own.copy() for own in block.margins] or [np.zeros(len(block.signs)) for _ in roots], []
-    for model_no, (root, step) in enumerate(zip(roots, steps)):
-        sample = _sample(unit, block, model_no)
-        for leaf, rows in root.reach(sample.codes, sample.rows):
-            weights = 1.0 if block.weights is None else np.maximum(block.weights.take(rows), unit)
-            tallies.append((len(rows), (np.square(sample.values(rows)) / weights).sum()))
-            np.add.at(margins[model_no], rows, step * leaf.mean)
-    return block._replace(margins=margins, tallies=np.vstack([block.tallies, tallies]))
+    codes = Unbundled(block.bundles)
+    divided = (_divided(root, step, unit, codes, own) for root, step, own in zip(roots, steps, block.cohorts))
+    cohorts, tallies = zip(*divided)
+    return _Block(block.bundles, list(cohorts), np.vstack([block.tallies, *tallies]))
 
 
 def _steps(classifier: GBTClassifier) -> list[float]:
@@ -104,7 +134,7 @@ def fit_together(
     splits, depths = Splits.of(vectors, shape, bins, weight), [each.getMaxDepth() for each in classifiers]
 
     rounds, held = [], []
-    data = compact.blocks(vectors, shape, partial(_start, splits, unit), weight)
+    data = compact.blocks(vectors, shape, partial(_start, splits, unit, len(classifiers)), weight)
     try:
         for steps in zip(*map(_steps, classifiers)):
             held.append(compact.cached(data))

@@ -146,7 +146,8 @@ def blocks(vectors: DataFrame, shape: Shape, prepare: Callable[[Rows], object],
 
 
 def cached(data: RDD) -> RDD:
-    return data.persist(StorageLevel.MEMORY_AND_DISK)
+    """Python's rows are bytes already, so serialising them for the cache would only copy them once more per pass."""
+    return data.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
 @cache

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.ml import compact
+from beatbook.ml.bundles import Unbundled
 from beatbook.ml.compact import Rows, Shape
 from beatbook.workspace import local_frame, ship_library
 
@@ -34,15 +35,25 @@ _NODES = """
 Question = list[tuple[int, list[int] | None]]
 
 
+class Lookup(NamedTuple):
+    """A value for each row, as its place in a ``table`` of the values that occur."""
+
+    table: np.ndarray
+    of_row: np.ndarray
+
+    def take(self, rows: np.ndarray) -> np.ndarray:
+        return self.table.take(self.of_row if len(rows) == len(self.of_row) else self.of_row.take(rows))
+
+
 class Sample(NamedTuple):
     """``rows`` marks those of a block that a tree learns from. Without ``weights`` each weighs 1.
 
-    ``values`` gives weight times target for the rows of the given numbers.
+    ``weights.take`` gives the weights, and ``values`` weight times target, for the rows of the given numbers.
     """
 
-    codes: list[np.ndarray]
+    codes: list[np.ndarray] | Unbundled
     rows: np.ndarray
-    weights: np.ndarray | None
+    weights: np.ndarray | Lookup | None
     values: Callable[[np.ndarray], np.ndarray]
 
 
@@ -69,7 +80,7 @@ class Node:
             yield from child.walk()
 
     def reach(
-        self, codes: list[np.ndarray], rows: np.ndarray, only_asked: bool = False
+        self, codes: list[np.ndarray] | Unbundled, rows: np.ndarray, only_asked: bool = False
     ) -> Iterator[tuple["Node", np.ndarray]]:
         """Each leaf with the numbers of those ``rows`` that end in it. They are given as a mask or by number."""
         if only_asked and not (self.children or self.asked):
@@ -178,9 +189,14 @@ def _sums(sample: Sample, rows: np.ndarray, asked: Question, sizes: list[int], g
     both = np.empty(len(rows), complex)
     both.real, both.imag = 1 if sample.weights is None else sample.weights.take(rows), sample.values(rows)
     yield both.sum(keepdims=True)
+    reduced = dict(sample.codes.reduced(rows, both)) if isinstance(sample.codes, Unbundled) else {}
     for column, places in asked:
-        codes, sums = sample.codes[column], np.zeros(sizes[column] + 1, complex)
-        np.add.at(sums, (codes if is_whole else codes.take(rows)).astype(np.intp), both)
+        if reduced:
+            codes, amounts = reduced[column]
+        else:
+            codes, amounts = sample.codes[column] if is_whole else sample.codes[column].take(rows), both
+        sums = np.zeros(sizes[column] + 1, complex)
+        np.add.at(sums, codes.astype(np.intp, copy=False), amounts)
         yield sums[places or slice(-1)] if column < groups else sums[:0:-1].cumsum()[::-1]
 
 
