@@ -155,11 +155,21 @@ class TrainingSet:
         spread = spread_for_training(self._train, self.rows).selectExpr("*", LABEL)
         return self._once("vectors", lambda: labelled_vectors(self.encoder.transform(spread)))
 
+    def _code(self, *extra: str) -> DataFrame:
+        inputs = feature_inputs(self._train, keep=["id", LABEL])
+        return materialize(self.encoder.code_inputs(inputs, keep=["id", "label", *extra]))
+
     @property
     def coded(self) -> DataFrame:
         """``id``, ``label`` and a column per input, stored when they are first asked for."""
-        inputs = feature_inputs(self._train, keep=["id", LABEL])
-        return self._once("coded", lambda: materialize(self.encoder.code_inputs(inputs, keep=["id", "label"])))
+        return self._once("coded", self._code)
+
+    @property
+    def coded_with_folds(self) -> DataFrame:
+        """:attr:`coded` with each row's ``fold``, whose hash costs more than reading the row. Later fits use it too."""
+        rows = self._once("folds", lambda: self._code(f"{sampling.fold_of()} AS fold"))
+        self._once("coded", lambda: rows)
+        return rows
 
     def fold_vectors(self, fold: int) -> DataFrame:
         """The ``features`` and ``label`` of one fold, encoded as they are read."""

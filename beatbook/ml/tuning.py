@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from beatbook.ml import compact, training
 from beatbook.ml.training import TrainingSet
 from beatbook.operators import metrics
-from beatbook.operators.sampling import FOLDS, fold_of
+from beatbook.operators.sampling import FOLDS
 from beatbook.workspace import checkpoint, concurrently, materialize, scratch_folder, scratch_scope
 
 MAX_PARALLEL_FITS = 12
@@ -88,10 +88,10 @@ def _score_singly(data: TrainingSet, classifiers: Sequence[Estimator], folder: s
 
 def _score_jointly(data: TrainingSet, classifiers: Sequence[Estimator], folder: str) -> list[Callable]:
     """Settings that can do so share the passes over a fold's training rows, and the one over its held-out rows."""
-    coded = data.coded
+    coded = data.coded_with_folds
 
     def score_fold(fit: Callable, numbers: list[int], fold: int) -> None:
-        models = fit([classifiers[number] for number in numbers], coded.where(f"{fold_of()} != {fold}"), data.shape)
+        models = fit([classifiers[number] for number in numbers], coded.where(f"fold != {fold}"), data.shape)
         scores = data.fold_vectors(fold)
         for number, model in zip(numbers, models):
             scored = training.with_probability(model.transform(scores))
