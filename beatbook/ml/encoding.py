@@ -38,6 +38,7 @@ PLACE, NUMBER = "place_", "number_"
 MAX_SLOTS = 1_000_000
 # The session setting that replaces that bound for every encoder without a ``maxSlots`` of its own.
 MAX_SLOTS_SETTING = "spark.beatbook.maxSlots"
+_NOTHING_VARIES = "No input varies over the training rows, so there is nothing to learn from"
 
 
 def feature_inputs(incidents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -152,6 +153,19 @@ class IncidentEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
             *((name, name) for name in self.getOrDefault(self.numerics)),
         ]
 
+    def narrowed(self, inputs: Sequence[str]) -> "IncidentEncoderModel":
+        """What a fit on the same rows would give for some of the inputs, as each slot is judged by itself."""
+        categories = {name: self.known_categories(name) for name in inputs if self.known_categories(name)}
+        numerics = [name for name in inputs if name in self.getOrDefault(self.numerics)]
+        if not (categories or numerics):
+            raise ValueError(_NOTHING_VARIES)
+        return IncidentEncoderModel(categories=categories, numerics=numerics, trainingRows=self.training_rows)
+
+    def coded_columns(self) -> list[str]:
+        """The columns that :meth:`code_inputs` adds."""
+        places = [PLACE + column for column in self.getOrDefault(self.categories)]
+        return places + [NUMBER + name for name in self.getOrDefault(self.numerics)]
+
     def _category_coder(self) -> CategoryCoder:
         categories = self.getOrDefault(self.categories)
         if self._coder is None or self._coder.categories != categories:
@@ -203,7 +217,7 @@ class IncidentEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
             raise ValueError(f"More than {most} categories: raise maxSlots or {MAX_SLOTS_SETTING}, or drop an input")
         kept = sorted(slots, key=lambda slot: (slot.input_no, -slot.row_count, slot.category))
         if not kept:
-            raise ValueError("No input varies over the training rows, so there is nothing to learn from")
+            raise ValueError(_NOTHING_VARIES)
         categories: dict[str, list[str]] = {}
         for slot in kept:
             if slot.category is not None:

@@ -3,6 +3,7 @@
 A model is a ``PipelineModel`` that starts with its fitted encoder, so it takes raw incidents.
 """
 
+import copy
 import math
 import threading
 from collections.abc import Callable, Sequence
@@ -136,13 +137,22 @@ class TrainingSet:
         if max_train_rows is not None:
             train = sampling.exact_sample(train, str(max_train_rows))
         self.spark, self._train = train.sparkSession, train
-        self.encoder: IncidentEncoderModel = IncidentEncoder(inputs=list(inputs)).fit(train)
+        self._use(IncidentEncoder(inputs=list(inputs)).fit(train))
+
+    def _use(self, encoder: IncidentEncoderModel, wider: "TrainingSet | None" = None) -> None:
+        self.encoder, self._wider = encoder, wider
         self.rows = self.encoder.training_rows
         groups = tuple(map(len, self.encoder.getOrDefault("categories").values()))
         self.shape = Shape(self.rows, groups, len(self.encoder.getOrDefault("numerics")))
         self._stored: dict[str, DataFrame] = {}
         self._storing = threading.Lock()
 
+    def narrowed(self, inputs: Sequence[str]) -> "TrainingSet":
+        """The same rows with only some of the inputs. They are neither measured nor coded again."""
+        narrow = copy.copy(self)
+        narrow._use(self.encoder.narrowed(inputs), wider=self)
+        return narrow
+
     def _once(self, form: str, make: Callable[[], DataFrame]) -> DataFrame:
         with self._storing:
             if form not in self._stored:
@@ -162,6 +172,8 @@ class TrainingSet:
     @property
     def coded(self) -> DataFrame:
         """``id``, ``label`` and a column per input, stored when they are first asked for."""
+        if self._wider:
+            return self._wider.coded.select("id", "label", *self.encoder.coded_columns())
         return self._once("coded", self._code)
 
     @property

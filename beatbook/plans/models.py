@@ -117,10 +117,10 @@ def neural_classifier(spark: SparkSession, data_dir: str, max_train_rows: int |
 def feature_ablation(spark: SparkSession, data_dir: str, max_train_rows: int | None = None) -> DataFrame:
     """Measure what each group of inputs adds to the boosted trees, and whether its encoding beats the raw values."""
     train, test = read_split(spark, data_dir)
-    everything = TrainingSet(train, max_train_rows)
+    everything = TrainingSet(train, max_train_rows, [*INPUTS, *RAW_INPUTS])
 
     def fit_and_test(inputs: list[str]) -> tuple[int, DataFrame]:
-        data = everything if inputs == INPUTS else TrainingSet(train, max_train_rows, inputs)
+        data = everything.narrowed(inputs)
         scores = training.labelled_scores(data.fit(training.boosted_trees()), test)
         return len(data.encoder.slots()), materialize(scores)
 

@@ -5,7 +5,8 @@ from functools import partial
 import pytest
 
 from beatbook.ml import boosting, compact, training, tuning
-from beatbook.plans import features
+from beatbook.ml.encoding import IncidentEncoder
+from beatbook.plans import features, models
 
 
 @pytest.fixture
@@ -28,3 +29,18 @@ def test_tuning_reads_stored_folds_instead_of_hashing_ids_for_every_fit(spark, s
     tuning.tune(data, [tuning.Grid("Boosted", "gbt", training.boosted_trees, {"stepSize": (0.1,)})])
     assert not any("md5" in rows._jdf.queryExecution().toString() for _, rows, _ in fits)
     assert sum(rows.count() for _, rows, _ in fits) == 3 * data.rows and len(stored) == 1
+
+
+def test_ablation_measures_and_codes_the_training_rows_once(spark, small_dir, short_fits, monkeypatch):
+    encoded, stored = recorded(monkeypatch, IncidentEncoder, "_fit"), recorded(monkeypatch, training, "materialize")
+    assert models.feature_ablation(spark, small_dir).count() == 6
+    assert (len(encoded), len(stored)) == (1, 1)
+
+
+def test_a_narrowed_set_equals_one_made_for_its_inputs(spark, small_dir):
+    train, inputs = features.read_split(spark, small_dir).train, ["beat", "iucr", "month", "district"]
+    narrow = training.TrainingSet(train, inputs=[*models.INPUTS, *models.RAW_INPUTS]).narrowed(inputs)
+    expected = training.TrainingSet(train, inputs=inputs)
+    assert (narrow.encoder.slots(), narrow.shape) == (expected.encoder.slots(), expected.shape)
+    assert narrow.coded.columns == expected.coded.columns
+    assert sorted(narrow.coded.collect()) == sorted(expected.coded.collect())
