@@ -6,7 +6,7 @@ import pytest
 
 from beatbook.ml import boosting, compact, training, tuning
 from beatbook.ml.encoding import IncidentEncoder
-from beatbook.plans import features, models
+from beatbook.plans import features, models, retraining
 
 
 @pytest.fixture
@@ -44,3 +44,8 @@ def test_a_narrowed_set_equals_one_made_for_its_inputs(spark, small_dir):
     assert (narrow.encoder.slots(), narrow.shape) == (expected.encoder.slots(), expected.shape)
     assert narrow.coded.columns == expected.coded.columns
     assert sorted(narrow.coded.collect()) == sorted(expected.coded.collect())
+
+
+def test_a_refresh_fits_one_encoding_per_model(spark, small_dir, out, short_fits, monkeypatch):
+    encoded = recorded(monkeypatch, IncidentEncoder, "_fit")
+    assert retraining.model_refresh(spark, small_dir, out).count() == len(encoded) == 2
