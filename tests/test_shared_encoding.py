@@ -49,3 +49,9 @@ def test_a_narrowed_set_equals_one_made_for_its_inputs(spark, small_dir):
 def test_a_refresh_fits_one_encoding_per_model(spark, small_dir, out, short_fits, monkeypatch):
     encoded = recorded(monkeypatch, IncidentEncoder, "_fit")
     assert retraining.model_refresh(spark, small_dir, out).count() == len(encoded) == 2
+
+
+def test_a_backtest_fits_one_encoding_per_cutoff(spark, small_dir, short_fits, monkeypatch):
+    encoded = recorded(monkeypatch, IncidentEncoder, "_fit")
+    report = retraining.retraining_backtest(spark, small_dir, first_year=2024)
+    assert (report.count(), len(encoded)) == (4, 2)
