@@ -52,11 +52,13 @@ def category_index(train: DataFrame) -> DataFrame:
     return index_categories(train, _CATEGORY_TEXTS)
 
 
-def slot_statistics(train: DataFrame, threshold: float = 0.0, inputs: Sequence[str] = INPUTS) -> DataFrame:
+def slot_statistics(
+    train: DataFrame, threshold: float = 0.0, inputs: Sequence[str] = INPUTS, prepared: bool = False
+) -> DataFrame:
     """Every possible slot with its sample variance over ``train``, and whether that is above ``threshold``.
 
     Slots go by ``input_no``, descending ``row_count`` and ``category``. No vector is built: a category's variance
-    follows from its count.
+    follows from its count. Rows that are ``prepared`` hold their :func:`feature_inputs` already.
     """
     counts = store(count_categories(train, _CATEGORY_TEXTS), values="coalesce(sum(row_count), 0)")
     rows = f"{counts.measures['values'] // len(_CATEGORY_TEXTS)}L"
@@ -72,7 +74,7 @@ def slot_statistics(train: DataFrame, threshold: float = 0.0, inputs: Sequence[s
         if name not in CATEGORICAL_COLUMNS
     )
     numerics = (
-        feature_inputs(train)
+        (train if prepared else feature_inputs(train))
         .selectExpr(f"array({listed}) AS slots")
         .selectExpr("inline(slots)")
         .selectExpr("input", "CAST(NULL AS STRING)", rows, "variance")
@@ -201,18 +203,27 @@ class IncidentEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     )
     inputs = Param(Params._dummy(), "inputs", "the inputs to make slots of, in order", TypeConverters.toListString)
     maxSlots = Param(Params._dummy(), "maxSlots", "more slots than this are an error", TypeConverters.toInt)
+    prepared = Param(Params._dummy(), "prepared", "whether the rows hold inputs already", TypeConverters.toBoolean)
 
     @keyword_only
-    def __init__(self, *, varianceThreshold: float = 0.0, inputs: list[str] = INPUTS, maxSlots: int = MAX_SLOTS):
+    def __init__(
+        self,
+        *,
+        varianceThreshold: float = 0.0,
+        inputs: list[str] = INPUTS,
+        maxSlots: int = MAX_SLOTS,
+        prepared: bool = False,
+    ):
         super().__init__()
-        self._setDefault(varianceThreshold=0.0, inputs=INPUTS, maxSlots=MAX_SLOTS)
+        self._setDefault(varianceThreshold=0.0, inputs=INPUTS, maxSlots=MAX_SLOTS, prepared=False)
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> IncidentEncoderModel:
         threshold, inputs, most = map(self.getOrDefault, (self.varianceThreshold, self.inputs, self.maxSlots))
         if not self.isSet(self.maxSlots):
             most = int(dataset.sparkSession.conf.get(MAX_SLOTS_SETTING, str(most)))
-        slots = slot_statistics(dataset, threshold, inputs).where("kept").limit(most + 1).collect()
+        statistics = slot_statistics(dataset, threshold, inputs, self.getOrDefault(self.prepared))
+        slots = statistics.where("kept").limit(most + 1).collect()
         if len(slots) > most:
             raise ValueError(f"More than {most} categories: raise maxSlots or {MAX_SLOTS_SETTING}, or drop an input")
         kept = sorted(slots, key=lambda slot: (slot.input_no, -slot.row_count, slot.category))

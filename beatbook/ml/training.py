@@ -137,7 +137,10 @@ class TrainingSet:
         if max_train_rows is not None:
             train = sampling.exact_sample(train, str(max_train_rows))
         self.spark, self._train = train.sparkSession, train
-        self._use(IncidentEncoder(inputs=list(inputs)).fit(train))
+        # Choosing the training rows and deriving their inputs costs several times as much as reading them back.
+        needed = dict.fromkeys(["id", "label", *CATEGORICAL_COLUMNS, *inputs])
+        self._inputs = store(feature_inputs(train, keep=["id", LABEL]).select(*needed), positives="count_if(label = 1)")
+        self._use(IncidentEncoder(inputs=list(inputs), prepared=True).fit(self._inputs.rows))
 
     def _use(self, encoder: IncidentEncoderModel, wider: "TrainingSet | None" = None) -> None:
         self.encoder, self._wider = encoder, wider
@@ -166,20 +169,21 @@ class TrainingSet:
         return self._once("vectors", lambda: labelled_vectors(self.encoder.transform(spread)))
 
     def _code(self, *extra: str) -> DataFrame:
-        inputs = feature_inputs(self._train, keep=["id", LABEL])
-        return materialize(self.encoder.code_inputs(inputs, keep=["id", "label", *extra]))
+        return self.encoder.code_inputs(self._inputs.rows, keep=["id", "label", *extra])
 
     @property
     def coded(self) -> DataFrame:
-        """``id``, ``label`` and a column per input, stored when they are first asked for."""
+        """``id``, ``label`` and a column per input. Narrowed sets share one stored copy."""
         if self._wider:
-            return self._wider.coded.select("id", "label", *self.encoder.coded_columns())
+            coded = self._wider.coded
+            shared = self._wider._once("shared", lambda: materialize(coded))
+            return shared.select("id", "label", *self.encoder.coded_columns())
         return self._once("coded", self._code)
 
     @property
     def coded_with_folds(self) -> DataFrame:
         """:attr:`coded` with each row's ``fold``, whose hash costs more than reading the row. Later fits use it too."""
-        rows = self._once("folds", lambda: self._code(f"{sampling.fold_of()} AS fold"))
+        rows = self._once("folds", lambda: materialize(self._code(f"{sampling.fold_of()} AS fold")))
         self._once("coded", lambda: rows)
         return rows
 
@@ -202,7 +206,7 @@ class TrainingSet:
         """Fit with weights that give each class half of the total."""
         weighted = classifier.copy({classifier.weightCol: "weight"})
         rows = self._rows_for(weighted)
-        positives = rows.where("label = 1").count()
+        positives = self._inputs.measures["positives"]
         weight = f"{self.rows}D / (2 * IF(label = 1, {positives}L, {self.rows - positives}L)) AS weight"
         return PipelineModel([self.encoder, fit_classifier(weighted, rows.selectExpr("*", weight), self.shape)])
 
