@@ -13,7 +13,7 @@ from beatbook.functions.values import all_present, literal
 from beatbook.ml import training
 from beatbook.operators import metrics
 from beatbook.operators.joins import small_side
-from beatbook.workspace import local_frame, materialize
+from beatbook.workspace import cluster_width, local_frame, materialize
 
 # Families of offence codes, from the narrowest to the widest.
 FAMILIES = {
@@ -57,9 +57,11 @@ def score_unseen_codes(model: PipelineModel, train: DataFrame, arrivals: DataFra
     unseen = materialize(arrivals.where("iucr IS NOT NULL").join(small_side(known), "iucr", "anti"))
     donors = small_side(_donors(train))
 
+    # Left to itself, Spark would size these tasks by the few rows that enter them, not by the many that get scored.
     narrowest = (
         _with_families(unseen)
         .join(donors, ["breadth", "family"], "semi")
+        .repartition(cluster_width(arrivals.sparkSession), key)
         .selectExpr("*", f"min(breadth) OVER (PARTITION BY {key}) AS narrowest")
         .where("breadth = narrowest")
     )

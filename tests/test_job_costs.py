@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatbook.ml import compact, training
-from beatbook.plans import features
+from beatbook.plans import features, scoring
 from tests.builders import incident, update
+from tests.test_shared_encoding import recorded
 
 
 @pytest.fixture(autouse=True)
@@ -43,3 +44,10 @@ def test_a_weighted_fit_reads_each_training_incident_once(spark, data_dir, reads
     data = training.TrainingSet(features.read_split(spark, data_dir).train)
     data.fit_balanced(training.boosted_trees())
     assert reads.value == data.rows > 0
+
+
+def test_borrowed_codes_are_scored_by_many_tasks(spark, data_dir, out, monkeypatch):
+    scored = recorded(monkeypatch, training, "score")
+    assert {row.donor_codes for row in scoring.cold_start_fallback(spark, data_dir, out).collect()} == {3}
+    [disguised] = [rows for _, rows in scored if "donor_code" in rows.columns]
+    assert len(set(disguised.select(F.spark_partition_id()).collect())) > 1
