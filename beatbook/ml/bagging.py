@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from beatbook.ml import compact, histograms
 from beatbook.ml.compact import Shape
-from beatbook.ml.histograms import Node, Sample, Splits
+from beatbook.ml.histograms import Node, Sample
 
 _SETTINGS = {"numTrees", "maxDepth", "maxBins", "seed"}
 _DRAW_BITS = 16
@@ -71,12 +71,12 @@ def fit_together(
     depth, chance = max(each.getMaxDepth() for each in classifiers), np.random.default_rng(seed % 2**64)
     multipliers = chance.integers(2**64, size=trees, dtype=np.uint64) | np.uint64(1)
     tried = math.ceil(math.sqrt(shape.slots)) if trees > 1 else shape.slots
-    splits = Splits.of(vectors, shape, bins)
+    splits, blocks = histograms.binned_blocks(vectors, shape, bins)
 
     def draw_slots() -> list[int]:
         return sorted(chance.choice(shape.slots, tried, replace=False).tolist())
 
-    data = compact.cached(compact.blocks(vectors, shape, lambda rows: (splits.codes(rows), rows.labels, rows.keys)))
+    data = compact.cached(blocks.map(lambda rows: (rows.places, rows.labels, rows.keys)))
     try:
         sample_of = partial(_bootstrap, multipliers)
         grown = histograms.grow(data, sample_of, splits, [depth] * trees, draw_slots)

@@ -131,10 +131,11 @@ def fit_together(
         raise ValueError("There are no training rows to learn from")
     # Sums of multiples of this unit are exact in double precision.
     unit = 2.0 ** (math.ceil(math.log2(_LARGEST_GRADIENT * total_weight)) - _EXACT_BITS)
-    splits, depths = Splits.of(vectors, shape, bins, weight), [each.getMaxDepth() for each in classifiers]
+    splits, blocks = histograms.binned_blocks(vectors, shape, bins, weight)
+    depths = [each.getMaxDepth() for each in classifiers]
 
     rounds, held = [], []
-    data = compact.blocks(vectors, shape, partial(_start, splits, unit, len(classifiers)), weight)
+    data = blocks.map(partial(_start, splits, unit, len(classifiers)))
     try:
         for steps in zip(*map(_steps, classifiers)):
             held.append(compact.cached(data))

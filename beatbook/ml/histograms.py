@@ -5,10 +5,12 @@ sums for all its splits, so the work per row does not grow with the categories.
 every sum is exact. The trees then do not depend on how the rows are dealt out, and ties go to the first slot.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,9 @@ _NODES = """
 # The inputs to measure, each with the places of its slots, or None for all its splits.
 Question = list[tuple[int, list[int] | None]]
 
+_binned: WeakKeyDictionary[DataFrame, tuple[threading.Lock, dict]] = WeakKeyDictionary()
+_finding_binned = threading.Lock()
+
 
 class Lookup(NamedTuple):
     """A value for each row, as its place in a ``table`` of the values that occur."""
@@ -142,6 +147,10 @@ class Splits:
         binned = (np.searchsorted(cuts, numbers) for cuts, numbers in zip(self.thresholds, rows.numbers))
         return [own.astype(np.min_scalar_type(size)) for own, size in zip([*rows.places, *binned], self.sizes)]
 
+    def binned(self, rows: Rows) -> Rows:
+        """The rows with each input's code as its place, and no numbers left."""
+        return rows._replace(places=self.codes(rows), numbers=rows.numbers[:0])
+
     def _located(self, number: int) -> tuple[int, int]:
         column = int(np.searchsorted(self.starts, number, side="right")) - 1
         return column, int(number - self.starts[column])
@@ -182,6 +191,17 @@ class Splits:
             node.children = (Node(*below[:, best].tolist()), Node(*above[:, best].tolist()))
 
 
+def binned_blocks(vectors: DataFrame, shape: Shape, bins: int, weight: str = "1D") -> tuple[Splits, RDD]:
+    """The splits, and blocks of binned rows. Fits on the same DataFrame share both, for as long as it is in use."""
+    with _finding_binned:
+        making, made = _binned.setdefault(vectors, (threading.Lock(), {}))
+    with making:
+        if (shape, bins, weight) not in made:
+            splits = Splits.of(vectors, shape, bins, weight)
+            made[shape, bins, weight] = splits, compact.blocks(vectors, shape, splits.binned, weight)
+        return made[shape, bins, weight]
+
+
 def _sums(sample: Sample, rows: np.ndarray, asked: Question, sizes: list[int], groups: int) -> Iterator[np.ndarray]:
     """The weight and total of ``rows``, and then of those above each split."""
     is_whole = len(rows) == len(sample.rows)

@@ -51,3 +51,9 @@ def test_borrowed_codes_are_scored_by_many_tasks(spark, data_dir, out, monkeypat
     assert {row.donor_codes for row in scoring.cold_start_fallback(spark, data_dir, out).collect()} == {3}
     [disguised] = [rows for _, rows in scored if "donor_code" in rows.columns]
     assert len(set(disguised.select(F.spark_partition_id()).collect())) > 1
+
+
+def test_forest_and_boosted_trees_bin_their_rows_once(spark, data_dir, monkeypatch):
+    packed = recorded(monkeypatch, compact, "blocks")
+    assert scoring.feature_importance(spark, data_dir).count() == 36
+    assert len(packed) == 1
