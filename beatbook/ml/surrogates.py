@@ -75,6 +75,14 @@ class Neighbourhood:
         )
 
 
+def _sigmoid_in_place(signal: np.ndarray) -> np.ndarray:
+    signal *= 0.5
+    np.tanh(signal, out=signal)
+    signal *= 0.5
+    signal += 0.5
+    return signal
+
+
 @dataclass(frozen=True)
 class _Layers:
     """A model as the weights and biases of affine layers, with a sigmoid between each two. The last gives log odds."""
@@ -110,9 +118,10 @@ class _Layers:
         np.add.at(usual, owners, means[:, None] * weights)
         own = np.zeros((batch.num_rows, *usual.shape))
         np.add.at(own, (incidents, owners[slots]), values[:, None] * weights[slots])
-        signal = kept @ (own - usual) + (biases + usual.sum(axis=0))
+        signal = kept @ (own - usual)
+        signal += biases + usual.sum(axis=0)
         for weights, biases in later:
-            signal = (0.5 + 0.5 * np.tanh(signal / 2)) @ weights + biases
+            signal = _sigmoid_in_place(signal) @ weights + biases
         return signal[:, :, 0]
 
 

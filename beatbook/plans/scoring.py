@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions import times
-from beatbook.ml import cold_start, shapley, surrogates, training, trees, tuning
+from beatbook.ml import cold_start, compact, shapley, surrogates, training, trees, tuning
 from beatbook.ml.training import TrainingSet
 from beatbook.ml.tuning import BOOSTED_GRID
 from beatbook.operators import drift, metrics, revisions
@@ -180,7 +180,9 @@ def local_surrogates(
     data, around = TrainingSet(train, max_train_rows), surrogates.Neighbourhood(variations=variations)
     classifiers = {"logistic": training.logistic_regression(), "neural": training.perceptron(len(data.encoder.slots()))}
     fits = [partial(data.fit, classifier) for classifier in classifiers.values()]
-    means, *models = concurrently(spark, [partial(surrogates.slot_means, data.vectors), *fits])
+    # Each fit caches a copy of the training rows, so large ones take turns.
+    workers = 1 if compact.is_large(data.rows, data.shape.slots) else 1 + len(fits)
+    means, *models = concurrently(spark, [partial(surrogates.slot_means, data.vectors), *fits], workers)
     logistic, neural = (
         surrogates.explain(model, test, means, around).selectExpr(f"'{name}' AS model", "*")
         for name, model in zip(classifiers, models)

@@ -57,3 +57,18 @@ def test_forest_and_boosted_trees_bin_their_rows_once(spark, data_dir, monkeypat
     packed = recorded(monkeypatch, compact, "blocks")
     assert scoring.feature_importance(spark, data_dir).count() == 36
     assert len(packed) == 1
+
+
+def test_large_surrogate_models_are_not_fitted_at_the_same_time(spark, data_dir, monkeypatch):
+    events, fit = [], training.fit_classifier
+
+    def noted_fit(*arguments):
+        events.append("start")
+        model = fit(*arguments)
+        events.append("end")
+        return model
+
+    monkeypatch.setattr(training, "fit_classifier", noted_fit)
+    monkeypatch.setattr(training, "perceptron", partial(training.perceptron, iterations=2))
+    scoring.local_surrogates(spark, data_dir)
+    assert events == ["start", "end"] * 2
