@@ -72,3 +72,8 @@ def test_large_surrogate_models_are_not_fitted_at_the_same_time(spark, data_dir,
     monkeypatch.setattr(training, "perceptron", partial(training.perceptron, iterations=2))
     scoring.local_surrogates(spark, data_dir)
     assert events == ["start", "end"] * 2
+
+
+def test_patrol_windows_read_each_training_incident_once(spark, data_dir, out, reads):
+    windows = scoring.patrol_windows(spark, data_dir, out).collect()
+    assert reads.value + sum(window.incident_count for window in windows) == 120
