@@ -77,3 +77,8 @@ def test_large_surrogate_models_are_not_fitted_at_the_same_time(spark, data_dir,
 def test_patrol_windows_read_each_training_incident_once(spark, data_dir, out, reads):
     windows = scoring.patrol_windows(spark, data_dir, out).collect()
     assert reads.value + sum(window.incident_count for window in windows) == 120
+
+
+def test_the_drift_monitor_reads_each_training_incident_once(spark, data_dir, out, reads):
+    [week] = scoring.prediction_drift_monitor(spark, data_dir, out).collect()
+    assert (week.incident_count, reads.value + week.baseline_rows) == (20, 120)
