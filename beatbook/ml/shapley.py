@@ -7,7 +7,8 @@ per leaf, and explaining a row is one table look-up per leaf.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, Row
 from beatbook.functions.values import literal
 from beatbook.ml import training
 from beatbook.ml.encoding import INPUTS, feature_inputs, sparse_parts
+from beatbook.workspace import ship_library
 
 # A condition is a slot, a threshold, and whether the path takes the rows at or below it.
 Condition = tuple[int, float, bool]
@@ -65,12 +67,33 @@ def _tabulate(nodes: Sequence[Row], input_of_slot: Sequence[int]) -> tuple[float
     return base, tables
 
 
+def _contributions(tables: list, values_of: Callable[[int], np.ndarray], rows: int) -> np.ndarray:
+    """Input by row. A condition is tested once, however many leaves lie below it. ``values_of`` takes a slot."""
+
+    @cache
+    def meets(condition: Condition) -> np.ndarray:
+        slot, limit, at_most = condition
+        return ((values_of(slot) <= limit) == at_most).view(np.uint8)
+
+    contributions = np.zeros((len(INPUTS), rows))
+    for players, conditions, table in tables:
+        pattern = np.zeros(rows, np.min_scalar_type(table.shape[1] - 1))
+        for own in reversed(conditions):
+            pattern += pattern
+            pattern += reduce(np.bitwise_and, map(meets, own))
+        pattern = pattern.astype(np.intp)
+        for player, by_pattern in zip(players, table):
+            contributions[player] += by_pattern.take(pattern)
+    return contributions
+
+
 def explain(model: PipelineModel, nodes: DataFrame, incidents: DataFrame) -> DataFrame:
     """One row per complete incident and input, with the input's value and its contribution in log odds.
 
     ``base_log_odds`` plus an incident's contributions are the log odds of its ``probability``.
     ``contribution_rank`` is 1 for the input that moves them most, in either direction. Nothing is shuffled.
     """
+    ship_library(incidents.sparkSession)
     input_of_slot = [INPUTS.index(name) for name, _ in model.stages[0].slots()]
     base, tables = _tabulate(nodes.collect(), input_of_slot)
     used_slots = sorted({slot for _, conditions, _ in tables for own in conditions for slot, _, _ in own})
@@ -84,13 +107,7 @@ def explain(model: PipelineModel, nodes: DataFrame, incidents: DataFrame) -> Dat
             values = np.zeros((len(used_slots) + 1, size))
             owners = np.repeat(np.arange(size), batch["slots"].value_lengths())
             values[row_of_slot[batch["slots"].flatten().to_numpy()], owners] = batch["slot_values"].flatten().to_numpy()
-            contributions = np.zeros((input_count, size))
-            for players, conditions, table in tables:
-                pattern = np.zeros(size, dtype=np.intp)
-                for bit, own in enumerate(conditions):
-                    checks = [(values[row_of_slot[slot]] <= limit) == at_most for slot, limit, at_most in own]
-                    pattern += np.logical_and.reduce(checks) * (1 << bit)
-                contributions[players] += table[:, pattern]
+            contributions = _contributions(tables, dict(zip(used_slots, values)).get, size)
             ranks = np.argsort(np.argsort(-np.abs(contributions), axis=0, kind="stable"), axis=0).astype(np.int32) + 1
             offsets = pa.array(np.arange(size + 1, dtype=np.int32) * input_count)
             lists = [pa.ListArray.from_arrays(offsets, pa.array(matrix.T.ravel())) for matrix in (contributions, ranks)]

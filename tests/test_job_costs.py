@@ -2,10 +2,11 @@
 
 from functools import partial
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from beatbook.ml import compact, training
+from beatbook.ml import compact, shapley, training
 from beatbook.plans import features, scoring
 from tests.builders import incident, update
 from tests.test_shared_encoding import recorded
@@ -82,3 +83,15 @@ def test_patrol_windows_read_each_training_incident_once(spark, data_dir, out, r
 def test_the_drift_monitor_reads_each_training_incident_once(spark, data_dir, out, reads):
     [week] = scoring.prediction_drift_monitor(spark, data_dir, out).collect()
     assert (week.incident_count, reads.value + week.baseline_rows) == (20, 120)
+
+
+@pytest.mark.parametrize("players", [3, 8, 9])
+def test_leaves_share_the_tests_of_their_conditions(players):
+    chance, asked = np.random.default_rng(0), []
+    values, table = chance.random((players, 50)), chance.normal(size=(players, 2**players))
+    conditions = [[(slot, 0.9, True), (slot, 0.2, False)] for slot in range(players)]
+    leaves = [(list(range(players)), conditions, table)] * 2
+    found = shapley._contributions(leaves, lambda slot: asked.append(slot) or values[slot], 50)
+    patterns = 2 ** np.arange(players) @ ((values <= 0.9) & (values > 0.2))
+    assert np.array_equal(found[:players], 2 * table[:, patterns]) and not found[players:].any()
+    assert len(asked) == 2 * players
