@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from beatbook.ml import compact, shapley, training
 from beatbook.plans import features, scoring
+from beatbook.streaming import feed
 from tests.builders import incident, update
 from tests.test_shared_encoding import recorded
 
@@ -95,3 +96,10 @@ def test_leaves_share_the_tests_of_their_conditions(players):
     patterns = 2 ** np.arange(players) @ ((values <= 0.9) & (values > 0.2))
     assert np.array_equal(found[:players], 2 * table[:, patterns]) and not found[players:].any()
     assert len(asked) == 2 * players
+
+
+def test_a_scoring_stream_reads_each_training_incident_once(spark, data_dir, out, reads, monkeypatch):
+    saved = recorded(monkeypatch, training, "save_model")
+    assert feed.stream_scoring(spark, data_dir, out).count() == 20
+    [(model, _)] = saved
+    assert reads.value == model.stages[0].training_rows
