@@ -189,8 +189,8 @@ class TrainingSet:
 
     def fold_vectors(self, fold: int) -> DataFrame:
         """The ``features`` and ``label`` of one fold, encoded as they are read."""
-        rows = self._train.where(f"{sampling.fold_of()} = {fold}")
-        return self.encoder.transform(rows).selectExpr("features", LABEL)
+        rows = self._inputs.rows.where(f"{sampling.fold_of()} = {fold}")
+        return self.encoder.encode_inputs(rows, keep=["label"]).select("features", "label")
 
     def takes_codes(self, classifier: Estimator) -> bool:
         """Whether the fit needs neither vectors nor an order of the rows, as that of trees on a large set does not."""

@@ -88,11 +88,12 @@ def _score_singly(data: TrainingSet, classifiers: Sequence[Estimator], folder: s
 
 def _score_jointly(data: TrainingSet, classifiers: Sequence[Estimator], folder: str) -> list[Callable]:
     """Settings that can do so share the passes over a fold's training rows, and the one over its held-out rows."""
-    coded = data.coded_with_folds
+    other_folds = [data.coded_with_folds.where(f"fold != {fold}") for fold in range(FOLDS)]
+    held_out = [data.fold_vectors(fold) for fold in range(FOLDS)]
 
     def score_fold(fit: Callable, numbers: list[int], fold: int) -> None:
-        models = fit([classifiers[number] for number in numbers], coded.where(f"fold != {fold}"), data.shape)
-        scores = data.fold_vectors(fold)
+        models = fit([classifiers[number] for number in numbers], other_folds[fold], data.shape)
+        scores = held_out[fold]
         for number, model in zip(numbers, models):
             scored = training.with_probability(model.transform(scores))
             scores = scored.selectExpr(*scores.columns, f"probability AS score_{number}")

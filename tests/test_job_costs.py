@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from beatbook.ml import compact, shapley, training
+from beatbook.ml import compact, shapley, training, tuning
 from beatbook.plans import features, scoring
 from beatbook.streaming import feed
 from tests.builders import incident, update
@@ -103,3 +103,15 @@ def test_a_scoring_stream_reads_each_training_incident_once(spark, data_dir, out
     assert feed.stream_scoring(spark, data_dir, out).count() == 20
     [(model, _)] = saved
     assert reads.value == model.stages[0].training_rows
+
+
+def short_grids():
+    forests = tuning.Grid("Forest", "rf", training.random_forest, {"numTrees": (2,)})
+    return [forests, tuning.Grid("Boosted", "gbt", training.boosted_trees, {"stepSize": (0.1,)})]
+
+
+def test_tuning_bins_each_fold_once_for_all_families(spark, data_dir, reads, monkeypatch):
+    packed = recorded(monkeypatch, compact, "blocks")
+    data = training.TrainingSet(features.read_split(spark, data_dir).train)
+    tuning.tune(data, short_grids())
+    assert (len(packed), reads.value) == (tuning.FOLDS + 1, data.rows)
