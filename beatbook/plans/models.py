@@ -176,9 +176,10 @@ def train_and_publish(
     spark = incidents.sparkSession
     split = training.split_incidents(incidents)
     data = TrainingSet(split.train, max_train_rows)
-    winners = tuning.tune(data, grids)
+    # The export needs no model, and uses the cores that tuning leaves idle.
+    export = partial(features.export_vectors, data.encoder, split, root)
+    winners, _ = concurrently(spark, [partial(tuning.tune, data, grids), export])
 
-    features.export_vectors(data.encoder, split, root)
     publishing = [partial(publish_model, tuned.model, split.test, root, tuned.grid.short_name) for tuned in winners]
     results = metrics.evaluate_each(concurrently(spark, publishing))
     best = metrics.best_of(results)

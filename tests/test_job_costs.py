@@ -1,5 +1,6 @@
 """Model jobs do their costly steps once, and spread them over the cluster."""
 
+import threading
 from functools import partial
 
 import numpy as np
@@ -7,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatbook.ml import compact, shapley, training, tuning
-from beatbook.plans import features, scoring
+from beatbook.plans import features, models, scoring
+from beatbook.sources import tables
 from beatbook.streaming import feed
 from tests.builders import incident, update
 from tests.test_shared_encoding import recorded
@@ -42,6 +44,18 @@ def reads(spark, monkeypatch):
     return counter
 
 
+def require_overlap(monkeypatch, *functions):
+    """Make functions, each given by its owner and name, fail unless they are all under way at once."""
+    meeting = threading.Barrier(len(functions), timeout=60)
+
+    def after_meeting(function, *arguments):
+        meeting.wait()
+        return function(*arguments)
+
+    for owner, name in functions:
+        monkeypatch.setattr(owner, name, partial(after_meeting, getattr(owner, name)))
+
+
 def test_a_weighted_fit_reads_each_training_incident_once(spark, data_dir, reads):
     data = training.TrainingSet(features.read_split(spark, data_dir).train)
     data.fit_balanced(training.boosted_trees())
@@ -115,3 +129,10 @@ def test_tuning_bins_each_fold_once_for_all_families(spark, data_dir, reads, mon
     data = training.TrainingSet(features.read_split(spark, data_dir).train)
     tuning.tune(data, short_grids())
     assert (len(packed), reads.value) == (tuning.FOLDS + 1, data.rows)
+
+
+def test_vectors_are_exported_while_models_are_tuned(spark, data_dir, out, monkeypatch):
+    require_overlap(monkeypatch, (tuning, "tune"), (features, "export_vectors"))
+    [report] = models.train_and_publish(tables.incidents(spark, data_dir), out, short_grids()[1:]).collect()
+    exported = [features.read_vectors(spark, out, side).count() for side in features.SIDES]
+    assert exported == [report.train_rows, report.test_rows]
