@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatbook.ml import compact, shapley, training, tuning
-from beatbook.plans import features, models, scoring
+from beatbook.plans import features, insights, models, retraining, scoring
 from beatbook.sources import tables
+from beatbook.sources.catalog import CatalogDatabase
 from beatbook.streaming import feed
 from tests.builders import incident, update
 from tests.test_shared_encoding import recorded
@@ -136,3 +137,11 @@ def test_vectors_are_exported_while_models_are_tuned(spark, data_dir, out, monke
     [report] = models.train_and_publish(tables.incidents(spark, data_dir), out, short_grids()[1:]).collect()
     exported = [features.read_vectors(spark, out, side).count() for side in features.SIDES]
     assert exported == [report.train_rows, report.test_rows]
+
+
+def test_a_month_is_summarised_and_scored_while_its_candidate_is_fitted(spark, data_dir, out, monkeypatch):
+    cycle = retraining.MonthlyCycle(spark, out, CatalogDatabase(spark, out, None), None)
+    cycle.start_from(tables.incidents(spark, data_dir))
+    require_overlap(monkeypatch, (insights, "publish_insights"), (retraining, "_fit"), (training, "load_model"))
+    cycle.run("2020-01-01", tables.updates(spark, data_dir))
+    assert cycle.noted()[1]["2020-01-01"][:3] == [20, 0, 140]
