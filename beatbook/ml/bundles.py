@@ -69,6 +69,13 @@ class Unbundled(dict):
         self[column] = bundle.of_row if len(bundle.codes) == 1 else bundle.codes[column].take(bundle.of_row)
         return self[column]
 
+    def at(self, column: int, rows: np.ndarray) -> np.ndarray:
+        """An input's codes for the rows of these numbers, without working out those of all others."""
+        if column in self:
+            return self[column].take(rows)
+        [bundle] = [own for own in self.bundles if column in own.codes]
+        return bundle.codes[column].take(bundle.of_row.take(rows))
+
     def reduced(self, rows: np.ndarray, amounts: np.ndarray) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
         """For each input, codes and amounts that add up to its histogram over ``rows``."""
         for of_row, size, codes in self.bundles:

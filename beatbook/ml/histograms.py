@@ -96,7 +96,10 @@ class Node:
             yield self, rows
             return
         is_mask = rows.dtype == bool
-        own = codes[self.column] if is_mask else codes[self.column].take(rows)
+        if is_mask:
+            own = codes[self.column]
+        else:
+            own = codes.at(self.column, rows) if isinstance(codes, Unbundled) else codes[self.column].take(rows)
         above = own == self.code if self.is_flag else own > self.code
         for child, side in zip(self.children, (~above, above)):
             yield from child.reach(codes, rows & side if is_mask else rows.compress(side), only_asked)
@@ -182,7 +185,7 @@ class Splits:
         node.weight, node.total = sums[:, 0].tolist()
         above, below = sums[:, 1:], sums[:, :1] - sums[:, 1:]
         valid = np.flatnonzero((above[0] > 0) & (below[0] > 0))
-        above, below = above[:, valid], below[:, valid]
+        above, below = above.take(valid, axis=1), below.take(valid, axis=1)
         gains = above[0] * below[0] / node.weight**2 * np.square(above[1] / above[0] - below[1] / below[0])
         if gains.any():
             best = gains.argmax()
@@ -243,14 +246,14 @@ def grow(
     With all slots only the lighter of two children is measured, as the other has the rest of their parent's sums.
     """
     everything: Question = [(column, None) for column in range(len(splits.sizes))]
-    roots = [Node() for _ in depths]
+    roots, all_numbers = [Node() for _ in depths], splits.numbers(everything)
     measured, remainders = list(roots), {}
     for reached in range(1, max(depths) + 1):
         if not measured:
             break
         for node in measured:
             node.asked = splits.question(draw_slots()) if draw_slots else everything
-        numbers = [splits.numbers(node.asked) for node in measured]
+        numbers = [splits.numbers(node.asked) if draw_slots else all_numbers for node in measured]
         found = compact.summed(data, partial(_measure, roots, sample_of, splits.sizes, len(splits.shape.groups)))
         answers = np.split(found, np.cumsum([len(own) + 1 for own in numbers])[:-1], axis=1)
 

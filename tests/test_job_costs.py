@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatbook.ml import compact, shapley, training, tuning
+from beatbook.ml.bundles import Unbundled, bundled
+from beatbook.ml.histograms import Node
 from beatbook.plans import features, insights, models, retraining, scoring
 from beatbook.sources import tables
 from beatbook.sources.catalog import CatalogDatabase
@@ -145,3 +147,13 @@ def test_a_month_is_summarised_and_scored_while_its_candidate_is_fitted(spark, d
     require_overlap(monkeypatch, (insights, "publish_insights"), (retraining, "_fit"), (training, "load_model"))
     cycle.run("2020-01-01", tables.updates(spark, data_dir))
     assert cycle.noted()[1]["2020-01-01"][:3] == [20, 0, 140]
+
+
+def test_a_rare_branch_unpacks_only_its_own_rows():
+    numbers = np.arange(50_000)
+    codes = Unbundled(bundled([numbers % 100, numbers % 3]))
+    rare = Node(column=1, code=0, children=(Node(), Node()))
+    root = Node(column=0, code=7, is_flag=True, children=(Node(), rare))
+    _, (_, low), (_, high) = root.reach(codes, np.ones(len(numbers), bool))
+    assert np.array_equal(low, numbers[numbers % 300 == 207]) and len(low) + len(high) == 500
+    assert list(codes) == [0]
