@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from beatbook.ml import compact, histograms
 from beatbook.ml.compact import Shape
-from beatbook.ml.histograms import Node, Sample
+from beatbook.ml.histograms import Listed, Node, Sample
 
 _SETTINGS = {"numTrees", "maxDepth", "maxBins", "seed"}
 _DRAW_BITS = 16
@@ -34,7 +34,8 @@ def accepts(classifier: Estimator) -> bool:
 def _bootstrap(multipliers: np.ndarray, block: tuple, tree_no: int) -> Sample:
     codes, labels, keys = block
     counts = _TIMES_DRAWN.take((keys * multipliers[tree_no] >> np.uint64(64 - _DRAW_BITS)).view(np.int64))
-    return Sample(codes, counts > 0, counts, (counts * labels).take)
+    values = counts * labels
+    return Sample(codes, counts > 0, counts, values.take, values)
 
 
 def _top(node: Node, depth: int) -> Node:
@@ -76,7 +77,7 @@ def fit_together(
     def draw_slots() -> list[int]:
         return sorted(chance.choice(shape.slots, tried, replace=False).tolist())
 
-    data = compact.cached(blocks.map(lambda rows: (rows.places, rows.labels, rows.keys)))
+    data = compact.cached(blocks.map(lambda rows: (Listed(rows.places), rows.labels, rows.keys)))
     try:
         sample_of = partial(_bootstrap, multipliers)
         grown = histograms.grow(data, sample_of, splits, [depth] * trees, draw_slots)

@@ -6,9 +6,11 @@ every sum is exact. The trees then do not depend on how the rows are dealt out,
 """
 
 import threading
+from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate, islice
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -50,16 +52,32 @@ class Lookup(NamedTuple):
         return self.table.take(self.of_row if len(rows) == len(self.of_row) else self.of_row.take(rows))
 
 
+class Listed(list):
+    """Each input's codes by row. The rows of each category are listed when they are first asked for."""
+
+    def __init__(self, codes: list[np.ndarray]):
+        super().__init__(codes)
+        self._by_place: dict[int, list[np.ndarray]] = {}
+
+    def by_place(self, column: int, size: int) -> list[np.ndarray]:
+        if column not in self._by_place:
+            ends = np.bincount(self[column], minlength=size).cumsum()
+            self._by_place[column] = np.split(self[column].argsort(kind="stable"), ends)
+        return self._by_place[column]
+
+
 class Sample(NamedTuple):
     """``rows`` marks those of a block that a tree learns from. Without ``weights`` each weighs 1.
 
     ``weights.take`` gives the weights, and ``values`` weight times target, for the rows of the given numbers.
+    With ``codes`` that are :class:`Listed`, ``weights`` and ``all_values`` have a whole number for every row.
     """
 
     codes: list[np.ndarray] | Unbundled
     rows: np.ndarray
     weights: np.ndarray | Lookup | None
     values: Callable[[np.ndarray], np.ndarray]
+    all_values: np.ndarray | None = None
 
 
 @dataclass(eq=False, slots=True)
@@ -85,12 +103,16 @@ class Node:
             yield from child.walk()
 
     def reach(
-        self, codes: list[np.ndarray] | Unbundled, rows: np.ndarray, only_asked: bool = False
+        self, codes: list[np.ndarray] | Unbundled, rows: np.ndarray, only_asked: bool = False, masks: bool = False
     ) -> Iterator[tuple["Node", np.ndarray]]:
-        """Each leaf with the numbers of those ``rows`` that end in it. They are given as a mask or by number."""
+        """Each leaf with the numbers of those ``rows`` that end in it. They are given as a mask or by number.
+
+        With ``masks``, a leaf that has many rows gets them as a mask.
+        """
         if only_asked and not (self.children or self.asked):
             return
-        if rows.dtype == bool and (not self.children or np.count_nonzero(rows) < MIN_MASKED_SHARE * len(rows)):
+        may_mask = masks or self.children
+        if rows.dtype == bool and (not may_mask or np.count_nonzero(rows) < MIN_MASKED_SHARE * len(rows)):
             rows = np.flatnonzero(rows)
         if not self.children:
             yield self, rows
@@ -102,7 +124,7 @@ class Node:
             own = codes.at(self.column, rows) if isinstance(codes, Unbundled) else codes[self.column].take(rows)
         above = own == self.code if self.is_flag else own > self.code
         for child, side in zip(self.children, (~above, above)):
-            yield from child.reach(codes, rows & side if is_mask else rows.compress(side), only_asked)
+            yield from child.reach(codes, rows & side if is_mask else rows.compress(side), only_asked, masks)
 
 
 def _cut_points(bins: int, counted: pa.Table) -> pa.Table:
@@ -126,7 +148,7 @@ class Splits:
     def __init__(self, shape: Shape, thresholds: list[np.ndarray]):
         self.shape, self.thresholds = shape, thresholds
         self.sizes = [*shape.groups, *map(len, thresholds)]
-        self.starts = np.cumsum([0, *self.sizes])
+        self.starts = list(accumulate(self.sizes, initial=0))
 
     @classmethod
     def of(cls, vectors: DataFrame, shape: Shape, bins: int, weight: str = "1D") -> "Splits":
@@ -155,7 +177,7 @@ class Splits:
         return rows._replace(places=self.codes(rows), numbers=rows.numbers[:0])
 
     def _located(self, number: int) -> tuple[int, int]:
-        column = int(np.searchsorted(self.starts, number, side="right")) - 1
+        column = bisect_right(self.starts, number) - 1
         return column, int(number - self.starts[column])
 
     def question(self, slots: Sequence[int]) -> Question:
@@ -223,13 +245,30 @@ def _sums(sample: Sample, rows: np.ndarray, asked: Question, sizes: list[int], g
         yield sums[places or slice(-1)] if column < groups else sums[:0:-1].cumsum()[::-1]
 
 
+def _listed_sums(
+    sample: Sample, mask: np.ndarray, asked: Question, sizes: list[int], groups: int
+) -> Iterator[np.ndarray]:
+    """:func:`_sums` for a node with many rows that asks about few categories. Only the rows of those are looked up."""
+    weights, values = sample.weights * mask, sample.all_values * mask
+    yield np.array([complex(weights.sum(), values.sum())])
+    by_place = sample.codes.by_place
+    if listed := [by_place(column, sizes[column])[place] for column, places in asked for place in places or ()]:
+        rows = np.concatenate(listed)
+        both = np.zeros(len(rows) + 1, complex)
+        both.real[1:], both.imag[1:] = weights.take(rows), values.take(rows)
+        yield np.diff(both.cumsum()[list(accumulate(map(len, listed), initial=0))])
+    if numbers := [(column, places) for column, places in asked if column >= groups]:
+        yield from islice(_sums(sample, np.flatnonzero(mask), numbers, sizes, groups), 1, None)
+
+
 def _measure(roots: list[Node], sample_of: Callable, sizes: list[int], groups: int, block: object) -> np.ndarray:
     parts = []
     for tree_no, root in enumerate(roots):
         if any(node.asked for node in root.walk()):
             sample = sample_of(block, tree_no)
-            for leaf, rows in root.reach(sample.codes, sample.rows, only_asked=True):
-                parts += _sums(sample, rows, leaf.asked, sizes, groups)
+            is_listed = groups > 0 and isinstance(sample.codes, Listed)
+            for leaf, rows in root.reach(sample.codes, sample.rows, only_asked=True, masks=is_listed):
+                parts += (_listed_sums if rows.dtype == bool else _sums)(sample, rows, leaf.asked, sizes, groups)
     sums = np.concatenate(parts)
     return np.array([sums.real, sums.imag])
 

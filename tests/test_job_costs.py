@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from beatbook.ml import compact, shapley, training, tuning
+from beatbook.ml import bagging, compact, histograms, shapley, training, tuning
 from beatbook.ml.bundles import Unbundled, bundled
-from beatbook.ml.histograms import Node
+from beatbook.ml.histograms import Listed, Node, Splits
 from beatbook.plans import features, insights, models, retraining, scoring
 from beatbook.sources import tables
 from beatbook.sources.catalog import CatalogDatabase
@@ -157,3 +157,25 @@ def test_a_rare_branch_unpacks_only_its_own_rows():
     _, (_, low), (_, high) = root.reach(codes, np.ones(len(numbers), bool))
     assert np.array_equal(low, numbers[numbers % 300 == 207]) and len(low) + len(high) == 500
     assert list(codes) == [0]
+
+
+def test_a_forest_visits_fewer_rows_through_its_categories_and_grows_the_same_trees(monkeypatch):
+    monkeypatch.setattr(compact, "summed", lambda block, measure: measure(block))
+    chance, rows, scans = np.random.default_rng(0), 20_000, recorded(monkeypatch, histograms, "_sums")
+    # The first input's last categories have no rows, and some rows have no category of the second.
+    codes = [chance.integers(size, size=rows, dtype=np.uint16) for size in (280, 21, 10)]
+    splits = Splits(compact.Shape(rows, (300, 20), 1), [np.arange(9.0)])
+    keys, labels = chance.integers(2**64, size=rows, dtype=np.uint64), chance.random(rows) < codes[2] / 10
+
+    def grown(own):
+        draws, sample_of = np.random.default_rng(1), partial(bagging._bootstrap, keys[:3] | np.uint64(1))
+        scans.clear()
+        roots = histograms.grow(
+            (own, labels, keys), sample_of, splits, [6] * 3, lambda: sorted(draws.permutation(321)[:60].tolist())
+        )
+        nodes = [(node.column, node.code, node.weight, node.total) for root in roots for node in root.walk()]
+        return nodes, sum(len(visited) * len(asked) for _, visited, asked, *_ in scans)
+
+    (expected, scanned), (nodes, listed) = grown(codes), grown(Listed(codes))
+    assert nodes == expected and {0, 1, 2} <= {node[0] for node in nodes}
+    assert listed < scanned / 3
