@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.values import all_present, flag
-from beatbook.ml import training
-from beatbook.ml.encoding import INPUT_GROUPS
+from beatbook.ml import compact, training
+from beatbook.ml.encoding import INPUT_GROUPS, NUMBER, as_nominal
 from beatbook.ml.stages import time_encoders
 from beatbook.operators.categories import category_counts, index_categories, with_category_numbers
 from beatbook.operators.preparation import CALENDAR_PARTS, complete_rows, named
@@ -61,3 +61,13 @@ def feature_table(incidents: DataFrame) -> DataFrame:
 def assemble(table: DataFrame) -> DataFrame:
     """Add ``features``. An index is a number there, ordered by frequency, however many categories it has."""
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(table)
+
+
+def training_rows(train: DataFrame, rows: int) -> dict[str, DataFrame]:
+    """What each model is fitted on. A large stored table is read as it lies, and only the regression gets vectors."""
+    if compact.is_large(rows, len(FEATURES)):
+        vectors = assemble(train).select("features", as_nominal("label", 2))
+        for_trees = train.selectExpr("id", "label", *(f"double({name}) AS {NUMBER}{name}" for name in FEATURES))
+    else:
+        vectors = for_trees = training.labelled_vectors(assemble(training.spread_for_training(train, rows)))
+    return {training.LOGISTIC_NAME: vectors, training.FOREST_NAME: for_trees, training.BOOSTED_NAME: for_trees}

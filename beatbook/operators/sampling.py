@@ -94,5 +94,7 @@ def with_split(df: DataFrame, key: str = "id") -> DataFrame:
     )
 
 
-def train_test(df: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
-    return df.where(is_training(key)), df.where(f"NOT {is_training(key)}")
+def train_test(df: DataFrame, key: str = "id", flag: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the split. A table that is read often can store :func:`is_training` in a column ``flag``."""
+    side = flag or is_training(key)
+    return df.where(side), df.where(f"NOT {side}")

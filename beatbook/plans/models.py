@@ -7,7 +7,7 @@ scored either way.
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -227,23 +227,23 @@ def pilot_model_comparison(
     """
     root = output_folder(spark, output_dir, "pilot_model_comparison")
     compact = pilot.feature_table(tables.incidents(spark, data_dir))
-    table = materialize(compact.selectExpr("*", "CAST(arrest_flag AS DOUBLE) AS label"))
+    side = f"{sampling.is_training()} AS is_training"
+    table = materialize(compact.selectExpr("*", "CAST(arrest_flag AS DOUBLE) AS label", side))
     formats.write_report(table.groupBy("arrest_flag").count(), f"{root}/class_counts", order_by=["arrest_flag"])
 
-    train, test = sampling.train_test(table)
+    train, test = sampling.train_test(table, flag="is_training")
     if max_train_rows is not None:
         train = sampling.exact_sample(train, str(max_train_rows))
     train_rows = train.count()
-    vectors = training.labelled_vectors(pilot.assemble(training.spread_for_training(train, train_rows)))
+    classifiers, rows_for = pilot.untuned_classifiers(), pilot.training_rows(train, train_rows)
 
-    def fit_and_test(classifier: Estimator) -> tuple[Transformer, DataFrame]:
-        model = training.fit_classifier(classifier, vectors, Shape(train_rows, (), len(pilot.FEATURES)))
+    def fit_and_test(name: str) -> tuple[Transformer, DataFrame]:
+        model = training.fit_classifier(classifiers[name], rows_for[name], Shape(train_rows, (), len(pilot.FEATURES)))
         scores = training.with_probability(model.transform(pilot.assemble(test)))
         return model, materialize(scores.select("label", "probability"))
 
-    classifiers = pilot.untuned_classifiers()
     workers = tuning.parallel_fits(spark, train_rows, len(pilot.FEATURES))
-    models, scores = zip(*concurrently(spark, [partial(fit_and_test, each) for each in classifiers.values()], workers))
+    models, scores = zip(*concurrently(spark, [partial(fit_and_test, name) for name in classifiers], workers))
 
     forest = dict(zip(classifiers, models))[training.FOREST_NAME]
     importances = sorted(zip(pilot.FEATURES, forest.featureImportances.toArray().tolist()), key=lambda item: -item[1])

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from beatbook.ml import bagging, compact, histograms, shapley, training, tuning
+from beatbook.ml import bagging, compact, histograms, pilot, shapley, training, tuning
 from beatbook.ml.bundles import Unbundled, bundled
 from beatbook.ml.histograms import Listed, Node, Splits
 from beatbook.plans import features, insights, models, retraining, scoring
@@ -179,3 +179,19 @@ def test_a_forest_visits_fewer_rows_through_its_categories_and_grows_the_same_tr
     (expected, scanned), (nodes, listed) = grown(codes), grown(Listed(codes))
     assert nodes == expected and {0, 1, 2} <= {node[0] for node in nodes}
     assert listed < scanned / 3
+
+
+def test_a_large_pilot_stores_no_vectors_and_reports_the_same(spark, data_dir, out, monkeypatch):
+    short = [training.logistic_regression(maxIter=2), training.random_forest(), training.boosted_trees()]
+    classifiers = dict(zip(pilot.untuned_classifiers(), short))
+    monkeypatch.setattr(pilot, "untuned_classifiers", lambda: classifiers)
+
+    def as_vectors(train, _):
+        return dict.fromkeys(classifiers, training.labelled_vectors(pilot.assemble(train)))
+
+    with monkeypatch.context() as patched:
+        patched.setattr(pilot, "training_rows", as_vectors)
+        expected = models.pilot_model_comparison(spark, data_dir, out).collect()
+    monkeypatch.setattr(training, "labelled_vectors", None)
+    for row, wanted in zip(models.pilot_model_comparison(spark, data_dir, out).collect(), expected, strict=True):
+        assert row.asDict() == pytest.approx(wanted.asDict(), abs=1e-9)
